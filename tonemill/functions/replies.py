@@ -10,23 +10,22 @@ from tonemill.functions.text import bind
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_ENVELOPE = "items array<struct<sentiment: string>>, seal string, damage string"
+_ENVELOPE = "array<struct<sentiment: string, seal: string>>"
 
 
 def parse_reply(reply: Column) -> Column:
     """A struct of `status` ('ok', 'bad_label', 'no_label' or 'unreadable') and `class_index` (null unless ok).
 
     Spark's parser stops at the end of the first value and would accept `{...} and some prose`. The reply is
-    therefore parsed inside an envelope that ends in a hash of the reply: the parser reaches that seal only if all
-    of the reply is valid JSON, and a reply cannot close the envelope itself because it cannot hold its own hash.
+    therefore parsed inside an array that ends in a hash of the reply: the parser reaches that seal only if all of
+    the reply is valid JSON, and a reply cannot close the array itself because it cannot hold its own hash.
     """
     seal = F.xxhash64(reply).cast("string")
-    sealed = F.concat(F.lit('{"items":['), reply, F.lit('],"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit("["), reply, F.lit(',{"seal":"'), seal, F.lit('"}]'))
 
     def verdict(envelope: Column) -> Column:
-        item = F.get(envelope["items"], 0)
-        intact = envelope["damage"].isNull() & (envelope["seal"] == seal)
-        readable = intact & (F.size(envelope["items"]) == 1) & item.isNotNull()
+        item = F.get(envelope, 0)
+        readable = item.isNotNull() & (F.get(envelope, 1)["seal"] == seal)
         index = F.when(readable, class_index(item["sentiment"]))
         status = (
             F.when(index.isNotNull(), "ok")
@@ -36,4 +35,4 @@ def parse_reply(reply: Column) -> Column:
         )
         return F.struct(status.alias("status"), index.alias("class_index"))
 
-    return bind(F.from_json(sealed, _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"}), verdict)
+    return bind(F.from_json(sealed, _ENVELOPE, STRICT_JSON), verdict)

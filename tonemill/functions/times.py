@@ -36,7 +36,7 @@ def period_start(moment: Column, seconds: int) -> Column:
     if seconds <= 0 or 86_400 % seconds:
         raise ValueError(f"periods of {seconds} seconds do not divide a day")
     midnight = moment.cast("date").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("SECOND", midnight, moment)
+    elapsed = F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
     return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)
 
 

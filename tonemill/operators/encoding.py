@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.text import tokens
+from tonemill.parallelism import spread_if_small
 
 PAD, UNKNOWN, START, END = range(4)
 FIRST_TOKEN_ID = 4
@@ -26,7 +27,8 @@ def build_vocabulary(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE) ->
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"a vocabulary holds 1 to {MAX_VOCABULARY_SIZE} tokens")
     order = [F.desc("occurrences"), "token"]
-    counts = rows.select(F.explode(tokens(text)).alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
+    words = spread_if_small(rows.select(text)).select(F.explode(tokens(text)).alias("token"))
+    counts = words.groupBy("token").agg(F.count("*").alias("occurrences"))
     token_id = F.row_number().over(Window.orderBy(*order)) + (FIRST_TOKEN_ID - 1)
     return counts.orderBy(*order).limit(size).withColumn("token_id", token_id)
 
@@ -53,7 +55,8 @@ def encode_texts(rows: DataFrame, text: str, vocabulary: DataFrame, length: int
     spare = length - 2 - F.size("_ids")
     padding = F.array_repeat(F.lit(PAD), spare)
     return (
-        rows.withColumn("_ids", token_ids(F.slice(tokens(text), 1, length - 2)))
+        spread_if_small(rows)
+        .withColumn("_ids", token_ids(F.slice(tokens(text), 1, length - 2)))
         .withColumn("input_ids", F.concat(F.lit([START]), "_ids", F.lit([END]), padding))
         .withColumn("attention_mask", F.concat(F.array_repeat(F.lit(1), length - spare), padding))
         .drop("_ids", text)

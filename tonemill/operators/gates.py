@@ -18,7 +18,7 @@ RETRAIN_BELOW = 0.85
 
 VERSION = ["model_name", "model_version"]
 
-_MODELS_PER_PASS = 16
+MODELS_PER_PASS = 16
 
 
 def predictions_by_version(examples: DataFrame, store: ModelStore, versions: Iterable[ModelVersion]) -> DataFrame:
@@ -40,7 +40,7 @@ def predictions_by_version(examples: DataFrame, store: ModelStore, versions: Ite
     if not stored:
         schema = "model_name string, model_version string, true_class int, predicted_class int"
         return local_rows(examples.sparkSession, [], schema)
-    chunks = (stored[start : start + _MODELS_PER_PASS] for start in range(0, len(stored), _MODELS_PER_PASS))
+    chunks = (stored[start : start + MODELS_PER_PASS] for start in range(0, len(stored), MODELS_PER_PASS))
     return reduce(DataFrame.unionByName, map(one_pass, chunks))
 
 

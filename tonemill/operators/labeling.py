@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import CLASS_NAMES, class_name
 from tonemill.functions.replies import parse_reply
 from tonemill.functions.text import digest
 from tonemill.functions.times import time_literal
-from tonemill.operators import joins
+from tonemill.operators.joins import join_back
 from tonemill.operators.pacing import CallPolicy, PacedCaller
 from tonemill.operators.rows import select_rows, with_column_once
-from tonemill.operators.scoring import TokenModel, classify
+from tonemill.operators.scoring import Model, classify
+from tonemill.parallelism import spread_if_small
 from tonemill.runtime import materialize
 
 WINDOW_DAYS = 7
@@ -25,7 +25,7 @@ BATCH_LIMIT = 30
 
 Labeler = Callable[[list[str]], Sequence[str]]
 
-# Replaces the `content` column of a table by its `sentiment`.
+# Replaces the `content` column of a table by what the labeller says about it.
 LabelStep = Callable[[DataFrame], DataFrame]
 
 
@@ -66,7 +66,7 @@ def next_batch(pending: DataFrame, answers: DataFrame, limit: int = BATCH_LIMIT)
 
 def parse_answers(answers: DataFrame) -> DataFrame:
     """Replace each raw `answer` by its `status` and, if that is 'ok', its `class_index`."""
-    parsed = with_column_once(answers, "_reply", parse_reply(F.col("answer")))
+    parsed = with_column_once(spread_if_small(answers), "_reply", parse_reply(F.col("answer")))
     return parsed.select("*", "_reply.*").drop("_reply", "answer")
 
 
@@ -81,6 +81,13 @@ def latest_labels(answers: DataFrame) -> DataFrame:
     return valid_answers(answers).groupBy("tweet_id").agg(F.max("label")["class_index"].alias("class_index"))
 
 
+def label_status(posts: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each post with the `sentiment` and the time of its latest valid answer, which are null if it has none."""
+    labels = valid_answers(answers).groupBy("tweet_id").agg(F.max("label").alias("label"))
+    sentiment = class_name(F.col("label.class_index")).alias("sentiment")
+    return posts.join(labels, "tweet_id", "left").select("tweet_id", sentiment, "label.answered_at")
+
+
 def model_agreement(product: DataFrame, answers: DataFrame) -> DataFrame:
     """Per topic, how many stored predictions the labeller has judged and how many of them it confirms."""
     return (
@@ -96,51 +103,50 @@ def model_agreement(product: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def _checked_labels(labeler: Labeler, policy: CallPolicy, batch_size: int) -> Callable[[str], Column]:
+def _step(name: str, answer: Callable[[PacedCaller, list[str]], list], policy: CallPolicy, size: int) -> LabelStep:
     @F.arrow_udf("string")
-    def labels(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def answers(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         call = PacedCaller(policy)
         for column in columns:
-            for start in range(0, len(column), batch_size):
-                texts = column.slice(start, batch_size).to_pylist()
-                given = [str(label).upper() for label in call(labeler, texts)]
-                if len(given) != len(texts):
-                    raise ValueError(f"the labeller gave {len(given)} labels for {len(texts)} texts")
-                if unknown := set(given).difference(CLASS_NAMES):
-                    raise ValueError(f"the labeller gave labels outside the classes: {sorted(unknown)}")
-                yield pa.array(given, pa.string())
+            for start in range(0, len(column), size):
+                yield pa.array(answer(call, column.slice(start, size).to_pylist()), pa.string())
 
-    return labels.asNondeterministic()
+    # Spark may evaluate a deterministic function more than once per row.
+    once = answers.asNondeterministic()
+    return lambda texts: policy.distribute(texts, "content").withColumn(name, once("content")).drop("content")
 
 
 def asking(labeler: Labeler, policy: CallPolicy = CallPolicy(), batch_size: int = 1000) -> LabelStep:
-    """Label through a function from a batch of texts to their class names. Any other answer fails the job."""
-    labels = _checked_labels(labeler, policy, batch_size)
-    return lambda texts: policy.distribute(texts, "content").withColumn("sentiment", labels("content")).drop("content")
+    """Get the `sentiment` from a function of a batch of texts. Anything but one class name per text fails the job."""
+
+    def checked(call: PacedCaller, texts: list[str]) -> list[str]:
+        labels = [str(label).upper() for label in call(labeler, texts)]
+        if len(labels) != len(texts):
+            raise ValueError(f"the labeller gave {len(labels)} labels for {len(texts)} texts")
+        if unknown := set(labels).difference(CLASS_NAMES):
+            raise ValueError(f"the labeller gave labels outside the classes: {sorted(unknown)}")
+        return labels
+
+    return _step("sentiment", checked, policy, batch_size)
 
 
-def asking_model(model: TokenModel, policy: CallPolicy = CallPolicy()) -> LabelStep:
-    """Let a stored model stand in for the labeller. One that is too large to broadcast is applied by a join."""
-    if model.size > joins.BROADCAST_ROWS:
-        named = class_name(F.col("sentiment"))
-        return lambda texts: classify(texts, "content", model, "sentiment").withColumn("sentiment", named)
-    context = model.weights.sparkSession.sparkContext
-    shared = context.broadcast({row[0]: row[1:] for row in model.weights.collect()})
+def replying(ask: Callable[[str], str | None], policy: CallPolicy) -> LabelStep:
+    """Get the raw `answer` from a function of one text."""
+    return _step("answer", lambda call, texts: [call(ask, text) for text in texts], policy, size=100)
 
-    def label(text: str) -> str:
-        found = filter(None, map(shared.value.get, re.findall(r"[^\W_]+", text.lower())))
-        sums = list(map(sum, zip(*found))) or [0]
-        return CLASS_NAMES[sums.index(max(sums))]
 
-    return asking(lambda texts: list(map(label, texts)), policy)
+def asking_model(model: Model) -> LabelStep:
+    """Get the `sentiment` from a model that stands in for the labeller."""
+    named = class_name(F.col("sentiment"))
+    return lambda texts: classify(texts, "content", model, "sentiment").withColumn("sentiment", named)
 
 
 def label_distinct(posts: DataFrame, label: LabelStep) -> DataFrame:
-    """Replace `content` by its `sentiment` and its number of `copies`, labelling each distinct content once.
+    """Replace `content` by its label and its number of `copies`, labelling each distinct content once.
 
     The labels are stored before they are joined back, so using the result twice does not ask again.
     """
     texts = posts.groupBy("content").agg(F.count("*").alias("copies")).withColumn("_text", digest("content"))
     labels = materialize(label(texts), "labels")
     keyed = posts.withColumn("_text", digest("content")).drop("content")
-    return joins.join_back(keyed, labels, "_text", "copies").drop("_text")
+    return join_back(keyed, labels, "_text", "copies").drop("_text")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tonemill.runtime import collect_metadata, local_rows, materialize, task_slots
+from tonemill.parallelism import task_slots
+from tonemill.runtime import collect_metadata, local_rows, materialize
 
 _PIECES_PER_TASK = 8
 _MAX_PIECES = 1 << 15
@@ -56,7 +57,7 @@ def number_by_key(
     cuts = source.approxQuantile(key, [step / count for step in range(1, count)], 0.25 / count)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     pieces = Bucketizer(splits=splits, inputCol=key, outputCol="_piece").transform(rows)
-    return _number_pieces(pieces.withColumn("_piece", F.col("_piece").cast("int")), [key], name, within)
+    return _number_pieces(pieces.withColumn("_piece", F.zeroifnull("_piece").cast("int")), [key], name, within)
 
 
 def number_by_hash(rows: DataFrame, draw: Column, key: str, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -89,6 +90,17 @@ def number_by_sort(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return number_by_position(pinned, ["_task"], name).drop("_task")
 
 
+def running_count(
+    pinned: DataFrame, counted: Column, piece: Sequence[str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Like `number_by_position`, but a row's number is that of the rows up to it for which `counted` holds."""
+    on = [*within, *piece]
+    offsets = _with_offsets(pinned.groupBy(*on).agg(F.count_if(counted).alias("_size")), within, piece).drop("_size")
+    so_far = Window.partitionBy(*on).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    local = pinned.withColumn(name, F.count_if(counted).over(so_far))
+    return local.join(offsets, on).withColumn(name, F.col("_offset") + F.col(name)).drop("_offset")
+
+
 def batch_number(row_number: Column, batch_size: int) -> Column:
     """The batch, from 0, of a row that is numbered from 1."""
     if batch_size < 1:

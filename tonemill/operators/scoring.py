@@ -10,19 +10,22 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import CLASSES, class_name
 from tonemill.functions.logits import argmax, ranked_classes
 from tonemill.functions.text import tokens
 from tonemill.operators.joins import lookup_join
+from tonemill.parallelism import spread_if_small
 from tonemill.runtime import collect_metadata
 
 WEIGHT_COLUMNS = ("w_negative", "w_neutral", "w_positive")
 WEIGHTS_PER_LOGIT = 1000
+BATCH_SIZE = 256
 
 ModelVersion = tuple[str, str]
+BatchLoader = Callable[[], Callable[[list[str]], ArrayLike]]
 
 
 class Model(Protocol):
@@ -36,38 +39,48 @@ class Model(Protocol):
 class TokenModel:
     """A linear classifier: a class's logit is the sum of its weights, in thousandths, over the text's tokens.
 
-    `weights` has one row per token, and `size` is an upper bound on their number.
+    `table` has one row per `token`, at most `size`, with the weights in `columns`. Models may share a table.
     """
 
-    weights: DataFrame
+    table: DataFrame
     size: int
+    columns: tuple[str, ...] = WEIGHT_COLUMNS
+
+    @property
+    def weights(self) -> DataFrame:
+        return self.table.select("token", *self.columns).toDF("token", *WEIGHT_COLUMNS)
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
         return logits_by_each(rows, text, {"logits": self})
 
 
+def batch_function(load: BatchLoader, batch_size: int = BATCH_SIZE, width: int | None = None) -> Callable[..., Column]:
+    """A column function from texts to vectors, of `width` numbers if given, that calls `load` once per task."""
+
+    @F.arrow_udf("array<double>")
+    def vectors(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = load()
+        for column in columns:
+            for start in range(0, len(column), batch_size):
+                texts = column.slice(start, batch_size).to_pylist()
+                result = np.asarray(compute(texts), dtype=np.float64)
+                if result.shape != (len(texts), width or result.shape[-1]):
+                    raise ValueError(f"the model gave a result of shape {result.shape} for {len(texts)} texts")
+                yield pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1], np.int32), result.ravel())
+
+    return vectors
+
+
 @dataclass(frozen=True)
 class BatchModel:
     """A model in Python. Each task calls `load` once; what it returns maps a list of texts to their logits."""
 
-    load: Callable[[], Callable[[list[str]], ArrayLike]]
-    batch_size: int = 256
+    load: BatchLoader
+    batch_size: int = BATCH_SIZE
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
-        load, batch_size, width = self.load, self.batch_size, len(CLASSES)
-
-        @F.arrow_udf("array<double>")
-        def logits(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            predict = load()
-            for column in columns:
-                for start in range(0, len(column), batch_size):
-                    texts = column.slice(start, batch_size).to_pylist()
-                    scores = np.asarray(predict(texts), dtype=np.float64)
-                    if scores.shape != (len(texts), width):
-                        raise ValueError(f"the model gave logits of shape {scores.shape} for {len(texts)} texts")
-                    yield pa.ListArray.from_arrays(np.arange(0, scores.size + 1, width, np.int32), scores.ravel())
-
-        return rows.withColumn("logits", logits(text)).drop(text)
+        logits = batch_function(self.load, self.batch_size, len(CLASSES))
+        return spread_if_small(rows).withColumn("logits", logits(text)).drop(text)
 
 
 class ModelStore:
@@ -87,13 +100,14 @@ class ModelStore:
         if version is None or (name, version) not in self.sizes:
             return None
         own = (F.col("model_name") == name) & (F.col("model_version") == version)
-        return TokenModel(self._weights.where(own).select("token", *WEIGHT_COLUMNS), self.sizes[name, version])
+        return TokenModel(self._weights.where(own), self.sizes[name, version])
 
 
 def _side_by_side(models: list[TokenModel]) -> DataFrame:
     """One row per token, with the weights of the n-th model in columns that end in `_n`."""
-    if len(models) == 1:
-        return models[0].weights.withColumnsRenamed({name: f"{name}_0" for name in WEIGHT_COLUMNS})
+    if all(model.table is models[0].table for model in models):
+        pairs = ((n, column, name) for n, m in enumerate(models) for column, name in zip(m.columns, WEIGHT_COLUMNS))
+        return models[0].table.selectExpr("token", *(f"{column} AS {name}_{n}" for n, column, name in pairs))
     stacked = reduce(DataFrame.unionByName, (m.weights.withColumn("slot", F.lit(n)) for n, m in enumerate(models)))
     cells = (f"max(if(slot = {n}, {name}, null)) AS {name}_{n}" for n in range(len(models)) for name in WEIGHT_COLUMNS)
     return stacked.groupBy("token").agg(*map(F.expr, cells))
@@ -106,14 +120,14 @@ def logits_by_each(rows: DataFrame, text: str, models: Mapping[str, TokenModel])
     shuffle carries one row per text and none of the text itself.
     """
     keep = [name for name in rows.columns if name != text]
-    exploded = rows.select(*keep, F.explode_outer(tokens(text)).alias("token"))
+    exploded = spread_if_small(rows, *keep).select(*keep, F.explode_outer(tokens(text)).alias("token"))
     weighted = lookup_join(
         exploded,
         _side_by_side(list(models.values())),
         "token",
         "left",
         spread_by=F.struct(*keep),
-        lookup_rows=sum(model.size for model in models.values()),
+        lookup_rows=sum({id(model.table): model.size for model in models.values()}.values()),
     )
 
     def logits(slot: int) -> str:

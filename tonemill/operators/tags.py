@@ -36,6 +36,15 @@ def _latest(matches: DataFrame, within: Sequence[str], max_results: int) -> Data
     return ranked.where(F.col("result_no") <= max_results)
 
 
+def _posted(feed: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    feed = feed.where(F.col("created_at").isNotNull())
+    if since:
+        feed = feed.where(F.col("created_at") >= time_literal(since))
+    if until:
+        feed = feed.where(F.col("created_at") < time_literal(until))
+    return feed
+
+
 def search_latest(
     feed: DataFrame,
     topic_tags: DataFrame,
@@ -44,28 +53,29 @@ def search_latest(
     max_results: int = MAX_RESULTS,
 ) -> DataFrame:
     """The latest posts of every configured tag, from `since` up to but not including `until`."""
-    feed = feed.where(F.col("created_at").isNotNull())
-    if since:
-        feed = feed.where(F.col("created_at") >= time_literal(since))
-    if until:
-        feed = feed.where(F.col("created_at") < time_literal(until))
-    found = _latest(_matches(feed, configured_tags(topic_tags).select("tag")), ["tag"], max_results)
-    return found.select("tag", "result_no", "post_id", "created_at", "text")
+    matches = _matches(_posted(feed, since, until), configured_tags(topic_tags).select("tag"))
+    return _latest(matches, ["tag"], max_results).select("tag", "result_no", "post_id", "created_at", "text")
+
+
+def collect_by_topic(results: DataFrame, topic_tags: DataFrame) -> DataFrame:
+    """The results of `search_latest` under each topic that lists their tag."""
+    collected = lookup_join(results, configured_tags(topic_tags), "tag", spread_by="post_id")
+    return collected.select("topic", *results.columns)
 
 
 def hourly_hits(feed: DataFrame, topic_tags: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
     """What a search for each topic's tags finds in each clock hour, `run_at`. A shared tag is ranked only once."""
     tags = configured_tags(topic_tags)
     tag_rows = tags.count()
-    timed = feed.where(F.col("created_at").isNotNull()).withColumn("run_at", hour_start(F.col("created_at")))
+    timed = _posted(feed).withColumn("run_at", hour_start(F.col("created_at")))
     found = _latest(_matches(timed, tags.select("tag"), tag_rows), ["run_at", "tag"], max_results)
     return lookup_join(found, tags, "tag", spread_by="post_id", lookup_rows=tag_rows)
 
 
 def crawl_records(hits: DataFrame) -> DataFrame:
     """One of `hourly_hits` per run and text: that of the first configured topic, and of those the latest."""
-    posted = F.timestamp_diff("MICROSECOND", F.col("run_at"), F.col("created_at"))
-    preference = F.struct("topic_rank", (-posted).alias("age"), F.bitwise_not("post_id").alias("id_from_top"))
+    latest_first = (F.col("run_at") - F.col("created_at")).alias("age"), F.bitwise_not("post_id").alias("id_from_top")
+    preference = F.struct("topic_rank", *latest_first)
     firsts = first_per_text(hits.drop("tag", "result_no"), preference, within=["run_at"])
     return firsts.select("post_id", "run_at", "topic", "text", format_time(F.col("created_at")).alias("date_created"))
 
@@ -93,7 +103,8 @@ def frequent_hashtags(hits: DataFrame, topic_tags: DataFrame, min_share: float =
     """The hashtags in at least `min_share` of a configured topic's posts, counted exactly."""
     lower_tags = F.transform(F.array_compact("tags"), lambda tag: F.lower(tag))
     topics = topic_tags.select("topic", lower_tags.alias("tags"))
-    posts = hits.where(F.col("text").isNotNull()).select("seq", "topic", hashtags("text").alias("hashtags")).distinct()
+    carried = F.when(F.col("text").contains("#"), hashtags("text")).alias("hashtags")
+    posts = hits.where(F.col("text").isNotNull()).select("seq", "topic", carried).distinct()
     totals = posts.groupBy("topic").agg(F.count("*").alias("topic_posts")).join(topics, "topic")
     counts = (
         posts.select("topic", F.explode_outer("hashtags").alias("hashtag"))

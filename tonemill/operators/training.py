@@ -24,7 +24,9 @@ from tonemill.operators.descent import Shard, descend
 from tonemill.operators.encoding import build_vocabulary
 from tonemill.operators.scoring import WEIGHT_COLUMNS, WEIGHTS_PER_LOGIT, TokenModel
 from tonemill.operators.splits import SEED, draw
-from tonemill.runtime import cached, task_slots
+from tonemill.parallelism import task_slots
+from tonemill.runtime import cached
+from tonemill.session import preferring
 
 SHARD_EXAMPLES = 20_000
 SHARD_BYTES = 4 << 20
@@ -61,23 +63,30 @@ class Trial:
 
 @dataclass(frozen=True)
 class Fit:
-    """The weights (token, trial, class) after each epoch, and each epoch's mean training loss per trial."""
+    """The weights of every trial after every epoch, in one table, and each epoch's mean training loss per trial."""
 
-    spark: SparkSession
-    vocabulary: pa.Array
-    weights: list[np.ndarray]
+    table: DataFrame
+    size: int
     losses: list[list[float]]
-    start: TokenModel | None
 
     def model(self, trial: int = 0, epoch: int | None = None) -> TokenModel:
         """A trial's model as an epoch, counted from 1, or else the last, left it."""
-        weights = self.weights[(epoch or len(self.weights)) - 1][:, trial]
-        table = pa.table([self.vocabulary, *np.ascontiguousarray(weights.T)], names=["token", *WEIGHT_COLUMNS])
-        learned = self.spark.createDataFrame(table)
-        if not self.start:
-            return TokenModel(learned, len(table))
-        untouched = self.start.weights.join(learned, "token", "left_anti")
-        return TokenModel(learned.unionByName(untouched), len(table) + self.start.size)
+        return TokenModel(self.table, self.size, _weight_columns(epoch or len(self.losses), trial))
+
+
+def _weight_columns(epoch: int, trial: int) -> tuple[str, ...]:
+    return tuple(f"{name}_epoch{epoch}_trial{trial}" for name in WEIGHT_COLUMNS)
+
+
+def _weight_table(spark: SparkSession, columns: dict[str, np.ndarray], start: TokenModel | None) -> DataFrame:
+    """The learned weights, and those of `start` for the tokens that training never saw."""
+    # A local relation would be copied into, and compared within, every plan that uses it.
+    with preferring(spark, {"spark.sql.execution.arrow.localRelationThreshold": 0}):
+        learned = spark.createDataFrame(pa.table(columns))
+    if not start:
+        return learned
+    repeats = (len(columns) - 1) // len(WEIGHT_COLUMNS)
+    return learned.union(start.weights.join(learned, "token", "left_anti").select("token", *WEIGHT_COLUMNS * repeats))
 
 
 def _initial_weights(examples: DataFrame, size: int, start: TokenModel | None) -> tuple[pa.Array, np.ndarray]:
@@ -128,7 +137,7 @@ def _epoch(
     rates = remaining * [trial.learning_rate for trial in trials]
     skipped = np.array([trial.skipped_fold for trial in trials])
     seed, batch_size, totals_row = settings.seed % 2**64, settings.batch_size, len(weights)
-    columns = [f"change_{n}" for n in range(len(trials) * len(WEIGHT_COLUMNS))]
+    names = ["cell", "shards", *WEIGHT_COLUMNS]
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums per token over the task's shards. One more row holds each trial's summed loss and example count."""
@@ -141,21 +150,21 @@ def _epoch(
             sums[shard.vocabulary] += np.rint((local - shared.value[shard.vocabulary]) * _UNITS).astype(np.int64)
             sums[totals_row, :, 0] += np.rint(losses * _UNITS).astype(np.int64)
             sums[totals_row, :, 1] += (shard.folds[:, None] != skipped).sum(axis=0)
-            holders[[*shard.vocabulary, totals_row]] += 1
+            holders[np.append(shard.vocabulary, totals_row)] += 1
         held = np.flatnonzero(holders)
-        changes = np.ascontiguousarray(sums[held].reshape(len(held), len(columns)).T)
-        yield pa.record_batch([held, holders[held], *changes], names=["place", "shards", *columns])
+        for trial, changes in enumerate(sums[held].transpose(1, 2, 0)):
+            yield pa.record_batch([held * len(skipped) + trial, holders[held], *changes], names=names)
 
     summed = (
-        shards.mapInArrow(train_shards, ", ".join(f"{name} bigint" for name in ("place", "shards", *columns)))
-        .groupBy("place")
-        .agg(*(F.sum(name).alias(name) for name in ("shards", *columns)))
+        shards.mapInArrow(train_shards, ", ".join(f"{name} bigint" for name in names))
+        .groupBy("cell")
+        .sum(*names[1:])
         .toArrow()
-        .sort_by("place")
+        .sort_by("cell")
     )
     shared.destroy()
-    places, holders = summed["place"].to_numpy()[:-1], summed["shards"].to_numpy()[:-1]
-    sums = np.stack([summed[name].to_numpy() for name in columns], axis=1).reshape(len(summed), len(trials), -1)
+    cells = np.stack([column.to_numpy() for column in summed.columns], axis=1).reshape(-1, len(trials), len(names))
+    places, holders, sums = cells[:-1, 0, 0] // len(trials), cells[:-1, 0, 1], cells[:, :, 2:]
     updated = weights.copy()
     updated[places] += sums[:-1] / _UNITS / holders[:, None, None]
     return updated, (sums[-1, :, 0] / _UNITS / np.maximum(sums[-1, :, 1], 1)).tolist()
@@ -177,10 +186,12 @@ def train(
     shard_count = _shard_count(examples)
     vocabulary, initial = _initial_weights(examples, settings.vocabulary_size, start)
     weights = np.repeat(initial[:, None, :], len(trials), axis=1)
-    fit = Fit(examples.sparkSession, vocabulary, [], [], start)
+    columns, losses = {"token": vocabulary}, []
     with cached(_shards(examples, key, vocabulary, shard_count, settings.seed)) as shards:
         for epoch in range(settings.epochs):
-            weights, losses = _epoch(shards, weights, trials, settings, epoch)
-            fit.weights.append(np.rint(weights * WEIGHTS_PER_LOGIT).astype(np.int32))
-            fit.losses.append(losses)
-    return fit
+            weights, epoch_losses = _epoch(shards, weights, trials, settings, epoch)
+            losses.append(epoch_losses)
+            for trial, stored in enumerate(np.rint(weights * WEIGHTS_PER_LOGIT).astype(np.int32).transpose(1, 2, 0)):
+                columns.update(zip(_weight_columns(epoch + 1, trial), stored))
+    table = _weight_table(examples.sparkSession, columns, start)
+    return Fit(table, len(vocabulary) + (start.size if start else 0), losses)

@@ -16,6 +16,7 @@ from tonemill.operators.datasets import SETS, set_sizes
 from tonemill.operators.encoding import SEQUENCE_LENGTH, VOCABULARY_SIZE, build_vocabulary, encode_texts
 from tonemill.operators.labeling import WINDOW_DAYS, latest_labels, pending_posts
 from tonemill.operators.splits import SEED, TEST_SHARE, split_random, split_stratified, split_summary
+from tonemill.parallelism import spread_if_small
 from tonemill.runtime import materialize
 from tonemill.sources.csv_files import CsvExport
 from tonemill.sources.dataset_files import EXAMPLE_SCHEMA, PublishedSets
@@ -26,6 +27,11 @@ log = logging.getLogger(__name__)
 
 VOCABULARY = TableSpec(fields(token="string", token_id="int", occurrences="bigint"), key=("token",))
 
+ENCODED_EXAMPLES = TableSpec(
+    fields(tweet_id="bigint", dataset="string", class_index="int", input_ids="array<int>", attention_mask="array<int>"),
+    key=("tweet_id",),
+)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -111,7 +117,7 @@ def export_csv_sets(
     them does not depend on their order.
     """
     require_columns(labeled, "example_id", "text", "sentiment")
-    complete = labeled.select("example_id", "text", "sentiment").dropna()
+    complete = spread_if_small(labeled.select("example_id", "text", "sentiment").dropna(), "example_id")
     cleaned = materialize(complete.withColumn("text", clean_strict(F.col("text"))), "corpus")
     examples = split_random(cleaned, "example_id", "new_dataset", test_share, seed)
     export.publish(

@@ -21,13 +21,15 @@ from tonemill.operators.joins import lookup_join
 from tonemill.plans.warehouse import Warehouse
 from tonemill.runtime import materialize
 from tonemill.sources.lake import SAME_POST, RawLake
-from tonemill.sources.schemas import RAW_POSTS, require_columns
+from tonemill.sources.raw_files import read_raw_files
+from tonemill.sources.schemas import require_columns
 from tonemill.sources.table import Table
 from tonemill.sources.versioned import Segment, Snapshot
 
 log = logging.getLogger(__name__)
 
 _LOADED = "loaded_from_lake"
+_LAST_FILE = "last_file"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def load_records(
     Rejected records are stored first and by key, so a restart loses none of them and keeps none twice.
     """
     require_columns(records, *rules.column_map)
-    reject_id = digest(F.to_json(F.struct(*RAW_POSTS.columns)))
+    reject_id = digest(F.to_json(F.struct(*sorted(set(records.columns) - {"hour_key"}))))
     warehouse.rejects.upsert(rejected(records, rules).withColumn("reject_id", reject_id))
     return warehouse.staging.insert(accepted(records, rules), now, base, notes)
 
@@ -90,6 +92,21 @@ def load_from_lake(warehouse: Warehouse, lake: RawLake, rules: LoadRules, now: d
     return load_records(warehouse, records, rules, now, base, {_LOADED: ledger})
 
 
+def load_new_files(warehouse: Warehouse, folder: str, rules: LoadRules, now: datetime) -> DataFrame:
+    """Load the array files in a crawler's folder that are named after the last loaded one. Returns the new rows.
+
+    The last name is committed with the rows. An unreadable file is tried again as long as no later one has loaded,
+    since it may still be being written.
+    """
+    base = warehouse.staging.snapshot()
+    bookmark = f"{_LAST_FILE} {warehouse.staging.folder.storage.qualified(folder)}"
+    records = read_raw_files(warehouse.spark, folder, after=base.notes.get(bookmark)).records
+    (last,) = records.agg(F.max("file_name")).first()
+    if last is None:
+        return warehouse.staging.read([], lineage=True)
+    return load_records(warehouse, records, rules, now, base, {bookmark: last})
+
+
 def of_hours(rows: DataFrame, column: str, hours: Sequence[datetime]) -> DataFrame:
     """The rows whose `column` lies in one of the clock hours; all rows if none are given."""
     starts = [as_utc(hour).replace(minute=0, second=0, microsecond=0) for hour in hours]

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from tonemill.errors import CommitConflict
 from tonemill.functions.times import as_utc
 from tonemill.operators.registry import Roles, latest_in_stage, roles_by_model
-from tonemill.operators.scoring import ModelStore, TokenModel
+from tonemill.operators.scoring import Model, ModelStore, TokenModel
+from tonemill.operators.transformer import Head, load_encoder, transformer_model
 from tonemill.runtime import local_rows
 from tonemill.sources.schemas import MODEL_WEIGHTS, REGISTRY_EVENTS
 from tonemill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# The tag that tells how to load a version that is a transformer.
+TRANSFORMER = "transformer"
+
 _RUNS = "runs"
 
 
@@ -56,14 +60,25 @@ class Registry:
         return ModelStore(self.weights.read())
 
     def all_roles(self) -> dict[str, Roles]:
-        return roles_by_model(self.events.read())
+        return roles_by_model(self.events.read()) if self.events.exists() else {}
 
     def roles(self, model_name: str) -> Roles:
         return self.all_roles().get(model_name, Roles())
 
-    def champion(self, model_name: str) -> TokenModel | None:
-        """The model's champion at this moment; None if it has none or that has no weights."""
-        return self.store().load(model_name, self.roles(model_name).champion)
+    def load(self, model_name: str | None, version: str | None, store: ModelStore | None = None) -> Model | None:
+        """A version as a token model or a transformer; None if nothing is stored for it."""
+        if version is None:
+            return None
+        if model := (store or self.store()).load(model_name, version):
+            return model
+        if parts := self.tags(model_name, version).get(TRANSFORMER):
+            encoder = load_encoder(self.spark, parts["checkpoint"], parts["window"])
+            return transformer_model(encoder, Head(**json.loads(self.storage.read(f"{self.root}/{parts['head']}"))))
+        return None
+
+    def champion(self, model_name: str) -> Model | None:
+        """The model's champion at this moment; None if it has none or that cannot be loaded."""
+        return self.load(model_name, self.roles(model_name).champion)
 
     def latest_in_stage(self, model_name: str, stage: str) -> str | None:
         stages = latest_in_stage(self.events.read().where(F.col("model_name") == model_name))
@@ -115,7 +130,7 @@ class Run:
             raise CommitConflict("another run has changed the registry")
         if model:
             names = {"model_name": F.lit(self.record.model_name), "model_version": F.lit(version)}
-            self.registry.weights.upsert(model.weights.withColumns(names), on=list(names))
+            self.registry.weights.upsert(model.weights.withColumns(names).hint("rebalance"), on=list(names))
         self.record.model_version = version
         self._event("register", model_version=version)
         self.set_stage("Staging")

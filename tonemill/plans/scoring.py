@@ -81,19 +81,19 @@ def daily_scoring(warehouse: Warehouse, registry: Registry, model_name: str, now
     return score_unscored(warehouse, registry.champion(model_name), now)
 
 
-def rescore(warehouse: Warehouse, registry: Registry, model_name: str, now: datetime, days: int = RESCORE_DAYS) -> None:
-    """Score the posts of the last `days` again. Product rows that exist keep their topic and creation time."""
+def rescore(warehouse: Warehouse, model: Model | None, now: datetime, days: int | None = RESCORE_DAYS) -> None:
+    """Score the posts of the last `days`, or all, again. Product rows that exist keep their topic and creation time."""
     complete_marks(warehouse, now)
-    model = registry.champion(model_name)
     if model is None:
-        log.warning("%s has no champion with weights", model_name)
+        log.warning("there is no model to score with")
         return
+    staging = warehouse.staging
+    posts = staging.read() if days is None else staging.read_since(as_utc(now) - timedelta(days=days))
     product = warehouse.product
     base = product.snapshot()
     kept = ("topic", "created_at")
-    scored = product_rows(warehouse.staging.read_since(as_utc(now) - timedelta(days=days)), model)
     stored = product.read(base.segments).select("staging_tweet_id", F.struct(*kept).alias("stored"))
-    merged = scored.join(stored, "staging_tweet_id", "left")
+    merged = product_rows(posts, model).join(stored, "staging_tweet_id", "left")
     staged = product.stage(merged.withColumns({name: F.coalesce(f"stored.{name}", name) for name in kept}), now)
     product.merge(base, staged, notes=_awaiting_marks(staged))
     complete_marks(warehouse, now)

@@ -32,7 +32,7 @@ class ServiceOutput:
 def answer_backlog(output: ServiceOutput, registry: Registry, requests: DataFrame, model_name: str) -> None:
     """Answer all requests with the champion of the moment when the run starts. Earlier answers to them are replaced."""
     version = registry.roles(model_name).champion
-    answers = answer_requests(requests, registry.store().load(model_name, version))
+    answers = answer_requests(requests, registry.load(model_name, version))
     output.answers.upsert(answers.withColumn("model_version", F.when(F.isnotnull("predictions"), F.lit(version))))
     labels = ["model_version", "outcome", "predicted_label"]
     counter = F.when(F.grouping_id() == 0, "predictions").otherwise("texts_scored")

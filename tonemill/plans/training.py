@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -20,7 +21,8 @@ from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import TokenModel, classify, logits_by_each
 from tonemill.operators.splits import draw
 from tonemill.operators.training import Fit, TrainingSettings, Trial, train
-from tonemill.plans.registry import Registry, Run, RunRecord
+from tonemill.operators.transformer import WINDOW_TOKENS, fit_head, load_encoder, transformer_model
+from tonemill.plans.registry import TRANSFORMER, Registry, Run, RunRecord
 from tonemill.plans.validation import challenge, measure, promote
 from tonemill.runtime import materialize
 
@@ -33,10 +35,10 @@ PREDICTIONS = "predictions"
 _DEFAULTS = TrainingSettings()
 
 
-def _train_and_test(run: Run, labeled: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
+def _train_and_test(run: Run, labeled: DataFrame, settings: dict) -> tuple[DataFrame, DataFrame]:
     """The usable rows of both sets, whose sizes go on record with the settings. Fails if a set is empty."""
     sizes = set_sizes(usable_examples(labeled, *SETS))
-    run.record.parameters |= {**asdict(settings), "train_size": sizes["train"], "test_size": sizes["test"]}
+    run.record.parameters |= {**settings, "train_size": sizes["train"], "test_size": sizes["test"]}
     return usable_examples(labeled, "train"), usable_examples(labeled, "test")
 
 
@@ -44,7 +46,7 @@ def _loss_metrics(fit: Fit, trial: int = 0) -> dict:
     return {"epoch_losses": [losses[trial] for losses in fit.losses], "final_train_loss": fit.losses[-1][trial]}
 
 
-def _register_next(run: Run, model: TokenModel) -> None:
+def _register_next(run: Run, model: TokenModel | None = None) -> None:
     run.register(run.registry.roles(run.record.model_name).next_version, model)
 
 
@@ -55,7 +57,7 @@ def train_baseline(
     run = Run(registry, "baseline", model_name, now)
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, settings)
+    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
     fit = train(train_set, "example_id", settings)
     model = fit.model()
     run.record.metrics = measure(test_set, {"new": model})["new"] | _loss_metrics(fit)
@@ -63,6 +65,28 @@ def train_baseline(
     return run.finish("registered")
 
 
+def train_transformer(
+    registry: Registry, labeled: DataFrame, model_name: str, now: datetime, checkpoint: str, window: int = WINDOW_TOKENS
+) -> RunRecord:
+    """Adapt a pretrained encoder to the train set by fitting a classification head, measure it, and register it.
+
+    The encoder's own weights stay as they are, and the version refers to them where they lie.
+    """
+    run = Run(registry, "transformer", model_name, now)
+    if run.finished:
+        return run.record
+    train_set, test_set = _train_and_test(run, labeled, {"checkpoint": checkpoint, "window": window})
+    encoder = load_encoder(registry.spark, checkpoint, window)
+    head, loss = fit_head(train_set, encoder)
+    record = run.record
+    record.metrics = measure(test_set, {"new": transformer_model(encoder, head)})["new"] | {"final_train_loss": loss}
+    registry.storage.create(run.artifact_path("head.json"), json.dumps(asdict(head)).encode())
+    location = registry.storage.qualified(checkpoint)
+    record.tags[TRANSFORMER] = {"checkpoint": location, "window": window, "head": record.artifacts["head.json"]}
+    _register_next(run)
+    return run.finish("registered")
+
+
 def weekly_retrain(
     registry: Registry,
     labeled: DataFrame,
@@ -79,11 +103,11 @@ def weekly_retrain(
     if run.finished:
         return run.record
     record, roles = run.record, registry.roles(model_name)
-    train_set, test_set = _train_and_test(run, labeled, settings)
+    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
     record.parameters["threshold"] = threshold
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.latest if roles.champion is None else roles.champion
-    champion = registry.store().load(model_name, record.champion_version)
+    champion = registry.load(model_name, record.champion_version)
     record.champion_metrics = measure(test_set, {CHAMPION: champion})[CHAMPION]
     to_beat = record.champion_metrics.get("accuracy", 0.0)
     if to_beat >= threshold:
@@ -112,11 +136,11 @@ def continue_training(
     if run.finished:
         return run.record
     record, roles, store = run.record, registry.roles(model_name), registry.store()
-    train_set, test_set = _train_and_test(run, labeled, settings)
+    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
     start = store.load(model_name, roles.latest)
     record.parameters |= {"min_accuracy": min_accuracy, "base_version": roles.latest if start else None}
     fit = train(train_set, "example_id", settings, start)
-    models = {CHALLENGER: fit.model(), CHAMPION: store.load(model_name, roles.champion)}
+    models = {CHALLENGER: fit.model(), CHAMPION: registry.load(model_name, roles.champion, store)}
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.champion
     record.metrics, record.champion_metrics = measure(test_set, models).values()
@@ -134,7 +158,7 @@ def train_with_curve(
     run = Run(registry, "curve", model_name, now)
     if run.finished:
         return run.record
-    train_set, _ = _train_and_test(run, labeled, settings)
+    train_set, _ = _train_and_test(run, labeled, asdict(settings))
     fit = train(train_set, "example_id", settings)
     models = {f"epoch_{epoch}": fit.model(epoch=epoch) for epoch in range(1, settings.epochs + 1)}
     keep = ["example_id", "dataset", "true_class"]
@@ -171,7 +195,7 @@ def tune(
     run = Run(registry, "tune", model_name, now)
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, settings)
+    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
     keep, fold_numbers = ["example_id", "dataset", "true_class"], range(1, folds + 1)
     fold = F.pmod(draw("example_id", settings.seed, F.lit("fold")), F.lit(folds)).cast("int") + 1
     folded = train_set.select(*keep, "text", fold.alias("fold"))
@@ -181,7 +205,8 @@ def tune(
     scored = logits_by_each(folded, "text", {f"trial_{n}": fit.model(n) for n in range(len(held_out))})
     per_rate = (F.array(*(f"trial_{r * folds + n}" for n in range(folds))) for r in range(len(learning_rates)))
     unseen = F.array(*(argmax(F.element_at(logits, F.col("fold"))) for logits in per_rate))
-    validated = materialize(scored.select(*keep, "fold", F.posexplode(unseen).alias("rate", "predicted_class")), "folds")
+    per_setting = scored.select(*keep, "fold", F.posexplode(unseen).alias("rate", "predicted_class"))
+    validated = materialize(per_setting, "folds")
     scores = dict(overall_metrics(validated, ["rate"]).select("rate", "f1").collect())
     best = max(range(len(learning_rates)), key=scores.get)
 
@@ -227,10 +252,9 @@ def train_on_answers(
     fit = train(materialize(posts.join(labels, "tweet_id").where(role == "train"), "examples"), "tweet_id", settings)
     model = fit.model()
     classified = classify(posts, "text", model).join(labels, "tweet_id", "left")
-    predictions = run.save_table(
-        PREDICTIONS,
-        classified.select("tweet_id", role.alias("role"), F.col("true_class").alias("labeled_class"), "predicted_class"),
-    )
+    label = F.col("true_class").alias("labeled_class")
+    predictions = classified.select("tweet_id", role.alias("role"), label, "predicted_class")
+    predictions = run.save_table(PREDICTIONS, predictions)
     held_out = predictions.where(F.col("role") == "held_out").withColumnRenamed("labeled_class", "true_class")
     metrics = overall_metrics(held_out).first()
     run.record.parameters = {**asdict(settings), "held_out_from": held_out_from.isoformat()}

@@ -4,29 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.operators.datasets import usable_examples
 from tonemill.operators.gates import MIN_ACCURACY
 from tonemill.operators.metrics import EVALUATION_BATCH, batch_mean_loss, overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION, Roles
-from tonemill.operators.scoring import Model, TokenModel, classify_by_each
-from tonemill.plans.registry import Registry, Run, RunRecord
+from tonemill.operators.scoring import Model, TokenModel, classify, classify_by_each
+from tonemill.plans.registry import TRANSFORMER, Registry, Run, RunRecord
 from tonemill.runtime import cached
 from tonemill.sources.csv_files import pair_columns
 
 CSV_MIN_ACCURACY = 0.7
 
 
-def measure(examples: DataFrame, models: Mapping[str, TokenModel | None]) -> dict[str, dict]:
-    """Each model's metrics and confusion matrix, from one pass. They are empty without a model or examples."""
-    present = {name: model for name, model in models.items() if model}
+def measure(examples: DataFrame, models: Mapping[str, Model | None]) -> dict[str, dict]:
+    """Each model's metrics and confusion matrix, empty without a model or examples. Token models share a pass."""
+    examples = examples.select("example_id", "true_class", "text")
+    linear = {name: model for name, model in models.items() if isinstance(model, TokenModel)}
+    predictions = [
+        classify(examples, "text", model).select("true_class", F.lit(name).alias("model"), "predicted_class")
+        for name, model in models.items()
+        if model and name not in linear
+    ]
+    if linear:
+        scored = classify_by_each(examples, "text", linear)
+        predictions.append(scored.unpivot("true_class", list(linear), "model", "predicted_class"))
     measured: dict[str, dict] = {name: {} for name in models}
-    if present:
-        scored = classify_by_each(examples.select("example_id", "true_class", "text"), "text", present)
-        stacked = scored.unpivot("true_class", list(present), "model", "predicted_class")
-        for row in overall_metrics(stacked, ["model"]).collect():
+    if predictions:
+        for row in overall_metrics(reduce(DataFrame.unionByName, predictions), ["model"]).collect():
             metrics = row.asDict()
             measured[metrics.pop("model")] = metrics
     return measured
@@ -47,7 +56,8 @@ def challenge(run: Run, roles: Roles, min_accuracy: float, unopposed: bool) -> s
     An approved version becomes challenger. It becomes champion too if it is `unopposed` or its F1 is higher.
     """
     record = run.record
-    accuracy, f1, champion_f1 = record.metrics.get("accuracy"), record.metrics.get("f1"), record.champion_metrics.get("f1")
+    accuracy, f1 = record.metrics.get("accuracy"), record.metrics.get("f1")
+    champion_f1 = record.champion_metrics.get("f1")
     status = "failed" if accuracy is None else "approved" if accuracy >= min_accuracy else "rejected"
     record.tags |= {
         "validation_date": run.now.isoformat(),
@@ -90,8 +100,8 @@ def validate_and_promote(
     champions = ((name, held.champion) for name, held in roles.items() if held.champion is not None)
     record.champion_model, record.champion_version = next(champions, (None, None))
     models = {
-        CHALLENGER: store.load(model_name, record.model_version),
-        CHAMPION: store.load(record.champion_model, record.champion_version),
+        CHALLENGER: registry.load(model_name, record.model_version, store),
+        CHAMPION: registry.load(record.champion_model, record.champion_version, store),
     }
     record.metrics, record.champion_metrics = measure(usable_examples(labeled, "test"), models).values()
     return run.finish(challenge(run, roles.get(model_name, Roles()), min_accuracy, record.champion_model is None))
@@ -117,12 +127,16 @@ def validate_from_csv(
     record = run.record
     pairs = pair_columns(registry.spark, {"text": texts_path, "sentiment": labels_path})
     version = version or registry.latest_in_stage(model_name, stage)
-    model = registry.store().load(model_name, version)
+    model = registry.load(model_name, version)
     record.parameters = {"texts": texts_path, "labels": labels_path, "version": version, "min_accuracy": min_accuracy}
     record.metrics = evaluate(usable_examples(pairs), "record_no", model) if model else {}
     if not record.metrics:
         return run.finish("failed")
-    run.register(registry.roles(model_name).next_version, model)
+    if isinstance(model, TokenModel):
+        run.register(registry.roles(model_name).next_version, model)
+    else:
+        record.tags[TRANSFORMER] = registry.tags(model_name, version)[TRANSFORMER]
+        run.register(registry.roles(model_name).next_version)
     if record.metrics["accuracy"] < min_accuracy:
         return run.finish("rejected")
     run.set_stage("Production")

@@ -85,7 +85,28 @@ def _labels(export: Export) -> DataFrame:
 
 def split_stratified(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """All usable examples split anew, 80/20, with exact class proportions."""
-    return splits.split_stratified(_labels(Export(spark, data_dir)), "example_id", "sentiment", "new_dataset", seed=seed)
+    labels = _labels(Export(spark, data_dir))
+    return splits.split_stratified(labels, "example_id", "sentiment", "new_dataset", seed=seed)
+
+
+def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label counts of each set of `split_stratified`, and the ids that occur more than once, which are none."""
+    return splits.split_summary(split_stratified(spark, data_dir), "example_id", "sentiment", "new_dataset")
+
+
+SPLIT_REPORT_SQL = f"""
+    WITH classes AS (
+        SELECT upper(sentiment) AS label, count(*) AS size, sum(count(*)) OVER () AS total,
+               total - (total + 4) // 5 AS train
+        FROM labeled_posts WHERE text IS NOT NULL AND {_INDEX} IS NOT NULL GROUP BY 1),
+    quotas AS (
+        SELECT *, size * train // total + (row_number() OVER (ORDER BY size * train % total DESC, label)
+                                           <= train - sum(size * train // total) OVER ())::INT AS quota
+        FROM classes)
+    FROM (SELECT unnest(['train', 'test']) AS new_dataset, label AS sentiment,
+                 unnest([quota, size - quota])::BIGINT AS row_count, 0::BIGINT AS repeated_keys FROM quotas)
+    WHERE row_count > 0
+"""
 
 
 def split_random(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:

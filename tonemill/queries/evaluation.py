@@ -64,20 +64,4 @@ def eval_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.batch_mean_loss(_outcomes(outputs, "loss"), "sample_id", VERSION, key_source=outputs)
 
 
-def batch_loss_sql(outputs: str, order: str) -> str:
-    """Per version, the losses of rows with `logits` and `true_class` in batches of 32."""
-    return f"""
-        SELECT model_name, model_version, sum(size)::BIGINT AS samples, count(*) AS batches, avg(mean) AS loss,
-               sum(mean * size) / sum(size) AS sample_loss
-        FROM (SELECT model_name, model_version, batch, count(*) AS size,
-                     avg(ln(list_sum([exp(x::DOUBLE - top) FOR x IN logits])) + top - logits[true_class + 1]) AS mean
-              FROM (SELECT *, list_max(logits)::DOUBLE AS top,
-                           (row_number() OVER (PARTITION BY model_name, model_version ORDER BY {order}) - 1) // 32
-                               AS batch
-                    FROM {outputs})
-              GROUP BY model_name, model_version, batch)
-        GROUP BY ALL
-    """
-
-
-EVAL_LOSS_SQL = batch_loss_sql(_OUTCOMES, "sample_id")
+EVAL_LOSS_SQL = f"FROM {sql.batch_losses(_OUTCOMES, 'sample_id')}"

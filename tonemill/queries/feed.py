@@ -39,6 +39,22 @@ SEARCH_LATEST_POSTS_SQL = f"""
 """
 
 
+def collect_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a single crawl of the whole feed collects: for each topic, the latest posts of each of its tags."""
+    export = Export(spark, data_dir)
+    topic_tags = export.read("topic_tags")
+    return tags.collect_by_topic(tags.search_latest(export.read("feed_posts"), topic_tags), topic_tags)
+
+
+COLLECT_BY_TOPIC_SQL = f"""
+    SELECT topic, tag,
+           (row_number() OVER (PARTITION BY topic, tag ORDER BY created_at DESC, post_id DESC))::INT AS result_no,
+           post_id, created_at, text
+    FROM {_CARRIED} JOIN {_TAGS} USING (tag) WHERE created_at IS NOT NULL
+    QUALIFY result_no <= 20
+"""
+
+
 def post_tag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed post with each topic whose tags it carries."""
     export = Export(spark, data_dir)

@@ -66,7 +66,7 @@ def label_distinct_texts(
     if labeler:
         step = labeling.asking(labeler, policy)
     elif model := export.store().load(*STORED_LABELER):
-        step = labeling.asking_model(model, policy)
+        step = labeling.asking_model(model)
     else:
         raise DataError(f"there are no weights for {STORED_LABELER}")
     labeled = labeling.label_distinct(export.read("staging_posts").select("tweet_id", "content"), step)

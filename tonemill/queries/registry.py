@@ -83,6 +83,31 @@ MODEL_LEADERBOARD_SQL = f"""
 """
 
 
+def champion_evaluation(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
+    """The champion's full report on the test set: its metrics, its loss and its confusion matrix by true class."""
+    export = Export(spark, data_dir)
+    version = export.roles(model_name).champion
+    champion = export.store().load(model_name, version)
+    report = validation.evaluate(_test_set(export), "example_id", champion) if champion else {}
+    schema = """model_version string, samples bigint, accuracy double, precision double, recall double, f1 double,
+        loss double, confusion array<array<bigint>>"""
+    return local_rows(spark, [{"model_version": version, **report}] if report else [], schema)
+
+
+def _confusion_row(true_class: int) -> str:
+    return f"[{', '.join(sql.count(f'true_class = {true_class} AND predicted = {p}') for p in range(3))}]"
+
+
+CHAMPION_EVALUATION_SQL = f"""
+    WITH outputs AS (
+        SELECT *, [total / 1000 FOR total IN sums] AS logits FROM {sql.scored(sql.examples("test"), "text")})
+    SELECT model_version, samples, accuracy, "precision", recall, f1, loss,
+           (SELECT [{", ".join(map(_confusion_row, range(3)))}] FROM outputs) AS confusion
+    FROM {sql.version_metrics("outputs")}
+    JOIN {sql.batch_losses("outputs", "example_id")} USING (model_name, model_version, samples)
+"""
+
+
 def retrain_gate(spark: SparkSession, data_dir: str, threshold: float = gates.RETRAIN_BELOW) -> DataFrame:
     """Which models need retraining, by their champion's accuracy on the test set."""
     export = Export(spark, data_dir)

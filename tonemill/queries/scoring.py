@@ -35,11 +35,29 @@ DAILY_SCORING_SQL = product_after_scoring_sql(
 )
 
 
+def staging_after_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other half of `daily_scoring`: the staging table once the scored posts are marked."""
+    export = Export(spark, data_dir)
+    warehouse = export.warehouse("staging", "product")
+    scoring.daily_scoring(warehouse, export.registry(), SERVED_MODEL, EXPORT_TIME)
+    return warehouse.staging.read()
+
+
+STAGING_AFTER_SCORING_SQL = f"""
+    WITH marked AS (
+        SELECT * REPLACE (true AS processed_done, true AS moved_to_product, {sql.NOW} AS processed_at,
+                          {sql.NOW} AS moved_at, {sql.NOW} AS updated_at)
+        FROM staging_posts ANTI JOIN product_posts ON tweet_id = staging_tweet_id
+        WHERE EXISTS {sql.served_weights("champion")})
+    FROM marked UNION ALL FROM staging_posts ANTI JOIN marked USING (tweet_id)
+"""
+
+
 def rescore_upsert_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the last seven days again, as after a change of model; returns the product table."""
     export = Export(spark, data_dir)
     warehouse = export.warehouse("staging", "product")
-    scoring.rescore(warehouse, export.registry(), SERVED_MODEL, EXPORT_TIME)
+    scoring.rescore(warehouse, export.registry().champion(SERVED_MODEL), EXPORT_TIME)
     return warehouse.product.read()
 
 

@@ -30,12 +30,9 @@ def _contest(registry: Registry, labeled: DataFrame, record: RunRecord, new_clas
     return classify_by_each(_test_set(labeled), "text", models)
 
 
-def baseline_training(spark: SparkSession, data_dir: str, model_name: str = FIRST_MODEL) -> DataFrame:
-    """Train a first classifier and register it; returns its classes and probabilities for the test set."""
-    export = Export(spark, data_dir)
-    registry, labeled = export.registry(weights=False), export.labeled()
-    record = training.train_baseline(registry, labeled, model_name, EXPORT_TIME)
-    scored = registry.store().load(model_name, record.model_version).with_logits(_test_set(labeled), "text")
+def predict_test_set(registry: Registry, labeled: DataFrame, record: RunRecord) -> DataFrame:
+    """The classes and probabilities that the version which a run registered gives to the test set."""
+    scored = registry.load(record.model_name, record.model_version).with_logits(_test_set(labeled), "text")
     return scored.select(
         "example_id",
         "true_class",
@@ -45,6 +42,13 @@ def baseline_training(spark: SparkSession, data_dir: str, model_name: str = FIRS
     )
 
 
+def baseline_training(spark: SparkSession, data_dir: str, model_name: str = FIRST_MODEL) -> DataFrame:
+    """Train a first classifier and register it; returns its classes and probabilities for the test set."""
+    export = Export(spark, data_dir)
+    registry, labeled = export.registry(weights=False), export.labeled()
+    return predict_test_set(registry, labeled, training.train_baseline(registry, labeled, model_name, EXPORT_TIME))
+
+
 def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the served model if its champion is too weak; returns both versions' classes for the test set."""
     export = Export(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Sessions, shared scratch space and the few ways in which rows enter or leave the cluster."""
+"""Shared scratch space, and the few ways in which rows enter or leave the cluster."""
 
 from __future__ import annotations
 
@@ -15,38 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonemill.errors import DataError
-
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Text work costs much CPU per byte, so small shuffles are still worth spreading over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+from tonemill.parallelism import even_tasks
 
 METADATA_ROWS = 1_000_000
 
 
-def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with this library's settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply `settings` for the length of the block, except those that the session sets itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir`, which all executors share and which outlives any of them."""
     context = spark.sparkContext
@@ -63,7 +36,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into shared scratch space and return them from there, without their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    with even_tasks(rows):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -91,11 +65,6 @@ def local_rows(spark: SparkSession, records: Sequence[Mapping], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle should at least be able to keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

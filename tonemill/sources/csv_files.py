@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tonemill.errors import DataError
-from tonemill.operators.numbering import number_by_position, pin_positions
-from tonemill.sources.schemas import require_columns
+from tonemill.operators.numbering import number_by_position, pin_positions, running_count
+from tonemill.parallelism import batched_listing
+from tonemill.sources.storage import Storage, row_origin
 from tonemill.sources.versioned import VersionedFolder
 
 # Quoting every value keeps outer white space, and keeps a record of one empty value from being a blank line.
@@ -25,10 +28,54 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
+WHOLE_FILE_BYTES = 1 << 30
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of them, as strings. Empty values are null."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+_HEADER_BYTES = 64 << 10
+
+
+def _header(storage: Storage, path: str) -> tuple[list[str], bool]:
+    """A file's column names, and whether its records end in CR LF."""
+    line = storage.read(path, _HEADER_BYTES).decode("utf-8-sig", "ignore").partition("\n")[0]
+    return next(csv.reader([line])), line.endswith("\r")
+
+
+def _values_by_line(spark: SparkSession, path: str, place: int, width: int) -> DataFrame:
+    """One column of a file that is read in parallel as lines: a line starts a record if no quote is open before it."""
+    lines = pin_positions(spark.read.text(path, lineSep="\n").select("value", *row_origin()))
+    unbalanced = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    lines = running_count(lines, unbalanced, ["split_start"], "flips", within=["file_name"])
+    outside = (F.col("flips") % 2 == 1) == unbalanced
+    lines = lines.where(~(outside & F.col("value").isin("", "\r")))
+    lines = running_count(lines, outside, ["split_start"], "record_no", within=["file_name"])
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split_start", "_position", "value")))["value"], "\n")
+    schema = ", ".join(f"c{n} string" for n in range(width))
+    parsed = F.from_csv(F.regexp_replace(joined, r"\r\z", ""), schema, {"escape": '"', "mode": "FAILFAST"})
+    records = lines.where(F.col("record_no") > 1).groupBy("record_no", "file_name").agg(parsed.alias("record"))
+    value = F.col(f"record.c{place}").alias("value")
+    return records.orderBy("record_no").select(value, "file_name", F.spark_partition_id().alias("split_start"))
+
+
+def read_column(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The `value`s of one column of a CSV file, or of a folder of them. Empty values are null.
+
+    Rows are in their written order within each `file_name` and `split_start`. Spark's reader cannot divide a file
+    whose values may span lines, and changes the line ends inside values if records end in CR LF; so large files,
+    and those with such line ends, are put together from their lines instead.
+    """
+    storage = Storage(spark)
+    files = {file: size for file, size in storage.data_files(path).items() if size}
+    names, crlf = _header(storage, next(iter(files))) if files else ([], False)
+    if name not in names:
+        raise DataError(f"missing columns: {name} in {path}")
+    by_line = [file for file, size in files.items() if crlf or size > WHOLE_FILE_BYTES]
+    if any(_header(storage, file)[0] != names for file in by_line):
+        raise DataError(f"the files in {path} have different headers")
+    scans = [_values_by_line(spark, file, names.index(name), len(names)) for file in by_line]
+    if whole := [file for file in files if file not in by_line]:
+        with batched_listing(spark):
+            records = spark.read.csv(whole, StructType([StructField(n, StringType()) for n in names]), **READ_OPTIONS)
+        scans.append(records.select(records[name].alias("value"), *row_origin()))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def pair_columns(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
@@ -36,17 +83,12 @@ def pair_columns(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
 
     The files of a folder count in the order of their names. Fails if a column is missing or the counts differ.
     """
-
-    def one_column(name: str, path: str) -> DataFrame:
-        records = read_csv(spark, path)
-        require_columns(records, name)
-        return records.select(F.lit(name).alias("source"), "_metadata.file_name", records[name].alias("value"))
-
-    pinned = pin_positions(reduce(DataFrame.unionByName, (one_column(name, path) for name, path in sources.items())))
+    sides = (read_column(spark, path, name).withColumn("source", F.lit(name)) for name, path in sources.items())
+    pinned = pin_positions(reduce(DataFrame.unionByName, sides))
     counts = pinned.agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources)).first().asDict()
     if len(set(counts.values())) > 1:
         raise DataError(f"the record counts differ: {counts}")
-    numbered = number_by_position(pinned, ["file_name"], "record_no", within=["source"])
+    numbered = number_by_position(pinned, ["file_name", "split_start"], "record_no", within=["source"])
     columns = (numbered.where(F.col("source") == n).select("record_no", F.col("value").alias(n)) for n in sources)
     return reduce(lambda left, right: left.join(right, "record_no"), columns)
 

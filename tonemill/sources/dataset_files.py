@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.replies import STRICT_JSON
+from tonemill.operators.numbering import pin_positions
+from tonemill.parallelism import batched_listing
 from tonemill.sources.json_arrays import scan_json_arrays
-from tonemill.sources.storage import Storage, batched_listing
+from tonemill.sources.storage import Storage
 from tonemill.sources.versioned import VersionedFolder
 
 EXAMPLE_SCHEMA = "text string, sentiment string"
@@ -76,3 +78,7 @@ class PublishedSets:
 
     def read(self, schema: str = EXAMPLE_SCHEMA) -> DataFrame:
         return read_sets(self.spark, self.paths(), schema)
+
+    def examples(self) -> DataFrame:
+        """Both sets as the training jobs take them. The `example_id`s are stored at once, so they cannot change."""
+        return pin_positions(self.read()).withColumnRenamed("_position", "example_id")

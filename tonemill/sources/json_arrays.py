@@ -12,44 +12,38 @@ from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.replies import STRICT_JSON
+from tonemill.parallelism import batched_listing
 from tonemill.runtime import local_rows
-from tonemill.sources.storage import Storage, batched_listing
+from tonemill.sources.storage import Storage, row_origin
 
 WHOLE_FILE_BYTES = 16 << 20
 
 _PROBE_BYTES = 64 << 10
 _RECORD_OPENING = re.compile(rb'\{\s*"\w+"')
 _OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": "_damage"}
-_PADDING = " \t\r\n﻿"
-
-
-def _origin() -> list[Column]:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start")]
+_PADDING = ", \t\r\n\N{BYTE ORDER MARK}"
 
 
 def _scan_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     with batched_listing(spark):
         records = spark.read.schema(f"{schema}, _damage string").options(multiLine=True, **_OPTIONS).json(paths)
-    return records.select("*", *_origin()).withColumn("damaged", F.isnotnull("_damage")).drop("_damage")
+    return records.select("*", *row_origin()).withColumn("damaged", F.isnotnull("_damage")).drop("_damage")
 
 
 def _scan_split(spark: SparkSession, paths: list[str], schema: str, opening: str) -> DataFrame:
     with batched_listing(spark):
         pieces = spark.read.text(paths, lineSep=opening)
     piece = F.btrim("value", F.lit(_PADDING))
-    array = F.concat(F.lit(f"[{opening}"), F.btrim(piece, F.lit(",")), F.lit("]"))
-    records = F.from_json(array, f"array<struct<{schema}, _damage string>>", _OPTIONS)
+    lost = F.when(piece.startswith("["), "").otherwise(f"[{opening}")
+    records = F.from_json(F.concat(lost, piece, F.lit("]")), f"array<struct<{schema}>>", STRICT_JSON)
     return (
-        pieces.where(piece != "[")
-        .select(*_origin(), F.explode_outer(records).alias("record"))
-        .withColumn("damaged", F.isnull("record") | F.isnotnull("record._damage"))
+        pieces.select(*row_origin(), F.explode(F.coalesce(records, F.array(F.lit(None)))).alias("record"))
+        .withColumn("damaged", F.isnull("record"))
         .select("record.*", "file_name", "split_start", "damaged")
-        .drop("_damage")
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.times import LAKE_TIME_ZONE, hour_key, hour_start
+from tonemill.parallelism import batched_listing
 from tonemill.runtime import collect_metadata, local_rows, materialize
 from tonemill.sources.schemas import RAW_RECORD
-from tonemill.sources.storage import batched_listing
 from tonemill.sources.versioned import Segment, Snapshot, VersionedFolder
 
 SAME_POST = ["run_at", "text"]

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
-from pyspark.sql import SparkSession
-
-from tonemill.runtime import preferring
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Storage:
@@ -72,9 +70,7 @@ class Storage:
         return not files.exists(location) and files.rename(draft, location)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Let readers made in the block list many folders with one task per core instead of one task per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        yield
+def row_origin() -> list[Column]:
+    """The `file_name` of a scanned row, as the file system spells it, and the `split_start` of its part of the file."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start")]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.times import time_literal
+from tonemill.parallelism import batched_listing
 from tonemill.runtime import local_rows
 from tonemill.sources.schemas import CURRENT_TIME, TableSpec
-from tonemill.sources.storage import batched_listing
 from tonemill.sources.versioned import Segment, Snapshot, VersionedFolder, segment_of_row
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -55,8 +55,7 @@ class Table:
 
     def adopt(self, path: str) -> Table:
         """Start a new table from existing Parquet files, which are neither copied nor ever changed."""
-        segment = Segment(self.folder.storage.qualified(path), adopted=True)
-        self.folder.commit(Snapshot(), add=[segment], exclusive=True)
+        self.folder.adopt(path)
         return self
 
     def read(self, segments: Iterable[Segment] | None = None, lineage: bool = False) -> DataFrame:

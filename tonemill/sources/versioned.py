@@ -15,7 +15,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.errors import CommitConflict
+from tonemill.errors import CommitConflict, DataError
+from tonemill.parallelism import even_tasks
 from tonemill.sources.storage import Storage
 
 _PART = "part"
@@ -89,9 +90,10 @@ class VersionedFolder:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.root}/{folder}"
         if partition is None:
-            rows.write.format(file_format).options(**options).save(target)
+            rows.write.save(target, file_format, **options)
             return [Segment(folder)]
-        rows.withColumn(_PART, partition).write.partitionBy(_PART).format(file_format).options(**options).save(target)
+        with even_tasks(rows):
+            rows.withColumn(_PART, partition).write.save(target, file_format, partitionBy=_PART, **options)
         names = [name for name in self.storage.listing(target) if name.startswith(f"{_PART}=")]
         return [Segment(f"{folder}/{name}", name.removeprefix(f"{_PART}=")) for name in names]
 
@@ -125,6 +127,12 @@ class VersionedFolder:
             if not self.storage.exists(path):
                 raise OSError(f"cannot write {path}")
 
+    def adopt(self, path: str) -> None:
+        """Make existing files, where they lie, the first version."""
+        if not self.storage.exists(path):
+            raise DataError(f"{path} does not exist")
+        self.commit(Snapshot(), add=[Segment(self.storage.qualified(path), adopted=True)], exclusive=True)
+
     def obsolete_folders(self) -> list[str]:
         """Folders written here that the latest version does not use. Those of a running job are among them."""
         if not self.storage.exists(f"{self.root}/data"):

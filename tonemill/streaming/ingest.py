@@ -44,7 +44,7 @@ def stream_ingest(
 def stream_dedupe(
     slots: LiveTable, hits: DataFrame, options: StreamOptions, quiet: timedelta = QUIET_PERIOD
 ) -> StreamingQuery:
-    """Keep a BURST_SLOTS table current. A late hit may take a burst's first place, or join two bursts into one."""
+    """Track which hit opens each burst of a text. A late hit may take that place, or join two bursts into one."""
     return slots.follow(burst_slots(hits, quiet, options.max_delay), options)
 
 
