@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tonemill.session import build_session
+from tonemill.session import build_session, preferring
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def code_generation(request, spark):
+    """Compiling a plan takes longer than running it on a few rows, so only tests on the exported tables do."""
+    interpreted = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    exported = "data_dir" in request.fixturenames or "data_dir" in request.node.name
+    with preferring(spark, {} if exported else interpreted):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.01")

@@ -11,6 +11,7 @@ from tests.support import NOW, frame, post, rows, run_sql, stopped_at_commit
 from tonemill.errors import DataError
 from tonemill.functions.cleaning import clean_strict
 from tonemill.functions.labels import CLASS_NAMES
+from tonemill.operators import encoding
 from tonemill.operators.datasets import SETS
 from tonemill.operators.encoding import END, PAD, START, UNKNOWN
 from tonemill.plans import datasets as jobs
@@ -61,7 +62,9 @@ def test_encoded_posts_spell_their_tokens(spark, odd_dir):
     assert len(spelled) == len({word for word, _ in spelled}) == len({token_id for _, token_id in spelled})
 
 
-def test_the_vocabulary_keeps_the_most_frequent_train_tokens(spark, folder):
+@pytest.mark.parametrize("candidates", [encoding.MERGED_CANDIDATES, 0], ids=["few tasks", "many tasks"])
+def test_the_vocabulary_keeps_the_most_frequent_train_tokens(spark, folder, monkeypatch, candidates):
+    monkeypatch.setattr(encoding, "MERGED_CANDIDATES", candidates)
     examples = frame(spark, "dataset string, text string", [("train", "c B b a"), ("test", "z z z c a"), ("test", "!")])
     vocabulary = Table(spark, folder, jobs.VOCABULARY)
     encoded = jobs.encode_sets(vocabulary, examples, length=6, vocabulary_size=2)

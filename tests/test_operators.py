@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,11 +59,12 @@ def test_bursts_of_a_table_equal_those_of_its_stream(spark, odd_dir):
     assert_matches_sql(first_per_burst(Export(spark, odd_dir).read("raw_posts")), odd_dir, streams.STREAM_DEDUPE_SQL)
 
 
-def test_estimates_stay_close_for_many_texts(spark):
+def test_estimates_for_many_texts_are_close_and_ignore_order_and_repeats(spark):
     run_at = F.timestamp_add("DAY", F.col("id") % 2, time_literal(day(1)))
     hits = spark.range(200_000).withColumns({"topic": F.lit("t"), "run_at": run_at, "text": F.expr("string(id div 3)")})
-    for _, _, records, day_texts, week_texts in rows(estimate_distinct_texts(hits)):
-        assert (records, day_texts, week_texts) == pytest.approx((100_000, 66_667, 66_667), rel=0.05)
+    estimates = rows(estimate_distinct_texts(hits.coalesce(1)), "day_texts", "week_texts")
+    assert np.array(estimates) == pytest.approx(66_667, rel=0.05)
+    assert rows(estimate_distinct_texts(hits.union(hits).repartition(5)), "day_texts", "week_texts") == estimates
 
 
 def test_select_rows(spark):

@@ -90,6 +90,11 @@ def first_per_burst(hits: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFra
     return burst_slots(hits, quiet).where("opens_burst").select("seq", "text", "run_at")
 
 
+def _estimate(sketch: str) -> Column:
+    """A merged sketch is judged by its registers alone, whereas a fresh one also by the order of its input."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimate_distinct_texts(hits: DataFrame, days: int = 7) -> DataFrame:
     """Per topic and day, the hits and HyperLogLog estimates of their different texts, that day and over `days`.
 
@@ -101,10 +106,6 @@ def estimate_distinct_texts(hits: DataFrame, days: int = 7) -> DataFrame:
         .agg(F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64(strip("text")), _SKETCH_BITS).alias("sketch"))
     )
     trailing = Window.partitionBy("topic").orderBy(F.unix_date("run_day")).rangeBetween(1 - days, 0)
-    return daily.select(
-        "topic",
-        "run_day",
-        "records",
-        F.hll_sketch_estimate("sketch").alias("day_texts"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("week_texts"),
-    )
+    weekly = daily.withColumn("merged", F.hll_union_agg("sketch").over(trailing))
+    estimates = _estimate("sketch").alias("day_texts"), _estimate("merged").alias("week_texts")
+    return weekly.select("topic", "run_day", "records", *estimates)

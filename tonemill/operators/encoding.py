@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.text import tokens
-from tonemill.parallelism import spread_if_small
+from tonemill.parallelism import spread_if_small, task_slots
 
 PAD, UNKNOWN, START, END = range(4)
 FIRST_TOKEN_ID = 4
@@ -17,18 +17,24 @@ FIRST_TOKEN_ID = 4
 SEQUENCE_LENGTH = 128
 VOCABULARY_SIZE = 30_000
 MAX_VOCABULARY_SIZE = 2_000_000
+MERGED_CANDIDATES = 5_000_000
 
 
 def build_vocabulary(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The `size` most frequent tokens of whole texts, with `token_id` in that order; ties go by code point order.
 
-    Each task keeps only its `size` best, so no more than that are ever numbered in one place.
+    Each task passes on only its `size` best. With very many tasks even those are too many for one place, so the
+    count that a token needs is first worked out from a histogram of the counts.
     """
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"a vocabulary holds 1 to {MAX_VOCABULARY_SIZE} tokens")
     order = [F.desc("occurrences"), "token"]
     words = spread_if_small(rows.select(text)).select(F.explode(tokens(text)).alias("token"))
     counts = words.groupBy("token").agg(F.count("*").alias("occurrences"))
+    if size * task_slots(rows.sparkSession) > MERGED_CANDIDATES:
+        more_frequent = F.sum("count").over(Window.orderBy(order[0])) - F.col("count")
+        levels = counts.groupBy("occurrences").count().withColumn("reached", more_frequent < size).where("reached")
+        counts = counts.where(F.col("occurrences") >= levels.agg(F.min("occurrences")).scalar())
     token_id = F.row_number().over(Window.orderBy(*order)) + (FIRST_TOKEN_ID - 1)
     return counts.orderBy(*order).limit(size).withColumn("token_id", token_id)
 

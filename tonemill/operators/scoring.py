@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Protocol
 
 import numpy as np
@@ -39,16 +40,19 @@ class Model(Protocol):
 class TokenModel:
     """A linear classifier: a class's logit is the sum of its weights, in thousandths, over the text's tokens.
 
-    `table` has one row per `token`, at most `size`, with the weights in `columns`. Models may share a table.
+    The weights are in the `columns` of those rows of `table` that meet `own`, or of all. There is one such row per
+    `token`, and at most `size` of them. Models that share a table are applied with one scan of it.
     """
 
     table: DataFrame
     size: int
     columns: tuple[str, ...] = WEIGHT_COLUMNS
+    own: Column | None = None
 
     @property
     def weights(self) -> DataFrame:
-        return self.table.select("token", *self.columns).toDF("token", *WEIGHT_COLUMNS)
+        rows = self.table if self.own is None else self.table.where(self.own)
+        return rows.select("token", *self.columns).toDF("token", *WEIGHT_COLUMNS)
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
         return logits_by_each(rows, text, {"logits": self})
@@ -100,17 +104,23 @@ class ModelStore:
         if version is None or (name, version) not in self.sizes:
             return None
         own = (F.col("model_name") == name) & (F.col("model_version") == version)
-        return TokenModel(self._weights.where(own), self.sizes[name, version])
+        return TokenModel(self._weights, self.sizes[name, version], own=own)
 
 
-def _side_by_side(models: list[TokenModel]) -> DataFrame:
-    """One row per token, with the weights of the n-th model in columns that end in `_n`."""
-    if all(model.table is models[0].table for model in models):
-        pairs = ((n, column, name) for n, m in enumerate(models) for column, name in zip(m.columns, WEIGHT_COLUMNS))
-        return models[0].table.selectExpr("token", *(f"{column} AS {name}_{n}" for n, column, name in pairs))
-    stacked = reduce(DataFrame.unionByName, (m.weights.withColumn("slot", F.lit(n)) for n, m in enumerate(models)))
-    cells = (f"max(if(slot = {n}, {name}, null)) AS {name}_{n}" for n in range(len(models)) for name in WEIGHT_COLUMNS)
-    return stacked.groupBy("token").agg(*map(F.expr, cells))
+def _side_by_side(models: list[TokenModel]) -> tuple[DataFrame, int]:
+    """One row per token, with the n-th model's weight for class c in `weight_n_c`; and a bound on the rows."""
+    scans, size = [], 0
+    for table in {id(model.table): model.table for model in models}.values():
+        sharing = {f"weights_{n}": model for n, model in enumerate(models) if model.table is table}
+        own = {name: F.lit(True) if model.own is None else model.own for name, model in sharing.items()}
+        arrays = (F.when(own[name], F.array(*model.columns)).alias(name) for name, model in sharing.items())
+        scans.append(table.where(reduce(operator.or_, own.values())).select("token", *arrays))
+        size += sum({id(model.own): model.size for model in sharing.values()}.values())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    cells = [(f"weights_{n}[{c}]", f"weight_{n}_{c}") for n in range(len(models)) for c in CLASSES]
+    if len({(id(model.table), id(model.own)) for model in models}) == 1:
+        return stacked.selectExpr("token", *(f"{cell} AS {name}" for cell, name in cells)), size
+    return stacked.groupBy("token").agg(*(F.expr(f"max({cell}) AS {name}") for cell, name in cells)), size
 
 
 def logits_by_each(rows: DataFrame, text: str, models: Mapping[str, TokenModel]) -> DataFrame:
@@ -121,17 +131,11 @@ def logits_by_each(rows: DataFrame, text: str, models: Mapping[str, TokenModel])
     """
     keep = [name for name in rows.columns if name != text]
     exploded = spread_if_small(rows, *keep).select(*keep, F.explode_outer(tokens(text)).alias("token"))
-    weighted = lookup_join(
-        exploded,
-        _side_by_side(list(models.values())),
-        "token",
-        "left",
-        spread_by=F.struct(*keep),
-        lookup_rows=sum({id(model.table): model.size for model in models.values()}.values()),
-    )
+    weights, size = _side_by_side(list(models.values()))
+    weighted = lookup_join(exploded, weights, "token", "left", spread_by=F.struct(*keep), lookup_rows=size)
 
     def logits(slot: int) -> str:
-        sums = (f"coalesce(sum({name}_{slot}), 0) / {WEIGHTS_PER_LOGIT}" for name in WEIGHT_COLUMNS)
+        sums = (f"coalesce(sum(weight_{slot}_{c}), 0) / {WEIGHTS_PER_LOGIT}" for c in CLASSES)
         return f"array({', '.join(sums)})"
 
     return weighted.groupBy(*keep).agg(*(F.expr(logits(slot)).alias(name) for slot, name in enumerate(models)))

@@ -21,13 +21,12 @@ def _test_set(labeled: DataFrame) -> DataFrame:
     return usable_examples(labeled, "test").select("example_id", "true_class", "text")
 
 
-def _contest(registry: Registry, labeled: DataFrame, record: RunRecord, new_class: str) -> DataFrame:
-    store = registry.store()
+def _contest(export: Export, registry: Registry, record: RunRecord, new_class: str) -> DataFrame:
     models = {
-        new_class: store.load(record.model_name, record.model_version),
-        "champion_class": store.load(record.model_name, record.champion_version),
+        new_class: registry.store().load(record.model_name, record.model_version),
+        "champion_class": export.store().load(record.model_name, record.champion_version),
     }
-    return classify_by_each(_test_set(labeled), "text", models)
+    return classify_by_each(_test_set(export.read("labeled_posts")), "text", models)
 
 
 def predict_test_set(registry: Registry, labeled: DataFrame, record: RunRecord) -> DataFrame:
@@ -52,9 +51,9 @@ def baseline_training(spark: SparkSession, data_dir: str, model_name: str = FIRS
 def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the served model if its champion is too weak; returns both versions' classes for the test set."""
     export = Export(spark, data_dir)
-    registry, labeled = export.registry(), export.labeled()
-    record = training.weekly_retrain(registry, labeled, SERVED_MODEL, EXPORT_TIME)
-    return _contest(registry, labeled, record, "challenger_class").select(
+    registry = export.registry()
+    record = training.weekly_retrain(registry, export.labeled(), SERVED_MODEL, EXPORT_TIME)
+    return _contest(export, registry, record, "challenger_class").select(
         "example_id",
         "true_class",
         F.lit(record.champion_version).cast("string").alias("champion_version"),
@@ -69,12 +68,11 @@ def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def continue_training_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the newest version further and let it challenge the champion; returns their classes for the test set."""
     export = Export(spark, data_dir)
-    registry, labeled = export.registry(), export.labeled()
-    record = training.continue_training(registry, labeled, SERVED_MODEL, EXPORT_TIME)
-    verdict = {"new_version": F.lit(record.model_version), "status": F.lit(record.status)}
-    return _contest(registry, labeled, record, "new_class").withColumns(verdict).select(
-        "example_id", "true_class", "new_class", "champion_class", *verdict
-    )
+    registry = export.registry()
+    record = training.continue_training(registry, export.labeled(), SERVED_MODEL, EXPORT_TIME)
+    verdict = F.lit(record.model_version).alias("new_version"), F.lit(record.status).alias("status")
+    classes = _contest(export, registry, record, "new_class")
+    return classes.select("example_id", "true_class", "new_class", "champion_class", *verdict)
 
 
 def epoch_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:

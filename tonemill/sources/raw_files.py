@@ -54,13 +54,10 @@ def count_new_records(spark: SparkSession, folder: str, after: str | None = None
     """The number of `records` in each new file, null if it is unreadable. Older files are not opened."""
     files = new_files(spark, folder, after)
     listed = local_rows(spark, [{"file_name": path.rpartition("/")[2]} for path in files], "file_name string")
-    return (
-        scan_json_arrays(spark, files, "topic string")
-        .select("file_name", "damaged", "topic")
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(F.when(F.count_if("damaged") == 0, F.greatest(F.count("damaged"), F.count("topic"))).alias("records"))
-    )
+    scanned = scan_json_arrays(spark, files, "topic string").unionByName(listed, allowMissingColumns=True)
+    # The topic never decides the count. Spark refuses a JSON scan that asks for nothing but the damage.
+    records = F.greatest(F.count("damaged"), F.count("topic"))
+    return scanned.groupBy("file_name").agg(F.when(F.count_if("damaged") == 0, records).alias("records"))
 
 
 def read_raw_files(spark: SparkSession, folder: str, after: str | None = None) -> RawFiles:
