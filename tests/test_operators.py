@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOW, accuracy, assert_matches_sql, day, frame, physical_plan, rows, weighted_f1
+from tonemill import parallelism
 from tonemill.errors import DataError
 from tonemill.functions.times import time_literal
 from tonemill.operators import datasets, gates, joins
@@ -55,6 +56,11 @@ def test_versions_beyond_one_pass_are_evaluated_too(spark, odd_dir, monkeypatch)
     assert_matches_sql(registry.model_leaderboard(spark, odd_dir), odd_dir, registry.MODEL_LEADERBOARD_SQL)
 
 
+def test_a_large_feed_is_crawled_like_a_small_one(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(parallelism, "TASK_BYTES", 0)
+    assert_matches_sql(feed.hourly_crawl(spark, odd_dir), odd_dir, feed.HOURLY_CRAWL_SQL)
+
+
 def test_bursts_of_a_table_equal_those_of_its_stream(spark, odd_dir):
     assert_matches_sql(first_per_burst(Export(spark, odd_dir).read("raw_posts")), odd_dir, streams.STREAM_DEDUPE_SQL)
 

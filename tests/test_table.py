@@ -63,6 +63,12 @@ def test_reading_recent_rows_opens_no_older_files(table):
     assert not any("2024-01-01" in path for path in recent.inputFiles())
 
 
+def test_other_reads_skip_segments_too(table):
+    for oldest in (table.read_before("at", date(2024, 1, 2)), table.read_found(lambda found: found.where("id = 1"))):
+        assert rows(oldest) == RECORDS[:1]
+        assert len(oldest.inputFiles()) == 1
+
+
 def test_adopted_files_are_never_changed(spark, folder):
     original = Path(write_parquet(f"{folder}/old.parquet", SPEC, RECORDS))
     content = original.read_bytes()
@@ -81,6 +87,8 @@ def test_keys_are_not_given_out_again_after_a_delete(spark, table):
     second = rows(table.insert(new, NOW), "id")
     assert len(set(first + second)) == 8
     assert (4,) < first[0] and first[-1] < second[0]
+    table.upsert(frame(spark, SPEC, [(2**50, day(1), "brought in")]))
+    assert rows(table.insert(new, NOW), "id")[0] > (2**50,)
 
 
 def test_overlapping_writers_conflict_only_over_the_same_segments_or_notes(table):

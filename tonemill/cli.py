@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,10 @@ def _answers(spark: SparkSession, args: Namespace) -> Table:
     return Table(spark, args.answers, schemas.LABELER_ANSWERS)
 
 
+def _recent_posts(spark: SparkSession, args: Namespace, days: int = WINDOW_DAYS) -> DataFrame:
+    return _warehouse(spark, args).staging.read_since(args.now - timedelta(days=days))
+
+
 def _column_map(spark: SparkSession, args: Namespace) -> ColumnMap:
     return read_column_map(spark, args.column_map) if args.column_map else RAW_TO_STAGING
 
@@ -291,21 +296,21 @@ def run_answer(spark: SparkSession, args: Namespace) -> None:
 def run_label(spark: SparkSession, args: Namespace) -> None:
     """Ask a remote language model about the recent unmoved posts that have no valid answer."""
     ask, policy = ChatLabeler(args.url, args.model, args.key_variable), CallPolicy(args.calls_per_second, args.callers)
-    staging = _warehouse(spark, args).staging.read()
+    staging = _recent_posts(spark, args, args.window_days)
     labeling.label_remotely(_answers(spark, args), staging, ask, args.now, policy, args.window_days)
 
 
 @command("build-sets", WAREHOUSE, LAKE, ANSWERS, RECENT_DAYS, *SPLIT)
 def run_build_sets(spark: SparkSession, args: Namespace) -> None:
     """Publish stratified train and test sets from the labelled recent posts."""
-    sources = _warehouse(spark, args).staging.read(), _answers(spark, args).read()
+    sources = _recent_posts(spark, args, args.window_days), _answers(spark, args).read()
     datasets.build_training_set(_sets(spark, args), *sources, args.now, args.window_days, args.test_share, args.seed)
 
 
 @command("encode-sets", WAREHOUSE, LAKE, ANSWERS, OUTPUT, optional("--length", "ids per text", SEQUENCE_LENGTH))
 def run_encode_sets(spark: SparkSession, args: Namespace) -> None:
     """Publish random train and test sets, and below --output their vocabulary and their token ids."""
-    sources = _warehouse(spark, args).staging.read(), _answers(spark, args).read()
+    sources = _recent_posts(spark, args), _answers(spark, args).read()
     vocabulary = Table(spark, f"{args.output}/vocabulary", datasets.VOCABULARY)
     encoded = datasets.build_encoded_set(_sets(spark, args), vocabulary, *sources, args.now, args.length)
     Table(spark, f"{args.output}/examples", datasets.ENCODED_EXAMPLES).overwrite(encoded)
@@ -422,6 +427,22 @@ def run_stream_labels(spark: SparkSession, args: Namespace) -> None:
     posts.stream_labeled_examples(table, arriving, answers, _stream(args)).awaitTermination()
 
 
+@command(
+    "query",
+    required("--name", "a ready-made query as MODULE.NAME, such as registry.model_leaderboard"),
+    required("--export", "folder of exported tables"),
+    optional("--output", "new folder for the result as Parquet; else its first rows are shown"),
+)
+def run_query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on exported tables."""
+    module, _, name = args.name.partition(".")
+    result = getattr(importlib.import_module(f"tonemill.queries.{module}"), name)(spark, args.export)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _live_command(name: str, job: Callable, source: schemas.TableSpec, target: schemas.TableSpec) -> None:
     def run(spark: SparkSession, args: Namespace) -> None:
         table = LiveTable(spark, args.output, target)

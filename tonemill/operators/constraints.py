@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,7 @@ from tonemill.sources.schemas import STAGING, Field, TableSpec, require_columns
 ColumnMap = Mapping[str, str]
 
 # Raw record fields and the staging columns that they load into.
-RAW_TO_STAGING: ColumnMap = {
-    "text": "content",
-    "date_created": "created_at",
-    "date_scrape": "crawl_at",
-    "topic": "topic",
-}
+RAW_TO_STAGING: ColumnMap = json.loads((files("tonemill.sources") / "raw_to_staging.json").read_text())
 
 
 def _targets(column_map: ColumnMap, spec: TableSpec) -> dict[str, Field]:

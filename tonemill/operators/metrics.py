@@ -68,7 +68,7 @@ def overall_metrics(
     """Per group: samples, accuracy, weighted and macro precision, recall and F1, and the `confusion` matrix.
 
     Averages run over the classes that occur as true class; the macro ones are null if there is only one. A custom
-    metric takes the true and the predicted class and returns an aggregate, built in or a pandas UDF over them.
+    metric takes the true and the predicted class and returns an aggregate expression over them.
     """
     custom = custom or {}
     extra = [metric(F.col("true_class"), F.col("predicted_class")).alias(name) for name, metric in custom.items()]

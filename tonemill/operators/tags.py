@@ -12,6 +12,8 @@ from tonemill.functions.text import hashtags
 from tonemill.functions.times import format_time, hour_start, time_literal
 from tonemill.operators.dedupe import first_per_text
 from tonemill.operators.joins import lookup_join
+from tonemill.parallelism import is_small
+from tonemill.runtime import materialize
 
 MAX_RESULTS = 20
 
@@ -36,6 +38,12 @@ def _latest(matches: DataFrame, within: Sequence[str], max_results: int) -> Data
     return ranked.where(F.col("result_no") <= max_results)
 
 
+def _with_texts(found: DataFrame, feed: DataFrame, found_rows: int | None = None) -> DataFrame:
+    """Fetch the texts of the few posts that were found, which is cheaper than shuffling those of all candidates."""
+    texts = feed.select("post_id", "text")
+    return lookup_join(texts, found, "post_id", spread_by="post_id", lookup_rows=found_rows).distinct()
+
+
 def _posted(feed: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
     feed = feed.where(F.col("created_at").isNotNull())
     if since:
@@ -53,8 +61,10 @@ def search_latest(
     max_results: int = MAX_RESULTS,
 ) -> DataFrame:
     """The latest posts of every configured tag, from `since` up to but not including `until`."""
-    matches = _matches(_posted(feed, since, until), configured_tags(topic_tags).select("tag"))
-    return _latest(matches, ["tag"], max_results).select("tag", "result_no", "post_id", "created_at", "text")
+    tags, feed = configured_tags(topic_tags).select("tag"), _posted(feed, since, until)
+    tag_rows = tags.count()
+    found = _with_texts(_latest(_matches(feed, tags, tag_rows), ["tag"], max_results), feed, tag_rows * max_results)
+    return found.select("tag", "result_no", "post_id", "created_at", "text")
 
 
 def collect_by_topic(results: DataFrame, topic_tags: DataFrame) -> DataFrame:
@@ -68,14 +78,18 @@ def hourly_hits(feed: DataFrame, topic_tags: DataFrame, max_results: int = MAX_R
     tags = configured_tags(topic_tags)
     tag_rows = tags.count()
     timed = _posted(feed).withColumn("run_at", hour_start(F.col("created_at")))
-    found = _latest(_matches(timed, tags.select("tag"), tag_rows), ["run_at", "tag"], max_results)
+    matches = _matches(timed, tags.select("tag"), tag_rows)
+    if is_small(feed):
+        found = _latest(matches, ["run_at", "tag"], max_results)
+    else:
+        found = _with_texts(materialize(_latest(matches.drop("text"), ["run_at", "tag"], max_results), "found"), timed)
     return lookup_join(found, tags, "tag", spread_by="post_id", lookup_rows=tag_rows)
 
 
 def crawl_records(hits: DataFrame) -> DataFrame:
     """One of `hourly_hits` per run and text: that of the first configured topic, and of those the latest."""
     latest_first = (F.col("run_at") - F.col("created_at")).alias("age"), F.bitwise_not("post_id").alias("id_from_top")
-    preference = F.struct("topic_rank", *latest_first)
+    preference = F.struct("topic_rank", *latest_first, "topic")
     firsts = first_per_text(hits.drop("tag", "result_no"), preference, within=["run_at"])
     return firsts.select("post_id", "run_at", "topic", "text", format_time(F.col("created_at")).alias("date_created"))
 

@@ -8,6 +8,7 @@ regression, this can start from stored weights, report each epoch, and fit many
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,14 @@ from tonemill.parallelism import task_slots
 from tonemill.runtime import cached
 from tonemill.session import preferring
 
+log = logging.getLogger(__name__)
+
 SHARD_EXAMPLES = 20_000
 SHARD_BYTES = 4 << 20
 
 _SHARDS_PER_TASK = 32
 _NO_FOLD = -1
+_NO_TOKEN = -1
 
 # Changes are summed as whole millionths, so that the order of summing cannot affect them.
 _UNITS = 1e6
@@ -63,14 +68,14 @@ class Trial:
 
 @dataclass(frozen=True)
 class Fit:
-    """The weights of every trial after every epoch, in one table, and each epoch's mean training loss per trial."""
+    """The weights of all trials, in one table, and each epoch's mean training loss per trial."""
 
     table: DataFrame
     size: int
     losses: list[list[float]]
 
     def model(self, trial: int = 0, epoch: int | None = None) -> TokenModel:
-        """A trial's model as an epoch, counted from 1, or else the last, left it."""
+        """A trial's final model, or the one that a kept epoch, counted from 1, left."""
         return TokenModel(self.table, self.size, _weight_columns(epoch or len(self.losses), trial))
 
 
@@ -128,46 +133,54 @@ def _shards(examples: DataFrame, key: str, vocabulary: pa.Array, count: int, see
     )
 
 
-def _epoch(
-    shards: DataFrame, weights: np.ndarray, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
-) -> tuple[np.ndarray, list[float]]:
-    """The weights after one more epoch, and its mean losses. A token's change is the mean over the shards with it."""
-    shared = shards.sparkSession.sparkContext.broadcast(weights)
-    remaining = np.array([[settings.epochs - epoch], [settings.epochs - epoch - 1]]) / settings.epochs
+def _shard_changes(
+    shards: DataFrame, weights: Broadcast, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
+) -> DataFrame:
+    """Run an epoch on every shard. Each task sums up what its shards did to each token's weights in each trial.
+
+    `shards` counts those that hold the token. One more row per trial, without a token, has its loss and examples.
+    """
+    remaining = np.array([[settings.epochs - epoch + 1], [settings.epochs - epoch]]) / settings.epochs
     rates = remaining * [trial.learning_rate for trial in trials]
     skipped = np.array([trial.skipped_fold for trial in trials])
-    seed, batch_size, totals_row = settings.seed % 2**64, settings.batch_size, len(weights)
-    names = ["cell", "shards", *WEIGHT_COLUMNS]
+    seed, batch_size = settings.seed % 2**64, settings.batch_size
+    names = ["trial", "token", "shards", *WEIGHT_COLUMNS, "loss", "examples"]
+
+    def batch_of(*columns: np.ndarray | int) -> pa.RecordBatch:
+        return pa.record_batch([np.array(c, np.int64, ndmin=1) for c in np.broadcast_arrays(*columns)], names=names)
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per token over the task's shards. One more row holds each trial's summed loss and example count."""
-        sums = np.zeros((totals_row + 1, *shared.value.shape[1:]), np.int64)
-        holders = np.zeros(totals_row + 1, np.int64)
+        before = weights.value
+        changes, holders = np.zeros(before.shape), np.zeros(len(before))
+        losses, examples = np.zeros((2, len(skipped)))
         for row in (row for batch in batches for row in batch.to_pylist()):
             shard = Shard.from_bytes(row["packed"]).shuffled(np.random.default_rng([seed, epoch, row["shard"]]))
-            local = shared.value[shard.vocabulary]
-            losses = descend(shard, local, rates, skipped, batch_size)
-            sums[shard.vocabulary] += np.rint((local - shared.value[shard.vocabulary]) * _UNITS).astype(np.int64)
-            sums[totals_row, :, 0] += np.rint(losses * _UNITS).astype(np.int64)
-            sums[totals_row, :, 1] += (shard.folds[:, None] != skipped).sum(axis=0)
-            holders[np.append(shard.vocabulary, totals_row)] += 1
+            local = before[shard.vocabulary]
+            losses += np.rint(descend(shard, local, rates, skipped, batch_size) * _UNITS)
+            examples += (shard.folds[:, None] != skipped).sum(axis=0)
+            changes[shard.vocabulary] += np.rint((local - before[shard.vocabulary]) * _UNITS)
+            holders[shard.vocabulary] += 1
         held = np.flatnonzero(holders)
-        for trial, changes in enumerate(sums[held].transpose(1, 2, 0)):
-            yield pa.record_batch([held * len(skipped) + trial, holders[held], *changes], names=names)
-
-    summed = (
-        shards.mapInArrow(train_shards, ", ".join(f"{name} bigint" for name in names))
-        .groupBy("cell")
-        .sum(*names[1:])
-        .toArrow()
-        .sort_by("cell")
-    )
+        for trial in range(len(skipped)):
+            yield batch_of(trial, held, holders[held], *changes[held, trial].T, 0, 0)
+            yield batch_of(trial, _NO_TOKEN, 0, *[0] * len(WEIGHT_COLUMNS), losses[trial], examples[trial])
+
+    return shards.mapInArrow(train_shards, ", ".join(f"{name} bigint" for name in names))
+
+
+def _epoch(
+    shards: DataFrame, weights: np.ndarray, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
+) -> tuple[np.ndarray, list[float]]:
+    """The weights (token, trial, class) after the epoch, changed by the mean of the shards, and its mean losses."""
+    shared = shards.sparkSession.sparkContext.broadcast(weights)
+    changes = _shard_changes(shards, shared, trials, settings, epoch)
+    sums = changes.groupBy("trial", "token").agg(*(F.sum(name).alias(name) for name in changes.columns[2:]))
+    summed = sums.toArrow().to_pandas()
     shared.destroy()
-    cells = np.stack([column.to_numpy() for column in summed.columns], axis=1).reshape(-1, len(trials), len(names))
-    places, holders, sums = cells[:-1, 0, 0] // len(trials), cells[:-1, 0, 1], cells[:, :, 2:]
+    moved, totals = summed[summed.token != _NO_TOKEN], summed[summed.token == _NO_TOKEN].sort_values("trial")
     updated = weights.copy()
-    updated[places] += sums[:-1] / _UNITS / holders[:, None, None]
-    return updated, (sums[-1, :, 0] / _UNITS / np.maximum(sums[-1, :, 1], 1)).tolist()
+    updated[moved.token, moved.trial] += moved[list(WEIGHT_COLUMNS)].div(moved.shards * _UNITS, axis=0).to_numpy()
+    return updated, (totals.loss / _UNITS / totals.examples.clip(lower=1)).tolist()
 
 
 def train(
@@ -176,11 +189,12 @@ def train(
     settings: TrainingSettings = TrainingSettings(),
     start: TokenModel | None = None,
     trials: Sequence[Trial] = (),
+    keep_epochs: bool = False,
 ) -> Fit:
     """Fit softmax regression on the token counts of rows with a unique integer `key`, `text` and `true_class`.
 
     Training goes on from `start` if one is given. With `trials`, one model is fitted per trial and the examples
-    may have a `fold`.
+    may have a `fold`. With `keep_epochs`, the weights of every epoch are kept and not only those of the last.
     """
     trials = trials or [Trial(settings.learning_rate)]
     shard_count = _shard_count(examples)
@@ -188,10 +202,12 @@ def train(
     weights = np.repeat(initial[:, None, :], len(trials), axis=1)
     columns, losses = {"token": vocabulary}, []
     with cached(_shards(examples, key, vocabulary, shard_count, settings.seed)) as shards:
-        for epoch in range(settings.epochs):
+        for epoch in range(1, settings.epochs + 1):
             weights, epoch_losses = _epoch(shards, weights, trials, settings, epoch)
             losses.append(epoch_losses)
-            for trial, stored in enumerate(np.rint(weights * WEIGHTS_PER_LOGIT).astype(np.int32).transpose(1, 2, 0)):
-                columns.update(zip(_weight_columns(epoch + 1, trial), stored))
+            log.info("epoch %d of %d: mean training loss %s", epoch, settings.epochs, np.round(epoch_losses, 4))
+            for trial in range(len(trials)) if keep_epochs or epoch == settings.epochs else ():
+                stored = np.rint(weights[:, trial] * WEIGHTS_PER_LOGIT).astype(np.int32)
+                columns.update(zip(_weight_columns(epoch, trial), stored.T))
     table = _weight_table(examples.sparkSession, columns, start)
     return Fit(table, len(vocabulary) + (start.size if start else 0), losses)

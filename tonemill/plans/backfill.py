@@ -12,7 +12,6 @@ from tonemill.plans.ingest import LoadRules, load_records
 from tonemill.plans.registry import Registry
 from tonemill.plans.scoring import daily_scoring
 from tonemill.plans.warehouse import Warehouse, refresh_dashboard
-from tonemill.runtime import cached
 
 
 def backfill(
@@ -24,7 +23,6 @@ def backfill(
     """
     base = warehouse.staging.snapshot()
     loaded = warehouse.staging.read(base.segments, lineage=True).where(F.isnotnull("seq"))
-    with cached(first_per_text(hits, within=["run_at"]).join(loaded, "seq", "left_anti")) as posts:
-        load_records(warehouse, posts, rules, now, base)
+    load_records(warehouse, first_per_text(hits, within=["run_at"]).join(loaded, "seq", "left_anti"), rules, now, base)
     daily_scoring(warehouse, registry, model_name, now)
     refresh_dashboard(warehouse)

@@ -19,7 +19,7 @@ from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap, broken_rul
 from tonemill.operators.dedupe import first_per_text
 from tonemill.operators.joins import lookup_join
 from tonemill.plans.warehouse import Warehouse
-from tonemill.runtime import materialize
+from tonemill.runtime import cached, materialize
 from tonemill.sources.lake import SAME_POST, RawLake
 from tonemill.sources.raw_files import read_raw_files
 from tonemill.sources.schemas import require_columns
@@ -66,9 +66,10 @@ def load_records(
     Rejected records are stored first and by key, so a restart loses none of them and keeps none twice.
     """
     require_columns(records, *rules.column_map)
-    reject_id = digest(F.to_json(F.struct(*sorted(set(records.columns) - {"hour_key"}))))
-    warehouse.rejects.upsert(rejected(records, rules).withColumn("reject_id", reject_id))
-    return warehouse.staging.insert(accepted(records, rules), now, base, notes)
+    reject_id = digest(F.to_json(F.struct(*sorted(records.columns))))
+    with cached(records):
+        warehouse.rejects.upsert(rejected(records, rules).withColumn("reject_id", reject_id))
+        return warehouse.staging.insert(accepted(records, rules), now, base, notes)
 
 
 def load_from_lake(warehouse: Warehouse, lake: RawLake, rules: LoadRules, now: datetime) -> DataFrame:
@@ -84,7 +85,7 @@ def load_from_lake(warehouse: Warehouse, lake: RawLake, rules: LoadRules, now: d
     if not fresh:
         return warehouse.staging.read([], lineage=True)
     hours = {segment.partition for segment in fresh}
-    records = lake.read(fresh)
+    records = lake.read(fresh).drop("hour_key")
     if earlier := [Segment(path, hour) for path, hour in loaded.items() if hour in hours]:
         records = records.join(lake.read(earlier), SAME_POST, "left_anti")
     log.info("loading %d hours, %s to %s", len(hours), min(hours), max(hours))

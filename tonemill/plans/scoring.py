@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def score_unscored(warehouse: Warehouse, model: Model | None, now: datetime) ->
         return 0
     product = warehouse.product
     base = product.snapshot()
-    posts = moves.unscored(warehouse.staging.read(), product.read(base.segments))
+    unscored = partial(moves.unscored, product=product.read(base.segments))
+    posts = warehouse.staging.read_found(unscored) if base.segments else warehouse.staging.read()
     staged = product.stage(product_rows(posts, model), now)
     count = _check_one_each(posts, product.read(staged))
     if count:

@@ -159,7 +159,7 @@ def train_with_curve(
     if run.finished:
         return run.record
     train_set, _ = _train_and_test(run, labeled, asdict(settings))
-    fit = train(train_set, "example_id", settings)
+    fit = train(train_set, "example_id", settings, keep_epochs=True)
     models = {f"epoch_{epoch}": fit.model(epoch=epoch) for epoch in range(1, settings.epochs + 1)}
     keep = ["example_id", "dataset", "true_class"]
     per_epoch = (

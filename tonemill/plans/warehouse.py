@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.times import as_utc, time_literal
+from tonemill.functions.times import as_utc
 from tonemill.operators import moves
 from tonemill.operators.constraints import check_table
 from tonemill.operators.dashboard import COUNTS, sentiment_rollup
@@ -79,7 +79,7 @@ def propagate_to_staging(warehouse: Warehouse, now: datetime, product_rows: Data
     )
 
 
-def _selection(conditions: Mapping[str, object]):
+def _selection(conditions: Mapping[str, object]) -> Column:
     if not conditions:
         raise ValueError("refusing to change a whole table: give at least one condition")
     return all_equal(conditions)
@@ -121,8 +121,7 @@ def apply_retention(
     cutoff = as_utc(now).date() - timedelta(days=days_to_keep)
     parents = None
     if "staging" in tables:
-        expired = warehouse.staging.read().where(F.col(date_column) < time_literal(datetime.combine(cutoff, time())))
-        parents = expired.select(F.col("tweet_id").alias("staging_tweet_id"))
+        parents = warehouse.staging.read_before(date_column, cutoff).select(F.col("tweet_id").alias("staging_tweet_id"))
     if "product" in tables:
         warehouse.product.delete_before(date_column, cutoff, parents)
     else:

@@ -17,7 +17,8 @@ _OUTCOMES = """(
 
 
 def _outcomes(outputs: DataFrame, *columns: str) -> DataFrame:
-    return metrics.with_outcome(metrics.valid_outputs(outputs)).select(*VERSION, "sample_id", *columns).distinct()
+    outcomes = metrics.with_outcome(metrics.valid_outputs(outputs))
+    return outcomes.select(*VERSION, "sample_id", *columns).dropDuplicates([*VERSION, "sample_id"])
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from importlib.resources import as_file, files
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +55,7 @@ REJECTED_RECORDS_SQL = f"""
 def all_or_nothing_insert(spark: SparkSession, data_dir: str, column_map_path: str | None = None) -> DataFrame:
     """Insert each run's hits unchanged into an empty staging table, or none if one is bad; returns the report."""
     export = Export(spark, data_dir)
-    with as_file(files("tonemill.sources") / "raw_to_staging.json") as packaged:
-        column_map = read_column_map(spark, column_map_path or packaged.as_uri())
+    column_map = read_column_map(spark, column_map_path) if column_map_path else constraints.RAW_TO_STAGING
     return ingest.insert_runs(export.warehouse().staging, export.read("raw_posts"), column_map, EXPORT_TIME)
 
 

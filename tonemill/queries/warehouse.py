@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators import moves
 from tonemill.operators.rows import select_rows
 from tonemill.plans import warehouse as jobs
 from tonemill.queries import sql_parts as sql
-from tonemill.queries.inputs import EXPORT_TIME, Export
+from tonemill.queries.inputs import EXPORT_TIME, TABLES, Export
 
 TOPIC = "Zorvane Derby"
-RETENTION_TIME = EXPORT_TIME.replace(day=30, hour=23, minute=59)
+UNMOVED_OF_TOPIC = {"topic": TOPIC, "moved_to_product": False}
+MOVED_OF_TOPIC = {"topic": TOPIC, "moved_to_product": True}
+BACK_IN_QUEUE = {"moved_to_product": False, "moved_at": None}
+RETENTION_TIME = EXPORT_TIME - timedelta(minutes=1)
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +41,17 @@ WAREHOUSE_SETUP_SQL = f"""
 """
 
 
-def read_staging_filtered(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
-    """One topic's unmoved posts that are recent or long, through the general table read."""
-    return select_rows(
-        Export(spark, data_dir).read("staging_posts"),
-        columns=["tweet_id", "content", "created_at"],
-        conditions={"topic": topic, "moved_to_product": False},
-        predicate="created_at >= TIMESTAMP_NTZ '2024-01-24 00:00:00' OR length(content) > 280",
-    )
+def read_staging_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "staging_posts",
+    columns: Sequence[str] = ("tweet_id", "content", "created_at"),
+    conditions: Mapping[str, object] = UNMOVED_OF_TOPIC,
+    predicate: str | None = "created_at >= TIMESTAMP_NTZ '2024-01-24 00:00:00' OR length(content) > 280",
+    limit: int = 0,
+) -> DataFrame:
+    """The general table read; by default, one topic's unmoved posts that are recent or long."""
+    return select_rows(Export(spark, data_dir).read(table), columns, conditions, predicate, limit, TABLES[table].key)
 
 
 READ_STAGING_FILTERED_SQL = f"""
@@ -82,11 +91,15 @@ PROPAGATE_TO_STAGING_SQL = f"""
 """
 
 
-def update_staging_where(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
-    """Put one topic's moved posts back in the queue; returns the staging table."""
+def update_staging_where(
+    spark: SparkSession,
+    data_dir: str,
+    conditions: Mapping[str, object] = MOVED_OF_TOPIC,
+    values: Mapping[str, object] = BACK_IN_QUEUE,
+) -> DataFrame:
+    """Update staging, by default putting one topic's moved posts back in the queue; returns the table."""
     staging = Export(spark, data_dir).warehouse("staging").staging
-    conditions = {"topic": topic, "moved_to_product": True}
-    jobs.update_where(staging, conditions, {"moved_to_product": False, "moved_at": None}, EXPORT_TIME)
+    jobs.update_where(staging, conditions, values, EXPORT_TIME)
     return staging.read()
 
 
@@ -99,10 +112,12 @@ UPDATE_STAGING_WHERE_SQL = f"""
 """
 
 
-def delete_staging_where(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
-    """Delete one topic's moved posts and their product rows; returns what is left of both tables."""
+def delete_staging_where(
+    spark: SparkSession, data_dir: str, conditions: Mapping[str, object] = MOVED_OF_TOPIC
+) -> DataFrame:
+    """Delete posts, by default one topic's moved ones, and their product rows; returns what is left of both tables."""
     warehouse = Export(spark, data_dir).warehouse("staging", "product")
-    jobs.delete_staging_where(warehouse, {"topic": topic, "moved_to_product": True})
+    jobs.delete_staging_where(warehouse, conditions)
     return warehouse.posts().drop("created_at")
 
 

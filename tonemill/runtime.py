@@ -44,7 +44,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    with even_tasks(rows):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
-from tonemill.functions.times import time_literal
+from tonemill.functions.times import as_utc, time_literal
 from tonemill.parallelism import batched_listing
 from tonemill.runtime import local_rows
 from tonemill.sources.schemas import CURRENT_TIME, TableSpec
@@ -39,6 +39,10 @@ def with_defaults(rows: DataFrame, spec: TableSpec, now: datetime | None = None)
     return rows.select(*columns)
 
 
+def _is_before(column: str, day: date) -> Column:
+    return F.col(column) < time_literal(datetime(day.year, day.month, day.day))
+
+
 class Table:
     """A table in a versioned folder. Readers see it as it was before a change or after it, never in between."""
 
@@ -68,10 +72,19 @@ class Table:
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows whose day column is at or after `start`. Files of earlier days are not opened."""
-        day = start.date().isoformat()
+        day = as_utc(start).date().isoformat()
         segments = [s for s in self.snapshot().segments if s.partition is None or s.partition >= day]
         return self.read(segments).where(F.col(self.spec.day_column) >= time_literal(start))
 
+    def read_before(self, column: str, day: date) -> DataFrame:
+        """The rows whose `column` is before `day`. On the day column, files of later days are not opened."""
+        expired, mixed = self._by_age(self.snapshot(), column, day)
+        return self.read([*expired, *mixed]).where(_is_before(column, day))
+
+    def read_found(self, find: Transform) -> DataFrame:
+        """The rows that `find` keeps. A first pass over the few columns that it needs rules out most segments."""
+        return find(self.read(self._holding(self.snapshot().segments, find)))
+
     def stage(self, rows: DataFrame, now: datetime | None = None, new_key: Column | None = None) -> list[Segment]:
         """Write rows without publishing them. The rebalance joins small days and splits large ones over tasks."""
         rows = with_defaults(rows, self.spec, now)
@@ -86,7 +99,8 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         base = self.snapshot()
-        self.folder.commit(base, add=self.stage(rows), drop=base.segments, exclusive=True)
+        staged = self.stage(rows)
+        self.folder.commit(base, add=staged, drop=base.segments, notes=self._key_note(base, staged), exclusive=True)
 
     def insert(
         self, rows: DataFrame, now: datetime, base: Snapshot | None = None, notes: Mapping | None = None
@@ -129,6 +143,7 @@ class Table:
 
         touched = self._holding(base.segments, replaced) if staged else []
         rest = self._restage(touched, lambda rows: rows.join(keys, on, "left_anti"))
+        notes = {**(notes or {}), **self._key_note(base, staged)}
         self.folder.commit(base, add=[*rest, *staged], drop=touched, notes=notes, exclusive=True)
 
     def rewrite(self, find: Transform, change: Transform) -> None:
@@ -154,10 +169,8 @@ class Table:
         """
         base = self.snapshot()
         on = list(self.spec.key)
-        old = F.col(column) < time_literal(datetime.combine(day, datetime.min.time()))
-        dated = {s for s in base.segments if s.partition is not None and column == self.spec.day_column}
-        expired = {s for s in dated if s.partition < day.isoformat()}
-        settled = dated if keys is None else expired
+        old = _is_before(column, day)
+        expired, mixed = self._by_age(base, column, day)
 
         def doomed(rows: DataFrame) -> DataFrame:
             return rows.where(old) if keys is None else rows.where(old).unionByName(rows.join(keys, on, "left_semi"))
@@ -166,7 +179,7 @@ class Table:
             recent = rows.where(~old.eqNullSafe(True))
             return recent if keys is None else recent.join(keys, on, "left_anti")
 
-        touched = self._holding([s for s in base.segments if s not in settled], doomed)
+        touched = self._holding(mixed if keys is None else [s for s in base.segments if s not in expired], doomed)
         if expired or touched:
             self.folder.commit(base, add=self._restage(touched, survivors), drop=[*expired, *touched])
 
@@ -177,6 +190,15 @@ class Table:
         if crowded:
             self.folder.commit(base, add=self._restage(crowded, fold), drop=crowded)
 
+    def _by_age(self, base: Snapshot, column: str, day: date) -> tuple[set[Segment], list[Segment]]:
+        """The segments that lie wholly before `day`, and those whose rows have to be looked at to tell."""
+        dated = {s for s in base.segments if s.partition is not None and column == self.spec.day_column}
+        return {s for s in dated if s.partition < day.isoformat()}, [s for s in base.segments if s not in dated]
+
+    def _key_note(self, base: Snapshot, staged: Sequence[Segment]) -> dict:
+        """Keeps `insert` above the keys that other writes bring in."""
+        return {_HIGHEST_KEY: self.highest_key(staged, base.notes[_HIGHEST_KEY])} if _HIGHEST_KEY in base.notes else {}
+
     def _restage(self, segments: Sequence[Segment], change: Transform) -> list[Segment]:
         return self.stage(change(self.read(segments, lineage=True))) if segments else []
 

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tonemill.operators.dedupe import QUIET_PERIOD, burst_slots
 from tonemill.plans.ingest import LoadRules, load_records
 from tonemill.plans.warehouse import Warehouse
-from tonemill.runtime import cached
 from tonemill.sources.schemas import TableSpec, fields
 from tonemill.streaming.live_table import LiveTable
 from tonemill.streaming.runner import Batch, StreamOptions, drop_copies, start
@@ -34,9 +33,8 @@ def stream_ingest(
         if base.notes.get(bookmark, -1) >= batch.number:
             # The deduplication saves its state only if the batch is read to its end.
             batch.rows.count()
-            return
-        with cached(batch.rows) as records:
-            load_records(warehouse, records, rules, clock(), base, {bookmark: batch.number})
+        else:
+            load_records(warehouse, batch.rows, rules, clock(), base, {bookmark: batch.number})
 
     return start(drop_copies(hits, "seq", "run_at", options.max_delay), options, "append", load)
 
