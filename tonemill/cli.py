@@ -23,6 +23,7 @@ from tonemill.operators.labeling import WINDOW_DAYS
 from tonemill.operators.pacing import CallPolicy
 from tonemill.operators.splits import SEED, TEST_SHARE
 from tonemill.operators.training import TrainingSettings
+from tonemill.operators.tuning import FOLDS, LEARNING_RATES
 from tonemill.plans import crawl, datasets, ingest, labeling, scoring, training, validation, warehouse
 from tonemill.plans.backfill import backfill
 from tonemill.plans.registry import Registry, RunRecord
@@ -346,8 +347,8 @@ def run_continue(spark: SparkSession, args: Namespace) -> int:
     "tune",
     *LEARNING,
     *SETTINGS,
-    optional("--try-rates", "learning rates to compare", training.LEARNING_RATES, nargs="+", type=float),
-    optional("--folds", "number of folds", training.FOLDS),
+    optional("--try-rates", "learning rates to compare", LEARNING_RATES, nargs="+", type=float),
+    optional("--folds", "number of folds", FOLDS),
 )
 def run_tune(spark: SparkSession, args: Namespace) -> int:
     """Choose the learning rate by cross-validation and register the refitted model."""

@@ -18,8 +18,6 @@ SHORT_LINK = rf"(?s)https://t.co/[{WORD_CHARACTER}]+"
 LINK = rf"https?://[^{WHITE_SPACE}]+"
 STRICT_LINK = rf"(?:https?://|www\.)[^{WHITE_SPACE}]+"
 
-_PROBE_LENGTH = 5
-
 Literals = Sequence[str] | Column
 
 
@@ -28,8 +26,8 @@ def _delete(text: Column, pattern: str) -> Column:
 
 
 def remove_emoji(text: Column, emoji: str = EMOJI) -> Column:
-    """Delete the code points of an emoji class."""
-    return _delete(text, emoji)
+    """Delete the code points of an emoji class. Ruling out ASCII first saves most characters all other tests."""
+    return _delete(text, rf"[\x{{80}}-\x{{10FFFF}}&&{emoji}]")
 
 
 def remove_emoji_joiners(text: Column) -> Column:
@@ -78,7 +76,7 @@ def remove_literals(text: Column, literals: Literals) -> Column:
     """Delete each literal in turn, even inside words. An array column gives every row literals of its own.
 
     A deletion can bring a later literal about, so the literals cannot be merged into one pattern. A fixed list is
-    first probed by its distinct endings, which spares most texts the full pass.
+    first probed by its last words, of which there are fewer; that spares most texts the full pass.
     """
     if isinstance(literals, Column):
         return F.aggregate(
@@ -89,7 +87,7 @@ def remove_literals(text: Column, literals: Literals) -> Column:
     listed = [literal for literal in literals if literal]
     if not listed:
         return text
-    endings = F.lit(sorted({literal[-_PROBE_LENGTH:] for literal in listed}))
+    endings = F.lit(sorted({literal[max(literal.rfind(" "), 0) :] for literal in listed}))
 
     def probed(whole: Column) -> Column:
         suspect = F.exists(endings, lambda ending: whole.contains(ending))

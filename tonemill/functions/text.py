@@ -26,7 +26,7 @@ def is_blank(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The longest runs of letters and numbers in the lower-cased text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]"), "")
 
 
 def hashtags(text: Column | str) -> Column:

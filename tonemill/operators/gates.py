@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from tonemill.operators.metrics import overall_metrics
 from tonemill.operators.registry import CHALLENGER, CHAMPION, model_roles
-from tonemill.operators.scoring import ModelStore, ModelVersion, classify_by_each
+from tonemill.operators.scoring import VERSION, ModelStore, ModelVersion, classify_by_each
 from tonemill.runtime import collect_metadata, local_rows
 
 MIN_ACCURACY = 0.8
 RETRAIN_BELOW = 0.85
 
-VERSION = ["model_name", "model_version"]
-
 MODELS_PER_PASS = 16
 
 

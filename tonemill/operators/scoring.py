@@ -18,9 +18,11 @@ from tonemill.functions.labels import CLASSES, class_name
 from tonemill.functions.logits import argmax, ranked_classes
 from tonemill.functions.text import tokens
 from tonemill.operators.joins import lookup_join
+from tonemill.operators.rows import all_equal
 from tonemill.parallelism import spread_if_small
 from tonemill.runtime import collect_metadata
 
+VERSION = ["model_name", "model_version"]
 WEIGHT_COLUMNS = ("w_negative", "w_neutral", "w_positive")
 WEIGHTS_PER_LOGIT = 1000
 BATCH_SIZE = 256
@@ -40,37 +42,46 @@ class Model(Protocol):
 class TokenModel:
     """A linear classifier: a class's logit is the sum of its weights, in thousandths, over the text's tokens.
 
-    The weights are in the `columns` of those rows of `table` that meet `own`, or of all. There is one such row per
-    `token`, and at most `size` of them. Models that share a table are applied with one scan of it.
+    The weights are in the `columns` of `table`: in the rows of `version` if the table holds several. There is one
+    such row per `token`, and at most `size` of them. Models that share a table are applied with one scan of it.
     """
 
     table: DataFrame
     size: int
     columns: tuple[str, ...] = WEIGHT_COLUMNS
-    own: Column | None = None
+    version: ModelVersion | None = None
+
+    def owns_row(self) -> Column:
+        return all_equal(dict(zip(VERSION, self.version or ())))
 
     @property
     def weights(self) -> DataFrame:
-        rows = self.table if self.own is None else self.table.where(self.own)
-        return rows.select("token", *self.columns).toDF("token", *WEIGHT_COLUMNS)
+        return self.table.where(self.owns_row()).select("token", *self.columns).toDF("token", *WEIGHT_COLUMNS)
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
         return logits_by_each(rows, text, {"logits": self})
 
 
 def batch_function(load: BatchLoader, batch_size: int = BATCH_SIZE, width: int | None = None) -> Callable[..., Column]:
-    """A column function from texts to vectors, of `width` numbers if given, that calls `load` once per task."""
+    """A column function from texts to vectors, of `width` numbers if given, that calls `load` once per task.
+
+    Models are slow and posts go viral, so equal texts within an Arrow batch are computed once. Nulls stay null.
+    """
+
+    def checked(result: np.ndarray, texts: int) -> pa.Array:
+        if result.shape != (texts, width or result.shape[-1]):
+            raise ValueError(f"the model gave a result of shape {result.shape} for {texts} texts")
+        return pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1], np.int32), result.ravel())
 
     @F.arrow_udf("array<double>")
     def vectors(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = load()
         for column in columns:
-            for start in range(0, len(column), batch_size):
-                texts = column.slice(start, batch_size).to_pylist()
-                result = np.asarray(compute(texts), dtype=np.float64)
-                if result.shape != (len(texts), width or result.shape[-1]):
-                    raise ValueError(f"the model gave a result of shape {result.shape} for {len(texts)} texts")
-                yield pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1], np.int32), result.ravel())
+            coded = column.dictionary_encode()
+            texts = coded.dictionary.to_pylist()
+            batches = (texts[start : start + batch_size] for start in range(0, len(texts), batch_size))
+            results = [checked(np.asarray(compute(batch), np.float64), len(batch)) for batch in batches]
+            yield pa.chunked_array(results, pa.list_(pa.float64())).combine_chunks().take(coded.indices)
 
     return vectors
 
@@ -96,31 +107,33 @@ class ModelStore:
     @cached_property
     def sizes(self) -> dict[ModelVersion, int]:
         """The number of tokens of every version that has weights."""
-        counts = collect_metadata(self._weights.groupBy("model_name", "model_version").count(), "model versions")
+        counts = collect_metadata(self._weights.groupBy(*VERSION).count(), "model versions")
         return {(name, version): size for name, version, size in sorted(counts)}
 
     def load(self, name: str | None, version: str | None) -> TokenModel | None:
         """The version's model, or None if it has no weights."""
         if version is None or (name, version) not in self.sizes:
             return None
-        own = (F.col("model_name") == name) & (F.col("model_version") == version)
-        return TokenModel(self._weights, self.sizes[name, version], own=own)
+        return TokenModel(self._weights, self.sizes[name, version], version=(name, version))
 
 
 def _side_by_side(models: list[TokenModel]) -> tuple[DataFrame, int]:
     """One row per token, with the n-th model's weight for class c in `weight_n_c`; and a bound on the rows."""
-    scans, size = [], 0
-    for table in {id(model.table): model.table for model in models}.values():
-        sharing = {f"weights_{n}": model for n, model in enumerate(models) if model.table is table}
-        own = {name: F.lit(True) if model.own is None else model.own for name, model in sharing.items()}
-        arrays = (F.when(own[name], F.array(*model.columns)).alias(name) for name, model in sharing.items())
-        scans.append(table.where(reduce(operator.or_, own.values())).select("token", *arrays))
-        size += sum({id(model.own): model.size for model in sharing.values()}.values())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
-    cells = [(f"weights_{n}[{c}]", f"weight_{n}_{c}") for n in range(len(models)) for c in CLASSES]
-    if len({(id(model.table), id(model.own)) for model in models}) == 1:
-        return stacked.selectExpr("token", *(f"{cell} AS {name}" for cell, name in cells)), size
-    return stacked.groupBy("token").agg(*(F.expr(f"max({cell}) AS {name}") for cell, name in cells)), size
+
+    def scan(table: DataFrame) -> DataFrame:
+        owners = {n: model.owns_row() for n, model in enumerate(models) if model.table is table}
+        arrays = (F.when(owns, F.array(*models[n].columns)).alias(f"weights_{n}") for n, owns in owners.items())
+        return table.where(reduce(operator.or_, owners.values())).select("token", *arrays)
+
+    tables = dict.fromkeys(model.table for model in models)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(scan, tables))
+    cells = {f"weight_{n}_{c}": f"weights_{n}[{c}]" for n in range(len(models)) for c in CLASSES}
+    row_sets = {(model.table, model.version): model.size for model in models}
+    if len(row_sets) == 1:
+        aligned = stacked.selectExpr("token", *(f"{cell} AS {name}" for name, cell in cells.items()))
+    else:
+        aligned = stacked.groupBy("token").agg(*(F.expr(f"max({cell}) AS {name}") for name, cell in cells.items()))
+    return aligned, sum(row_sets.values())
 
 
 def logits_by_each(rows: DataFrame, text: str, models: Mapping[str, TokenModel]) -> DataFrame:

@@ -63,7 +63,8 @@ def search_latest(
     """The latest posts of every configured tag, from `since` up to but not including `until`."""
     tags, feed = configured_tags(topic_tags).select("tag"), _posted(feed, since, until)
     tag_rows = tags.count()
-    found = _with_texts(_latest(_matches(feed, tags, tag_rows), ["tag"], max_results), feed, tag_rows * max_results)
+    latest = _latest(_matches(feed, tags, tag_rows).drop("text"), ["tag"], max_results)
+    found = _with_texts(latest, feed, tag_rows * max_results)
     return found.select("tag", "result_no", "post_id", "created_at", "text")
 
 

@@ -78,6 +78,9 @@ class Fit:
         """A trial's final model, or the one that a kept epoch, counted from 1, left."""
         return TokenModel(self.table, self.size, _weight_columns(epoch or len(self.losses), trial))
 
+    def epoch_losses(self, trial: int = 0) -> list[float]:
+        return [losses[trial] for losses in self.losses]
+
 
 def _weight_columns(epoch: int, trial: int) -> tuple[str, ...]:
     return tuple(f"{name}_epoch{epoch}_trial{trial}" for name in WEIGHT_COLUMNS)

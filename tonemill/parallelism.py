@@ -15,6 +15,7 @@ from tonemill.session import preferring
 TASK_BYTES = 64 << 20
 
 _TINY_INPUT_BYTES = 256 << 10
+_SMALLEST_TASK_BYTES = 16 << 10
 _SMALLEST_SPLIT_BYTES = 1 << 20
 
 
@@ -39,9 +40,10 @@ def is_small(rows: DataFrame) -> bool:
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores, by `keys` if given. A scan cannot, for it never divides a row group."""
-    if (_small_input_bytes(rows) or 0) < _TINY_INPUT_BYTES:
+    size = _small_input_bytes(rows) or 0
+    if size < _TINY_INPUT_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES), *keys)
 
 
 def even_tasks(rows: DataFrame) -> AbstractContextManager:
@@ -52,8 +54,8 @@ def even_tasks(rows: DataFrame) -> AbstractContextManager:
     share = max(size // spark.sparkContext.defaultParallelism, _SMALLEST_SPLIT_BYTES)
     settings = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": share,
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": _SMALLEST_TASK_BYTES,
+        "spark.sql.files.openCostInBytes": _SMALLEST_TASK_BYTES,
     }
     return preferring(spark, settings)
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.logits import argmax
 from tonemill.functions.times import time_literal
 from tonemill.operators.datasets import SETS, set_sizes, usable_examples
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
@@ -19,17 +18,15 @@ from tonemill.operators.labeling import latest_labels
 from tonemill.operators.metrics import overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import TokenModel, classify, logits_by_each
-from tonemill.operators.splits import draw
-from tonemill.operators.training import Fit, TrainingSettings, Trial, train
+from tonemill.operators.training import TrainingSettings, train
 from tonemill.operators.transformer import WINDOW_TOKENS, fit_head, load_encoder, transformer_model
+from tonemill.operators.tuning import FOLDS, LEARNING_RATES, cross_validate
 from tonemill.plans.registry import TRANSFORMER, Registry, Run, RunRecord
 from tonemill.plans.validation import challenge, measure, promote
 from tonemill.runtime import materialize
 
 log = logging.getLogger(__name__)
 
-FOLDS = 3
-LEARNING_RATES = (0.05, 0.2, 0.8)
 PREDICTIONS = "predictions"
 
 _DEFAULTS = TrainingSettings()
@@ -42,8 +39,8 @@ def _train_and_test(run: Run, labeled: DataFrame, settings: dict) -> tuple[DataF
     return usable_examples(labeled, "train"), usable_examples(labeled, "test")
 
 
-def _loss_metrics(fit: Fit, trial: int = 0) -> dict:
-    return {"epoch_losses": [losses[trial] for losses in fit.losses], "final_train_loss": fit.losses[-1][trial]}
+def _loss_metrics(epoch_losses: list[float]) -> dict:
+    return {"epoch_losses": epoch_losses, "final_train_loss": epoch_losses[-1]}
 
 
 def _register_next(run: Run, model: TokenModel | None = None) -> None:
@@ -60,7 +57,7 @@ def train_baseline(
     train_set, test_set = _train_and_test(run, labeled, asdict(settings))
     fit = train(train_set, "example_id", settings)
     model = fit.model()
-    run.record.metrics = measure(test_set, {"new": model})["new"] | _loss_metrics(fit)
+    run.record.metrics = measure(test_set, {"new": model})["new"] | _loss_metrics(fit.epoch_losses())
     _register_next(run, model)
     return run.finish("registered")
 
@@ -114,7 +111,7 @@ def weekly_retrain(
         return run.finish("champion_passed")
     fit = train(train_set, "example_id", settings)
     challenger = fit.model()
-    record.metrics = measure(test_set, {CHALLENGER: challenger})[CHALLENGER] | _loss_metrics(fit)
+    record.metrics = measure(test_set, {CHALLENGER: challenger})[CHALLENGER] | _loss_metrics(fit.epoch_losses())
     run.register(roles.next_version, challenger)
     if record.metrics["accuracy"] <= to_beat:
         return run.finish("champion_kept")
@@ -144,7 +141,7 @@ def continue_training(
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.champion
     record.metrics, record.champion_metrics = measure(test_set, models).values()
-    record.metrics |= _loss_metrics(fit)
+    record.metrics |= _loss_metrics(fit.epoch_losses())
     run.register(roles.next_version, models[CHALLENGER])
     if challenge(run, roles, min_accuracy, unopposed=models[CHAMPION] is None) != "approved":
         return run.finish("validation_failed")
@@ -169,8 +166,9 @@ def train_with_curve(
     )
     predictions = run.save_table(PREDICTIONS, with_outcome(per_epoch))
     curve = overall_metrics(predictions, ["epoch", "dataset"], {"mean_loss": lambda *_: F.avg("loss")})
-    run.record.metrics = {"curve": [row.asDict() for row in sorted(curve.collect())], **_loss_metrics(fit)}
-    for point in run.record.metrics["curve"]:
+    points = [row.asDict() for row in sorted(curve.collect())]
+    run.record.metrics = {"curve": points, **_loss_metrics(fit.epoch_losses())}
+    for point in points:
         log.info("epoch %(epoch)d, %(dataset)s: loss %(mean_loss).4f, accuracy %(accuracy).4f, F1 %(f1).4f", point)
     _register_next(run, fit.model())
     return run.finish("registered")
@@ -187,42 +185,26 @@ def tune(
 ) -> RunRecord:
     """Choose the learning rate with the best cross-validated F1 and register the model refitted with it.
 
-    All folds, rates and refits are trained in the same passes. `predictions` holds each train row's class from the
-    model that did not see its fold, and each test row's from the refit.
+    `predictions` holds each train row's class from the model that did not see its fold, and each test row's from
+    the refitted model.
     """
-    if folds < 2 or not learning_rates:
-        raise ValueError("tuning needs at least two folds and one learning rate")
     run = Run(registry, "tune", model_name, now)
     if run.finished:
         return run.record
     train_set, test_set = _train_and_test(run, labeled, asdict(settings))
-    keep, fold_numbers = ["example_id", "dataset", "true_class"], range(1, folds + 1)
-    fold = F.pmod(draw("example_id", settings.seed, F.lit("fold")), F.lit(folds)).cast("int") + 1
-    folded = train_set.select(*keep, "text", fold.alias("fold"))
-    held_out = [Trial(rate, number) for rate in learning_rates for number in fold_numbers]
-    fit = train(folded, "example_id", settings, trials=[*held_out, *map(Trial, learning_rates)])
-
-    scored = logits_by_each(folded, "text", {f"trial_{n}": fit.model(n) for n in range(len(held_out))})
-    per_rate = (F.array(*(f"trial_{r * folds + n}" for n in range(folds))) for r in range(len(learning_rates)))
-    unseen = F.array(*(argmax(F.element_at(logits, F.col("fold"))) for logits in per_rate))
-    per_setting = scored.select(*keep, "fold", F.posexplode(unseen).alias("rate", "predicted_class"))
-    validated = materialize(per_setting, "folds")
-    scores = dict(overall_metrics(validated, ["rate"]).select("rate", "f1").collect())
-    best = max(range(len(learning_rates)), key=scores.get)
-
-    refit = fit.model(len(held_out) + best)
-    chosen = replace(settings, learning_rate=learning_rates[best])
-    tested = classify(test_set.select(*keep, "text", F.lit(None).cast("int").alias("fold")), "text", refit)
-    setting = f"learning_rate={chosen.learning_rate}, epochs={chosen.epochs}, batch_size={chosen.batch_size}"
-    predictions = validated.where(F.col("rate") == best).drop("rate").unionByName(tested)
-    predictions = run.save_table(PREDICTIONS, predictions.withColumn("setting", F.lit(setting)))
-    run.record.parameters |= {**asdict(chosen), "folds": folds}
+    columns = "example_id", "dataset", "true_class", "text"
+    tuned = cross_validate(train_set.select(*columns), "example_id", settings, learning_rates, folds)
+    tested = classify(test_set.select(*columns), "text", tuned.model)
+    setting = "learning_rate={learning_rate}, epochs={epochs}, batch_size={batch_size}".format(**asdict(tuned.settings))
+    predictions = tuned.out_of_fold.unionByName(tested, allowMissingColumns=True).withColumn("setting", F.lit(setting))
+    predictions = run.save_table(PREDICTIONS, predictions)
+    run.record.parameters |= {**asdict(tuned.settings), "folds": folds}
     run.record.metrics = {
         **overall_metrics(predictions.where(F.col("dataset") == "test")).first().asDict(),
-        **_loss_metrics(fit, len(held_out) + best),
-        "settings": [{"learning_rate": rate, "validation_f1": scores[n]} for n, rate in enumerate(learning_rates)],
+        **_loss_metrics(tuned.epoch_losses),
+        "settings": [{"learning_rate": rate, "validation_f1": f1} for rate, f1 in tuned.f1_by_rate.items()],
     }
-    _register_next(run, refit)
+    _register_next(run, tuned.model)
     return run.finish("registered")
 
 
@@ -258,6 +240,6 @@ def train_on_answers(
     held_out = predictions.where(F.col("role") == "held_out").withColumnRenamed("labeled_class", "true_class")
     metrics = overall_metrics(held_out).first()
     run.record.parameters = {**asdict(settings), "held_out_from": held_out_from.isoformat()}
-    run.record.metrics = (metrics.asDict() if metrics else {}) | _loss_metrics(fit)
+    run.record.metrics = (metrics.asDict() if metrics else {}) | _loss_metrics(fit.epoch_losses())
     _register_next(run, model)
     return run.finish("registered")

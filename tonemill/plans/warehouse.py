@@ -23,7 +23,12 @@ log = logging.getLogger(__name__)
 DAYS_TO_KEEP = 7
 LAKE_FOLDERS = ("raw", "clean", "dataset")
 
-REJECTS = TableSpec(RAW_POSTS.fields + fields(reason="string", reject_id="binary"), key=("reject_id",))
+REJECTS = TableSpec(
+    RAW_POSTS.fields + fields(reason="string", reject_id="binary"),
+    key=("reject_id",),
+    day_column="run_at",
+    key_fixes_day=True,
+)
 
 DASHBOARD = TableSpec(
     fields(level="string", topic="string", created_day="date", **dict.fromkeys(COUNTS, "bigint")),
@@ -128,7 +133,7 @@ def apply_retention(
         warehouse.product.delete_keys(parents)
     if "staging" in tables:
         warehouse.staging.delete_before(date_column, cutoff)
-    for name in tables:
+    for name in (*tables, "rejects"):
         getattr(warehouse, name).compact()
     log.info("deleted the rows of %s with %s before %s", " and ".join(tables), date_column, cutoff)
 

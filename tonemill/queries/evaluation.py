@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators import metrics
-from tonemill.operators.gates import VERSION
+from tonemill.operators.scoring import VERSION
 from tonemill.queries import sql_parts as sql
 from tonemill.queries.inputs import Export
 

@@ -26,12 +26,14 @@ class Field:
 class TableSpec:
     """A table's columns and key. Files are kept apart by the date of `day_column`.
 
+    With `key_fixes_day`, rows of equal key have the same date, so a key need only be sought in its own day.
     `lineage` fields say where a row came from. They are stored with it but read only on request.
     """
 
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     day_column: str | None = None
+    key_fixes_day: bool = False
     lineage: tuple[Field, ...] = ()
 
     @property

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,6 +133,8 @@ class Table:
         self, base: Snapshot, staged: Sequence[Segment], on: Sequence[str] | None = None, notes: Mapping | None = None
     ) -> None:
         """Publish staged rows, in place of the rows of `base` that equal them in `on`, by default the key."""
+        if not staged:
+            return
         on = list(on or self.spec.key)
         keys = self.read(staged).select(*on)
 
@@ -141,7 +145,9 @@ class Table:
                 rows = rows.where(F.col(on[0]).between(low, high))
             return rows.join(keys, on, "left_semi")
 
-        touched = self._holding(base.segments, replaced) if staged else []
+        days = {None, *(segment.partition for segment in staged)}
+        candidates = [s for s in base.segments if s.partition in days or not self.spec.key_fixes_day]
+        touched = self._holding(candidates, replaced)
         rest = self._restage(touched, lambda rows: rows.join(keys, on, "left_anti"))
         notes = {**(notes or {}), **self._key_note(base, staged)}
         self.folder.commit(base, add=[*rest, *staged], drop=touched, notes=notes, exclusive=True)
@@ -184,11 +190,20 @@ class Table:
             self.folder.commit(base, add=self._restage(touched, survivors), drop=[*expired, *touched])
 
     def compact(self, max_segments: int = SEGMENTS_PER_DAY, fold: Transform = lambda rows: rows) -> None:
-        """Rewrite each day that has more than `max_segments` segments as one, through `fold`."""
+        """Where a day has more than `max_segments` segments of one level, rewrite them as one, through `fold`.
+
+        That one is a level higher, so a row is rewritten only a few times however often its day grows.
+        """
         base = self.snapshot()
-        crowded = [s for segments in base.partitions().values() if len(segments) > max_segments for s in segments]
+        counts = Counter((segment.partition, segment.level) for segment in base.segments)
+        crowded = [segment for segment in base.segments if counts[segment.partition, segment.level] > max_segments]
+        merged = [
+            replace(segment, level=level + 1)
+            for level in {segment.level for segment in crowded}
+            for segment in self._restage([s for s in crowded if s.level == level], fold)
+        ]
         if crowded:
-            self.folder.commit(base, add=self._restage(crowded, fold), drop=crowded)
+            self.folder.commit(base, add=merged, drop=crowded)
 
     def _by_age(self, base: Snapshot, column: str, day: date) -> tuple[set[Segment], list[Segment]]:
         """The segments that lie wholly before `day`, and those whose rows have to be looked at to tell."""

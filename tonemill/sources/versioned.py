@@ -24,11 +24,15 @@ _PART = "part"
 
 @dataclass(frozen=True)
 class Segment:
-    """The files that one write made for one partition, or existing files that were adopted where they lie."""
+    """The files that one write made for one partition, or existing files that were adopted where they lie.
+
+    `level` counts the compactions that its rows have been through.
+    """
 
     path: str
     partition: str | None = None
     adopted: bool = False
+    level: int = 0
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ class LiveTable:
     """One current row per key, where writing costs only as much as the batch.
 
     Each batch appends the rows that it changed, and readers take the newest of each key; so a batch that is
-    written twice does no harm. A day with too many batches is folded into one. A key's day must never change.
+    written twice does no harm. A day's batches are folded together as they pile up. A key's day must not change.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batches_per_day: int = SEGMENTS_PER_DAY):
