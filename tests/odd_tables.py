@@ -116,7 +116,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "labeler_answers": with_copies([(key, pick(ids), moment(), pick(REPLIES)) for key in keys(350)]),
         "labeled_posts": [
-            (key, pick(["train", "train", "test", "test", "Train"]), maybe(text()), pick(LABELS)) for key in keys(220)
+            *((key, pick(["train", "test"] * 2 + ["Train"]), maybe(text()), pick(LABELS)) for key in keys(220)),
+            (10_000, "test", "", "NEUTRAL"),
         ],
         "registry_events": [(3 * n, moment(), *change) for n, change in enumerate(changes)],
         "model_weights": [

@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOW, WEIGHTS, day, hit, make_registry, rows, write_parquet
+from tests.support import NOW, WEIGHTS, assert_matches_sql, day, hit, make_registry, rows, write_parquet
 from tonemill import cli
 from tonemill.functions.labels import CLASS_NAMES
 from tonemill.operators.dashboard import COUNTS
 from tonemill.plans.warehouse import Warehouse
+from tonemill.queries.registry import CURRENT_ALIASES_SQL
 from tonemill.sources.schemas import LABELER_ANSWERS, RAW_POSTS, TOPIC_TAGS
 
 
@@ -55,6 +56,11 @@ def test_from_hits_to_a_model_to_the_dashboard(spark, folder):
     assert warehouse.posts().count() == 0
 
 
+def test_a_ready_made_query_is_written_out(spark, folder, odd_dir):
+    assert run("query", name="registry.current_aliases", export=odd_dir, output=f"{folder}/aliases") == 0
+    assert_matches_sql(spark.read.parquet(f"{folder}/aliases"), odd_dir, CURRENT_ALIASES_SQL)
+
+
 @pytest.mark.parametrize(("label", "status", "stage"), [("positive", 0, "Production"), ("NEUTRAL", 1, "Staging")])
 def test_the_exit_status_of_a_csv_validation_tells_pass_or_fail(spark, folder, label, status, stage):
     registry = make_registry(spark, folder)

@@ -10,7 +10,7 @@ from tests.support import NOW, column_values, day
 from tonemill.functions import logits
 from tonemill.functions.labels import class_index, class_name
 from tonemill.functions.replies import parse_reply
-from tonemill.functions.times import as_utc, format_time, hour_key, parse_time, period_start
+from tonemill.functions.times import as_utc, format_time, hour_key, hour_of_key, parse_time, period_start
 
 
 def check(spark, type_name, function, examples):
@@ -27,6 +27,7 @@ def test_only_exact_real_times_are_parsed(spark):
 def test_times_ignore_the_session_zone(spark):
     skipped = datetime(2024, 3, 10, 2, 30, 45, 120)
     check(spark, "timestamp_ntz", hour_key, {day(20, 18): "20240121_01", skipped: "20240310_09"})
+    check(spark, "string", hour_of_key, {"20240121_01": day(20, 18), "20240310_09": datetime(2024, 3, 10, 2)})
     check(spark, "timestamp_ntz", format_time, {skipped: "2024-03-10 02:30:45"})
     check(spark, "timestamp_ntz", lambda t: period_start(t, 30), {skipped: datetime(2024, 3, 10, 2, 30, 30)})
     assert as_utc(datetime.fromisoformat("2024-01-31T07:00+07:00")) == NOW

@@ -75,7 +75,7 @@ def test_the_column_map_is_configurable_and_checked(spark, folder):
     Path(folder, "map.json").write_text(json.dumps(swapped))
     records = frame(spark, RAW_POSTS, HITS[:1])
     rules = ingest.LoadRules(column_map=read_column_map(spark, f"{folder}/map.json"))
-    assert rows(ingest.accepted(records, rules), "crawl_at") == [(day(20, 17, 30),)]
+    assert rows(ingest.accepted(ingest.checked(records, rules), rules), "crawl_at") == [(day(20, 17, 30),)]
     for column_map in ({"body": "content"}, {"text": "body"}, {"text": "content", "topic": "content"}):
         with pytest.raises(DataError):
             map_columns(records, column_map)
@@ -83,7 +83,8 @@ def test_the_column_map_is_configurable_and_checked(spark, folder):
 
 def test_one_bad_record_rolls_back_only_its_own_run(spark, warehouse):
     records = frame(spark, RAW_POSTS, [*HITS, HITS[2]])
-    report = ingest.insert_runs(warehouse.staging, records, RAW_TO_STAGING, NOW)
+    for _ in range(2):
+        report = ingest.insert_runs(warehouse.staging, records, RAW_TO_STAGING, NOW)
     assert rows(report) == [(day(20, 18), 6, 3, "rolled_back", 0), (day(20, 19), 2, 0, "committed", 2)]
     assert rows(warehouse.staging.read(), "content", "processed_done") == [("Good DERBY!", False)] * 2
     check_table(warehouse.staging.read(), STAGING)

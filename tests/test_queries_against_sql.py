@@ -5,6 +5,7 @@ import math
 import pkgutil
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,11 +28,25 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """The outcome of each selected comparison. Small queries mostly plan, on one core, so they run side by side."""
+
+    def compare(query, statement, export):
+        folder = {"ordinary": data_dir, "odd": odd_dir}[export]
+        result = query(spark.newSession(), folder)
+        assert_matches_sql(result, folder, statement)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+
+
+@pytest.mark.parametrize("export", ["ordinary", "odd"])
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_equals_its_sql(spark, tables, query, statement):
-    result = query(spark, tables)
-    assert_matches_sql(result, tables, statement)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+def test_query_equals_its_sql(request, comparisons, query, statement, export):
+    comparisons[request.node.name].result()
 
 
 def test_hourly_ingest_loads_the_stated_posts_under_new_keys(spark, tables):

@@ -24,7 +24,7 @@ from tests.support import (
     write_parquet,
 )
 from tonemill.operators.constraints import check_table
-from tonemill.plans.ingest import rejected
+from tonemill.plans.ingest import checked, rejected
 from tonemill.queries import streams as stated
 from tonemill.queries.inputs import SERVED_MODEL, TABLES, Export
 from tonemill.sources.schemas import RAW_POSTS, REGISTRY_EVENTS, STAGING
@@ -78,7 +78,7 @@ def test_ingest(spark, folder, odd_dir, options, run_roughly):
     loaded = staging.select("seq", "topic", "content", "created_at", "crawl_at")
     assert_matches_sql(loaded, odd_dir, stated.STREAMED_POSTS_SQL)
     check_table(staging, STAGING)
-    expected_rejects = rejected(Export(spark, odd_dir).read("raw_posts").distinct(), rules)
+    expected_rejects = rejected(checked(Export(spark, odd_dir).read("raw_posts").distinct(), rules), rules)
     assert rows(warehouse.rejects.read(), "seq", "reason") == rows(expected_rejects, "seq", "reason")
 
 

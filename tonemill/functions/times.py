@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LAKE_TIME_ZONE = "Asia/Bangkok"
+# The lake names its hours in Asia/Bangkok time, which has no daylight saving. Looking a zone up per row is slow.
+LAKE_HOURS_AHEAD = 7
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -45,8 +46,14 @@ def hour_start(moment: Column) -> Column:
     return period_start(moment, 3600)
 
 
-def hour_key(moment: Column, zone: str = LAKE_TIME_ZONE) -> Column:
-    """The moment's hour as yyyyMMdd_HH in the zone that the lake's files are named in."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
+def hour_key(moment: Column) -> Column:
+    """The moment's hour as yyyyMMdd_HH in the lake's time zone."""
+    local = F.timestamp_add("HOUR", F.lit(LAKE_HOURS_AHEAD), moment)
     day = F.year(local) * 10_000 + F.month(local) * 100 + F.dayofmonth(local)
     return F.concat(F.lpad(day.cast("string"), 8, "0"), F.lit("_"), F.lpad(F.hour(local).cast("string"), 2, "0"))
+
+
+def hour_of_key(key: Column) -> Column:
+    """The start of the hour that an `hour_key` names."""
+    year, month, day, hour = (F.substring(key, *place).cast("int") for place in ((1, 4), (5, 2), (7, 2), (10, 2)))
+    return F.timestamp_add("HOUR", hour - LAKE_HOURS_AHEAD, F.make_date(year, month, day).cast("timestamp_ntz"))

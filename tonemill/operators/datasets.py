@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,10 +32,10 @@ def usable_examples(labeled: DataFrame, *datasets: str) -> DataFrame:
     return examples.where(F.col("text").isNotNull() & F.col("true_class").isNotNull()).drop("sentiment")
 
 
-def set_sizes(examples: DataFrame) -> dict[str, int]:
-    """The sizes of the train and the test set. Fails if either is empty."""
+def set_sizes(examples: DataFrame, needed: Sequence[str] = SETS) -> dict[str, int]:
+    """The sizes of the train and the test set. Fails if a needed one is empty."""
     sizes = examples.agg(*(F.count_if(F.col("dataset") == name).alias(name) for name in SETS)).first().asDict()
-    if empty := [name for name, size in sizes.items() if not size]:
+    if empty := [name for name in needed if not sizes[name]]:
         raise DataError(f"no usable rows in: {', '.join(empty)}")
     return sizes
 

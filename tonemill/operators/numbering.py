@@ -6,8 +6,8 @@ before it; only those sizes, one row per piece, are ever brought together.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -25,17 +25,24 @@ def _piece_count(rows: DataFrame) -> int:
     return min(_PIECES_PER_TASK * task_slots(rows.sparkSession), _MAX_PIECES)
 
 
-def _with_offsets(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_offset`, the summed `_size` of the group's earlier pieces."""
-    if within:
-        running = F.sum("_size").over(Window.partitionBy(*within).orderBy(*order))
-        return pieces.withColumn("_offset", running - F.col("_size"))
-    listed = sorted(collect_metadata(pieces, "pieces"), key=lambda piece: [piece[name] for name in order])
-    offsets = accumulate((piece["_size"] for piece in listed), initial=0)
-    records = [{**piece.asDict(), "_offset": offset} for piece, offset in zip(listed, offsets)]
+def _listed_offsets(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_offset`, the summed `_size` of the group's earlier pieces, giving a table whose size Spark knows."""
+    records, totals = [], Counter()
+    for piece in sorted(collect_metadata(pieces, "pieces"), key=lambda piece: [piece[name] for name in order]):
+        group = tuple(piece[name] for name in within)
+        records.append({**piece.asDict(), "_offset": totals[group]})
+        totals[group] += piece["_size"]
     return local_rows(pieces.sparkSession, records, StructType([*pieces.schema, StructField("_offset", LongType())]))
 
 
+def _with_offsets(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `_listed_offsets`, but for any number of groups."""
+    if not within:
+        return _listed_offsets(pieces, within, order)
+    running = F.sum("_size").over(Window.partitionBy(*within).orderBy(*order))
+    return pieces.withColumn("_offset", running - F.col("_size"))
+
+
 def _number_pieces(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str]) -> DataFrame:
     piece = [*within, "_piece"]
     offsets = _with_offsets(rows.groupBy(*piece).agg(F.count("*").alias("_size")), within, ["_piece"])
@@ -76,11 +83,12 @@ def number_by_position(pinned: DataFrame, piece: Sequence[str], name: str, withi
     """Number each group of `pin_positions` rows from 1 in the order in which they were read.
 
     The `piece` columns identify and order the stretches that one task read without a break, such as file splits.
+    The rows are not shuffled.
     """
     on = [*within, *piece]
     sizes = pinned.groupBy(*on).agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
     shift = (F.col("_offset") - F.col("_first") + 1).alias("_shift")
-    shifted = pinned.join(_with_offsets(sizes, within, piece).select(*on, shift), on)
+    shifted = pinned.join(_listed_offsets(sizes, within, piece).select(*on, shift), on)
     return shifted.withColumn(name, F.col("_position") + F.col("_shift")).drop("_position", "_shift")
 
 

@@ -19,7 +19,7 @@ from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap, broken_rul
 from tonemill.operators.dedupe import first_per_text
 from tonemill.operators.joins import lookup_join
 from tonemill.plans.warehouse import Warehouse
-from tonemill.runtime import cached, materialize
+from tonemill.runtime import cached, collect_metadata, local_rows, materialize
 from tonemill.sources.lake import SAME_POST, RawLake
 from tonemill.sources.raw_files import read_raw_files
 from tonemill.sources.schemas import require_columns
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 _LOADED = "loaded_from_lake"
 _LAST_FILE = "last_file"
+_INSERTED = "inserted_runs"
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,21 @@ class LoadRules:
     column_map: ColumnMap = field(default_factory=lambda: dict(RAW_TO_STAGING))
 
 
+def checked(records: DataFrame, rules: LoadRules) -> DataFrame:
+    """The records with the rules that they break as `reason`, which is empty for sound ones."""
+    require_columns(records, *rules.column_map)
+    return records.withColumn("reason", broken_rules(rules.column_map))
+
+
 def accepted(records: DataFrame, rules: LoadRules) -> DataFrame:
-    """The records that break no rule and do not clean to nothing, cleaned and under staging's column names."""
-    sound = records.where(broken_rules(rules.column_map) == "")
-    cleaned = with_content(sound, clean_standard(F.col("text"), rules.literals))
+    """The `checked` records that are sound and do not clean to nothing, cleaned and under staging's column names."""
+    cleaned = with_content(records.where(F.col("reason") == ""), clean_standard(F.col("text"), rules.literals))
     return map_columns(cleaned.withColumn("text", F.col("content")), rules.column_map)
 
 
 def rejected(records: DataFrame, rules: LoadRules) -> DataFrame:
-    """The records that would have had content but break a rule, as they came and with the `reason`."""
-    broken = records.withColumn("reason", broken_rules(rules.column_map)).where(F.col("reason") != "")
+    """The `checked` records that would have had content but break a rule, as they came."""
+    broken = records.where(F.col("reason") != "")
     return with_content(broken, clean_standard(F.col("text"), rules.literals)).drop("content")
 
 
@@ -65,9 +71,8 @@ def load_records(
 
     Rejected records are stored first and by key, so a restart loses none of them and keeps none twice.
     """
-    require_columns(records, *rules.column_map)
     reject_id = digest(F.to_json(F.struct(*sorted(records.columns))))
-    with cached(records):
+    with cached(checked(records, rules)) as records:
         warehouse.rejects.upsert(rejected(records, rules).withColumn("reject_id", reject_id))
         return warehouse.staging.insert(accepted(records, rules), now, base, notes)
 
@@ -134,7 +139,10 @@ def hourly_ingest(
 
 
 def insert_runs(staging: Table, records: DataFrame, column_map: ColumnMap, now: datetime) -> DataFrame:
-    """Insert each run's records as they are, or none of them if any breaks a rule. Returns a report per run."""
+    """Insert each run's records as they are, or none of them if any breaks a rule. Returns a report per run.
+
+    The table remembers its committed runs and does not take them again, so a corrected input can be given whole.
+    """
     require_columns(records, "run_at", *column_map)
     clean = F.col("bad_records") == 0
     report = materialize(
@@ -144,6 +152,11 @@ def insert_runs(staging: Table, records: DataFrame, column_map: ColumnMap, now:
         .withColumn("inserted_rows", F.when(clean, F.col("records")).otherwise(0)),
         "runs",
     )
-    sound = lookup_join(records, report.where(clean).select("run_at"), "run_at", spread_by=F.struct(*column_map))
-    staging.insert(map_columns(sound.select(*column_map), column_map), now)
+    base = staging.snapshot()
+    earlier = set(base.notes.get(_INSERTED, ()))
+    new = {run for (run,) in collect_metadata(report.where(clean).select(F.col("run_at").cast("string")), "runs")}
+    runs = local_rows(staging.spark, [{"run_at": run} for run in new - earlier], "run_at string")
+    runs = runs.select(F.col("run_at").cast("timestamp_ntz"))
+    sound = lookup_join(records, runs, "run_at", spread_by=F.struct(*column_map), lookup_rows=len(new))
+    staging.insert(map_columns(sound.select(*column_map), column_map), now, base, {_INSERTED: sorted(earlier | new)})
     return report

@@ -15,7 +15,7 @@ from tonemill.functions.times import time_literal
 from tonemill.operators.datasets import SETS, set_sizes, usable_examples
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
 from tonemill.operators.labeling import latest_labels
-from tonemill.operators.metrics import overall_metrics, with_outcome
+from tonemill.operators.metrics import metrics_report, overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import TokenModel, classify, logits_by_each
 from tonemill.operators.training import TrainingSettings, train
@@ -32,9 +32,11 @@ PREDICTIONS = "predictions"
 _DEFAULTS = TrainingSettings()
 
 
-def _train_and_test(run: Run, labeled: DataFrame, settings: dict) -> tuple[DataFrame, DataFrame]:
-    """The usable rows of both sets, whose sizes go on record with the settings. Fails if a set is empty."""
-    sizes = set_sizes(usable_examples(labeled, *SETS))
+def _train_and_test(
+    run: Run, labeled: DataFrame, settings: dict, needed: Sequence[str] = SETS
+) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of both sets, whose sizes go on record with the settings. Fails if a needed set is empty."""
+    sizes = set_sizes(usable_examples(labeled, *SETS), needed)
     run.record.parameters |= {**settings, "train_size": sizes["train"], "test_size": sizes["test"]}
     return usable_examples(labeled, "train"), usable_examples(labeled, "test")
 
@@ -155,7 +157,7 @@ def train_with_curve(
     run = Run(registry, "curve", model_name, now)
     if run.finished:
         return run.record
-    train_set, _ = _train_and_test(run, labeled, asdict(settings))
+    train_set, _ = _train_and_test(run, labeled, asdict(settings), needed=["train"])
     fit = train(train_set, "example_id", settings, keep_epochs=True)
     models = {f"epoch_{epoch}": fit.model(epoch=epoch) for epoch in range(1, settings.epochs + 1)}
     keep = ["example_id", "dataset", "true_class"]
@@ -191,7 +193,7 @@ def tune(
     run = Run(registry, "tune", model_name, now)
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
+    train_set, test_set = _train_and_test(run, labeled, asdict(settings), needed=["train"])
     columns = "example_id", "dataset", "true_class", "text"
     tuned = cross_validate(train_set.select(*columns), "example_id", settings, learning_rates, folds)
     tested = classify(test_set.select(*columns), "text", tuned.model)
@@ -200,7 +202,7 @@ def tune(
     predictions = run.save_table(PREDICTIONS, predictions)
     run.record.parameters |= {**asdict(tuned.settings), "folds": folds}
     run.record.metrics = {
-        **overall_metrics(predictions.where(F.col("dataset") == "test")).first().asDict(),
+        **metrics_report(predictions.where(F.col("dataset") == "test")),
         **_loss_metrics(tuned.epoch_losses),
         "settings": [{"learning_rate": rate, "validation_f1": f1} for rate, f1 in tuned.f1_by_rate.items()],
     }
@@ -238,8 +240,7 @@ def train_on_answers(
     predictions = classified.select("tweet_id", role.alias("role"), label, "predicted_class")
     predictions = run.save_table(PREDICTIONS, predictions)
     held_out = predictions.where(F.col("role") == "held_out").withColumnRenamed("labeled_class", "true_class")
-    metrics = overall_metrics(held_out).first()
     run.record.parameters = {**asdict(settings), "held_out_from": held_out_from.isoformat()}
-    run.record.metrics = (metrics.asDict() if metrics else {}) | _loss_metrics(fit.epoch_losses())
+    run.record.metrics = metrics_report(held_out) | _loss_metrics(fit.epoch_losses())
     _register_next(run, model)
     return run.finish("registered")

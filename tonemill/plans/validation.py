@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonemill.operators.datasets import usable_examples
 from tonemill.operators.gates import MIN_ACCURACY
-from tonemill.operators.metrics import EVALUATION_BATCH, batch_mean_loss, overall_metrics, with_outcome
+from tonemill.operators.metrics import EVALUATION_BATCH, batch_mean_loss, metrics_report, overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION, Roles
 from tonemill.operators.scoring import Model, TokenModel, classify, classify_by_each
 from tonemill.plans.registry import TRANSFORMER, Registry, Run, RunRecord
@@ -44,10 +44,10 @@ def measure(examples: DataFrame, models: Mapping[str, Model | None]) -> dict[str
 def evaluate(examples: DataFrame, order: str, model: Model, batch_size: int = EVALUATION_BATCH) -> dict:
     """Any model's metrics, confusion matrix and loss over batches in the given order; empty without examples."""
     with cached(with_outcome(model.with_logits(examples.select(order, "true_class", "text"), "text"))) as outcomes:
-        metrics = overall_metrics(outcomes).first()
-        if metrics is None:
-            return {}
-        return {**metrics.asDict(), "loss": batch_mean_loss(outcomes, order, batch_size=batch_size).first().loss}
+        report = metrics_report(outcomes)
+        if report:
+            report["loss"] = batch_mean_loss(outcomes, order, batch_size=batch_size).first().loss
+    return report
 
 
 def challenge(run: Run, roles: Roles, min_accuracy: float, unopposed: bool) -> str:

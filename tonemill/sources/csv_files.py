@@ -39,9 +39,9 @@ def _header(storage: Storage, path: str) -> tuple[list[str], bool]:
     return next(csv.reader([line])), line.endswith("\r")
 
 
-def _values_by_line(spark: SparkSession, path: str, place: int, width: int) -> DataFrame:
-    """One column of a file that is read in parallel as lines: a line starts a record if no quote is open before it."""
-    lines = pin_positions(spark.read.text(path, lineSep="\n").select("value", *row_origin()))
+def _values_by_line(spark: SparkSession, paths: list[str], place: int, width: int) -> DataFrame:
+    """One column of files that are read in parallel as lines: a line starts a record if no quote is open before it."""
+    lines = pin_positions(spark.read.text(paths, lineSep="\n").select("value", *row_origin()))
     unbalanced = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
     lines = running_count(lines, unbalanced, ["split_start"], "flips", within=["file_name"])
     outside = (F.col("flips") % 2 == 1) == unbalanced
@@ -52,7 +52,8 @@ def _values_by_line(spark: SparkSession, path: str, place: int, width: int) -> D
     parsed = F.from_csv(F.regexp_replace(joined, r"\r\z", ""), schema, {"escape": '"', "mode": "FAILFAST"})
     records = lines.where(F.col("record_no") > 1).groupBy("record_no", "file_name").agg(parsed.alias("record"))
     value = F.col(f"record.c{place}").alias("value")
-    return records.orderBy("record_no").select(value, "file_name", F.spark_partition_id().alias("split_start"))
+    in_order = records.orderBy("file_name", "record_no")
+    return in_order.select(value, "file_name", F.spark_partition_id().alias("split_start"))
 
 
 def read_column(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -70,7 +71,7 @@ def read_column(spark: SparkSession, path: str, name: str) -> DataFrame:
     by_line = [file for file, size in files.items() if crlf or size > WHOLE_FILE_BYTES]
     if any(_header(storage, file)[0] != names for file in by_line):
         raise DataError(f"the files in {path} have different headers")
-    scans = [_values_by_line(spark, file, names.index(name), len(names)) for file in by_line]
+    scans = [_values_by_line(spark, by_line, names.index(name), len(names))] if by_line else []
     if whole := [file for file in files if file not in by_line]:
         with batched_listing(spark):
             records = spark.read.csv(whole, StructType([StructField(n, StringType()) for n in names]), **READ_OPTIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
-from tonemill.functions.times import LAKE_TIME_ZONE, hour_key, hour_start
+from tonemill.functions.times import hour_key, hour_of_key, hour_start
 from tonemill.parallelism import batched_listing
 from tonemill.runtime import collect_metadata, local_rows, materialize
 from tonemill.sources.schemas import RAW_RECORD
@@ -22,7 +22,7 @@ _SCHEMA = ", ".join([*(f"{name} string" for name in _FIELDS), "seq bigint", "run
 
 
 class RawLake:
-    """Records of text, date_created, date_scrape and topic in folders named raw_yyyyMMdd_HH, in the lake's zone.
+    """Records of text, date_created, date_scrape and topic in folders named raw_yyyyMMdd_HH, in Bangkok time.
 
     A record also keeps its `seq` if it has one, and its `run_at` if that is not the start of the folder's hour.
     """
@@ -82,9 +82,8 @@ class RawLake:
             records = records.withColumn("hour_key", F.substring_index(below_hour, "/", 1))
         else:
             records = local_rows(self.spark, [], f"{_SCHEMA}, hour_key string")
-        local_hour = F.to_timestamp_ntz("hour_key", F.lit("yyyyMMdd_HH"))
-        on_the_hour = F.convert_timezone(F.lit(LAKE_TIME_ZONE), F.lit("UTC"), local_hour)
-        return records.withColumn("run_at", F.coalesce(F.col("run_at").cast("timestamp_ntz"), on_the_hour))
+        run_at = F.coalesce(F.col("run_at").cast("timestamp_ntz"), hour_of_key(F.col("hour_key")))
+        return records.withColumn("run_at", run_at)
 
     def summary(self) -> DataFrame:
         """Per hour: its records, those without text, and the characters of its texts."""
