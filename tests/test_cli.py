@@ -29,7 +29,7 @@ def test_every_command_explains_itself(command, capsys):
     assert "--now" in capsys.readouterr().out
 
 
-def test_from_hits_to_a_model_to_the_dashboard(spark, folder):
+def test_from_hits_to_a_model_to_the_dashboard(spark, folder, capsys):
     words = list(WEIGHTS)
     hits = [hit(n, f"{words[n % 3]} post {n}", day(30), created="2024-01-29 12:00:00") for n in range(30)]
     tables, lake = {"warehouse": f"{folder}/warehouse"}, {"lake": f"{folder}/lake"}
@@ -51,7 +51,10 @@ def test_from_hits_to_a_model_to_the_dashboard(spark, folder):
     assert run("retrain", **model, labeled=f"{folder}/lake/dataset", epochs=1) == 0
     run("score", **tables, **model)
     run("dashboard", **tables)
-    assert rows(warehouse.dashboard.read().where("level = 'total'"), *COUNTS) == [(30, 10, 10, 10)]
+    capsys.readouterr()
+    run("current", table=warehouse.dashboard.folder.root)
+    dashboard = spark.read.parquet(*capsys.readouterr().out.splitlines())
+    assert rows(dashboard.where("level = 'total'"), *COUNTS) == [(30, 10, 10, 10)]
     run("retention", **tables, days=1)
     assert warehouse.posts().count() == 0
 

@@ -81,6 +81,7 @@ LAKE = required("--lake", "folder of the lake, with raw/ and dataset/ below it")
 REGISTRY = required("--registry", "folder of the model registry")
 MODEL = required("--model", "name of the model")
 OUTPUT = required("--output", "folder to publish to")
+VERSIONED = required("--table", "folder of a table, the raw lake or published sets")
 HITS = required("--hits", "Parquet crawl hits")
 TOPIC_TAGS = required("--topic-tags", "Parquet table of topics and their tags")
 ANSWERS = required("--answers", "folder of the table of the labeller's answers")
@@ -263,7 +264,15 @@ def run_retention(spark: SparkSession, args: Namespace) -> None:
     warehouse.apply_retention(_warehouse(spark, args), args.now, args.days, args.date_column, args.tables)
 
 
-@command("obsolete", required("--table", "folder of a table, the raw lake or published sets"))
+@command("current", VERSIONED)
+def run_current(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that make up the current version, for other tools to read."""
+    folder = VersionedFolder(spark, args.table)
+    for path in folder.locations(folder.snapshot().segments):
+        print(path)
+
+
+@command("obsolete", VERSIONED)
 def run_obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that the current version no longer uses. Run it while no job is writing."""
     for folder in VersionedFolder(spark, args.table).obsolete_folders():
