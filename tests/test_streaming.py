@@ -27,7 +27,7 @@ from tonemill.operators.constraints import check_table
 from tonemill.plans.ingest import checked, rejected
 from tonemill.queries import streams as stated
 from tonemill.queries.inputs import SERVED_MODEL, TABLES, Export
-from tonemill.sources.schemas import RAW_POSTS, REGISTRY_EVENTS, STAGING
+from tonemill.sources.schemas import RAW_POSTS, REGISTRY_EVENTS, SERVICE_EVENTS, STAGING
 from tonemill.sources.versioned import VersionedFolder
 from tonemill.streaming import counters, ingest, posts
 from tonemill.streaming.live_table import LiveTable
@@ -167,6 +167,17 @@ def test_a_late_hit_joins_two_bursts_and_a_delay_bound_frees_state(spark, folder
     assert deliver(hit(3, "x ", day(20, 12)), hit(4, "x", day(25))) == ([1, 4], True)
 
 
+def test_a_delay_bound_frees_closed_windows_and_keeps_their_counters(spark, folder, options):
+    table, bounded = LiveTable(spark, f"{folder}/live", counters.TELEMETRY_WINDOWS), replace(options, max_delay="1 day")
+    for name, calls in (("a", [(1, day(20))]), ("b", [(1, day(20)), (2, day(20)), (3, day(25))])):
+        events = [(key, moment, "replica", "predict", "7", "success", 0.5, 2, None) for key, moment in calls]
+        write_parquet(f"{folder}/events/{name}.parquet", SERVICE_EVENTS, events)
+        query = counters.stream_telemetry(table, file_stream(spark, f"{folder}/events", SERVICE_EVENTS), bounded)
+        query.awaitTermination()
+    assert rows(table.read(), "window_start", "requests") == [(day(20), 2), (day(25), 1)]
+    assert sorted(state.numRowsRemoved for state in query.lastProgress.stateOperators) == [1, 2]
+
+
 def test_counts_with_a_delay_bound_still_ignore_copies(spark, folder, options):
     counts, bounded = LiveTable(spark, f"{folder}/live", counters.HOURLY_COUNTS), replace(options, max_delay="1 day")
     for name, hits in (("a", [hit(1, "x"), hit(2, "x", day(21, 1))]), ("b", [hit(1, "x"), hit(3, "x")])):

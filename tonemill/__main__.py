@@ -1,5 +1,8 @@
+"""Runs the command line for `python -m tonemill` and for spark-submit."""
+
 import sys
 
 from tonemill.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from tonemill.operators.registry import CHAMPION, champion_periods
 # Upper bounds of the duration buckets, in seconds.
 DURATION_BUCKETS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
 
+WINDOW_SECONDS = 30
+
 # The rank error of a quantile is at most the group's size divided by this.
 _QUANTILE_ACCURACY = 10_000
 
@@ -113,10 +116,10 @@ def service_counters(events: DataFrame) -> DataFrame:
     return daily.withColumn("items_to_date", F.sum("item_total").over(so_far))
 
 
-def window_counters(calls: DataFrame, seconds: int = 30) -> DataFrame:
+def window_counters(calls: DataFrame, seconds: int = WINDOW_SECONDS, by: Sequence[str] = ()) -> DataFrame:
     """Request, error, item and time counters per version and window, from distinct predict events or their stream."""
     duration = F.when(is_finite(F.col("duration_seconds")), F.col("duration_seconds"))
-    return calls.groupBy(period_start(F.col("event_at"), seconds).alias("window_start"), _version_label()).agg(
+    return calls.groupBy(period_start(F.col("event_at"), seconds).alias("window_start"), _version_label(), *by).agg(
         F.count("*").alias("requests"),
         F.count_if(~_succeeded()).alias("errors"),
         F.sum(_items()).alias("item_total"),

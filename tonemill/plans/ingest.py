@@ -19,7 +19,7 @@ from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap, broken_rul
 from tonemill.operators.dedupe import first_per_text
 from tonemill.operators.joins import lookup_join
 from tonemill.plans.warehouse import Warehouse
-from tonemill.runtime import cached, collect_metadata, local_rows, materialize
+from tonemill.runtime import cached, materialize
 from tonemill.sources.lake import SAME_POST, RawLake
 from tonemill.sources.raw_files import read_raw_files
 from tonemill.sources.schemas import require_columns
@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 
 _LOADED = "loaded_from_lake"
 _LAST_FILE = "last_file"
-_INSERTED = "inserted_runs"
 
 
 @dataclass(frozen=True)
@@ -141,7 +140,7 @@ def hourly_ingest(
 def insert_runs(staging: Table, records: DataFrame, column_map: ColumnMap, now: datetime) -> DataFrame:
     """Insert each run's records as they are, or none of them if any breaks a rule. Returns a report per run.
 
-    The table remembers its committed runs and does not take them again, so a corrected input can be given whole.
+    Runs that the table holds already are not taken again, so a corrected input can be given whole.
     """
     require_columns(records, "run_at", *column_map)
     clean = F.col("bad_records") == 0
@@ -153,10 +152,8 @@ def insert_runs(staging: Table, records: DataFrame, column_map: ColumnMap, now:
         "runs",
     )
     base = staging.snapshot()
-    earlier = set(base.notes.get(_INSERTED, ()))
-    new = {run for (run,) in collect_metadata(report.where(clean).select(F.col("run_at").cast("string")), "runs")}
-    runs = local_rows(staging.spark, [{"run_at": run} for run in new - earlier], "run_at string")
-    runs = runs.select(F.col("run_at").cast("timestamp_ntz"))
-    sound = lookup_join(records, runs, "run_at", spread_by=F.struct(*column_map), lookup_rows=len(new))
-    staging.insert(map_columns(sound.select(*column_map), column_map), now, base, {_INSERTED: sorted(earlier | new)})
+    present = staging.read(base.segments, lineage=True).groupBy("run_at").count()
+    runs = report.where(clean).join(present, "run_at", "left").where(F.isnull("count")).select("run_at")
+    sound = lookup_join(records, runs, "run_at", spread_by=F.struct(*column_map), lookup_rows=report.count())
+    staging.insert(map_columns(sound.select("run_at", *column_map), column_map), now, base)
     return report

@@ -80,7 +80,7 @@ STAGING = TableSpec(
     ),
     key=("tweet_id",),
     day_column="created_at",
-    lineage=fields(seq="bigint"),
+    lineage=fields(seq="bigint", run_at="timestamp_ntz"),
 )
 
 PRODUCT = TableSpec(

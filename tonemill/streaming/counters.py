@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.functions.times import hour_start, parse_time
+from tonemill.functions.times import hour_start, parse_time, period_start
 from tonemill.operators.dashboard import COUNTS, sliding_counts
 from tonemill.operators.rows import with_column_once
-from tonemill.operators.telemetry import window_counters
+from tonemill.operators.telemetry import WINDOW_SECONDS, window_counters
 from tonemill.sources.schemas import TableSpec, fields
 from tonemill.streaming.live_table import LiveTable
-from tonemill.streaming.runner import StreamOptions, drop_copies
+from tonemill.streaming.runner import EVENT_TIME, StreamOptions, drop_copies
 
 HOURLY_COUNTS = TableSpec(
     fields(topic="string", hour_start="timestamp_ntz", posts="bigint"),
@@ -45,16 +45,18 @@ def stream_hourly_counts(counts: LiveTable, hits: DataFrame, options: StreamOpti
     """Count the hits per topic and hour of posting, which may be weeks before their run."""
     dated = with_column_once(hits.where(F.isnotnull("topic")), "created_at", parse_time(F.col("date_created")))
     posts = dated.where(F.isnotnull("created_at")).select("seq", "run_at", "topic", "created_at")
-    hourly = drop_copies(posts, "seq", "run_at", options.max_delay).groupBy(
-        "topic", hour_start(F.col("created_at")).alias("hour_start")
-    )
+    once = drop_copies(posts, "seq", F.col("run_at"), options.max_delay)
+    hourly = once.groupBy("topic", hour_start(F.col("created_at")).alias("hour_start"))
     return counts.follow(hourly.agg(F.count("*").alias("posts")), options)
 
 
 def stream_telemetry(counters: LiveTable, events: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Count the service's requests, errors, items and seconds per model version and 30-second window."""
     calls = events.where(F.col("event_type") == "predict").drop("replica_name", "event_type", "predictions")
-    return counters.follow(window_counters(drop_copies(calls, "event_id", "event_at", options.max_delay)), options)
+    # Events are timed by the start of their window, which can lie a window's length before them.
+    max_delay = options.max_delay and f"{options.max_delay} {WINDOW_SECONDS} seconds"
+    once = drop_copies(calls, "event_id", period_start(F.col("event_at"), WINDOW_SECONDS), max_delay)
+    return counters.follow(window_counters(once, by=[EVENT_TIME] if max_delay else []), options)
 
 
 def stream_sentiment(windows: LiveTable, product: DataFrame, options: StreamOptions) -> StreamingQuery:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.operators.dedupe import QUIET_PERIOD, burst_slots
@@ -13,7 +14,7 @@ from tonemill.plans.ingest import LoadRules, load_records
 from tonemill.plans.warehouse import Warehouse
 from tonemill.sources.schemas import TableSpec, fields
 from tonemill.streaming.live_table import LiveTable
-from tonemill.streaming.runner import Batch, StreamOptions, drop_copies, start
+from tonemill.streaming.runner import EVENT_TIME, Batch, StreamOptions, drop_copies, start
 
 BURST_SLOTS = TableSpec(
     fields(text="string", slot="timestamp_ntz", seq="bigint", run_at="timestamp_ntz", opens_burst="boolean"),
@@ -34,9 +35,9 @@ def stream_ingest(
             # The deduplication saves its state only if the batch is read to its end.
             batch.rows.count()
         else:
-            load_records(warehouse, batch.rows, rules, clock(), base, {bookmark: batch.number})
+            load_records(warehouse, batch.rows.drop(EVENT_TIME), rules, clock(), base, {bookmark: batch.number})
 
-    return start(drop_copies(hits, "seq", "run_at", options.max_delay), options, "append", load)
+    return start(drop_copies(hits, "seq", F.col("run_at"), options.max_delay), options, "append", load)
 
 
 def stream_dedupe(

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.session import preferring
@@ -17,6 +16,7 @@ from tonemill.sources.schemas import TableSpec
 from tonemill.sources.storage import Storage
 
 BATCH_BYTES_PER_CORE = 1 << 30
+EVENT_TIME = "event_time"
 
 # State lives on the executors' disks rather than their heaps, and a batch uploads only its changes.
 STATE_SETTINGS = {
@@ -64,11 +64,12 @@ def file_stream(
     return spark.readStream.schema(spec.ddl()).format(file_format).options(mode="FAILFAST", **limit).load(path)
 
 
-def drop_copies(rows: DataFrame, key: str, event_time: str, max_delay: str | None = None) -> DataFrame:
+def drop_copies(rows: DataFrame, key: str, event_time: Column, max_delay: str | None = None) -> DataFrame:
     """Let each integer key of a stream pass once, even if its copies come in later batches.
 
     Spark's stateful deduplication has no map-side step. Copies are therefore thinned out in each Arrow batch
-    first, so that a row that was delivered millions of times does not flood one state partition.
+    first, so that a row that was delivered millions of times does not flood one state partition. With `max_delay`,
+    the rows keep their event time as the watermarked column EVENT_TIME, by which an aggregation can expire too.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +79,8 @@ def drop_copies(rows: DataFrame, key: str, event_time: str, max_delay: str | Non
     thinned = rows.mapInArrow(thin_out, rows.schema)
     if not max_delay:
         return thinned.dropDuplicates([key])
-    timed = thinned.withColumn("_time", F.col(event_time).cast("timestamp")).withWatermark("_time", max_delay)
-    return timed.dropDuplicates([key, "_time"]).drop("_time")
+    timed = thinned.withColumn(EVENT_TIME, event_time.cast("timestamp")).withWatermark(EVENT_TIME, max_delay)
+    return timed.dropDuplicates([key, EVENT_TIME])
 
 
 def start(rows: DataFrame, options: StreamOptions, mode: str, handle: Callable[[Batch], None]) -> StreamingQuery:
