@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,31 +19,54 @@ from pyspark.sql.types import StructType
 
 from tonemill.errors import DataError
 from tonemill.parallelism import even_tasks
+from tonemill.session import preferring
 
 METADATA_ROWS = 1_000_000
 
+# Once rows are stored, nothing reads the shuffle files that led to them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tonemill-")).as_uri()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under `spark.checkpoint.dir`, which all executors share and which outlives any of them."""
+    """A new path under `spark.checkpoint.dir`, which all executors share and which outlives any of them.
+
+    Only a session without separate executors may leave the setting out; it gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tonemill-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tonemill/{purpose}-{uuid.uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{(root or _single_machine_root()).rstrip('/')}/tonemill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into shared scratch space and return them from there, without their lineage."""
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    with even_tasks(rows):
+    with even_tasks(rows), preferring(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into shared scratch space and return them from there, without their lineage."""
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of an iteration. The new folder that holds them is removed when the block ends."""
+    folder, numbers = scratch_folder(spark, purpose), itertools.count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of the block. Lost blocks are recomputed from their lineage."""
