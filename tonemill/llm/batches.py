@@ -31,6 +31,8 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     goals = np.linspace(0, ends[-1], math.ceil(ends[-1] / limit) + 1)[1:-1]
     for start, stop in pairwise(sorted({0, *np.searchsorted(ends, goals, "right").tolist(), len(values)})):
         yield slice(start, stop)
+    # Workers are reused, and Arrow would hold on to this batch's working memory while later stages need their own.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(

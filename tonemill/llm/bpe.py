@@ -29,7 +29,7 @@ from tonemill.llm.columns import whole_text
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 2_000_000
-SHARD_BYTES = 10 << 20
+SHARD_BYTES = 7 << 20
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
