@@ -11,7 +11,6 @@ import pytest
 from tests.support import day, frame, hit, rows
 from tonemill.errors import DataError
 from tonemill.session import preferring
-from tonemill.sources import csv_files, json_arrays
 from tonemill.sources.csv_files import CsvExport, pair_columns
 from tonemill.sources.dataset_files import PublishedSets, read_set
 from tonemill.sources.lake import RawLake
@@ -24,13 +23,10 @@ AWKWARD += ["😀 é\u2028", "text", ",", "\x00", "\ufeffx", " "]
 TIME = "2024-01-20 18:00:00"
 
 
-@pytest.fixture(params=["whole", "split"])
-def reading(request, spark, monkeypatch):
-    """Both ways of reading a file; the second cuts even the tests' files into many splits."""
-    if request.param == "split":
-        monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-    with preferring(spark, {"spark.sql.files.maxPartitionBytes": 333} if request.param == "split" else {}):
+@pytest.fixture
+def reading(spark):
+    """Small splits, so that even the tests' files are larger than a task's share."""
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": 333}):
         yield
 
 
@@ -66,6 +62,15 @@ def test_broken_files_are_set_aside_whole(spark, folder, reading):
     assert dict(rows(count_new_records(spark, folder))) == {**dict.fromkeys(broken), "good.json": 40, "none.json": 0}
 
 
+def test_large_array_files_are_judged_like_small_ones(spark, folder):
+    record = json.dumps({"text": "x" * 450, "tags": [{"tag": "a"}, {"tag": "b"}]})
+    for name, count in (("large", 40_000), ("small", 100)):
+        Path(folder, f"{name}.json").write_text(f"[{','.join([record] * count)}]")
+        Path(folder, f"{name}_without_commas.json").write_text(f"[{record * count}]")
+    assert Path(folder, "large.json").stat().st_size > 16 << 20
+    assert [count for _, count in rows(count_new_records(spark, folder))] == [40_000, None, 100, None]
+
+
 def test_only_files_after_the_last_one_are_opened(spark, folder):
     for name in ("raw_1.json", "raw_2.json", "raw_3.json"):
         Path(folder, name).write_text("[{}, {}]")
@@ -85,6 +90,8 @@ def test_sets_read_the_same_as_arrays_and_as_lines(spark, folder, reading):
     for name in ("array.json", "lines.json"):
         assert Counter(rows(read_set(spark, f"{folder}/{name}"))) == Counter(pairs)
     assert Counter(rows(read_set(spark, folder))) == Counter(pairs * 2)
+    Path(folder, "0 first.json").write_text("\n".join(map(json.dumps, records)))
+    assert Counter(rows(read_set(spark, folder))) == Counter(pairs * 3)
 
 
 @pytest.mark.parametrize("content", [None, "", "not found", '[{"text": "a"}, {"te', '{"text": "a"}\n{"te'])
@@ -127,6 +134,26 @@ def test_csv_columns_pair_by_position_however_they_are_divided(spark, folder, re
         pair_columns(spark, {"text": labels, "sentiment": labels})
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_blank_records_and_stray_quotes_keep_their_places(spark, folder, end):
+    Path(folder, "x.csv").write_bytes(end.join(["text", 'a 5" nail', "", "bad", "meh", ""]).encode())
+    Path(folder, "y.csv").write_bytes(end.join(["sentiment", "POSITIVE", "NEUTRAL", "NEGATIVE", "", ""]).encode())
+    paired = pair_columns(spark, {"text": f"{folder}/x.csv", "sentiment": f"{folder}/y.csv"})
+    assert rows(paired) == [
+        (1, 'a 5" nail', "POSITIVE"),
+        (2, None, "NEUTRAL"),
+        (3, "bad", "NEGATIVE"),
+        (4, "meh", None),
+    ]
+
+
+@pytest.mark.parametrize("content", ['text\n"cut off', "text\na,b\n"])
+def test_malformed_csv_is_refused(spark, folder, content):
+    Path(folder, "x.csv").write_text(content)
+    with pytest.raises(DataError, match="in x.csv"):
+        pair_columns(spark, {"text": f"{folder}/x.csv"})
+
+
 def test_exported_csv_reads_back_unchanged_here_and_elsewhere(spark, folder):
     export, schema, records = CsvExport(spark, folder), "id bigint, text string", list(enumerate([*AWKWARD, ""]))
     export.publish({"gone": frame(spark, schema, records[:1])})

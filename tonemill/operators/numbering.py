@@ -6,16 +6,14 @@ before it; only those sizes, one row per piece, are ever brought together.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tonemill.parallelism import task_slots
-from tonemill.runtime import collect_metadata, local_rows, materialize
+from tonemill.runtime import materialize
 
 _PIECES_PER_TASK = 8
 _MAX_PIECES = 1 << 15
@@ -25,20 +23,10 @@ def _piece_count(rows: DataFrame) -> int:
     return min(_PIECES_PER_TASK * task_slots(rows.sparkSession), _MAX_PIECES)
 
 
-def _listed_offsets(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_offset`, the summed `_size` of the group's earlier pieces, giving a table whose size Spark knows."""
-    records, totals = [], Counter()
-    for piece in sorted(collect_metadata(pieces, "pieces"), key=lambda piece: [piece[name] for name in order]):
-        group = tuple(piece[name] for name in within)
-        records.append({**piece.asDict(), "_offset": totals[group]})
-        totals[group] += piece["_size"]
-    return local_rows(pieces.sparkSession, records, StructType([*pieces.schema, StructField("_offset", LongType())]))
-
-
 def _with_offsets(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like `_listed_offsets`, but for any number of groups."""
-    if not within:
-        return _listed_offsets(pieces, within, order)
+    """Add `_offset`, the summed `_size` of the group's earlier pieces."""
+    if not order:
+        return pieces.withColumn("_offset", F.lit(0))
     running = F.sum("_size").over(Window.partitionBy(*within).orderBy(*order))
     return pieces.withColumn("_offset", running - F.col("_size"))
 
@@ -82,13 +70,13 @@ def pin_positions(rows: DataFrame) -> DataFrame:
 def number_by_position(pinned: DataFrame, piece: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number each group of `pin_positions` rows from 1 in the order in which they were read.
 
-    The `piece` columns identify and order the stretches that one task read without a break, such as file splits.
-    The rows are not shuffled.
+    The `piece` columns identify and order the stretches that one task read without a break, such as files.
     """
     on = [*within, *piece]
     sizes = pinned.groupBy(*on).agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
     shift = (F.col("_offset") - F.col("_first") + 1).alias("_shift")
-    shifted = pinned.join(_listed_offsets(sizes, within, piece).select(*on, shift), on)
+    # Once they are stored, Spark knows how small the shifts are, and takes them to the rows.
+    shifted = pinned.join(materialize(_with_offsets(sizes, within, piece).select(*on, shift), "shifts"), on)
     return shifted.withColumn(name, F.col("_position") + F.col("_shift")).drop("_position", "_shift")
 
 
@@ -98,17 +86,6 @@ def number_by_sort(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return number_by_position(pinned, ["_task"], name).drop("_task")
 
 
-def running_count(
-    pinned: DataFrame, counted: Column, piece: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Like `number_by_position`, but a row's number is that of the rows up to it for which `counted` holds."""
-    on = [*within, *piece]
-    offsets = _with_offsets(pinned.groupBy(*on).agg(F.count_if(counted).alias("_size")), within, piece).drop("_size")
-    so_far = Window.partitionBy(*on).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    local = pinned.withColumn(name, F.count_if(counted).over(so_far))
-    return local.join(offsets, on).withColumn(name, F.col("_offset") + F.col(name)).drop("_offset")
-
-
 def batch_number(row_number: Column, batch_size: int) -> Column:
     """The batch, from 0, of a row that is numbered from 1."""
     if batch_size < 1:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
+import io
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tonemill.errors import DataError
-from tonemill.operators.numbering import number_by_position, pin_positions, running_count
+from tonemill.operators.numbering import number_by_position, pin_positions
 from tonemill.parallelism import batched_listing
-from tonemill.sources.storage import Storage, row_origin
+from tonemill.sources.storage import Storage, file_name
 from tonemill.sources.versioned import VersionedFolder
 
 # Quoting every value keeps outer white space, and keeps a record of one empty value from being a blank line.
@@ -28,68 +30,67 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-WHOLE_FILE_BYTES = 1 << 30
-
-_HEADER_BYTES = 64 << 10
-
-
-def _header(storage: Storage, path: str) -> tuple[list[str], bool]:
-    """A file's column names, and whether its records end in CR LF."""
-    line = storage.read(path, _HEADER_BYTES).decode("utf-8-sig", "ignore").partition("\n")[0]
-    return next(csv.reader([line])), line.endswith("\r")
-
-
-def _values_by_line(spark: SparkSession, paths: list[str], place: int, width: int) -> DataFrame:
-    """One column of files that are read in parallel as lines: a line starts a record if no quote is open before it."""
-    lines = pin_positions(spark.read.text(paths, lineSep="\n").select("value", *row_origin()))
-    unbalanced = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    lines = running_count(lines, unbalanced, ["split_start"], "flips", within=["file_name"])
-    outside = (F.col("flips") % 2 == 1) == unbalanced
-    lines = lines.where(~(outside & F.col("value").isin("", "\r")))
-    lines = running_count(lines, outside, ["split_start"], "record_no", within=["file_name"])
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split_start", "_position", "value")))["value"], "\n")
-    schema = ", ".join(f"c{n} string" for n in range(width))
-    parsed = F.from_csv(F.regexp_replace(joined, r"\r\z", ""), schema, {"escape": '"', "mode": "FAILFAST"})
-    records = lines.where(F.col("record_no") > 1).groupBy("record_no", "file_name").agg(parsed.alias("record"))
-    value = F.col(f"record.c{place}").alias("value")
-    in_order = records.orderBy("file_name", "record_no")
-    return in_order.select(value, "file_name", F.spark_partition_id().alias("split_start"))
+_RECORDS_PER_BATCH = 10_000
 
 
 def read_column(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The `value`s of one column of a CSV file, or of a folder of them. Empty values are null.
+    """The `value`s of one column of a CSV file, or of a folder of them, in their written order per `file_name`.
 
-    Rows are in their written order within each `file_name` and `split_start`. Spark's reader cannot divide a file
-    whose values may span lines, and changes the line ends inside values if records end in CR LF; so large files,
-    and those with such line ends, are put together from their lines instead.
+    Empty values are null, and so is a blank line of a one-column file. A file that cannot be read ends in a row that
+    has the `problem`. Spark's own reader skips blank lines and rewrites line ends inside values, which would shift or
+    change the records, so tasks use the standard library's parser. Each takes whole files, of up to 2 GiB.
     """
-    storage = Storage(spark)
-    files = {file: size for file, size in storage.data_files(path).items() if size}
-    names, crlf = _header(storage, next(iter(files))) if files else ([], False)
-    if name not in names:
+
+    def values(content: pa.Buffer) -> Iterator[str | None]:
+        csv.field_size_limit(2**31 - 1)
+        records = csv.reader(io.TextIOWrapper(pa.BufferReader(content), "utf-8-sig", newline=""), strict=True)
+        header = next(records, [])
+        if name not in header:
+            raise csv.Error(f"missing columns: {name}")
+        place = header.index(name)
+        for record in records:
+            if len(record) == len(header):
+                yield record[place] or None
+            elif record:
+                raise csv.Error(f"{len(record)} values instead of {len(header)} at line {records.line_num}")
+            elif len(header) == 1:
+                yield None
+
+    def batch_of(file: pa.Scalar, found: list[str | None], problem: str | None = None) -> pa.RecordBatch:
+        problems = pa.repeat(pa.scalar(problem, pa.string()), len(found))
+        columns = [pa.array(found, pa.string()), pa.repeat(file, len(found)), problems]
+        return pa.record_batch(columns, names=["value", "file_name", "problem"])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, file in zip(batch["content"], batch["file_name"]):
+                remaining = values(content.as_buffer())
+                try:
+                    while found := list(islice(remaining, _RECORDS_PER_BATCH)):
+                        yield batch_of(file, found)
+                except (csv.Error, UnicodeDecodeError) as error:
+                    yield batch_of(file, [None], f"{error} in {file} of {path}")
+
+    files = [file for file, size in Storage(spark).data_files(path).items() if size]
+    if not files:
         raise DataError(f"missing columns: {name} in {path}")
-    by_line = [file for file, size in files.items() if crlf or size > WHOLE_FILE_BYTES]
-    if any(_header(storage, file)[0] != names for file in by_line):
-        raise DataError(f"the files in {path} have different headers")
-    scans = [_values_by_line(spark, by_line, names.index(name), len(names))] if by_line else []
-    if whole := [file for file in files if file not in by_line]:
-        with batched_listing(spark):
-            records = spark.read.csv(whole, StructType([StructField(n, StringType()) for n in names]), **READ_OPTIONS)
-        scans.append(records.select(records[name].alias("value"), *row_origin()))
-    return reduce(DataFrame.unionByName, scans)
+    with batched_listing(spark):
+        contents = spark.read.format("binaryFile").load(files).select("content", file_name())
+    return contents.mapInArrow(parse, "value string, file_name string, problem string")
 
 
 def pair_columns(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
     """Put columns side by side by position, as `record_no` from 1. `sources` maps each column to its CSV input.
 
-    The files of a folder count in the order of their names. Fails if a column is missing or the counts differ.
+    The files of a folder count in the order of their names. Fails if a file is malformed, a column is missing or the
+    counts differ.
     """
     sides = (read_column(spark, path, name).withColumn("source", F.lit(name)) for name, path in sources.items())
     pinned = pin_positions(reduce(DataFrame.unionByName, sides))
-    counts = pinned.agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources)).first().asDict()
-    if len(set(counts.values())) > 1:
-        raise DataError(f"the record counts differ: {counts}")
-    numbered = number_by_position(pinned, ["file_name", "split_start"], "record_no", within=["source"])
+    problem, *counts = pinned.agg(F.min("problem"), *(F.count_if(F.col("source") == n) for n in sources)).first()
+    if problem or len(set(counts)) > 1:
+        raise DataError(problem or f"the record counts differ: {dict(zip(sources, counts))}")
+    numbered = number_by_position(pinned, ["file_name"], "record_no", within=["source"])
     columns = (numbered.where(F.col("source") == n).select("record_no", F.col("value").alias(n)) for n in sources)
     return reduce(lambda left, right: left.join(right, "record_no"), columns)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,11 @@ from tonemill.sources.versioned import VersionedFolder
 EXAMPLE_SCHEMA = "text string, sentiment string"
 
 _SET_FOLDERS = {"train": "train_dataset", "test": "test_dataset"}
+_PROBES_AT_ONCE = 16
 
 
 def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> DataFrame:
-    """A file or folder of JSON arrays or JSON lines. Missing, empty or unreadable content is an error."""
+    """A file or folder in which each file is a JSON array or JSON lines. Missing, empty or unreadable content is an error."""
     storage = Storage(spark)
     files = {name: size for name, size in storage.data_files(path).items() if size}
     if not files:
@@ -34,8 +37,8 @@ def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> Da
             raise DataError(f"{name} is not JSON")
         return first == "["
 
-    # An array among JSON lines fails by itself, so only a set that starts with an array has every file probed.
-    arrays = {name: files[name] for name in files if holds_array(name)} if holds_array(next(iter(files))) else {}
+    with ThreadPoolExecutor(_PROBES_AT_ONCE) as pool:
+        arrays = {name: files[name] for name in compress(files, pool.map(holds_array, files))}
     scans = []
     if lines := [name for name in files if name not in arrays]:
         with batched_listing(spark):
@@ -43,7 +46,7 @@ def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> Da
     if arrays:
         intact = F.assert_true(~F.col("damaged"), F.concat(F.lit(f"unreadable JSON in {path}: "), "file_name"))
         records = scan_json_arrays(spark, arrays, schema).where(intact.isNull())
-        scans.append(records.drop("file_name", "split_start", "damaged"))
+        scans.append(records.drop("file_name", "damaged"))
     return reduce(DataFrame.unionByName, scans)
 
 

@@ -1,73 +1,38 @@
-"""Files that each hold one JSON array of flat records.
+"""Files that each hold one JSON array of records.
 
-Spark's reader gives such a file to a single task, which holds all of its records in memory. Large files are
-therefore cut at the text that opens a record, such as `{"text"`, and read like any line-based file. That text cannot
-occur inside a string, where quotes are escaped.
+They are read by Spark's JSON reader, in parallel over files. One task holds a file's records in memory, so a writer
+should start a new file after a few hundred megabytes.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tonemill.functions.replies import STRICT_JSON
 from tonemill.parallelism import batched_listing
 from tonemill.runtime import local_rows
-from tonemill.sources.storage import Storage, row_origin
+from tonemill.sources.storage import file_name
 
-WHOLE_FILE_BYTES = 16 << 20
 
-_PROBE_BYTES = 64 << 10
-_RECORD_OPENING = re.compile(rb'\{\s*"\w+"')
-_OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": "_damage"}
-_PADDING = ", \t\r\n\N{BYTE ORDER MARK}"
+def load_json_arrays(reader: DataFrameReader | DataStreamReader, paths: str | list[str], schema: str) -> DataFrame:
+    """Each file's records in their written order, with `file_name` and `damaged`, as a table or a stream.
 
-
-def _scan_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    with batched_listing(spark):
-        records = spark.read.schema(f"{schema}, _damage string").options(multiLine=True, **_OPTIONS).json(paths)
-    return records.select("*", *row_origin()).withColumn("damaged", F.isnotnull("_damage")).drop("_damage")
-
-
-def _scan_split(spark: SparkSession, paths: list[str], schema: str, opening: str) -> DataFrame:
-    with batched_listing(spark):
-        pieces = spark.read.text(paths, lineSep=opening)
-    piece = F.btrim("value", F.lit(_PADDING))
-    lost = F.when(piece.startswith("["), "").otherwise(f"[{opening}")
-    records = F.from_json(F.concat(lost, piece, F.lit("]")), f"array<struct<{schema}>>", STRICT_JSON)
-    return (
-        pieces.select(*row_origin(), F.explode(F.coalesce(records, F.array(F.lit(None)))).alias("record"))
-        .withColumn("damaged", F.isnull("record"))
-        .select("record.*", "file_name", "split_start", "damaged")
-    )
+    A file that is cut off or malformed gives at least one damaged row, and its other rows are not to be trusted.
+    """
+    reader = reader.options(multiLine=True, columnNameOfCorruptRecord="_damage", **STRICT_JSON)
+    records = reader.load(paths, "json", f"{schema}, _damage string")
+    return records.select("*", file_name(), F.isnotnull("_damage").alias("damaged")).drop("_damage")
 
 
 def scan_json_arrays(spark: SparkSession, files: Mapping[str, int], schema: str) -> DataFrame:
-    """The records of the files, given by path and size, each split in its written order.
-
-    Besides the schema's fields, rows have `file_name`, `split_start` and `damaged`. A file that is empty, cut off
-    or malformed gives at least one damaged row, and its other rows are not to be trusted.
-    """
-    storage = Storage(spark)
-    whole, cut_off, by_opening = [], [], {}
-    for path, size in files.items():
-        if size <= WHOLE_FILE_BYTES:
-            (whole if size else cut_off).append(path)
-        elif not storage.read(path, _PROBE_BYTES, max(size - _PROBE_BYTES, 0)).rstrip().endswith(b"]"):
-            cut_off.append(path)
-        elif openings := Counter(_RECORD_OPENING.findall(storage.read(path, _PROBE_BYTES))):
-            by_opening.setdefault(openings.most_common(1)[0][0].decode(), []).append(path)
-        else:
-            whole.append(path)
-    scans = [_scan_split(spark, paths, schema, opening) for opening, paths in by_opening.items()]
-    if whole:
-        scans.append(_scan_whole(spark, whole, schema))
-    if cut_off or not scans:
-        markers = [{"file_name": path.rpartition("/")[2], "split_start": 0, "damaged": True} for path in cut_off]
-        scans.append(local_rows(spark, markers, f"{schema}, file_name string, split_start bigint, damaged boolean"))
-    return reduce(DataFrame.unionByName, scans)
+    """`load_json_arrays` for files given by path and size. An empty file, which Spark would skip, is damaged."""
+    empty = [{"file_name": path.rpartition("/")[2], "damaged": True} for path, size in files.items() if not size]
+    markers = local_rows(spark, empty, f"{schema}, file_name string, damaged boolean")
+    if len(empty) == len(files):
+        return markers
+    with batched_listing(spark):
+        return load_json_arrays(spark.read, [path for path in files if files[path]], schema).unionByName(markers)

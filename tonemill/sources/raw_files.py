@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.functions.times import parse_time
 from tonemill.operators.numbering import number_by_position, pin_positions
-from tonemill.runtime import local_rows
+from tonemill.runtime import collect_metadata, local_rows
 from tonemill.sources.json_arrays import scan_json_arrays
 from tonemill.sources.schemas import RAW_RECORD
 from tonemill.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in RAW_RECORD)
+RECORD_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in RAW_RECORD)
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,16 @@ class RawFiles:
         )
 
 
-def new_files(spark: SparkSession, folder: str, after: str | None = None) -> dict[str, int]:
-    """Paths and sizes of the .json files whose names come after `after` in code point order; all without it."""
+def new_files(spark: SparkSession, folder: str, after: str | None = None, also: Collection[str] = ()) -> dict[str, int]:
+    """Paths and sizes of the .json files named after `after` in code point order, or in `also`; by default all."""
     storage = Storage(spark)
     if not storage.exists(folder):
         raise DataError(f"{folder} does not exist")
-    files = storage.data_files(folder)
-    return {path: files[path] for path in files if path.endswith(".json") and path.rpartition("/")[2] > (after or "")}
+
+    def wanted(name: str) -> bool:
+        return name.endswith(".json") and (name > (after or "") or name in also)
+
+    return {path: size for path, size in storage.data_files(folder).items() if wanted(path.rpartition("/")[2])}
 
 
 def count_new_records(spark: SparkSession, folder: str, after: str | None = None) -> DataFrame:
@@ -60,15 +64,21 @@ def count_new_records(spark: SparkSession, folder: str, after: str | None = None
     return scanned.groupBy("file_name").agg(F.when(F.count_if("damaged") == 0, records).alias("records"))
 
 
-def read_raw_files(spark: SparkSession, folder: str, after: str | None = None) -> RawFiles:
-    """Read the new files. One that is broken is set aside whole, and reported, while the others are read."""
-    pinned = pin_positions(scan_json_arrays(spark, new_files(spark, folder, after), _SCHEMA))
-    unreadable = sorted(name for (name,) in pinned.where("damaged").select("file_name").distinct().collect())
+def sort_out(scanned: DataFrame) -> RawFiles:
+    """Number the records of scanned array files. A file that is broken is set aside whole, and reported."""
+    pinned = pin_positions(scanned)
+    broken = collect_metadata(pinned.where("damaged").select("file_name").distinct(), "unreadable files")
+    unreadable = sorted(name for (name,) in broken)
     if unreadable:
-        log.warning("skipping unreadable files in %s: %s", folder, ", ".join(unreadable))
-    intact = pinned.where(~F.col("file_name").isin(unreadable))
-    numbered = number_by_position(intact, ["split_start"], "record_no", within=["file_name"])
-    return RawFiles(numbered.drop("split_start", "damaged"), unreadable)
+        log.warning("skipping unreadable files: %s", ", ".join(unreadable))
+    names = local_rows(pinned.sparkSession, [row.asDict() for row in broken], "file_name string")
+    numbered = number_by_position(pinned.join(names, "file_name", "left_anti"), [], "record_no", within=["file_name"])
+    return RawFiles(numbered.drop("damaged"), unreadable)
+
+
+def read_raw_files(spark: SparkSession, folder: str, after: str | None = None, also: Collection[str] = ()) -> RawFiles:
+    """Read the `new_files`, setting the broken ones aside."""
+    return sort_out(scan_json_arrays(spark, new_files(spark, folder, after, also), RECORD_SCHEMA))
 
 
 def read_column_map(spark: SparkSession, path: str) -> dict[str, str]:

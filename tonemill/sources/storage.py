@@ -53,12 +53,10 @@ class Storage:
             return {path: self.size(path)} if self.exists(path) else {}
         return {f"{path.rstrip('/')}/{name}": size for name, size in self.listing(path).items() if name[0] not in "._"}
 
-    def read(self, path: str, limit: int | None = None, start: int = 0) -> bytes:
+    def read(self, path: str, limit: int | None = None) -> bytes:
         """A small file, or up to `limit` bytes of any."""
         files, location = self._open(path)
         with closing(files.open(location)) as stream:
-            if start:
-                stream.seek(start)
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
     def create(self, path: str, content: bytes) -> bool:
@@ -70,7 +68,6 @@ class Storage:
         return not files.exists(location) and files.rename(draft, location)
 
 
-def row_origin() -> list[Column]:
-    """The `file_name` of a scanned row, as the file system spells it, and the `split_start` of its part of the file."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start")]
+def file_name() -> Column:
+    """The name of a scanned row's file, as the file system spells it."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
