@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -37,7 +37,8 @@ def test_an_upsert_rewrites_only_the_days_that_hold_its_keys(spark, table):
     assert rows(table.read(), "id", "value") == [(1, "a"), (2, "moved"), (3, None), (4, "d"), (9, "new")]
     assert days_kept_as_they_were(table, before) == ["2024-01-01", "2024-01-03"]
     assert rows(earlier_reader) == RECORDS
-    assert [path[-10:] for path in table.folder.obsolete_folders()] == ["2024-01-02"]
+    assert [path[-10:] for path in table.folder.obsolete_folders(timedelta(0))] == ["2024-01-02"]
+    assert table.folder.obsolete_folders() == []
 
 
 def test_a_stop_before_the_commit_changes_nothing(spark, table):
@@ -91,13 +92,18 @@ def test_keys_are_not_given_out_again_after_a_delete(spark, table):
     assert rows(table.insert(new, NOW), "id")[0] > (2**50,)
 
 
-def test_overlapping_writers_conflict_only_over_the_same_segments_or_notes(table):
+def test_an_insert_by_many_tasks_uses_up_few_keys(spark, folder):
+    table = Table(spark, folder, TableSpec(SPEC.fields, SPEC.key))
+    keys = rows(table.insert(spark.range(0, 400, 1, 20).selectExpr("'x' AS value"), NOW), "id")
+    assert keys == [(key,) for key in range(1, 401)]
+
+
+def test_a_second_writer_fails_and_publishes_nothing(table):
     base, folder = table.snapshot(), table.folder
-    folder.commit(base, drop=base.segments[:1], notes={"bookmark": 1})
-    assert folder.commit(base, drop=base.segments[1:2]).segments == base.segments[2:]
-    for change in ({"drop": base.segments[:1]}, {"notes": {"bookmark": 2}}, {"exclusive": True}):
-        with pytest.raises(CommitConflict):
-            folder.commit(base, **change)
+    first = folder.commit(base, drop=base.segments[:1], notes={"bookmark": 1})
+    with pytest.raises(CommitConflict):
+        folder.commit(base, drop=base.segments[1:2])
+    assert (folder.snapshot(), folder.snapshot(base.version)) == (first, base)
 
 
 def test_the_latest_of_many_versions_is_found(spark, folder):

@@ -82,6 +82,15 @@ def test_a_restart_between_the_two_writes_completes_the_marks(spark, folder):
     assert marks == [(1, True, NOW, later), (2, True, NOW, later), (3, False, None, day(30))]
 
 
+def test_marking_a_straggler_leaves_the_moved_rows_of_its_day_alone(spark, folder):
+    warehouse = make_warehouse(spark, folder, [post(1, moved=True), post(2)], [product_row(1)])
+    before = warehouse.staging.snapshot().segments
+    assert scoring.daily_scoring(warehouse, make_registry(spark, folder), "m", NOW) == 1
+    rewritten = [segment for segment in warehouse.staging.snapshot().segments if segment not in before]
+    assert rows(warehouse.staging.read(rewritten), "tweet_id", "moved_to_product") == [(2, True)]
+    assert warehouse.staging.read_open().inputFiles() == []
+
+
 def test_rescoring_survives_a_stop_and_keeps_stored_fields(spark, folder):
     staging = [post(1, "bad"), post(2, "good"), post(3, "good", day(2))]
     product = [product_row(1, topic="Kept", created_at=day(3)), product_row(3)]

@@ -272,10 +272,10 @@ def run_current(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
-@command("obsolete", VERSIONED)
+@command("obsolete", VERSIONED, optional("--grace-hours", "the longest that any job or reader runs", 24.0))
 def run_obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that the current version no longer uses. Run it while no job is writing."""
-    for folder in VersionedFolder(spark, args.table).obsolete_folders():
+    """Print the folders that nothing has used for the grace period, for a clean-up job to remove."""
+    for folder in VersionedFolder(spark, args.table).obsolete_folders(timedelta(hours=args.grace_hours)):
         print(folder)
 
 

@@ -170,6 +170,6 @@ class Run:
             rows = [{"event_id": n, "event_at": self.now, **event} for n, event in enumerate(self._events, first_id)]
             staged = events.stage(local_rows(events.spark, rows, events.spec.ddl()).coalesce(1))
         runs = {**self._base.notes.get(_RUNS, {}), self.record.run_id: path}
-        events.folder.commit(self._base, add=staged, notes={_RUNS: runs}, exclusive=True)
+        events.folder.commit(self._base, add=staged, notes={_RUNS: runs})
         log.info("finished %s", document)
         return self.record

@@ -10,7 +10,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from tonemill.operators import moves
 from tonemill.operators.scoring import Model, classify
 from tonemill.plans.registry import Registry
 from tonemill.plans.warehouse import Warehouse, propagate_to_staging
+from tonemill.runtime import materialize
 from tonemill.sources.versioned import Segment
 
 log = logging.getLogger(__name__)
@@ -59,20 +59,32 @@ def _check_one_each(post_ids: DataFrame, scored: DataFrame) -> int:
     return posts
 
 
-def score_unscored(warehouse: Warehouse, model: Model | None, now: datetime) -> int:
-    """Add a product row for each staging post that has none, and return how many. Without a model, none is added."""
+def score_unscored(warehouse: Warehouse, model: Model | None, now: datetime, unmoved_only: bool = False) -> int:
+    """Add a product row for each staging post that has none, and return how many. Without a model, none is added.
+
+    With `unmoved_only` the flags are trusted, and the work is in proportion to the new posts instead of the tables.
+    """
     complete_marks(warehouse, now)
     if model is None:
         log.warning("there is no model to score with")
         return 0
-    product = warehouse.product
+    staging, product = warehouse.staging, warehouse.product
     base = product.snapshot()
-    unscored = partial(moves.unscored, product=product.read(base.segments))
-    posts = warehouse.staging.read_found(unscored) if base.segments else warehouse.staging.read()
+    posts = ids = staging.read_open() if unmoved_only else staging.read()
+    if base.segments:
+        scored = product.read(base.segments)
+        if unmoved_only:
+            scored = scored.where(F.col("staging_tweet_id") >= posts.agg(F.min("tweet_id")).first()[0])
+        ids = materialize(moves.unscored(posts.select("tweet_id"), scored), "unscored")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows.join(ids, "tweet_id", "left_semi")
+
+        posts = wanted(posts) if unmoved_only else staging.read_found(wanted)
     staged = product.stage(product_rows(posts, model), now)
-    count = _check_one_each(posts, product.read(staged))
+    count = _check_one_each(ids, product.read(staged))
     if count:
-        product.folder.commit(base, add=staged, notes=_awaiting_marks(staged), exclusive=True)
+        product.folder.commit(base, add=staged, notes=_awaiting_marks(staged))
         complete_marks(warehouse, now)
     log.info("scored %d posts", count)
     return count

@@ -109,7 +109,7 @@ class CsvExport:
             for name, rows in outputs.items()
             for segment in self.folder.stage(rows, "csv", **WRITE_OPTIONS)
         ]
-        self.folder.commit(base, add=staged, drop=base.segments, exclusive=True)
+        self.folder.commit(base, add=staged, drop=base.segments)
 
     def paths(self) -> dict[str, str]:
         """Where the files of each output are now."""

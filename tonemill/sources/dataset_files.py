@@ -70,7 +70,7 @@ class PublishedSets:
         staged = self.folder.stage(records, "json", F.col("part"), ignoreNullFields=False)
         if {segment.partition for segment in staged} != set(_SET_FOLDERS.values()):
             raise DataError("refusing to publish anything but a non-empty train set and a non-empty test set")
-        self.folder.commit(base, add=staged, drop=base.segments, notes=notes, exclusive=True)
+        self.folder.commit(base, add=staged, drop=base.segments, notes=notes)
 
     def paths(self) -> dict[str, str]:
         """Where the files of the 'train' and the 'test' set are now."""

@@ -56,7 +56,7 @@ class RawLake:
         if landed:
             hours = {segment.partition for segment in landed}
             replaced = [segment for segment in base.segments if segment.partition in hours]
-            self.folder.commit(base, add=landed, drop=replaced, exclusive=True)
+            self.folder.commit(base, add=landed, drop=replaced)
 
     def add_unique(self, posts: DataFrame) -> None:
         """Publish posts, one per run and text, next to those that their hours hold already, and none of them twice."""

@@ -27,6 +27,7 @@ class TableSpec:
     """A table's columns and key. Files are kept apart by the date of `day_column`.
 
     With `key_fixes_day`, rows of equal key have the same date, so a key need only be sought in its own day.
+    Rows whose `done_column` is false lie apart from the others, so that finishing them rewrites nothing else.
     `lineage` fields say where a row came from. They are stored with it but read only on request.
     """
 
@@ -34,6 +35,7 @@ class TableSpec:
     key: tuple[str, ...]
     day_column: str | None = None
     key_fixes_day: bool = False
+    done_column: str | None = None
     lineage: tuple[Field, ...] = ()
 
     @property
@@ -80,6 +82,7 @@ STAGING = TableSpec(
     ),
     key=("tweet_id",),
     day_column="created_at",
+    done_column="moved_to_product",
     lineage=fields(seq="bigint", run_at="timestamp_ntz"),
 )
 

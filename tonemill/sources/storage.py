@@ -38,6 +38,11 @@ class Storage:
         files, location = self._open(path)
         return files.getContentSummary(location).getLength() if files.exists(location) else 0
 
+    def modified(self, path: str) -> float:
+        """When a file or folder last changed, in seconds since 1970."""
+        files, location = self._open(path)
+        return files.getFileStatus(location).getModificationTime() / 1000
+
     def make_folder(self, path: str) -> None:
         files, location = self._open(path)
         files.mkdirs(location)

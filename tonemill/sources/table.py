@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
+from tonemill.functions.text import bind
 from tonemill.functions.times import as_utc, time_literal
 from tonemill.parallelism import batched_listing
 from tonemill.runtime import local_rows
@@ -22,6 +21,7 @@ Transform = Callable[[DataFrame], DataFrame]
 SEGMENTS_PER_DAY = 16
 
 _HIGHEST_KEY = "highest_key"
+_OPEN = "-open"
 
 
 def with_defaults(rows: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:
@@ -45,6 +45,16 @@ def _is_before(column: str, day: date) -> Column:
     return F.col(column) < time_literal(datetime(day.year, day.month, day.day))
 
 
+def _unique_number() -> Column:
+    """A different number for every row of every task, below the square of the most tasks or rows in one."""
+    task = F.spark_partition_id().cast("bigint")
+
+    def paired(row: Column) -> Column:
+        return F.when(row < task, task * task + row).otherwise(row * row + row + task)
+
+    return bind(F.monotonically_increasing_id() % 2**33, paired)
+
+
 class Table:
     """A table in a versioned folder. Readers see it as it was before a change or after it, never in between."""
 
@@ -83,6 +93,11 @@ class Table:
         expired, mixed = self._by_age(self.snapshot(), column, day)
         return self.read([*expired, *mixed]).where(_is_before(column, day))
 
+    def read_open(self) -> DataFrame:
+        """The rows that are not done. The files of the others are not opened."""
+        segments = [s for s in self.snapshot().segments if s.partition is None or s.partition.endswith(_OPEN)]
+        return self.read(segments).where(~F.col(self.spec.done_column))
+
     def read_found(self, find: Transform) -> DataFrame:
         """The rows that `find` keeps. A first pass over the few columns that it needs rules out most segments."""
         return find(self.read(self._holding(self.snapshot().segments, find)))
@@ -94,6 +109,8 @@ class Table:
         if self.spec.day_column:
             day = F.least(F.col(self.spec.day_column).cast("date"), F.lit(date.max.isoformat()).cast("date"))
             rows = rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
+            if self.spec.done_column:
+                day = F.concat(day.cast("string"), F.when(F.col(self.spec.done_column), "").otherwise(_OPEN))
         if new_key is not None:
             rows = rows.withColumn(self.spec.key[0], new_key)
         return self.folder.stage(rows, "parquet", day)
@@ -102,21 +119,22 @@ class Table:
         """Replace all rows."""
         base = self.snapshot()
         staged = self.stage(rows)
-        self.folder.commit(base, add=staged, drop=base.segments, notes=self._key_note(base, staged), exclusive=True)
+        self.folder.commit(base, add=staged, drop=base.segments, notes=self._key_note(base, staged))
 
     def insert(
         self, rows: DataFrame, now: datetime, base: Snapshot | None = None, notes: Mapping | None = None
     ) -> DataFrame:
         """Append rows under new keys, above all that the table has given out, and return them as written.
 
-        Keys have gaps. Each writing task numbers its own rows within a range of its own, after the last shuffle,
-        and only one attempt of a task is kept; so keys are unique whichever tasks are retried.
+        Keys have gaps. Each writing task numbers its own rows, after the last shuffle, and only one attempt of a task
+        is kept; so keys are unique whichever tasks are retried. Inserts of up to 100,000 tasks with as many rows each
+        leave room for 900 million of them.
         """
         base = base or self.snapshot()
         (key,) = self.spec.key
         highest = base.notes.get(_HIGHEST_KEY) or self.highest_key(base.segments)
         keyless = rows.withColumn(key, F.lit(None))
-        added = self.stage(keyless, now, new_key=F.monotonically_increasing_id() + (highest + 1))
+        added = self.stage(keyless, now, new_key=_unique_number() + (highest + 1))
         self.folder.commit(base, add=added, notes={**(notes or {}), _HIGHEST_KEY: self.highest_key(added, highest)})
         return self.read(added, lineage=True)
 
@@ -150,7 +168,7 @@ class Table:
         touched = self._holding(candidates, replaced)
         rest = self._restage(touched, lambda rows: rows.join(keys, on, "left_anti"))
         notes = {**(notes or {}), **self._key_note(base, staged)}
-        self.folder.commit(base, add=[*rest, *staged], drop=touched, notes=notes, exclusive=True)
+        self.folder.commit(base, add=[*rest, *staged], drop=touched, notes=notes)
 
     def rewrite(self, find: Transform, change: Transform) -> None:
         """Pass the segments in which `find` keeps any row through `change`."""
@@ -189,21 +207,12 @@ class Table:
         if expired or touched:
             self.folder.commit(base, add=self._restage(touched, survivors), drop=[*expired, *touched])
 
-    def compact(self, max_segments: int = SEGMENTS_PER_DAY, fold: Transform = lambda rows: rows) -> None:
-        """Where a day has more than `max_segments` segments of one level, rewrite them as one, through `fold`.
-
-        That one is a level higher, so a row is rewritten only a few times however often its day grows.
-        """
+    def compact(self, max_segments: int = SEGMENTS_PER_DAY) -> None:
+        """Rewrite each day that has more than `max_segments` segments as one."""
         base = self.snapshot()
-        counts = Counter((segment.partition, segment.level) for segment in base.segments)
-        crowded = [segment for segment in base.segments if counts[segment.partition, segment.level] > max_segments]
-        merged = [
-            replace(segment, level=level + 1)
-            for level in {segment.level for segment in crowded}
-            for segment in self._restage([s for s in crowded if s.level == level], fold)
-        ]
+        crowded = [segment for day in base.partitions().values() if len(day) > max_segments for segment in day]
         if crowded:
-            self.folder.commit(base, add=merged, drop=crowded)
+            self.folder.commit(base, add=self._restage(crowded, lambda rows: rows), drop=crowded)
 
     def _by_age(self, base: Snapshot, column: str, day: date) -> tuple[set[Segment], list[Segment]]:
         """The segments that lie wholly before `day`, and those whose rows have to be looked at to tell."""

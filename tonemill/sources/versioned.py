@@ -2,15 +2,18 @@
 
 Spark writes into a new folder under `data/`, where no reader looks. One small file under `commits/` then names the
 folders that make up the next version. A stop at any point leaves the previous version whole, and a change to a few
-folders never touches the others. Nothing is deleted: `obsolete_folders` tells a clean-up policy what may go.
+folders never touches the others. There is one writer at a time; a second one fails and publishes nothing. Nothing is
+deleted: `obsolete_folders` tells a clean-up policy what may go.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +22,18 @@ from tonemill.errors import CommitConflict, DataError
 from tonemill.parallelism import even_tasks
 from tonemill.sources.storage import Storage
 
+GRACE_PERIOD = timedelta(hours=24)
+
 _PART = "part"
 
 
 @dataclass(frozen=True)
 class Segment:
-    """The files that one write made for one partition, or existing files that were adopted where they lie.
-
-    `level` counts the compactions that its rows have been through.
-    """
+    """The files that one write made for one partition, or existing files that were adopted where they lie."""
 
     path: str
     partition: str | None = None
     adopted: bool = False
-    level: int = 0
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,9 @@ class VersionedFolder:
                 step //= 2
         return version
 
-    def snapshot(self) -> Snapshot:
-        """The latest version; version 0, which is empty, before the first commit."""
-        version = self._latest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A version, by default the latest. Version 0, before the first commit, is empty."""
+        version = self._latest_version() if version is None else version
         if not version:
             return Snapshot()
         content = json.loads(self.storage.read(self._commit_path(version)))
@@ -102,48 +103,36 @@ class VersionedFolder:
         return [Segment(f"{folder}/{name}", name.removeprefix(f"{_PART}=")) for name in names]
 
     def commit(
-        self,
-        base: Snapshot,
-        add: Sequence[Segment] = (),
-        drop: Iterable[Segment] = (),
-        notes: Mapping | None = None,
-        exclusive: bool = False,
+        self, base: Snapshot, add: Sequence[Segment] = (), drop: Iterable[Segment] = (), notes: Mapping | None = None
     ) -> Snapshot:
-        """Publish a change that was worked out from `base`.
-
-        Commits by others since then are kept, so an hourly append and a long update can overlap. They conflict if
-        they dropped the same segment or changed the same note, or in any case if this change is `exclusive`.
-        """
-        dropped, notes = set(drop), dict(notes or {})
-        while True:
-            latest = self.snapshot()
-            if (
-                (exclusive and latest.version != base.version)
-                or not dropped.issubset(latest.segments)
-                or any(latest.notes.get(name) != base.notes.get(name) for name in notes)
-            ):
-                raise CommitConflict(f"{self.root} changed after version {base.version}")
-            kept = (segment for segment in latest.segments if segment not in dropped)
-            changed = Snapshot(latest.version + 1, (*kept, *add), {**latest.notes, **notes})
-            path = self._commit_path(changed.version)
-            if self.storage.create(path, json.dumps(asdict(changed)).encode()):
-                return changed
-            if not self.storage.exists(path):
-                raise OSError(f"cannot write {path}")
+        """Publish the version after `base`. Fails if another writer has done so in the meantime."""
+        dropped = set(drop)
+        kept = (segment for segment in base.segments if segment not in dropped)
+        changed = Snapshot(base.version + 1, (*kept, *add), {**base.notes, **(notes or {})})
+        if not self.storage.create(self._commit_path(changed.version), json.dumps(asdict(changed)).encode()):
+            raise CommitConflict(f"{self.root} changed after version {base.version}")
+        return changed
 
     def adopt(self, path: str) -> None:
         """Make existing files, where they lie, the first version."""
         if not self.storage.exists(path):
             raise DataError(f"{path} does not exist")
-        self.commit(Snapshot(), add=[Segment(self.storage.qualified(path), adopted=True)], exclusive=True)
+        self.commit(Snapshot(), add=[Segment(self.storage.qualified(path), adopted=True)])
+
+    def obsolete_folders(self, grace: timedelta = GRACE_PERIOD) -> list[str]:
+        """Folders written here that have been neither written nor part of any version for the grace period.
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders written here that the latest version does not use. Those of a running job are among them."""
+        They are safe to remove while jobs run, as long as no job takes longer than that. Adopted files never appear.
+        """
         if not self.storage.exists(f"{self.root}/data"):
             return []
-        live = {segment.path for segment in self.snapshot().segments}
-        written = []
-        for write in self.storage.listing(f"{self.root}/data"):
-            names = self.storage.listing(f"{self.root}/data/{write}")
-            written += [f"data/{write}/{name}" for name in names if name.startswith(f"{_PART}=")] or [f"data/{write}"]
+        cutoff, live, written = time.time() - grace.total_seconds(), set(), []
+        for version in range(self._latest_version(), 0, -1):
+            live.update(segment.path for segment in self.snapshot(version).segments)
+            if self.storage.modified(self._commit_path(version)) <= cutoff:
+                break
+        for write in (f"data/{name}" for name in self.storage.listing(f"{self.root}/data")):
+            if self.storage.modified(f"{self.root}/{write}") <= cutoff:
+                names = self.storage.listing(f"{self.root}/{write}")
+                written += [f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")] or [write]
         return [f"{self.root}/{path}" for path in written if path not in live]

@@ -5,23 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.sources.schemas import TableSpec, fields
+from tonemill.sources.schemas import TableSpec
 from tonemill.sources.table import SEGMENTS_PER_DAY, Table
 from tonemill.streaming.runner import StreamOptions, start
 
 
 class LiveTable:
-    """One current row per key, where writing costs only as much as the batch.
-
-    Each batch appends the rows that it changed, and readers take the newest of each key; so a batch that is
-    written twice does no harm. A day's batches are folded together as they pile up. A key's day must not change.
-    """
+    """One current row per key. A batch is an upsert, so writing it twice does no harm. A key's day must not change."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batches_per_day: int = SEGMENTS_PER_DAY):
-        self.table = Table(spark, root, replace(spec, lineage=fields(revision="bigint")))
+        self.table = Table(spark, root, replace(spec, key_fixes_day=True))
         self._batches_per_day = batches_per_day
 
     def follow(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
@@ -30,20 +25,8 @@ class LiveTable:
 
     def apply(self, changed: DataFrame) -> None:
         """Publish the new state of some keys."""
-        base = self.table.snapshot()
-        staged = self.table.stage(changed.withColumn("revision", F.lit(base.version)))
-        self.table.folder.commit(base, add=staged, exclusive=True)
-        self.table.compact(self._batches_per_day, self._newest)
+        self.table.upsert(changed)
+        self.table.compact(self._batches_per_day)
 
     def read(self) -> DataFrame:
-        """The current rows. Days that lie in one piece need no shuffle."""
-        days = self.table.snapshot().partitions().values()
-        rows = self.table.read(segments[0] for segments in days if len(segments) == 1)
-        if revised := [segment for segments in days if len(segments) > 1 for segment in segments]:
-            rows = rows.unionByName(self._newest(self.table.read(revised, lineage=True)).drop("revision"))
-        return rows
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        key = self.table.spec.key
-        values = F.struct(*(name for name in rows.columns if name not in key))
-        return rows.groupBy(*key).agg(F.max_by(values, "revision").alias("_row")).select(*key, "_row.*")
+        return self.table.read()
