@@ -14,13 +14,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.plans.registry import Registry
 from tonemill.plans.warehouse import Warehouse
 from tonemill.queries.inputs import TABLES
 from tonemill.runtime import local_rows
+from tonemill.session import preferring
 from tonemill.sources.schemas import MODEL_WEIGHTS, REGISTRY_EVENTS, TableSpec
 from tonemill.sources.versioned import VersionedFolder
 
@@ -94,6 +95,20 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the physical plan, unabridged, of every write within the block."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, table: DataFrame) -> None:
+        with preferring(table.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+            plans.append(physical_plan(table))
+        start(writer, table)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -1,10 +1,22 @@
 import json
+import re
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOW, day, frame, hit, make_registry, make_warehouse, rows, stopped_at_commit
+from tests.support import (
+    NOW,
+    day,
+    frame,
+    hit,
+    make_registry,
+    make_warehouse,
+    rows,
+    stopped_at_commit,
+    write_parquet,
+    written_plans,
+)
 from tonemill.errors import DataError
 from tonemill.operators.constraints import RAW_TO_STAGING, check_table, map_columns
 from tonemill.operators.dashboard import COUNTS
@@ -70,6 +82,19 @@ def test_only_the_named_hours_are_loaded_and_empty_ones_are_refused(spark, wareh
         run([day(21)])
 
 
+def test_hourly_jobs_push_their_hours_into_the_scan(spark, warehouse, lake, folder):
+    hits = spark.read.parquet(write_parquet(f"{folder}/hits.parquet", RAW_POSTS, HITS))
+    feed = spark.read.parquet(write_parquet(f"{folder}/feed.parquet", FEED_POSTS, [(1, day(20, 18, 5), "x #a")]))
+    hours = [day(20, 19, 30), day(20, 18)]
+    with written_plans() as plans:
+        ingest.hourly_ingest(warehouse, lake, hits, RULES, NOW, hours)
+        crawl.hourly_crawl(lake, feed, frame(spark, TOPIC_TAGS, [("A", 1, ["#a"])]), NOW, hours)
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", " ".join(plans)))
+    for column in ("run_at", "created_at"):
+        assert f"GreaterThanOrEqual({column},2024-01-20T18:00), LessThan({column},2024-01-20T20:00)" in pushed
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|_salt", " ".join(plans))
+
+
 def test_the_column_map_is_configurable_and_checked(spark, folder):
     swapped = {"text": "content", "topic": "topic", "date_created": "crawl_at", "date_scrape": "created_at"}
     Path(folder, "map.json").write_text(json.dumps(swapped))
@@ -90,6 +115,16 @@ def test_one_bad_record_rolls_back_only_its_own_run(spark, warehouse):
     check_table(warehouse.staging.read(), STAGING)
 
 
+def test_a_run_that_comes_again_with_other_records_is_refused(spark, warehouse):
+    def deliver(*hits):
+        report = ingest.insert_runs(warehouse.staging, frame(spark, RAW_POSTS, hits), RAW_TO_STAGING, NOW)
+        return rows(report, "records", "status", "inserted_rows")
+
+    assert deliver(hit(1, "a"), hit(9, "z", day(21))) == [(1, "committed", 1)] * 2
+    assert deliver(hit(1, "a"), hit(2, "b"), hit(9, "y", day(21))) == [(1, "refused", 1), (2, "refused", 1)]
+    assert deliver() == []
+
+
 def test_new_array_files_load_once_and_an_unfinished_one_is_tried_again(warehouse, tmp_path):
     def write(name, text, cut=None):
         record = dict(zip(RAW_POSTS.columns[2:], hit(0, text)[2:]))
@@ -98,11 +133,12 @@ def test_new_array_files_load_once_and_an_unfinished_one_is_tried_again(warehous
     load = partial(ingest.load_new_files, warehouse, str(tmp_path), RULES, NOW)
     write("raw_1.json", "one")
     write("raw_2.json", "two", cut=30)
-    assert rows(load(), "content") == [("one",)]
+    write("raw_3.json", "three")
+    assert rows(load(), "content") == [("one",), ("three",)]
     write("raw_2.json", "two")
     assert rows(load(), "content") == [("two",)]
     assert rows(load()) == []
-    assert rows(warehouse.rejects.read(), "text") == [("one",), ("two",)]
+    assert rows(warehouse.rejects.read(), "text") == [("one",), ("three",), ("two",)]
 
 
 def test_a_crawl_reports_and_a_rerun_lands_nothing_twice(spark, warehouse, lake):

@@ -207,10 +207,10 @@ def run_load_files(spark: SparkSession, args: Namespace) -> None:
 
 @command("insert-runs", WAREHOUSE, HITS, COLUMN_MAP)
 def run_insert(spark: SparkSession, args: Namespace) -> int:
-    """Insert each run's hits unchanged, or none of them; exits with 1 if a run was rolled back."""
+    """Insert each run's hits unchanged, or none of them; exits with 1 if a run was rolled back or refused."""
     staging = _warehouse(spark, args).staging
     report = ingest.insert_runs(staging, spark.read.parquet(args.hits), _column_map(spark, args), args.now)
-    failed = report.where(F.col("status") == "rolled_back")
+    failed = report.where(F.col("status") != "committed")
     failed.orderBy("run_at").show()
     return int(not failed.isEmpty())
 

@@ -49,10 +49,15 @@ def broken_rules(column_map: ColumnMap = RAW_TO_STAGING, spec: TableSpec = STAGI
     return F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules(column_map, spec).items()))
 
 
+def mapped_values(column_map: ColumnMap = RAW_TO_STAGING, spec: TableSpec = STAGING) -> list[Column]:
+    """The mapped fields under the table's names and types."""
+    return [_typed(source, field).alias(field.name) for source, field in _targets(column_map, spec).items()]
+
+
 def map_columns(records: DataFrame, column_map: ColumnMap = RAW_TO_STAGING, spec: TableSpec = STAGING) -> DataFrame:
     """Keep only the mapped fields and the table's lineage, under the table's names and types."""
     require_columns(records, *column_map)
-    mapped = [_typed(source, field).alias(field.name) for source, field in _targets(column_map, spec).items()]
+    mapped = mapped_values(column_map, spec)
     return records.select(*mapped, *(field.name for field in spec.lineage if field.name in records.columns))
 
 

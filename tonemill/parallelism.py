@@ -33,11 +33,6 @@ def _small_input_bytes(rows: DataFrame) -> int | None:
     return size if size < TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism else None
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the plan is known to read less than TASK_BYTES per core."""
-    return _small_input_bytes(rows) is not None
-
-
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores, by `keys` if given. A scan cannot, for it never divides a row group."""
     size = _small_input_bytes(rows) or 0

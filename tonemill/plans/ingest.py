@@ -3,33 +3,37 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.cleaning import clean_standard
 from tonemill.functions.text import digest
-from tonemill.functions.times import as_utc, hour_start, time_literal
+from tonemill.functions.times import as_utc, time_literal
 from tonemill.operators.cleaning import with_content
-from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap, broken_rules, map_columns
+from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap, broken_rules, map_columns, mapped_values
 from tonemill.operators.dedupe import first_per_text
 from tonemill.operators.joins import lookup_join
+from tonemill.operators.rows import literal
 from tonemill.plans.warehouse import Warehouse
 from tonemill.runtime import cached, materialize
 from tonemill.sources.lake import SAME_POST, RawLake
 from tonemill.sources.raw_files import read_raw_files
 from tonemill.sources.schemas import require_columns
 from tonemill.sources.table import Table
-from tonemill.sources.versioned import Segment, Snapshot
+from tonemill.sources.versioned import Snapshot
 
 log = logging.getLogger(__name__)
 
-_LOADED = "loaded_from_lake"
+_LAKE_VERSION = "lake_version"
 _LAST_FILE = "last_file"
+_SET_ASIDE = "set_aside"
 
 
 @dataclass(frozen=True)
@@ -79,43 +83,46 @@ def load_records(
 def load_from_lake(warehouse: Warehouse, lake: RawLake, rules: LoadRules, now: datetime) -> DataFrame:
     """Load the lake's files that staging has not seen, and return the new rows.
 
-    The list of loaded files is committed with the rows. If an hour was published again since, only the posts that
-    its loaded files lack are taken.
+    The lake's version is committed with the rows. If an hour was published again since, only the posts that its
+    loaded files lack are taken.
     """
-    base = warehouse.staging.snapshot()
-    loaded: dict[str, str] = base.notes.get(_LOADED, {})
-    published = lake.snapshot().segments
-    fresh = [segment for segment in published if segment.path not in loaded]
+    base, published = warehouse.staging.snapshot(), lake.snapshot()
+    bookmark = f"{_LAKE_VERSION} {lake.folder.storage.qualified(lake.folder.root)}"
+    loaded = set(lake.folder.snapshot(base.notes.get(bookmark, 0)).segments)
+    fresh = [segment for segment in published.segments if segment not in loaded]
     if not fresh:
         return warehouse.staging.read([], lineage=True)
     hours = {segment.partition for segment in fresh}
     records = lake.read(fresh).drop("hour_key")
-    if earlier := [Segment(path, hour) for path, hour in loaded.items() if hour in hours]:
+    if earlier := [segment for segment in loaded if segment.partition in hours]:
         records = records.join(lake.read(earlier), SAME_POST, "left_anti")
     log.info("loading %d hours, %s to %s", len(hours), min(hours), max(hours))
-    ledger = {segment.path: segment.partition for segment in published}
-    return load_records(warehouse, records, rules, now, base, {_LOADED: ledger})
+    return load_records(warehouse, records, rules, now, base, {bookmark: published.version})
 
 
 def load_new_files(warehouse: Warehouse, folder: str, rules: LoadRules, now: datetime) -> DataFrame:
     """Load the array files in a crawler's folder that are named after the last loaded one. Returns the new rows.
 
-    The last name is committed with the rows. An unreadable file is tried again as long as no later one has loaded,
-    since it may still be being written.
+    The last name is committed with the rows, and so are those of the unreadable files. These may still be being
+    written, so every run tries them again, even after later files have overtaken them.
     """
     base = warehouse.staging.snapshot()
-    bookmark = f"{_LAST_FILE} {warehouse.staging.folder.storage.qualified(folder)}"
-    records = read_raw_files(warehouse.spark, folder, after=base.notes.get(bookmark)).records
-    (last,) = records.agg(F.max("file_name")).first()
+    location = warehouse.staging.folder.storage.qualified(folder)
+    bookmark, set_aside = f"{_LAST_FILE} {location}", f"{_SET_ASIDE} {location}"
+    found = read_raw_files(warehouse.spark, folder, base.notes.get(bookmark), set(base.notes.get(set_aside, ())))
+    (last,) = found.records.agg(F.max("file_name")).first()
     if last is None:
         return warehouse.staging.read([], lineage=True)
-    return load_records(warehouse, records, rules, now, base, {bookmark: last})
+    notes = {bookmark: max(last, base.notes.get(bookmark, "")), set_aside: found.unreadable}
+    return load_records(warehouse, found.records, rules, now, base, notes)
 
 
 def of_hours(rows: DataFrame, column: str, hours: Sequence[datetime]) -> DataFrame:
-    """The rows whose `column` lies in one of the clock hours; all rows if none are given."""
-    starts = [as_utc(hour).replace(minute=0, second=0, microsecond=0) for hour in hours]
-    return rows.where(hour_start(F.col(column)).isin([time_literal(start) for start in starts])) if starts else rows
+    """The rows whose `column` lies in one of the clock hours, as ranges that a scan can skip by; by default all."""
+    starts = {as_utc(hour).replace(minute=0, second=0, microsecond=0) for hour in hours}
+    edges = [time_literal(edge) for edge in sorted(starts ^ {start + timedelta(hours=1) for start in starts})]
+    ranges = [(F.col(column) >= start) & (F.col(column) < end) for start, end in zip(edges[::2], edges[1::2])]
+    return rows.where(reduce(operator.or_, ranges)) if ranges else rows
 
 
 def hourly_ingest(
@@ -137,23 +144,31 @@ def hourly_ingest(
     return load_from_lake(warehouse, lake, rules, now)
 
 
+def _checksum(values: Sequence[Column | str]) -> Column:
+    return F.sum(F.xxhash64(*values).cast("decimal(20, 0)"))
+
+
 def insert_runs(staging: Table, records: DataFrame, column_map: ColumnMap, now: datetime) -> DataFrame:
     """Insert each run's records as they are, or none of them if any breaks a rule. Returns a report per run.
 
-    Runs that the table holds already are not taken again, so a corrected input can be given whole.
+    Runs that the table holds already are not taken again, so a corrected input can be given whole. One whose records
+    differ from those in the table is 'refused'. `inserted_rows` is what the table holds of the run afterwards.
     """
     require_columns(records, "run_at", *column_map)
-    clean = F.col("bad_records") == 0
-    report = materialize(
-        records.groupBy("run_at")
-        .agg(F.count("*").alias("records"), F.count_if(broken_rules(column_map) != "").alias("bad_records"))
-        .withColumn("status", F.when(clean, "committed").otherwise("rolled_back"))
-        .withColumn("inserted_rows", F.when(clean, F.col("records")).otherwise(0)),
-        "runs",
-    )
-    base = staging.snapshot()
-    present = staging.read(base.segments, lineage=True).groupBy("run_at").count()
-    runs = report.where(clean).join(present, "run_at", "left").where(F.isnull("count")).select("run_at")
-    sound = lookup_join(records, runs, "run_at", spread_by=F.struct(*column_map), lookup_rows=report.count())
+    bad = F.count_if(broken_rules(column_map) != "").alias("bad_records")
+    figures = F.count("*").alias("records"), bad, _checksum(mapped_values(column_map)).alias("delivered")
+    runs = materialize(records.groupBy("run_at").agg(*figures), "runs")
+    count, first, last = runs.agg(F.count("*"), F.min("run_at"), F.max("run_at")).first()
+
+    def beside_table() -> DataFrame:
+        rows = staging.read(lineage=True).where(F.col("run_at").between(literal(first), literal(last)))
+        held = F.count("*").alias("inserted_rows"), _checksum(list(column_map.values())).alias("held")
+        return runs.join(rows.groupBy("run_at").agg(*held), "run_at", "left")
+
+    base, clean = staging.snapshot(), F.col("bad_records") == 0
+    missing = beside_table().where(clean & F.isnull("held")).select("run_at")
+    sound = lookup_join(records, missing, "run_at", spread_by=F.struct(*column_map), lookup_rows=count)
     staging.insert(map_columns(sound.select("run_at", *column_map), column_map), now, base)
-    return report
+    status = F.when(~clean, "rolled_back").when(F.col("held") == F.col("delivered"), "committed").otherwise("refused")
+    report = beside_table().withColumns({"status": status, "inserted_rows": F.zeroifnull("inserted_rows")})
+    return report.select("run_at", "records", "bad_records", "status", "inserted_rows")
