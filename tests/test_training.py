@@ -34,7 +34,7 @@ def assert_covers_the_test_set(result, usable):
 
 def test_a_step_follows_the_gradient_of_the_loss():
     counts, classes = np.array([[2, 1, 0], [0, 0, 0], [0, 1, 1]]), np.array([0, 1, 2])
-    shard = Shard(np.arange(3), np.array([0, 1, 0, 2, 1]), counts.sum(axis=1), classes, np.array([1, 1, 2]))
+    shard = Shard(np.array([0, 1, 0, 2, 1]), counts.sum(axis=1), classes, np.array([1, 1, 2]))
     start = np.random.default_rng(0).normal(size=(3, 2, 3))
     weights = start.copy()
     shuffled = Shard.from_bytes(shard.to_bytes()).shuffled(np.random.default_rng(3))
@@ -70,6 +70,23 @@ def test_training_goes_on_from_stored_weights_and_copes_with_odd_texts(spark, fo
         training.train(odd.limit(0), "id")
 
 
+def test_every_token_gets_weights_however_rare(spark):
+    filler = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda n: F.concat_ws("x", "id", n)), " ")
+    common = spark.range(2_100).withColumns({"text": F.concat_ws(" ", filler, filler), "true_class": F.lit(0)})
+    rare = frame(spark, "id bigint, text string, true_class int", [(-1, "zzrare", 2)])
+    model = training.train(common.union(rare), "id", training.TrainingSettings(epochs=1)).model()
+    assert model.size == model.weights.count() == 210_001
+    assert np.argmax(model.weights.where("token = 'zzrare'").first()[1:]) == 2
+
+
+def test_schedules_shape_the_learning_rate():
+    shares = {name: training.TrainingSettings(epochs=3, schedule=name).rate_shares(2) for name in training.SCHEDULES}
+    ends = {name: [round(own[0], 3), round(own[-1], 3)] for name, own in shares.items()}
+    assert ends == {"linear": [0.667, 0.333], "cosine": [0.75, 0.25], "constant": [1, 1]}
+    with pytest.raises(ValueError, match="schedule"):
+        training.TrainingSettings(schedule="steps")
+
+
 def test_baseline(spark, data_dir, usable):
     result = queries.baseline_training(spark, data_dir)
     assert_covers_the_test_set(result, usable)

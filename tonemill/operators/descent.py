@@ -13,9 +13,8 @@ ship_with_tasks(__name__)
 
 
 class Shard(NamedTuple):
-    """Examples as flat arrays. `tokens` holds the places in `vocabulary` of each example's tokens, one by one."""
+    """Examples as flat arrays. `tokens` holds each example's tokens, one by one, as places in the weights."""
 
-    vocabulary: np.ndarray
     tokens: np.ndarray
     lengths: np.ndarray
     classes: np.ndarray
@@ -35,7 +34,7 @@ class Shard(NamedTuple):
         lengths = self.lengths[order]
         moves = np.repeat(np.cumsum(self.lengths)[order] - np.cumsum(lengths), lengths)
         tokens = self.tokens[np.arange(len(moves)) + moves]
-        return Shard(self.vocabulary, tokens, lengths, self.classes[order], self.folds[order])
+        return Shard(tokens, lengths, self.classes[order], self.folds[order])
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -47,7 +46,7 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 def descend(shard: Shard, weights: np.ndarray, rates: np.ndarray, skipped_folds: np.ndarray, size: int) -> np.ndarray:
     """Update `weights` (token, model, class) in place, batch by batch, and return each model's summed loss.
 
-    `rates` (2, model) are the learning rates at the start and at the end of the pass. Each model ignores the
+    `rates` (moment, model) are the learning rates at evenly spaced moments of the pass. Each model ignores the
     examples of its entry in `skipped_folds`.
     """
     squares = np.ones((*weights.shape[:2], 1))
@@ -71,6 +70,7 @@ def descend(shard: Shard, weights: np.ndarray, rates: np.ndarray, skipped_folds:
         touched, places = np.unique(tokens, return_inverse=True)
         gradient = _sum_by(places, (errors * used[:, :, None])[owners], len(touched))
         squares[touched] += (gradient**2).sum(axis=2, keepdims=True)
-        rate = rates[0] + (rates[1] - rates[0]) * first / count
+        moment, rest = divmod(first * (len(rates) - 1), count)
+        rate = rates[moment] + (rates[moment + 1] - rates[moment]) * rest / count
         weights[touched] -= rate[:, None] * gradient / np.sqrt(squares[touched])
     return losses

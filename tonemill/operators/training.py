@@ -1,61 +1,71 @@
 """Training token models across the cluster by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-Examples are hashed into shards of bounded size, once. In every epoch each shard runs mini-batch descent from the
-current weights, and Spark averages the changes per token. An epoch is one job whose shuffle has the size of the
-vocabulary, and the result does not depend on how the input is ordered or divided. Unlike MLlib's logistic
-regression, this can start from stored weights, report each epoch, and fit many models in the same pass.
+Examples are hashed into shards of bounded size, once. The weights are a table with a row for every token. In each
+epoch a shard is joined to the weights of its own tokens and runs mini-batch descent from them, and Spark averages the
+results per token; so no task ever holds the whole model. The result does not depend on how the input is ordered or
+divided. Unlike MLlib's logistic regression, this can start from stored weights, report each epoch, and fit many
+models in the same pass.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.text import tokens
 from tonemill.operators.descent import Shard, descend
-from tonemill.operators.encoding import build_vocabulary
 from tonemill.operators.scoring import WEIGHT_COLUMNS, WEIGHTS_PER_LOGIT, TokenModel
 from tonemill.operators.splits import SEED, draw
-from tonemill.parallelism import task_slots
-from tonemill.runtime import cached
-from tonemill.session import preferring
+from tonemill.runtime import local_rows, materialize
 
 log = logging.getLogger(__name__)
 
 SHARD_EXAMPLES = 20_000
 SHARD_BYTES = 4 << 20
 
-_SHARDS_PER_TASK = 32
+# The share of the learning rate that is left at each share of the training.
+SCHEDULES = {
+    "linear": lambda progress: 1 - progress,
+    "cosine": lambda progress: (1 + np.cos(np.pi * progress)) / 2,
+    "constant": np.ones_like,
+}
+
 _NO_FOLD = -1
-_NO_TOKEN = -1
+_RATES_PER_EPOCH = 17
 
-# Changes are summed as whole millionths, so that the order of summing cannot affect them.
-_UNITS = 1e6
+# Weights are summed as whole millionths, so that the order of summing cannot affect them.
+_UNITS = 1_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The learning rate falls linearly to zero over all epochs. The most frequent tokens get weights."""
+    """The learning rate follows one of the SCHEDULES over all epochs."""
 
     epochs: int = 3
     batch_size: int = 32
     learning_rate: float = 0.2
-    vocabulary_size: int = 200_000
+    schedule: str = "linear"
     seed: int = SEED
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size, self.learning_rate, self.vocabulary_size) <= 0:
-            raise ValueError("epochs, batch size, learning rate and vocabulary size must be positive")
+        if min(self.epochs, self.batch_size, self.learning_rate) <= 0:
+            raise ValueError("epochs, batch size and learning rate must be positive")
+        if self.schedule not in SCHEDULES:
+            raise ValueError(f"the schedule must be one of {', '.join(SCHEDULES)}")
+
+    def rate_shares(self, epoch: int) -> np.ndarray:
+        """The share of the learning rate at evenly spaced moments of an epoch, counted from 1."""
+        return SCHEDULES[self.schedule](np.linspace(epoch - 1, epoch, _RATES_PER_EPOCH) / self.epochs)
 
 
 @dataclass(frozen=True)
@@ -86,104 +96,66 @@ def _weight_columns(epoch: int, trial: int) -> tuple[str, ...]:
     return tuple(f"{name}_epoch{epoch}_trial{trial}" for name in WEIGHT_COLUMNS)
 
 
-def _weight_table(spark: SparkSession, columns: dict[str, np.ndarray], start: TokenModel | None) -> DataFrame:
-    """The learned weights, and those of `start` for the tokens that training never saw."""
-    # A local relation would be copied into, and compared within, every plan that uses it.
-    with preferring(spark, {"spark.sql.execution.arrow.localRelationThreshold": 0}):
-        learned = spark.createDataFrame(pa.table(columns))
-    if not start:
-        return learned
-    repeats = (len(columns) - 1) // len(WEIGHT_COLUMNS)
-    return learned.union(start.weights.join(learned, "token", "left_anti").select("token", *WEIGHT_COLUMNS * repeats))
-
-
-def _initial_weights(examples: DataFrame, size: int, start: TokenModel | None) -> tuple[pa.Array, np.ndarray]:
-    vocabulary = build_vocabulary(examples, "text", size).select("token")
-    known = vocabulary.join(start.weights, "token", "left").fillna(0) if start else vocabulary
-    table = known.toArrow().sort_by("token")
-    columns = [table[name].to_numpy() if start else np.zeros(len(table)) for name in WEIGHT_COLUMNS]
-    return table["token"].combine_chunks(), np.stack(columns, axis=1) / WEIGHTS_PER_LOGIT
-
-
-def _shard_count(examples: DataFrame) -> int:
+def shard_count(examples: DataFrame, shard_examples: int) -> int:
+    """How many shards keep each within `shard_examples` and SHARD_BYTES of text."""
     count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     if not count:
         raise DataError("there are no examples to train on")
-    return math.ceil(max(count / SHARD_EXAMPLES, size / SHARD_BYTES))
+    return math.ceil(max(count / shard_examples, size / SHARD_BYTES))
 
 
-def _shards(examples: DataFrame, key: str, vocabulary: pa.Array, count: int, seed: int) -> DataFrame:
-    """One row per shard, with its examples packed in key order."""
-    spark = examples.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+def _shards(examples: DataFrame, key: str, seed: int) -> DataFrame:
+    """One row per shard, with its sorted `vocabulary` and its examples packed in key order."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(key)
         lists = rows["tokens"].combine_chunks()
-        found = pc.index_in(lists.flatten(), shared.value)
-        lengths = np.bincount(pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy(), minlength=len(rows))
-        used, places = np.unique(found.drop_null().to_numpy(), return_inverse=True)
-        shard = Shard(used, places.astype(np.int32), lengths, rows["true_class"].to_numpy(), rows["fold"].to_numpy())
-        return pa.table({"shard": rows["shard"][:1], "packed": [shard.to_bytes()]})
+        vocabulary = lists.flatten().unique().sort()
+        columns = pc.index_in(lists.flatten(), vocabulary), lists.value_lengths(), rows["true_class"], rows["fold"]
+        packed = Shard(*(column.to_numpy() for column in columns)).to_bytes()
+        listed = pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary)
+        return pa.table({"shard": rows["shard"][:1], "vocabulary": listed, "packed": [packed]})
 
+    shard = F.pmod(draw(key, seed, F.lit("shard")), F.lit(shard_count(examples, SHARD_EXAMPLES))).cast("int")
     fold = F.col("fold") if "fold" in examples.columns else F.lit(0).alias("fold")
-    return (
-        examples.withColumn("shard", F.pmod(draw(key, seed, F.lit("shard")), F.lit(count)).cast("int"))
-        .repartitionById(max(min(count, task_slots(spark)), count // _SHARDS_PER_TASK), "shard")
-        .select("shard", key, "true_class", fold, tokens("text").alias("tokens"))
-        .groupBy("shard")
-        .applyInArrow(pack, "shard int, packed binary")
-    )
+    dealt = examples.select(shard.alias("shard"), key, "true_class", fold, tokens("text").alias("tokens"))
+    return dealt.groupBy("shard").applyInArrow(pack, "shard int, vocabulary array<string>, packed binary")
 
 
-def _shard_changes(
-    shards: DataFrame, weights: Broadcast, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
+def _epoch(
+    shards: DataFrame, weights: DataFrame, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
 ) -> DataFrame:
-    """Run an epoch on every shard. Each task sums up what its shards did to each token's weights in each trial.
+    """From each token's `weights`, in _UNITS by trial and class, to their means over the shards after an epoch.
 
-    `shards` counts those that hold the token. One more row per trial, without a token, has its loss and examples.
+    One more row, with a null token, has each trial's loss and number of examples in its first two places.
     """
-    remaining = np.array([[settings.epochs - epoch + 1], [settings.epochs - epoch]]) / settings.epochs
-    rates = remaining * [trial.learning_rate for trial in trials]
+    rates = np.outer(settings.rate_shares(epoch), [trial.learning_rate for trial in trials])
     skipped = np.array([trial.skipped_fold for trial in trials])
-    seed, batch_size = settings.seed % 2**64, settings.batch_size
-    names = ["trial", "token", "shards", *WEIGHT_COLUMNS, "loss", "examples"]
-
-    def batch_of(*columns: np.ndarray | int) -> pa.RecordBatch:
-        return pa.record_batch([np.array(c, np.int64, ndmin=1) for c in np.broadcast_arrays(*columns)], names=names)
-
-    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = weights.value
-        changes, holders = np.zeros(before.shape), np.zeros(len(before))
-        losses, examples = np.zeros((2, len(skipped)))
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            shard = Shard.from_bytes(row["packed"]).shuffled(np.random.default_rng([seed, epoch, row["shard"]]))
-            local = before[shard.vocabulary]
-            losses += np.rint(descend(shard, local, rates, skipped, batch_size) * _UNITS)
-            examples += (shard.folds[:, None] != skipped).sum(axis=0)
-            changes[shard.vocabulary] += np.rint((local - before[shard.vocabulary]) * _UNITS)
-            holders[shard.vocabulary] += 1
-        held = np.flatnonzero(holders)
-        for trial in range(len(skipped)):
-            yield batch_of(trial, held, holders[held], *changes[held, trial].T, 0, 0)
-            yield batch_of(trial, _NO_TOKEN, 0, *[0] * len(WEIGHT_COLUMNS), losses[trial], examples[trial])
-
-    return shards.mapInArrow(train_shards, ", ".join(f"{name} bigint" for name in names))
+    seed, batch_size, shape = settings.seed % 2**64, settings.batch_size, (len(trials), len(WEIGHT_COLUMNS))
+    cells = [f"cell_{place}" for place in range(math.prod(shape))]
 
+    def run(held: pa.Table, known: pa.Table) -> pa.Table:
+        vocabulary = held["vocabulary"][0].values
+        order = np.random.default_rng([seed, epoch, held["number"][0].as_py()])
+        shard = Shard.from_bytes(held["packed"][0].as_py()).shuffled(order)
+        local = np.zeros((len(vocabulary) + 1, *shape))
+        given = pc.list_flatten(known["weights"]).to_numpy().reshape(-1, *shape)
+        local[pc.index_in(known["token"], vocabulary).to_numpy()] = given / _UNITS
+        local[-1, :, 0] = descend(shard, local, rates, skipped, batch_size)
+        local[-1, :, 1] = (shard.folds[:, None] != skipped).sum(axis=0)
+        columns = np.rint(local * _UNITS).astype(np.int64).reshape(len(local), -1).T
+        return pa.table([pa.concat_arrays([vocabulary, pa.nulls(1, vocabulary.type)]), *columns], ["token", *cells])
 
-def _epoch(
-    shards: DataFrame, weights: np.ndarray, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
-) -> tuple[np.ndarray, list[float]]:
-    """The weights (token, trial, class) after the epoch, changed by the mean of the shards, and its mean losses."""
-    shared = shards.sparkSession.sparkContext.broadcast(weights)
-    changes = _shard_changes(shards, shared, trials, settings, epoch)
-    sums = changes.groupBy("trial", "token").agg(*(F.sum(name).alias(name) for name in changes.columns[2:]))
-    summed = sums.toArrow().to_pandas()
-    shared.destroy()
-    moved, totals = summed[summed.token != _NO_TOKEN], summed[summed.token == _NO_TOKEN].sort_values("trial")
-    updated = weights.copy()
-    updated[moved.token, moved.trial] += moved[list(WEIGHT_COLUMNS)].div(moved.shards * _UNITS, axis=0).to_numpy()
-    return updated, (totals.loss / _UNITS / totals.examples.clip(lower=1)).tolist()
+    held = shards.withColumnRenamed("shard", "number").groupBy("number")
+    known = shards.select("shard", F.explode("vocabulary").alias("token")).join(weights, "token").groupBy("shard")
+    moved = held.cogroup(known).applyInArrow(run, ", ".join(["token string", *(f"{cell} bigint" for cell in cells)]))
+    return moved.groupBy("token").agg(F.array(*(F.sum(cell) / F.count("*") for cell in cells)).alias("weights"))
+
+
+def _in_thousandths(weights: DataFrame, epoch: int, trials: int) -> DataFrame:
+    names = [name for trial in range(trials) for name in _weight_columns(epoch, trial)]
+    cells = (f"int(rint(weights[{place}] / {_UNITS // WEIGHTS_PER_LOGIT})) AS {n}" for place, n in enumerate(names))
+    return weights.where(F.isnotnull("token")).selectExpr("token", *cells)
 
 
 def train(
@@ -200,17 +172,25 @@ def train(
     may have a `fold`. With `keep_epochs`, the weights of every epoch are kept and not only those of the last.
     """
     trials = trials or [Trial(settings.learning_rate)]
-    shard_count = _shard_count(examples)
-    vocabulary, initial = _initial_weights(examples, settings.vocabulary_size, start)
-    weights = np.repeat(initial[:, None, :], len(trials), axis=1)
-    columns, losses = {"token": vocabulary}, []
-    with cached(_shards(examples, key, vocabulary, shard_count, settings.seed)) as shards:
-        for epoch in range(1, settings.epochs + 1):
-            weights, epoch_losses = _epoch(shards, weights, trials, settings, epoch)
-            losses.append(epoch_losses)
-            log.info("epoch %d of %d: mean training loss %s", epoch, settings.epochs, np.round(epoch_losses, 4))
-            for trial in range(len(trials)) if keep_epochs or epoch == settings.epochs else ():
-                stored = np.rint(weights[:, trial] * WEIGHTS_PER_LOGIT).astype(np.int32)
-                columns.update(zip(_weight_columns(epoch, trial), stored.T))
-    table = _weight_table(examples.sparkSession, columns, start)
-    return Fit(table, len(vocabulary) + (start.size if start else 0), losses)
+    shards = materialize(_shards(examples, key, settings.seed), "shards")
+    weights = local_rows(examples.sparkSession, [], "token string, weights array<double>")
+    if start:
+        stored = (F.col(name) * (_UNITS / WEIGHTS_PER_LOGIT) for name in WEIGHT_COLUMNS * len(trials))
+        weights = start.weights.select("token", F.array(*stored).alias("weights"))
+    epochs = {}
+    for epoch in range(1, settings.epochs + 1):
+        weights = epochs[epoch] = materialize(_epoch(shards, weights, trials, settings, epoch), "weights")
+
+    stacked = reduce(DataFrame.union, (rows.withColumn("epoch", F.lit(epoch)) for epoch, rows in epochs.items()))
+    totals = F.collect_list(F.when(F.isnull("token"), F.col("weights")))[0]
+    losses = []
+    for epoch, size, cells in sorted(stacked.groupBy("epoch").agg(F.count("token"), totals).collect()):
+        losses.append([loss / (count or 1) for loss, count, _ in np.reshape(cells, (len(trials), -1)).tolist()])
+        log.info("epoch %d of %d: mean training loss %s", epoch, settings.epochs, np.round(losses[-1], 4))
+
+    kept = [_in_thousandths(epochs[e], e, len(trials)) for e in epochs if keep_epochs or e == settings.epochs]
+    table = reduce(lambda left, right: left.join(right, "token"), kept)
+    if start:
+        unseen = start.weights.join(weights, "token", "left_anti")
+        table = table.union(unseen.select("token", *WEIGHT_COLUMNS * len(trials) * len(kept)))
+    return Fit(table, size + (start.size if start else 0), losses)
