@@ -14,9 +14,9 @@ from tests.support import NOW, Stopped, day, frame, post, rows
 from tonemill.operators.constraints import check_table
 from tonemill.operators.labeling import asking, label_distinct, label_status
 from tonemill.operators.pacing import CallPolicy, PacedCaller
-from tonemill.plans.labeling import label_remotely
+from tonemill.plans.labeling import label_from_recording, label_remotely
 from tonemill.sources.chat import ChatLabeler
-from tonemill.sources.schemas import LABELER_ANSWERS, STAGING
+from tonemill.sources.schemas import LABELER_ANSWERS, LABELER_REPLIES, STAGING
 from tonemill.sources.table import Table
 
 QUICK = CallPolicy(retry_seconds=0)
@@ -113,7 +113,7 @@ def test_remote_labelling_resumes_without_asking_again(spark, folder, calls, not
         Table.insert(answers, *arguments)
         raise Stopped
 
-    run = partial(label_remotely, answers, staging, ask, policy=QUICK, portion_size=4)
+    run = partial(label_remotely, answers, staging, ask, policy=QUICK, max_answers=3, portion_size=4)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(answers, "insert", stop_after_first_portion)
         run(NOW)
@@ -141,3 +141,15 @@ def test_the_chat_client_sends_the_text_and_returns_the_raw_reply(monkeypatch):
     assert json.loads(ask("400"))["error"]["code"] == 400
     with pytest.raises(HTTPError):
         ask("429")
+
+
+def test_recorded_calls_count_up_to_the_first_valid_reply(spark, folder):
+    # The replies are made up for the test.
+    good, bad = '{"sentiment": "POSITIVE"}', '{"sentiment": "NEGATIVE"}'
+    recorded = [(1, 4, 200, good), (1, 1, 429, bad), (1, 2, 200, "prose"), (1, 5, 200, bad), (1, 4, 200, good)]
+    calls = frame(spark, LABELER_REPLIES, [*recorded, (2, 1, None, None), (3, 1, 200, good)])
+    answers = Table(spark, f"{folder}/answers", LABELER_ANSWERS)
+    run = partial(label_from_recording, answers, frame(spark, STAGING, [post(1), post(2), post(3, moved=True)]), calls)
+    assert rows(run(NOW), "tweet_id", "attempt_no") == [(1, 1), (1, 2), (1, 4), (2, 1)]
+    assert rows(run(NOW), "tweet_id") == [(2,)]
+    assert rows(answers.read(), "tweet_id", "answer") == [(1, "prose"), (1, good)]

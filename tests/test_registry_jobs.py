@@ -122,6 +122,29 @@ def test_a_champion_that_is_not_beaten_stays(spark, folder, labeled, champion_we
     assert (record.status, record.promoted) == ("approved", False)
 
 
+def test_other_parameters_get_a_verdict_of_their_own(spark, folder, labeled):
+    registry = make_registry(spark, folder, registration("1")[:2], {("m", "1"): WEAK})
+    run = partial(validation.validate_and_promote, registry, labeled, "m", NOW, None)
+    limits = (validation.Validation(min_accuracy=limit, to_champion=False) for limit in (0.4, 0.99, 0.4))
+    assert [run(rules).status for rules in limits] == ["approved", "rejected", "approved"]
+    assert new_events(registry) == [("m", "set_alias", "1", "challenger")]
+
+
+def test_validating_all_models_can_stop_at_challenger(spark, folder, labeled):
+    changes = [*registration("2")[:2], ("m", "set_alias", "1", "champion"), ("a.b", "register", "1", None)]
+    weights = {("m", "1"): WEAK, ("m", "2"): WEIGHTS}
+    registry = make_registry(spark, folder, [*changes, ("a.b", "set_stage", "1", "Staging")], weights)
+    run = partial(validation.validate_models, registry, labeled, NOW)
+    rules = validation.Validation(batch_size=2, to_champion=False)
+    unloadable, candidate = run(rules)
+    assert (unloadable.status, candidate.status, run(rules)) == ("failed", "approved", [unloadable, candidate])
+    clear, mild = np.log(1 + np.exp(-2) + np.exp(-3)), np.log(1 + 2 * np.exp(-1))
+    assert candidate.metrics["loss"] == pytest.approx(((clear + mild) / 2 + clear) / 2)
+    assert new_events(registry) == [("m", "set_alias", "2", "challenger")]
+    assert [record.promoted for record in run(validation.Validation(), ["m"])] == [True]
+    assert registry.roles("m").champion == "2"
+
+
 def test_validation_fails_without_a_version(spark, folder, labeled):
     registry = make_registry(spark, folder)
     assert validation.validate_and_promote(registry, labeled, "m", NOW).status == "failed"

@@ -1,63 +1,56 @@
-"""The ONNX path, on a made-up encoder that gives every token its one-hot vector."""
+"""Scoring with the exported transformer, and fine-tuning it."""
 
 import numpy as np
 import pytest
 
-from tests.support import NOW, frame, make_warehouse, post, rows
-from tonemill.errors import DataError
-from tonemill.functions.labels import CLASS_NAMES
-from tonemill.operators.datasets import SETS
-from tonemill.operators.transformer import load_encoder
-from tonemill.plans.registry import Registry
-from tonemill.plans.scoring import daily_scoring
-from tonemill.plans.training import train_transformer
-from tonemill.plans.validation import validate_and_promote
-from tonemill.sources.schemas import LABELED_POSTS
+from tests.support import accuracy, assert_matches_sql, rows, run_sql
+from tonemill.operators import transformer
+from tonemill.operators.encoder_network import EncoderPass, padded_groups
+from tonemill.operators.transformer import TOKENIZER, open_scorer
+from tonemill.queries import sql_parts as sql
+from tonemill.queries import transformers as queries
+from tonemill.queries.inputs import Export
 
 pytest.importorskip("onnxruntime")
-tokenizers = pytest.importorskip("tokenizers")
-
-WORDS = ["[PAD]", "[UNK]", "bad", "meh", "good"]
-
-
-def message(*parts):
-    """A protocol buffer message from field numbers below 16, each followed by a small number or by bytes."""
-    encoded = b""
-    for number, value in zip(parts[::2], parts[1::2]):
-        if isinstance(value, int):
-            encoded += bytes([number << 3, value])
-        else:
-            encoded += bytes([number << 3 | 2, len(value) & 127 | 128, len(value) >> 7]) + value
-    return encoded
-
-
-@pytest.fixture
-def checkpoint(tmp_path):
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({w: n for n, w in enumerate(WORDS)}, "[UNK]"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    table = message(1, len(WORDS), 1, len(WORDS), 2, 1, 8, b"table", 9, np.eye(len(WORDS), dtype="<f4").tobytes())
-    lookup = message(1, b"table", 1, b"input_ids", 2, b"vectors", 4, b"Gather")
-    ids = message(1, b"input_ids", 2, message(1, message(1, 7)))
-    vectors = message(1, b"vectors", 2, message(1, message(1, 1)))
-    graph = message(1, lookup, 2, b"encoder", 5, table, 11, ids, 12, vectors)
-    (tmp_path / "model.onnx").write_bytes(message(1, 8, 7, graph, 8, message(2, 17)))
-    return str(tmp_path)
-
-
-def test_long_texts_are_read_whole_and_padding_does_not_count(spark, checkpoint):
-    embed = load_encoder(spark, checkpoint, window=4).open()
-    vectors = embed(["meh " * 150 + "good " * 51, "", "bad other"])
-    assert vectors == pytest.approx(np.array([[0, 0, 0, 150 / 201, 51 / 201], [0] * 5, [0, 0.5, 0.5, 0, 0]]))
-    with pytest.raises(DataError, match="missing"):
-        load_encoder(spark, f"{checkpoint}/elsewhere")
-
-
-def test_a_transformer_is_trained_promoted_and_served(spark, folder, checkpoint):
-    examples = [(n, SETS[n < 9], f"{WORDS[2 + n % 3]} {'x ' * (n % 2)}", CLASS_NAMES[n % 3]) for n in range(45)]
-    registry, labeled = Registry(spark, f"{folder}/registry"), frame(spark, LABELED_POSTS, examples)
-    assert train_transformer(registry, labeled, "m", NOW, checkpoint).metrics["accuracy"] == 1
-    assert validate_and_promote(registry, labeled, "m", NOW).promoted
-    warehouse = make_warehouse(spark, folder, [post(1, "bad bad"), post(2, "quite good")])
-    daily_scoring(warehouse, registry, "m", NOW)
-    assert rows(warehouse.product.read(), "staging_tweet_id", "predicted_sentiment") == [(1, 0), (2, 2)]
+pytest.importorskip("tokenizers")
+
+
+@pytest.fixture(scope="module")
+def champion(spark, data_dir):
+    return Export(spark, data_dir).transformer_registry().champion(queries.TRANSFORMER)
+
+
+def test_the_tensors_give_the_logits_of_the_exported_graph_for_whole_texts(champion):
+    texts = ["", "!!!", "so good", "a bad day " * 400, "a bad day " * 400 + "so good " * 900]
+    exported = open_scorer(champion.files, {})(texts)
+    own = open_scorer({TOKENIZER: champion.files[TOKENIZER]}, champion.tensors)(texts)
+    assert own == pytest.approx(exported, abs=1e-3)
+    assert exported[3] != pytest.approx(exported[4], abs=1e-2)
+
+
+def test_gradients_agree_with_finite_differences(champion):
+    random, tensors = np.random.default_rng(0), {name: t.astype(float) for name, t in champion.tensors.items()}
+    ((_, ids, mask),) = padded_groups([[2, 40, 41, 40, 3], [2, 3], [2, 900, 3]])
+    direction = random.normal(size=(3, 3))
+    gradients = EncoderPass(tensors, ids, mask).gradients(direction)
+    for name, tensor in tensors.items():
+        change = 1e-7 * random.normal(size=tensor.shape)
+        up, down = (EncoderPass({**tensors, name: tensor + sign * change}, ids, mask).logits for sign in (1, -1))
+        assert ((up - down) * direction).sum() / 2 == pytest.approx((gradients[name] * change).sum(), rel=1e-3)
+
+
+def test_fine_tuning_over_several_shards_learns_the_classes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(transformer, "SHARD_EXAMPLES", 800)
+    result = queries.transformer_finetune(spark, data_dir)
+    expected = f"SELECT example_id, true_class, '4' AS model_version FROM {sql.examples('test')}"
+    assert_matches_sql(result.select("example_id", "true_class", "model_version"), data_dir, expected)
+    assert accuracy(rows(result, "true_class", "predicted_class")) >= 0.7
+
+
+def test_the_champion_scores_every_staging_post(spark, data_dir):
+    product = queries.transformer_batch_scoring(spark, data_dir)
+    expected = "SELECT tweet_id AS staging_tweet_id, topic, created_at FROM staging_posts"
+    assert_matches_sql(product.select("staging_tweet_id", "topic", "created_at"), data_dir, expected)
+    classes = dict(rows(product, "staging_tweet_id", "predicted_sentiment"))
+    labels = run_sql(data_dir, f"SELECT tweet_id, class_index FROM {sql.LATEST_LABELS}")[1]
+    assert accuracy([(label, classes[key]) for key, label in labels if key in classes]) >= 0.7

@@ -20,9 +20,11 @@ from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap
 from tonemill.operators.encoding import SEQUENCE_LENGTH
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
 from tonemill.operators.labeling import WINDOW_DAYS
+from tonemill.operators.metrics import EVALUATION_BATCH
 from tonemill.operators.pacing import CallPolicy
 from tonemill.operators.splits import SEED, TEST_SHARE
 from tonemill.operators.training import TrainingSettings
+from tonemill.operators.transformer import FINE_TUNING
 from tonemill.operators.tuning import FOLDS, LEARNING_RATES
 from tonemill.plans import crawl, datasets, ingest, labeling, scoring, training, validation, warehouse
 from tonemill.plans.backfill import backfill
@@ -76,6 +78,11 @@ def _now() -> datetime:
     return as_utc(datetime.now(UTC))
 
 
+def _training_options(defaults: TrainingSettings) -> list[Option]:
+    settings = asdict(defaults).items()
+    return [optional(f"--{name.replace('_', '-')}", name.replace("_", " "), default) for name, default in settings]
+
+
 WAREHOUSE = required("--warehouse", "folder of the staging, product, rejects and dashboard tables")
 LAKE = required("--lake", "folder of the lake, with raw/ and dataset/ below it")
 REGISTRY = required("--registry", "folder of the model registry")
@@ -90,12 +97,16 @@ COLUMN_MAP = optional("--column-map", "JSON file that maps record fields to stag
 RUN_HOURS = optional("--run-hours", "hours to process, by default all", (), nargs="+", type=_time)
 RECENT_DAYS = optional("--window-days", "how many days back posts are taken", WINDOW_DAYS)
 SPLIT = (optional("--test-share", "share of the test set", TEST_SHARE), optional("--seed", "seed", SEED))
-CANDIDATE = (optional("--version", "version to validate"), optional("--stage", "else the newest in", "Staging"))
+STAGE = optional("--stage", "stage whose newest version is validated", "Staging")
+CANDIDATE = (optional("--version", "version to validate instead"), STAGE)
 LOADING = (WAREHOUSE, TOPIC_TAGS, COLUMN_MAP)
-LEARNING = (REGISTRY, MODEL, required("--labeled", "Parquet labelled posts, or a lake's published dataset/ folder"))
-SETTINGS = tuple(
-    optional(f"--{name.replace('_', '-')}", name.replace("_", " "), default)
-    for name, default in asdict(TrainingSettings()).items()
+LABELED = required("--labeled", "Parquet labelled posts, or a lake's published dataset/ folder")
+LEARNING = (REGISTRY, MODEL, LABELED)
+SETTINGS = _training_options(TrainingSettings())
+VALIDATION = (
+    optional("--min-accuracy", "accuracy to pass", MIN_ACCURACY),
+    optional("--batch-size", "examples per batch of the loss", EVALUATION_BATCH),
+    optional("--challenger-only", "leave the champion alone", action="store_true"),
 )
 STREAM = (
     required("--checkpoint", "shared folder that the stream resumes from"),
@@ -151,6 +162,10 @@ def _settings(args: Namespace) -> TrainingSettings:
     return TrainingSettings(**{name: getattr(args, name) for name in asdict(TrainingSettings())})
 
 
+def _validation(args: Namespace) -> validation.Validation:
+    return validation.Validation(args.stage, args.min_accuracy, args.batch_size, not args.challenger_only)
+
+
 def _stream(args: Namespace) -> StreamOptions:
     return StreamOptions(args.checkpoint, args.every, args.max_delay)
 
@@ -302,12 +317,13 @@ def run_answer(spark: SparkSession, args: Namespace) -> None:
     optional("--key-variable", "environment variable on the executors that holds the key"),
     optional("--calls-per-second", "rate limit for the whole cluster", labeling.REMOTE_POLICY.calls_per_second),
     optional("--callers", "tasks that share the rate", labeling.REMOTE_POLICY.callers),
+    optional("--max-answers", "stop asking about a post after so many invalid answers", type=int),
 )
 def run_label(spark: SparkSession, args: Namespace) -> None:
     """Ask a remote language model about the recent unmoved posts that have no valid answer."""
     ask, policy = ChatLabeler(args.url, args.model, args.key_variable), CallPolicy(args.calls_per_second, args.callers)
     staging = _recent_posts(spark, args, args.window_days)
-    labeling.label_remotely(_answers(spark, args), staging, ask, args.now, policy, args.window_days)
+    labeling.label_remotely(_answers(spark, args), staging, ask, args.now, policy, args.window_days, args.max_answers)
 
 
 @command("build-sets", WAREHOUSE, LAKE, ANSWERS, RECENT_DAYS, *SPLIT)
@@ -379,17 +395,23 @@ def run_train_on_answers(spark: SparkSession, args: Namespace) -> int:
     return _report(training.train_on_answers(*sources, args.model, args.now, args.held_out_from, _settings(args)))
 
 
-@command("train-transformer", *LEARNING, required("--encoder", "folder with tokenizer.json and model.onnx"))
+@command("train-transformer", *LEARNING, *_training_options(FINE_TUNING), required("--version", "version to start at"))
 def run_train_transformer(spark: SparkSession, args: Namespace) -> int:
-    """Fit a classification head on a pretrained encoder and register the two."""
-    return _report(training.train_transformer(*_learning(spark, args), args.encoder))
+    """Fine-tune a registered transformer and register the result."""
+    return _report(training.train_transformer(*_learning(spark, args), args.version, _settings(args)))
 
 
-@command("validate", *LEARNING, *CANDIDATE, optional("--min-accuracy", "accuracy to pass", MIN_ACCURACY))
+@command("validate", *LEARNING, *CANDIDATE, *VALIDATION)
 def run_validate(spark: SparkSession, args: Namespace) -> int:
     """Validate a version and let it challenge the champion; exits with 1 unless it is approved."""
-    choice = args.version, args.stage, args.min_accuracy
-    return _report(validation.validate_and_promote(*_learning(spark, args), *choice))
+    return _report(validation.validate_and_promote(*_learning(spark, args), args.version, _validation(args)))
+
+
+@command("validate-all", REGISTRY, LABELED, STAGE, *VALIDATION, optional("--models", "by default all", (), nargs="+"))
+def run_validate_all(spark: SparkSession, args: Namespace) -> int:
+    """Validate each model's newest version in a stage; exits with 1 unless all are approved."""
+    sources = Registry(spark, args.registry), _labeled(spark, args)
+    return max(map(_report, validation.validate_models(*sources, args.now, _validation(args), args.models)), default=0)
 
 
 @command(

@@ -1,116 +1,149 @@
-"""Pretrained transformer encoders, run with ONNX Runtime inside Spark tasks.
+"""Stored transformer versions: scoring with them, and fine-tuning all their weights across the cluster.
 
-A checkpoint is a folder with `tokenizer.json` and `model.onnx`, whose first output holds a vector per token. The
-packages `onnxruntime` and `tokenizers` are needed on the executors only.
+A version has a `tokenizer.json` and its tensors. If it also has a `model.onnx`, ONNX Runtime scores with that. The
+packages `tokenizers` and `onnxruntime` are needed on the executors only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.labels import CLASSES
-from tonemill.operators.scoring import BatchModel, batch_function
-from tonemill.parallelism import spread_if_small
-from tonemill.runtime import cached, ship_with_tasks
-from tonemill.sources.storage import Storage
+from tonemill.operators.encoder_network import EncoderPass, Tensors, adam_pass, padded_groups
+from tonemill.operators.scoring import BatchModel
+from tonemill.operators.splits import draw
+from tonemill.operators.training import TrainingSettings, shard_count
+from tonemill.runtime import local_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-WINDOW_TOKENS = 128
-MAX_CHECKPOINT_BYTES = 900 << 20
+TOKENIZER = "tokenizer.json"
+GRAPH = "model.onnx"
+WINDOW_TOKENS = 512
+MAX_VERSION_BYTES = 256 << 20
+SHARD_EXAMPLES = 4_000
+FINE_TUNING = TrainingSettings(epochs=5, learning_rate=0.005)
 
-_WINDOWS_PER_CALL = 32
+# Weights are summed as whole hundred-millionths, so that the order of summing cannot affect them.
+_UNITS = 1e8
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """Turns a text into the mean of its token vectors. A long text is read whole, one window after another."""
+def _window_cutter(tokenizer_file: bytes) -> Callable[[list[str]], tuple[list[list[int]], np.ndarray]]:
+    """A function from texts to the windows of ids that cover them whole, and the text of each window."""
+    from tokenizers import Tokenizer
 
-    tokenizer: Broadcast
-    graph: Broadcast
-    window: int = WINDOW_TOKENS
+    tokenizer = Tokenizer.from_buffer(tokenizer_file)
+    tokenizer.no_padding()
+    tokenizer.enable_truncation(WINDOW_TOKENS)
 
-    def open(self) -> Callable[[list[str]], np.ndarray]:
-        """Start the model in the current task, on one thread since Spark runs a task per core."""
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_buffer(self.tokenizer.value)
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(self.window)
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.graph.value, options)
-
-        def vector_sums(windows: list[list[int]]) -> np.ndarray:
-            lengths = np.array([len(ids) for ids in windows])
-            mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-            ids = np.zeros(mask.shape, np.int64)
-            ids[mask] = np.concatenate(windows)
-            known = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-            vectors = session.run(None, {needed.name: known[needed.name] for needed in session.get_inputs()})[0]
-            return (vectors * mask[:, :, None]).sum(axis=1)
-
-        def embed(texts: list[str]) -> np.ndarray:
-            per_text = [[first, *first.overflowing] for first in map(tokenizer.encode, texts)]
-            windows = [window.ids for pieces in per_text for window in pieces]
-            lengths = np.array([len(ids) for ids in windows])
-            # Windows of like length run together, so little work goes into padding.
-            order = np.argsort(lengths)
-            calls = np.split(order, range(_WINDOWS_PER_CALL, len(order), _WINDOWS_PER_CALL))
-            sums = np.concatenate([vector_sums([windows[n] for n in call]) for call in calls])[np.argsort(order)]
-            starts = np.cumsum([0, *map(len, per_text[:-1])])
-            return np.add.reduceat(sums, starts) / np.maximum(np.add.reduceat(lengths, starts), 1)[:, None]
-
-        return embed
-
-
-def load_encoder(spark: SparkSession, checkpoint: str, window: int = WINDOW_TOKENS) -> Encoder:
-    """Send a checkpoint to the executors, once."""
-
-    def shared(path: str) -> Broadcast:
-        if not 0 < Storage(spark).size(path) <= MAX_CHECKPOINT_BYTES:
-            raise DataError(f"{path} is missing, empty or over {MAX_CHECKPOINT_BYTES} bytes")
-        return spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(path).first().content))
+    def cut(texts: list[str]) -> tuple[list[list[int]], np.ndarray]:
+        per_text = [[first, *first.overflowing] for first in map(tokenizer.encode, texts)]
+        owners = np.repeat(np.arange(len(texts)), [len(windows) for windows in per_text])
+        return [window.ids for windows in per_text for window in windows], owners
 
-    return Encoder(shared(f"{checkpoint}/tokenizer.json"), shared(f"{checkpoint}/model.onnx"), window)
+    return cut
 
 
-@dataclass(frozen=True)
-class Head:
-    """A linear layer from an encoder's vectors to the logits of the classes."""
-
-    weights: list[list[float]]
-    biases: list[float]
-
-
-def fit_head(
-    examples: DataFrame, encoder: Encoder, iterations: int = 30, regularization: float = 1e-3
-) -> tuple[Head, float]:
-    """Fit a head to rows with `text` and `true_class`; returns it with its final loss. Texts are encoded once."""
-    vectors = array_to_vector(batch_function(encoder.open)("text"))
-    label = F.col("true_class").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
-    regression = LogisticRegression(family="multinomial", maxIter=iterations, regParam=regularization, tol=1e-4)
-    with cached(spread_if_small(examples.select("text", label)).select(vectors.alias("features"), "label")) as rows:
-        fitted = regression.fit(rows)
-    head = Head(fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist())
-    return head, fitted.summary.objectiveHistory[-1]
-
-
-def transformer_model(encoder: Encoder, head: Head) -> BatchModel:
-    """The classifier made of an encoder and a head."""
-
-    def load() -> Callable[[list[str]], np.ndarray]:
-        embed, weights = encoder.open(), np.array(head.weights).T
-        return lambda texts: embed(texts) @ weights + head.biases
+def open_scorer(files: dict[str, bytes], tensors: Tensors) -> Callable[[list[str]], np.ndarray]:
+    """A function from texts to logits, on one thread. A long text gets the mean of its windows, by their length."""
+    cut, session = _window_cutter(files[TOKENIZER]), None
+    if GRAPH in files:
+        import onnxruntime
 
-    return BatchModel(load)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        session = onnxruntime.InferenceSession(files[GRAPH], options)
+
+    def logits(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        if session is None:
+            return EncoderPass(tensors, ids, mask).logits
+        return session.run(["logits"], {"input_ids": ids, "attention_mask": mask.astype(np.int64)})[0]
+
+    def score(texts: list[str]) -> np.ndarray:
+        windows, owners = cut(texts)
+        sums = np.zeros((len(texts), len(CLASSES)))
+        for places, ids, mask in padded_groups(windows):
+            np.add.at(sums, owners[places], logits(ids, mask) * mask.sum(axis=1, keepdims=True))
+        return sums / np.bincount(owners, [len(ids) for ids in windows])[:, None]
+
+    return score
+
+
+@dataclass(frozen=True, eq=False)
+class Transformer:
+    """One version, whose size has been checked, so that it can be sent to every task."""
+
+    files: dict[str, bytes]
+    tensors: Tensors
+
+    def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
+        tensors = {} if GRAPH in self.files else self.tensors
+        return BatchModel(partial(open_scorer, self.files, tensors)).with_logits(rows, text)
+
+    def file_rows(self, spark: SparkSession) -> DataFrame:
+        rows = [{"file_name": name, "file_bytes": content} for name, content in self.files.items()]
+        return local_rows(spark, rows, "file_name string, file_bytes binary")
+
+    def tensor_rows(self, spark: SparkSession) -> DataFrame:
+        rows = [{"tensor_name": name, "dims": t.shape, "weights": t.ravel()} for name, t in self.tensors.items()]
+        return local_rows(spark, rows, "tensor_name string, dims array<int>, weights array<float>")
+
+
+def load_transformer(files: DataFrame, tensors: DataFrame) -> Transformer | None:
+    """The version in the rows of its files and tensors; None unless it has a tokenizer and a network."""
+    sizes = files.select(F.length("file_bytes").alias("size")).union(tensors.select(4.0 * F.size("weights")))
+    if (sizes.agg(F.sum("size")).first()[0] or 0) > MAX_VERSION_BYTES:
+        raise DataError(f"a transformer may have {MAX_VERSION_BYTES} bytes at most")
+    contents = {name: bytes(content) for name, content in files.select("file_name", "file_bytes").collect()}
+    listed = tensors.select("tensor_name", "dims", "weights").collect()
+    arrays = {name: np.array(weights, np.float32).reshape(dims) for name, dims, weights in sorted(listed)}
+    return Transformer(contents, arrays) if TOKENIZER in contents and (arrays or GRAPH in contents) else None
+
+
+def _epoch(sharded: DataFrame, model: Transformer, settings: TrainingSettings, epoch: int) -> tuple[Tensors, float]:
+    """The shards' mean tensors after each has made a pass over its examples, and the mean loss on the way."""
+    tokenizer, start = model.files[TOKENIZER], model.tensors
+    rates, seed, size = settings.learning_rate * settings.rate_shares(epoch), settings.seed % 2**64, settings.batch_size
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows, tensors = rows.sort_by("key"), {name: tensor.copy() for name, tensor in start.items()}
+        windows, owners = _window_cutter(tokenizer)(rows["text"].to_pylist())
+        order = np.random.default_rng([seed, epoch, rows["shard"][0].as_py()]).permutation(len(windows))
+        classes = rows["true_class"].to_numpy()[owners[order]]
+        loss = adam_pass(tensors, [windows[place] for place in order], classes, rates, size) / len(windows)
+        values = np.concatenate([*(tensor.ravel() for tensor in tensors.values()), [loss]])
+        return pa.table({"place": np.arange(len(values)), "value": np.rint(values * _UNITS).astype(np.int64)})
+
+    moved = sharded.groupBy("shard").applyInArrow(run, "place bigint, value bigint")
+    means = moved.groupBy("place").agg((F.sum("value") / F.count("*") / _UNITS).alias("mean")).toArrow()
+    ends = np.cumsum([tensor.size for tensor in start.values()])
+    *parts, (loss,) = np.split(means.sort_by("place")["mean"].to_numpy(), ends)
+    return {name: part.astype(np.float32).reshape(start[name].shape) for name, part in zip(start, parts)}, float(loss)
+
+
+def fine_tune(
+    examples: DataFrame, key: str, start: Transformer, settings: TrainingSettings = FINE_TUNING
+) -> tuple[Transformer, list[float]]:
+    """Train every weight on rows with a unique `key`, `text` and `true_class`; returns each epoch's loss as well.
+
+    Examples are hashed into shards of bounded size. In each epoch the shards run Adam from the same weights, and Spark
+    averages what they reach. Every window of a long text is an example.
+    """
+    if not start.tensors:
+        raise DataError("the version has no tensors to train from")
+    shard = F.pmod(draw(key, settings.seed, F.lit("shard")), F.lit(shard_count(examples, SHARD_EXAMPLES)))
+    sharded = examples.select(shard.alias("shard"), F.col(key).alias("key"), "true_class", "text")
+    model, losses = start, []
+    for epoch in range(1, settings.epochs + 1):
+        tensors, loss = _epoch(sharded, model, settings, epoch)
+        model = Transformer({TOKENIZER: start.files[TOKENIZER]}, tensors)
+        losses.append(loss)
+    return model, losses

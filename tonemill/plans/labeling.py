@@ -1,4 +1,4 @@
-"""Labelling recent posts through a remote service."""
+"""Labelling recent posts through a remote service, or from a recording of calls to it."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ import math
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonemill.functions.replies import parse_reply
 from tonemill.functions.times import time_literal
 from tonemill.operators.labeling import WINDOW_DAYS, label_distinct, parse_answers, pending_posts, replying
 from tonemill.operators.pacing import CallPolicy
@@ -21,17 +22,16 @@ log = logging.getLogger(__name__)
 # One call in 4.05 seconds stays within a limit of 15 a minute.
 REMOTE_POLICY = CallPolicy(calls_per_second=1 / 4.05, callers=1)
 
-MAX_ANSWERS = 3
 PORTION_SECONDS = 600
 UNLIMITED_PORTION = 1_000_000
 
 
-def _open_posts(pending: DataFrame, answers: DataFrame, now: datetime, max_answers: int) -> DataFrame:
-    """The posts without a valid answer, except those that have failed too often or were asked in this very run."""
+def _open_posts(pending: DataFrame, answers: DataFrame, now: datetime, max_answers: int | None) -> DataFrame:
+    """The posts without a valid answer that this very run has not asked about, and whether they are `given_up`."""
     done = F.bool_or((F.col("status") == "ok") | (F.col("answered_at") == time_literal(now)))
-    history = parse_answers(answers).distinct().groupBy("tweet_id")
-    closed = history.agg((done | (F.count("*") >= max_answers)).alias("closed")).where("closed")
-    return pending.select("tweet_id", "content").join(closed, "tweet_id", "left_anti")
+    history = parse_answers(answers).distinct().groupBy("tweet_id").agg(done.alias("done"), F.count("*").alias("tries"))
+    posts = pending.join(history, "tweet_id", "left").where(~F.col("done").eqNullSafe(True))
+    return posts.select("tweet_id", "content", (F.col("tries") >= max_answers).eqNullSafe(True).alias("given_up"))
 
 
 def label_remotely(
@@ -41,16 +41,20 @@ def label_remotely(
     now: datetime,
     policy: CallPolicy = REMOTE_POLICY,
     window_days: int = WINDOW_DAYS,
-    max_answers: int = MAX_ANSWERS,
+    max_answers: int | None = None,
     portion_size: int | None = None,
 ) -> int:
     """Ask about the recent unmoved posts that lack a valid answer, log the raw replies, and return how many posts.
 
     Posts with equal content share one call. The work is cut into portions, by default of ten minutes at the allowed
     rate, and each is committed to `answers` when it is done; a restart goes on with the posts that are still open.
+    Later runs ask again after an invalid reply, unless `max_answers` is set and reached; those posts are reported.
     """
     posts = materialize(_open_posts(pending_posts(staging, now, window_days), answers.read(), now, max_answers), "open")
-    count = posts.count()
+    count, given_up = posts.agg(F.count_if(~F.col("given_up")), F.count_if("given_up")).first()
+    if given_up:
+        log.warning("%d posts are not asked about again after %d invalid answers", given_up, max_answers)
+    posts = posts.where(~F.col("given_up")).drop("given_up")
     rate = policy.calls_per_second
     portions = math.ceil(count / (portion_size or (math.ceil(rate * PORTION_SECONDS) if rate else UNLIMITED_PORTION)))
     posts = posts.withColumn("portion", F.pmod(F.xxhash64("content"), F.lit(max(portions, 1))))
@@ -62,3 +66,23 @@ def label_remotely(
         answers.insert(replies.withColumn("answered_at", time_literal(now)), now)
         log.info("labelled portion %d of %d", portion + 1, portions)
     return count
+
+
+def label_from_recording(
+    answers: Table, staging: DataFrame, calls: DataFrame, now: datetime, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Like `label_remotely`, but with recorded (`tweet_id`, `attempt_no`, `status_code`, `reply`) in place of calls.
+
+    A post is tried again after a failed call or an invalid reply, until it has a valid one or its attempts run out.
+    The replies of the served calls are logged in one commit. Returns the calls that count, which the service would
+    have had to take within its rate limit.
+    """
+    posts = _open_posts(pending_posts(staging, now, window_days), answers.read(), now, None)
+    served = F.col("status_code") == 200
+    valid = served & (parse_reply(F.col("reply"))["status"] == "ok")
+    enough = F.min(F.when(valid, F.col("attempt_no"))).over(Window.partitionBy("tweet_id"))
+    recorded = calls.distinct().join(posts, "tweet_id", "left_semi").withColumn("enough", enough)
+    made = materialize(recorded.where(F.col("attempt_no") <= F.coalesce("enough", "attempt_no")), "calls")
+    replies = made.where(served).select("tweet_id", F.col("reply").alias("answer"))
+    answers.insert(replies.withColumn("answered_at", time_literal(now)), now)
+    return made.drop("enough")

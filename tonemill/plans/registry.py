@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -14,17 +16,15 @@ from pyspark.sql import functions as F
 from tonemill.errors import CommitConflict
 from tonemill.functions.times import as_utc
 from tonemill.operators.registry import Roles, latest_in_stage, roles_by_model
+from tonemill.operators.rows import all_equal
 from tonemill.operators.scoring import Model, ModelStore, TokenModel
-from tonemill.operators.transformer import Head, load_encoder, transformer_model
+from tonemill.operators.transformer import Transformer, load_transformer
 from tonemill.runtime import local_rows
-from tonemill.sources.schemas import MODEL_WEIGHTS, REGISTRY_EVENTS
+from tonemill.sources.schemas import MODEL_WEIGHTS, REGISTRY_EVENTS, TRANSFORMER_FILES, TRANSFORMER_TENSORS
 from tonemill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# The tag that tells how to load a version that is a transformer.
-TRANSFORMER = "transformer"
-
 _RUNS = "runs"
 
 
@@ -54,6 +54,8 @@ class Registry:
         self.root = root
         self.events = Table(spark, f"{root}/events", REGISTRY_EVENTS)
         self.weights = Table(spark, f"{root}/weights", MODEL_WEIGHTS)
+        self.files = Table(spark, f"{root}/files", TRANSFORMER_FILES)
+        self.tensors = Table(spark, f"{root}/tensors", TRANSFORMER_TENSORS)
         self.storage = self.events.folder.storage
 
     def store(self) -> ModelStore:
@@ -71,10 +73,10 @@ class Registry:
             return None
         if model := (store or self.store()).load(model_name, version):
             return model
-        if parts := self.tags(model_name, version).get(TRANSFORMER):
-            encoder = load_encoder(self.spark, parts["checkpoint"], parts["window"])
-            return transformer_model(encoder, Head(**json.loads(self.storage.read(f"{self.root}/{parts['head']}"))))
-        return None
+        if not self.files.exists():
+            return None
+        own = all_equal({"model_name": model_name, "model_version": version})
+        return load_transformer(self.files.read().where(own), self.tensors.read().where(own))
 
     def champion(self, model_name: str) -> Model | None:
         """The model's champion at this moment; None if it has none or that cannot be loaded."""
@@ -94,7 +96,9 @@ class Registry:
 
     def tags(self, model_name: str, version: str) -> dict:
         """What the runs have recorded about a version; later runs win."""
-        concerned = (run for run in self.runs() if (run.model_name, run.model_version) == (model_name, version))
+        paths = self.events.snapshot().notes.get(_RUNS, {})
+        runs = (self.read_record(path) for run_id, path in paths.items() if f"/{model_name}/" in run_id)
+        concerned = (run for run in runs if (run.model_name, run.model_version) == (model_name, version))
         return {name: value for run in concerned for name, value in run.tags.items()}
 
     def artifact(self, record: RunRecord, name: str) -> DataFrame:
@@ -105,32 +109,42 @@ class Registry:
 class Run:
     """Collects a run's registry events and publishes them, with its record, in a single commit.
 
-    A run is known by its job, its model and its time. If it has `finished` before, `record` is the record from
-    then, so a restart neither registers a second version nor repeats an event. A stop before the commit leaves no
-    events at all, and so never an alias that was deleted but not set again.
+    A run is known by its job, its model, its time and its parameters. If it has `finished` before, `record` is the
+    record from then, so a restart neither registers a second version nor repeats an event. A stop before the commit
+    leaves no events at all, and so never an alias that was deleted but not set again.
     """
 
-    def __init__(self, registry: Registry, job: str, model_name: str, now: datetime):
+    def __init__(self, registry: Registry, job: str, model_name: str, now: datetime, parameters: Mapping | None = None):
         self.registry = registry
         self.now = as_utc(now)
         self._base = registry.events.snapshot()
         self._folder = f"{_RUNS}/{uuid.uuid4().hex}"
         self._events: list[dict] = []
-        run_id = f"{job}/{model_name}/{self.now.isoformat()}"
+        parameters = dict(parameters or {})
+        digest = hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()[:16]
+        run_id = f"{job}/{model_name}/{self.now.isoformat()}/{digest}"
         earlier = self._base.notes.get(_RUNS, {}).get(run_id)
         self.finished = earlier is not None
-        self.record = registry.read_record(earlier) if earlier else RunRecord(run_id, model_name)
+        self.record = registry.read_record(earlier) if earlier else RunRecord(run_id, model_name, parameters=parameters)
 
     def _event(self, event_type: str, **values: str) -> None:
         self._events.append({"event_type": event_type, "model_name": self.record.model_name, **values})
 
-    def register(self, version: str, model: TokenModel | None = None) -> None:
+    def register(self, version: str, model: TokenModel | Transformer | None = None) -> None:
         """Make a new version in stage Staging, with aliases for its number and the date, and save its weights."""
-        if self.registry.events.snapshot().version != self._base.version:
+        registry = self.registry
+        if registry.events.snapshot().version != self._base.version:
             raise CommitConflict("another run has changed the registry")
-        if model:
-            names = {"model_name": F.lit(self.record.model_name), "model_version": F.lit(version)}
-            self.registry.weights.upsert(model.weights.withColumns(names).hint("rebalance"), on=list(names))
+        names = {"model_name": F.lit(self.record.model_name), "model_version": F.lit(version)}
+
+        def save(table: Table, rows: DataFrame) -> None:
+            table.upsert(rows.withColumns(names).hint("rebalance"), on=list(names))
+
+        if isinstance(model, Transformer):
+            save(registry.tensors, model.tensor_rows(registry.spark))
+            save(registry.files, model.file_rows(registry.spark))
+        elif model:
+            save(registry.weights, model.weights)
         self.record.model_version = version
         self._event("register", model_version=version)
         self.set_stage("Staging")

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.errors import DataError
 from tonemill.functions.times import time_literal
 from tonemill.operators.datasets import SETS, set_sizes, usable_examples
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
@@ -19,9 +20,9 @@ from tonemill.operators.metrics import metrics_report, overall_metrics, with_out
 from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import TokenModel, classify, logits_by_each
 from tonemill.operators.training import TrainingSettings, train
-from tonemill.operators.transformer import WINDOW_TOKENS, fit_head, load_encoder, transformer_model
+from tonemill.operators.transformer import FINE_TUNING, Transformer, fine_tune
 from tonemill.operators.tuning import FOLDS, LEARNING_RATES, cross_validate
-from tonemill.plans.registry import TRANSFORMER, Registry, Run, RunRecord
+from tonemill.plans.registry import Registry, Run, RunRecord
 from tonemill.plans.validation import challenge, measure, promote
 from tonemill.runtime import materialize
 
@@ -32,12 +33,10 @@ PREDICTIONS = "predictions"
 _DEFAULTS = TrainingSettings()
 
 
-def _train_and_test(
-    run: Run, labeled: DataFrame, settings: dict, needed: Sequence[str] = SETS
-) -> tuple[DataFrame, DataFrame]:
-    """The usable rows of both sets, whose sizes go on record with the settings. Fails if a needed set is empty."""
+def _train_and_test(run: Run, labeled: DataFrame, needed: Sequence[str] = SETS) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of both sets, whose sizes go on record. Fails if a needed set is empty."""
     sizes = set_sizes(usable_examples(labeled, *SETS), needed)
-    run.record.parameters |= {**settings, "train_size": sizes["train"], "test_size": sizes["test"]}
+    run.record.parameters |= {"train_size": sizes["train"], "test_size": sizes["test"]}
     return usable_examples(labeled, "train"), usable_examples(labeled, "test")
 
 
@@ -45,7 +44,7 @@ def _loss_metrics(epoch_losses: list[float]) -> dict:
     return {"epoch_losses": epoch_losses, "final_train_loss": epoch_losses[-1]}
 
 
-def _register_next(run: Run, model: TokenModel | None = None) -> None:
+def _register_next(run: Run, model: TokenModel | Transformer) -> None:
     run.register(run.registry.roles(run.record.model_name).next_version, model)
 
 
@@ -53,36 +52,37 @@ def train_baseline(
     registry: Registry, labeled: DataFrame, model_name: str, now: datetime, settings: TrainingSettings = _DEFAULTS
 ) -> RunRecord:
     """Train a model from nothing, measure it on the test set and register it."""
-    run = Run(registry, "baseline", model_name, now)
+    run = Run(registry, "baseline", model_name, now, asdict(settings))
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
+    train_set, test_set = _train_and_test(run, labeled)
     fit = train(train_set, "example_id", settings)
     model = fit.model()
-    run.record.metrics = measure(test_set, {"new": model})["new"] | _loss_metrics(fit.epoch_losses())
+    run.record.metrics = measure(test_set, {"new": model}, settings.batch_size)["new"]
+    run.record.metrics |= _loss_metrics(fit.epoch_losses())
     _register_next(run, model)
     return run.finish("registered")
 
 
 def train_transformer(
-    registry: Registry, labeled: DataFrame, model_name: str, now: datetime, checkpoint: str, window: int = WINDOW_TOKENS
+    registry: Registry,
+    labeled: DataFrame,
+    model_name: str,
+    now: datetime,
+    base_version: str,
+    settings: TrainingSettings = FINE_TUNING,
 ) -> RunRecord:
-    """Adapt a pretrained encoder to the train set by fitting a classification head, measure it, and register it.
-
-    The encoder's own weights stay as they are, and the version refers to them where they lie.
-    """
-    run = Run(registry, "transformer", model_name, now)
+    """Fine-tune a registered version of a transformer on the train set, measure the result, and register it."""
+    run = Run(registry, "transformer", model_name, now, {**asdict(settings), "base_version": base_version})
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, {"checkpoint": checkpoint, "window": window})
-    encoder = load_encoder(registry.spark, checkpoint, window)
-    head, loss = fit_head(train_set, encoder)
-    record = run.record
-    record.metrics = measure(test_set, {"new": transformer_model(encoder, head)})["new"] | {"final_train_loss": loss}
-    registry.storage.create(run.artifact_path("head.json"), json.dumps(asdict(head)).encode())
-    location = registry.storage.qualified(checkpoint)
-    record.tags[TRANSFORMER] = {"checkpoint": location, "window": window, "head": record.artifacts["head.json"]}
-    _register_next(run)
+    train_set, test_set = _train_and_test(run, labeled)
+    start = registry.load(model_name, base_version)
+    if not isinstance(start, Transformer):
+        raise DataError(f"version {base_version} of {model_name} is no stored transformer")
+    model, losses = fine_tune(train_set, "example_id", start, settings)
+    run.record.metrics = measure(test_set, {"new": model}, settings.batch_size)["new"] | _loss_metrics(losses)
+    _register_next(run, model)
     return run.finish("registered")
 
 
@@ -98,22 +98,22 @@ def weekly_retrain(
 
     Without a champion the latest version stands in; one that cannot be loaded has accuracy 0.
     """
-    run = Run(registry, "retrain", model_name, now)
+    run = Run(registry, "retrain", model_name, now, {**asdict(settings), "threshold": threshold})
     if run.finished:
         return run.record
     record, roles = run.record, registry.roles(model_name)
-    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
-    record.parameters["threshold"] = threshold
+    train_set, test_set = _train_and_test(run, labeled)
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.latest if roles.champion is None else roles.champion
     champion = registry.load(model_name, record.champion_version)
-    record.champion_metrics = measure(test_set, {CHAMPION: champion})[CHAMPION]
+    record.champion_metrics = measure(test_set, {CHAMPION: champion}, settings.batch_size)[CHAMPION]
     to_beat = record.champion_metrics.get("accuracy", 0.0)
     if to_beat >= threshold:
         return run.finish("champion_passed")
     fit = train(train_set, "example_id", settings)
     challenger = fit.model()
-    record.metrics = measure(test_set, {CHALLENGER: challenger})[CHALLENGER] | _loss_metrics(fit.epoch_losses())
+    record.metrics = measure(test_set, {CHALLENGER: challenger}, settings.batch_size)[CHALLENGER]
+    record.metrics |= _loss_metrics(fit.epoch_losses())
     run.register(roles.next_version, challenger)
     if record.metrics["accuracy"] <= to_beat:
         return run.finish("champion_kept")
@@ -131,18 +131,18 @@ def continue_training(
     settings: TrainingSettings = _DEFAULTS,
 ) -> RunRecord:
     """Train the latest version further, register the result, validate it, and promote it if its F1 is the best."""
-    run = Run(registry, "continue", model_name, now)
+    run = Run(registry, "continue", model_name, now, {**asdict(settings), "min_accuracy": min_accuracy})
     if run.finished:
         return run.record
     record, roles, store = run.record, registry.roles(model_name), registry.store()
-    train_set, test_set = _train_and_test(run, labeled, asdict(settings))
+    train_set, test_set = _train_and_test(run, labeled)
     start = store.load(model_name, roles.latest)
-    record.parameters |= {"min_accuracy": min_accuracy, "base_version": roles.latest if start else None}
+    record.parameters["base_version"] = roles.latest if start else None
     fit = train(train_set, "example_id", settings, start)
     models = {CHALLENGER: fit.model(), CHAMPION: registry.load(model_name, roles.champion, store)}
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.champion
-    record.metrics, record.champion_metrics = measure(test_set, models).values()
+    record.metrics, record.champion_metrics = measure(test_set, models, settings.batch_size).values()
     record.metrics |= _loss_metrics(fit.epoch_losses())
     run.register(roles.next_version, models[CHALLENGER])
     if challenge(run, roles, min_accuracy, unopposed=models[CHAMPION] is None) != "approved":
@@ -154,10 +154,10 @@ def train_with_curve(
     registry: Registry, labeled: DataFrame, model_name: str, now: datetime, settings: TrainingSettings = _DEFAULTS
 ) -> RunRecord:
     """Train and register a model, keeping every example's class and loss after each epoch as `predictions`."""
-    run = Run(registry, "curve", model_name, now)
+    run = Run(registry, "curve", model_name, now, asdict(settings))
     if run.finished:
         return run.record
-    train_set, _ = _train_and_test(run, labeled, asdict(settings), needed=["train"])
+    train_set, _ = _train_and_test(run, labeled, needed=["train"])
     fit = train(train_set, "example_id", settings, keep_epochs=True)
     models = {f"epoch_{epoch}": fit.model(epoch=epoch) for epoch in range(1, settings.epochs + 1)}
     keep = ["example_id", "dataset", "true_class"]
@@ -190,17 +190,17 @@ def tune(
     `predictions` holds each train row's class from the model that did not see its fold, and each test row's from
     the refitted model.
     """
-    run = Run(registry, "tune", model_name, now)
+    run = Run(registry, "tune", model_name, now, {**asdict(settings), "folds": folds, "rates": list(learning_rates)})
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, asdict(settings), needed=["train"])
+    train_set, test_set = _train_and_test(run, labeled, needed=["train"])
     columns = "example_id", "dataset", "true_class", "text"
     tuned = cross_validate(train_set.select(*columns), "example_id", settings, learning_rates, folds)
     tested = classify(test_set.select(*columns), "text", tuned.model)
     setting = "learning_rate={learning_rate}, epochs={epochs}, batch_size={batch_size}".format(**asdict(tuned.settings))
     predictions = tuned.out_of_fold.unionByName(tested, allowMissingColumns=True).withColumn("setting", F.lit(setting))
     predictions = run.save_table(PREDICTIONS, predictions)
-    run.record.parameters |= {**asdict(tuned.settings), "folds": folds}
+    run.record.parameters |= asdict(tuned.settings)
     run.record.metrics = {
         **metrics_report(predictions.where(F.col("dataset") == "test")),
         **_loss_metrics(tuned.epoch_losses),
@@ -223,7 +223,7 @@ def train_on_answers(
 
     `predictions` gives each post's `role` ('train', 'held_out' or 'unlabeled'), its label and its class.
     """
-    run = Run(registry, "answers", model_name, now)
+    run = Run(registry, "answers", model_name, now, {**asdict(settings), "held_out_from": held_out_from.isoformat()})
     if run.finished:
         return run.record
     labels = materialize(latest_labels(answers).withColumnRenamed("class_index", "true_class"), "labels")
@@ -240,7 +240,6 @@ def train_on_answers(
     predictions = classified.select("tweet_id", role.alias("role"), label, "predicted_class")
     predictions = run.save_table(PREDICTIONS, predictions)
     held_out = predictions.where(F.col("role") == "held_out").withColumnRenamed("labeled_class", "true_class")
-    run.record.parameters = {**asdict(settings), "held_out_from": held_out_from.isoformat()}
     run.record.metrics = metrics_report(held_out) | _loss_metrics(fit.epoch_losses())
     _register_next(run, model)
     return run.finish("registered")

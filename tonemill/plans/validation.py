@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -11,49 +12,84 @@ from pyspark.sql import functions as F
 
 from tonemill.operators.datasets import usable_examples
 from tonemill.operators.gates import MIN_ACCURACY
-from tonemill.operators.metrics import EVALUATION_BATCH, batch_mean_loss, metrics_report, overall_metrics, with_outcome
-from tonemill.operators.registry import CHALLENGER, CHAMPION, Roles
-from tonemill.operators.scoring import Model, TokenModel, classify, classify_by_each
-from tonemill.plans.registry import TRANSFORMER, Registry, Run, RunRecord
-from tonemill.runtime import cached
+from tonemill.operators.metrics import EVALUATION_BATCH, overall_metrics, with_outcome
+from tonemill.operators.registry import CHALLENGER, CHAMPION, Roles, latest_in_stage
+from tonemill.operators.scoring import Model, TokenModel, logits_by_each
+from tonemill.plans.registry import Registry, Run, RunRecord
+from tonemill.runtime import collect_metadata
 from tonemill.sources.csv_files import pair_columns
 
 CSV_MIN_ACCURACY = 0.7
 
+_MODELS_PER_PASS = 16
 
-def measure(examples: DataFrame, models: Mapping[str, Model | None]) -> dict[str, dict]:
-    """Each model's metrics and confusion matrix, empty without a model or examples. Token models share a pass."""
-    examples = examples.select("example_id", "true_class", "text")
-    linear = {name: model for name, model in models.items() if isinstance(model, TokenModel)}
-    predictions = [
-        classify(examples, "text", model).select("true_class", F.lit(name).alias("model"), "predicted_class")
+
+@dataclass(frozen=True)
+class Validation:
+    """Which versions are tested and how, and whether one that passes may go on from challenger to champion."""
+
+    stage: str = "Staging"
+    min_accuracy: float = MIN_ACCURACY
+    batch_size: int = EVALUATION_BATCH
+    to_champion: bool = True
+
+
+def _outcomes(examples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Every example's class and loss under each `model`. Token models share their passes over the texts."""
+    keep = examples.drop("text").columns
+    linear = [name for name, model in models.items() if isinstance(model, TokenModel)]
+    scored = [
+        model.with_logits(examples, "text").withColumn("model", F.lit(name))
         for name, model in models.items()
-        if model and name not in linear
+        if name not in linear
     ]
-    if linear:
-        scored = classify_by_each(examples, "text", linear)
-        predictions.append(scored.unpivot("true_class", list(linear), "model", "predicted_class"))
+    for start in range(0, len(linear), _MODELS_PER_PASS):
+        together = {name: models[name] for name in linear[start : start + _MODELS_PER_PASS]}
+        scored.append(logits_by_each(examples, "text", together).unpivot(keep, list(together), "model", "logits"))
+    return with_outcome(reduce(DataFrame.unionByName, scored))
+
+
+def measure(
+    examples: DataFrame,
+    models: Mapping[str, Model | None],
+    batch_size: int = EVALUATION_BATCH,
+    order: str = "example_id",
+) -> dict[str, dict]:
+    """Each model's metrics, confusion matrix and loss; empty without a model or examples.
+
+    The loss is the mean of the mean cross-entropies of consecutive batches. All but the last batch are full, so it
+    follows from the sum of all losses and the last few, and the examples need not be numbered.
+    """
+    if batch_size < 1:
+        raise ValueError("the batch size must be at least 1")
     measured: dict[str, dict] = {name: {} for name in models}
-    if predictions:
-        for row in overall_metrics(reduce(DataFrame.unionByName, predictions), ["model"]).collect():
-            metrics = row.asDict()
-            measured[metrics.pop("model")] = metrics
+    names = {f"model_{number}": name for number, name in enumerate(models) if models[name]}
+    if not names:
+        return measured
+    examples = examples.select(F.col(order).alias("place"), "true_class", "text")
+    last_places = [place for (place,) in examples.select("place").orderBy(F.desc("place")).take(batch_size)]
+    loss = F.col("loss").try_cast("decimal(28, 15)")
+    ending = F.when(F.col("place") >= min(last_places, default=0), F.struct("place", loss.alias("loss")))
+    sums = {"total": lambda *_: F.sum(loss), "ending": lambda *_: F.sort_array(F.collect_list(ending))["loss"]}
+    outcomes = _outcomes(examples, {column: models[name] for column, name in names.items()})
+    for row in overall_metrics(outcomes, ["model"], sums).collect():
+        metrics = row.asDict()
+        full_batches, rest = divmod(row.samples - 1, batch_size)
+        total, last = metrics.pop("total") or 0, sum(filter(None, metrics.pop("ending")[-rest - 1 :]))
+        metrics["loss"] = (float(total - last) / batch_size + float(last) / (rest + 1)) / (full_batches + 1)
+        measured[names[metrics.pop("model")]] = metrics
     return measured
 
 
 def evaluate(examples: DataFrame, order: str, model: Model, batch_size: int = EVALUATION_BATCH) -> dict:
-    """Any model's metrics, confusion matrix and loss over batches in the given order; empty without examples."""
-    with cached(with_outcome(model.with_logits(examples.select(order, "true_class", "text"), "text"))) as outcomes:
-        report = metrics_report(outcomes)
-        if report:
-            report["loss"] = batch_mean_loss(outcomes, order, batch_size=batch_size).first().loss
-    return report
+    """What `measure` finds for a single model."""
+    return measure(examples, {"only": model}, batch_size, order)["only"]
 
 
-def challenge(run: Run, roles: Roles, min_accuracy: float, unopposed: bool) -> str:
+def challenge(run: Run, roles: Roles, min_accuracy: float, unopposed: bool, to_champion: bool = True) -> str:
     """Validate the run's version and let it challenge the run's champion. Returns the validation status.
 
-    An approved version becomes challenger. It becomes champion too if it is `unopposed` or its F1 is higher.
+    An approved version becomes challenger. With `to_champion` it goes on if it is `unopposed` or its F1 is higher.
     """
     record = run.record
     accuracy, f1 = record.metrics.get("accuracy"), record.metrics.get("f1")
@@ -67,7 +103,7 @@ def challenge(run: Run, roles: Roles, min_accuracy: float, unopposed: bool) -> s
     }
     if status == "approved":
         run.set_alias(CHALLENGER, taken_from=record.model_name if roles.challenger is not None else None)
-        if unopposed or (champion_f1 is not None and f1 > champion_f1):
+        if to_champion and (unopposed or (champion_f1 is not None and f1 > champion_f1)):
             promote(run)
     return status
 
@@ -87,24 +123,54 @@ def validate_and_promote(
     model_name: str,
     now: datetime,
     version: str | None = None,
-    stage: str = "Staging",
-    min_accuracy: float = MIN_ACCURACY,
+    rules: Validation = Validation(),
 ) -> RunRecord:
-    """Test a version, by default the newest in `stage`, against the champion of the first model that has one."""
-    run = Run(registry, f"validate-{version or stage}", model_name, now)
+    """Test a version, by default the newest in the stage, against the champion of the first model that has one."""
+    run = Run(registry, "validate", model_name, now, {**asdict(rules), "version": version})
     if run.finished:
         return run.record
     record, store, roles = run.record, registry.store(), registry.all_roles()
-    record.parameters = {"stage": stage, "min_accuracy": min_accuracy}
-    record.model_version = version or registry.latest_in_stage(model_name, stage)
+    record.model_version = version or registry.latest_in_stage(model_name, rules.stage)
     champions = ((name, held.champion) for name, held in roles.items() if held.champion is not None)
     record.champion_model, record.champion_version = next(champions, (None, None))
     models = {
         CHALLENGER: registry.load(model_name, record.model_version, store),
         CHAMPION: registry.load(record.champion_model, record.champion_version, store),
     }
-    record.metrics, record.champion_metrics = measure(usable_examples(labeled, "test"), models).values()
-    return run.finish(challenge(run, roles.get(model_name, Roles()), min_accuracy, record.champion_model is None))
+    measured = measure(usable_examples(labeled, "test"), models, rules.batch_size)
+    record.metrics, record.champion_metrics = measured.values()
+    own, unopposed = roles.get(model_name, Roles()), record.champion_model is None
+    return run.finish(challenge(run, own, rules.min_accuracy, unopposed, rules.to_champion))
+
+
+def validate_models(
+    registry: Registry, labeled: DataFrame, now: datetime, rules: Validation, model_names: Sequence[str] = ()
+) -> list[RunRecord]:
+    """Test the newest version in the stage of each named model, by default of all, in one pass over the test set.
+
+    Each model has a run of its own, and a version that may go on to champion meets the champion of its own model.
+    """
+    staged = latest_in_stage(registry.events.read()).where(F.col("stage_name") == rules.stage)
+    found = sorted(collect_metadata(staged.select("model_name", "model_version"), "models"))
+    candidates = {name: version for name, version in found if not model_names or name in model_names}
+    store, roles, models = registry.store(), registry.all_roles(), {}
+    for name, version in candidates.items():
+        champion = roles.get(name, Roles()).champion if rules.to_champion else None
+        models[f"{CHALLENGER} {name}"] = registry.load(name, version, store)
+        models[f"{CHAMPION} {name}"] = registry.load(name, champion, store)
+    measured = measure(usable_examples(labeled, "test"), models, rules.batch_size)
+
+    def conclude(name: str, version: str) -> RunRecord:
+        run = Run(registry, "validate-models", name, now, {**asdict(rules), "version": version})
+        if run.finished:
+            return run.record
+        record, own = run.record, roles.get(name, Roles())
+        record.model_version, record.champion_version = version, own.champion
+        record.champion_model = None if own.champion is None else name
+        record.metrics, record.champion_metrics = measured[f"{CHALLENGER} {name}"], measured[f"{CHAMPION} {name}"]
+        return run.finish(challenge(run, own, rules.min_accuracy, own.champion is None, rules.to_champion))
+
+    return [conclude(name, version) for name, version in candidates.items()]
 
 
 def validate_from_csv(
@@ -121,22 +187,19 @@ def validate_from_csv(
 
     The status is 'approved' or 'rejected', or 'failed' if there is no such version, no weights or no usable pair.
     """
-    run = Run(registry, f"validate-csv-{version or stage}", model_name, now)
+    choice = {"version": version, "stage": stage, "min_accuracy": min_accuracy}
+    run = Run(registry, "validate-csv", model_name, now, {"texts": texts_path, "labels": labels_path, **choice})
     if run.finished:
         return run.record
     record = run.record
     pairs = pair_columns(registry.spark, {"text": texts_path, "sentiment": labels_path})
     version = version or registry.latest_in_stage(model_name, stage)
     model = registry.load(model_name, version)
-    record.parameters = {"texts": texts_path, "labels": labels_path, "version": version, "min_accuracy": min_accuracy}
+    record.parameters["version"] = version
     record.metrics = evaluate(usable_examples(pairs), "record_no", model) if model else {}
     if not record.metrics:
         return run.finish("failed")
-    if isinstance(model, TokenModel):
-        run.register(registry.roles(model_name).next_version, model)
-    else:
-        record.tags[TRANSFORMER] = registry.tags(model_name, version)[TRANSFORMER]
-        run.register(registry.roles(model_name).next_version)
+    run.register(registry.roles(model_name).next_version, model)
     if record.metrics["accuracy"] < min_accuracy:
         return run.finish("rejected")
     run.set_stage("Production")

@@ -86,3 +86,14 @@ class Export:
         if weights:
             registry.weights.adopt(self.path("model_weights"))
         return registry
+
+    def transformer_registry(self) -> Registry:
+        """A sandbox registry that starts out with the exported transformer's events, files and tensors."""
+        registry = Registry(self.spark, self.sandbox("registry"))
+        for name in ("events", "files", "tensors"):
+            getattr(registry, name).adopt(self.path(f"transformer_{name}"))
+        return registry
+
+    def recorded_calls(self) -> DataFrame:
+        """What calls to the remote labeller brought back."""
+        return self.spark.read.schema(schemas.LABELER_REPLIES.ddl()).parquet(self.path("labeler_replies"))

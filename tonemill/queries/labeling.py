@@ -9,8 +9,11 @@ from tonemill.errors import DataError
 from tonemill.functions.labels import class_name
 from tonemill.operators import labeling
 from tonemill.operators.pacing import CallPolicy
+from tonemill.plans.labeling import label_from_recording
 from tonemill.queries import sql_parts as sql
 from tonemill.queries.inputs import EXPORT_TIME, Export
+from tonemill.sources.schemas import LABELER_ANSWERS
+from tonemill.sources.table import Table
 
 STORED_LABELER = ("mood_large", "3")
 
@@ -92,3 +95,14 @@ LABELER_MODEL_AGREEMENT_SQL = f"""
            {sql.count("class_index = predicted_sentiment")} AS agreed, agreed / nullif(labeled, 0) AS accuracy
     FROM product_posts LEFT JOIN {sql.LATEST_LABELS} ON tweet_id = staging_tweet_id GROUP BY topic
 """
+
+
+def remote_llm_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the recent unmoved posts from the recorded calls; returns each one's label and the calls that it took."""
+    export = Export(spark, data_dir)
+    answers = Table(spark, export.sandbox("answers"), LABELER_ANSWERS).adopt(export.path("labeler_answers"))
+    staging = export.read("staging_posts")
+    made = label_from_recording(answers, staging, export.recorded_calls(), EXPORT_TIME)
+    labels = labeling.label_status(labeling.pending_posts(staging, EXPORT_TIME), answers.read())
+    calls = made.groupBy("tweet_id").agg(F.count("*").alias("calls"))
+    return labels.join(calls, "tweet_id", "left").fillna({"calls": 0})

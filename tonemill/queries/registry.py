@@ -165,3 +165,40 @@ VALIDATE_AND_PROMOTE_SQL = f"""
     LEFT JOIN (FROM {_holders("champion")} LEFT JOIN measured USING (model_name, model_version)
                ORDER BY model_name LIMIT 1) AS old ON true
 """
+
+
+def validate_to_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every model's newest Staging version, with its loss, and make those that pass its challenger."""
+    export = Export(spark, data_dir)
+    own, rules = export.registry(), validation.Validation(to_champion=False)
+    records = validation.validate_models(own, export.read("labeled_posts"), EXPORT_TIME, rules)
+    roles = own.all_roles()
+    verdicts = [
+        {
+            **vars(record),
+            **record.metrics,
+            "validation_status": record.status,
+            "challenger_version": roles.get(record.model_name, registry.Roles()).challenger,
+        }
+        for record in records
+    ]
+    schema = """model_name string, model_version string, accuracy double, f1 double, loss double,
+        validation_status string, challenger_version string, champion_version string"""
+    return local_rows(spark, verdicts, schema)
+
+
+VALIDATE_TO_CHALLENGER_SQL = f"""
+    WITH outputs AS (
+        SELECT *, [total / 1000 FOR total IN sums] AS logits
+        FROM {sql.scored(sql.examples("test"), "text", "model_weights")})
+    SELECT new.model_name, new.model_version, accuracy, f1, loss,
+           CASE WHEN accuracy >= 0.8 THEN 'approved' WHEN accuracy < 0.8 THEN 'rejected' ELSE 'failed' END
+               AS validation_status,
+           if(accuracy >= 0.8, new.model_version, challenger.model_version) AS challenger_version,
+           champion.model_version AS champion_version
+    FROM (FROM (FROM {sql.STAGES} WHERE stage_name = 'Staging')
+          LEFT JOIN {sql.version_metrics("outputs")} USING (model_name, model_version)
+          LEFT JOIN {sql.batch_losses("outputs", "example_id")} USING (model_name, model_version, samples)) AS new
+    LEFT JOIN {_holders("challenger")} AS challenger ON new.model_name = challenger.model_name
+    LEFT JOIN {_holders("champion")} AS champion ON new.model_name = champion.model_name
+"""

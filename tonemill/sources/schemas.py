@@ -152,3 +152,19 @@ SERVICE_EVENTS = TableSpec(
     ),
     key=("event_id",),
 )
+
+LABELER_REPLIES = TableSpec(
+    fields(tweet_id="bigint", attempt_no="bigint", status_code="int", reply="string"), key=("tweet_id", "attempt_no")
+)
+
+TRANSFORMER_FILES = TableSpec(
+    fields(model_name="string", model_version="string", file_name="string", file_bytes="binary"),
+    key=("model_name", "model_version", "file_name"),
+)
+
+TRANSFORMER_TENSORS = TableSpec(
+    fields(
+        model_name="string", model_version="string", tensor_name="string", dims="array<int>", weights="array<float>"
+    ),
+    key=("model_name", "model_version", "tensor_name"),
+)
