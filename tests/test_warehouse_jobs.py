@@ -41,6 +41,22 @@ def test_updates_that_would_damage_the_table_are_refused(spark, folder, conditio
         jobs.update_where(make_warehouse(spark, folder).staging, conditions, values, NOW)
 
 
+def test_a_correction_of_product_survives_stops_and_is_not_repeated(spark, folder):
+    warehouse = make_warehouse(spark, folder, [post(1), post(2)], [product_row(1), product_row(2, 2), product_row(3)])
+    correct = partial(jobs.correct_product_where, warehouse, {"predicted_sentiment": 1})
+    with pytest.raises(ValueError):
+        correct({"topic": None}, NOW)
+    for table in (warehouse.staging, warehouse.product):
+        with stopped_at_commit(table.folder):
+            correct({"predicted_sentiment": 0}, NOW)
+    for now in (NOW, day(31, 5)):
+        correct({"predicted_sentiment": 0}, now)
+    product = rows(warehouse.product.read(), "staging_tweet_id", "predicted_sentiment", "updated_at")
+    assert product == [(1, 0, NOW), (2, 2, day(30, 12)), (3, 0, NOW)]
+    marks = rows(warehouse.staging.read(), "tweet_id", "processed_done", "moved_at", "updated_at")
+    assert marks == [(1, True, day(30, 12), NOW), (2, False, None, day(30))]
+
+
 def test_a_null_condition_updates_nothing(spark, folder):
     staging = make_warehouse(spark, folder, [post(1)]).staging
     jobs.update_where(staging, {"moved_at": None}, {"topic": "changed"}, NOW)

@@ -93,6 +93,7 @@ HITS = required("--hits", "Parquet crawl hits")
 TOPIC_TAGS = required("--topic-tags", "Parquet table of topics and their tags")
 ANSWERS = required("--answers", "folder of the table of the labeller's answers")
 WHERE = required("--where", "equality conditions as a JSON object", type=json.loads)
+CHANGED = optional("--table", "table to change", "staging", choices=["staging", "product"])
 COLUMN_MAP = optional("--column-map", "JSON file that maps record fields to staging columns")
 RUN_HOURS = optional("--run-hours", "hours to process, by default all", (), nargs="+", type=_time)
 RECENT_DAYS = optional("--window-days", "how many days back posts are taken", WINDOW_DAYS)
@@ -255,16 +256,20 @@ def run_propagate(spark: SparkSession, args: Namespace) -> None:
     warehouse.propagate_to_staging(_warehouse(spark, args), args.now)
 
 
-@command("update", WAREHOUSE, WHERE, required("--set", "new values as a JSON object", type=json.loads))
+@command("update", WAREHOUSE, CHANGED, WHERE, required("--set", "new values as a JSON object", type=json.loads))
 def run_update(spark: SparkSession, args: Namespace) -> None:
-    """Update the staging rows that meet the conditions."""
-    warehouse.update_where(_warehouse(spark, args).staging, args.where, args.set, args.now)
+    """Update the rows that meet the conditions. The staging rows of corrected product rows are marked as moved."""
+    if args.table == "product":
+        warehouse.correct_product_where(_warehouse(spark, args), args.where, args.set, args.now)
+    else:
+        warehouse.update_where(_warehouse(spark, args).staging, args.where, args.set, args.now)
 
 
-@command("delete", WAREHOUSE, WHERE)
+@command("delete", WAREHOUSE, CHANGED, WHERE)
 def run_delete(spark: SparkSession, args: Namespace) -> None:
-    """Delete the staging rows that meet the conditions, and their product rows."""
-    warehouse.delete_staging_where(_warehouse(spark, args), args.where)
+    """Delete the rows that meet the conditions. Staging rows take their product rows with them."""
+    delete = warehouse.delete_product_where if args.table == "product" else warehouse.delete_staging_where
+    delete(_warehouse(spark, args), args.where)
 
 
 @command(

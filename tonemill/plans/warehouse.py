@@ -90,15 +90,37 @@ def _selection(conditions: Mapping[str, object]) -> Column:
     return all_equal(conditions)
 
 
-def update_where(table: Table, conditions: Mapping[str, object], values: Mapping[str, object], now: datetime) -> None:
-    """Set values, and `updated_at`, in the rows that meet all equality conditions."""
+def _check_values(table: Table, values: Mapping[str, object]) -> None:
     for field in table.spec.fields:
         if field.name in values and (field.name in table.spec.key or (field.required and values[field.name] is None)):
             raise ValueError(f"{field.name} cannot be set to {values[field.name]!r}")
+
+
+def update_where(table: Table, conditions: Mapping[str, object], values: Mapping[str, object], now: datetime) -> None:
+    """Set values, and `updated_at`, in the rows that meet all equality conditions."""
+    _check_values(table, values)
     selected = _selection(conditions)
     table.rewrite(find=lambda rows: rows.where(selected), change=lambda rows: update_rows(rows, selected, values, now))
 
 
+def correct_product_where(
+    warehouse: Warehouse, conditions: Mapping[str, object], values: Mapping[str, object], now: datetime
+) -> None:
+    """Update the product rows that meet all equality conditions, and mark their staging rows as moved.
+
+    Staging goes first: once product is updated the conditions may no longer hold, and a restart would miss the rows.
+    """
+    _check_values(warehouse.product, values)
+    corrected = update_rows(warehouse.product.read().where(_selection(conditions)), F.lit(True), values, now)
+    propagate_to_staging(warehouse, now, corrected)
+    update_where(warehouse.product, conditions, values, now)
+
+
+def delete_product_where(warehouse: Warehouse, conditions: Mapping[str, object]) -> None:
+    """Delete the product rows that meet all equality conditions. Staging stays as it is."""
+    warehouse.product.delete_where(_selection(conditions))
+
+
 def delete_staging_where(warehouse: Warehouse, conditions: Mapping[str, object]) -> None:
     """Delete the staging rows that meet all equality conditions; their product rows go first, so none is orphaned."""
     selected = _selection(conditions)

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonemill.operators import moves
 from tonemill.operators.rows import select_rows
@@ -17,6 +18,8 @@ TOPIC = "Zorvane Derby"
 UNMOVED_OF_TOPIC = {"topic": TOPIC, "moved_to_product": False}
 MOVED_OF_TOPIC = {"topic": TOPIC, "moved_to_product": True}
 BACK_IN_QUEUE = {"moved_to_product": False, "moved_at": None}
+NEUTRAL_OF_TOPIC = {"topic": TOPIC, "predicted_sentiment": 1}
+RETIRED_TOPIC = "Retired Plovane Poll"
 RETENTION_TIME = EXPORT_TIME - timedelta(minutes=1)
 
 
@@ -132,6 +135,33 @@ def _survivors(deleted: str, product_stays: str = "true") -> str:
 DELETE_STAGING_WHERE_SQL = f"SELECT table_name, tweet_id, topic FROM {_survivors(_SELECTED)}"
 
 
+def correct_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn one topic's neutral product rows negative and delete a retired topic's; returns the rows of both tables."""
+    warehouse = Export(spark, data_dir).warehouse("staging", "product")
+    jobs.correct_product_where(warehouse, NEUTRAL_OF_TOPIC, {"predicted_sentiment": 0}, EXPORT_TIME)
+    jobs.delete_product_where(warehouse, {"topic": RETIRED_TOPIC})
+    shared = ["tweet_id", "topic", "predicted_sentiment", "created_at", "updated_at", "processed_at"]
+    marks = ["processed_done", "moved_to_product", "moved_at"]
+    staging = warehouse.staging.read().select(F.lit("staging").alias("table_name"), *shared, *marks)
+    product = warehouse.product.read().withColumnRenamed("staging_tweet_id", "tweet_id")
+    return staging.unionByName(product.withColumn("table_name", F.lit("product")), allowMissingColumns=True)
+
+
+CORRECT_PRODUCT_ROWS_SQL = f"""
+    WITH judged AS (SELECT *, topic = '{TOPIC}' AND predicted_sentiment = 1 AS corrected FROM product_posts)
+    SELECT 'staging' AS table_name, tweet_id, s.topic, s.predicted_sentiment, s.created_at,
+           if(corrected, {sql.NOW}, s.updated_at) AS updated_at,
+           coalesce(p.processed_at, s.processed_at) AS processed_at,
+           coalesce(corrected, s.processed_done) AS processed_done,
+           coalesce(corrected, s.moved_to_product) AS moved_to_product, coalesce(p.processed_at, s.moved_at) AS moved_at
+    FROM staging_posts AS s LEFT JOIN (FROM judged WHERE corrected) AS p ON tweet_id = staging_tweet_id
+    UNION ALL
+    SELECT 'product', staging_tweet_id, topic, if(corrected, 0, predicted_sentiment), created_at,
+           if(corrected, {sql.NOW}, updated_at), processed_at, NULL, NULL, NULL
+    FROM judged WHERE topic <> '{RETIRED_TOPIC}'
+"""
+
+
 def daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete what is older than seven days, as the job did a minute before the export; returns what is left."""
     warehouse = Export(spark, data_dir).warehouse("staging", "product")
