@@ -1,9 +1,12 @@
 """Streams must give their stated result when rows come late, in pieces, and across a crash."""
 
+import json
+import os
 import random
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +27,7 @@ from tests.support import (
     write_parquet,
 )
 from tonemill.operators.constraints import check_table
-from tonemill.plans.ingest import checked, rejected
+from tonemill.plans.ingest import LoadRules, checked, rejected
 from tonemill.queries import streams as stated
 from tonemill.queries.inputs import SERVED_MODEL, TABLES, Export
 from tonemill.sources.schemas import RAW_POSTS, REGISTRY_EVENTS, SERVICE_EVENTS, STAGING
@@ -62,8 +65,8 @@ def run_roughly(spark, folder, monkeypatch):
             VersionedFolder.commit(target.folder, *arguments, **named)
             raise Stopped
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(target.folder, "commit", commit_and_die)
+        with monkeypatch.context() as patches, pytest.raises(StreamingQueryException, match="Stopped"):
+            patches.setattr(target.folder, "commit", commit_and_die)
             deliver_and_run(0)
         deliver_and_run(1)
 
@@ -82,6 +85,43 @@ def test_ingest(spark, folder, odd_dir, options, run_roughly):
     assert rows(warehouse.rejects.read(), "seq", "reason") == rows(expected_rejects, "seq", "reason")
 
 
+def landed(text):
+    return dict(zip(RAW_POSTS.columns[2:], hit(0, text)[2:]))
+
+
+def test_hits_without_a_number_all_load_and_can_be_scored_at_once(spark, folder, options):
+    warehouse, registry = make_warehouse(spark, folder), make_registry(spark, folder)
+    Path(folder, "hits").mkdir()
+    records = [landed("good"), landed("good"), {"seq": 1, **landed("bad")}, {"seq": 1, **landed("bad")}]
+    Path(folder, "hits/0.json").write_text("\n".join(map(json.dumps, records)))
+    hits = file_stream(spark, f"{folder}/hits", RAW_POSTS, "json")
+    score = ingest.scoring_step(warehouse, registry, "m", lambda: NOW)
+    ingest.stream_ingest(warehouse, hits, LoadRules(), lambda: NOW, options, score).awaitTermination()
+    assert rows(warehouse.product.read(), "predicted_sentiment") == [(0,), (2,), (2,)]
+
+
+def test_landed_files_reach_product_once_across_stops_at_every_stage(spark, folder, options, caplog):
+    warehouse, registry, landing = make_warehouse(spark, folder), make_registry(spark, folder), Path(folder, "landing")
+
+    def run():
+        stream = ingest.stream_landing(warehouse, registry, str(landing), LoadRules(), "m", lambda: NOW, options)
+        stream.awaitTermination()
+
+    landing.mkdir()
+    (landing / "raw_2.json").write_text(json.dumps([landed("good"), landed("good"), {"text": "no topic"}], indent=2))
+    (landing / "raw_broken.json").write_text(json.dumps([landed("lost"), landed("lost")])[:-9])
+    for table in (warehouse.staging, warehouse.product, warehouse.staging):
+        with patch.object(table.folder, "commit", side_effect=Stopped), pytest.raises(StreamingQueryException):
+            run()
+    (landing / "raw_1.json").write_text(json.dumps([landed("bad")]))
+    os.utime(landing / "raw_1.json", (1e9, 1e9))
+    run()
+    posts = rows(warehouse.staging.read(), "content", "moved_to_product")
+    assert posts == [("bad", True), ("good", True), ("good", True)]
+    assert rows(warehouse.product.read(), "predicted_sentiment") == [(0,), (2,), (2,)]
+    assert rows(warehouse.rejects.read(), "text") == [("no topic",)] and "raw_broken.json" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("job", "spec", "sources", "result", "statement"),
     [

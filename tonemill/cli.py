@@ -434,11 +434,28 @@ def run_validate_csv(spark: SparkSession, args: Namespace) -> int:
     return _report(validation.validate_from_csv(registry, args.texts, args.labels, args.model, args.now, *choice))
 
 
-@command("stream-ingest", *LOADING, HITS, *STREAM, optional("--format", "parquet or json", "parquet"))
+@command(
+    "stream-ingest",
+    *LOADING,
+    HITS,
+    *STREAM,
+    optional("--format", "parquet, or json for JSON lines", "parquet"),
+    optional("--score-with", "also score each batch into product", nargs=2, metavar=("REGISTRY", "MODEL")),
+)
 def run_stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load arriving crawl hits into staging, each exactly once."""
-    hits, rules = file_stream(spark, args.hits, schemas.RAW_POSTS, args.format), _rules(spark, args)
-    streaming_ingest.stream_ingest(_warehouse(spark, args), hits, rules, _now, _stream(args)).awaitTermination()
+    tables, hits, steps = _warehouse(spark, args), file_stream(spark, args.hits, schemas.RAW_POSTS, args.format), []
+    if args.score_with:
+        registry, model = args.score_with
+        steps.append(streaming_ingest.scoring_step(tables, Registry(spark, registry), model, _now))
+    streaming_ingest.stream_ingest(tables, hits, _rules(spark, args), _now, _stream(args), *steps).awaitTermination()
+
+
+@command("stream-landing", *LOADING, REGISTRY, MODEL, required("--folder", "arriving JSON array files"), *STREAM)
+def run_stream_landing(spark: SparkSession, args: Namespace) -> None:
+    """Load a crawler's arriving files into staging and score them into product, each record exactly once."""
+    sources = _warehouse(spark, args), Registry(spark, args.registry), args.folder, _rules(spark, args)
+    streaming_ingest.stream_landing(*sources, args.model, _now, _stream(args)).awaitTermination()
 
 
 @command("stream-score", WAREHOUSE, REGISTRY, MODEL, required("--posts", "arriving Parquet staging rows"), *STREAM)

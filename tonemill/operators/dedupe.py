@@ -60,28 +60,30 @@ def burst_slots(hits: DataFrame, quiet: timedelta = QUIET_PERIOD, max_delay: str
 
     Slots are as long as the quiet period. Only a slot's first hit can open a burst, and only the last hit of the
     slot before can prevent that. So every hit is sent to its own slot and to the next, and one aggregation with a
-    few values of state decides, on a table or a stream and in any arrival order. On a stream, `max_delay` frees
-    the state of older slots and ignores hits that come later than that.
+    few values of state decides, on a table or a stream and in any arrival order. The state is keyed by the text's
+    `digest`, and only a hit's own slot holds the text. On a stream, `max_delay` frees the state of older slots and
+    ignores hits that come later than that.
     """
     seconds = int(quiet.total_seconds())
     own = F.col("ahead") == 0
     sent = (
         _stripped(hits)
-        .select("seq", "text", "run_at", F.explode(F.lit([0, seconds])).alias("ahead"))
+        .select("seq", "text", "run_at", digest("text").alias("digest"))
+        .withColumn("ahead", F.explode(F.lit([0, seconds])))
         .withColumn("slot", F.timestamp_add("SECOND", F.col("ahead"), period_start(F.col("run_at"), seconds)))
     )
-    keys = ["text", "slot"]
+    keys = ["digest", "slot"]
     if max_delay:
         closes = F.timestamp_add("SECOND", F.lit(seconds), F.col("slot")).cast("timestamp")
         sent = sent.withColumn("closes", closes).withWatermark("closes", f"{max_delay} {2 * seconds} seconds")
         keys.append("closes")
     slots = sent.groupBy(*keys).agg(
-        F.min(F.when(own, F.struct("run_at", "seq"))).alias("first"),
+        F.min(F.when(own, F.struct("run_at", "seq", "text"))).alias("first"),
         F.max(F.when(~own, F.col("run_at"))).alias("before"),
     )
     silent = F.col("before").isNull() | (F.col("first.run_at") > F.timestamp_add("SECOND", F.lit(seconds), "before"))
     return slots.where(F.col("first").isNotNull()).select(
-        "text", "slot", "first.seq", "first.run_at", silent.alias("opens_burst")
+        "digest", "slot", "first.text", "first.seq", "first.run_at", silent.alias("opens_burst")
     )
 
 

@@ -1,4 +1,4 @@
-"""Streams of crawl hits: into staging, and through the filter for recurring texts."""
+"""Streams of crawl hits: into staging, on into product, and through the filter for recurring texts."""
 
 from __future__ import annotations
 
@@ -11,33 +11,90 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.operators.dedupe import QUIET_PERIOD, burst_slots
 from tonemill.plans.ingest import LoadRules, load_records
+from tonemill.plans.registry import Registry
+from tonemill.plans.scoring import score_unscored
 from tonemill.plans.warehouse import Warehouse
+from tonemill.sources.json_arrays import load_json_arrays
+from tonemill.sources.raw_files import RECORD_SCHEMA, sort_out
 from tonemill.sources.schemas import TableSpec, fields
 from tonemill.streaming.live_table import LiveTable
-from tonemill.streaming.runner import EVENT_TIME, Batch, StreamOptions, drop_copies, start
+from tonemill.streaming.runner import EVENT_TIME, Batch, StreamOptions, drop_copies, file_reader, start
+
+Clock = Callable[[], datetime]
 
 BURST_SLOTS = TableSpec(
-    fields(text="string", slot="timestamp_ntz", seq="bigint", run_at="timestamp_ntz", opens_burst="boolean"),
-    key=("text", "slot"),
+    fields(
+        digest="binary",
+        slot="timestamp_ntz",
+        text="string",
+        seq="bigint",
+        run_at="timestamp_ntz",
+        opens_burst="boolean",
+    ),
+    key=("digest", "slot"),
     day_column="slot",
 )
 
 
+def _load_once(
+    warehouse: Warehouse, batch: Batch, records: Callable[[DataFrame], DataFrame], rules: LoadRules, now: datetime
+) -> bool:
+    """Commit the batch's records together with its number. Returns False if that was done before a restart."""
+    base = warehouse.staging.snapshot()
+    bookmark = f"stream_{batch.stream_id}"
+    if base.notes.get(bookmark, -1) >= batch.number:
+        return False
+    load_records(warehouse, records(batch.rows), rules, now, base, {bookmark: batch.number})
+    return True
+
+
 def stream_ingest(
-    warehouse: Warehouse, hits: DataFrame, rules: LoadRules, clock: Callable[[], datetime], options: StreamOptions
+    warehouse: Warehouse,
+    hits: DataFrame,
+    rules: LoadRules,
+    clock: Clock,
+    options: StreamOptions,
+    then: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Clean, check and append each hit once. The batch's number is committed with its rows, so none loads twice."""
+    """Clean, check and append each hit once; hits without a `seq` are all different. `then` follows every commit."""
 
     def load(batch: Batch) -> None:
-        base = warehouse.staging.snapshot()
-        bookmark = f"stream_{batch.stream_id}"
-        if base.notes.get(bookmark, -1) >= batch.number:
+        if not _load_once(warehouse, batch, lambda rows: rows, rules, clock()):
             # The deduplication saves its state only if the batch is read to its end.
             batch.rows.count()
-        else:
-            load_records(warehouse, batch.rows.drop(EVENT_TIME), rules, clock(), base, {bookmark: batch.number})
+        then()
+
+    numbered = drop_copies(hits.where(F.isnotnull("seq")), "seq", F.col("run_at"), options.max_delay).drop(EVENT_TIME)
+    return start(numbered.unionByName(hits.where(F.isnull("seq"))), options, "append", load)
+
+
+def scoring_step(warehouse: Warehouse, registry: Registry, model_name: str, clock: Clock) -> Callable[[], int]:
+    """A step that scores the committed, unmoved posts with the champion of the moment. It is safe to repeat."""
+    return lambda: score_unscored(warehouse, registry.champion(model_name), clock(), unmoved_only=True)
+
+
+def stream_landing(
+    warehouse: Warehouse,
+    registry: Registry,
+    folder: str,
+    rules: LoadRules,
+    model_name: str,
+    clock: Clock,
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Load the JSON array files that arrive in a folder into staging, each once, and score them into product.
+
+    Files may arrive in any order, but each must appear whole, by a rename: an unreadable one is reported and passed
+    over. While there is no champion, posts stay unmoved, and the first batch that finds one scores them.
+    """
+    score = scoring_step(warehouse, registry, model_name, clock)
+
+    def load_and_score(batch: Batch) -> None:
+        _load_once(warehouse, batch, lambda rows: sort_out(rows).records, rules, clock())
+        score()
 
-    return start(drop_copies(hits, "seq", F.col("run_at"), options.max_delay), options, "append", load)
+    reader = file_reader(warehouse.spark).option("pathGlobFilter", "*.json")
+    return start(load_json_arrays(reader, folder, RECORD_SCHEMA), options, "append", load_and_score)
 
 
 def stream_dedupe(

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tonemill.session import preferring
 from tonemill.sources.schemas import TableSpec
@@ -51,6 +49,13 @@ class Batch:
     number: int
 
 
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of bounded batches that takes every arriving file, however old its time stamp is."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def file_stream(
     spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
@@ -59,27 +64,18 @@ def file_stream(
     if storage.exists(path) and not storage.is_folder(path):
         folder, _, name = storage.qualified(path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(spec.ddl()).format(file_format).options(mode="FAILFAST", **limit).load(path)
+    return file_reader(spark, files_per_batch).load(path, file_format, spec.ddl(), mode="FAILFAST")
 
 
 def drop_copies(rows: DataFrame, key: str, event_time: Column, max_delay: str | None = None) -> DataFrame:
-    """Let each integer key of a stream pass once, even if its copies come in later batches.
+    """Let each key of a stream pass once, even if its copies come in later batches. The state holds only the keys.
 
-    Spark's stateful deduplication has no map-side step. Copies are therefore thinned out in each Arrow batch
-    first, so that a row that was delivered millions of times does not flood one state partition. With `max_delay`,
-    the rows keep their event time as the watermarked column EVENT_TIME, by which an aggregation can expire too.
+    With `max_delay`, the rows keep their event time as the watermarked column EVENT_TIME, by which an aggregation can
+    expire too.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    thinned = rows.mapInArrow(thin_out, rows.schema)
     if not max_delay:
-        return thinned.dropDuplicates([key])
-    timed = thinned.withColumn(EVENT_TIME, event_time.cast("timestamp")).withWatermark(EVENT_TIME, max_delay)
+        return rows.dropDuplicates([key])
+    timed = rows.withColumn(EVENT_TIME, event_time.cast("timestamp")).withWatermark(EVENT_TIME, max_delay)
     return timed.dropDuplicates([key, EVENT_TIME])
 
 
