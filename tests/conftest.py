@@ -39,6 +39,8 @@ def code_generation(request, spark):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the exported tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.01")
 
 
