@@ -25,7 +25,7 @@ _PROBES_AT_ONCE = 16
 
 
 def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> DataFrame:
-    """A file or folder in which each file is a JSON array or JSON lines. Missing, empty or unreadable content is an error."""
+    """A file, or a folder of files, each a JSON array or JSON lines. Missing or unreadable content is an error."""
     storage = Storage(spark)
     files = {name: size for name, size in storage.data_files(path).items() if size}
     if not files:
