@@ -139,8 +139,10 @@ def fine_tune(
     """
     if not start.tensors:
         raise DataError("the version has no tensors to train from")
-    shard = F.pmod(draw(key, settings.seed, F.lit("shard")), F.lit(shard_count(examples, SHARD_EXAMPLES)))
-    sharded = examples.select(shard.alias("shard"), F.col(key).alias("key"), "true_class", "text")
+    count = shard_count(examples, SHARD_EXAMPLES)
+    shard = F.pmod(draw(key, settings.seed, F.lit("shard")), F.lit(count)).cast("int").alias("shard")
+    # A shard is few bytes but seconds of work, so each gets a task rather than being merged with others by size.
+    sharded = examples.select(shard, F.col(key).alias("key"), "true_class", "text").repartitionById(count, "shard")
     model, losses = start, []
     for epoch in range(1, settings.epochs + 1):
         tensors, loss = _epoch(sharded, model, settings, epoch)
