@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.text import hashtags
 from tonemill.functions.times import format_time, hour_start, time_literal
 from tonemill.operators.dedupe import first_per_text
-from tonemill.operators.joins import lookup_join
+from tonemill.operators.joins import BROADCAST_ROWS, lookup_join
 from tonemill.runtime import materialize
 
 MAX_RESULTS = 20
@@ -38,11 +38,8 @@ def _latest(matches: DataFrame, within: Sequence[str], max_results: int) -> Data
 
 
 def _with_texts(found: DataFrame, feed: DataFrame) -> DataFrame:
-    """Fetch the texts of the few posts that were found, which is cheaper than shuffling those of all candidates.
-
-    The posts are stored first, so that Spark knows their size and can take them to the texts.
-    """
-    return feed.select("post_id", "text").join(materialize(found, "found"), "post_id").distinct()
+    """Fetch the texts of the few posts that were found, which is cheaper than shuffling those of all candidates."""
+    return feed.select("post_id", "text").join(found, "post_id").distinct()
 
 
 def _posted(feed: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
@@ -63,7 +60,9 @@ def search_latest(
 ) -> DataFrame:
     """The latest posts of every configured tag, from `since` up to but not including `until`."""
     tags, feed = configured_tags(topic_tags).select("tag"), _posted(feed, since, until)
-    found = _with_texts(_latest(_matches(feed, tags).drop("text"), ["tag"], max_results), feed)
+    tag_rows = tags.count()
+    latest = _latest(_matches(feed, tags, tag_rows).drop("text"), ["tag"], max_results)
+    found = _with_texts(F.broadcast(latest) if tag_rows * max_results <= BROADCAST_ROWS else latest, feed)
     return found.select("tag", "result_no", "post_id", "created_at", "text")
 
 
@@ -79,7 +78,8 @@ def hourly_hits(feed: DataFrame, topic_tags: DataFrame, max_results: int = MAX_R
     tag_rows = tags.count()
     timed = _posted(feed).withColumn("run_at", hour_start(F.col("created_at")))
     matches = _matches(timed, tags.select("tag"), tag_rows)
-    found = _with_texts(_latest(matches.drop("text"), ["run_at", "tag"], max_results), timed)
+    # Once the found posts are stored, Spark knows their size, and takes them to the texts if they are few.
+    found = _with_texts(materialize(_latest(matches.drop("text"), ["run_at", "tag"], max_results), "found"), timed)
     return lookup_join(found, tags, "tag", spread_by="post_id", lookup_rows=tag_rows)
 
 

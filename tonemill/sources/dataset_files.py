@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import compress
 
@@ -15,13 +14,12 @@ from tonemill.functions.replies import STRICT_JSON
 from tonemill.operators.numbering import pin_positions
 from tonemill.parallelism import batched_listing
 from tonemill.sources.json_arrays import scan_json_arrays
-from tonemill.sources.storage import Storage
+from tonemill.sources.storage import Storage, for_each_path
 from tonemill.sources.versioned import VersionedFolder
 
 EXAMPLE_SCHEMA = "text string, sentiment string"
 
 _SET_FOLDERS = {"train": "train_dataset", "test": "test_dataset"}
-_PROBES_AT_ONCE = 16
 
 
 def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> DataFrame:
@@ -37,8 +35,7 @@ def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> Da
             raise DataError(f"{name} is not JSON")
         return first == "["
 
-    with ThreadPoolExecutor(_PROBES_AT_ONCE) as pool:
-        arrays = {name: files[name] for name in compress(files, pool.map(holds_array, files))}
+    arrays = {name: files[name] for name in compress(files, for_each_path(holds_array, files))}
     scans = []
     if lines := [name for name in files if name not in arrays]:
         with batched_listing(spark):

@@ -12,6 +12,7 @@ from tonemill.functions.times import hour_key, hour_of_key, hour_start
 from tonemill.parallelism import batched_listing
 from tonemill.runtime import collect_metadata, local_rows, materialize
 from tonemill.sources.schemas import RAW_RECORD
+from tonemill.sources.storage import for_each_path
 from tonemill.sources.versioned import Segment, Snapshot, VersionedFolder
 
 SAME_POST = ["run_at", "text"]
@@ -51,7 +52,8 @@ class RawLake:
 
     def publish(self, base: Snapshot, landed: Sequence[Segment]) -> None:
         """Put landed hours in place of their earlier content. Refuses all of them if any is missing or empty."""
-        if hollow := [path for path in self.folder.locations(landed) if not self.folder.storage.size(path)]:
+        paths = self.folder.locations(landed)
+        if hollow := [path for path, size in zip(paths, for_each_path(self.folder.storage.size, paths)) if not size]:
             raise DataError(f"refusing to publish missing or empty output: {', '.join(hollow)}")
         if landed:
             hours = {segment.partition for segment in landed}

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_CALLS_AT_ONCE = 8
+
 
 class Storage:
     """Access to folders and small files through the session's Hadoop file systems."""
@@ -73,6 +77,12 @@ class Storage:
         return not files.exists(location) and files.rename(draft, location)
 
 
+def for_each_path(call: Callable[[str], object], paths: Iterable[str]) -> list:
+    """The results of a small file operation on many paths, several of which wait for the file system at once."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, paths))
+
+
 def file_name() -> Column:
     """The name of a scanned row's file, as the file system spells it."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
