@@ -19,22 +19,24 @@ SLICE_BYTES = 2 << 20
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
-def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into even runs of whole rows with about `limit` bytes of text, or list elements, at most."""
-    if not len(values):
-        return
-    if pa.types.is_struct(values.type):
-        yield slice(0, len(values))
-        return
-    sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    ends = np.cumsum(sizes.to_numpy(), dtype=np.int64)
+def even_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows of these sizes into even runs of about `limit` in all at most."""
+    ends = bounds_of(sizes)
     goals = np.linspace(0, ends[-1], math.ceil(ends[-1] / limit) + 1)[1:-1]
-    for start, stop in pairwise(sorted({0, *np.searchsorted(ends, goals, "right").tolist(), len(values)})):
+    for start, stop in pairwise(sorted({0, *np.searchsorted(ends[1:], goals, "right").tolist(), len(sizes)})):
         yield slice(start, stop)
     # Workers are reused, and Arrow would hold on to this batch's working memory while later stages need their own.
     pa.default_memory_pool().release_unused()
 
 
+def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """The `even_runs` of a batch by its bytes of text or its list elements. A batch of structs stays whole."""
+    if pa.types.is_struct(values.type):
+        return even_runs(np.zeros(len(values), np.int64), limit)
+    sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+    return even_runs(sizes.to_numpy(), limit)
+
+
 def annotate(
     rows: DataFrame, values: Column, compute: Callable[[pa.Array], Columns], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:

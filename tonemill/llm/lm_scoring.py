@@ -53,12 +53,13 @@ def score_texts(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         block = Block(*unpack(own["packet"][0]))
         pairs = block.pairs()
         values, weights = (answers(replies.filter(pc.field("about") == about)) for about in ("words", "pairs"))
-        counts, own_tables, customers, tables = values[0], values[1::3], values[2::3], values[3::3]
+        seated = weights[np.unique(pairs.hashes(), return_inverse=True)[1]]
+        counts, seatings = values[0], values[1:].reshape(prior.samples, 3, -1)
+        own_tables, customers, tables = np.bitwise_xor.accumulate(seatings, out=seatings).swapaxes(0, 1)
         fresh = (prior.parent_strength + prior.parent_discount * all_tables) / choices
         parents = (customers - prior.parent_discount * tables + fresh) / (prior.parent_strength + all_customers)
         passed_on = prior.strength + prior.discount * own_tables
         inherited = sum(mass[pairs.contexts] * parent[pairs.dishes] for mass, parent in zip(passed_on, parents))
-        seated = weights[np.unique(pairs.hashes(), return_inverse=True)[1]]
         chances = (seated + inherited / len(parents)) / (prior.strength + counts[pairs.contexts])
         unigram = np.log10((counts + 0.5) / (tokens + 0.5 * choices))
         return pa.table(

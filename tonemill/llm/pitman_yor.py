@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,7 @@ class LanguageModel:
 
     `pairs` has each pair's customers, less the discount for each table, averaged over the samples. `words` has each
     word's count and then, per sample, the tables in its own restaurant, and its customers and tables in the parent.
+    A sample is stored as its bitwise difference from the one before, which is mostly 0 and so takes little room.
     """
 
     settings: PitmanYor
@@ -211,7 +213,8 @@ def _pair_table(pairs: DataFrame, settings: PitmanYor, before_samples: list[_Swe
 def _word_table(words: DataFrame, samples: list[_Sweep]) -> DataFrame:
     def stack(own: pa.Table, seated: pa.Table) -> pa.Table:
         shard, (hashes, totals) = own["shard"][0].as_py(), unpack(own["packet"][0])
-        values = np.vstack([totals[0], *(unpack(packet)[0] for packet in seated.sort_by("sweep")["packet"])])
+        seatings = [unpack(packet)[0] for packet in seated.sort_by("sweep")["packet"]]
+        values = np.vstack([totals[0], *(earlier ^ later for earlier, later in pairwise([0, *seatings]))])
         return packet_table([(shard, shard, pack(hashes, values))])
 
     seated = [sweep.seated.select("shard", "packet", F.lit(sweep.number).alias("sweep")) for sweep in samples]

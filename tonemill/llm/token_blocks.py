@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import bounds_of, one_of_each, slices, split_words
+from tonemill.llm.batches import bounds_of, even_runs, one_of_each, split_words
 from tonemill.llm.columns import whole_text
 from tonemill.llm.packets import pack
 from tonemill.runtime import materialize
@@ -74,8 +74,9 @@ class Block(NamedTuple):
 
 
 def _block_of(texts: pa.Array) -> Block:
-    values, bounds = split_words(pc.ascii_lower(texts))
-    encoded = values.dictionary_encode()
+    encoded, bounds = split_words(pc.ascii_lower(texts))
+    encoded = encoded.dictionary_encode()
+    pa.default_memory_pool().release_unused()
     spellings = [*encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b""]
     words, indexes = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64), return_inverse=True)
     tokens = np.insert(encoded.indices.to_numpy(), bounds[1:], len(spellings) - 1)
@@ -91,10 +92,11 @@ def tokenize(docs: DataFrame, training: Column | None = None, block_bytes: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy()
             for flag in (False, True):
-                own = batch.filter(pc.equal(batch["training"], flag))
-                for part in slices(own["text"], block_bytes):
-                    block, ids = _block_of(own["text"][part]), own["doc_id"][part]
+                own = np.flatnonzero(batch["training"].to_numpy(zero_copy_only=False) == flag)
+                for part in even_runs(sizes[own], block_bytes):
+                    block, ids = _block_of(batch["text"].take(own[part])), batch["doc_id"].take(own[part])
                     listed = pa.ListArray.from_arrays([0, len(ids)], ids)
                     columns = [[flag], listed, [len(block.tokens)], [pack(*block)]]
                     yield pa.record_batch(columns, names=["training", "doc_ids", "n_tokens", "packet"])
