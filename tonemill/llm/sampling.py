@@ -12,6 +12,9 @@ from tonemill.runtime import collect_metadata, local_rows
 
 MAX_LABELS = 500
 
+# A text is very long if it would take more than this share of a label's bytes.
+_VERY_LONG = 1 / 8
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -27,6 +30,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds, se
     `label_rows` counts all rows with the label. Documents are drawn in the order of a seeded hash of their id, so the
     sample does not depend on partitioning. Null ids and labels are left out, and a repeated row is drawn once. Only
     ids are ranked, after a filter on the hash has left a few more than needed; no text but the sample's is shuffled.
+    Very long texts get the bytes that the others leave, so that one of them cannot crowd out the rest of its label.
     """
     known = labels.select("doc_id", "label").dropna()
     counted = known.groupBy("label").agg(F.count("*").alias("label_rows"))
@@ -39,13 +43,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds, se
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")))
         .where(F.col("rank") <= bounds.rows_per_label)
     )
+    size = F.octet_length("text")
+    filling = Window.partitionBy("label").orderBy(size > _VERY_LONG * bounds.bytes_per_label, "rank")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("label", "label_rows", "rank")
         .agg(whole_text(F.min("text")).alias("text"))
-        .where(F.octet_length("text") <= bounds.bytes_per_label)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("rank")))
+        .where(size <= bounds.bytes_per_label)
+        .withColumn("bytes", F.sum(size).over(filling))
         .where(F.col("bytes") <= bounds.bytes_per_label)
         .drop("bytes")
     )
