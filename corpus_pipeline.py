@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.llm import bpe, curriculum, quality_classifier, quality_rules, simhash
 from tonemill.llm.columns import word_count
 from tonemill.llm.queries import WEIGHT_CURVES, held_out, read_table, read_vocabulary
+from tonemill.llm.stored_order import with_steps
 from tonemill.runtime import materialize
 
 
@@ -32,12 +33,15 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, once. Texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the curriculum takes it, which is up to three times or never, in training order."""
+    """Each document as often as the curriculum takes it, which is up to three times or never, in training order.
+
+    A null source is a source like any other, and a document without words is never taken.
+    """
     packed = docs.selectExpr("doc_id", "source", "struct(*) AS document")
     schedule = curriculum.rotating_schedule(docs, WEIGHT_CURVES)
     plan = curriculum.plan_curriculum(packed, schedule, size=word_count("document.text"))
@@ -45,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by `n_tokens` and `token_ids`."""
-    return bpe.encode(docs, read_vocabulary()).drop("text")
+    """Replace each row's text by `n_tokens` and `token_ids`, which are 0 and empty for a null or empty text.
+
+    `step` is the row's place, from 1, in the order in which the mix stored it. A trainer reads the rows by it.
+    """
+    return bpe.encode(with_steps(docs), read_vocabulary()).drop("text")
 
 
 STAGES = [

@@ -31,6 +31,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, folder):
     assert set(mixed) < clean and max(mixed.values()) in (2, 3) and encoded == mixed
     taken = Counter(source for source, text in rows(results[4], "source", "text") for _ in words(text))
     assert all(abs(taken[name] - share * 80 * len(clean) / 8) <= 40 for name, share in (("a", 5), ("b", 2), (None, 1)))
+    in_order = [row.doc_id for row in corpus_pipeline.mix_sources(spark, results[3], folder).collect()]
+    assert rows(results[5], "step", "doc_id") == list(enumerate(in_order, 1))
     decoded = bpe.decode(results[5], queries.read_vocabulary())
     assert all(content.decode() == texts[key] for key, content in rows(decoded, "doc_id", "decoded"))
 
@@ -39,4 +41,5 @@ def test_an_empty_corpus(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, quality int", []).write.parquet(f"{folder}/labels.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids"] and result.count() == 0
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "step", "n_tokens", "token_ids"]
+    assert result.count() == 0
