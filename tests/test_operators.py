@@ -45,6 +45,16 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monke
     assert_matches_sql(result, odd_dir, statement)
 
 
+def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    for label, salted in (("narrow", False), ("w" * 5 * joins.ROW_BYTES, True)):
+        labeled = frame(spark, LABELED_POSTS, [(1, "train", "text", label), (2, "train", "text", "another")])
+        joined = joins.lookup_join(labeled, labeled.select("sentiment"), "sentiment", spread_by="example_id")
+        encoded = datasets.encode_labels(labeled, "example_id")
+        assert ["_salt" in physical_plan(result) for result in (joined, encoded)] == [salted, salted]
+        assert rows(encoded, "example_id", "class_index") == [(1, 1), (2, 0)]
+
+
 def test_hot_and_ordinary_texts_are_joined_back_alike(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.functions.labels import class_index, class_name
 from tonemill.functions.text import is_blank
-from tonemill.operators.joins import lookup_join
+from tonemill.operators.joins import lookup_join, weighed_rows
 from tonemill.operators.numbering import number_by_sort
 from tonemill.runtime import local_rows
 from tonemill.sources.schemas import require_columns
@@ -118,10 +118,11 @@ def encode_labels(labeled: DataFrame, key: str, label_map: Mapping[str, int] | N
     """
     blank = is_blank("sentiment")
     unknown = ~blank & class_index("sentiment").isNull()
-    dropped, distinct, unknowns = (
+    weight = weighed_rows(F.when(~blank, F.col("sentiment")))
+    dropped, distinct, unknowns, weighed = (
         labeled.groupBy("sentiment")
         .count()
-        .agg(F.sum(F.when(blank, F.col("count"))), F.count_if(~blank), F.count_if(unknown))
+        .agg(F.sum(F.when(blank, F.col("count"))), F.count_if(~blank), F.count_if(unknown), weight)
         .first()
     )
     log.info("dropped %d rows without a label; %d different labels remain", dropped or 0, distinct)
@@ -130,7 +131,7 @@ def encode_labels(labeled: DataFrame, key: str, label_map: Mapping[str, int] | N
     if label_map is not None:
         mapping, indexes, size = "given", _given_indexes(labels, label_map), len(label_map)
     elif unknowns:
-        mapping, indexes, size = "generated", _generated_indexes(labels, distinct), distinct
+        mapping, indexes, size = "generated", _generated_indexes(labels, weighed), weighed
     else:
         return kept.withColumns({"class_index": class_index("sentiment"), "mapping": F.lit("standard")})
     encoded = lookup_join(kept, indexes, "sentiment", spread_by=key, lookup_rows=size)

@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+ROW_BYTES = 256
 SALTS = 64
 HOT_KEYS = 10_000
 HOT_KEY_ROWS = 1_000
 
 
+def weighed_rows(text: Column | str) -> Column:
+    """The number of non-null texts, in which every full ROW_BYTES of one count as a further row."""
+    return F.zeroifnull(F.sum(F.floor(F.octet_length(text) / ROW_BYTES) + 1))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -22,11 +28,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup table without sending any key's rows to a single task.
 
-    The lookup is broadcast if it has at most BROADCAST_ROWS rows; `lookup_rows` gives a known upper bound and saves
-    the count. A larger one is repeated SALTS times, and each row meets the copy that its `spread_by` hashes to.
+    The lookup is broadcast if it has at most BROADCAST_ROWS `weighed_rows`, which bounds its bytes as well;
+    `lookup_rows` gives a known upper bound and saves the count. A larger one is repeated SALTS times, and each row
+    meets the copy that its `spread_by` hashes to.
     """
     if lookup_rows is None:
-        lookup_rows = lookup.count()
+        lookup_rows = lookup.agg(weighed_rows(F.struct("*").cast("string"))).first()[0]
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import CLASSES, class_name
 from tonemill.functions.logits import argmax, ranked_classes
 from tonemill.functions.text import tokens
-from tonemill.operators.joins import lookup_join
+from tonemill.operators.joins import lookup_join, weighed_rows
 from tonemill.operators.rows import all_equal
 from tonemill.parallelism import spread_if_small
 from tonemill.runtime import collect_metadata
@@ -106,8 +106,8 @@ class ModelStore:
 
     @cached_property
     def sizes(self) -> dict[ModelVersion, int]:
-        """The number of tokens of every version that has weights."""
-        counts = collect_metadata(self._weights.groupBy(*VERSION).count(), "model versions")
+        """The number of tokens, as `weighed_rows`, of every version that has weights."""
+        counts = collect_metadata(self._weights.groupBy(*VERSION).agg(weighed_rows("token")), "model versions")
         return {(name, version): size for name, version, size in sorted(counts)}
 
     def load(self, name: str | None, version: str | None) -> TokenModel | None:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.functions.text import tokens
 from tonemill.operators.descent import Shard, descend
+from tonemill.operators.joins import weighed_rows
 from tonemill.operators.scoring import WEIGHT_COLUMNS, WEIGHTS_PER_LOGIT, TokenModel
 from tonemill.operators.splits import SEED, draw
 from tonemill.runtime import local_rows, materialize
@@ -184,7 +185,7 @@ def train(
     stacked = reduce(DataFrame.union, (rows.withColumn("epoch", F.lit(epoch)) for epoch, rows in epochs.items()))
     totals = F.collect_list(F.when(F.isnull("token"), F.col("weights")))[0]
     losses = []
-    for epoch, size, cells in sorted(stacked.groupBy("epoch").agg(F.count("token"), totals).collect()):
+    for epoch, size, cells in sorted(stacked.groupBy("epoch").agg(weighed_rows("token"), totals).collect()):
         losses.append([loss / (count or 1) for loss, count, _ in np.reshape(cells, (len(trials), -1)).tolist()])
         log.info("epoch %d of %d: mean training loss %s", epoch, settings.epochs, np.round(losses[-1], 4))
 
