@@ -145,6 +145,16 @@ def test_validating_all_models_can_stop_at_challenger(spark, folder, labeled):
     assert registry.roles("m").champion == "2"
 
 
+def test_curves_and_tuning_report_the_loss_that_validation_finds(spark, folder, labeled):
+    registry, settings = Registry(spark, folder), TrainingSettings(epochs=1, batch_size=2)
+    curved = training.train_with_curve(registry, labeled, "m", NOW, settings)
+    tuned = training.tune(registry, labeled, "m", NOW, [0.2], 2, settings)
+    (tested,) = (point for point in curved.metrics["curve"] if point["dataset"] == "test")
+    models = {record.model_version: registry.load("m", record.model_version) for record in (curved, tuned)}
+    validated = validation.measure(usable_examples(labeled, "test"), models, settings.batch_size)
+    assert [tested["loss"], tuned.metrics["loss"]] == pytest.approx([found["loss"] for found in validated.values()])
+
+
 def test_validation_fails_without_a_version(spark, folder, labeled):
     registry = make_registry(spark, folder)
     assert validation.validate_and_promote(registry, labeled, "m", NOW).status == "failed"

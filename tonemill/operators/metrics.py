@@ -95,12 +95,6 @@ def overall_metrics(
     )
 
 
-def metrics_report(predictions: DataFrame) -> dict:
-    """The `overall_metrics` of all rows together, by name; empty if there are none."""
-    metrics = overall_metrics(predictions).first()
-    return metrics.asDict() if metrics else {}
-
-
 def class_metrics(predictions: DataFrame, by: Sequence[str] = (), classes: range = CLASSES) -> DataFrame:
     """Per group and class that occurs as true class: its counts, precision, recall and F1."""
     names = ("support", "predicted", "true_positives", "precision", "recall", "f1")

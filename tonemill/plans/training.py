@@ -15,14 +15,14 @@ from tonemill.functions.times import time_literal
 from tonemill.operators.datasets import SETS, set_sizes, usable_examples
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
 from tonemill.operators.labeling import latest_labels
-from tonemill.operators.metrics import metrics_report, overall_metrics, with_outcome
+from tonemill.operators.metrics import batch_mean_loss, overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import TokenModel, classify, logits_by_each
 from tonemill.operators.training import TrainingSettings, train
 from tonemill.operators.transformer import FINE_TUNING, Transformer, fine_tune
 from tonemill.operators.tuning import FOLDS, LEARNING_RATES, cross_validate
 from tonemill.plans.registry import Registry, Run, RunRecord
-from tonemill.plans.validation import challenge, measure, promote
+from tonemill.plans.validation import challenge, evaluate, measure, promote
 from tonemill.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -166,7 +166,9 @@ def train_with_curve(
         .withColumn("epoch", F.col("epoch") + 1)
     )
     predictions = run.save_table(PREDICTIONS, with_outcome(per_epoch))
-    curve = overall_metrics(predictions, ["epoch", "dataset"], {"mean_loss": lambda *_: F.avg("loss")})
+    by = ["epoch", "dataset"]
+    losses = batch_mean_loss(predictions, "example_id", by, settings.batch_size).select(*by, "loss")
+    curve = overall_metrics(predictions, by, {"mean_loss": lambda *_: F.avg("loss")}).join(losses, by)
     points = [row.asDict() for row in sorted(curve.collect())]
     run.record.metrics = {"curve": points, **_loss_metrics(fit.epoch_losses())}
     for point in points:
@@ -198,10 +200,10 @@ def tune(
     tested = classify(test_set.select(*columns), "text", tuned.model)
     setting = "learning_rate={learning_rate}, epochs={epochs}, batch_size={batch_size}".format(**asdict(tuned.settings))
     predictions = tuned.out_of_fold.unionByName(tested, allowMissingColumns=True).withColumn("setting", F.lit(setting))
-    predictions = run.save_table(PREDICTIONS, predictions)
+    run.save_table(PREDICTIONS, predictions)
     run.record.parameters |= asdict(tuned.settings)
     run.record.metrics = {
-        **metrics_report(predictions.where(F.col("dataset") == "test")),
+        **evaluate(test_set, "example_id", tuned.model, settings.batch_size),
         **_loss_metrics(tuned.epoch_losses),
         "settings": [{"learning_rate": rate, "validation_f1": f1} for rate, f1 in tuned.f1_by_rate.items()],
     }
@@ -237,8 +239,8 @@ def train_on_answers(
     classified = classify(posts, "text", model).join(labels, "tweet_id", "left")
     label = F.col("true_class").alias("labeled_class")
     predictions = classified.select("tweet_id", role.alias("role"), label, "predicted_class")
-    predictions = run.save_table(PREDICTIONS, predictions)
-    held_out = predictions.where(F.col("role") == "held_out").withColumnRenamed("labeled_class", "true_class")
-    run.record.metrics = metrics_report(held_out) | _loss_metrics(fit.epoch_losses())
+    run.save_table(PREDICTIONS, predictions)
+    held_out = posts.join(labels, "tweet_id").where(role == "held_out")
+    run.record.metrics = evaluate(held_out, "tweet_id", model, settings.batch_size) | _loss_metrics(fit.epoch_losses())
     _register_next(run, model)
     return run.finish("registered")
