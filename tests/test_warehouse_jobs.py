@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,22 @@ def test_answering_twice_counts_once(spark, folder):
         *(("predictions", "1", "success", *count) for count in [("NEGATIVE", 1), ("NEUTRAL", 1), ("POSITIVE", 2)]),
         ("texts_scored", None, None, None, 4),
     ]
+
+
+def test_counters_follow_the_answers_without_reading_the_old_ones(spark, folder):
+    registry, output = make_registry(spark, f"{folder}/registry"), ServiceOutput(spark, f"{folder}/service")
+
+    def counters_after(*requests):
+        bodies = [(request_id, NOW, text, None) for request_id, text in requests]
+        answer_backlog(output, registry, frame(spark, PREDICT_REQUESTS, bodies), "m")
+        return dict(rows(output.counters.read(), "predicted_label", "value"))
+
+    assert counters_after((1, "good"), (2, "bad")) == {"POSITIVE": 1, "NEGATIVE": 1, None: 2}
+    (earlier,) = output.answers.snapshot().segments
+    with patch.object(output.counters, "overwrite", wraps=output.counters.overwrite) as overwrite:
+        assert counters_after((3, "good")) == {"POSITIVE": 2, "NEGATIVE": 1, None: 3}
+    assert not any(earlier.path in path for path in overwrite.call_args.args[0].inputFiles())
+    assert counters_after((2, "meh")) == {"POSITIVE": 2, "NEUTRAL": 1, None: 3}
+    with stopped_at_commit(output.counters.folder):
+        counters_after((4, "bad"))
+    assert counters_after((5, "meh")) == {"POSITIVE": 2, "NEUTRAL": 2, "NEGATIVE": 1, None: 5}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tonemill.operators.telemetry import count_predictions
 from tonemill.plans.registry import Registry
 from tonemill.sources.schemas import TableSpec, fields
 from tonemill.sources.table import Table
+from tonemill.sources.versioned import Segment, Snapshot
 
 ANSWERS = TableSpec(
     fields(request_id="bigint", status="int", predictions="array<int>", model_version="string"), key=("request_id",)
@@ -20,6 +23,9 @@ COUNTERS = TableSpec(
     key=("counter", "model_version", "outcome", "predicted_label"),
 )
 
+_LABELS = ["model_version", "outcome", "predicted_label"]
+_ANSWERS_VERSION = "answers_version"
+
 
 class ServiceOutput:
     """The answers to requests, and the counters 'texts_scored' and 'predictions' over all of them."""
@@ -29,15 +35,32 @@ class ServiceOutput:
         self.counters = Table(spark, f"{root}/counters", COUNTERS)
 
 
+def _update_counters(output: ServiceOutput, before: Snapshot) -> None:
+    """Add the answers that came after `before` and take off those that they replaced; no others are read.
+
+    If a stopped run has left the counters behind `before`, all answers are counted anew.
+    """
+
+    def counts(segments: Iterable[Segment], sign: int) -> DataFrame:
+        answers = output.answers.read(segments).withColumn("outcome", F.lit("success"))
+        return count_predictions(answers).select(*_LABELS, (sign * F.col("predictions")).alias("value"))
+
+    after = output.answers.snapshot()
+    if output.counters.snapshot().notes.get(_ANSWERS_VERSION) == before.version:
+        old, new = set(before.segments), set(after.segments)
+        known = output.counters.read().where(F.col("counter") == "predictions").drop("counter")
+        terms = known.unionByName(counts(new - old, 1)).unionByName(counts(old - new, -1))
+    else:
+        terms = counts(after.segments, 1)
+    counter = F.when(F.grouping_id() == 0, "predictions").otherwise("texts_scored")
+    totals = terms.groupingSets([_LABELS, []], *_LABELS).agg(counter.alias("counter"), F.sum("value").alias("total"))
+    counted = totals.where(F.col("total") > 0).withColumnRenamed("total", "value")
+    output.counters.overwrite(counted, {_ANSWERS_VERSION: after.version})
+
+
 def answer_backlog(output: ServiceOutput, registry: Registry, requests: DataFrame, model_name: str) -> None:
     """Answer all requests with the champion of the moment when the run starts. Earlier answers to them are replaced."""
-    version = registry.roles(model_name).champion
+    version, before = registry.roles(model_name).champion, output.answers.snapshot()
     answers = answer_requests(requests, registry.load(model_name, version))
     output.answers.upsert(answers.withColumn("model_version", F.when(F.isnotnull("predictions"), F.lit(version))))
-    labels = ["model_version", "outcome", "predicted_label"]
-    counter = F.when(F.grouping_id() == 0, "predictions").otherwise("texts_scored")
-    output.counters.overwrite(
-        count_predictions(output.answers.read().withColumn("outcome", F.lit("success")))
-        .groupingSets([labels, []], *labels)
-        .agg(counter.alias("counter"), F.sum("predictions").alias("value"))
-    )
+    _update_counters(output, before)

@@ -115,11 +115,11 @@ class Table:
             rows = rows.withColumn(self.spec.key[0], new_key)
         return self.folder.stage(rows, "parquet", day)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
+    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Replace all rows, in one commit with `notes`."""
         base = self.snapshot()
         staged = self.stage(rows)
-        self.folder.commit(base, add=staged, drop=base.segments, notes=self._key_note(base, staged))
+        self.folder.commit(base, add=staged, drop=base.segments, notes={**(notes or {}), **self._key_note(base, staged)})
 
     def insert(
         self, rows: DataFrame, now: datetime, base: Snapshot | None = None, notes: Mapping | None = None
