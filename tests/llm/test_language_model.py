@@ -1,6 +1,7 @@
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, documents, with_clashes, words
 from tests.support import frame, rows
 from tonemill.llm import queries
 from tonemill.llm.lm_scoring import score_texts
-from tonemill.llm.packets import by_shard, pack, unpack
+from tonemill.llm.packets import Hop, pack, route, unpack
 from tonemill.llm.pitman_yor import PitmanYor, fit_language_model
 from tonemill.llm.seating import log_stirling, sample_tables
 from tonemill.llm.token_blocks import tokenize
@@ -35,7 +36,36 @@ def test_packets_round_trip_and_shards_cover_all_keys():
     arrays = [keys, np.arange(12).reshape(3, 4)[:, 1:3], np.zeros((2, 0), np.float32), np.array([-1], np.int8)]
     for given, found in zip(arrays, unpack(pa.scalar(pack(*arrays))), strict=True):
         assert found.dtype == given.dtype and np.array_equal(found, given)
-    assert list(by_shard(keys, 5)) == [(0, slice(0, 2)), (2, slice(2, 3)), (4, slice(3, 4))]
+    assert list(Hop(5, 5).parts(7, keys)) == [(0, slice(0, 2)), (2, slice(2, 3)), (4, slice(3, 4))]
+    assert list(Hop(5, 2).parts(7, keys[:0])) == []
+
+
+@pytest.mark.parametrize("shards, fan_out, hops", [(1, 2, 1), (8, 8, 1), (9, 8, 2), (101, 5, 3), (1_000, 10, 3)])
+def test_keys_reach_their_owners_within_the_fan_out(shards, fan_out, hops):
+    keys = np.random.default_rng(0).integers(2**64, size=(20, 500), dtype=np.uint64)
+    held = {sender << 33: own.tolist() for sender, own in enumerate(keys)}
+    assert len(route(shards, fan_out)) == hops
+    for hop in route(shards, fan_out):
+        sent, held = held, defaultdict(list)
+        for sender, own in sent.items():
+            ordered = np.array(sorted(own), np.uint64)
+            parts = list(hop.parts(sender, ordered))
+            assert len(parts) <= fan_out
+            for shard, part in parts:
+                held[shard] += ordered[part].tolist()
+    owners = {key: shard for shard, own in held.items() for key in own}
+    assert owners == {key: (key >> 32) * shards >> 32 for key in keys.ravel().tolist()}
+
+
+def test_relays_change_no_score(spark):
+    random = np.random.default_rng(0)
+    texts = [" ".join(f"w{word}" for word in random.zipf(1.5, 30)) for _ in range(40)]
+    blocks = tokenize(documents(spark, [*texts, None]), training=F.col("doc_id") % 4 > 0, block_bytes=500)
+    direct = PitmanYor(burn_in=0, samples=1, shard_tokens=50)
+    models = [fit_language_model(blocks, settings) for settings in (direct, replace(direct, fan_out=3))]
+    assert [(len(model.to_words), len(model.to_pairs)) for model in models] == [(1, 1), (2, 3)]
+    expected, found = (sorted(score_texts(blocks, model).collect()) for model in models)
+    assert found == expected and len(found) == 41
 
 
 def test_table_counts_follow_the_seatings_of_single_customers():

@@ -5,7 +5,7 @@ Each block asks the model's shards once for each of its different words and pair
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import segment_sums
-from tonemill.llm.packets import PACKETS, answers, by_shard, look_up, pack, packet_table, unpack
+from tonemill.llm.packets import PACKETS, Hop, answers, look_up, unpack
 from tonemill.llm.pitman_yor import LanguageModel
 from tonemill.llm.token_blocks import Block
 from tonemill.runtime import materialize
@@ -22,15 +22,15 @@ from tonemill.runtime import materialize
 _SCORES = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
-def _requests(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], shards: int) -> DataFrame:
+def _looked_up(
+    blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], table: DataFrame, hops: Sequence[Hop]
+) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packet in zip(batch["block"].to_pylist(), batch["packet"]):
-                keys = keys_of(Block(*unpack(packet)))
-                rows = ((shard, block, pack(keys[part])) for shard, part in by_shard(keys, shards))
-                yield from packet_table(rows).to_batches()
+                yield from hops[0].deal(block, keys_of(Block(*unpack(packet)))).to_batches()
 
-    return blocks.select("block", "packet").mapInArrow(ask, PACKETS)
+    return look_up(blocks.select("block", "packet").mapInArrow(ask, PACKETS), table, hops)
 
 
 def _distinct_pairs(block: Block) -> np.ndarray:
@@ -74,8 +74,8 @@ def score_texts(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     # The requests for pairs are the largest shuffle of all; storing their short answers frees it before the next.
-    pairs = materialize(look_up(_requests(blocks, _distinct_pairs, model.pair_shards), model.pairs), "pair-weights")
-    words = look_up(_requests(blocks, lambda block: block.words, model.word_shards), model.words)
+    pairs = materialize(_looked_up(blocks, _distinct_pairs, model.pairs, model.to_pairs), "pair-weights")
+    words = _looked_up(blocks, lambda block: block.words, model.words, model.to_words)
     replies = pairs.withColumn("about", F.lit("pairs")).union(words.withColumn("about", F.lit("words")))
     scored = blocks.groupBy("block").cogroup(replies.groupBy("shard")).applyInArrow(score, _SCORES)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

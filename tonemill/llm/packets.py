@@ -2,13 +2,19 @@
 
 A row per token or word pair would cost several times the corpus in shuffle. A task therefore sends each shard one
 packet, and Spark shuffles and groups the packets.
+
+Tasks and shards both grow with the corpus, so on a large one such packets would hold a record or two each. There a
+task sends one packet per range of shards instead. A shard within the range relays: it merges what it has received,
+and deals that to narrower ranges. The number of packets then grows with the corpus, and not with its square.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,29 +54,96 @@ def packet_table(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The stretch of the sorted, evenly spread 64-bit keys that each shard owns, if it owns any."""
-    owner = ((keys >> 32) * shards >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(owner, prepend=-1)).tolist()
-    return zip(owner[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
+class Hop(NamedTuple):
+    """One shuffle on the way to the `shards`, which takes each key into the right one of so many `ranges` of them."""
+
+    shards: int
+    ranges: int
+
+    def parts(self, sender: int, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """The stretches of the sorted, evenly spread 64-bit keys, each with the shard that serves the sender there."""
+        places = ((keys >> 32) * self.shards >> 32).astype(np.int64) * self.ranges // self.shards
+        starts = np.flatnonzero(np.diff(places, prepend=-1)).tolist()
+        first, beyond = (-(-(places[starts] + step) * self.shards // self.ranges) for step in (0, 1))
+        receivers = first + zlib.crc32(str(sender).encode()) % (beyond - first)
+        return zip(receivers.tolist(), map(slice, starts, [*starts[1:], len(keys)]))
+
+    def deal(self, sender: int, keys: np.ndarray, *counts: np.ndarray) -> pa.Table:
+        """A packet for each of the `parts`, with its keys and their columns of any matrices of counts."""
+        return packet_table(
+            (shard, sender, pack(keys[part], *(matrix[:, part] for matrix in counts)))
+            for shard, part in self.parts(sender, keys)
+        )
+
+
+def route(shards: int, fan_out: int) -> list[Hop]:
+    """The fewest hops that reach any shard while no task sends more than `fan_out` packets."""
+    count = 1
+    while fan_out**count < shards:
+        count += 1
+    step = min(math.ceil(shards ** (1 / count)), fan_out)
+    return [*(Hop(shards, step**depth) for depth in range(1, count)), Hop(shards, shards)]
+
+
+def summed(packets: pa.Table) -> list[np.ndarray]:
+    """The different keys in some packets of `Hop.deal`, sorted, and their counts added up."""
+    keys, *counts = (np.concatenate(parts, axis=-1) for parts in zip(*map(unpack, packets["packet"])))
+    distinct, slots = np.unique(keys, return_inverse=True)
+    return [distinct, *(np.array([np.bincount(slots, row) for row in matrix], np.int64) for matrix in counts)]
+
+
+def _deal_sums(hop: Hop, relay: int, packets: pa.Table) -> pa.Table:
+    return hop.deal(relay, *summed(packets))
+
+
+def relayed(
+    packets: DataFrame, hops: Sequence[Hop], pass_on: Callable[[Hop, int, pa.Table], pa.Table] = _deal_sums
+) -> list[DataFrame]:
+    """The packets of every hop, given those of the first. The last ones are at the shards that own their keys."""
+
+    def onward(arrived: DataFrame, hop: Hop) -> DataFrame:
+        def relay(received: pa.Table) -> pa.Table:
+            return pass_on(hop, received["shard"][0].as_py(), received)
+
+        return arrived.groupBy("shard").applyInArrow(relay, PACKETS)
+
+    legs = [packets]
+    for hop in hops[1:]:
+        legs.append(onward(legs[-1], hop))
+    return legs
 
 
 def answers(replies: pa.Table) -> np.ndarray:
-    """The values that the shards sent back, in the order of the keys that `by_shard` dealt to them."""
+    """The values that the shards sent back, in the order of the keys that were dealt to them."""
     return np.concatenate([unpack(packet)[0] for packet in replies.sort_by("sender")["packet"]], axis=-1)
 
 
-def look_up(requests: DataFrame, table: DataFrame) -> DataFrame:
+def _replies(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    return packet_table(
+        (sender.as_py(), shard.as_py(), pack(find_sorted(keys, values, unpack(packet)[0])))
+        for shard, sender, packet in zip(asked["shard"], asked["sender"], asked["packet"])
+    )
+
+
+def returned(legs: Sequence[DataFrame], replies: DataFrame) -> DataFrame:
+    """Carry the replies to the last of the `relayed` packets back to the senders of the first."""
+
+    def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        return _replies(asked, summed(asked)[0], answers(answered))
+
+    for leg in reversed(legs[:-1]):
+        replies = leg.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(hand_back, PACKETS)
+    return replies
+
+
+def look_up(requests: DataFrame, table: DataFrame, hops: Sequence[Hop]) -> DataFrame:
     """Send each packet of keys back to its sender as a packet of their values, with 0 for an unknown key.
 
-    The table has one packet of sorted keys and their values per shard.
+    The requests are dealt by the first hop. The table has one packet of sorted keys and their values per shard.
     """
 
-    def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
-        keys, values = unpack(held["packet"][0])
-        return packet_table(
-            (sender.as_py(), key[0].as_py(), pack(find_sorted(keys, values, *unpack(packet))))
-            for sender, packet in zip(asked["sender"], asked["packet"])
-        )
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _replies(asked, *unpack(held["packet"][0]))
 
-    return requests.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, PACKETS)
+    legs = relayed(requests, hops)
+    return returned(legs, legs[-1].groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, PACKETS))

@@ -12,7 +12,7 @@ context evenly, and the words' totals by the words' hashes. A sweep is one excha
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.packets import PACKETS, answers, by_shard, pack, packet_table, unpack
+from tonemill.llm.packets import PACKETS, Hop, answers, pack, packet_table, relayed, returned, route, summed, unpack
 from tonemill.llm.seating import sample_tables
 from tonemill.llm.token_blocks import Block, Pairs, combined
 from tonemill.runtime import materialize, temporary_tables
@@ -36,7 +36,10 @@ _SEATED = f"shard bigint, packet binary, customers bigint, tables bigint, mass d
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The priors of the two levels, the sweeps before and among the averaged seatings, and the size of a shard."""
+    """The priors of the two levels, the sweeps before and among the averaged seatings, and the size of a shard.
+
+    `fan_out` is the most shards that a block or a shard sends to. It shapes the work and never changes the model.
+    """
 
     discount: float = 0.85
     strength: float = 10.0
@@ -45,6 +48,7 @@ class PitmanYor:
     burn_in: int = 2
     samples: int = 3
     shard_tokens: int = 1_500_000
+    fan_out: int = 4_096
     seed: int = 42
 
     def __post_init__(self):
@@ -53,6 +57,8 @@ class PitmanYor:
             raise ValueError("discounts must lie between 0 and 1, and strengths above 0")
         if self.burn_in < 0 or self.samples < 1:
             raise ValueError("at least one seating must be sampled")
+        if self.fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
 
 
 @dataclass(frozen=True)
@@ -70,24 +76,22 @@ class LanguageModel:
     parent_customers: np.ndarray
     parent_tables: np.ndarray
     pairs: DataFrame
-    pair_shards: int
+    to_pairs: list[Hop]
     words: DataFrame
-    word_shards: int
+    to_words: list[Hop]
 
 
 @dataclass(frozen=True)
 class _Sweep:
-    """The word shards after a sweep, with the parent's totals and the sum of its drawn word weights."""
+    """The word shards after a sweep, their replies to the pair shards, and the parent's totals and drawn mass."""
 
     number: int
     seated: DataFrame
+    replies: DataFrame
     customers: int
     tables: int
     mass: float
 
-    def replies(self) -> DataFrame:
-        return self.seated.select(F.inline("replies"), F.lit(self.number).alias("sweep"))
-
 
 def _cogrouped(left: DataFrame, right: DataFrame, function: Callable, schema: str) -> DataFrame:
     return left.groupBy("shard").cogroup(right.groupBy("shard")).applyInArrow(function, schema)
@@ -99,47 +103,48 @@ def _gathered(packets: DataFrame, shards: int, empty: bytes, function: Callable,
     return packets.union(everywhere).groupBy("shard").applyInArrow(function, schema)
 
 
-def _count_pairs(blocks: DataFrame, shards: int) -> DataFrame:
+def _count_pairs(blocks: DataFrame, hops: Sequence[Hop]) -> DataFrame:
     """Per shard, the pairs that occur `once`, which always have one table, and those that are `repeated`."""
 
+    def dealt(hop: Hop, sender: int, pairs: Pairs) -> pa.Table:
+        parts = hop.parts(sender, pairs.hashes())
+        return packet_table((shard, sender, pack(*pairs.subset(part))) for shard, part in parts)
+
+    def received(packets: pa.Table) -> Pairs:
+        return combined([Pairs(*unpack(packet)) for packet in packets["packet"]])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packet in batch["packet"]:
-                pairs = Block(*unpack(packet)).pairs().merged()
-                rows = ((shard, 0, pack(*pairs.subset(part))) for shard, part in by_shard(pairs.hashes(), shards))
-                yield from packet_table(rows).to_batches()
+            for block, packet in zip(batch["block"].to_pylist(), batch["packet"]):
+                yield from dealt(hops[0], block, Block(*unpack(packet)).pairs().merged()).to_batches()
 
-    def add_up(dealt: pa.Table) -> pa.Table:
-        pairs = combined([Pairs(*unpack(packet)) for packet in dealt["packet"]])
+    def add_up(packets: pa.Table) -> pa.Table:
+        pairs = received(packets)
         once, repeated = pairs.subset(pairs.counts == 1), pairs.subset(pairs.counts > 1)
-        return pa.table({"shard": dealt["shard"][:1], "once": [pack(*once)], "repeated": [pack(*repeated)]})
+        return pa.table({"shard": packets["shard"][:1], "once": [pack(*once)], "repeated": [pack(*repeated)]})
 
+    sent = blocks.select("block", "packet").mapInArrow(deal, PACKETS)
+    arrived = relayed(sent, hops, lambda hop, relay, packets: dealt(hop, relay, received(packets)))[-1]
     empty = pack(np.zeros(0, np.uint64), *np.zeros((3, 0), np.int32))
-    return _gathered(blocks.select("packet").mapInArrow(deal, PACKETS), shards, empty, add_up, _PAIRS)
-
-
-def _tallies(sender: int, words: np.ndarray, sums: np.ndarray, shards: int) -> pa.Table:
-    return packet_table((shard, sender, pack(words[part], sums[:, part])) for shard, part in by_shard(words, shards))
+    return _gathered(arrived, hops[-1].shards, empty, add_up, _PAIRS)
 
 
-def _count_words(pairs: DataFrame, shards: int) -> DataFrame:
+def _count_words(pairs: DataFrame, hops: Sequence[Hop]) -> DataFrame:
     """Per shard, each word's count and its numbers of different pairs as context and as following token."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packet in [*batch["once"], *batch["repeated"]]:
+            for shard, packet in zip(2 * batch["shard"].to_pylist(), [*batch["once"], *batch["repeated"]]):
                 own = Pairs(*unpack(packet))
                 sums = np.vstack([own.sums_by_word(own.counts)[1], own.sums_by_word()])
-                yield from _tallies(0, own.words, sums, shards).to_batches()
+                yield from hops[0].deal(shard, own.words, sums).to_batches()
 
-    def add_up(dealt: pa.Table) -> pa.Table:
-        hashes, sums = (np.concatenate(parts, axis=-1) for parts in zip(*map(unpack, dealt["packet"])))
-        words, slots = np.unique(hashes, return_inverse=True)
-        totals = np.array([np.bincount(slots, row) for row in sums], np.int64)
-        return pa.table({"shard": dealt["shard"][:1], "size": [len(words)], "packet": [pack(words, totals)]})
+    def add_up(packets: pa.Table) -> pa.Table:
+        words, totals = summed(packets)
+        return pa.table({"shard": packets["shard"][:1], "size": [len(words)], "packet": [pack(words, totals)]})
 
     empty = pack(np.zeros(0, np.uint64), np.zeros((3, 0), np.int64))
-    return _gathered(pairs.mapInArrow(deal, PACKETS), shards, empty, add_up, _WORDS)
+    return _gathered(relayed(pairs.mapInArrow(deal, PACKETS), hops)[-1], hops[-1].shards, empty, add_up, _WORDS)
 
 
 def _pair_seating(settings: PitmanYor, after: _Sweep) -> Callable[[int, Pairs, pa.Table], np.ndarray]:
@@ -157,16 +162,16 @@ def _pair_seating(settings: PitmanYor, after: _Sweep) -> Callable[[int, Pairs, p
     return seat
 
 
-def _seat_pairs(pairs: DataFrame, settings: PitmanYor, after: _Sweep | None, word_shards: int) -> DataFrame:
+def _seat_pairs(pairs: DataFrame, settings: PitmanYor, after: _Sweep | None, hop: Hop) -> DataFrame:
     """Tell the word shards how many tables the pairs have beyond their first. The chain starts with none."""
     seat = after and _pair_seating(settings, after)
 
     def report(own: pa.Table, replies: pa.Table) -> pa.Table:
         shard, repeated = own["shard"][0].as_py(), Pairs(*unpack(own["repeated"][0]))
         further = seat(shard, repeated, replies) - 1 if seat else np.zeros(len(repeated.counts))
-        return _tallies(shard, repeated.words, repeated.sums_by_word(further), word_shards)
+        return hop.deal(shard, repeated.words, repeated.sums_by_word(further))
 
-    replies = after.replies() if after else pairs.sparkSession.range(0).toDF("shard")
+    replies = after.replies if after else pairs.sparkSession.range(0).toDF("shard")
     return _cogrouped(pairs.select("shard", "repeated"), replies, report, PACKETS)
 
 
@@ -207,7 +212,7 @@ def _pair_table(pairs: DataFrame, settings: PitmanYor, before_samples: list[_Swe
         hashes, order = np.unique(np.concatenate([once.hashes(), repeated.hashes()]), return_index=True)
         return packet_table([(shard, shard, pack(hashes, weights[order].astype(np.float32)))])
 
-    return _cogrouped(pairs, reduce(DataFrame.union, [sweep.replies() for sweep in before_samples]), average, PACKETS)
+    return _cogrouped(pairs, reduce(DataFrame.union, [sweep.replies for sweep in before_samples]), average, PACKETS)
 
 
 def _word_table(words: DataFrame, samples: list[_Sweep]) -> DataFrame:
@@ -230,22 +235,28 @@ def fit_language_model(blocks: DataFrame, settings: PitmanYor = PitmanYor()) ->
     training = blocks.where("training")
     tokens = training.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
     word_shards = max(math.ceil(tokens / settings.shard_tokens / _PAIR_SHARDS_PER_WORD_SHARD), 2)
-    pair_shards = word_shards * _PAIR_SHARDS_PER_WORD_SHARD
+    to_words = route(word_shards, settings.fan_out)
+    to_pairs = route(word_shards * _PAIR_SHARDS_PER_WORD_SHARD, settings.fan_out)
     random = np.random.default_rng(settings.seed)
     with temporary_tables(blocks.sparkSession, "seatings") as store:
-        pairs = store(_count_pairs(training, pair_shards))
-        words = store(_count_words(pairs, word_shards))
+        pairs = store(_count_pairs(training, to_pairs))
+        words = store(_count_words(pairs, to_words))
         vocabulary = words.agg(F.sum("size")).first()[0]
         sweeps, last = [], None
         for number in range(1 + settings.burn_in + settings.samples):
             tables = last.tables if last else vocabulary
             openness = random.gamma(settings.parent_strength / settings.parent_discount + tables)
             rate = settings.parent_discount * openness / (vocabulary + 1)
-            seated = store(_seat_parent(words, _seat_pairs(pairs, settings, last, word_shards), settings, number, rate))
-            last = _Sweep(number, seated, *seated.agg(*map(F.sum, ["customers", "tables", "mass"])).first())
+            tallies = relayed(_seat_pairs(pairs, settings, last, to_words[0]), to_words)
+            seated = store(_seat_parent(words, tallies[-1], settings, number, rate))
+            replies = returned(tallies, seated.select(F.inline("replies"))).withColumn("sweep", F.lit(number))
+            if len(tallies) > 1:
+                # Relayed replies depend on the tallies, and through them on every earlier sweep.
+                replies = store(replies)
+            last = _Sweep(number, seated, replies, *seated.agg(*map(F.sum, ["customers", "tables", "mass"])).first())
             sweeps.append(last)
         samples = sweeps[-settings.samples :]
         pair_table = materialize(_pair_table(pairs, settings, sweeps[-settings.samples - 1 : -1]), "model-pairs")
         word_table = materialize(_word_table(words, samples), "model-words")
     totals = np.array([(sweep.customers, sweep.tables) for sweep in samples]).T
-    return LanguageModel(settings, tokens, vocabulary, *totals, pair_table, pair_shards, word_table, word_shards)
+    return LanguageModel(settings, tokens, vocabulary, *totals, pair_table, to_pairs, word_table, to_words)
