@@ -4,17 +4,24 @@ from datetime import date
 
 import pytest
 
-from tests.support import day, frame, product_row, registry_events, rows
+from tests.support import day, frame, hit, product_row, registry_events, rows
 from tonemill.operators.dashboard import sentiment_trend
+from tonemill.operators.dedupe import first_with_copies
 from tonemill.operators.registry import champion_history
 from tonemill.operators.telemetry import current_gauges, prediction_drift
-from tonemill.sources.schemas import PRODUCT, REGISTRY_EVENTS, SERVICE_EVENTS
+from tonemill.sources.schemas import PRODUCT, RAW_POSTS, REGISTRY_EVENTS, SERVICE_EVENTS
 
 
 def event(key, at, replica, kind, version=None, outcome="success", predictions=None):
     return key, at, replica, kind, version, outcome, None, None, predictions
 
 
+def test_copies_are_the_different_delivery_numbers_of_a_stripped_text(spark):
+    hits = [hit(3, "a"), hit(3, "a"), hit(3, "a ", topic="Other"), hit(2, " a\n"), hit(4, "A"), hit(5, " "), hit(1, None)]
+    firsts = first_with_copies(frame(spark, RAW_POSTS, hits))
+    assert rows(firsts, "seq", "text", "copies") == [(2, "a", 2), (4, "A", 1), (5, "", 1)]
+
+
 def test_a_trend_has_no_change_after_a_gap_and_pools_seven_days(spark):
     classes_by_day = {1: [2, 2, 0, 1], 2: [0, 7], 7: [2], 8: [1]}
     posts = [(sentiment, day(number)) for number, classes in classes_by_day.items() for sentiment in classes]

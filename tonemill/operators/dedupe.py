@@ -24,15 +24,22 @@ def _stripped(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("text").isNotNull()).withColumn("text", strip("text"))
 
 
-def first_per_text(
-    posts: DataFrame, order: Column | str = "seq", within: Sequence[str] = (), count_as: str | None = None
-) -> DataFrame:
-    """Each group's first post of every text, with that text stripped. `count_as` adds the text's number of rows."""
+def first_per_text(posts: DataFrame, order: Column | str = "seq", within: Sequence[str] = ()) -> DataFrame:
+    """Each group's first post of every text, with that text stripped."""
     others = [name for name in posts.columns if name not in ("text", *within)]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    firsts = _stripped(posts).groupBy("text", *within).agg(F.min_by(F.struct(*others), order).alias("_first"), *counts)
-    columns = [F.col("_first")[name].alias(name) if name in others else name for name in posts.columns]
-    return firsts.select(*columns, *([count_as] if count_as else []))
+    firsts = _stripped(posts).groupBy("text", *within).agg(F.min_by(F.struct(*others), order).alias("_first"))
+    return firsts.select(*(F.col("_first")[name].alias(name) if name in others else name for name in posts.columns))
+
+
+def first_with_copies(hits: DataFrame) -> DataFrame:
+    """The hit with the lowest `seq` of every text, with that text stripped and its different `seq` as `copies`.
+
+    The counting sees digests only, and both sides of the join are partitioned by them, so texts are shuffled once.
+    """
+    keyed = _stripped(hits).select(digest("text").alias("digest"), "seq", F.struct(*hits.columns).alias("hit"))
+    firsts = keyed.groupBy("digest").agg(F.min_by("hit", "seq").alias("hit"))
+    copies = keyed.groupBy("digest").agg(F.count_distinct("seq").alias("copies"))
+    return firsts.join(copies, "digest").select("hit.*", "copies")
 
 
 def crawl_counts(hits: DataFrame) -> DataFrame:

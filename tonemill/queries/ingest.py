@@ -68,7 +68,7 @@ ALL_OR_NOTHING_INSERT_SQL = f"""
 
 def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hit of each text over all runs and topics, with its number of `copies`."""
-    firsts = dedupe.first_per_text(Export(spark, data_dir).read("raw_posts").distinct(), count_as="copies")
+    firsts = dedupe.first_with_copies(Export(spark, data_dir).read("raw_posts"))
     return firsts.select("seq", "text", "run_at", "topic", "date_created", "date_scrape", "copies")
 
 
