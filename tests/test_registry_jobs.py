@@ -11,7 +11,7 @@ from tonemill.errors import CommitConflict, DataError
 from tonemill.functions.times import time_literal
 from tonemill.operators.constraints import check_table
 from tonemill.operators.datasets import SETS, usable_examples
-from tonemill.operators.registry import Roles
+from tonemill.operators.registry import CHALLENGER, CHAMPION, Roles
 from tonemill.operators.training import TrainingSettings
 from tonemill.plans import training, validation
 from tonemill.plans.registry import Registry, Run
@@ -58,12 +58,15 @@ def test_retraining_promotes_once_however_often_it_is_restarted(spark, folder, l
     champion = registry.champion("m")
     assert rows(champion.weights, "token") == sorted(zip(WORDS))
     assert validation.measure(usable_examples(labeled, "test"), {"m": champion})["m"].items() <= record.metrics.items()
+    kept = (rows(registry.artifact(record, role), "example_id", "predicted_class") for role in (CHAMPION, CHALLENGER))
+    assert list(kept) == [[(0, 0), (1, 0), (2, 2)], [(0, 0), (1, 1), (2, 2)]]
 
 
 def test_a_good_champion_is_not_retrained(spark, folder, labeled):
     registry = make_registry(spark, folder)
     record = training.weekly_retrain(registry, labeled, "m", NOW)
     assert (record.status, record.model_version, new_events(registry)) == ("champion_passed", None, [])
+    assert list(record.artifacts) == [CHAMPION]
 
 
 @pytest.mark.parametrize("job", [training.train_baseline, training.weekly_retrain, training.continue_training])

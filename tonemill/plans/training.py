@@ -22,7 +22,7 @@ from tonemill.operators.training import TrainingSettings, train
 from tonemill.operators.transformer import FINE_TUNING, Transformer, fine_tune
 from tonemill.operators.tuning import FOLDS, LEARNING_RATES, cross_validate
 from tonemill.plans.registry import Registry, Run, RunRecord
-from tonemill.plans.validation import challenge, evaluate, measure, promote
+from tonemill.plans.validation import challenge, evaluate, measure, measure_and_keep, promote
 from tonemill.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,8 @@ def weekly_retrain(
 ) -> RunRecord:
     """If the champion's accuracy is below the threshold, train a challenger, and promote it if it is more accurate.
 
-    Without a champion the latest version stands in; one that cannot be loaded has accuracy 0.
+    Without a champion the latest version stands in; one that cannot be loaded has accuracy 0. Each model scores the
+    test set once, and its predictions are kept with the run as `champion` or `challenger`.
     """
     run = Run(registry, "retrain", model_name, now, {**asdict(settings), "threshold": threshold})
     if run.finished:
@@ -105,13 +106,13 @@ def weekly_retrain(
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.latest if roles.champion is None else roles.champion
     champion = registry.load(model_name, record.champion_version)
-    record.champion_metrics = measure(test_set, {CHAMPION: champion}, settings.batch_size)[CHAMPION]
+    record.champion_metrics = measure_and_keep(run, CHAMPION, test_set, champion, settings.batch_size)
     to_beat = record.champion_metrics.get("accuracy", 0.0)
     if to_beat >= threshold:
         return run.finish("champion_passed")
     fit = train(train_set, "example_id", settings)
     challenger = fit.model()
-    record.metrics = measure(test_set, {CHALLENGER: challenger}, settings.batch_size)[CHALLENGER]
+    record.metrics = measure_and_keep(run, CHALLENGER, test_set, challenger, settings.batch_size)
     record.metrics |= _loss_metrics(fit.epoch_losses())
     run.register(roles.next_version, challenger)
     if record.metrics["accuracy"] <= to_beat:

@@ -49,17 +49,33 @@ def _outcomes(examples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return with_outcome(reduce(DataFrame.unionByName, scored))
 
 
+def _summaries(outcomes: DataFrame, places: DataFrame, batch_size: int) -> dict[str, dict]:
+    """The metrics, confusion matrix and loss of each `model`, whose outcomes are those of all the `places`.
+
+    The loss is the mean of the mean cross-entropies of consecutive batches. All but the last batch are full, so it
+    follows from the sum of all losses and the last few, and the examples need not be numbered.
+    """
+    last_places = [place for (place,) in places.orderBy(F.desc("place")).take(batch_size)]
+    loss = F.col("loss").try_cast("decimal(28, 15)")
+    ending = F.when(F.col("place") >= min(last_places, default=0), F.struct("place", loss.alias("loss")))
+    sums = {"total": lambda *_: F.sum(loss), "ending": lambda *_: F.sort_array(F.collect_list(ending))["loss"]}
+    summaries = {}
+    for row in overall_metrics(outcomes, ["model"], sums).collect():
+        metrics = row.asDict()
+        full_batches, rest = divmod(row.samples - 1, batch_size)
+        total, last = metrics.pop("total") or 0, sum(filter(None, metrics.pop("ending")[-rest - 1 :]))
+        metrics["loss"] = (float(total - last) / batch_size + float(last) / (rest + 1)) / (full_batches + 1)
+        summaries[metrics.pop("model")] = metrics
+    return summaries
+
+
 def measure(
     examples: DataFrame,
     models: Mapping[str, Model | None],
     batch_size: int = EVALUATION_BATCH,
     order: str = "example_id",
 ) -> dict[str, dict]:
-    """Each model's metrics, confusion matrix and loss; empty without a model or examples.
-
-    The loss is the mean of the mean cross-entropies of consecutive batches. All but the last batch are full, so it
-    follows from the sum of all losses and the last few, and the examples need not be numbered.
-    """
+    """Each model's metrics, confusion matrix and mean loss of consecutive batches; empty without model or examples."""
     if batch_size < 1:
         raise ValueError("the batch size must be at least 1")
     measured: dict[str, dict] = {name: {} for name in models}
@@ -67,18 +83,18 @@ def measure(
     if not names:
         return measured
     examples = examples.select(F.col(order).alias("place"), "true_class", "text")
-    last_places = [place for (place,) in examples.select("place").orderBy(F.desc("place")).take(batch_size)]
-    loss = F.col("loss").try_cast("decimal(28, 15)")
-    ending = F.when(F.col("place") >= min(last_places, default=0), F.struct("place", loss.alias("loss")))
-    sums = {"total": lambda *_: F.sum(loss), "ending": lambda *_: F.sort_array(F.collect_list(ending))["loss"]}
     outcomes = _outcomes(examples, {column: models[name] for column, name in names.items()})
-    for row in overall_metrics(outcomes, ["model"], sums).collect():
-        metrics = row.asDict()
-        full_batches, rest = divmod(row.samples - 1, batch_size)
-        total, last = metrics.pop("total") or 0, sum(filter(None, metrics.pop("ending")[-rest - 1 :]))
-        metrics["loss"] = (float(total - last) / batch_size + float(last) / (rest + 1)) / (full_batches + 1)
-        measured[names[metrics.pop("model")]] = metrics
-    return measured
+    summaries = _summaries(outcomes, examples.select("place"), batch_size)
+    return measured | {names[column]: metrics for column, metrics in summaries.items()}
+
+
+def measure_and_keep(run: Run, name: str, examples: DataFrame, model: Model | None, batch_size: int) -> dict:
+    """Save each example's class and loss with the run as `name`, and derive from them what `measure` finds."""
+    if model is None:
+        return {}
+    outcomes = with_outcome(model.with_logits(examples.select("example_id", "true_class", "text"), "text"))
+    kept = run.save_table(name, outcomes).withColumnRenamed("example_id", "place")
+    return _summaries(kept.withColumn("model", F.lit(name)), kept.select("place"), batch_size).get(name, {})
 
 
 def evaluate(examples: DataFrame, order: str, model: Model, batch_size: int = EVALUATION_BATCH) -> dict:

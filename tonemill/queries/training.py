@@ -1,14 +1,16 @@
-"""Training runs. Each returns the predictions of the models that it saved, loaded again from the registry."""
+"""Training runs. Each returns the predictions that it kept in the registry, or those of the models saved there."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.logits import argmax, softmax
 from tonemill.operators.datasets import usable_examples
+from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import classify_by_each
 from tonemill.plans import training
 from tonemill.plans.registry import Registry, RunRecord
@@ -21,15 +23,27 @@ def _test_set(labeled: DataFrame) -> DataFrame:
     return usable_examples(labeled, "test").select("example_id", "true_class", "text")
 
 
-def _contest(export: Export, registry: Registry, record: RunRecord, new_class: str) -> DataFrame:
+def _contest(export: Export, registry: Registry, record: RunRecord) -> DataFrame:
     store = registry.store()
     models = {
-        new_class: store.load(record.model_name, record.model_version),
+        "new_class": store.load(record.model_name, record.model_version),
         "champion_class": store.load(record.model_name, record.champion_version),
     }
     return classify_by_each(_test_set(export.read("labeled_posts")), "text", models)
 
 
+def _kept_classes(registry: Registry, record: RunRecord) -> DataFrame:
+    """`champion_class` and `challenger_class` of each test example, null for a model that the run did not test."""
+    keys, roles = ["example_id", "true_class"], (CHAMPION, CHALLENGER)
+    tested = [
+        registry.artifact(record, role).select(*keys, F.col("predicted_class").alias(f"{role}_class"))
+        for role in roles
+        if role in record.artifacts
+    ]
+    absent = {f"{role}_class": F.lit(None).cast("int") for role in roles if role not in record.artifacts}
+    return reduce(lambda left, right: left.join(right, keys), tested).withColumns(absent)
+
+
 def predict_test_set(registry: Registry, labeled: DataFrame, record: RunRecord) -> DataFrame:
     """The classes and probabilities that the version which a run registered gives to the test set."""
     scored = registry.load(record.model_name, record.model_version).with_logits(_test_set(labeled), "text")
@@ -54,7 +68,7 @@ def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     registry = export.registry()
     record = training.weekly_retrain(registry, export.labeled(), SERVED_MODEL, EXPORT_TIME)
-    return _contest(export, registry, record, "challenger_class").select(
+    return _kept_classes(registry, record).select(
         "example_id",
         "true_class",
         F.lit(record.champion_version).cast("string").alias("champion_version"),
@@ -72,7 +86,7 @@ def continue_training_and_promote(spark: SparkSession, data_dir: str) -> DataFra
     registry = export.registry()
     record = training.continue_training(registry, export.labeled(), SERVED_MODEL, EXPORT_TIME)
     verdict = F.lit(record.model_version).alias("new_version"), F.lit(record.status).alias("status")
-    classes = _contest(export, registry, record, "new_class")
+    classes = _contest(export, registry, record)
     return classes.select("example_id", "true_class", "new_class", "champion_class", *verdict)
 
 
