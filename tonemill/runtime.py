@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ from tonemill.session import preferring
 
 METADATA_ROWS = 1_000_000
 
+# Computes rows once and returns them from where it has put them.
+Store = Callable[[DataFrame], DataFrame]
+
 # Once rows are stored, nothing reads the shuffle files that led to them.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -57,7 +60,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A `materialize` for the steps of an iteration. The new folder that holds them is removed when the block ends."""
     folder, numbers = scratch_folder(spark, purpose), itertools.count()
     try:
@@ -67,6 +70,15 @@ def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Da
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
+def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that the first action on them gathers on its way, without a job of their own.
+
+    Observe rows after their last shuffle: there Spark counts only one attempt of each task.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of the block. Lost blocks are recomputed from their lineage."""
