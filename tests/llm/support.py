@@ -8,6 +8,7 @@ import string
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def words(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER) if lower else text or "")
 
 
+def smallest_reachable(linked: np.ndarray) -> list[int]:
+    labels = np.arange(len(linked))
+    while not np.array_equal(lowered := np.where(linked, labels, labels[:, None]).min(axis=1), labels):
+        labels = lowered
+    return labels.tolist()
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", enumerate(texts)).coalesce(2)
 

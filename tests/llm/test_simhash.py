@@ -6,7 +6,15 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_passed_through,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashes,
+    words,
+)
 from tests.support import frame, rows
 from tonemill.llm import queries
 from tonemill.llm.components import connected_components
@@ -21,13 +29,6 @@ def fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
 
 
-def smallest_reachable(linked: np.ndarray) -> list[int]:
-    labels = np.arange(len(linked))
-    while not np.array_equal(lowered := np.where(linked, labels, labels[:, None]).min(axis=1), labels):
-        labels = lowered
-    return labels.tolist()
-
-
 def near(keys, distance: int) -> np.ndarray:
     keys = np.array(keys, np.uint64)
     return np.bitwise_count(keys[:, None] ^ keys) <= distance

@@ -114,3 +114,13 @@ def one_of_each(slots: np.ndarray, count: int) -> np.ndarray:
     chosen = np.empty(count, np.int64)
     chosen[slots] = np.arange(len(slots))
     return chosen
+
+
+def united(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The group labels once each a shares a group with its b."""
+    while (apart := group[a] != group[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while not np.array_equal(jumped := group[group], group):
+            group = jumped
+    return group

@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.runtime import materialize
+from tonemill.runtime import Store, materialize, temporary_tables
 
 
-def _lowest(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str, store: Store) -> DataFrame:
+    """Add the `lowest` smaller neighbour of one end of each edge, if it has any.
+
+    The minima are stored first, because Spark splits a join on a hot key only if neither side is an aggregation.
+    """
+    lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
+    return edges.join(store(lowest), end, "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Move the lower end of each edge on to its own lowest neighbour."""
-    hops = edges.join(_lowest(edges, "root"), "root", "left")
-    return hops.select("node", F.coalesce("lowest", "root").alias("root"))
+    return _with_lowest(edges, "root", store).select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Tie each node, and its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges, "node"), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return _with_lowest(edges, "node", store).select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -33,11 +37,12 @@ def _all_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """(`node`, `root`) for each node that the links (`a`, `b`) connect to a smaller one; `root` is the smallest.
 
-    The number of edges never grows, and neighbours are only ever reduced by a partial minimum, never gathered. Spark
-    splits the joins on a hot root. Each step is stored, so a lost executor costs one step at most.
+    The number of edges never grows, and neighbours are only ever reduced by a partial minimum, never gathered. Each
+    step is stored until the last is done, so a lost executor costs one step at most.
     """
     ordered = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))
-    edges = materialize(ordered.toDF("node", "root").distinct(), "components")
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "components")
-    return edges
+    with temporary_tables(links.sparkSession, "component-steps") as store:
+        edges = store(ordered.toDF("node", "root").distinct())
+        while not _all_stars(edges):
+            edges = store(_small_star(store(_large_star(edges, store)), store).distinct())
+        return materialize(edges, "components")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import bounds_of
+from tonemill.llm.batches import bounds_of, united
 from tonemill.operators.joins import lookup_join
 from tonemill.parallelism import task_slots
 from tonemill.runtime import materialize
@@ -50,16 +50,6 @@ class _Trie:
             starting[self.first[node]] = ending[self.last[node]] = node
 
 
-def _united(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The group labels once each a shares a group with its b."""
-    while (apart := group[a] != group[b]).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
-        while not np.array_equal(jumped := group[group], group):
-            group = jumped
-    return group
-
-
 def linked_groups(keys: np.ndarray, same_cell: np.ndarray, max_distance: int) -> np.ndarray:
     """Label each key with the first index that a chain of links within its cell reaches.
 
@@ -84,7 +74,7 @@ def linked_groups(keys: np.ndarray, same_cell: np.ndarray, max_distance: int) ->
         mixed = (stretch[from_a] != stretch[trie.last[a]]) | (stretch[from_b] != stretch[trie.last[b]])
         apart = group[from_a] != group[from_b]
         if (new := certain & apart).any():
-            group = _united(group, from_a[new], from_b[new])
+            group = united(group, from_a[new], from_b[new])
             stretch = bounds_of(group[1:] != group[:-1])
         if (deeper := ~certain & (mixed | apart)).any():
             a, b = a[deeper], b[deeper]
