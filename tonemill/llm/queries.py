@@ -5,13 +5,25 @@ The SQL beside a report states, for DuckDB, those of its columns that SQL can st
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.llm import bpe, curriculum, language_id, neighbours, quality_classifier, quality_rules, simhash
+from tonemill.llm import (
+    bpe,
+    curriculum,
+    importance,
+    jaccard,
+    language_id,
+    neighbours,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    vector_codes,
+)
 from tonemill.llm.columns import word_count
 from tonemill.llm.license_signatures import BASE_SIGNATURES, SIGNATURES
 from tonemill.llm.licenses import scan_licenses
@@ -186,3 +198,50 @@ SELECT doc_id, max(len(words)) AS n_words, count(place) AS n_base, min(place) AS
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and the smallest id that links of 80% similarity lead to."""
+    return jaccard.similarity_groups(_texts(spark, data_dir))
+
+
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', a, b, c, d, e) AS shingle
+    FROM (
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS a, unnest(words[2:]) AS b,
+            unnest(words[3:]) AS c, unnest(words[4:]) AS d, unnest(words[5:]) AS e
+        FROM split
+    ) WHERE e IS NOT NULL OR place = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a, b FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle)
+        GROUP BY ALL
+    ) JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 80 * (x.n_shingles + y.n_shingles - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank in a draw of a tenth of the documents."""
+    ranks = importance.importance_ranks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code in hexadecimal, its error and that of its label, and a checksum of the codebooks."""
+    coded, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    report = vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error")
+    return report.withColumns({"code": F.lower(F.hex("code")), "codebooks_sha256": F.lit(checksum)})
