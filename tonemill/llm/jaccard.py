@@ -11,7 +11,6 @@ Every step only rules out what cannot link. Shingles are told apart by 58 bits o
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,12 +26,10 @@ from tonemill.llm.columns import whole_text
 from tonemill.llm.components import connected_components
 from tonemill.llm.set_trie import CellSets, linked_labels, linked_pairs
 from tonemill.operators.joins import join_back
-from tonemill.parallelism import task_slots
 from tonemill.runtime import Store, materialize, observing, temporary_tables
 
 # A set weighs 1 for so many shingles or part of them, so that a bound on weight bounds both sets and shingles.
 _WEIGHT_SHINGLES = 1_024
-_TASK_WEIGHT = 1_000
 _HASH_BITS = 58
 
 
@@ -90,9 +87,10 @@ def _with_shingles(docs: DataFrame, settings: Jaccard, heads_only: bool = False)
 
 def _screened(heads: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """The distinct sets, without those in whose head more shingles are in no other head than a partner may lack."""
-    held = heads.join(distinct, ["doc_id", "digest"]).select("set_no", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("set_no").alias("set_no"), F.max("set_no").alias("last"))
-    own = holders.where(F.col("set_no") == F.col("last")).groupBy("set_no").agg(F.count("*").alias("own"))
+    once = heads.select("set_no", "shingles").join(distinct.hint("merge"), "set_no", "left_semi")
+    held = once.select("set_no", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("set_no").alias("set_no"), F.count("*").alias("holders"))
+    own = holders.where(F.col("holders") == 1).groupBy("set_no").agg(F.count("*").alias("own"))
     spare = F.col("size") - _least_overlap(percent)
     return distinct.join(own, "set_no", "left").where((F.col("size") > 0) & (F.zeroifnull("own") <= spare))
 
@@ -109,7 +107,8 @@ def _ordered(texts: DataFrame, chosen: DataFrame, settings: Jaccard, store: Stor
     level = F.floor(F.log2("holders"))
     element = F.shiftleft(level - 32, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     listed = F.sort_array(F.collect_set(element)).alias("elements"), F.sum(level).alias("levels")
-    sets = join_back(held, shared, "shingle", "holders").groupBy("set_no").agg(*listed).join(chosen, "set_no")
+    counted = join_back(held, shared.hint("merge"), "shingle", "holders")
+    sets = counted.groupBy("set_no").agg(*listed).join(chosen, "set_no")
     typical = (F.col("levels") / F.col("size")).alias("typical")
     able = sets.where(F.size("elements") >= _least_overlap(settings.percent))
     return able.select("set_no", F.col("doc_id").alias("label"), "size", typical, "elements")
@@ -118,9 +117,10 @@ def _ordered(texts: DataFrame, chosen: DataFrame, settings: Jaccard, store: Stor
 def _prepare(docs: DataFrame, settings: Jaccard, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's set by its digest, the distinct sets with their smallest id, and those of them that might link."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    heads = store(_with_shingles(texts, settings, heads_only=True))
-    grouped = heads.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    distinct = store(grouped.withColumn("set_no", F.monotonically_increasing_id()))
+    described = _with_shingles(texts, settings, heads_only=True)
+    heads = store(described.withColumn("set_no", F.monotonically_increasing_id()))
+    firsts = (F.min(name).alias(name) for name in ("doc_id", "set_no"))
+    distinct = store(heads.groupBy("digest", "size").agg(*firsts, F.count("*").alias("copies")))
     chosen = store(_screened(heads, distinct, settings.percent))
     return heads.drop("shingles"), distinct, store(_ordered(texts, chosen, settings, store))
 
@@ -186,7 +186,7 @@ def _meet(sets: DataFrame, guests: DataFrame, settings: Jaccard, store: Store, a
     seats = join_back(guests, per_leader, "leader", "guests").withColumn("cell", F.explode(cells))
     seats, totals = observing(seats, weight=F.zeroifnull(F.sum("weight")))
     seated = store(seats.select("set_no", "label", "cell")).join(sets.select("set_no", "size", "elements"), "set_no")
-    tasks = max(4 * task_slots(sets.sparkSession), math.ceil(totals.get["weight"] / _TASK_WEIGHT))
+    tasks = 1 + totals.get["weight"] // settings.part_sets
     return seated.withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
 
 
