@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -35,6 +36,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
+    "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
     "array<int>": pa.list_(pa.int32()),
@@ -109,6 +111,17 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs the work starts, broadcasts and shuffle stages included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

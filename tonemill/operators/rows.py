@@ -24,6 +24,13 @@ def all_equal(conditions: Mapping[str, object]) -> Column:
     return reduce(operator.and_, (F.col(name) == literal(value) for name, value in conditions.items()), F.lit(True))
 
 
+def in_period(rows: DataFrame, column: str, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The rows whose `column` lies from `since` up to but not including `until`, as far as these are given."""
+    if since:
+        rows = rows.where(F.col(column) >= time_literal(since))
+    return rows.where(F.col(column) < time_literal(until)) if until else rows
+
+
 def select_rows(
     rows: DataFrame,
     columns: Sequence[str] = (),

@@ -10,16 +10,19 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonemill.errors import DataError
 from tonemill.parallelism import even_tasks
 from tonemill.session import preferring
+from tonemill.sources.storage import Storage
 
 METADATA_ROWS = 1_000_000
 
@@ -59,6 +62,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+class Shared(NamedTuple):
+    """Stored rows, and the URI of their Parquet folder."""
+
+    rows: DataFrame
+    location: str
+
+
+def share(rows: DataFrame, purpose: str) -> Shared:
+    """`materialize` rows that every task is to load for itself, such as a model."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    return Shared(_stored(rows, folder), Storage(rows.sparkSession).arrow_uri(folder))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A `materialize` for the steps of an iteration. The new folder that holds them is removed when the block ends."""
@@ -79,15 +95,16 @@ def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observatio
     return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of the block. Lost blocks are recomputed from their lineage."""
-    with even_tasks(rows):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def totals(rows: DataFrame, **figures: Column) -> dict:
+    """Small aggregates over all rows in one pass and one job, since tasks report them instead of shuffling them."""
+    observed, observation = observing(rows, **figures)
+    observed.select(F.lit(True)).write.format("noop").mode("append").save()
+    return observation.get
+
+
+def tally(column: Column | str) -> Column:
+    """(value, count) pairs, for an observation, which cannot group. They are exact up to METADATA_ROWS values."""
+    return F.call_function("approx_top_k", column, F.lit(METADATA_ROWS), F.lit(METADATA_ROWS))
 
 
 def collect_metadata(rows: DataFrame, what: str, limit: int = METADATA_ROWS) -> list[Row]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _CALLS_AT_ONCE = 8
+_CHUNK_BYTES = 4096
 
 
 class Storage:
@@ -37,6 +39,11 @@ class Storage:
         files, location = self._open(path)
         return files.makeQualified(location).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The path as a URI by which tasks can open it with PyArrow."""
+        files, location = self._open(path)
+        return re.sub("^s3[an]:", "s3:", files.makeQualified(location).toUri().toASCIIString())
+
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder; 0 if it is missing."""
         files, location = self._open(path)
@@ -62,11 +69,32 @@ class Storage:
             return {path: self.size(path)} if self.exists(path) else {}
         return {f"{path.rstrip('/')}/{name}": size for name, size in self.listing(path).items() if name[0] not in "._"}
 
-    def read(self, path: str, limit: int | None = None) -> bytes:
-        """A small file, or up to `limit` bytes of any."""
+    def names_after(self, folder: str, last: str) -> list[str]:
+        """The names in a folder that follow `last` in code point order, without the hidden ones.
+
+        A glob picks them, with one alternative for each place at which a name can first exceed `last`. So the entries
+        of older files never leave the file system's client.
+        """
+        exceeding = [f"{literal_glob(last[:place])}[!\x01-{literal_glob(sign)}]" for place, sign in enumerate(last)]
+        starts = ",".join([*exceeding, f"{literal_glob(last)}?"])
+        files, pattern = self._open(f"{literal_glob(folder.rstrip('/'))}/{{{starts}}}*")
+        names = (entry.getPath().getName() for entry in files.globStatus(pattern))
+        return sorted(name for name in names if name[0] not in "._")
+
+    def read(self, path: str) -> bytes:
+        """A small file."""
         files, location = self._open(path)
         with closing(files.open(location)) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
+
+    def first_byte(self, path: str, skipped: bytes) -> bytes:
+        """The file's first byte that is not one of `skipped`, however far in it is; empty if there is none."""
+        files, location = self._open(path)
+        with closing(files.open(location)) as stream:
+            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
+                if rest := chunk.lstrip(skipped):
+                    return rest[:1]
+        return b""
 
     def create(self, path: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Returns False, changing nothing, if the name is taken."""
@@ -83,6 +111,11 @@ def for_each_path(call: Callable[[str], object], paths: Iterable[str]) -> list:
         return list(pool.map(call, paths))
 
 
+def literal_glob(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{},^]", r"\\\g<0>", path)
+
+
 def file_name() -> Column:
     """The name of a scanned row's file, as the file system spells it."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")

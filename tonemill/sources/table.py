@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.text import bind
 from tonemill.functions.times import as_utc, time_literal
+from tonemill.operators.keys import key_lookup
 from tonemill.parallelism import batched_listing
-from tonemill.runtime import local_rows
+from tonemill.runtime import local_rows, totals
 from tonemill.sources.schemas import CURRENT_TIME, TableSpec
 from tonemill.sources.versioned import Segment, Snapshot, VersionedFolder, segment_of_row
 
@@ -102,24 +103,30 @@ class Table:
         """The rows that `find` keeps. A first pass over the few columns that it needs rules out most segments."""
         return find(self.read(self._holding(self.snapshot().segments, find)))
 
-    def stage(self, rows: DataFrame, now: datetime | None = None, new_key: Column | None = None) -> list[Segment]:
-        """Write rows without publishing them. The rebalance joins small days and splits large ones over tasks."""
+    def day(self) -> Column:
+        """The day under which a row is kept."""
+        return F.least(F.col(self.spec.day_column).cast("date"), F.lit(date.max.isoformat()).cast("date"))
+
+    def stage(self, rows: DataFrame, now: datetime | None = None, finish: Transform | None = None) -> list[Segment]:
+        """Write rows without publishing them. `finish` is applied in the writing tasks, after the last shuffle.
+
+        The rebalance joins small days and splits large ones over tasks.
+        """
         rows = with_defaults(rows, self.spec, now)
         day = None
         if self.spec.day_column:
-            day = F.least(F.col(self.spec.day_column).cast("date"), F.lit(date.max.isoformat()).cast("date"))
+            day = self.day()
             rows = rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
             if self.spec.done_column:
                 day = F.concat(day.cast("string"), F.when(F.col(self.spec.done_column), "").otherwise(_OPEN))
-        if new_key is not None:
-            rows = rows.withColumn(self.spec.key[0], new_key)
-        return self.folder.stage(rows, "parquet", day)
+        return self.folder.stage(finish(rows) if finish else rows, "parquet", day)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows, in one commit with `notes`."""
         base = self.snapshot()
         staged = self.stage(rows)
-        self.folder.commit(base, add=staged, drop=base.segments, notes={**(notes or {}), **self._key_note(base, staged)})
+        notes = {**(notes or {}), **self._key_note(base, staged)}
+        self.folder.commit(base, add=staged, drop=base.segments, notes=notes)
 
     def insert(
         self, rows: DataFrame, now: datetime, base: Snapshot | None = None, notes: Mapping | None = None
@@ -133,14 +140,19 @@ class Table:
         base = base or self.snapshot()
         (key,) = self.spec.key
         highest = base.notes.get(_HIGHEST_KEY) or self.highest_key(base.segments)
-        keyless = rows.withColumn(key, F.lit(None))
-        added = self.stage(keyless, now, new_key=_unique_number() + (highest + 1))
-        self.folder.commit(base, add=added, notes={**(notes or {}), _HIGHEST_KEY: self.highest_key(added, highest)})
+        written = Observation()
+
+        def with_keys(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(key, _unique_number() + (highest + 1)).observe(written, F.max(key).alias(key))
+
+        added = self.stage(rows.withColumn(key, F.lit(None)), now, with_keys)
+        notes = {**(notes or {}), _HIGHEST_KEY: written.get[key] or highest}
+        self.folder.commit(base, add=added, notes=notes)
         return self.read(added, lineage=True)
 
     def highest_key(self, segments: Sequence[Segment], at_least: int = 0) -> int:
         """The highest integer key in the segments."""
-        highest = self.read(segments).agg(F.max(self.spec.key[0])).first()[0] if segments else None
+        highest = totals(self.read(segments), key=F.max(self.spec.key[0]))["key"] if segments else None
         return max(highest or 0, at_least)
 
     def upsert(self, rows: DataFrame, on: Sequence[str] | None = None) -> None:
@@ -155,17 +167,11 @@ class Table:
             return
         on = list(on or self.spec.key)
         keys = self.read(staged).select(*on)
-
-        def replaced(rows: DataFrame) -> DataFrame:
-            # Keys rise with time, so this range lets the scan skip most row groups by their statistics.
-            low, high = keys.agg(F.min(on[0]), F.max(on[0])).first()
-            if isinstance(low, int):
-                rows = rows.where(F.col(on[0]).between(low, high))
-            return rows.join(keys, on, "left_semi")
-
         days = {None, *(segment.partition for segment in staged)}
-        candidates = [s for s in base.segments if s.partition in days or not self.spec.key_fixes_day]
-        touched = self._holding(candidates, replaced)
+        touched = [s for s in base.segments if s.partition in days or not self.spec.key_fixes_day]
+        if not all(segment.adopted for segment in touched):
+            with key_lookup(keys) as replaced:
+                touched = self._holding(touched, replaced)
         rest = self._restage(touched, lambda rows: rows.join(keys, on, "left_anti"))
         notes = {**(notes or {}), **self._key_note(base, staged)}
         self.folder.commit(base, add=[*rest, *staged], drop=touched, notes=notes)
