@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import hashtags
-from tonemill.functions.times import format_time, hour_start, time_literal
+from tonemill.functions.times import format_time, hour_start
 from tonemill.operators.dedupe import first_per_text
-from tonemill.operators.joins import BROADCAST_ROWS, lookup_join
-from tonemill.runtime import materialize
+from tonemill.operators.joins import BROADCAST_ROWS, lookup_join, weighed_rows
+from tonemill.operators.rows import in_period
 
 MAX_RESULTS = 20
 
@@ -23,6 +23,11 @@ def configured_tags(topic_tags: DataFrame) -> DataFrame:
     return topic_tags.select("topic", "topic_rank", F.explode(tags).alias("tag"))
 
 
+def weigh_tags(tags: DataFrame) -> int:
+    """The `weighed_rows` of `configured_tags`."""
+    return tags.agg(weighed_rows(F.concat("topic", "tag"))).first()[0]
+
+
 def _matches(feed: DataFrame, tags: DataFrame, tag_rows: int | None = None) -> DataFrame:
     carried = feed.where(F.col("text").contains("#")).withColumn("tag", F.explode(hashtags("text")))
     return lookup_join(carried, tags, "tag", spread_by="post_id", lookup_rows=tag_rows)
@@ -43,12 +48,7 @@ def _with_texts(found: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _posted(feed: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-    feed = feed.where(F.col("created_at").isNotNull())
-    if since:
-        feed = feed.where(F.col("created_at") >= time_literal(since))
-    if until:
-        feed = feed.where(F.col("created_at") < time_literal(until))
-    return feed
+    return in_period(feed.where(F.col("created_at").isNotNull()), "created_at", since, until)
 
 
 def search_latest(
@@ -59,9 +59,9 @@ def search_latest(
     max_results: int = MAX_RESULTS,
 ) -> DataFrame:
     """The latest posts of every configured tag, from `since` up to but not including `until`."""
-    tags, feed = configured_tags(topic_tags).select("tag"), _posted(feed, since, until)
-    tag_rows = tags.count()
-    latest = _latest(_matches(feed, tags, tag_rows).drop("text"), ["tag"], max_results)
+    tags, feed = configured_tags(topic_tags), _posted(feed, since, until)
+    tag_rows = weigh_tags(tags)
+    latest = _latest(_matches(feed, tags.select("tag"), tag_rows).drop("text"), ["tag"], max_results)
     found = _with_texts(F.broadcast(latest) if tag_rows * max_results <= BROADCAST_ROWS else latest, feed)
     return found.select("tag", "result_no", "post_id", "created_at", "text")
 
@@ -72,22 +72,18 @@ def collect_by_topic(results: DataFrame, topic_tags: DataFrame) -> DataFrame:
     return collected.select("topic", *results.columns)
 
 
-def hourly_hits(feed: DataFrame, topic_tags: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
-    """What a search for each topic's tags finds in each clock hour, `run_at`. A shared tag is ranked only once."""
-    tags = configured_tags(topic_tags)
-    tag_rows = tags.count()
+def hourly_hits(feed: DataFrame, tags: DataFrame, tag_rows: int, max_results: int = MAX_RESULTS) -> DataFrame:
+    """The posts, without texts, that `configured_tags` find in each clock hour, `run_at`. A tag is ranked only once."""
     timed = _posted(feed).withColumn("run_at", hour_start(F.col("created_at")))
-    matches = _matches(timed, tags.select("tag"), tag_rows)
-    # Once the found posts are stored, Spark knows their size, and takes them to the texts if they are few.
-    found = _with_texts(materialize(_latest(matches.drop("text"), ["run_at", "tag"], max_results), "found"), timed)
-    return lookup_join(found, tags, "tag", spread_by="post_id", lookup_rows=tag_rows)
+    found = _latest(_matches(timed, tags.select("tag"), tag_rows).drop("text"), ["run_at", "tag"], max_results)
+    return lookup_join(found, tags, "tag", spread_by="post_id", lookup_rows=tag_rows).drop("tag", "result_no")
 
 
-def crawl_records(hits: DataFrame) -> DataFrame:
+def crawl_records(hits: DataFrame, feed: DataFrame) -> DataFrame:
     """One of `hourly_hits` per run and text: that of the first configured topic, and of those the latest."""
     latest_first = (F.col("run_at") - F.col("created_at")).alias("age"), F.bitwise_not("post_id").alias("id_from_top")
     preference = F.struct("topic_rank", *latest_first, "topic")
-    firsts = first_per_text(hits.drop("tag", "result_no"), preference, within=["run_at"])
+    firsts = first_per_text(feed.select("post_id", "text").join(hits, "post_id"), preference, within=["run_at"])
     return firsts.select("post_id", "run_at", "topic", "text", format_time(F.col("created_at")).alias("date_created"))
 
 
@@ -122,8 +118,9 @@ def frequent_hashtags(hits: DataFrame, topic_tags: DataFrame, min_share: float =
         .groupBy("topic", "hashtag")
         .agg(F.count("hashtag").alias("posts"))
     )
+    (topic_rows,) = topics.agg(weighed_rows(F.struct("*").cast("string"))).first()
     return (
-        lookup_join(counts, totals, "topic", spread_by="hashtag", lookup_rows=topic_tags.count())
+        lookup_join(counts, totals, "topic", spread_by="hashtag", lookup_rows=topic_rows)
         .where(F.col("hashtag").isNotNull() & (F.col("posts") / F.col("topic_posts") >= min_share))
         .select("topic", "hashtag", "posts", "topic_posts", F.expr("array_contains(tags, hashtag) AS configured"))
     )

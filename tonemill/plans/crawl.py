@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.times import format_time, time_literal
-from tonemill.operators.tags import MAX_RESULTS, configured_tags, crawl_records, hourly_hits
+from tonemill.operators.tags import MAX_RESULTS, configured_tags, crawl_records, hourly_hits, weigh_tags
 from tonemill.plans.ingest import of_hours
-from tonemill.runtime import cached, collect_metadata, materialize
+from tonemill.runtime import materialize, observing, tally
 from tonemill.sources.lake import RawLake
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,19 @@ def hourly_crawl(
     run_hours: Sequence[datetime] = (),
     max_results: int = MAX_RESULTS,
 ) -> Crawl:
-    """Search every topic's tags in each of the hours, by default all, and publish one post per run and text."""
-    if configured_tags(topic_tags).isEmpty():
+    """Search every topic's tags in each of the hours, by default all, and publish one post per run and text.
+
+    The report's counts are gathered while the hits and the posts are stored.
+    """
+    feed, tags = of_hours(feed, "created_at", run_hours), configured_tags(topic_tags)
+    if not (tag_rows := weigh_tags(tags)):
         raise DataError("no tags are configured")
-    with cached(hourly_hits(of_hours(feed, "created_at", run_hours), topic_tags, max_results)) as hits:
-        posts = materialize(crawl_records(hits), "crawl")
-        hits_per_topic = dict(sorted(collect_metadata(hits.groupBy("topic").count(), "topics")))
-    posts_per_run = dict(sorted(collect_metadata(posts.groupBy("run_at").agg(F.count("*")), "runs")))
+    hits, found = observing(hourly_hits(feed, tags, tag_rows, max_results), topics=tally("topic"))
+    # Once the hits are stored, Spark knows their size, and takes them to the texts if they are few.
+    posts, kept = observing(crawl_records(materialize(hits, "hits"), feed), runs=tally(format_time(F.col("run_at"))))
+    posts = materialize(posts, "crawl")
+    hits_per_topic = dict(sorted(found.get["topics"]))
+    posts_per_run = {datetime.fromisoformat(run): count for run, count in sorted(kept.get["runs"])}
     lake.add_unique(posts.withColumn("date_scrape", format_time(time_literal(now))))
     log.info("hits per topic: %s", hits_per_topic)
     log.info("unique posts per run: %s", {run.isoformat(): count for run, count in posts_per_run.items()})
