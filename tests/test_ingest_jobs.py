@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     NOW,
+    count_jobs,
     day,
     frame,
     hit,
@@ -23,6 +24,7 @@ from tonemill.operators.dashboard import COUNTS
 from tonemill.operators.moves import reconcile
 from tonemill.plans import crawl, ingest
 from tonemill.plans.backfill import backfill
+from tonemill.queries.inputs import Export
 from tonemill.sources.lake import RawLake
 from tonemill.sources.raw_files import read_column_map
 from tonemill.sources.schemas import FEED_POSTS, RAW_POSTS, STAGING, TOPIC_TAGS
@@ -155,6 +157,19 @@ def test_a_crawl_reports_and_a_rerun_lands_nothing_twice(spark, warehouse, lake)
         RawLake(spark, "")
 
 
+def test_a_crawl_counts_without_jobs_of_its_own(spark, data_dir, lake):
+    export, reports = Export(spark, data_dir), []
+    sources = export.read("feed_posts"), export.read("topic_tags")
+    assert count_jobs(spark, lambda: reports.append(crawl.hourly_crawl(lake, *sources, NOW))) <= 12
+    assert reports[0].posts_per_run == dict(rows(reports[0].posts.groupBy("run_at").count()))
+
+
+def test_a_load_reports_what_became_of_its_records(spark, warehouse):
+    ingest.load_records(warehouse, frame(spark, RAW_POSTS, HITS), RULES, NOW)
+    report = {"records": 7, "loaded": 4, "rejected": 1, "chars_removed": 24}
+    assert warehouse.staging.snapshot().notes[ingest.LAST_LOAD] == report
+
+
 def test_a_backfill_survives_a_stop_at_every_stage(spark, warehouse, folder):
     run = partial(backfill, warehouse, make_registry(spark, folder), frame(spark, RAW_POSTS, HITS), RULES, "m", NOW)
     for table in (warehouse.staging, warehouse.product, warehouse.dashboard):

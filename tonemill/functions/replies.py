@@ -6,33 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import class_index
+from tonemill.functions.strict_json import parse_object
 from tonemill.functions.text import bind
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_ENVELOPE = "array<struct<sentiment: string, seal: string>>"
-
 
 def parse_reply(reply: Column) -> Column:
     """A struct of `status` ('ok', 'bad_label', 'no_label' or 'unreadable') and `class_index` (null unless ok).
 
-    Spark's parser stops at the end of the first value and would accept `{...} and some prose`. The reply is
-    therefore parsed inside an array that ends in a hash of the reply: the parser reaches that seal only if all of
-    the reply is valid JSON, and a reply cannot close the array itself because it cannot hold its own hash.
+    A reply is readable only if all of it is one JSON object, without any prose after it.
     """
-    seal = F.xxhash64(reply).cast("string")
-    sealed = F.concat(F.lit("["), reply, F.lit(',{"seal":"'), seal, F.lit('"}]'))
 
-    def verdict(envelope: Column) -> Column:
-        item = F.get(envelope, 0)
-        readable = item.isNotNull() & (F.get(envelope, 1)["seal"] == seal)
-        index = F.when(readable, class_index(item["sentiment"]))
+    def verdict(item: Column) -> Column:
+        index = class_index(item["sentiment"])
         status = (
-            F.when(index.isNotNull(), "ok")
-            .when(readable & item["sentiment"].isNull(), "no_label")
-            .when(readable, "bad_label")
-            .otherwise("unreadable")
+            F.when(item.isNull(), "unreadable")
+            .when(item["sentiment"].isNull(), "no_label")
+            .when(index.isNull(), "bad_label")
+            .otherwise("ok")
         )
         return F.struct(status.alias("status"), index.alias("class_index"))
 
-    return bind(F.from_json(sealed, _ENVELOPE, STRICT_JSON), verdict)
+    return bind(parse_object(reply, "sentiment string"), verdict)

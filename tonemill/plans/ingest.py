@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
@@ -16,21 +16,22 @@ from tonemill.errors import DataError
 from tonemill.functions.cleaning import clean_standard
 from tonemill.functions.text import digest
 from tonemill.functions.times import as_utc, time_literal
-from tonemill.operators.cleaning import with_content
 from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap, broken_rules, map_columns, mapped_values
 from tonemill.operators.dedupe import first_per_text
 from tonemill.operators.joins import lookup_join
-from tonemill.operators.rows import literal
+from tonemill.operators.rows import literal, with_column_once
 from tonemill.plans.warehouse import Warehouse
-from tonemill.runtime import cached, materialize
+from tonemill.runtime import materialize, observing, temporary_tables
 from tonemill.sources.lake import SAME_POST, RawLake
-from tonemill.sources.raw_files import read_raw_files
+from tonemill.sources.raw_files import RawFiles, new_files, read_named_files
 from tonemill.sources.schemas import require_columns
 from tonemill.sources.table import Table
 from tonemill.sources.versioned import Snapshot
 
 log = logging.getLogger(__name__)
 
+LAST_LOAD = "last_load"
+
 _LAKE_VERSION = "lake_version"
 _LAST_FILE = "last_file"
 _SET_ASIDE = "set_aside"
@@ -45,21 +46,28 @@ class LoadRules:
 
 
 def checked(records: DataFrame, rules: LoadRules) -> DataFrame:
-    """The records with the rules that they break as `reason`, which is empty for sound ones."""
+    """The records with their cleaned text as `content`, and the rules that they break as `reason`, empty if none."""
     require_columns(records, *rules.column_map)
-    return records.withColumn("reason", broken_rules(rules.column_map))
+    content = F.coalesce(clean_standard(F.col("text"), rules.literals), F.lit(""))
+    return with_column_once(records.withColumn("reason", broken_rules(rules.column_map)), "content", content)
+
+
+def _is_accepted() -> Column:
+    return (F.col("reason") == "") & (F.col("content") != "")
+
+
+def _is_rejected() -> Column:
+    return (F.col("reason") != "") & (F.col("content") != "")
 
 
 def accepted(records: DataFrame, rules: LoadRules) -> DataFrame:
     """The `checked` records that are sound and do not clean to nothing, cleaned and under staging's column names."""
-    cleaned = with_content(records.where(F.col("reason") == ""), clean_standard(F.col("text"), rules.literals))
-    return map_columns(cleaned.withColumn("text", F.col("content")), rules.column_map)
+    return map_columns(records.where(_is_accepted()).withColumn("text", F.col("content")), rules.column_map)
 
 
-def rejected(records: DataFrame, rules: LoadRules) -> DataFrame:
+def rejected(records: DataFrame) -> DataFrame:
     """The `checked` records that would have had content but break a rule, as they came."""
-    broken = records.where(F.col("reason") != "")
-    return with_content(broken, clean_standard(F.col("text"), rules.literals)).drop("content")
+    return records.where(_is_rejected()).drop("content")
 
 
 def load_records(
@@ -72,12 +80,24 @@ def load_records(
 ) -> DataFrame:
     """Clean raw records and append them to staging in one commit, together with `notes`. Returns the new rows.
 
-    Rejected records are stored first and by key, so a restart loses none of them and keeps none twice.
+    Rejected records are stored first and by key, so a restart loses none of them and keeps none twice. What became of
+    the records is counted while they are cleaned; it is logged, and committed as the note LAST_LOAD.
     """
     reject_id = digest(F.to_json(F.struct(*sorted(records.columns))))
-    with cached(checked(records, rules)) as records:
-        warehouse.rejects.upsert(rejected(records, rules).withColumn("reject_id", reject_id))
-        return warehouse.staging.insert(accepted(records, rules), now, base, notes)
+    judged, counts = observing(
+        checked(records, rules),
+        records=F.count("*"),
+        loaded=F.count_if(_is_accepted()),
+        rejected=F.count_if(_is_rejected()),
+        chars_removed=F.zeroifnull(F.sum(F.length("text") - F.length("content"))),
+    )
+    with temporary_tables(warehouse.spark, "load") as store:
+        judged = store(judged.withColumn("text", F.when(_is_rejected(), F.col("text"))))
+        report = counts.get
+        log.info("of %(records)d records, %(loaded)d load and %(rejected)d are rejected", report)
+        if report["rejected"]:
+            warehouse.rejects.upsert(rejected(judged).withColumn("reject_id", reject_id))
+        return warehouse.staging.insert(accepted(judged, rules), now, base, {**(notes or {}), LAST_LOAD: report})
 
 
 def load_from_lake(warehouse: Warehouse, lake: RawLake, rules: LoadRules, now: datetime) -> DataFrame:
@@ -100,21 +120,33 @@ def load_from_lake(warehouse: Warehouse, lake: RawLake, rules: LoadRules, now: d
     return load_records(warehouse, records, rules, now, base, {bookmark: published.version})
 
 
+def read_landed(
+    warehouse: Warehouse, base: Snapshot, reader: str, folder: str, names: Collection[str]
+) -> tuple[RawFiles, dict]:
+    """Read the named files, and those that this `reader` set aside before, since they may have been half-written.
+
+    Also returns the note that lists the files which are still unreadable. It must be committed with the records.
+    """
+    set_aside, storage = f"{_SET_ASIDE} {reader}", warehouse.staging.folder.storage
+    waiting = (name for name in base.notes.get(set_aside, ()) if storage.exists(f"{folder}/{name}"))
+    found = read_named_files(warehouse.spark, folder, {*names, *waiting})
+    return found, {set_aside: found.unreadable}
+
+
 def load_new_files(warehouse: Warehouse, folder: str, rules: LoadRules, now: datetime) -> DataFrame:
     """Load the array files in a crawler's folder that are named after the last loaded one. Returns the new rows.
 
-    The last name is committed with the rows, and so are those of the unreadable files. These may still be being
-    written, so every run tries them again, even after later files have overtaken them.
+    The last name is committed with the rows. Every run tries the unreadable files again, even after later files have
+    overtaken them.
     """
     base = warehouse.staging.snapshot()
     location = warehouse.staging.folder.storage.qualified(folder)
-    bookmark, set_aside = f"{_LAST_FILE} {location}", f"{_SET_ASIDE} {location}"
-    found = read_raw_files(warehouse.spark, folder, base.notes.get(bookmark), set(base.notes.get(set_aside, ())))
-    (last,) = found.records.agg(F.max("file_name")).first()
-    if last is None:
+    bookmark = f"{_LAST_FILE} {location}"
+    last = base.notes.get(bookmark, "")
+    found, notes = read_landed(warehouse, base, location, folder, new_files(warehouse.spark, folder, last))
+    if not found.intact:
         return warehouse.staging.read([], lineage=True)
-    notes = {bookmark: max(last, base.notes.get(bookmark, "")), set_aside: found.unreadable}
-    return load_records(warehouse, found.records, rules, now, base, notes)
+    return load_records(warehouse, found.records, rules, now, base, {**notes, bookmark: max(last, *found.intact)})
 
 
 def of_hours(rows: DataFrame, column: str, hours: Sequence[datetime]) -> DataFrame:

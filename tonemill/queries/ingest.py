@@ -36,7 +36,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that the hourly ingest would set aside, with the rules that they break."""
     export = Export(spark, data_dir)
     posts, rules = dedupe.first_per_text(export.read("raw_posts"), within=["run_at"]), export.load_rules()
-    return ingest.rejected(ingest.checked(posts, rules), rules).select("seq", "run_at", "topic", "reason")
+    return ingest.rejected(ingest.checked(posts, rules)).select("seq", "run_at", "topic", "reason")
 
 
 _BROKEN_RULES = f"""list_filter([

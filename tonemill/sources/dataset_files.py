@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
-from tonemill.functions.replies import STRICT_JSON
 from tonemill.operators.numbering import pin_positions
-from tonemill.parallelism import batched_listing
-from tonemill.sources.json_arrays import scan_json_arrays
+from tonemill.sources.json_arrays import scan_json_arrays, scan_json_lines
 from tonemill.sources.storage import Storage, for_each_path
 from tonemill.sources.versioned import VersionedFolder
 
@@ -23,28 +21,28 @@ _SET_FOLDERS = {"train": "train_dataset", "test": "test_dataset"}
 
 
 def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> DataFrame:
-    """A file, or a folder of files, each a JSON array or JSON lines. Missing or unreadable content is an error."""
+    """A file, or a folder of files, each a JSON array or JSON lines.
+
+    A missing set is an error at once. A file with anything else in it, even after its last record, fails whichever
+    action reads it, by name.
+    """
     storage = Storage(spark)
-    files = {name: size for name, size in storage.data_files(path).items() if size}
+    files = [name for name, size in storage.data_files(path).items() if size]
     if not files:
         raise DataError(f"there is no data set at {path}")
 
     def holds_array(name: str) -> bool:
-        first = storage.read(name, 4096).decode("utf-8-sig", "ignore").lstrip()[:1]
-        if first not in ("[", "{"):
+        first = storage.first_byte(name, skipped=codecs.BOM_UTF8 + b" \t\r\n")
+        if first not in (b"[", b"{"):
             raise DataError(f"{name} is not JSON")
-        return first == "["
-
-    arrays = {name: files[name] for name in compress(files, for_each_path(holds_array, files))}
-    scans = []
-    if lines := [name for name in files if name not in arrays]:
-        with batched_listing(spark):
-            scans.append(spark.read.schema(schema).options(mode="FAILFAST", **STRICT_JSON).json(lines))
-    if arrays:
-        intact = F.assert_true(~F.col("damaged"), F.concat(F.lit(f"unreadable JSON in {path}: "), "file_name"))
-        records = scan_json_arrays(spark, arrays, schema).where(intact.isNull())
-        scans.append(records.drop("file_name", "damaged"))
-    return reduce(DataFrame.unionByName, scans)
+        return first == b"["
+
+    is_array = dict(zip(files, for_each_path(holds_array, files)))
+    arrays = scan_json_arrays(spark, [name for name in files if is_array[name]], schema)
+    lines = scan_json_lines(spark, [name for name in files if not is_array[name]], schema)
+    refused = F.when(~F.col("intact"), F.raise_error(F.concat(F.lit(f"unreadable JSON in {path}: "), "file_name")))
+    records = arrays.where(refused.otherwise(F.isnotnull("record_no"))).drop("record_no")
+    return records.union(lines.where(refused.otherwise(True))).drop("file_name", "intact")
 
 
 def read_sets(spark: SparkSession, paths: Mapping[str, str], schema: str = EXAMPLE_SCHEMA) -> DataFrame:

@@ -1,38 +1,53 @@
-"""Files that each hold one JSON array of records.
+"""Files of JSON records, as one array or as one object per line, each checked up to its last byte.
 
-They are read by Spark's JSON reader, in parallel over files. One task holds a file's records in memory, so a writer
-should start a new file after a few hundred megabytes.
+Lines are read in parallel. An array is parsed by one task, which needs about six times the file's size in memory, so
+a writer should start a new array file after a hundred megabytes or so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tonemill.functions.replies import STRICT_JSON
+from tonemill.functions.strict_json import parse_object, parse_objects
+from tonemill.operators.rows import with_column_once
 from tonemill.parallelism import batched_listing
 from tonemill.runtime import local_rows
-from tonemill.sources.storage import file_name
+from tonemill.sources.storage import file_name, literal_glob
 
+_BYTE_ORDER_MARK = "\ufeff"
 
-def load_json_arrays(reader: DataFrameReader | DataStreamReader, paths: str | list[str], schema: str) -> DataFrame:
-    """Each file's records in their written order, with `file_name` and `damaged`, as a table or a stream.
 
-    A file that is cut off or malformed gives at least one damaged row, and its other rows are not to be trusted.
-    """
-    reader = reader.options(multiLine=True, columnNameOfCorruptRecord="_damage", **STRICT_JSON)
-    records = reader.load(paths, "json", f"{schema}, _damage string")
-    return records.select("*", file_name(), F.isnotnull("_damage").alias("damaged")).drop("_damage")
+def _texts(spark: SparkSession, paths: Collection[str], whole_files: bool) -> DataFrame:
+    if not paths:
+        return local_rows(spark, [], "file_name string, value string")
+    with batched_listing(spark):
+        texts = spark.read.text(list(map(literal_glob, paths)), wholetext=whole_files)
+    return texts.select(file_name(), F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("value"))
 
 
-def scan_json_arrays(spark: SparkSession, files: Mapping[str, int], schema: str) -> DataFrame:
-    """`load_json_arrays` for files given by path and size. An empty file, which Spark would skip, is damaged."""
-    empty = [{"file_name": path.rpartition("/")[2], "damaged": True} for path, size in files.items() if not size]
-    markers = local_rows(spark, empty, f"{schema}, file_name string, damaged boolean")
-    if len(empty) == len(files):
-        return markers
-    with batched_listing(spark):
-        return load_json_arrays(spark.read, [path for path in files if files[path]], schema).unionByName(markers)
+def _unpacked(parsed: DataFrame, fields: str, *others: str) -> DataFrame:
+    return parsed.select(*(F.col("record")[name].alias(name) for name in StructType.fromDDL(fields).names), *others)
+
+
+def scan_json_arrays(spark: SparkSession, paths: Collection[str], fields: str) -> DataFrame:
+    """The `fields` of each file's records, with `file_name`, `record_no` from 1, and whether the file is `intact`.
+
+    A file is intact if it is exactly one array of objects, in UTF-8. Any other file, and one with an empty array, gives
+    a single row without a `record_no`. A file without bytes gives no row, and so never counts as intact.
+    """
+    files = with_column_once(_texts(spark, paths, True), "records", parse_objects(F.col("value"), fields))
+    judged = files.withColumn("intact", F.isnotnull("records"))
+    listed = judged.select("file_name", "intact", F.posexplode_outer("records").alias("place", "record"))
+    numbered = listed.withColumn("record_no", F.col("place").cast("bigint") + 1)
+    return _unpacked(numbered, fields, "file_name", "record_no", "intact")
+
+
+def scan_json_lines(spark: SparkSession, paths: Collection[str], fields: str) -> DataFrame:
+    """The `fields` of each line that is not blank, with `file_name` and whether it is `intact`: exactly one object."""
+    lines = _texts(spark, paths, False).where(F.col("value").rlike(r"\S"))
+    parsed = with_column_once(lines, "record", parse_object(F.col("value"), fields))
+    return _unpacked(parsed.withColumn("intact", F.isnotnull("record")), fields, "file_name", "intact")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.times import parse_time
-from tonemill.operators.numbering import number_by_position, pin_positions
-from tonemill.runtime import collect_metadata, local_rows
+from tonemill.runtime import local_rows, materialize, observing
 from tonemill.sources.json_arrays import scan_json_arrays
 from tonemill.sources.schemas import RAW_RECORD
 from tonemill.sources.storage import Storage
@@ -25,9 +24,10 @@ RECORD_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in RAW_RECORD)
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The records of the intact files, with `file_name` and `record_no` from 1, and the names of the other files."""
+    """The records of the intact files, with `file_name` and `record_no` from 1, and the names of all files."""
 
     records: DataFrame
+    intact: list[str]
     unreadable: list[str]
 
     def posts(self) -> DataFrame:
@@ -42,43 +42,37 @@ class RawFiles:
         )
 
 
-def new_files(spark: SparkSession, folder: str, after: str | None = None, also: Collection[str] = ()) -> dict[str, int]:
-    """Paths and sizes of the .json files named after `after` in code point order, or in `also`; by default all."""
+def new_files(spark: SparkSession, folder: str, after: str | None = None) -> list[str]:
+    """The names of the .json files that follow `after` in code point order; by default of all."""
     storage = Storage(spark)
     if not storage.exists(folder):
         raise DataError(f"{folder} does not exist")
-
-    def wanted(name: str) -> bool:
-        return name.endswith(".json") and (name > (after or "") or name in also)
-
-    return {path: size for path, size in storage.data_files(folder).items() if wanted(path.rpartition("/")[2])}
+    return [name for name in storage.names_after(folder, after or "") if name.endswith(".json")]
 
 
 def count_new_records(spark: SparkSession, folder: str, after: str | None = None) -> DataFrame:
     """The number of `records` in each new file, null if it is unreadable. Older files are not opened."""
-    files = new_files(spark, folder, after)
-    listed = local_rows(spark, [{"file_name": path.rpartition("/")[2]} for path in files], "file_name string")
-    scanned = scan_json_arrays(spark, files, "topic string").unionByName(listed, allowMissingColumns=True)
-    # The topic never decides the count. Spark refuses a JSON scan that asks for nothing but the damage.
-    records = F.greatest(F.count("damaged"), F.count("topic"))
-    return scanned.groupBy("file_name").agg(F.when(F.count_if("damaged") == 0, records).alias("records"))
-
-
-def sort_out(scanned: DataFrame) -> RawFiles:
-    """Number the records of scanned array files. A file that is broken is set aside whole, and reported."""
-    pinned = pin_positions(scanned)
-    broken = collect_metadata(pinned.where("damaged").select("file_name").distinct(), "unreadable files")
-    unreadable = sorted(name for (name,) in broken)
-    if unreadable:
+    names = new_files(spark, folder, after)
+    listed = local_rows(spark, [{"file_name": name} for name in names], "file_name string")
+    scanned = scan_json_arrays(spark, [f"{folder}/{name}" for name in names], RECORD_SCHEMA)
+    records = F.when(F.bool_or("intact"), F.count("record_no")).alias("records")
+    return scanned.unionByName(listed, allowMissingColumns=True).groupBy("file_name").agg(records)
+
+
+def read_named_files(spark: SparkSession, folder: str, names: Collection[str]) -> RawFiles:
+    """Read each file once. One that is not a single whole array is set aside with all its records, and reported."""
+    scanned = scan_json_arrays(spark, [f"{folder}/{name}" for name in names], RECORD_SCHEMA)
+    scanned, seen = observing(scanned, intact=F.collect_set(F.when(F.col("intact"), F.col("file_name"))))
+    records = materialize(scanned, "raw-files").where(F.isnotnull("record_no")).drop("intact")
+    intact = sorted(seen.get["intact"])
+    if unreadable := sorted(set(names).difference(intact)):
         log.warning("skipping unreadable files: %s", ", ".join(unreadable))
-    names = local_rows(pinned.sparkSession, [row.asDict() for row in broken], "file_name string")
-    numbered = number_by_position(pinned.join(names, "file_name", "left_anti"), [], "record_no", within=["file_name"])
-    return RawFiles(numbered.drop("damaged"), unreadable)
+    return RawFiles(records, intact, unreadable)
 
 
-def read_raw_files(spark: SparkSession, folder: str, after: str | None = None, also: Collection[str] = ()) -> RawFiles:
+def read_raw_files(spark: SparkSession, folder: str, after: str | None = None) -> RawFiles:
     """Read the `new_files`, setting the broken ones aside."""
-    return sort_out(scan_json_arrays(spark, new_files(spark, folder, after, also), RECORD_SCHEMA))
+    return read_named_files(spark, folder, new_files(spark, folder, after))
 
 
 def read_column_map(spark: SparkSession, path: str) -> dict[str, str]:
