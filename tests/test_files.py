@@ -2,26 +2,45 @@
 
 import csv
 import json
+import random
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import day, frame, hit, rows
+from tests.support import column_values, day, frame, hit, rows
 from tonemill.errors import DataError
+from tonemill.functions.strict_json import parse_objects
 from tonemill.session import preferring
 from tonemill.sources.csv_files import CsvExport, pair_columns
 from tonemill.sources.dataset_files import PublishedSets, read_set
 from tonemill.sources.lake import RawLake
 from tonemill.sources.raw_files import count_new_records, new_files, read_raw_files
 from tonemill.sources.schemas import RAW_POSTS
+from tonemill.sources.storage import Storage
 from tonemill.sources.versioned import Segment
 
 AWKWARD = ["plain", "  padded\t", 'say "hi", \\"', "\\", "a\r\nb\nc\rd\n", "null", "NaN", '{"text"', '},{"', "#x", '"']
 AWKWARD += ["😀 é\u2028", "text", ",", "\x00", "\ufeffx", " "]
 TIME = "2024-01-20 18:00:00"
 
+ONE = b'[{"text": "a"}]'
+NOT_ONE_DOCUMENT = {
+    "appended": ONE + b"\n" + ONE,
+    "appended_cut": ONE + b'[{"text": "b"}, {"te',
+    "blank": b" \n\t",
+    "closed_twice": ONE + b"]",
+    "comma_between": ONE + b"," + ONE,
+    "escapes_envelope": ONE + b',[{}]],"other":[1',
+    "latin_1": '[{"text": "é"}]'.encode("latin-1"),
+    "line_break_in_text": b'[{"text": "cut\n}, {"text": "b"}]',
+    "null_record": b'[{"text": "a"}, null]',
+    "prose_after": ONE + b" done",
+    "trailing_comma": b'[{"text": "a"},]',
+}
+
 
 @pytest.fixture
 def reading(spark):
@@ -62,6 +81,37 @@ def test_broken_files_are_set_aside_whole(spark, folder, reading):
     assert dict(rows(count_new_records(spark, folder))) == {**dict.fromkeys(broken), "good.json": 40, "none.json": 0}
 
 
+def test_a_file_counts_only_if_all_of_it_is_one_array(spark, folder):
+    refused = {**NOT_ONE_DOCUMENT, "lines": b'{"text": "a"}\n{"text": "b"}', "object": b'{"text": "a"}'}
+    whole = {"marked": b"\xef\xbb\xbf" + ONE, "odd [name] {*}": ONE, "padded": b" " * 5_000 + ONE + b"\r\n"}
+    for name, content in {**refused, **whole}.items():
+        Path(folder, f"{name}.json").write_bytes(content)
+    found = read_raw_files(spark, folder)
+    assert found.unreadable == sorted(f"{name}.json" for name in refused)
+    assert rows(found.records, "file_name", "text") == [(f"{name}.json", "a") for name in whole]
+
+
+def test_a_text_of_any_length_is_read_whole(spark, folder):
+    Path(folder, "long.json").write_text(json.dumps([{"text": "x" * 20_000_100}]))
+    assert rows(read_raw_files(spark, folder).records.selectExpr("length(text)")) == [(20_000_100,)]
+
+
+def test_damaged_documents_are_judged_as_the_standard_library_judges_them(spark):
+    def texts_of(document):
+        try:
+            records = json.loads(document)
+        except ValueError:
+            return None
+        listed = isinstance(records, list) and all(isinstance(record, dict) for record in records)
+        return [record.get("text") for record in records] if listed else None
+
+    draw, sound = random.Random(5), json.dumps([{"text": 'a "b"\n', "tags": [1.5, {"c": None}]}, {}, {"text": "é"}])
+    places = [draw.randint(0, len(sound)) for _ in range(3_000)]
+    documents = [sound[:at] + draw.choice([*'[]{}",:\\ \n0x', "", sound]) + sound[at + at % 2 :] for at in places]
+    found = column_values(spark, "string", documents, lambda text: parse_objects(text, "text string")["text"])
+    assert found == [texts_of(document) for document in documents]
+
+
 def test_large_array_files_are_judged_like_small_ones(spark, folder):
     record = json.dumps({"text": "x" * 450, "tags": [{"tag": "a"}, {"tag": "b"}]})
     for name, count in (("large", 40_000), ("small", 100)):
@@ -82,13 +132,37 @@ def test_only_files_after_the_last_one_are_opened(spark, folder):
         new_files(spark, f"{folder}/missing")
 
 
+def test_the_glob_picks_exactly_the_later_names(spark, folder):
+    names = ["a", "a-", "a.json", "a]b", "a^", "a{1,2}", "a*", "a!", "a\\b", "a&&b", "ab", "b (1)", "é", "😀", "😁"]
+    for name in [*names, ".hidden", "_SUCCESS"]:
+        Path(folder, name).touch()
+    for last in ["", "a]", "zz", *names]:
+        assert Storage(spark).names_after(folder, last) == sorted(name for name in names if name > last)
+
+
+def test_older_files_cost_the_listing_no_calls(spark, folder):
+    def calls():
+        client = spark.sparkContext._gateway._gateway_client
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            assert new_files(spark, folder, after="raw_1999.json") == ["raw_2000.json"]
+        return sum(call.args[0].startswith("c") for call in sent.call_args_list)
+
+    Path(folder, "raw_2000.json").touch()
+    alone = calls()
+    for number in range(1_000, 2_000):
+        Path(folder, f"raw_{number}.json").touch()
+    assert calls() == alone
+
+
 def test_sets_read_the_same_as_arrays_and_as_lines(spark, folder, reading):
     pairs = [*((text, "1") for text in AWKWARD), ("", "NaN"), (None, None), (None, None)]
     records = [{"text": text, "sentiment": label} for text, label in pairs]
-    Path(folder, "array.json").write_text("\n " + json.dumps(records, indent=1))
+    Path(folder, "array.json").write_text("\n " * 5_000 + json.dumps(records, indent=1))
+    Path(folder, "none.json").write_text("[]")
     Path(folder, "lines.json").write_text("\n".join(map(json.dumps, records)))
     for name in ("array.json", "lines.json"):
         assert Counter(rows(read_set(spark, f"{folder}/{name}"))) == Counter(pairs)
+        assert read_set(spark, f"{folder}/{name}").count() == len(pairs)
     assert Counter(rows(read_set(spark, folder))) == Counter(pairs * 2)
     Path(folder, "0 first.json").write_text("\n".join(map(json.dumps, records)))
     assert Counter(rows(read_set(spark, folder))) == Counter(pairs * 3)
@@ -102,6 +176,13 @@ def test_a_missing_or_unreadable_set_is_an_error(spark, folder, content):
         read_set(spark, f"{folder}/set.json").collect()
 
 
+@pytest.mark.parametrize("content", [*NOT_ONE_DOCUMENT.values(), b"{}{}", b"{},{}", b"{} done", b"{}\n" + ONE])
+def test_a_set_with_anything_besides_its_records_cannot_even_be_counted(spark, folder, content):
+    Path(folder, "set.json").write_bytes(content)
+    with pytest.raises(Exception, match=r"set\.json is not JSON|unreadable JSON .*: set\.json"):
+        read_set(spark, folder).count()
+
+
 def test_published_sets_are_replaced_together_and_never_by_an_empty_one(spark, folder):
     sets, schema = PublishedSets(spark, folder), "dataset string, text string, sentiment string"
     with pytest.raises(DataError):
@@ -147,7 +228,7 @@ def test_blank_records_and_stray_quotes_keep_their_places(spark, folder, end):
     ]
 
 
-@pytest.mark.parametrize("content", ['text\n"cut off', "text\na,b\n"])
+@pytest.mark.parametrize("content", ['text\n"cut off', 'text\n"cut off\n', 'id,text\n1,"cut', "text\na,b\n"])
 def test_malformed_csv_is_refused(spark, folder, content):
     Path(folder, "x.csv").write_text(content)
     with pytest.raises(DataError, match="in x.csv"):

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import csv
-import io
+import re
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import reduce
-from itertools import islice
 
 import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.operators.numbering import number_by_position, pin_positions
 from tonemill.parallelism import batched_listing
-from tonemill.sources.storage import Storage, file_name
+from tonemill.sources.storage import Storage, file_name, literal_glob
 from tonemill.sources.versioned import VersionedFolder
 
 # Quoting every value keeps outer white space, and keeps a record of one empty value from being a blank line.
@@ -30,53 +30,52 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-_RECORDS_PER_BATCH = 10_000
+_HEADER = re.compile(rb'(?:"[^"]*"|[^\r\n])*')
+_BATCH_RECORDS = 10_000
 
 
 def read_column(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The `value`s of one column of a CSV file, or of a folder of them, in their written order per `file_name`.
 
-    Empty values are null, and so is a blank line of a one-column file. A file that cannot be read ends in a row that
+    Empty values are null, and so is a blank line of a one-column file. A file that cannot be read gives one row, which
     has the `problem`. Spark's own reader skips blank lines and rewrites line ends inside values, which would shift or
-    change the records, so tasks use the standard library's parser. Each takes whole files, of up to 2 GiB.
+    change the records, so tasks use Arrow's vectorised parser. Each takes whole files, of up to 2 GiB.
     """
 
-    def values(content: pa.Buffer) -> Iterator[str | None]:
-        csv.field_size_limit(2**31 - 1)
-        records = csv.reader(io.TextIOWrapper(pa.BufferReader(content), "utf-8-sig", newline=""), strict=True)
-        header = next(records, [])
+    def values(content: bytes) -> pa.Array:
+        def parsed(data: bytes, keep_blank_lines: bool, **converting) -> pa.Table:
+            reading = csv.ReadOptions(use_threads=False, block_size=len(data) + 1)
+            parsing = csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=not keep_blank_lines)
+            return csv.read_csv(pa.BufferReader(data), reading, parsing, csv.ConvertOptions(**converting))
+
+        header = parsed(_HEADER.match(content)[0] + b"\n", True).column_names
         if name not in header:
-            raise csv.Error(f"missing columns: {name}")
-        place = header.index(name)
-        for record in records:
-            if len(record) == len(header):
-                yield record[place] or None
-            elif record:
-                raise csv.Error(f"{len(record)} values instead of {len(header)} at line {records.line_num}")
-            elif len(header) == 1:
-                yield None
-
-    def batch_of(file: pa.Scalar, found: list[str | None], problem: str | None = None) -> pa.RecordBatch:
-        problems = pa.repeat(pa.scalar(problem, pa.string()), len(found))
-        columns = [pa.array(found, pa.string()), pa.repeat(file, len(found)), problems]
-        return pa.record_batch(columns, names=["value", "file_name", "problem"])
+            raise ValueError(f"missing columns: {name}")
+        # A quote that is never closed would swallow this last record.
+        seal = uuid.uuid4().hex
+        ending = ("" if content.endswith((b"\n", b"\r")) else "\n") + ",".join([seal] * len(header))
+        as_text = {"column_types": {name: pa.string()}, "null_values": [""], "strings_can_be_null": True}
+        column = parsed(content + ending.encode(), len(header) == 1, include_columns=[name], **as_text)[name]
+        if column[-1].as_py() != seal:
+            raise ValueError("a quoted value is cut off")
+        return column[:-1].combine_chunks()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, file in zip(batch["content"], batch["file_name"]):
-                remaining = values(content.as_buffer())
                 try:
-                    while found := list(islice(remaining, _RECORDS_PER_BATCH)):
-                        yield batch_of(file, found)
-                except (csv.Error, UnicodeDecodeError) as error:
-                    yield batch_of(file, [None], f"{error} in {file} of {path}")
+                    found, problem = values(content.as_py()), None
+                except ValueError as error:
+                    found, problem = pa.nulls(1, pa.string()), f"{error} in {file} of {path}"
+                repeated = (pa.repeat(value, len(found)) for value in (file, pa.scalar(problem, pa.string())))
+                yield from pa.table([found, *repeated], ["value", "file_name", "problem"]).to_batches(_BATCH_RECORDS)
 
     files = [file for file, size in Storage(spark).data_files(path).items() if size]
     if not files:
         raise DataError(f"missing columns: {name} in {path}")
     with batched_listing(spark):
-        contents = spark.read.format("binaryFile").load(files).select("content", file_name())
-    return contents.mapInArrow(parse, "value string, file_name string, problem string")
+        contents = spark.read.format("binaryFile").load(list(map(literal_glob, files)))
+    return contents.select("content", file_name()).mapInArrow(parse, "value string, file_name string, problem string")
 
 
 def pair_columns(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
