@@ -3,7 +3,9 @@
 import json
 import os
 import random
+import re
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -25,11 +27,14 @@ from tests.support import (
     post,
     rows,
     write_parquet,
+    written_plans,
 )
 from tonemill.operators.constraints import check_table
+from tonemill.operators.dedupe import fold_slots, slot_entries
 from tonemill.plans.ingest import LoadRules, checked, rejected
 from tonemill.queries import streams as stated
 from tonemill.queries.inputs import SERVED_MODEL, TABLES, Export
+from tonemill.session import preferring
 from tonemill.sources.schemas import RAW_POSTS, REGISTRY_EVENTS, SERVICE_EVENTS, STAGING
 from tonemill.sources.versioned import VersionedFolder
 from tonemill.streaming import counters, ingest, posts
@@ -81,7 +86,7 @@ def test_ingest(spark, folder, odd_dir, options, run_roughly):
     loaded = staging.select("seq", "topic", "content", "created_at", "crawl_at")
     assert_matches_sql(loaded, odd_dir, stated.STREAMED_POSTS_SQL)
     check_table(staging, STAGING)
-    expected_rejects = rejected(checked(Export(spark, odd_dir).read("raw_posts").distinct(), rules), rules)
+    expected_rejects = rejected(checked(Export(spark, odd_dir).read("raw_posts").distinct(), rules))
     assert rows(warehouse.rejects.read(), "seq", "reason") == rows(expected_rejects, "seq", "reason")
 
 
@@ -111,7 +116,8 @@ def test_landed_files_reach_product_once_across_stops_at_every_stage(spark, fold
     (landing / "raw_2.json").write_text(json.dumps([landed("good"), landed("good"), {"text": "no topic"}], indent=2))
     (landing / "raw_broken.json").write_text(json.dumps([landed("lost"), landed("lost")])[:-9])
     for table in (warehouse.staging, warehouse.product, warehouse.staging):
-        with patch.object(table.folder, "commit", side_effect=Stopped), pytest.raises(StreamingQueryException):
+        stopped = pytest.raises((StreamingQueryException, Stopped))
+        with patch.object(table.folder, "commit", side_effect=Stopped), stopped:
             run()
     (landing / "raw_1.json").write_text(json.dumps([landed("bad")]))
     os.utime(landing / "raw_1.json", (1e9, 1e9))
@@ -122,6 +128,29 @@ def test_landed_files_reach_product_once_across_stops_at_every_stage(spark, fold
     assert rows(warehouse.rejects.read(), "text") == [("no topic",)] and "raw_broken.json" in caplog.text
 
 
+def test_files_that_were_seen_unfinished_load_once_when_they_are_whole(spark, folder, options, caplog):
+    warehouse, registry, landing = make_warehouse(spark, folder), make_registry(spark, folder), Path(folder, "landing")
+
+    def deliver(**files):
+        for name, content in files.items():
+            (landing / f"{name} é+%.json").write_text(content)
+        # Every second batch's list of files is merged with the earlier ones.
+        with preferring(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+            stream = ingest.stream_landing(warehouse, registry, str(landing), LoadRules(), "m", lambda: NOW, options)
+            stream.awaitTermination()
+        return [content for (content,) in rows(warehouse.staging.read().where("moved_to_product"), "content")]
+
+    def array(*texts):
+        return json.dumps([landed(text) for text in texts])
+
+    landing.mkdir()
+    assert deliver(half=array("a", "b")[:-9], empty="", twice=array("c") * 2, none="[]") == []
+    assert "empty é+%.json, half é+%.json, twice é+%.json" in caplog.text
+    assert deliver(half=array("a", "b")) == ["a", "b"]
+    assert deliver(empty=array("d"), later=array("e")) == ["a", "b", "d", "e"]
+    assert warehouse.product.read().count() == 4
+
+
 @pytest.mark.parametrize(
     ("job", "spec", "sources", "result", "statement"),
     [
@@ -137,7 +166,7 @@ def test_landed_files_reach_product_once_across_stops_at_every_stage(spark, fold
             counters.stream_telemetry,
             counters.TELEMETRY_WINDOWS,
             ["service_events"],
-            LiveTable.read,
+            lambda table: table.read().drop("duration_buckets"),
             stated.STREAM_TELEMETRY_SQL,
         ),
         (
@@ -151,7 +180,7 @@ def test_landed_files_reach_product_once_across_stops_at_every_stage(spark, fold
             posts.stream_labeled_examples,
             posts.LABELED_EXAMPLES,
             ["staging_posts", "labeler_answers"],
-            lambda table: table.read().drop("created_at"),
+            posts.labeled_examples,
             stated.STREAM_LABELED_EXAMPLES_SQL,
         ),
     ],
@@ -193,18 +222,35 @@ def test_a_running_stream_picks_up_a_new_champion(spark, folder, options):
     assert rows(product.read(), "staging_tweet_id", "predicted_sentiment") == [(1, 2), (2, 1)]
 
 
-def test_a_late_hit_joins_two_bursts_and_a_delay_bound_frees_state(spark, folder, options):
-    slots, bounded = LiveTable(spark, f"{folder}/live", ingest.BURST_SLOTS), replace(options, max_delay="1 day")
+def test_hits_count_however_late_without_any_state(spark, folder, options):
+    slots = LiveTable(spark, f"{folder}/live", ingest.BURST_SLOTS)
 
     def deliver(*hits):
         write_parquet(f"{folder}/hits/{hits[0][0]}.parquet", RAW_POSTS, hits)
-        query = ingest.stream_dedupe(slots, file_stream(spark, f"{folder}/hits", RAW_POSTS), bounded)
+        query = ingest.stream_dedupe(slots, file_stream(spark, f"{folder}/hits", RAW_POSTS), options)
         query.awaitTermination()
-        freed = sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators)
-        return [seq for (seq,) in rows(ingest.kept_posts(slots), "seq")], freed > 0
+        assert query.lastProgress.stateOperators == []
+        return [seq for (seq,) in rows(ingest.kept_posts(slots), "seq")]
+
+    much_later = day(20) + timedelta(days=400)
+    assert deliver(hit(1, "x", day(20, 10)), hit(2, "x", day(20, 14)), hit(3, "x", much_later)) == [1, 2, 3]
+    assert deliver(hit(4, "x ", day(20, 12))) == [1, 3]
+    assert deliver(hit(5, "x", day(20, 9))) == [3, 5]
+
+
+def test_a_batch_opens_only_its_own_days_and_writes_only_what_it_changes(spark, folder):
+    slots = LiveTable(spark, folder, ingest.BURST_SLOTS)
+
+    def settle(*hits):
+        slots.settle(slot_entries(frame(spark, RAW_POSTS, hits)), fold_slots)
+        return slots.table.snapshot()
 
-    assert deliver(hit(1, "x", day(20, 10)), hit(2, "x", day(20, 14))) == ([1, 2], False)
-    assert deliver(hit(3, "x ", day(20, 12)), hit(4, "x", day(25))) == ([1, 4], True)
+    before = settle(*(hit(n, "x", day(n, 10)) for n in range(1, 21)))
+    with written_plans() as plans:
+        assert settle(hit(7, "x", day(7, 10)), hit(99, "x", day(7, 10))) == before
+        after = settle(hit(0, "x", day(7, 10)))
+    assert set(re.findall(r"part=([\d-]+)", "".join(plans))) == {"2024-01-07"}
+    assert {segment.partition for segment in set(after.segments) ^ set(before.segments)} == {"2024-01-07"}
 
 
 def test_a_delay_bound_frees_closed_windows_and_keeps_their_counters(spark, folder, options):
@@ -215,6 +261,7 @@ def test_a_delay_bound_frees_closed_windows_and_keeps_their_counters(spark, fold
         query = counters.stream_telemetry(table, file_stream(spark, f"{folder}/events", SERVICE_EVENTS), bounded)
         query.awaitTermination()
     assert rows(table.read(), "window_start", "requests") == [(day(20), 2), (day(25), 1)]
+    assert rows(table.read(), "duration_buckets") == [([0] * 7 + [requests] * 7,) for requests in (1, 2)]
     assert sorted(state.numRowsRemoved for state in query.lastProgress.stateOperators) == [1, 2]
 
 

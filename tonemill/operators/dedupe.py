@@ -62,41 +62,31 @@ def crawl_counts(hits: DataFrame) -> DataFrame:
     )
 
 
-def burst_slots(hits: DataFrame, quiet: timedelta = QUIET_PERIOD, max_delay: str | None = None) -> DataFrame:
-    """Per text and `slot`, its first hit and whether that `opens_burst`: follows a silence longer than `quiet`.
-
-    Slots are as long as the quiet period. Only a slot's first hit can open a burst, and only the last hit of the
-    slot before can prevent that. So every hit is sent to its own slot and to the next, and one aggregation with a
-    few values of state decides, on a table or a stream and in any arrival order. The state is keyed by the text's
-    `digest`, and only a hit's own slot holds the text. On a stream, `max_delay` frees the state of older slots and
-    ignores hits that come later than that.
+def slot_entries(hits: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
+    """Each hit under its text's `digest` and its own `slot` of time, and as `seen_before` under the next slot.
+
+    Slots are as long as the quiet period. Only a slot's first hit can open a burst, and only the last hit of the slot
+    before can prevent that. So the entries of one slot decide on their own, in any order of arrival.
     """
-    seconds = int(quiet.total_seconds())
-    own = F.col("ahead") == 0
-    sent = (
-        _stripped(hits)
-        .select("seq", "text", "run_at", digest("text").alias("digest"))
-        .withColumn("ahead", F.explode(F.lit([0, seconds])))
-        .withColumn("slot", F.timestamp_add("SECOND", F.col("ahead"), period_start(F.col("run_at"), seconds)))
-    )
-    keys = ["digest", "slot"]
-    if max_delay:
-        closes = F.timestamp_add("SECOND", F.lit(seconds), F.col("slot")).cast("timestamp")
-        sent = sent.withColumn("closes", closes).withWatermark("closes", f"{max_delay} {2 * seconds} seconds")
-        keys.append("closes")
-    slots = sent.groupBy(*keys).agg(
-        F.min(F.when(own, F.struct("run_at", "seq", "text"))).alias("first"),
-        F.max(F.when(~own, F.col("run_at"))).alias("before"),
-    )
-    silent = F.col("before").isNull() | (F.col("first.run_at") > F.timestamp_add("SECOND", F.lit(seconds), "before"))
-    return slots.where(F.col("first").isNotNull()).select(
-        "digest", "slot", "first.text", "first.seq", "first.run_at", silent.alias("opens_burst")
-    )
+    seconds, own = int(quiet.total_seconds()), F.col("ahead") == 0
+    sent = _stripped(hits).withColumn("digest", digest("text")).withColumn("ahead", F.explode(F.lit([0, seconds])))
+    slot = F.timestamp_add("SECOND", F.col("ahead"), period_start(F.col("run_at"), seconds)).alias("slot")
+    hit = (F.when(own, F.col(name)).alias(name) for name in ("run_at", "seq", "text"))
+    return sent.select(slot, "digest", *hit, F.when(~own, F.col("run_at")).alias("seen_before"))
+
+
+def fold_slots(entries: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
+    """One entry per slot and text: its first hit, and whether that `opens_burst`, after more than `quiet`."""
+    first = F.min(F.when(F.isnotnull("text"), F.struct("run_at", "seq", "text"))).alias("first")
+    slots = entries.groupBy("slot", "digest").agg(first, F.max("seen_before").alias("seen_before"))
+    continues = F.col("first.run_at") <= F.timestamp_add("SECOND", F.lit(int(quiet.total_seconds())), "seen_before")
+    opens = F.isnotnull("first") & ~continues.eqNullSafe(True)
+    return slots.select("slot", "digest", "first.*", "seen_before", opens.alias("opens_burst"))
 
 
 def first_per_burst(hits: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
     """The hits that bring a text up for the first time, or again after more than `quiet` without it."""
-    return burst_slots(hits, quiet).where("opens_burst").select("seq", "text", "run_at")
+    return fold_slots(slot_entries(hits, quiet), quiet).where("opens_burst").select("seq", "text", "run_at")
 
 
 def _estimate(sketch: str) -> Column:

@@ -117,7 +117,10 @@ def service_counters(events: DataFrame) -> DataFrame:
 
 
 def window_counters(calls: DataFrame, seconds: int = WINDOW_SECONDS, by: Sequence[str] = ()) -> DataFrame:
-    """Request, error, item and time counters per version and window, from distinct predict events or their stream."""
+    """Request, error, item and time counters per version and window, from distinct predict events or their stream.
+
+    `duration_buckets` counts the requests that took at most each of DURATION_BUCKETS.
+    """
     duration = F.when(is_finite(F.col("duration_seconds")), F.col("duration_seconds"))
     return calls.groupBy(period_start(F.col("event_at"), seconds).alias("window_start"), _version_label(), *by).agg(
         F.count("*").alias("requests"),
@@ -125,9 +128,19 @@ def window_counters(calls: DataFrame, seconds: int = WINDOW_SECONDS, by: Sequenc
         F.sum(_items()).alias("item_total"),
         F.count(duration).alias("timed_requests"),
         F.coalesce(F.sum(duration), F.lit(0.0)).alias("total_seconds"),
+        F.array(*(F.count_if(duration <= bound) for bound in DURATION_BUCKETS)).alias("duration_buckets"),
     )
 
 
+def period_histogram(counters: DataFrame, seconds: int = 3600) -> DataFrame:
+    """The cumulative duration buckets of `window_counters`, per version and longer period, one row for each bound."""
+    bounds = F.lit([*map(str, DURATION_BUCKETS), "+Inf"])
+    buckets = F.explode(F.map_from_arrays(bounds, F.array_append("duration_buckets", F.col("timed_requests"))))
+    period = period_start(F.col("window_start"), seconds).alias("period_start")
+    listed = counters.where(F.col("timed_requests") > 0).select(period, "model_version", buckets.alias("le", "n"))
+    return listed.groupBy("period_start", "model_version", "le").agg(F.sum("n").alias("bucket_count"))
+
+
 def current_gauges(events: DataFrame) -> DataFrame:
     """Each replica's health (1 or 0) by its last health check or failed reload, and the version it last reported."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.operators.telemetry import DURATION_BUCKETS, period_histogram
 from tonemill.queries import sql_parts as sql
 from tonemill.queries.inputs import EXPORT_TIME, SERVED_MODEL, Export
 from tonemill.queries.scoring import product_after_scoring_sql
@@ -80,7 +81,7 @@ def stream_labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _live_table(export, posts.LABELED_EXAMPLES)
     staging, answers = export.stream("staging_posts"), export.stream("labeler_answers")
     posts.stream_labeled_examples(table, staging, answers, _options(export)).awaitTermination()
-    return table.read().drop("created_at")
+    return posts.labeled_examples(table)
 
 
 STREAM_LABELED_EXAMPLES_SQL = f"""
@@ -89,14 +90,17 @@ STREAM_LABELED_EXAMPLES_SQL = f"""
 """
 
 
-def stream_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the service's counters per model version in 30-second windows; returns the counters."""
-    export = Export(spark, data_dir)
+def _telemetry_windows(export: Export) -> DataFrame:
     table = _live_table(export, counters.TELEMETRY_WINDOWS)
     counters.stream_telemetry(table, export.stream("service_events"), _options(export)).awaitTermination()
     return table.read()
 
 
+def stream_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the service's counters per model version in 30-second windows; returns the counters."""
+    return _telemetry_windows(Export(spark, data_dir)).drop("duration_buckets")
+
+
 STREAM_TELEMETRY_SQL = f"""
     SELECT time_bucket(INTERVAL 30 SECOND, event_at) AS window_start, coalesce(model_version, 'None') AS model_version,
            count(*) AS requests, {sql.count("outcome IS DISTINCT FROM 'success'")} AS errors,
@@ -107,6 +111,19 @@ STREAM_TELEMETRY_SQL = f"""
 """
 
 
+def stream_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the service's duration buckets current as events arrive; returns their histogram per version and hour."""
+    return period_histogram(_telemetry_windows(Export(spark, data_dir)))
+
+
+STREAM_DURATION_HISTOGRAM_SQL = f"""
+    SELECT date_trunc('hour', event_at) AS period_start, coalesce(model_version, 'None') AS model_version, le,
+           {sql.count("duration_seconds <= le::DOUBLE")} AS bucket_count
+    FROM {sql.EVENTS}, unnest({[*map(str, DURATION_BUCKETS), "+Inf"]}) AS bounds(le)
+    WHERE event_type = 'predict' AND isfinite(duration_seconds) GROUP BY 1, 2, 3
+"""
+
+
 def stream_sentiment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each topic's class counts over sliding 24-hour windows; returns the counts."""
     export = Export(spark, data_dir)

@@ -18,6 +18,7 @@ HOURLY_COUNTS = TableSpec(
     fields(topic="string", hour_start="timestamp_ntz", posts="bigint"),
     key=("topic", "hour_start"),
     day_column="hour_start",
+    key_fixes_day=True,
 )
 
 TELEMETRY_WINDOWS = TableSpec(
@@ -29,15 +30,18 @@ TELEMETRY_WINDOWS = TableSpec(
         item_total="bigint",
         timed_requests="bigint",
         total_seconds="double",
+        duration_buckets="array<bigint>",
     ),
     key=("window_start", "model_version"),
     day_column="window_start",
+    key_fixes_day=True,
 )
 
 SENTIMENT_WINDOWS = TableSpec(
     fields(topic="string", window_start="timestamp_ntz", **dict.fromkeys(COUNTS, "bigint")),
     key=("topic", "window_start"),
     day_column="window_start",
+    key_fixes_day=True,
 )
 
 
@@ -51,7 +55,7 @@ def stream_hourly_counts(counts: LiveTable, hits: DataFrame, options: StreamOpti
 
 
 def stream_telemetry(counters: LiveTable, events: DataFrame, options: StreamOptions) -> StreamingQuery:
-    """Count the service's requests, errors, items and seconds per model version and 30-second window."""
+    """Count the service's requests, errors, items, seconds and durations per model version and 30-second window."""
     calls = events.where(F.col("event_type") == "predict").drop("replica_name", "event_type", "predictions")
     # Events are timed by the start of their window, which can lie a window's length before them.
     max_delay = options.max_delay and f"{options.max_delay} {WINDOW_SECONDS} seconds"

@@ -2,49 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.operators.dedupe import QUIET_PERIOD, burst_slots
-from tonemill.plans.ingest import LoadRules, load_records
+from tonemill.operators.dedupe import QUIET_PERIOD, fold_slots, slot_entries
+from tonemill.plans.ingest import LoadRules, load_records, read_landed
 from tonemill.plans.registry import Registry
 from tonemill.plans.scoring import score_unscored
 from tonemill.plans.warehouse import Warehouse
-from tonemill.sources.json_arrays import load_json_arrays
-from tonemill.sources.raw_files import RECORD_SCHEMA, sort_out
 from tonemill.sources.schemas import TableSpec, fields
+from tonemill.sources.versioned import Snapshot
 from tonemill.streaming.live_table import LiveTable
-from tonemill.streaming.runner import EVENT_TIME, Batch, StreamOptions, drop_copies, file_reader, start
+from tonemill.streaming.runner import EVENT_TIME, Batch, StreamOptions, batch_files, drop_copies, file_reader, start
 
 Clock = Callable[[], datetime]
 
 BURST_SLOTS = TableSpec(
     fields(
-        digest="binary",
         slot="timestamp_ntz",
+        digest="binary",
         text="string",
         seq="bigint",
         run_at="timestamp_ntz",
+        seen_before="timestamp_ntz",
         opens_burst="boolean",
     ),
-    key=("digest", "slot"),
+    key=("slot", "digest"),
     day_column="slot",
+    key_fixes_day=True,
 )
 
 
-def _load_once(
-    warehouse: Warehouse, batch: Batch, records: Callable[[DataFrame], DataFrame], rules: LoadRules, now: datetime
-) -> bool:
-    """Commit the batch's records together with its number. Returns False if that was done before a restart."""
+def _load_once(warehouse: Warehouse, batch: Batch, load: Callable[[Snapshot, dict], object]) -> bool:
+    """Have `load` commit to staging with the batch's number as a note. Returns False if it did before a restart."""
     base = warehouse.staging.snapshot()
     bookmark = f"stream_{batch.stream_id}"
     if base.notes.get(bookmark, -1) >= batch.number:
         return False
-    load_records(warehouse, records(batch.rows), rules, now, base, {bookmark: batch.number})
+    load(base, {bookmark: batch.number})
     return True
 
 
@@ -59,7 +59,7 @@ def stream_ingest(
     """Clean, check and append each hit once; hits without a `seq` are all different. `then` follows every commit."""
 
     def load(batch: Batch) -> None:
-        if not _load_once(warehouse, batch, lambda rows: rows, rules, clock()):
+        if not _load_once(warehouse, batch, partial(load_records, warehouse, batch.rows, rules, clock())):
             # The deduplication saves its state only if the batch is read to its end.
             batch.rows.count()
         then()
@@ -84,24 +84,38 @@ def stream_landing(
 ) -> StreamingQuery:
     """Load the JSON array files that arrive in a folder into staging, each once, and score them into product.
 
-    Files may arrive in any order, but each must appear whole, by a rename: an unreadable one is reported and passed
-    over. While there is no champion, posts stay unmoved, and the first batch that finds one scores them.
+    Files may arrive in any order. One that is empty, half-written or otherwise unreadable is reported and set aside.
+    It is tried again with every later batch and whenever the stream starts, and loads once when it is whole. While
+    there is no champion, posts stay unmoved, and the first batch that finds one scores them.
     """
     score = scoring_step(warehouse, registry, model_name, clock)
+    reader = warehouse.staging.folder.storage.qualified(options.checkpoint)
+
+    def load(names: Sequence[str], base: Snapshot, bookmark: dict) -> None:
+        found, notes = read_landed(warehouse, base, reader, folder, names)
+        if names or found.intact:
+            load_records(warehouse, found.records, rules, clock(), base, {**notes, **bookmark})
 
     def load_and_score(batch: Batch) -> None:
-        _load_once(warehouse, batch, lambda rows: sort_out(rows).records, rules, clock())
+        _load_once(warehouse, batch, partial(load, batch_files(batch, options)))
         score()
 
-    reader = file_reader(warehouse.spark).option("pathGlobFilter", "*.json")
-    return start(load_json_arrays(reader, folder, RECORD_SCHEMA), options, "append", load_and_score)
+    if warehouse.staging.exists():
+        load([], warehouse.staging.snapshot(), {})
+        score()
+    arrivals = file_reader(warehouse.spark).text(folder, pathGlobFilter="*.json")
+    return start(arrivals, options, "append", load_and_score)
 
 
 def stream_dedupe(
     slots: LiveTable, hits: DataFrame, options: StreamOptions, quiet: timedelta = QUIET_PERIOD
 ) -> StreamingQuery:
-    """Track which hit opens each burst of a text. A late hit may take that place, or join two bursts into one."""
-    return slots.follow(burst_slots(hits, quiet, options.max_delay), options)
+    """Track which hit opens each burst of a text. A late hit may take that place, or join two bursts into one.
+
+    Nothing is held between batches. Each is settled against the stored slots of its own texts and hours, so its cost
+    does not grow with the stream's age, and no hit is too late.
+    """
+    return slots.accumulate(slot_entries(hits, quiet), partial(fold_slots, quiet=quiet), options)
 
 
 def kept_posts(slots: LiveTable) -> DataFrame:

@@ -2,27 +2,52 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonemill.operators.keys import key_lookup
+from tonemill.runtime import observing, temporary_tables
 from tonemill.sources.schemas import TableSpec
-from tonemill.sources.table import SEGMENTS_PER_DAY, Table
+from tonemill.sources.table import SEGMENTS_PER_DAY, Table, Transform
 from tonemill.streaming.runner import StreamOptions, start
 
 
 class LiveTable:
-    """One current row per key. A batch is an upsert, so writing it twice does no harm. A key's day must not change."""
+    """One current row per key. A batch is an upsert, so writing it twice does no harm."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batches_per_day: int = SEGMENTS_PER_DAY):
-        self.table = Table(spark, root, replace(spec, key_fixes_day=True))
+        self.table = Table(spark, root, spec)
         self._batches_per_day = batches_per_day
 
     def follow(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Keep the table in step with a streaming aggregation."""
+        """Keep the table in step with a streaming aggregation, whose state lies in Spark's state store."""
         return start(changes, options, "update", lambda batch: self.apply(batch.rows))
 
+    def accumulate(self, entries: DataFrame, fold: Transform, options: StreamOptions) -> StreamingQuery:
+        """`settle` every batch of a stream. The table is its only state, so entries count however late they come."""
+        return start(entries, options, "append", lambda batch: self.settle(batch.rows, fold))
+
+    def settle(self, entries: DataFrame, fold: Transform) -> None:
+        """Fold entries together with the stored rows of their keys, and publish those rows that this changes.
+
+        `fold` reduces entries and its own results to one row per key. Like a minimum, it must not depend on their order
+        or on repeats; a batch that is given again then changes nothing. If a key fixes its day, only the files of the
+        entries' days are opened.
+        """
+        spec, segments = self.table.spec, self.table.snapshot().segments
+        if not segments:
+            self.apply(fold(entries))
+            return
+        with temporary_tables(self.table.spark, "settling") as store:
+            arrived, seen = observing(fold(entries), days=F.collect_set(self.table.day().cast("string")))
+            arrived = store(arrived)
+            days = {None, *seen.get["days"]}
+            candidates = self.table.read(s for s in segments if s.partition in days or not spec.key_fixes_day)
+            with key_lookup(arrived.select(*spec.key)) as find:
+                stored = store(find(candidates).select(*arrived.columns))
+            self.apply(fold(arrived.union(stored)).subtract(stored))
+
     def apply(self, changed: DataFrame) -> None:
         """Publish the new state of some keys."""
         self.table.upsert(changed)

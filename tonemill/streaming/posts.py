@@ -60,20 +60,25 @@ def stream_scoring(
     return start(unmoved, options, "append", score)
 
 
+def _fold_examples(entries: DataFrame) -> DataFrame:
+    post = F.max("text").alias("text"), F.max("created_at").alias("created_at")
+    latest = F.max(F.struct("answered_at", "answer_id", "sentiment")).alias("label")
+    return entries.groupBy("tweet_id").agg(*post, latest).select("tweet_id", "text", "created_at", "label.*")
+
+
 def stream_labeled_examples(
     examples: LiveTable, posts: DataFrame, answers: DataFrame, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep every post that has a valid answer in a LABELED_EXAMPLES table, with the latest such answer.
+    """Keep each post and its latest valid answer side by side in a LABELED_EXAMPLES table, whichever comes first.
 
-    Both streams feed one aggregation by post instead of a stream-stream join, which would keep every answer
-    forever. The state is one row per post, whichever side comes first.
+    A stream-stream join would hold every text in its state for ever. Here a side waits in the table for the other.
     """
-    sides = posts.select("tweet_id", F.struct("created_at", F.col("content").alias("text")).alias("post"))
-    paired = (
-        sides.unionByName(valid_answers(answers), allowMissingColumns=True)
-        .groupBy("tweet_id")
-        .agg(F.max("post").alias("post"), F.max("label").alias("label"))
-        .where(F.isnotnull("post") & F.isnotnull("label"))
-        .select("tweet_id", "post.*", "label.*", class_name(F.col("label.class_index")).alias("sentiment"))
-    )
-    return examples.follow(paired, options)
+    labels = valid_answers(answers).select("tweet_id", "label.*")
+    named = labels.select("tweet_id", "answered_at", "answer_id", class_name(F.col("class_index")).alias("sentiment"))
+    texts = posts.select("tweet_id", "created_at", F.col("content").alias("text"))
+    return examples.accumulate(texts.unionByName(named, allowMissingColumns=True), _fold_examples, options)
+
+
+def labeled_examples(examples: LiveTable) -> DataFrame:
+    """The posts for which `stream_labeled_examples` has seen a valid answer."""
+    return examples.read().dropna(subset=["text", "sentiment"]).drop("created_at")

@@ -5,13 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tonemill.runtime import collect_metadata
 from tonemill.session import preferring
 from tonemill.sources.schemas import TableSpec
-from tonemill.sources.storage import Storage
+from tonemill.sources.storage import Storage, literal_glob
 
 BATCH_BYTES_PER_CORE = 1 << 30
 EVENT_TIME = "event_time"
@@ -31,8 +33,8 @@ class StreamOptions:
     """How a stream runs. It resumes from `checkpoint`, a shared folder of its own.
 
     With `every`, such as '1 minute', it keeps running; without, it stops when it has read what is there. By default
-    rows count however late they come. `max_delay`, such as '4 days', promises that none is later, which lets the
-    stream forget what is older.
+    rows count however late they come. `max_delay`, such as '4 days', promises that none is later, which lets a
+    stream that keeps state forget what is older.
     """
 
     checkpoint: str
@@ -67,6 +69,16 @@ def file_stream(
     return file_reader(spark, files_per_batch).load(path, file_format, spec.ddl(), mode="FAILFAST")
 
 
+def batch_files(batch: Batch, options: StreamOptions) -> list[str]:
+    """The names of a batch's files, from the log that the stream's only source keeps in the checkpoint.
+
+    The rows cannot tell, for the source takes up a file that is still empty like any other, and never returns to it.
+    """
+    path = f"{literal_glob(options.checkpoint)}/sources/0/{{{batch.number},{batch.number}.compact}}"
+    logged = batch.rows.sparkSession.read.json(path, "path string, batchId bigint").where(f"batchId = {batch.number}")
+    return [unquote(file.path.rpartition("/")[2]) for file in collect_metadata(logged, "files in a batch")]
+
+
 def drop_copies(rows: DataFrame, key: str, event_time: Column, max_delay: str | None = None) -> DataFrame:
     """Let each key of a stream pass once, even if its copies come in later batches. The state holds only the keys.
 
