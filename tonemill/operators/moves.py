@@ -4,24 +4,51 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.operators.keys import key_lookup
 from tonemill.operators.rows import update_rows
+from tonemill.runtime import Store
 
-
-def _staging_keys(product: DataFrame) -> DataFrame:
-    return product.select(F.col("staging_tweet_id").alias("tweet_id"))
+# A day's posts are checked against its product rows in so many cells, each by a count and a checksum of its ids.
+CELLS_PER_DAY = 4096
 
 
-def scored(staging: DataFrame, product: DataFrame) -> DataFrame:
-    """The staging rows that have a product row."""
-    return staging.join(_staging_keys(product), "tweet_id", "left_semi")
+def staging_keys(product: DataFrame) -> DataFrame:
+    return product.select(F.col("staging_tweet_id").alias("tweet_id"))
 
 
 def unscored(staging: DataFrame, product: DataFrame) -> DataFrame:
     """The staging rows that have no product row, whatever their flags say."""
-    return staging.join(_staging_keys(product), "tweet_id", "left_anti")
+    return staging.join(staging_keys(product), "tweet_id", "left_anti")
+
+
+def _cell() -> Column:
+    day = F.unix_date(F.col("created_at").cast("date")).cast("bigint")
+    return (day * CELLS_PER_DAY + F.pmod(F.hash("tweet_id"), F.lit(CELLS_PER_DAY))).alias("cell")
+
+
+def unbalanced_cells(staging: DataFrame, product: DataFrame) -> DataFrame:
+    """The cells whose moved posts are not exactly their product rows. A task passes on one row per cell at most."""
+    moved = staging.where("moved_to_product").select("tweet_id", "created_at", F.lit(True).alias("staged"))
+    both = moved.union(product.select("staging_tweet_id", "created_at", F.lit(False)))
+    posts, checksum = F.count_if("staged"), F.bit_xor(F.xxhash64("tweet_id"))
+    differs = (posts > 0) & ((F.count("*") != 2 * posts) | (checksum != 0))
+    return both.groupBy(_cell()).agg(differs.alias("differs")).where("differs").select("cell")
+
+
+def doubtful_ids(staging: DataFrame, product: DataFrame, store: Store) -> DataFrame:
+    """The stored ids of the posts that may lack a product row: the unmoved ones, and those in `unbalanced_cells`."""
+    with key_lookup(store(unbalanced_cells(staging, product))) as in_cells:
+        moved = in_cells(staging.where("moved_to_product").select("tweet_id", _cell())).select("tweet_id")
+        return store(staging.where(~F.col("moved_to_product")).select("tweet_id").union(moved))
+
+
+def unscored_ids(ids: DataFrame, product: DataFrame, store: Store) -> DataFrame:
+    """`unscored` for some ids, stored. Hardly any other product rows than theirs are shuffled."""
+    with key_lookup(ids.select(F.col("tweet_id").alias("staging_tweet_id"))) as find:
+        return store(unscored(ids, find(product)))
 
 
 def orphans(product: DataFrame, staging: DataFrame) -> DataFrame:

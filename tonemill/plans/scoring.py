@@ -18,10 +18,11 @@ from tonemill.errors import DataError
 from tonemill.functions.labels import CLASSES
 from tonemill.functions.times import as_utc
 from tonemill.operators import moves
+from tonemill.operators.keys import key_lookup
 from tonemill.operators.scoring import Model, classify
 from tonemill.plans.registry import Registry
 from tonemill.plans.warehouse import Warehouse, propagate_to_staging
-from tonemill.runtime import materialize
+from tonemill.runtime import temporary_tables
 from tonemill.sources.versioned import Segment
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ def _check_one_each(post_ids: DataFrame, scored: DataFrame) -> int:
 def score_unscored(warehouse: Warehouse, model: Model | None, now: datetime, unmoved_only: bool = False) -> int:
     """Add a product row for each staging post that has none, and return how many. Without a model, none is added.
 
-    With `unmoved_only` the flags are trusted, and the work is in proportion to the new posts instead of the tables.
+    Neither table is shuffled as a whole. Checksums confirm that the moved posts have their rows, and only the others
+    are looked up in product. With `unmoved_only` the flags are trusted, and the moved posts are not even read.
     """
     complete_marks(warehouse, now)
     if model is None:
@@ -71,18 +73,17 @@ def score_unscored(warehouse: Warehouse, model: Model | None, now: datetime, unm
     staging, product = warehouse.staging, warehouse.product
     base = product.snapshot()
     posts = ids = staging.read_open() if unmoved_only else staging.read()
-    if base.segments:
-        scored = product.read(base.segments)
-        if unmoved_only:
-            scored = scored.where(F.col("staging_tweet_id") >= posts.agg(F.min("tweet_id")).first()[0])
-        ids = materialize(moves.unscored(posts.select("tweet_id"), scored), "unscored")
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows.join(ids, "tweet_id", "left_semi")
-
-        posts = wanted(posts) if unmoved_only else staging.read_found(wanted)
-    staged = product.stage(product_rows(posts, model), now)
-    count = _check_one_each(ids, product.read(staged))
+    with temporary_tables(warehouse.spark, "unscored") as store:
+        if base.segments:
+            scored = product.read(base.segments)
+            doubtful = posts.select("tweet_id") if unmoved_only else moves.doubtful_ids(posts, scored, store)
+            ids = moves.unscored_ids(doubtful, scored, store)
+            with key_lookup(ids) as wanted:
+                posts = wanted(posts) if unmoved_only else staging.read_found(wanted)
+                staged = product.stage(product_rows(posts, model), now)
+        else:
+            staged = product.stage(product_rows(posts, model), now)
+        count = _check_one_each(ids, product.read(staged))
     if count:
         product.folder.commit(base, add=staged, notes=_awaiting_marks(staged))
         complete_marks(warehouse, now)
@@ -106,8 +107,10 @@ def rescore(warehouse: Warehouse, model: Model | None, now: datetime, days: int
     product = warehouse.product
     base = product.snapshot()
     kept = ("topic", "created_at")
-    stored = product.read(base.segments).select("staging_tweet_id", F.struct(*kept).alias("stored"))
-    merged = product_rows(posts, model).join(stored, "staging_tweet_id", "left")
-    staged = product.stage(merged.withColumns({name: F.coalesce(f"stored.{name}", name) for name in kept}), now)
+    with key_lookup(posts.select(F.col("tweet_id").alias("staging_tweet_id"))) as find:
+        stored = find(product.read(base.segments)).select("staging_tweet_id", F.struct(*kept).alias("stored"))
+        merged = product_rows(posts, model).join(stored, "staging_tweet_id", "left")
+        staged = product.stage(merged.withColumns({name: F.coalesce(f"stored.{name}", name) for name in kept}), now)
+    _check_one_each(posts, product.read(staged))
     product.merge(base, staged, notes=_awaiting_marks(staged))
     complete_marks(warehouse, now)

@@ -13,6 +13,7 @@ from tonemill.functions.times import as_utc
 from tonemill.operators import moves
 from tonemill.operators.constraints import check_table
 from tonemill.operators.dashboard import COUNTS, sentiment_rollup
+from tonemill.operators.keys import key_lookup
 from tonemill.operators.rows import all_equal, update_rows
 from tonemill.sources.schemas import PRODUCT, RAW_POSTS, STAGING, TableSpec, fields, require_columns
 from tonemill.sources.storage import Storage
@@ -79,9 +80,8 @@ def set_up(
 def propagate_to_staging(warehouse: Warehouse, now: datetime, product_rows: DataFrame | None = None) -> None:
     """Mark the staging rows of the given product rows, by default of all, as processed and moved."""
     product = warehouse.product.read() if product_rows is None else product_rows
-    warehouse.staging.rewrite(
-        find=lambda rows: moves.scored(rows, product), change=lambda rows: moves.mark_moved(rows, product, now)
-    )
+    with key_lookup(moves.staging_keys(product)) as scored:
+        warehouse.staging.rewrite(find=scored, change=lambda rows: moves.mark_moved(rows, product, now))
 
 
 def _selection(conditions: Mapping[str, object]) -> Column:
