@@ -80,10 +80,10 @@ def number_by_position(pinned: DataFrame, piece: Sequence[str], name: str, withi
     return shifted.withColumn(name, F.col("_position") + F.col("_shift")).drop("_position", "_shift")
 
 
-def number_by_sort(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows from 1 in any total order, at the price of storing them once."""
-    pinned = pin_positions(rows.orderBy(*order).withColumn("_task", F.spark_partition_id()))
-    return number_by_position(pinned, ["_task"], name).drop("_task")
+def number_by_sort(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number each non-null group's rows from 1 in any total order, at the price of storing them once."""
+    pinned = pin_positions(rows.orderBy(*within, *order).withColumn("_task", F.spark_partition_id()))
+    return number_by_position(pinned, ["_task"], name, within).drop("_task")
 
 
 def batch_number(row_number: Column, batch_size: int) -> Column:

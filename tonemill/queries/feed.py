@@ -1,4 +1,4 @@
-"""Tag searches on the public feed, and the hourly crawl that is made of them."""
+"""Tag and phrase searches on the public feed, and the hourly crawl that is made of them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.operators import tags
+from tonemill.operators import phrases, tags
 from tonemill.plans import crawl
 from tonemill.queries import sql_parts as sql
 from tonemill.queries.inputs import EXPORT_TIME, Export
@@ -39,6 +39,29 @@ SEARCH_LATEST_POSTS_SQL = f"""
 """
 
 
+def search_phrases(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    max_results: int | None = None,
+) -> DataFrame:
+    """The posts that contain a topic's name or the words of a tag anywhere in their text, ranked from the latest."""
+    export = Export(spark, data_dir)
+    wanted = phrases.topic_phrases(export.read("topic_tags"))
+    return phrases.search_phrases(export.read("feed_posts"), wanted, since, until, max_results)
+
+
+SEARCH_PHRASES_SQL = """
+    WITH phrases AS (
+        SELECT DISTINCT lower(unnest([topic] || [regexp_replace(tag, '^#', '') FOR tag IN tags])) AS phrase
+        FROM topic_tags)
+    SELECT phrase, post_id, created_at,
+           row_number() OVER (PARTITION BY phrase ORDER BY created_at DESC NULLS LAST, post_id DESC) AS result_no
+    FROM (SELECT DISTINCT * FROM feed_posts) JOIN phrases ON phrase <> '' AND contains(lower(text), phrase)
+"""
+
+
 def collect_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a single crawl of the whole feed collects: for each topic, the latest posts of each of its tags."""
     export = Export(spark, data_dir)
