@@ -10,7 +10,10 @@ from tonemill.session import build_session, preferring
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose workers cannot import the package and whose zone is not UTC; neither may matter."""
+    """A session whose workers cannot import the package and whose zone is not UTC; neither may matter.
+
+    As on a cluster, a task that fails is run again.
+    """
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with contextlib.chdir(home):
-        session = build_session("tonemill tests", "local[*]", settings)
+        session = build_session("tonemill tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

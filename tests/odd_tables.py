@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime, timedelta
 from itertools import product
@@ -37,6 +38,18 @@ REPLIES = [
     *['{"sentiment": "POSITIVE"} ok', '[{"sentiment": "POSITIVE"}]', '{"sentiment": "POSI', "{}", "null", "", None],
 ]
 
+WORD_PIECES = "[PAD] [UNK] [CLS] [SEP] go good ##od ##o b ##ad ##a der ##by derbyf ##final 1 ##2 a ##1 na ##ïve 日 ##本語"
+TOKENIZER = json.dumps(
+    {
+        "model": {
+            "vocab": {piece: number for number, piece in enumerate(WORD_PIECES.split())},
+            "unk_token": "[UNK]",
+            "continuing_subword_prefix": "##",
+            "max_input_chars_per_word": 100,
+        }
+    }
+).encode()
+
 # Edges of the jobs' windows, and an hour that the tests' session time zone skips.
 EDGES = [day(23), day(24), day(30), day(31), datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 45)]
 
@@ -150,6 +163,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
                 for key in keys(300)
             ]
         ),
+        "labeler_replies": with_copies(
+            [
+                (key, attempt, pick([200] * 4 + [None, 429, 500, 400]), pick(REPLIES))
+                for key, attempt in product(ids, range(7))
+                if chance.random() < 0.8
+            ]
+        ),
+        "transformer_files": [("tone_encoder", "1", "tokenizer.json", TOKENIZER), ("tone_encoder", "2", "notes", b"")],
     }
 
 

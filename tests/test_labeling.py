@@ -2,24 +2,39 @@
 
 import io
 import json
+import os
 import time
 from collections import Counter
-from datetime import timedelta
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from email.utils import format_datetime
 from functools import partial
+from itertools import pairwise
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
-from tests.support import NOW, Stopped, day, frame, post, rows
+from tests.support import NOW, assert_matches_sql, day, frame, post, rows, stopped_at_commit
 from tonemill.operators.constraints import check_table
-from tonemill.operators.labeling import asking, label_distinct, label_status
-from tonemill.operators.pacing import CallPolicy, PacedCaller
-from tonemill.plans.labeling import label_from_recording, label_remotely
-from tonemill.sources.chat import ChatLabeler
-from tonemill.sources.schemas import LABELER_ANSWERS, LABELER_REPLIES, STAGING
+from tonemill.operators.labeling import RemoteLabeler, asking, label_distinct
+from tonemill.operators.pacing import CallPolicy, PacedCaller, ReplayClock, retry_after
+from tonemill.plans.labeling import REMOTE_POLICY, label_remotely
+from tonemill.queries import labeling as queries
+from tonemill.sources.chat import ChatLabeler, Reply
+from tonemill.sources.schemas import LABELER_ANSWERS, STAGING
 from tonemill.sources.table import Table
 
 QUICK = CallPolicy(retry_seconds=0)
+VALID = '{"sentiment": "POSITIVE"}'
+
+
+def assert_paced(calls):
+    """Calls lie 4.05 seconds apart from the run's time on, and each post's attempts are in order."""
+    times = [moment for (moment,) in rows(calls, "called_at")]
+    assert times[0] >= NOW and min(b - a for a, b in pairwise(times)) >= timedelta(seconds=4.05)
+    by_time = [(key, attempt) for key, _, attempt in rows(calls, "tweet_id", "called_at", "attempt_no")]
+    assert by_time == sorted(by_time)
 
 
 @pytest.fixture
@@ -65,7 +80,7 @@ def test_the_rate_holds_across_tasks_and_retries(posts, calls, note):
         return ["NEUTRAL"]
 
     started = time.time()
-    policy = CallPolicy(calls_per_second=5, callers=2, retry_seconds=0)
+    policy = CallPolicy(pause_seconds=0.2, callers=2, retry_seconds=0)
     assert label_distinct(posts, asking(flaky, policy, batch_size=1)).count() == 35
     times = sorted(float(line.split()[0]) for line in calls.read_text().splitlines())
     assert len(times) == 12
@@ -73,6 +88,46 @@ def test_the_rate_holds_across_tasks_and_retries(posts, calls, note):
     assert times[-1] - times[0] >= 1.9
 
 
+@pytest.mark.parametrize(("dies", "most_repeated"), [(False, 0), (True, 2)], ids=["task fails", "worker dies"])
+def test_a_task_that_is_run_again_asks_for_no_committed_answer(spark, calls, note, dies, most_repeated):
+    def labeler(texts):
+        if len(calls.read_text().split()) == 11 and not TaskContext.get().attemptNumber():
+            if dies:
+                os._exit(1)
+            raise ConnectionError
+        note(texts[0])
+        return ["NEUTRAL"]
+
+    texts = frame(spark, "tweet_id bigint, content string", [(n, f"t{n}") for n in range(20)])
+    policy = CallPolicy(pause_seconds=0.001, callers=1, attempts=1, portion=3)
+    assert label_distinct(texts, asking(labeler, policy, batch_size=1)).count() == 20
+    assert len(calls.read_text().split()) == 20 + most_repeated
+
+
+def test_a_kept_journal_spares_later_jobs_their_calls(posts, folder, calls, note):
+    step = asking(lambda texts: [note(text) or "NEUTRAL" for text in texts], journal_folder=folder)
+    assert label_distinct(posts.where("content < 'c'"), step).count() == 3
+    assert label_distinct(posts, step).count() == 35
+    assert sorted(calls.read_text().split()) == ["A", "a", "b", "c", "d", "viral"]
+
+
+def test_back_off_doubles_and_obeys_retry_after():
+    clock, times = ReplayClock(NOW), []
+    busy = HTTPError("https://labeler.invalid", 429, "busy", {"Retry-After": "120"}, None)
+    failures = [ConnectionError(), ConnectionError(), busy, ConnectionError()]
+
+    def flaky(text):
+        times.append((clock.now() - NOW).total_seconds())
+        if failures:
+            raise failures.pop(0)
+
+    PacedCaller(CallPolicy(), clock)(flaky, "x")
+    assert times == [0, 1, 3, 123, 131]
+    in_an_hour = format_datetime(datetime.now(UTC) + timedelta(hours=1), usegmt=True)
+    assert retry_after({"Retry-After": in_an_hour}) == pytest.approx(3600, abs=5)
+    assert [retry_after(headers) for headers in (None, {}, {"Retry-After": "soon"})] == [None] * 3
+
+
 def test_the_last_failure_is_raised():
     attempts = []
 
@@ -98,32 +153,47 @@ def test_wrong_answers_fail_the_job(posts, labeler, problem):
         label_distinct(posts, asking(labeler))
 
 
-def test_remote_labelling_resumes_without_asking_again(spark, folder, calls, note, monkeypatch):
-    valid = '{"sentiment": "POSITIVE"}'
-    logged = [(1, 0, day(30), valid), (2, 1, day(30), "prose"), *((n, 2, day(30), "prose") for n in (3, 4, 5))]
+def test_remote_labelling_resumes_without_asking_again(spark, folder, calls, note, caplog):
     answers = Table(spark, f"{folder}/answers", LABELER_ANSWERS)
-    answers.overwrite(frame(spark, LABELER_ANSWERS, logged))
-    staging = frame(spark, STAGING, [*(post(n, f"t{n}") for n in range(8)), post(8, "t3"), post(9, "t9", moved=True)])
+    answers.overwrite(frame(spark, LABELER_ANSWERS, [(1, 0, day(30), VALID), (2, 1, day(30), "prose")]))
+    texts = ["known", "same", "same", "busy", "prose", "fatal", "plain"]
+    staging = frame(spark, STAGING, [*(post(n, text) for n, text in enumerate(texts)), post(9, moved=True)])
 
-    def ask(text):
+    def ask(text, broken):
+        if text == "fatal" and broken:
+            raise PermissionError("the key was refused")
         note(text)
-        return "prose" if text == "t7" else valid
-
-    def stop_after_first_portion(*arguments):
-        Table.insert(answers, *arguments)
-        raise Stopped
-
-    run = partial(label_remotely, answers, staging, ask, policy=QUICK, max_answers=3, portion_size=4)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(answers, "insert", stop_after_first_portion)
-        run(NOW)
-    assert 0 < run(NOW) < 7
-    assert sorted(calls.read_text().split()) == ["t1", "t3", "t4", "t5", "t6", "t7"]
-    assert rows(label_status(staging, answers.read()).where("sentiment IS NULL"), "tweet_id") == [(2,), (7,), (9,)]
-    assert run(NOW + timedelta(hours=1)) == 1
+        if text == "busy" and calls.read_text().count("busy") == 1:
+            return Reply(429, VALID, retry_after=900)
+        return Reply(200, "prose" if text == "prose" else VALID)
+
+    def run(now=NOW, broken=False):
+        labeler, policy = RemoteLabeler(partial(ask, broken=broken)), replace(REMOTE_POLICY, callers=1, attempts=3)
+        return label_remotely(answers, f"{folder}/calls", staging, labeler, now, policy, clock=ReplayClock(now))
+
+    with pytest.raises(Exception, match="key was refused"):
+        run(broken=True)
+    with stopped_at_commit(answers.folder):
+        run()
+    done = run()
+    assert Counter(calls.read_text().split()) == {"same": 2, "busy": 2, "prose": 3, "fatal": 1, "plain": 1}
+    assert_paced(done.calls)
+    ((refused_at,),) = rows(done.calls.where("status = 'error'"), "called_at")
+    assert not [at for (at,) in rows(done.calls, "called_at") if refused_at < at < refused_at + timedelta(seconds=900)]
+    assert rows(done.unlabeled) == [(4,)] and "1 posts have no label" in caplog.text
+    assert rows(answers.read().where("answer_id > 2"), "tweet_id", "answer") == [(n, VALID) for n in (1, 2, 3, 5, 6)]
+    assert rows(run(NOW + timedelta(hours=1)).calls, "tweet_id", "attempt_no") == [(4, 1), (4, 2), (4, 3)]
     check_table(answers.read(), LABELER_ANSWERS)
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_recorded_calls_are_paced_and_end_with_the_first_valid_reply(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    made = queries.remote_llm_labeling(spark, folder)
+    assert_matches_sql(made.drop("called_at"), folder, queries.REMOTE_CALLS_SQL)
+    assert_paced(made)
+
+
 def test_the_chat_client_sends_the_text_and_returns_the_raw_reply(monkeypatch):
     monkeypatch.setenv("LABELER_KEY", "made-up-key")
     sent = []
@@ -132,24 +202,15 @@ def test_the_chat_client_sends_the_text_and_returns_the_raw_reply(monkeypatch):
         sent.append(request)
         text = json.loads(request.data)["messages"][-1]["content"]
         if text.isdigit():
-            raise HTTPError(request.full_url, int(text), "refused", None, None)
+            raise HTTPError(request.full_url, int(text), "refused", {"Retry-After": "7"}, None)
+        if text == "slow":
+            raise TimeoutError
         return io.BytesIO(json.dumps({"choices": [{"message": {"content": f"about {text}"}}]}).encode())
 
     ask = ChatLabeler("https://labeler.invalid/chat/completions", "some-model", "LABELER_KEY", send=send)
-    assert ask("é") == "about é"
+    assert ask("é") == Reply(200, "about é")
     assert sent[0].get_header("Authorization") == "Bearer made-up-key"
-    assert json.loads(ask("400"))["error"]["code"] == 400
+    assert (ask("429"), ask("slow")) == (Reply(429, retry_after=7), Reply(None))
+    assert [text for text in ("é", "400", "429", "503", "slow") if not ask(text).shows_trouble()] == ["é", "400"]
     with pytest.raises(HTTPError):
-        ask("429")
-
-
-def test_recorded_calls_count_up_to_the_first_valid_reply(spark, folder):
-    # The replies are made up for the test.
-    good, bad = '{"sentiment": "POSITIVE"}', '{"sentiment": "NEGATIVE"}'
-    recorded = [(1, 4, 200, good), (1, 1, 429, bad), (1, 2, 200, "prose"), (1, 5, 200, bad), (1, 4, 200, good)]
-    calls = frame(spark, LABELER_REPLIES, [*recorded, (2, 1, None, None), (3, 1, 200, good)])
-    answers = Table(spark, f"{folder}/answers", LABELER_ANSWERS)
-    run = partial(label_from_recording, answers, frame(spark, STAGING, [post(1), post(2), post(3, moved=True)]), calls)
-    assert rows(run(NOW), "tweet_id", "attempt_no") == [(1, 1), (1, 2), (1, 4), (2, 1)]
-    assert rows(run(NOW), "tweet_id") == [(2,)]
-    assert rows(answers.read(), "tweet_id", "answer") == [(1, "prose"), (1, good)]
+        ask("401")

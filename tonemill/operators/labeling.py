@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +14,36 @@ from tonemill.functions.replies import parse_reply
 from tonemill.functions.text import digest
 from tonemill.functions.times import time_literal
 from tonemill.operators.joins import join_back
-from tonemill.operators.pacing import CallPolicy, PacedCaller
+from tonemill.operators.pacing import TIME_FIELDS, CallPolicy, Clock, PacedCaller, call_once
 from tonemill.operators.rows import select_rows, with_column_once
 from tonemill.operators.scoring import Model, classify
 from tonemill.parallelism import spread_if_small
-from tonemill.runtime import materialize
+from tonemill.runtime import materialize, scratch_folder
+from tonemill.sources.chat import SERVED, Reply
+from tonemill.sources.journal import Journal
 
 WINDOW_DAYS = 7
 BATCH_LIMIT = 30
 
+CALL_FIELDS = f"tweet_id bigint, attempt_no bigint, status_code int, reply string, {TIME_FIELDS}"
+
+_CALL_KEY = ["tweet_id", "attempt_no"]
+_LABEL_FIELDS = f"digest binary, sentiment string, {TIME_FIELDS}"
+
 Labeler = Callable[[list[str]], Sequence[str]]
 
 # Replaces the `content` column of a table by what the labeller says about it.
 LabelStep = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class RemoteLabeler:
+    """Tasks `ask` about each request's `content`. Before that, `prepare` may replace that column by anything else."""
+
+    ask: Callable[..., Reply]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+
 def pending_posts(staging: DataFrame, now: datetime, window_days: int = WINDOW_DAYS) -> DataFrame:
     """The posts of the last `window_days`, or later, that have not moved to product."""
     since = time_literal(now - timedelta(days=window_days))
@@ -81,13 +96,6 @@ def latest_labels(answers: DataFrame) -> DataFrame:
     return valid_answers(answers).groupBy("tweet_id").agg(F.max("label")["class_index"].alias("class_index"))
 
 
-def label_status(posts: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each post with the `sentiment` and the time of its latest valid answer, which are null if it has none."""
-    labels = valid_answers(answers).groupBy("tweet_id").agg(F.max("label").alias("label"))
-    sentiment = class_name(F.col("label.class_index")).alias("sentiment")
-    return posts.join(labels, "tweet_id", "left").select("tweet_id", sentiment, "label.answered_at")
-
-
 def model_agreement(product: DataFrame, answers: DataFrame) -> DataFrame:
     """Per topic, how many stored predictions the labeller has judged and how many of them it confirms."""
     return (
@@ -103,36 +111,63 @@ def model_agreement(product: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def _step(name: str, answer: Callable[[PacedCaller, list[str]], list], policy: CallPolicy, size: int) -> LabelStep:
-    @F.arrow_udf("string")
-    def answers(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        call = PacedCaller(policy)
-        for column in columns:
-            for start in range(0, len(column), size):
-                yield pa.array(answer(call, column.slice(start, size).to_pylist()), pa.string())
+def recorded_labeler(replies: DataFrame) -> RemoteLabeler:
+    """Answers each call by its row of (`tweet_id`, `attempt_no`, `status_code`, `reply`); without one, it times out."""
+    recorded = replies.select(*_CALL_KEY, F.struct("status_code", "reply").alias("content")).distinct()
+    return RemoteLabeler(
+        ask=lambda found: Reply(**found) if found else Reply(None),
+        prepare=lambda requests: requests.drop("content").join(recorded, _CALL_KEY, "left"),
+    )
+
+
+def make_calls(
+    requests: DataFrame, labeler: RemoteLabeler, journal: Journal, policy: CallPolicy, clock: Clock
+) -> DataFrame:
+    """Make each call (`tweet_id`, `attempt_no`, `content`) that the journal of CALL_FIELDS lacks; returns all it has.
+
+    A call's `status` is 'timeout', 'error' or that of its reply, and only one that is 'ok' has a `sentiment`.
+    """
+    ask = labeler.ask
+
+    def answer(caller: PacedCaller, batch: list[dict]) -> Iterator[dict]:
+        for request in batch:
+            caller.wait_turn()
+            reply = ask(request["content"])
+            caller.note_outcome(reply.shows_trouble(), reply.retry_after)
+            yield reply._asdict()
+
+    prepared = labeler.prepare(requests) if labeler.prepare else requests
+    calls, code = call_once(prepared, _CALL_KEY, answer, journal, policy, clock), F.col("status_code")
+    status = F.coalesce("parsed.status", F.when(code.isNull(), "timeout").otherwise("error"))
+    parsed = with_column_once(calls, "parsed", F.when(code == SERVED, parse_reply(F.col("reply"))))
+    return parsed.withColumns({"status": status, "sentiment": class_name(F.col("parsed.class_index"))}).drop("parsed")
 
-    # Spark may evaluate a deterministic function more than once per row.
-    once = answers.asNondeterministic()
-    return lambda texts: policy.distribute(texts, "content").withColumn(name, once("content")).drop("content")
 
+def asking(
+    labeler: Labeler, policy: CallPolicy = CallPolicy(), batch_size: int = 1000, journal_folder: str | None = None
+) -> LabelStep:
+    """Get the `sentiment` from a function of a batch of texts. Anything but one class name per text fails the job.
 
-def asking(labeler: Labeler, policy: CallPolicy = CallPolicy(), batch_size: int = 1000) -> LabelStep:
-    """Get the `sentiment` from a function of a batch of texts. Anything but one class name per text fails the job."""
+    Labels are journalled by the text's digest as they come, so a task that is run again does not ask again. With a
+    `journal_folder` of this labeller's own, neither does any later job.
+    """
 
-    def checked(call: PacedCaller, texts: list[str]) -> list[str]:
-        labels = [str(label).upper() for label in call(labeler, texts)]
-        if len(labels) != len(texts):
-            raise ValueError(f"the labeller gave {len(labels)} labels for {len(texts)} texts")
+    def answer(call: PacedCaller, batch: list[dict]) -> list[dict]:
+        labels = [str(label).upper() for label in call(labeler, [request["content"] for request in batch])]
+        if len(labels) != len(batch):
+            raise ValueError(f"the labeller gave {len(labels)} labels for {len(batch)} texts")
         if unknown := set(labels).difference(CLASS_NAMES):
             raise ValueError(f"the labeller gave labels outside the classes: {sorted(unknown)}")
-        return labels
-
-    return _step("sentiment", checked, policy, batch_size)
+        return [{"sentiment": label} for label in labels]
 
+    def step(texts: DataFrame) -> DataFrame:
+        spark = texts.sparkSession
+        journal = Journal(spark, journal_folder or scratch_folder(spark, "journal"), _LABEL_FIELDS)
+        texts = materialize(texts.withColumn("digest", digest("content")), "texts")
+        known = call_once(texts.select("digest", "content"), ["digest"], answer, journal, policy, batch_size=batch_size)
+        return texts.join(known.select("digest", "sentiment"), "digest").drop("digest", "content")
 
-def replying(ask: Callable[[str], str | None], policy: CallPolicy) -> LabelStep:
-    """Get the raw `answer` from a function of one text."""
-    return _step("answer", lambda call, texts: [call(ask, text) for text in texts], policy, size=100)
+    return step
 
 
 def asking_model(model: Model) -> LabelStep:

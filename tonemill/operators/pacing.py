@@ -1,58 +1,183 @@
-"""Calling an outside service from Spark tasks, within its rate limit and with retries."""
+"""Calling an outside service from Spark tasks: within its rate limit, with back-off, and paying for no answer twice.
+
+Time is cut into slots of one call each, which the calling tasks own in turn. No task has to know what the others do,
+and the limit holds even if tasks start late or are run again.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from email.utils import parsedate_to_datetime
+from itertools import islice
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tonemill.parallelism import task_slots
 from tonemill.runtime import ship_with_tasks
+from tonemill.sources.journal import Journal
 
 ship_with_tasks(__name__)
 
+# What `call_once` adds to each row of a journal: when it was asked for, and when the service could be called next.
+TIME_FIELDS = "called_at timestamp_ntz, resume_at timestamp_ntz"
+
+_FIRST_SLOT = datetime(1970, 1, 1)
+# A caller that wakes up later than this leaves its slot unused.
+_LATENESS = timedelta(milliseconds=50)
+_MOST_DOUBLINGS = 8
+
+
+class Clock(Protocol):
+    """Tells the time, zoneless and in UTC, and lets it pass."""
+
+    def now(self) -> datetime: ...
+
+    def wait_until(self, moment: datetime) -> None: ...
+
+
+class WallClock:
+    def now(self) -> datetime:
+        return datetime.now(UTC).replace(tzinfo=None)
+
+    def wait_until(self, moment: datetime) -> None:
+        time.sleep(max((moment - self.now()).total_seconds(), 0))
+
+
+@dataclass
+class ReplayClock:
+    """For recorded calls: it jumps to whichever moment is waited for."""
+
+    moment: datetime
+
+    def now(self) -> datetime:
+        return self.moment
+
+    def wait_until(self, moment: datetime) -> None:
+        self.moment = max(self.moment, moment)
+
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """`calls_per_second` holds for the whole cluster and is shared by `callers` tasks; None sets no limit.
+    """Any two calls of the cluster lie `pause_seconds` apart. `callers` tasks make them; without a pause, all do.
 
-    A failed call is repeated after `retry_seconds`, which double each time, up to `attempts` calls in all.
+    A request gets up to `attempts` calls. After a failure its caller rests for as long as the service asks, and at
+    least for `retry_seconds`, doubled for each further failure in a row. Answers are committed every `portion` rows.
     """
 
-    calls_per_second: float | None = None
+    pause_seconds: float = 0.0
     callers: int = 8
-    attempts: int = 4
+    attempts: int = 5
     retry_seconds: float = 1.0
+    portion: int = 20
 
     def __post_init__(self):
-        if min(self.callers, self.attempts) < 1 or (self.calls_per_second is not None and self.calls_per_second <= 0):
-            raise ValueError("the rate, the callers and the attempts must be positive")
+        if min(self.callers, self.attempts, self.portion) < 1 or min(self.pause_seconds, self.retry_seconds) < 0:
+            raise ValueError("callers, attempts and portions must be positive, and waiting times not negative")
+
 
-    def distribute(self, rows: DataFrame, key: str) -> DataFrame:
-        """Under a rate limit, deal the rows out to exactly the tasks that share it."""
-        return rows.repartition(self.callers, key) if self.calls_per_second else rows
+def retry_after(headers: Mapping[str, str] | None) -> float | None:
+    """The seconds that a response's Retry-After header asks for, as a number or as a date; None without a valid one."""
+    value = (headers or {}).get("Retry-After", "").strip()
+    if value.isdecimal():
+        return float(value)
+    try:
+        return (parsedate_to_datetime(value).replace(tzinfo=UTC) - datetime.now(UTC)).total_seconds()
+    except ValueError:
+        return None
 
 
 class PacedCaller:
-    """One task's calls under a policy. Tasks start one after another, so they never call in a burst."""
+    """The calls of caller `number` under a policy. It makes none before `resume_at`."""
+
+    def __init__(self, policy: CallPolicy, clock: Clock = WallClock(), number: int = 0):
+        pause = timedelta(seconds=policy.pause_seconds)
+        self._policy, self._clock, self._number = policy, clock, number
+        self._pause, self._slot_length, self._failures = pause, pause + min(_LATENESS, pause / 50), 0
+        self.called_at = self.resume_at = _FIRST_SLOT
+
+    def _own_slot(self, earliest: datetime) -> datetime:
+        slot = -((_FIRST_SLOT - earliest) // self._slot_length)
+        return _FIRST_SLOT + (slot + (self._number - slot) % self._policy.callers) * self._slot_length
+
+    def wait_turn(self) -> None:
+        """Return when a call may start, and note that as `called_at`."""
+        self._clock.wait_until(self.resume_at)
+        self.called_at = self._clock.now()
+        while self._pause:
+            slot = self._own_slot(self.called_at)
+            self._clock.wait_until(slot)
+            self.called_at = self._clock.now()
+            if self.called_at - slot <= _LATENESS:
+                break
+        self.resume_at = self.called_at + self._pause
 
-    def __init__(self, policy: CallPolicy):
-        self._policy = policy
-        gap = 1 / policy.calls_per_second if policy.calls_per_second else 0.0
-        task = TaskContext.get()
-        self._interval = gap * policy.callers
-        self._next_call = time.monotonic() + gap * (1 + (task.partitionId() % policy.callers if task else 0))
+    def note_outcome(self, failed: bool, asked_seconds: float | None = None) -> None:
+        """Back off after a failure, for at least the seconds that the service has asked for."""
+        if failed:
+            rest = max(asked_seconds or 0, self._policy.retry_seconds * 2 ** min(self._failures, _MOST_DOUBLINGS))
+            self.resume_at = max(self.resume_at, self._clock.now() + timedelta(seconds=rest))
+        self._failures = self._failures + 1 if failed else 0
 
     def __call__(self, function: Callable, argument):
-        """`function(argument)`. Retries count against the rate, and the last failure is raised."""
+        """`function(argument)`, tried again after an error, whose `headers` may say when. The last is raised."""
         for attempt in range(1, self._policy.attempts + 1):
-            time.sleep(max(0.0, self._next_call - time.monotonic()))
-            self._next_call = time.monotonic() + self._interval
+            self.wait_turn()
             try:
-                return function(argument)
-            except Exception:
+                result = function(argument)
+            except Exception as error:
                 if attempt == self._policy.attempts:
                     raise
-                time.sleep(self._policy.retry_seconds * 2 ** (attempt - 1))
+                self.note_outcome(True, retry_after(getattr(error, "headers", None)))
+            else:
+                self.note_outcome(False)
+                return result
+
+
+def call_once(
+    requests: DataFrame,
+    key: Sequence[str],
+    answer: Callable[[PacedCaller, list[dict]], Iterable[Mapping]],
+    journal: Journal,
+    policy: CallPolicy,
+    clock: Clock = WallClock(),
+    batch_size: int = 1,
+) -> DataFrame:
+    """Get the answer to each request whose `key` the journal lacks. Returns the journal, with one row per key.
+
+    `answer` maps a batch of requests to their other journal fields, calling the service through the caller that it is
+    given. A task commits them as it goes, and also when it fails; its next attempt, like a later run, skips them. Only
+    the portion in hand is asked for again after an executor is lost.
+    """
+    known, pages = journal.read(), journal.new_pages()
+    (resume_at,) = known.agg(F.max("resume_at")).first()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, portion = TaskContext.get().partitionId(), []
+        caller, committed = PacedCaller(policy, clock, page), pages.read(page, [*key, "resume_at"])
+        caller.resume_at = max([resume_at or _FIRST_SLOT, *(row.pop("resume_at") for row in committed)])
+        done = {tuple(row.values()) for row in committed}
+        due = (row for batch in batches for row in batch.to_pylist() if tuple(row[name] for name in key) not in done)
+        try:
+            while asked := list(islice(due, batch_size)):
+                for request, reply in zip(asked, answer(caller, asked), strict=True):
+                    portion.append({**request, **reply, "called_at": caller.called_at, "resume_at": caller.resume_at})
+                if len(portion) >= policy.portion:
+                    pages.commit(page, portion)
+                    portion = []
+        finally:
+            if portion:
+                pages.commit(page, portion)
+        return iter(())
+
+    tasks = policy.callers if policy.pause_seconds else task_slots(requests.sparkSession)
+    missing = requests.join(known, list(key), "left_anti").repartitionById(tasks, F.pmod(F.hash(*key), F.lit(tasks)))
+    missing.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
+    # A task that ran twice at once may have answered a request twice.
+    return journal.read().groupBy(*key).agg(F.min_by(F.struct("*"), "called_at").alias("first")).select("first.*")

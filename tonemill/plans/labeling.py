@@ -1,88 +1,81 @@
-"""Labelling recent posts through a remote service, or from a recording of calls to it."""
+"""Labelling recent posts through a remote language model."""
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.replies import parse_reply
-from tonemill.functions.times import time_literal
-from tonemill.operators.labeling import WINDOW_DAYS, label_distinct, parse_answers, pending_posts, replying
-from tonemill.operators.pacing import CallPolicy
-from tonemill.runtime import materialize
+from tonemill.errors import DataError
+from tonemill.functions.times import as_utc
+from tonemill.operators.labeling import (
+    CALL_FIELDS,
+    WINDOW_DAYS,
+    RemoteLabeler,
+    make_calls,
+    pending_posts,
+    valid_answers,
+)
+from tonemill.operators.pacing import CallPolicy, Clock, WallClock
+from tonemill.runtime import materialize, observing
+from tonemill.sources.journal import Journal
 from tonemill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 # One call in 4.05 seconds stays within a limit of 15 a minute.
-REMOTE_POLICY = CallPolicy(calls_per_second=1 / 4.05, callers=1)
+REMOTE_POLICY = CallPolicy(pause_seconds=4.05)
 
-PORTION_SECONDS = 600
-UNLIMITED_PORTION = 1_000_000
 
+class LabelingRun(NamedTuple):
+    """All calls of a run, those before a restart included, and the ids of the posts that it left without a label."""
 
-def _open_posts(pending: DataFrame, answers: DataFrame, now: datetime, max_answers: int | None) -> DataFrame:
-    """The posts without a valid answer that this very run has not asked about, and whether they are `given_up`."""
-    done = F.bool_or((F.col("status") == "ok") | (F.col("answered_at") == time_literal(now)))
-    history = parse_answers(answers).distinct().groupBy("tweet_id").agg(done.alias("done"), F.count("*").alias("tries"))
-    posts = pending.join(history, "tweet_id", "left").where(~F.col("done").eqNullSafe(True))
-    return posts.select("tweet_id", "content", (F.col("tries") >= max_answers).eqNullSafe(True).alias("given_up"))
+    calls: DataFrame
+    unlabeled: DataFrame
+
+
+def _check_calls(posts: DataFrame, calls: DataFrame, attempts: int) -> None:
+    """Fail unless every post has exactly one valid reply or has used up its calls."""
+    made = calls.groupBy("tweet_id").agg(F.count("*").alias("calls"), F.count("sentiment").alias("labels"))
+    settled = made.where((F.col("labels") == 1) | ((F.col("labels") == 0) & (F.col("calls") >= attempts)))
+    if unsettled := posts.join(settled, "tweet_id", "left_anti").count():
+        raise DataError(f"{unsettled} posts have neither one label nor {attempts} calls")
 
 
 def label_remotely(
     answers: Table,
+    calls_folder: str,
     staging: DataFrame,
-    ask: Callable[[str], str | None],
+    labeler: RemoteLabeler,
     now: datetime,
     policy: CallPolicy = REMOTE_POLICY,
     window_days: int = WINDOW_DAYS,
-    max_answers: int | None = None,
-    portion_size: int | None = None,
-) -> int:
-    """Ask about the recent unmoved posts that lack a valid answer, log the raw replies, and return how many posts.
-
-    Posts with equal content share one call. The work is cut into portions, by default of ten minutes at the allowed
-    rate, and each is committed to `answers` when it is done; a restart goes on with the posts that are still open.
-    Later runs ask again after an invalid reply, unless `max_answers` is set and reached; those posts are reported.
-    """
-    posts = materialize(_open_posts(pending_posts(staging, now, window_days), answers.read(), now, max_answers), "open")
-    count, given_up = posts.agg(F.count_if(~F.col("given_up")), F.count_if("given_up")).first()
-    if given_up:
-        log.warning("%d posts are not asked about again after %d invalid answers", given_up, max_answers)
-    posts = posts.where(~F.col("given_up")).drop("given_up")
-    rate = policy.calls_per_second
-    portions = math.ceil(count / (portion_size or (math.ceil(rate * PORTION_SECONDS) if rate else UNLIMITED_PORTION)))
-    posts = posts.withColumn("portion", F.pmod(F.xxhash64("content"), F.lit(max(portions, 1))))
-    if portions > 1:
-        # In this order, each portion's scan skips the row groups of the others.
-        posts = materialize(posts.orderBy("portion", "tweet_id"), "portions")
-    for portion in range(portions):
-        replies = label_distinct(posts.where(F.col("portion") == portion), replying(ask, policy))
-        answers.insert(replies.withColumn("answered_at", time_literal(now)), now)
-        log.info("labelled portion %d of %d", portion + 1, portions)
-    return count
-
-
-def label_from_recording(
-    answers: Table, staging: DataFrame, calls: DataFrame, now: datetime, window_days: int = WINDOW_DAYS
-) -> DataFrame:
-    """Like `label_remotely`, but with recorded (`tweet_id`, `attempt_no`, `status_code`, `reply`) in place of calls.
+    clock: Clock = WallClock(),
+) -> LabelingRun:
+    """Ask about each recent unmoved post that lacks a valid answer, until it has one or its attempts are used up.
 
-    A post is tried again after a failed call or an invalid reply, until it has a valid one or its attempts run out.
-    The replies of the served calls are logged in one commit. Returns the calls that count, which the service would
-    have had to take within its rate limit.
+    All first attempts are made before any second one, which gives a troubled service time to recover. The tasks
+    commit their calls, in portions, to the run's journal below `calls_folder`, and after each round of attempts the
+    valid replies are appended to `answers`. A restart with the same `now` repeats no committed call and appends no
+    answer twice. A later run gives the posts that are left new attempts.
     """
-    posts = _open_posts(pending_posts(staging, now, window_days), answers.read(), now, None)
-    served = F.col("status_code") == 200
-    valid = served & (parse_reply(F.col("reply"))["status"] == "ok")
-    enough = F.min(F.when(valid, F.col("attempt_no"))).over(Window.partitionBy("tweet_id"))
-    recorded = calls.distinct().join(posts, "tweet_id", "left_semi").withColumn("enough", enough)
-    made = materialize(recorded.where(F.col("attempt_no") <= F.coalesce("enough", "attempt_no")), "calls")
-    replies = made.where(served).select("tweet_id", F.col("reply").alias("answer"))
-    answers.insert(replies.withColumn("answered_at", time_literal(now)), now)
-    return made.drop("enough")
+    journal = Journal(answers.spark, f"{calls_folder}/{as_utc(now):%Y%m%dT%H%M%S}", CALL_FIELDS)
+    pending = pending_posts(staging, now, window_days).select("tweet_id", "content")
+    answered = valid_answers(answers.read()).select("tweet_id").distinct()
+    taken = left = materialize(pending.join(answered, "tweet_id", "left_anti"), "unanswered")
+    for attempt in range(1, policy.attempts + 1):
+        requests = left.withColumn("attempt_no", F.lit(attempt).cast("bigint"))
+        calls = materialize(make_calls(requests, labeler, journal, policy, clock), "calls")
+        valid = calls.where(F.col("status") == "ok").join(left, "tweet_id", "left_semi")
+        answers.insert(valid.selectExpr("tweet_id", "called_at AS answered_at", "reply AS answer"), now)
+        left, still_open = observing(left.join(valid, "tweet_id", "left_anti"), posts=F.count("*"))
+        left = materialize(left, "unanswered")
+        if not (count := still_open.get["posts"]):
+            break
+    _check_calls(taken, calls, policy.attempts)
+    if count:
+        log.warning("%d posts have no label after %d calls each", count, policy.attempts)
+    return LabelingRun(calls, left.select("tweet_id"))

@@ -27,9 +27,11 @@ TABLES = {
     "staging_posts": schemas.STAGING,
     "product_posts": schemas.PRODUCT,
     "labeler_answers": schemas.LABELER_ANSWERS,
+    "labeler_replies": schemas.LABELER_REPLIES,
     "labeled_posts": schemas.LABELED_POSTS,
     "registry_events": schemas.REGISTRY_EVENTS,
     "model_weights": schemas.MODEL_WEIGHTS,
+    "transformer_files": schemas.TRANSFORMER_FILES,
     "eval_outputs": schemas.EVAL_OUTPUTS,
     "predict_requests": schemas.PREDICT_REQUESTS,
     "service_events": schemas.SERVICE_EVENTS,
@@ -87,13 +89,9 @@ class Export:
             registry.weights.adopt(self.path("model_weights"))
         return registry
 
-    def transformer_registry(self) -> Registry:
-        """A sandbox registry that starts out with the exported transformer's events, files and tensors."""
+    def transformer_registry(self, *tables: str) -> Registry:
+        """A sandbox registry whose named tables, 'events', 'files' and 'tensors', start out as the transformer's."""
         registry = Registry(self.spark, self.sandbox("registry"))
-        for name in ("events", "files", "tensors"):
+        for name in tables:
             getattr(registry, name).adopt(self.path(f"transformer_{name}"))
         return registry
-
-    def recorded_calls(self) -> DataFrame:
-        """What calls to the remote labeller brought back."""
-        return self.spark.read.schema(schemas.LABELER_REPLIES.ddl()).parquet(self.path("labeler_replies"))

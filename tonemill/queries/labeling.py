@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.labels import class_name
 from tonemill.operators import labeling
-from tonemill.operators.pacing import CallPolicy
-from tonemill.plans.labeling import label_from_recording
+from tonemill.operators.pacing import CallPolicy, ReplayClock
+from tonemill.plans.labeling import REMOTE_POLICY, label_remotely
 from tonemill.queries import sql_parts as sql
 from tonemill.queries.inputs import EXPORT_TIME, Export
 from tonemill.sources.schemas import LABELER_ANSWERS
@@ -17,6 +19,9 @@ from tonemill.sources.table import Table
 
 STORED_LABELER = ("mood_large", "3")
 
+# A recorded call costs nothing to repeat, so these are committed in larger portions.
+REPLAY_POLICY = replace(REMOTE_POLICY, portion=1_000)
+
 
 def labeling_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the recent unmoved posts that are available for labelling."""
@@ -52,11 +57,11 @@ def parse_labeler_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("answer_id", "tweet_id", "status", sentiment).distinct()
 
 
+_REPLY_STATUS = """CASE WHEN class_index IS NOT NULL THEN 'ok' WHEN written IS NOT NULL THEN 'bad_label'
+    WHEN readable THEN 'no_label' ELSE 'unreadable' END"""
+
 PARSE_LABELER_ANSWERS_SQL = f"""
-    SELECT answer_id, tweet_id,
-           CASE WHEN class_index IS NOT NULL THEN 'ok' WHEN written IS NOT NULL THEN 'bad_label'
-                WHEN readable THEN 'no_label' ELSE 'unreadable' END AS status,
-           {sql.CLASS_NAMES}[class_index + 1] AS sentiment
+    SELECT answer_id, tweet_id, {_REPLY_STATUS} AS status, {sql.CLASS_NAMES}[class_index + 1] AS sentiment
     FROM {sql.PARSED_ANSWERS}
 """
 
@@ -98,11 +103,26 @@ LABELER_MODEL_AGREEMENT_SQL = f"""
 
 
 def remote_llm_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the recent unmoved posts from the recorded calls; returns each one's label and the calls that it took."""
+    """Label the recent unmoved posts, with the recorded replies in place of the model; returns every call made."""
     export = Export(spark, data_dir)
     answers = Table(spark, export.sandbox("answers"), LABELER_ANSWERS).adopt(export.path("labeler_answers"))
-    staging = export.read("staging_posts")
-    made = label_from_recording(answers, staging, export.recorded_calls(), EXPORT_TIME)
-    labels = labeling.label_status(labeling.pending_posts(staging, EXPORT_TIME), answers.read())
-    calls = made.groupBy("tweet_id").agg(F.count("*").alias("calls"))
-    return labels.join(calls, "tweet_id", "left").fillna({"calls": 0})
+    sources = export.read("staging_posts"), labeling.recorded_labeler(export.read("labeler_replies"))
+    run = label_remotely(
+        answers, export.sandbox("calls"), *sources, EXPORT_TIME, REPLAY_POLICY, clock=ReplayClock(EXPORT_TIME)
+    )
+    return run.calls.select("tweet_id", "attempt_no", "called_at", "status", "sentiment")
+
+
+_SERVED_REPLIES = "(SELECT *, if(status_code = 200, reply, NULL) AS answer FROM labeler_replies)"
+
+# The times only have to keep to the rate limit, so this leaves them out.
+REMOTE_CALLS_SQL = f"""
+    SELECT tweet_id, attempt_no,
+           CASE WHEN status_code = 200 THEN {_REPLY_STATUS} WHEN status_code IS NULL THEN 'timeout'
+                ELSE 'error' END AS status,
+           {sql.CLASS_NAMES}[class_index + 1] AS sentiment
+    FROM (SELECT tweet_id, unnest(range(1, 6)) AS attempt_no
+          FROM {sql.PENDING} ANTI JOIN {sql.LATEST_LABELS} USING (tweet_id))
+    LEFT JOIN {sql.parsed_answers(_SERVED_REPLIES)} USING (tweet_id, attempt_no)
+    QUALIFY attempt_no <= min(if(class_index IS NULL, 5, attempt_no)) OVER (PARTITION BY tweet_id)
+"""

@@ -84,11 +84,16 @@ def examples(dataset: str) -> str:
         WHERE dataset = '{dataset}' AND text IS NOT NULL AND true_class IS NOT NULL)"""
 
 
-PARSED_ANSWERS = f"""(
-    SELECT *, {class_index("written")} AS class_index
-    FROM (SELECT *, CASE WHEN readable THEN answer ->> '$.sentiment' END AS written
-          FROM (SELECT DISTINCT *, CASE WHEN json_valid(answer) THEN json_type(answer) = 'OBJECT' END AS readable
-                FROM labeler_answers)))"""
+def parsed_answers(answers: str) -> str:
+    """The distinct rows with whether their `answer` is `readable`, its `written` label, and that label's class."""
+    return f"""(
+        SELECT *, {class_index("written")} AS class_index
+        FROM (SELECT *, CASE WHEN readable THEN answer ->> '$.sentiment' END AS written
+              FROM (SELECT DISTINCT *, CASE WHEN json_valid(answer) THEN json_type(answer) = 'OBJECT' END AS readable
+                    FROM {answers})))"""
+
+
+PARSED_ANSWERS = parsed_answers("labeler_answers")
 
 LATEST_LABELS = f"""(
     SELECT tweet_id, answer_id, answered_at, class_index FROM {PARSED_ANSWERS} WHERE class_index IS NOT NULL

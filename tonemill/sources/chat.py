@@ -6,10 +6,13 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 from tonemill.functions.labels import CLASS_NAMES
+from tonemill.operators.pacing import retry_after
 from tonemill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,13 +26,28 @@ REPLY_SCHEMA = {
     "additionalProperties": False,
 }
 
-# Statuses that concern the text itself, so that asking again cannot help.
-_REFUSALS = (400, 413, 422)
+SERVED = 200
+
+_TOO_MANY_REQUESTS = 429
+# Statuses that say that the address or the key is wrong, so that no call can succeed.
+_MISCONFIGURED = (401, 403, 404)
+
+
+class Reply(NamedTuple):
+    """What a call brought back. It has no status code if it timed out. `retry_after` is in seconds."""
+
+    status_code: int | None
+    reply: str | None = None
+    retry_after: float | None = None
+
+    def shows_trouble(self) -> bool:
+        """Whether the service failed or is overloaded, rather than refusing just this text."""
+        return self.status_code is None or self.status_code == _TOO_MANY_REQUESTS or self.status_code >= 500
 
 
 @dataclass(frozen=True)
 class ChatLabeler:
-    """Maps a text to the model's raw reply.
+    """Maps a text to the model's `Reply`. A wrong address or key raises an error instead.
 
     The key is read on each executor from the environment variable named by `key_variable`, so it never becomes part
     of a task or a log. `send` may replace the HTTP client.
@@ -41,7 +59,7 @@ class ChatLabeler:
     timeout_seconds: float = 60.0
     send: Callable = urlopen
 
-    def __call__(self, text: str) -> str | None:
+    def __call__(self, text: str) -> Reply:
         body = {
             "model": self.model,
             "messages": [{"role": "system", "content": INSTRUCTION}, {"role": "user", "content": text}],
@@ -53,8 +71,10 @@ class ChatLabeler:
         request = Request(self.url, json.dumps(body).encode(), headers)
         try:
             with self.send(request, timeout=self.timeout_seconds) as reply:
-                return json.load(reply)["choices"][0]["message"]["content"]
+                return Reply(SERVED, json.load(reply)["choices"][0]["message"]["content"])
         except HTTPError as error:
-            if error.code not in _REFUSALS:
+            if error.code in _MISCONFIGURED:
                 raise
-            return json.dumps({"error": {"code": error.code, "message": error.reason}})
+            return Reply(error.code, retry_after=retry_after(error.headers))
+        except (OSError, HTTPException):
+            return Reply(None)
