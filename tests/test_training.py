@@ -2,16 +2,27 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, WEIGHTS, accuracy, assert_matches_sql, frame, make_registry, rows, weighted_f1
+from tests.support import (
+    NOW,
+    WEIGHTS,
+    accuracy,
+    assert_matches_sql,
+    count_jobs,
+    frame,
+    make_registry,
+    rows,
+    weighted_f1,
+)
 from tonemill.errors import DataError
 from tonemill.operators import training
 from tonemill.operators.datasets import SETS, usable_examples
-from tonemill.operators.descent import Shard, descend
+from tonemill.operators.descent import Shard, TokenState, descend
 from tonemill.plans.registry import Registry
 from tonemill.plans.training import PREDICTIONS, tune
 from tonemill.plans.validation import measure
@@ -36,16 +47,47 @@ def test_a_step_follows_the_gradient_of_the_loss():
     counts, classes = np.array([[2, 1, 0], [0, 0, 0], [0, 1, 1]]), np.array([0, 1, 2])
     shard = Shard(np.array([0, 1, 0, 2, 1]), counts.sum(axis=1), classes, np.array([1, 1, 2]))
     start = np.random.default_rng(0).normal(size=(3, 2, 3))
-    weights = start.copy()
+    idf, holders = np.array([[1.0], [0.5], [0.8]]), np.array([[1], [4], [2]])
+    state = TokenState(start.copy(), np.full((3, 2, 1), 0.3), idf[:, 0], holders[:, 0])
     shuffled = Shard.from_bytes(shard.to_bytes()).shuffled(np.random.default_rng(3))
-    losses = descend(shuffled, weights, np.full((2, 2), 0.1), skipped_folds=np.array([0, 2]), size=3)
+    losses = descend(shuffled, state, np.full((2, 2), 0.1), skipped_folds=np.array([0, 2]), size=3, weight_decay=0.5)
     for model, used in enumerate(([0, 1, 2], [0, 1])):
         scores = np.exp(counts[used] @ start[:, model])
         probabilities = scores / scores.sum(axis=1, keepdims=True)
-        gradient = counts[used].T @ (probabilities - np.eye(3)[classes[used]])
-        step = 0.1 * gradient / np.sqrt(1 + (gradient**2).sum(axis=1, keepdims=True))
+        gradient = idf * counts[used].T @ (probabilities - np.eye(3)[classes[used]])
+        squares = 0.3 + holders * (gradient**2).sum(axis=1, keepdims=True)
+        step = counts[used].any(axis=0)[:, None] * 0.1 * holders / np.sqrt(1 + squares)
         assert losses[model] == pytest.approx(-np.log(probabilities[used, classes[used]]).sum())
-        assert weights[:, model] == pytest.approx(start[:, model] - step)
+        assert state.squares[:, model] == pytest.approx(squares)
+        assert state.weights[:, model] == pytest.approx((start[:, model] - step * idf * gradient) / (1 + 0.5 * step))
+
+
+def test_one_optimiser_runs_on_tf_idf_through_all_epochs(spark):
+    texts, classes, vocabulary = ["a b a", "b c", "b", "d c"], np.array([0, 1, 2, 1]), "abcd"
+    counts = np.array([[text.count(token) for token in vocabulary] for text in texts])
+    idf = (1 + np.log(5 / (np.count_nonzero(counts, axis=0) + 1))) / (1 + np.log(5 / 2))
+    features, weights, squares, losses = counts * idf, np.zeros((4, 3)), 1.0, []
+    for epoch in range(6):
+        probabilities = np.exp(features @ weights) / np.exp(features @ weights).sum(axis=1, keepdims=True)
+        losses.append(-np.log(probabilities[range(4), classes]).mean())
+        gradient = features.T @ (probabilities - np.eye(3)[classes])
+        squares += (gradient**2).sum(axis=1, keepdims=True)
+        step = (1 - epoch / 6) / np.sqrt(squares)
+        weights = (weights - step * gradient) / (1 + 0.1 * step)
+
+    examples = frame(spark, "id bigint, text string, true_class int", zip(range(4), texts, classes.tolist()))
+    fit = training.train(examples, "id", training.TrainingSettings(epochs=6, learning_rate=1.0, weight_decay=0.1))
+    found = np.array([rest for _, *rest in rows(fit.model().weights)])
+    assert found / 1000 == pytest.approx(weights * idf[:, None], abs=1e-3)
+    assert fit.epoch_losses() == pytest.approx(losses, abs=1e-4)
+
+
+def test_32_shards_come_within_a_point_of_one(spark, data_dir):
+    labeled = Export(spark, Path(data_dir).with_name("sf0.1")).labeled()
+    examples, settings = usable_examples(labeled, "train"), training.TrainingSettings
+    models = {f"{n}": training.train(examples, "example_id", settings(shards=n)).model() for n in (1, 32)}
+    one, many = (found["accuracy"] for found in measure(usable_examples(labeled, "test"), models).values())
+    assert many >= one - 0.01 and one >= 0.9
 
 
 def test_many_shards_learn_well_and_alike_however_the_input_is_divided(usable, monkeypatch):
@@ -106,6 +148,10 @@ def test_weekly_retrain(spark, data_dir, usable):
     assert verdicts == {(gate.model_version, True, Export(spark, data_dir).roles("tone_base").next_version, True)}
 
 
+def test_weekly_retrain_needs_few_jobs(spark, data_dir):
+    assert count_jobs(spark, lambda: queries.weekly_retrain(spark, data_dir)) < 30
+
+
 def test_continued_training(spark, data_dir, usable):
     result = queries.continue_training_and_promote(spark, data_dir)
     assert_covers_the_test_set(result, usable)

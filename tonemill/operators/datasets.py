@@ -13,7 +13,7 @@ from tonemill.functions.labels import class_index, class_name
 from tonemill.functions.text import is_blank
 from tonemill.operators.joins import lookup_join, weighed_rows
 from tonemill.operators.numbering import number_by_sort
-from tonemill.runtime import local_rows
+from tonemill.runtime import local_rows, totals
 from tonemill.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def usable_examples(labeled: DataFrame, *datasets: str) -> DataFrame:
 
 def set_sizes(examples: DataFrame, needed: Sequence[str] = SETS) -> dict[str, int]:
     """The sizes of the train and the test set. Fails if a needed one is empty."""
-    sizes = examples.agg(*(F.count_if(F.col("dataset") == name).alias(name) for name in SETS)).first().asDict()
+    sizes = totals(examples, **{name: F.count_if(F.col("dataset") == name) for name in SETS})
     if empty := [name for name in needed if not sizes[name]]:
         raise DataError(f"no usable rows in: {', '.join(empty)}")
     return sizes

@@ -37,19 +37,34 @@ class Shard(NamedTuple):
         return Shard(tokens, lengths, self.classes[order], self.folds[order])
 
 
+class TokenState(NamedTuple):
+    """What a shard knows of its tokens. `weights` and the summed `squares` of their gradients are (token, model, -).
+
+    `idf` scales a token's counts, and `holders` is the number of shards that have it.
+    """
+
+    weights: np.ndarray
+    squares: np.ndarray
+    idf: np.ndarray
+    holders: np.ndarray
+
+
 def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     width = values.shape[1] * values.shape[2]
     cells = (groups[:, None] * width + np.arange(width)).ravel()
     return np.bincount(cells, values.ravel(), count * width).astype(float, copy=False).reshape(count, *values.shape[1:])
 
 
-def descend(shard: Shard, weights: np.ndarray, rates: np.ndarray, skipped_folds: np.ndarray, size: int) -> np.ndarray:
-    """Update `weights` (token, model, class) in place, batch by batch, and return each model's summed loss.
+def descend(
+    shard: Shard, state: TokenState, rates: np.ndarray, skipped_folds: np.ndarray, size: int, weight_decay: float
+) -> np.ndarray:
+    """Update the state in place, batch by batch, and return each model's summed loss.
 
     `rates` (moment, model) are the learning rates at evenly spaced moments of the pass. Each model ignores the
-    examples of its entry in `skipped_folds`.
+    examples of its entry in `skipped_folds`. A token moves as if all its holders had seen the same gradient, so that
+    their mean gets as far as a single pass over all their examples. Its weights decay with every step that it takes.
     """
-    squares = np.ones((*weights.shape[:2], 1))
+    weights, squares = state.weights, state.squares
     losses = np.zeros(weights.shape[1])
     bounds = np.concatenate([[0], np.cumsum(shard.lengths)])
     count = len(shard.lengths)
@@ -68,9 +83,12 @@ def descend(shard: Shard, weights: np.ndarray, rates: np.ndarray, skipped_folds:
         errors[rows, :, classes] -= 1
 
         touched, places = np.unique(tokens, return_inverse=True)
-        gradient = _sum_by(places, (errors * used[:, :, None])[owners], len(touched))
-        squares[touched] += (gradient**2).sum(axis=2, keepdims=True)
+        idf, holders = state.idf[touched, None, None], state.holders[touched, None, None]
+        gradient = idf * _sum_by(places, (errors * used[:, :, None])[owners], len(touched))
+        square = (gradient**2).sum(axis=2, keepdims=True)
+        squares[touched] += holders * square
         moment, rest = divmod(first * (len(rates) - 1), count)
         rate = rates[moment] + (rates[moment + 1] - rates[moment]) * rest / count
-        weights[touched] -= rate[:, None] * gradient / np.sqrt(squares[touched])
+        step = (square > 0) * rate[:, None] * holders / np.sqrt(1 + squares[touched])
+        weights[touched] = (weights[touched] - step * idf * gradient) / (1 + step * weight_decay)
     return losses

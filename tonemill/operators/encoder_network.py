@@ -6,6 +6,7 @@ Each step returns its output together with the function that takes the output's
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -22,16 +23,16 @@ Tensors = dict[str, np.ndarray]
 Step = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
 
-def padded_groups(windows: Sequence[Sequence[int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The places, ids and masks of windows of like length, so that little work and memory go into padding."""
-    lengths = np.array([len(ids) for ids in windows])
+def padded_groups(sequences: Sequence[Sequence[int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The places, ids and masks of sequences of like length, so that little work and memory go into padding."""
+    lengths = np.array([len(ids) for ids in sequences])
     remaining = np.argsort(-lengths, kind="stable")
     while len(remaining):
         longest = lengths[remaining[0]]
         places, remaining = np.split(remaining, [max(_ATTENTION_CELLS // longest**2, 1)])
         mask = np.arange(longest) < lengths[places, None]
         ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = np.concatenate([windows[place] for place in places])
+        ids[mask] = np.concatenate([sequences[place] for place in places])
         yield places, ids, mask
 
 
@@ -119,25 +120,39 @@ class EncoderPass:
         return x + result, lambda d: d + back_up(back_down(d) * (wide > 0))
 
 
-def adam_pass(tensors: Tensors, windows: Sequence, classes: np.ndarray, rates: np.ndarray, size: int) -> float:
-    """Update the tensors in place over the examples in their order, and return the summed cross-entropy.
+@dataclass
+class AdamW:
+    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), after `steps` steps on the `tensors`."""
+
+    tensors: Tensors
+    means: Tensors
+    squares: Tensors
+    steps: int
+    weight_decay: float
+
+    def step(self, gradients: Tensors, rate: float) -> None:
+        self.steps += 1
+        unbiased = (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        for name, tensor in self.tensors.items():
+            mean = self.means[name] = 0.9 * self.means[name] + 0.1 * gradients[name]
+            square = self.squares[name] = 0.999 * self.squares[name] + 0.001 * gradients[name] ** 2
+            tensor -= rate * (unbiased * mean / (np.sqrt(square) + 1e-8) + self.weight_decay * tensor)
+
+
+def train_pass(optimiser: AdamW, sequences: Sequence, classes: np.ndarray, rates: np.ndarray, size: int) -> float:
+    """Take a step for each batch of the examples in their order, and return the summed cross-entropy.
 
     `rates` are the learning rates at evenly spaced moments of the pass.
     """
-    means, squares, loss = dict.fromkeys(tensors, 0.0), dict.fromkeys(tensors, 0.0), 0.0
-    for step, first in enumerate(range(0, len(windows), size), 1):
-        found = []
-        for places, ids, mask in padded_groups(windows[first : first + size]):
-            forward = EncoderPass(tensors, ids, mask)
+    loss = 0.0
+    for first in range(0, len(sequences), size):
+        batch, found = sequences[first : first + size], []
+        for places, ids, mask in padded_groups(batch):
+            forward = EncoderPass(optimiser.tensors, ids, mask)
             errors, truth = softmax(forward.logits), (np.arange(len(places)), classes[first + places])
             loss -= float(np.log(errors[truth] + 1e-30).sum())
             errors[truth] -= 1
-            found.append(forward.gradients(errors / size))
-        rate = np.interp(first / len(windows), np.linspace(0, 1, len(rates)), rates)
-        rate = float(rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step))
-        for name, tensor in tensors.items():
-            gradient = sum(gradients[name] for gradients in found)
-            means[name] = 0.9 * means[name] + 0.1 * gradient
-            squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
-            tensor -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            found.append(forward.gradients(errors / len(batch)))
+        rate = np.interp(first / len(sequences), np.linspace(0, 1, len(rates)), rates)
+        optimiser.step({name: sum(part[name] for part in found) for name in optimiser.tensors}, float(rate))
     return loss

@@ -41,9 +41,18 @@ def _ratio(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
-def _class_figures(predictions: DataFrame, by: Sequence[str], classes: range, *extra: Column) -> DataFrame:
-    """One row per group with the cells `n_<true>_<predicted>` and, per class c, `support_c`, `f1_c` and so on."""
-    cells = (f"count_if(true_class = {t} AND predicted_class = {p}) AS n_{t}_{p}" for t, p in product(classes, classes))
+def confusion_cells(classes: range = CLASSES) -> dict[str, Column]:
+    """The aggregates from which all metrics follow: `samples` and the cells `n_<true>_<predicted>`."""
+    cells = {f"n_{t}_{p}": f"count_if(true_class = {t} AND predicted_class = {p})" for t in classes for p in classes}
+    return {name: F.expr(cell) for name, cell in {"samples": "count(*)", **cells}.items()}
+
+
+def _counted(predictions: DataFrame, by: Sequence[str], classes: range, *extra: Column) -> DataFrame:
+    return predictions.groupBy(*by).agg(*(cell.alias(name) for name, cell in confusion_cells(classes).items()), *extra)
+
+
+def _class_figures(counted: DataFrame, classes: range) -> DataFrame:
+    """Add to rows of `confusion_cells`, per class c, `support_c`, `f1_c` and so on."""
     figures = []
     for c in classes:
         support, predicted = _total(f"n_{c}_{p}" for p in classes), _total(f"n_{t}_{c}" for t in classes)
@@ -55,7 +64,6 @@ def _class_figures(predictions: DataFrame, by: Sequence[str], classes: range, *e
             f"{_ratio(f'n_{c}_{c}', support)} AS recall_{c}",
             f"{_ratio(f'2 * n_{c}_{c}', f'{support} + {predicted}')} AS f1_{c}",
         ]
-    counted = predictions.groupBy(*by).agg(F.count("*").alias("samples"), *map(F.expr, cells), *extra)
     return counted.where("samples > 0").selectExpr("*", *figures)
 
 
@@ -72,6 +80,13 @@ def overall_metrics(
     """
     custom = custom or {}
     extra = [metric(F.col("true_class"), F.col("predicted_class")).alias(name) for name, metric in custom.items()]
+    return metrics_of(_counted(predictions, by, classes, *extra), by, list(custom), classes)
+
+
+def metrics_of(
+    counted: DataFrame, by: Sequence[str] = (), custom: Sequence[str] = (), classes: range = CLASSES
+) -> DataFrame:
+    """`overall_metrics` from rows of `confusion_cells`, which also have the columns `by` and `custom`."""
     accuracy = f"{_total(f'n_{c}_{c}' for c in classes)} / samples"
     present = _total(f"int(support_{c} > 0)" for c in classes)
     matrix = ", ".join(f"array({', '.join(f'n_{t}_{p}' for p in classes)})" for t in classes)
@@ -82,7 +97,7 @@ def overall_metrics(
     def macro(metric: str) -> str:
         return f"if({present} > 1, {_total(f'{metric}_{c}' for c in classes)} / {present}, null) AS {metric}_macro"
 
-    return _class_figures(predictions, by, classes, *extra).selectExpr(
+    return _class_figures(counted, classes).selectExpr(
         *by,
         "samples",
         f"{accuracy} AS accuracy",
@@ -99,7 +114,8 @@ def class_metrics(predictions: DataFrame, by: Sequence[str] = (), classes: range
     """Per group and class that occurs as true class: its counts, precision, recall and F1."""
     names = ("support", "predicted", "true_positives", "precision", "recall", "f1")
     entries = (f"struct({c} AS class_index, {', '.join(f'{name}_{c} AS {name}' for name in names)})" for c in classes)
-    per_class = _class_figures(predictions, by, classes).selectExpr(*by, f"inline(array({', '.join(entries)}))")
+    figures = _class_figures(_counted(predictions, by, classes), classes)
+    per_class = figures.selectExpr(*by, f"inline(array({', '.join(entries)}))")
     return per_class.where("support > 0")
 
 
@@ -110,7 +126,8 @@ def confusion_matrix(predictions: DataFrame, by: Sequence[str] = (), classes: ra
         f"least(support_{t} + predicted_{t}, support_{p} + predicted_{p}) > 0 AS occurs)"
         for t, p in product(classes, classes)
     )
-    cells = _class_figures(predictions, by, classes).selectExpr(*by, f"inline(array({', '.join(entries)}))")
+    figures = _class_figures(_counted(predictions, by, classes), classes)
+    cells = figures.selectExpr(*by, f"inline(array({', '.join(entries)}))")
     return cells.where("occurs").drop("occurs")
 
 

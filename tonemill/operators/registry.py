@@ -96,8 +96,8 @@ def model_roles(events: DataFrame) -> DataFrame:
 
 
 def roles_by_model(events: DataFrame) -> dict[str, Roles]:
-    """`model_roles` by model name, in code point order."""
-    rows = sorted(collect_metadata(model_roles(events), "models"), key=lambda row: row.model_name)
+    """`model_roles` by model name, in code point order. The log has a few rows per run, which need no shuffle."""
+    rows = sorted(collect_metadata(model_roles(events.coalesce(1)), "models"), key=lambda row: row.model_name)
     return {name: Roles(*versions) for name, *versions in rows}
 
 

@@ -20,7 +20,7 @@ from tonemill.functions.text import tokens
 from tonemill.operators.joins import lookup_join, weighed_rows
 from tonemill.operators.rows import all_equal
 from tonemill.parallelism import spread_if_small
-from tonemill.runtime import collect_metadata
+from tonemill.runtime import collect_metadata, totals
 
 VERSION = ["model_name", "model_version"]
 WEIGHT_COLUMNS = ("w_negative", "w_neutral", "w_positive")
@@ -98,6 +98,12 @@ class BatchModel:
         return spread_if_small(rows).withColumn("logits", logits(text)).drop(text)
 
 
+def load_version(weights: DataFrame, version: ModelVersion) -> TokenModel | None:
+    """One version in a table of weights, or None if it has none. The rows of the others are not counted."""
+    size = totals(weights.where(all_equal(dict(zip(VERSION, version)))), size=weighed_rows("token"))["size"]
+    return TokenModel(weights, size, version=version) if size else None
+
+
 class ModelStore:
     """The token models in a table of weights by model name, version and token."""
 

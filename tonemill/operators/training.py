@@ -1,7 +1,7 @@
 """Training token models across the cluster by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-Examples are hashed into shards of bounded size, once. The weights are a table with a row for every token. In each
-epoch a shard is joined to the weights of its own tokens and runs mini-batch descent from them, and Spark averages the
+Examples are hashed into shards of bounded size, once. The weights and the optimiser's state are a table with a row
+for every token of every shard. In each epoch a shard runs mini-batch descent on its own rows, and Spark averages the
 results per token; so no task ever holds the whole model. The result does not depend on how the input is ordered or
 divided. Unlike MLlib's logistic regression, this can start from stored weights, report each epoch, and fit many
 models in the same pass.
@@ -13,21 +13,22 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.text import tokens
-from tonemill.operators.descent import Shard, descend
+from tonemill.operators.descent import Shard, TokenState, descend
 from tonemill.operators.joins import weighed_rows
 from tonemill.operators.scoring import WEIGHT_COLUMNS, WEIGHTS_PER_LOGIT, TokenModel
 from tonemill.operators.splits import SEED, draw
-from tonemill.runtime import local_rows, materialize
+from tonemill.runtime import materialize, observing, temporary_tables, totals
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,13 @@ SCHEDULES = {
 
 _NO_FOLD = -1
 _RATES_PER_EPOCH = 17
+_SMALLEST_SHARD = 256
+
+# So many epochs are one query, in which the packed examples are shuffled once.
+_EPOCHS_PER_QUERY = 4
+
+# The state has a cell for each trial's weights and then one for its squared gradients.
+_CELLS = len(WEIGHT_COLUMNS) + 1
 
 # Weights are summed as whole millionths, so that the order of summing cannot affect them.
 _UNITS = 1_000_000
@@ -50,15 +58,19 @@ _UNITS = 1_000_000
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The learning rate follows one of the SCHEDULES over all epochs."""
+    """The learning rate follows one of the SCHEDULES over all epochs. With 0 `shards`, their number fits the data."""
 
     epochs: int = 3
     batch_size: int = 32
     learning_rate: float = 0.2
     schedule: str = "linear"
     seed: int = SEED
+    weight_decay: float = 0.01
+    shards: int = 0
 
     def __post_init__(self):
+        if min(self.weight_decay, self.shards) < 0:
+            raise ValueError("weight decay and shards cannot be negative")
         if min(self.epochs, self.batch_size, self.learning_rate) <= 0:
             raise ValueError("epochs, batch size and learning rate must be positive")
         if self.schedule not in SCHEDULES:
@@ -97,66 +109,113 @@ def _weight_columns(epoch: int, trial: int) -> tuple[str, ...]:
     return tuple(f"{name}_epoch{epoch}_trial{trial}" for name in WEIGHT_COLUMNS)
 
 
-def shard_count(examples: DataFrame, shard_examples: int) -> int:
-    """How many shards keep each within `shard_examples` and SHARD_BYTES of text."""
-    count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+def size_up(examples: DataFrame, shard_examples: int) -> tuple[int, int]:
+    """The number of examples, and of the shards that keep each within `shard_examples` and SHARD_BYTES of text."""
+    count, size = totals(examples, count=F.count("*"), size=F.sum(F.octet_length("text"))).values()
     if not count:
         raise DataError("there are no examples to train on")
-    return math.ceil(max(count / shard_examples, size / SHARD_BYTES))
+    return count, math.ceil(max(count / shard_examples, size / SHARD_BYTES))
 
 
-def _shards(examples: DataFrame, key: str, seed: int) -> DataFrame:
-    """One row per shard, with its sorted `vocabulary` and its examples packed in key order."""
+def _shards(examples: DataFrame, key: str, seed: int, count: int) -> DataFrame:
+    """One row per shard, with its examples packed in key order, its sorted `tokens` and how many `texts` have each."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(key)
         lists = rows["tokens"].combine_chunks()
         vocabulary = lists.flatten().unique().sort()
         columns = pc.index_in(lists.flatten(), vocabulary), lists.value_lengths(), rows["true_class"], rows["fold"]
-        packed = Shard(*(column.to_numpy() for column in columns)).to_bytes()
-        listed = pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary)
-        return pa.table({"shard": rows["shard"][:1], "vocabulary": listed, "packed": [packed]})
+        shard = Shard(*(column.to_numpy() for column in columns))
+        pairs = np.unique(shard.tokens.astype(np.int64) * len(rows) + np.repeat(np.arange(len(rows)), shard.lengths))
+        texts, listed = np.bincount(pairs // len(rows)), pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary)
+        return pa.table({"shard": rows["shard"][:1], "tokens": listed, "texts": [texts], "packed": [shard.to_bytes()]})
 
-    shard = F.pmod(draw(key, seed, F.lit("shard")), F.lit(shard_count(examples, SHARD_EXAMPLES))).cast("int")
+    shard = F.pmod(draw(key, seed, F.lit("shard")), F.lit(count)).cast("int")
     fold = F.col("fold") if "fold" in examples.columns else F.lit(0).alias("fold")
     dealt = examples.select(shard.alias("shard"), key, "true_class", fold, tokens("text").alias("tokens"))
-    return dealt.groupBy("shard").applyInArrow(pack, "shard int, vocabulary array<string>, packed binary")
+    schema = "shard int, tokens array<string>, texts array<bigint>, packed binary"
+    return dealt.groupBy("shard").applyInArrow(pack, schema)
+
+
+def _cell_names(trials: int) -> list[str]:
+    return [f"cell_{place}" for place in range(trials * _CELLS)]
+
+
+def _stored_cells(start: TokenModel, trials: int) -> DataFrame:
+    cells = [F.expr(f"bigint({name}) * {_UNITS // WEIGHTS_PER_LOGIT}") for name in (*WEIGHT_COLUMNS, 0)]
+    return start.weights.select("token", *cells * trials).toDF("token", *_cell_names(trials))
+
+
+def _first_state(shards: DataFrame, examples: int, start: TokenModel | None, trials: int) -> DataFrame:
+    """Each shard's tokens with their `place` in it, their `holders`, their `idf` from 0 to 1, and their cells."""
+    listed = shards.select("shard", F.posexplode(F.arrays_zip("tokens", "texts")).alias("place", "entry"))
+    rows = listed.select("shard", "place", F.col("entry.tokens").alias("token"), "entry.texts")
+    cells, everywhere = dict.fromkeys(_cell_names(trials), F.lit(0).cast("bigint")), Window.partitionBy("token")
+    if start:
+        rows = rows.unionByName(_stored_cells(start, trials), allowMissingColumns=True)
+        cells = {name: F.zeroifnull(F.max(name).over(everywhere)) for name in cells}
+    idf = (1 + F.ln((examples + 1) / (F.sum("texts").over(everywhere) + 1))) / (1 + math.log((examples + 1) / 2))
+    described = rows.withColumns({"holders": F.count("shard").over(everywhere), "idf": idf, **cells})
+    return described.where(F.isnotnull("shard")).drop("texts")
+
+
+def _mixed(moved: DataFrame, trials: int) -> DataFrame:
+    """Give every shard the mean cells of each of its tokens. Even the commonest has only one row per shard."""
+    mean = "sum({}) OVER (PARTITION BY token) div count(*) OVER (PARTITION BY token)"
+    return moved.withColumns({name: F.expr(mean.format(name)) for name in _cell_names(trials)})
 
 
 def _epoch(
-    shards: DataFrame, weights: DataFrame, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
+    shards: DataFrame, state: DataFrame, trials: Sequence[Trial], settings: TrainingSettings, epoch: int
 ) -> DataFrame:
-    """From each token's `weights`, in _UNITS by trial and class, to their means over the shards after an epoch.
+    """The state, in _UNITS, after each shard has made a pass over its examples.
 
-    One more row, with a null token, has each trial's loss and number of examples in its first two places.
+    A shard adds a row without a place, whose token is a space and the epoch. Its cells hold each trial's loss and
+    number of examples, and later epochs pass it on.
     """
     rates = np.outer(settings.rate_shares(epoch), [trial.learning_rate for trial in trials])
-    skipped = np.array([trial.skipped_fold for trial in trials])
-    seed, batch_size, shape = settings.seed % 2**64, settings.batch_size, (len(trials), len(WEIGHT_COLUMNS))
-    cells = [f"cell_{place}" for place in range(math.prod(shape))]
-
-    def run(held: pa.Table, known: pa.Table) -> pa.Table:
-        vocabulary = held["vocabulary"][0].values
-        order = np.random.default_rng([seed, epoch, held["number"][0].as_py()])
-        shard = Shard.from_bytes(held["packed"][0].as_py()).shuffled(order)
-        local = np.zeros((len(vocabulary) + 1, *shape))
-        given = pc.list_flatten(known["weights"]).to_numpy().reshape(-1, *shape)
-        local[pc.index_in(known["token"], vocabulary).to_numpy()] = given / _UNITS
-        local[-1, :, 0] = descend(shard, local, rates, skipped, batch_size)
-        local[-1, :, 1] = (shard.folds[:, None] != skipped).sum(axis=0)
-        columns = np.rint(local * _UNITS).astype(np.int64).reshape(len(local), -1).T
-        return pa.table([pa.concat_arrays([vocabulary, pa.nulls(1, vocabulary.type)]), *columns], ["token", *cells])
-
-    held = shards.withColumnRenamed("shard", "number").groupBy("number")
-    known = shards.select("shard", F.explode("vocabulary").alias("token")).join(weights, "token").groupBy("shard")
-    moved = held.cogroup(known).applyInArrow(run, ", ".join(["token string", *(f"{cell} bigint" for cell in cells)]))
-    return moved.groupBy("token").agg(F.array(*(F.sum(cell) / F.count("*") for cell in cells)).alias("weights"))
-
-
-def _in_thousandths(weights: DataFrame, epoch: int, trials: int) -> DataFrame:
-    names = [name for trial in range(trials) for name in _weight_columns(epoch, trial)]
-    cells = (f"int(rint(weights[{place}] / {_UNITS // WEIGHTS_PER_LOGIT})) AS {n}" for place, n in enumerate(names))
-    return weights.where(F.isnotnull("token")).selectExpr("token", *cells)
+    skipped, names = np.array([trial.skipped_fold for trial in trials]), _cell_names(len(trials))
+    seed, batch_size, weight_decay = settings.seed % 2**64, settings.batch_size, settings.weight_decay
+
+    def run(held: pa.Table, rows: pa.Table) -> pa.Table:
+        number = held["number"][0].as_py()
+        shard = Shard.from_bytes(held["packed"][0].as_py()).shuffled(np.random.default_rng([seed, epoch, number]))
+        report = {"shard": number, "token": f" {epoch}", **dict.fromkeys(names, 0)}
+        rows = pa.concat_tables([rows.sort_by("place"), pa.Table.from_pylist([report], rows.schema)])
+        cells = np.column_stack([rows[name] for name in names]).reshape(len(rows), -1, _CELLS) / _UNITS
+        own = TokenState(cells[:, :, :-1], cells[:, :, -1:], rows["idf"].to_numpy(), rows["holders"].to_numpy())
+        cells[-1, :, 0] = descend(shard, own, rates, skipped, batch_size, weight_decay)
+        cells[-1, :, 1] = (shard.folds[:, None] != skipped).sum(axis=0)
+        moved = dict(zip(names, np.rint(cells * _UNITS).astype(np.int64).reshape(len(rows), -1).T))
+        return pa.table({name: moved.get(name, rows[name]) for name in rows.column_names})
+
+    held = shards.select(F.col("shard").alias("number"), "packed").groupBy("number")
+    return held.cogroup(state.groupBy("shard")).applyInArrow(run, state.schema.toNullable())
+
+
+def _fitted(kept: dict[int, DataFrame], start: TokenModel | None, trials: int) -> Fit:
+    """Store the mean weights of the kept epochs, in thousandths. Tokens that only `start` has keep their weights."""
+    sources = {**kept, 0: _stored_cells(start, trials)} if start else kept
+    stacked = (rows.withColumn("epoch", F.lit(epoch)) for epoch, rows in sources.items())
+
+    def mean(epoch: int, trial: int, cell: int) -> str:
+        return f"try_divide(sum(if(epoch = {epoch}, cell_{trial * _CELLS + cell}, 0)), count_if(epoch = {epoch}))"
+
+    def weight(epoch: int, trial: int, cell: int) -> Column:
+        value = f"coalesce({mean(epoch, trial, cell)}, {mean(0, trial, cell)})" if start else mean(epoch, trial, cell)
+        return F.expr(f"int(rint({value} / {_UNITS // WEIGHTS_PER_LOGIT}))").alias(_weight_columns(epoch, trial)[cell])
+
+    weights = starmap(weight, product(kept, range(trials), range(len(WEIGHT_COLUMNS))))
+    loss = (f"zeroifnull(try_divide({mean(max(kept), t, 0)}, {mean(max(kept), t, 1)}))" for t in range(trials))
+    table = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stacked).groupBy("token")
+    is_report = F.col("token").startswith(" ")
+    table, seen = observing(
+        table.agg(*weights, F.array(*map(F.expr, loss)).alias("losses")),
+        size=weighed_rows(F.when(~is_report, F.col("token"))),
+        reports=F.collect_list(F.when(is_report, F.struct(F.col("token").cast("int").alias("epoch"), "losses"))),
+    )
+    table = materialize(table.where(~is_report).drop("losses"), "weights")
+    return Fit(table, seen.get["size"], [list(losses) for _, losses in sorted(seen.get["reports"])])
 
 
 def train(
@@ -167,31 +226,26 @@ def train(
     trials: Sequence[Trial] = (),
     keep_epochs: bool = False,
 ) -> Fit:
-    """Fit softmax regression on the token counts of rows with a unique integer `key`, `text` and `true_class`.
+    """Fit softmax regression on the TF-IDF of rows with a unique integer `key`, `text` and `true_class`.
 
+    The inverse document frequencies are folded into the weights, so the model is applied to plain token counts.
     Training goes on from `start` if one is given. With `trials`, one model is fitted per trial and the examples
     may have a `fold`. With `keep_epochs`, the weights of every epoch are kept and not only those of the last.
     """
-    trials = trials or [Trial(settings.learning_rate)]
-    shards = materialize(_shards(examples, key, settings.seed), "shards")
-    weights = local_rows(examples.sparkSession, [], "token string, weights array<double>")
-    if start:
-        stored = (F.col(name) * (_UNITS / WEIGHTS_PER_LOGIT) for name in WEIGHT_COLUMNS * len(trials))
-        weights = start.weights.select("token", F.array(*stored).alias("weights"))
-    epochs = {}
-    for epoch in range(1, settings.epochs + 1):
-        weights = epochs[epoch] = materialize(_epoch(shards, weights, trials, settings, epoch), "weights")
-
-    stacked = reduce(DataFrame.union, (rows.withColumn("epoch", F.lit(epoch)) for epoch, rows in epochs.items()))
-    totals = F.collect_list(F.when(F.isnull("token"), F.col("weights")))[0]
-    losses = []
-    for epoch, size, cells in sorted(stacked.groupBy("epoch").agg(weighed_rows("token"), totals).collect()):
-        losses.append([loss / (count or 1) for loss, count, _ in np.reshape(cells, (len(trials), -1)).tolist()])
-        log.info("epoch %d of %d: mean training loss %s", epoch, settings.epochs, np.round(losses[-1], 4))
-
-    kept = [_in_thousandths(epochs[e], e, len(trials)) for e in epochs if keep_epochs or e == settings.epochs]
-    table = reduce(lambda left, right: left.join(right, "token"), kept)
-    if start:
-        unseen = start.weights.join(weights, "token", "left_anti")
-        table = table.union(unseen.select("token", *WEIGHT_COLUMNS * len(trials) * len(kept)))
-    return Fit(table, size + (start.size if start else 0), losses)
+    trials, kept = trials or [Trial(settings.learning_rate)], {}
+    count, fewest_shards = size_up(examples, SHARD_EXAMPLES)
+    shard_count = settings.shards or max(fewest_shards, round(math.sqrt(count / _SMALLEST_SHARD)))
+    with temporary_tables(examples.sparkSession, "training") as store:
+        shards = store(_shards(examples, key, settings.seed, shard_count))
+        state = _first_state(shards, count, start, len(trials))
+        for epoch in range(1, settings.epochs + 1):
+            moved, last = _epoch(shards, state, trials, settings, epoch), epoch == settings.epochs
+            if not last and (keep_epochs or epoch % _EPOCHS_PER_QUERY == 0):
+                moved = store(moved)
+            if last or keep_epochs:
+                kept[epoch] = moved
+            state = _mixed(moved, len(trials))
+        fit = _fitted(kept, start, len(trials))
+    for epoch, losses in enumerate(fit.losses, 1):
+        log.info("epoch %d of %d: mean training loss %s", epoch, settings.epochs, np.round(losses, 4))
+    return fit

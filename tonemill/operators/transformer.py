@@ -1,66 +1,82 @@
 """Stored transformer versions: scoring with them, and fine-tuning all their weights across the cluster.
 
-A version has a `tokenizer.json` and its tensors. If it also has a `model.onnx`, ONNX Runtime scores with that. The
-packages `tokenizers` and `onnxruntime` are needed on the executors only.
+A version has a `tokenizer.json` and its tensors. If it also has a `model.onnx`, ONNX Runtime scores with that. Tasks
+load a version from shared storage, so it only has to fit an executor, and its weights never pass through the driver.
+The packages `tokenizers` and `onnxruntime` are needed on the executors only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.labels import CLASSES
-from tonemill.operators.encoder_network import EncoderPass, Tensors, adam_pass, padded_groups
-from tonemill.operators.scoring import BatchModel
+from tonemill.operators.encoder_network import AdamW, EncoderPass, Tensors, padded_groups, train_pass
+from tonemill.operators.encoding import SEQUENCE_LENGTH
+from tonemill.operators.scoring import BATCH_SIZE, BatchModel
 from tonemill.operators.splits import draw
-from tonemill.operators.training import TrainingSettings, shard_count
-from tonemill.runtime import local_rows, ship_with_tasks
+from tonemill.operators.training import TrainingSettings, size_up
+from tonemill.runtime import Shared, observing, share, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TOKENIZER = "tokenizer.json"
 GRAPH = "model.onnx"
-WINDOW_TOKENS = 512
-MAX_VERSION_BYTES = 256 << 20
+MAX_LENGTH = 512
 SHARD_EXAMPLES = 4_000
-FINE_TUNING = TrainingSettings(epochs=5, learning_rate=0.005)
+FINE_TUNING = TrainingSettings(epochs=3, batch_size=16, learning_rate=0.005)
 
-# Weights are summed as whole hundred-millionths, so that the order of summing cannot affect them.
-_UNITS = 1e8
+# The shards' tensors are averaged in blocks of so many weights, by a tree whose every task adds up FAN_IN of them.
+BLOCK_WEIGHTS = 1 << 16
+FAN_IN = 32
 
+_STATE = ("weights", "means", "squares")
+_BLOCKS = "shard long, tensor_name string, dims array<long>, block long, examples long, loss double, state array<float>"
 
-def _window_cutter(tokenizer_file: bytes) -> Callable[[list[str]], tuple[list[list[int]], np.ndarray]]:
-    """A function from texts to the windows of ids that cover them whole, and the text of each window."""
+
+def _load_tensors(location: str, column: str = "weights") -> Tensors:
+    table = pq.read_table(location, columns=["tensor_name", "dims", column])
+    rows = zip(table["tensor_name"].to_pylist(), table["dims"].to_pylist(), table[column])
+    return {name: np.array(values.values).reshape(dims) for name, dims, values in rows}
+
+
+def _load_files(location: str) -> dict[str, bytes]:
+    return dict(zip(*pq.read_table(location, columns=["file_name", "file_bytes"]).to_pydict().values()))
+
+
+def _encoder(tokenizer_file: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """A function from texts to their ids. A text that is too long for the version keeps its first pieces."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(tokenizer_file)
     tokenizer.no_padding()
-    tokenizer.enable_truncation(WINDOW_TOKENS)
-
-    def cut(texts: list[str]) -> tuple[list[list[int]], np.ndarray]:
-        per_text = [[first, *first.overflowing] for first in map(tokenizer.encode, texts)]
-        owners = np.repeat(np.arange(len(texts)), [len(windows) for windows in per_text])
-        return [window.ids for windows in per_text for window in windows], owners
+    if not tokenizer.truncation:
+        tokenizer.enable_truncation(MAX_LENGTH)
+    return lambda texts: [tokenizer.encode(text).ids for text in texts]
 
-    return cut
 
-
-def open_scorer(files: dict[str, bytes], tensors: Tensors) -> Callable[[list[str]], np.ndarray]:
-    """A function from texts to logits, on one thread. A long text gets the mean of its windows, by their length."""
-    cut, session = _window_cutter(files[TOKENIZER]), None
+def open_scorer(files_location: str, tensors_location: str) -> Callable[[list[str]], np.ndarray]:
+    """A function from texts to logits, on one thread."""
+    files = _load_files(files_location)
+    encode = _encoder(files[TOKENIZER])
     if GRAPH in files:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(files[GRAPH], options)
+        session, tensors = onnxruntime.InferenceSession(files[GRAPH], options), None
+    else:
+        session, tensors = None, _load_tensors(tensors_location)
 
     def logits(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         if session is None:
@@ -68,84 +84,122 @@ def open_scorer(files: dict[str, bytes], tensors: Tensors) -> Callable[[list[str
         return session.run(["logits"], {"input_ids": ids, "attention_mask": mask.astype(np.int64)})[0]
 
     def score(texts: list[str]) -> np.ndarray:
-        windows, owners = cut(texts)
-        sums = np.zeros((len(texts), len(CLASSES)))
-        for places, ids, mask in padded_groups(windows):
-            np.add.at(sums, owners[places], logits(ids, mask) * mask.sum(axis=1, keepdims=True))
-        return sums / np.bincount(owners, [len(ids) for ids in windows])[:, None]
+        found = np.zeros((len(texts), len(CLASSES)))
+        for places, ids, mask in padded_groups(encode(texts)):
+            found[places] = logits(ids, mask)
+        return found
 
     return score
 
 
 @dataclass(frozen=True, eq=False)
 class Transformer:
-    """One version, whose size has been checked, so that it can be sent to every task."""
+    """One version: its (`file_name`, `file_bytes`) and its (`tensor_name`, `dims`, `weights`)."""
 
-    files: dict[str, bytes]
-    tensors: Tensors
+    files: Shared
+    tensors: Shared
+    batch_size: int = BATCH_SIZE
 
     def with_logits(self, rows: DataFrame, text: str) -> DataFrame:
-        tensors = {} if GRAPH in self.files else self.tensors
-        return BatchModel(partial(open_scorer, self.files, tensors)).with_logits(rows, text)
-
-    def file_rows(self, spark: SparkSession) -> DataFrame:
-        rows = [{"file_name": name, "file_bytes": content} for name, content in self.files.items()]
-        return local_rows(spark, rows, "file_name string, file_bytes binary")
-
-    def tensor_rows(self, spark: SparkSession) -> DataFrame:
-        rows = [{"tensor_name": name, "dims": t.shape, "weights": t.ravel()} for name, t in self.tensors.items()]
-        return local_rows(spark, rows, "tensor_name string, dims array<int>, weights array<float>")
+        load = partial(open_scorer, self.files.location, self.tensors.location)
+        return BatchModel(load, self.batch_size).with_logits(rows, text)
 
 
 def load_transformer(files: DataFrame, tensors: DataFrame) -> Transformer | None:
     """The version in the rows of its files and tensors; None unless it has a tokenizer and a network."""
-    sizes = files.select(F.length("file_bytes").alias("size")).union(tensors.select(4.0 * F.size("weights")))
-    if (sizes.agg(F.sum("size")).first()[0] or 0) > MAX_VERSION_BYTES:
-        raise DataError(f"a transformer may have {MAX_VERSION_BYTES} bytes at most")
-    contents = {name: bytes(content) for name, content in files.select("file_name", "file_bytes").collect()}
-    listed = tensors.select("tensor_name", "dims", "weights").collect()
-    arrays = {name: np.array(weights, np.float32).reshape(dims) for name, dims, weights in sorted(listed)}
-    return Transformer(contents, arrays) if TOKENIZER in contents and (arrays or GRAPH in contents) else None
+    files, listed = observing(files.select("file_name", "file_bytes"), names=F.collect_set("file_name"))
+    tensors, counted = observing(tensors.select("tensor_name", "dims", "weights"), tensors=F.count("*"))
+    model = Transformer(share(files, "model-files"), share(tensors, "model-tensors"))
+    names = listed.get["names"]
+    return model if TOKENIZER in names and (GRAPH in names or counted.get["tensors"]) else None
 
 
-def _epoch(sharded: DataFrame, model: Transformer, settings: TrainingSettings, epoch: int) -> tuple[Tensors, float]:
-    """The shards' mean tensors after each has made a pass over its examples, and the mean loss on the way."""
-    tokenizer, start = model.files[TOKENIZER], model.tensors
-    rates, seed, size = settings.learning_rate * settings.rate_shares(epoch), settings.seed % 2**64, settings.batch_size
+def tokenizer_file(files: DataFrame) -> bytes:
+    """The tokenizer among a version's files. Fails if there is none."""
+    found = files.where(F.col("file_name") == TOKENIZER).select("file_bytes").first()
+    if found is None:
+        raise DataError(f"the version has no {TOKENIZER}")
+    return bytes(found.file_bytes)
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows, tensors = rows.sort_by("key"), {name: tensor.copy() for name, tensor in start.items()}
-        windows, owners = _window_cutter(tokenizer)(rows["text"].to_pylist())
-        order = np.random.default_rng([seed, epoch, rows["shard"][0].as_py()]).permutation(len(windows))
-        classes = rows["true_class"].to_numpy()[owners[order]]
-        loss = adam_pass(tensors, [windows[place] for place in order], classes, rates, size) / len(windows)
-        values = np.concatenate([*(tensor.ravel() for tensor in tensors.values()), [loss]])
-        return pa.table({"place": np.arange(len(values)), "value": np.rint(values * _UNITS).astype(np.int64)})
 
-    moved = sharded.groupBy("shard").applyInArrow(run, "place bigint, value bigint")
-    means = moved.groupBy("place").agg((F.sum("value") / F.count("*") / _UNITS).alias("mean")).toArrow()
-    ends = np.cumsum([tensor.size for tensor in start.values()])
-    *parts, (loss,) = np.split(means.sort_by("place")["mean"].to_numpy(), ends)
-    return {name: part.astype(np.float32).reshape(start[name].shape) for name, part in zip(start, parts)}, float(loss)
+def _cutting_at(files: DataFrame, length: int) -> DataFrame:
+    """The row of the tokenizer alone, set to give at most `length` ids, so that serving cuts texts as training did."""
+    settings = json.loads(tokenizer_file(files))
+    settings["truncation"] = {"direction": "Right", "max_length": length, "strategy": "LongestFirst", "stride": 0}
+    return files.where(F.col("file_name") == TOKENIZER).withColumn("file_bytes", F.lit(json.dumps(settings).encode()))
 
 
-def fine_tune(
-    examples: DataFrame, key: str, start: Transformer, settings: TrainingSettings = FINE_TUNING
-) -> tuple[Transformer, list[float]]:
-    """Train every weight on rows with a unique `key`, `text` and `true_class`; returns each epoch's loss as well.
+def _local_passes(sharded: DataFrame, model: Transformer, settings: TrainingSettings, epoch: int) -> DataFrame:
+    """The _BLOCKS of the weights and optimiser state that each shard reaches in a pass over its examples."""
+    files, tensors = model.files.location, model.tensors.location
+    rates, seed = settings.learning_rate * settings.rate_shares(epoch), settings.seed % 2**64
+    size, decay = settings.batch_size, settings.weight_decay
 
-    Examples are hashed into shards of bounded size. In each epoch the shards run Adam from the same weights, and Spark
-    averages what they reach. Every window of a long text is an example.
+    def run(rows: pa.Table) -> pa.Table:
+        shard = rows["shard"][0].as_py()
+        rows = rows.sort_by("key").take(np.random.default_rng([seed, epoch, shard]).permutation(len(rows)))
+        state = [_load_tensors(tensors, column) for column in _STATE]
+        optimiser = AdamW(*state, steps=(epoch - 1) * math.ceil(len(rows) / size), weight_decay=decay)
+        sequences = _encoder(_load_files(files)[TOKENIZER])(rows["text"].to_pylist())
+        loss = train_pass(optimiser, sequences, rows["true_class"].to_numpy(), rates, size) / len(rows)
+        blocks = []
+        for name, tensor in optimiser.tensors.items():
+            flat = np.stack([part[name].ravel() for part in state], dtype=np.float32)
+            own = {"shard": shard, "tensor_name": name, "dims": tensor.shape, "examples": len(rows), "loss": loss}
+            for at in range(0, tensor.size, BLOCK_WEIGHTS):
+                blocks.append({**own, "block": at, "state": flat[:, at : at + BLOCK_WEIGHTS].ravel()})
+        return pa.Table.from_pylist(blocks)
+
+    return sharded.groupBy("shard").applyInArrow(run, _BLOCKS)
+
+
+def _mean_block(blocks: pa.Table) -> pa.Table:
+    """The mean of some shards' versions of a block, weighted by their examples and summed in a fixed order."""
+    blocks = blocks.sort_by("shard")
+    examples, states = blocks["examples"].to_numpy(), np.stack(blocks["state"].to_numpy())
+    (first,) = blocks.select(["shard", "tensor_name", "dims", "block"]).slice(0, 1).to_pylist()
+    means = {"loss": np.average(blocks["loss"], 0, examples), "state": np.float32(np.average(states, 0, examples))}
+    return pa.Table.from_pylist([{**first, **means, "shard": first["shard"] // FAN_IN, "examples": examples.sum()}])
+
+
+def _averaged(blocks: DataFrame, shards: int) -> DataFrame:
+    """One row per tensor with the shards' mean _STATE and `loss`."""
+    while shards > 1:
+        branches = blocks.withColumn("branch", F.floor(F.col("shard") / FAN_IN))
+        blocks = branches.groupBy("tensor_name", "block", "branch").applyInArrow(_mean_block, _BLOCKS)
+        shards = math.ceil(shards / FAN_IN)
+    length = (F.size("state") / len(_STATE)).cast("int")
+    parts = (F.slice("state", place * length + 1, length).alias(name) for place, name in enumerate(_STATE))
+    in_order = F.sort_array(F.collect_list(F.struct("block", *parts)))
+    joined = (F.flatten(in_order[name]).alias(name) for name in _STATE)
+    return blocks.groupBy("tensor_name", "dims").agg(*joined, F.max("loss").alias("loss"))
+
+
+def fine_tune(
+    examples: DataFrame,
+    key: str,
+    start: Transformer,
+    settings: TrainingSettings = FINE_TUNING,
+    length: int = SEQUENCE_LENGTH,
+) -> Iterator[tuple[Transformer, float]]:
+    """Train every weight on rows with a unique `key`, `text` and `true_class`; yields each epoch's model and mean loss.
+
+    Examples are hashed into shards of bounded size. In each epoch the shards run AdamW from the same weights and
+    moments, and Spark averages both, so one optimiser and one learning-rate schedule span the whole run.
     """
-    if not start.tensors:
+    if not 2 <= length <= MAX_LENGTH:
+        raise ValueError(f"a sequence has 2 to {MAX_LENGTH} ids")
+    if start.tensors.rows.isEmpty():
         raise DataError("the version has no tensors to train from")
-    count = shard_count(examples, SHARD_EXAMPLES)
+    _, fewest_shards = size_up(examples, SHARD_EXAMPLES)
+    count = settings.shards or fewest_shards
     shard = F.pmod(draw(key, settings.seed, F.lit("shard")), F.lit(count)).cast("int").alias("shard")
     # A shard is few bytes but seconds of work, so each gets a task rather than being merged with others by size.
     sharded = examples.select(shard, F.col(key).alias("key"), "true_class", "text").repartitionById(count, "shard")
-    model, losses = start, []
+    at_rest = dict.fromkeys(_STATE[1:], F.array_repeat(F.lit(0).cast("float"), F.size("weights")))
+    files = share(_cutting_at(start.files.rows, length), "model-files")
+    model = Transformer(files, share(start.tensors.rows.withColumns(at_rest), "model-tensors"))
     for epoch in range(1, settings.epochs + 1):
-        tensors, loss = _epoch(sharded, model, settings, epoch)
-        model = Transformer({TOKENIZER: start.files[TOKENIZER]}, tensors)
-        losses.append(loss)
-    return model, losses
+        state, seen = observing(_averaged(_local_passes(sharded, model, settings, epoch), count), loss=F.max("loss"))
+        model = Transformer(files, share(state.drop("loss"), "model-tensors"))
+        yield model, seen.get["loss"]

@@ -17,8 +17,8 @@ from tonemill.errors import CommitConflict
 from tonemill.functions.times import as_utc
 from tonemill.operators.registry import Roles, latest_in_stage, roles_by_model
 from tonemill.operators.rows import all_equal
-from tonemill.operators.scoring import Model, ModelStore, TokenModel
-from tonemill.operators.transformer import Transformer, load_transformer
+from tonemill.operators.scoring import Model, ModelStore, TokenModel, load_version
+from tonemill.operators.transformer import Transformer, load_transformer, tokenizer_file
 from tonemill.runtime import local_rows
 from tonemill.sources.schemas import MODEL_WEIGHTS, REGISTRY_EVENTS, TRANSFORMER_FILES, TRANSFORMER_TENSORS
 from tonemill.sources.table import Table
@@ -71,13 +71,16 @@ class Registry:
         """A version as a token model or a transformer; None if nothing is stored for it."""
         if version is None:
             return None
-        if model := (store or self.store()).load(model_name, version):
+        model = store.load(model_name, version) if store else load_version(self.weights.read(), (model_name, version))
+        if model or not self.files.exists():
             return model
-        if not self.files.exists():
-            return None
         own = all_equal({"model_name": model_name, "model_version": version})
         return load_transformer(self.files.read().where(own), self.tensors.read().where(own))
 
+    def tokenizer(self, model_name: str, version: str) -> bytes:
+        """A version's tokenizer file. Fails if it has none."""
+        return tokenizer_file(self.files.read().where(all_equal({"model_name": model_name, "model_version": version})))
+
     def champion(self, model_name: str) -> Model | None:
         """The model's champion at this moment; None if it has none or that cannot be loaded."""
         return self.load(model_name, self.roles(model_name).champion)
@@ -101,9 +104,9 @@ class Registry:
         concerned = (run for run in runs if (run.model_name, run.model_version) == (model_name, version))
         return {name: value for run in concerned for name, value in run.tags.items()}
 
-    def artifact(self, record: RunRecord, name: str) -> DataFrame:
-        """A table that the run saved."""
-        return self.spark.read.parquet(f"{self.root}/{record.artifacts[name]}")
+    def artifact(self, record: RunRecord, name: str, schema: str | None = None) -> DataFrame:
+        """A table that the run saved, or those of its columns that the `schema` declares."""
+        return self.spark.read.load(f"{self.root}/{record.artifacts[name]}", "parquet", schema)
 
 
 class Run:
@@ -138,11 +141,11 @@ class Run:
         names = {"model_name": F.lit(self.record.model_name), "model_version": F.lit(version)}
 
         def save(table: Table, rows: DataFrame) -> None:
-            table.upsert(rows.withColumns(names).hint("rebalance"), on=list(names))
+            table.upsert(rows.withColumns(names), on=list(names))
 
         if isinstance(model, Transformer):
-            save(registry.tensors, model.tensor_rows(registry.spark))
-            save(registry.files, model.file_rows(registry.spark))
+            save(registry.tensors, model.tensors.rows)
+            save(registry.files, model.files.rows)
         elif model:
             save(registry.weights, model.weights)
         self.record.model_version = version

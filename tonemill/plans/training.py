@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.functions.times import time_literal
 from tonemill.operators.datasets import SETS, set_sizes, usable_examples
+from tonemill.operators.encoding import SEQUENCE_LENGTH
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
 from tonemill.operators.labeling import latest_labels
 from tonemill.operators.metrics import batch_mean_loss, overall_metrics, with_outcome
@@ -70,17 +71,22 @@ def train_transformer(
     now: datetime,
     base_version: str,
     settings: TrainingSettings = FINE_TUNING,
+    length: int = SEQUENCE_LENGTH,
 ) -> RunRecord:
-    """Fine-tune a registered version of a transformer on the train set, measure the result, and register it."""
-    run = Run(registry, "transformer", model_name, now, {**asdict(settings), "base_version": base_version})
+    """Fine-tune a registered transformer on texts cut to `length` ids, test it after each epoch, and register it."""
+    parameters = {**asdict(settings), "base_version": base_version, "length": length}
+    run = Run(registry, "transformer", model_name, now, parameters)
     if run.finished:
         return run.record
     train_set, test_set = _train_and_test(run, labeled)
-    start = registry.load(model_name, base_version)
+    start, losses, curve = registry.load(model_name, base_version), [], []
     if not isinstance(start, Transformer):
         raise DataError(f"version {base_version} of {model_name} is no stored transformer")
-    model, losses = fine_tune(train_set, "example_id", start, settings)
-    run.record.metrics = measure(test_set, {"new": model}, settings.batch_size)["new"] | _loss_metrics(losses)
+    for model, loss in fine_tune(train_set, "example_id", start, settings, length):
+        losses.append(loss)
+        curve.append(evaluate(test_set, "example_id", model, settings.batch_size))
+        log.info("epoch %d: mean training loss %.4f, test metrics %s", len(curve), loss, curve[-1])
+    run.record.metrics = {**curve[-1], **_loss_metrics(losses), "curve": curve}
     _register_next(run, model)
     return run.finish("registered")
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.operators.datasets import usable_examples
 from tonemill.operators.gates import MIN_ACCURACY
-from tonemill.operators.metrics import EVALUATION_BATCH, overall_metrics, with_outcome
+from tonemill.operators.metrics import EVALUATION_BATCH, confusion_cells, metrics_of, overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION, Roles, latest_in_stage
 from tonemill.operators.scoring import Model, TokenModel, logits_by_each
 from tonemill.plans.registry import Registry, Run, RunRecord
-from tonemill.runtime import collect_metadata
+from tonemill.runtime import collect_metadata, local_rows, observing
 from tonemill.sources.csv_files import pair_columns
 
 CSV_MIN_ACCURACY = 0.7
@@ -49,22 +50,30 @@ def _outcomes(examples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return with_outcome(reduce(DataFrame.unionByName, scored))
 
 
-def _summaries(outcomes: DataFrame, places: DataFrame, batch_size: int) -> dict[str, dict]:
-    """The metrics, confusion matrix and loss of each `model`, whose outcomes are those of all the `places`.
+def _exact_loss() -> Column:
+    return F.col("loss").try_cast("decimal(28, 15)").alias("loss")
+
 
-    The loss is the mean of the mean cross-entropies of consecutive batches. All but the last batch are full, so it
-    follows from the sum of all losses and the last few, and the examples need not be numbered.
+def _batch_mean(samples: int, total: Decimal | None, ending: list[Decimal | None], batch_size: int) -> float:
+    """The mean of the mean losses of consecutive batches.
+
+    All but the last batch are full, so it follows from the sum of all losses and the last few, and the examples need
+    not be numbered.
     """
+    full_batches, rest = divmod(samples - 1, batch_size)
+    last = sum(filter(None, ending[-rest - 1 :]))
+    return (float((total or 0) - last) / batch_size + float(last) / (rest + 1)) / (full_batches + 1)
+
+
+def _summaries(outcomes: DataFrame, places: DataFrame, batch_size: int) -> dict[str, dict]:
+    """The metrics, confusion matrix and loss of each `model`, whose outcomes are those of all the `places`."""
     last_places = [place for (place,) in places.orderBy(F.desc("place")).take(batch_size)]
-    loss = F.col("loss").try_cast("decimal(28, 15)")
-    ending = F.when(F.col("place") >= min(last_places, default=0), F.struct("place", loss.alias("loss")))
-    sums = {"total": lambda *_: F.sum(loss), "ending": lambda *_: F.sort_array(F.collect_list(ending))["loss"]}
+    ending = F.collect_list(F.when(F.col("place") >= min(last_places, default=0), F.struct("place", _exact_loss())))
+    sums = {"total": lambda *_: F.sum(_exact_loss()), "ending": lambda *_: F.sort_array(ending)["loss"]}
     summaries = {}
     for row in overall_metrics(outcomes, ["model"], sums).collect():
         metrics = row.asDict()
-        full_batches, rest = divmod(row.samples - 1, batch_size)
-        total, last = metrics.pop("total") or 0, sum(filter(None, metrics.pop("ending")[-rest - 1 :]))
-        metrics["loss"] = (float(total - last) / batch_size + float(last) / (rest + 1)) / (full_batches + 1)
+        metrics["loss"] = _batch_mean(row.samples, metrics.pop("total"), metrics.pop("ending"), batch_size)
         summaries[metrics.pop("model")] = metrics
     return summaries
 
@@ -89,12 +98,18 @@ def measure(
 
 
 def measure_and_keep(run: Run, name: str, examples: DataFrame, model: Model | None, batch_size: int) -> dict:
-    """Save each example's class and loss with the run as `name`, and derive from them what `measure` finds."""
+    """Save each example's class and loss with the run as `name`, gathering on the way what `measure` finds."""
     if model is None:
         return {}
     outcomes = with_outcome(model.with_logits(examples.select("example_id", "true_class", "text"), "text"))
-    kept = run.save_table(name, outcomes).withColumnRenamed("example_id", "place")
-    return _summaries(kept.withColumn("model", F.lit(name)), kept.select("place"), batch_size).get(name, {})
+    outcomes, seen = observing(outcomes, total=F.sum(_exact_loss()), **confusion_cells())
+    ending = run.save_table(name, outcomes).orderBy(F.desc("example_id")).select(_exact_loss()).take(batch_size)
+    if not ending:
+        return {}
+    counted = local_rows(examples.sparkSession, [seen.get], ", ".join(f"{cell} bigint" for cell in confusion_cells()))
+    metrics = metrics_of(counted).first().asDict()
+    loss = _batch_mean(metrics["samples"], seen.get["total"], [loss for (loss,) in reversed(ending)], batch_size)
+    return metrics | {"loss": loss}
 
 
 def evaluate(examples: DataFrame, order: str, model: Model, batch_size: int = EVALUATION_BATCH) -> dict:

@@ -18,6 +18,8 @@ from tonemill.queries.inputs import EXPORT_TIME, SERVED_MODEL, Export
 
 FIRST_MODEL = "tone_first"
 
+_KEPT_CLASSES = "example_id bigint, true_class int, predicted_class int"
+
 
 def _test_set(labeled: DataFrame) -> DataFrame:
     return usable_examples(labeled, "test").select("example_id", "true_class", "text")
@@ -36,7 +38,7 @@ def _kept_classes(registry: Registry, record: RunRecord) -> DataFrame:
     """`champion_class` and `challenger_class` of each test example, null for a model that the run did not test."""
     keys, roles = ["example_id", "true_class"], (CHAMPION, CHALLENGER)
     tested = [
-        registry.artifact(record, role).select(*keys, F.col("predicted_class").alias(f"{role}_class"))
+        registry.artifact(record, role, _KEPT_CLASSES).withColumnRenamed("predicted_class", f"{role}_class")
         for role in roles
         if role in record.artifacts
     ]
