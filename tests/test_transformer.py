@@ -1,35 +1,87 @@
-"""Scoring with the exported transformer, and fine-tuning it."""
+"""Encoding texts for the exported transformer, scoring with it, and fine-tuning it."""
+
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tests.support import accuracy, assert_matches_sql, rows, run_sql
+from tests.odd_tables import TOKENIZER, WORD_PIECES
+from tests.support import NOW, accuracy, assert_matches_sql, frame, rows, run_sql
+from tonemill.errors import DataError
 from tonemill.operators import transformer
-from tonemill.operators.encoder_network import EncoderPass, padded_groups
-from tonemill.operators.transformer import TOKENIZER, open_scorer
+from tonemill.operators.encoder_network import AdamW, EncoderPass, padded_groups, train_pass
+from tonemill.operators.subwords import encode_subwords, read_word_pieces
+from tonemill.plans.training import train_transformer
 from tonemill.queries import sql_parts as sql
 from tonemill.queries import transformers as queries
 from tonemill.queries.inputs import Export
 
 pytest.importorskip("onnxruntime")
-pytest.importorskip("tokenizers")
+tokenizers = pytest.importorskip("tokenizers")
+
+
+@pytest.fixture(scope="module")
+def registry(spark, data_dir):
+    return Export(spark, data_dir).transformer_registry("events", "files", "tensors")
 
 
 @pytest.fixture(scope="module")
-def champion(spark, data_dir):
-    return Export(spark, data_dir).transformer_registry().champion(queries.TRANSFORMER)
+def champion(registry):
+    return registry.champion(queries.TRANSFORMER)
+
+
+@pytest.fixture(scope="module")
+def tokenizer(champion):
+    return tokenizers.Tokenizer.from_buffer(transformer.tokenizer_file(champion.files.rows))
+
+
+def tensors_of(model, column="weights"):
+    listed = model.tensors.rows.select("tensor_name", "dims", column).collect()
+    return {name: np.reshape(values, dims) for name, dims, values in sorted(listed)}
+
+
+def test_words_are_cut_into_the_longest_pieces_or_unknown_as_a_whole(spark):
+    expected = {
+        "GOOD goo, bad!": "good go ##o b ##ad",
+        "derbyfinal derby": "[UNK] der ##by",
+        "a" * 101 + " naïve 日本語": "[UNK] na ##ïve 日 ##本語",
+        "a" * 100 + " zzz": "a" + " ##a" * 99 + " [UNK]",
+        "": "",
+        None: "",
+    }
+    texts = frame(spark, "n int, text string", enumerate(expected))
+    found = rows(encode_subwords(texts, "text", read_word_pieces(TOKENIZER), length=8))
+    for (_, ids, mask, count, unknown), pieces in zip(found, map(str.split, expected.values()), strict=True):
+        assert [WORD_PIECES.split()[n] for n in ids] == ["[CLS]", *pieces[:6], "[SEP]", *["[PAD]"] * 6][:8]
+        assert (mask, count, unknown) == ([int(n > 0) for n in ids], len(pieces), pieces.count("[UNK]"))
 
 
-def test_the_tensors_give_the_logits_of_the_exported_graph_for_whole_texts(champion):
-    texts = ["", "!!!", "so good", "a bad day " * 400, "a bad day " * 400 + "so good " * 900]
-    exported = open_scorer(champion.files, {})(texts)
-    own = open_scorer({TOKENIZER: champion.files[TOKENIZER]}, champion.tensors)(texts)
-    assert own == pytest.approx(exported, abs=1e-3)
-    assert exported[3] != pytest.approx(exported[4], abs=1e-2)
+def test_subword_ids_are_those_of_the_model_s_own_tokenizer(spark, data_dir, tokenizer):
+    texts = dict(run_sql(data_dir, "SELECT example_id, text FROM labeled_posts WHERE text IS NOT NULL")[1])
+    found = dict(rows(queries.encode_subwords(spark, data_dir, length=512), "example_id", "input_ids"))
+    assert found == {key: (tokenizer.encode(text).ids + [0] * 512)[:512] for key, text in texts.items()}
+
+
+def test_a_missing_or_foreign_tokenizer_is_an_error(spark, odd_dir):
+    with pytest.raises(DataError, match="no tokenizer.json"):
+        queries.encode_subwords(spark, odd_dir, version="2")
+    with pytest.raises(DataError, match="no WordPiece"):
+        read_word_pieces(b'{"model": {"type": "Unigram", "vocab": []}}')
+
+
+def test_the_tensors_give_the_logits_of_the_exported_graph_in_any_batches(spark, champion):
+    long = "a bad day " * 400
+    texts = frame(spark, "n int, text string", enumerate(["", "!!!", "so good", long, long + "so good " * 900]))
+    without_graph = champion.files.rows.where(f"file_name <> '{transformer.GRAPH}'")
+    own = replace(transformer.load_transformer(without_graph, champion.tensors.rows), batch_size=1)
+    exported, computed = ([row[1] for row in rows(m.with_logits(texts.coalesce(1), "text"))] for m in (champion, own))
+    assert np.array(computed) == pytest.approx(np.array(exported), abs=1e-4)
+    assert exported[3] == pytest.approx(exported[4]) and exported[0] != pytest.approx(exported[2], abs=1e-2)
+    assert transformer.load_transformer(without_graph, champion.tensors.rows.limit(0)) is None
 
 
 def test_gradients_agree_with_finite_differences(champion):
-    random, tensors = np.random.default_rng(0), {name: t.astype(float) for name, t in champion.tensors.items()}
+    random, tensors = np.random.default_rng(0), tensors_of(champion)
     ((_, ids, mask),) = padded_groups([[2, 40, 41, 40, 3], [2, 3], [2, 900, 3]])
     direction = random.normal(size=(3, 3))
     gradients = EncoderPass(tensors, ids, mask).gradients(direction)
@@ -39,18 +91,54 @@ def test_gradients_agree_with_finite_differences(champion):
         assert ((up - down) * direction).sum() / 2 == pytest.approx((gradients[name] * change).sum(), rel=1e-3)
 
 
-def test_fine_tuning_over_several_shards_learns_the_classes(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(transformer, "SHARD_EXAMPLES", 800)
+def test_weights_decay_without_any_gradient():
+    optimiser = AdamW({"w": np.ones(2)}, {"w": np.zeros(2)}, {"w": np.zeros(2)}, steps=0, weight_decay=0.01)
+    optimiser.step({"w": np.array([0.0, 3.0])}, rate=0.5)
+    assert optimiser.tensors["w"] == pytest.approx([0.995, 0.495])
+
+
+def test_shards_with_equal_examples_follow_one_optimiser_through_all_epochs(spark, champion, tokenizer, monkeypatch):
+    monkeypatch.setattr(transformer, "FAN_IN", 2)
+    monkeypatch.setattr(transformer, "BLOCK_WEIGHTS", 10_000)
+    settings, text = replace(transformer.FINE_TUNING, shards=3, learning_rate=1e-4), "so good a day"
+    examples = frame(spark, "id int, text string, true_class int", [(n, text, 1) for n in range(12)])
+    *_, (model, loss) = transformer.fine_tune(examples, "id", champion, settings)
+
+    tensors = tensors_of(champion)
+    optimiser = AdamW(tensors, dict.fromkeys(tensors, 0.0), dict.fromkeys(tensors, 0.0), 0, settings.weight_decay)
+    for rate in (3, 2, 1):
+        expected = train_pass(optimiser, [tokenizer.encode(text).ids], np.array([1]), np.full(2, 1e-4 * rate / 3), 1)
+    assert loss == pytest.approx(expected, rel=1e-3)
+    for column, state in (("weights", optimiser.tensors), ("means", optimiser.means)):
+        assert tensors_of(model, column)["pieces"] == pytest.approx(state["pieces"], rel=1e-3, abs=1e-5)
+
+
+def test_fine_tuning_over_several_shards_is_tested_after_each_epoch(spark, data_dir, registry):
+    settings = replace(transformer.FINE_TUNING, shards=2)
+    record = train_transformer(registry, Export(spark, data_dir).labeled(), queries.TRANSFORMER, NOW, "1", settings)
+    first, second, third = record.metrics["epoch_losses"]
+    assert first > second > third and len(record.metrics["curve"]) == 3
+    assert record.metrics["accuracy"] >= 0.8
+
+
+def test_the_fine_tuned_version_loads_again_and_has_learned_the_classes(spark, data_dir):
     result = queries.transformer_finetune(spark, data_dir)
     expected = f"SELECT example_id, true_class, '4' AS model_version FROM {sql.examples('test')}"
     assert_matches_sql(result.select("example_id", "true_class", "model_version"), data_dir, expected)
-    assert accuracy(rows(result, "true_class", "predicted_class")) >= 0.7
+    assert accuracy(rows(result, "true_class", "predicted_class")) >= 0.8
 
 
-def test_the_champion_scores_every_staging_post(spark, data_dir):
+def test_the_champion_scores_every_staging_post_into_product(spark, data_dir, champion, tokenizer):
     product = queries.transformer_batch_scoring(spark, data_dir)
-    expected = "SELECT tweet_id AS staging_tweet_id, topic, created_at FROM staging_posts"
-    assert_matches_sql(product.select("staging_tweet_id", "topic", "created_at"), data_dir, expected)
-    classes = dict(rows(product, "staging_tweet_id", "predicted_sentiment"))
-    labels = run_sql(data_dir, f"SELECT tweet_id, class_index FROM {sql.LATEST_LABELS}")[1]
-    assert accuracy([(label, classes[key]) for key, label in labels if key in classes]) >= 0.7
+    expected = f"""
+        SELECT coalesce(staging_tweet_id, tweet_id) AS staging_tweet_id, coalesce(p.topic, s.topic) AS topic,
+               if(tweet_id IS NULL, p.updated_at, {sql.NOW}) AS updated_at,
+               coalesce(p.created_at, s.created_at) AS created_at,
+               if(tweet_id IS NULL, p.processed_at, {sql.NOW}) AS processed_at
+        FROM product_posts p FULL JOIN staging_posts s ON staging_tweet_id = tweet_id"""
+    assert_matches_sql(product.drop("predicted_sentiment"), data_dir, expected)
+    classes, tensors = dict(rows(product, "staging_tweet_id", "predicted_sentiment")), tensors_of(champion)
+    keys, texts = zip(*run_sql(data_dir, "SELECT tweet_id, content FROM staging_posts")[1])
+    for places, ids, mask in padded_groups([tokenizer.encode(text).ids for text in texts]):
+        for place, logits in zip(places, EncoderPass(tensors, ids, mask).logits):
+            assert logits[classes[keys[place]]] > logits.max() - 1e-4

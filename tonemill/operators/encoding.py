@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
@@ -39,14 +39,25 @@ def build_vocabulary(rows: DataFrame, text: str, size: int = VOCABULARY_SIZE) ->
     return counts.orderBy(*order).limit(size).withColumn("token_id", token_id)
 
 
+def padded_sequence(ids: Column, length: int, start: int = START, end: int = END, pad: int = PAD) -> dict[str, Column]:
+    """`input_ids` of exactly `length`, which hold the first ids between the markers, and their `attention_mask`."""
+    if length < 2:
+        raise ValueError("a sequence needs room for its start and end markers")
+    spare = F.greatest(length - 2 - F.size(ids), F.lit(0))
+    marked = F.concat(F.lit([start]), F.slice(ids, 1, length - 2), F.lit([end]))
+    return {
+        "input_ids": F.concat(marked, F.array_repeat(F.lit(pad), spare)),
+        "attention_mask": F.concat(F.array_repeat(F.lit(1), length - spare), F.array_repeat(F.lit(0), spare)),
+    }
+
+
 def encode_texts(rows: DataFrame, text: str, vocabulary: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Replace the text by `input_ids` (START, the first tokens, END, then PAD) and their `attention_mask`.
 
     Ids are looked up in an Arrow hash table. Spark's own maps are searched entry by entry, and a join would have to
     shuffle every token back into its row; this way the rows stay where they are.
     """
-    if length < 2:
-        raise ValueError("a sequence needs room for its start and end markers")
+    sequence = padded_sequence(F.col("_ids"), length)
     entries = vocabulary.select("token", "token_id").limit(MAX_VOCABULARY_SIZE + 1).toArrow()
     if len(entries) > MAX_VOCABULARY_SIZE:
         raise DataError(f"a vocabulary holds at most {MAX_VOCABULARY_SIZE} tokens")
@@ -58,12 +69,5 @@ def encode_texts(rows: DataFrame, text: str, vocabulary: DataFrame, length: int
         found = ids.take(pc.index_in(lists.values, known)).fill_null(UNKNOWN)
         return pa.ListArray.from_arrays(lists.offsets, found)
 
-    spare = length - 2 - F.size("_ids")
-    padding = F.array_repeat(F.lit(PAD), spare)
-    return (
-        spread_if_small(rows)
-        .withColumn("_ids", token_ids(F.slice(tokens(text), 1, length - 2)))
-        .withColumn("input_ids", F.concat(F.lit([START]), "_ids", F.lit([END]), padding))
-        .withColumn("attention_mask", F.concat(F.array_repeat(F.lit(1), length - spare), padding))
-        .drop("_ids", text)
-    )
+    looked_up = spread_if_small(rows).withColumn("_ids", token_ids(F.slice(tokens(text), 1, length - 2)))
+    return looked_up.withColumns(sequence).drop("_ids", text)

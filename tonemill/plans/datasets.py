@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
@@ -16,8 +16,10 @@ from tonemill.operators.datasets import SETS, set_sizes
 from tonemill.operators.encoding import SEQUENCE_LENGTH, VOCABULARY_SIZE, build_vocabulary, encode_texts
 from tonemill.operators.labeling import WINDOW_DAYS, latest_labels, pending_posts
 from tonemill.operators.splits import SEED, TEST_SHARE, split_random, split_stratified, split_summary
+from tonemill.operators.subwords import encode_subwords, read_word_pieces, subword_coverage
 from tonemill.parallelism import spread_if_small
-from tonemill.runtime import materialize
+from tonemill.plans.registry import Registry
+from tonemill.runtime import collect_metadata, materialize, observing
 from tonemill.sources.csv_files import CsvExport
 from tonemill.sources.dataset_files import EXAMPLE_SCHEMA, PublishedSets
 from tonemill.sources.schemas import TableSpec, fields, require_columns
@@ -27,6 +29,18 @@ log = logging.getLogger(__name__)
 
 VOCABULARY = TableSpec(fields(token="string", token_id="int", occurrences="bigint"), key=("token",))
 
+SUBWORD_EXAMPLES = TableSpec(
+    fields(
+        example_id="bigint",
+        dataset="string",
+        input_ids="array<int>",
+        attention_mask="array<int>",
+        pieces="bigint",
+        unknown_pieces="bigint",
+    ),
+    key=("example_id",),
+)
+
 ENCODED_EXAMPLES = TableSpec(
     fields(tweet_id="bigint", dataset="string", class_index="int", input_ids="array<int>", attention_mask="array<int>"),
     key=("tweet_id",),
@@ -48,10 +62,10 @@ def _labeled_pending(
     """The pending posts that have a valid label, their number, and the number of those that have none."""
     posts = pending_posts(staging, now, window_days).join(latest_labels(answers), "tweet_id", "left")
     text = F.when(F.isnotnull("class_index"), F.col("content"))
-    stored = materialize(
-        posts.select("tweet_id", text.alias("text"), class_name(F.col("class_index")).alias("sentiment")), "examples"
-    )
-    total, labeled = stored.agg(F.count("*"), F.count("sentiment")).first()
+    examples = posts.select("tweet_id", text.alias("text"), class_name(F.col("class_index")).alias("sentiment"))
+    examples, counts = observing(examples, total=F.count("*"), labeled=F.count("sentiment"))
+    stored = materialize(examples, "examples")
+    total, labeled = counts.get.values()
     log.info("%d pending posts have a valid label and %d have none", labeled, total - labeled)
     if not labeled:
         raise DataError("no pending post has a valid label")
@@ -108,6 +122,23 @@ def build_encoded_set(
     return encode_sets(vocabulary, indexed, length)
 
 
+def encode_for_model(
+    target: Table, registry: Registry, labeled: DataFrame, model_name: str, version: str, length: int = SEQUENCE_LENGTH
+) -> list[Row]:
+    """Replace the SUBWORD_EXAMPLES in `target` by the labelled texts under a version's own tokenizer.
+
+    Rows without a text are left out, whatever their label. Logs and returns the `subword_coverage` of each set.
+    """
+    require_columns(labeled, "example_id", "dataset", "text")
+    pieces = read_word_pieces(registry.tokenizer(model_name, version))
+    texts = labeled.select("example_id", "dataset", "text").where(F.isnotnull("text"))
+    target.overwrite(encode_subwords(texts, "text", pieces, length))
+    report = sorted(collect_metadata(subword_coverage(target.read(), ["dataset"], length), "sets"))
+    for row in report:
+        log.info("%(dataset)s: unknown pieces %(unknown_share).4f, texts cut off %(cut_off_share).4f", row.asDict())
+    return report
+
+
 def export_csv_sets(
     export: CsvExport, labeled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
