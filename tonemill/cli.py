@@ -8,7 +8,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,14 @@ from tonemill.operators.cleaning import topic_names
 from tonemill.operators.constraints import RAW_TO_STAGING, ColumnMap
 from tonemill.operators.encoding import SEQUENCE_LENGTH
 from tonemill.operators.gates import MIN_ACCURACY, RETRAIN_BELOW
-from tonemill.operators.labeling import WINDOW_DAYS
+from tonemill.operators.labeling import WINDOW_DAYS, RemoteLabeler
 from tonemill.operators.metrics import EVALUATION_BATCH
 from tonemill.operators.pacing import CallPolicy
+from tonemill.operators.phrases import search_phrases
+from tonemill.operators.scoring import BATCH_SIZE
 from tonemill.operators.splits import SEED, TEST_SHARE
 from tonemill.operators.training import TrainingSettings
-from tonemill.operators.transformer import FINE_TUNING
+from tonemill.operators.transformer import FINE_TUNING, Transformer
 from tonemill.operators.tuning import FOLDS, LEARNING_RATES
 from tonemill.plans import crawl, datasets, ingest, labeling, scoring, training, validation, warehouse
 from tonemill.plans.backfill import backfill
@@ -89,6 +91,7 @@ REGISTRY = required("--registry", "folder of the model registry")
 MODEL = required("--model", "name of the model")
 OUTPUT = required("--output", "folder to publish to")
 VERSIONED = required("--table", "folder of a table, the raw lake or published sets")
+FEED = required("--feed", "Parquet feed posts")
 HITS = required("--hits", "Parquet crawl hits")
 TOPIC_TAGS = required("--topic-tags", "Parquet table of topics and their tags")
 ANSWERS = required("--answers", "folder of the table of the labeller's answers")
@@ -98,6 +101,7 @@ COLUMN_MAP = optional("--column-map", "JSON file that maps record fields to stag
 RUN_HOURS = optional("--run-hours", "hours to process, by default all", (), nargs="+", type=_time)
 RECENT_DAYS = optional("--window-days", "how many days back posts are taken", WINDOW_DAYS)
 SPLIT = (optional("--test-share", "share of the test set", TEST_SHARE), optional("--seed", "seed", SEED))
+LENGTH = optional("--length", "ids per text", SEQUENCE_LENGTH)
 STAGE = optional("--stage", "stage whose newest version is validated", "Staging")
 CANDIDATE = (optional("--version", "version to validate instead"), STAGE)
 LOADING = (WAREHOUSE, TOPIC_TAGS, COLUMN_MAP)
@@ -195,13 +199,28 @@ def run_adopt(spark: SparkSession, args: Namespace) -> None:
     VersionedFolder(spark, args.table).adopt(args.files)
 
 
-@command("crawl", LAKE, required("--feed", "Parquet feed posts"), TOPIC_TAGS, RUN_HOURS)
+@command("crawl", LAKE, FEED, TOPIC_TAGS, RUN_HOURS)
 def run_crawl(spark: SparkSession, args: Namespace) -> None:
     """Land each hour's latest posts for every topic's tags."""
     feed, topic_tags = _read(spark, args.feed, schemas.FEED_POSTS), _read(spark, args.topic_tags, schemas.TOPIC_TAGS)
     crawl.hourly_crawl(_raw_lake(spark, args), feed, topic_tags, args.now, args.run_hours)
 
 
+@command(
+    "search",
+    FEED,
+    required("--phrases", "text file with one phrase per line"),
+    required("--output", "new folder for the result as Parquet"),
+    optional("--since", "earliest time of posting", type=_time),
+    optional("--until", "time before which the posts were made", type=_time),
+    optional("--max-results", "posts per phrase, by default all", type=int),
+)
+def run_search(spark: SparkSession, args: Namespace) -> None:
+    """Find the posts that contain any of the phrases, and rank each phrase's posts from the latest."""
+    feed, phrases = _read(spark, args.feed, schemas.FEED_POSTS), spark.read.text(args.phrases).toDF("phrase")
+    search_phrases(feed, phrases, args.since, args.until, args.max_results).write.parquet(args.output)
+
+
 @command("ingest", *LOADING, LAKE, HITS, RUN_HOURS)
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate crawl hits, land them, and load them into staging."""
@@ -244,10 +263,20 @@ def run_score(spark: SparkSession, args: Namespace) -> None:
     scoring.daily_scoring(_warehouse(spark, args), Registry(spark, args.registry), args.model, args.now)
 
 
-@command("rescore", WAREHOUSE, REGISTRY, MODEL, optional("--days", "days to score again", scoring.RESCORE_DAYS))
+@command(
+    "rescore",
+    WAREHOUSE,
+    REGISTRY,
+    MODEL,
+    optional("--days", "days to score again, or 0 for all posts", scoring.RESCORE_DAYS),
+    optional("--batch-size", "texts that a transformer is given at once", BATCH_SIZE),
+)
 def run_rescore(spark: SparkSession, args: Namespace) -> None:
-    """Score recent posts again with the champion."""
-    scoring.rescore(_warehouse(spark, args), Registry(spark, args.registry).champion(args.model), args.now, args.days)
+    """Score recent posts, or all, again with the champion."""
+    model = Registry(spark, args.registry).champion(args.model)
+    if isinstance(model, Transformer):
+        model = replace(model, batch_size=args.batch_size)
+    scoring.rescore(_warehouse(spark, args), model, args.now, args.days or None)
 
 
 @command("propagate", WAREHOUSE)
@@ -320,15 +349,17 @@ def run_answer(spark: SparkSession, args: Namespace) -> None:
     RECENT_DAYS,
     required("--url", "chat-completions endpoint"),
     optional("--key-variable", "environment variable on the executors that holds the key"),
-    optional("--calls-per-second", "rate limit for the whole cluster", labeling.REMOTE_POLICY.calls_per_second),
-    optional("--callers", "tasks that share the rate", labeling.REMOTE_POLICY.callers),
-    optional("--max-answers", "stop asking about a post after so many invalid answers", type=int),
+    required("--calls", "shared folder in which each run's calls are kept"),
+    optional("--pause-seconds", "least time between any two calls", labeling.REMOTE_POLICY.pause_seconds),
+    optional("--callers", "tasks that take turns in calling", labeling.REMOTE_POLICY.callers),
+    optional("--attempts", "most calls per post", labeling.REMOTE_POLICY.attempts),
 )
 def run_label(spark: SparkSession, args: Namespace) -> None:
     """Ask a remote language model about the recent unmoved posts that have no valid answer."""
-    ask, policy = ChatLabeler(args.url, args.model, args.key_variable), CallPolicy(args.calls_per_second, args.callers)
-    staging = _recent_posts(spark, args, args.window_days)
-    labeling.label_remotely(_answers(spark, args), staging, ask, args.now, policy, args.window_days, args.max_answers)
+    labeler = RemoteLabeler(ChatLabeler(args.url, args.model, args.key_variable))
+    policy = CallPolicy(args.pause_seconds, args.callers, args.attempts)
+    sources = _answers(spark, args), args.calls, _recent_posts(spark, args, args.window_days)
+    labeling.label_remotely(*sources, labeler, args.now, policy, args.window_days)
 
 
 @command("build-sets", WAREHOUSE, LAKE, ANSWERS, RECENT_DAYS, *SPLIT)
@@ -338,7 +369,7 @@ def run_build_sets(spark: SparkSession, args: Namespace) -> None:
     datasets.build_training_set(_sets(spark, args), *sources, args.now, args.window_days, args.test_share, args.seed)
 
 
-@command("encode-sets", WAREHOUSE, LAKE, ANSWERS, OUTPUT, optional("--length", "ids per text", SEQUENCE_LENGTH))
+@command("encode-sets", WAREHOUSE, LAKE, ANSWERS, OUTPUT, LENGTH)
 def run_encode_sets(spark: SparkSession, args: Namespace) -> None:
     """Publish random train and test sets, and below --output their vocabulary and their token ids."""
     sources = _recent_posts(spark, args), _answers(spark, args).read()
@@ -347,6 +378,13 @@ def run_encode_sets(spark: SparkSession, args: Namespace) -> None:
     Table(spark, f"{args.output}/examples", datasets.ENCODED_EXAMPLES).overwrite(encoded)
 
 
+@command("encode-subwords", *LEARNING, required("--version", "version whose tokenizer is used"), OUTPUT, LENGTH)
+def run_encode_subwords(spark: SparkSession, args: Namespace) -> None:
+    """Publish the labelled texts as a pretrained model's subword ids, and report what is unknown or cut off."""
+    target, registry = Table(spark, args.output, datasets.SUBWORD_EXAMPLES), Registry(spark, args.registry)
+    datasets.encode_for_model(target, registry, _labeled(spark, args), args.model, args.version, args.length)
+
+
 @command("export-csv", required("--labeled", "Parquet labelled posts"), OUTPUT, *SPLIT)
 def run_export_csv(spark: SparkSession, args: Namespace) -> None:
     """Clean a labelled corpus strictly, split it and export it as CSV."""
@@ -400,10 +438,16 @@ def run_train_on_answers(spark: SparkSession, args: Namespace) -> int:
     return _report(training.train_on_answers(*sources, args.model, args.now, args.held_out_from, _settings(args)))
 
 
-@command("train-transformer", *LEARNING, *_training_options(FINE_TUNING), required("--version", "version to start at"))
+@command(
+    "train-transformer",
+    *LEARNING,
+    *_training_options(FINE_TUNING),
+    required("--version", "version to start at"),
+    LENGTH,
+)
 def run_train_transformer(spark: SparkSession, args: Namespace) -> int:
     """Fine-tune a registered transformer and register the result."""
-    return _report(training.train_transformer(*_learning(spark, args), args.version, _settings(args)))
+    return _report(training.train_transformer(*_learning(spark, args), args.version, _settings(args), args.length))
 
 
 @command("validate", *LEARNING, *CANDIDATE, *VALIDATION)
