@@ -15,7 +15,7 @@ from tonemill.llm import queries
 from tonemill.llm.lm_scoring import score_texts
 from tonemill.llm.packets import Hop, pack, route, unpack
 from tonemill.llm.pitman_yor import PitmanYor, fit_language_model
-from tonemill.llm.seating import log_stirling, sample_tables
+from tonemill.llm.seating import crowd_tables, log_stirling, sample_tables
 from tonemill.llm.token_blocks import tokenize
 
 BRIEF = PitmanYor(burn_in=0, samples=1)
@@ -82,12 +82,21 @@ def test_table_counts_follow_the_seatings_of_single_customers():
     assert np.bincount(drawn) / len(drawn) == pytest.approx(expected / expected.sum(), abs=0.005)
 
 
-@pytest.mark.parametrize("rate", [0.01, 2, 60, 400, 5_000, 1e7])
-def test_crowded_dishes_get_nearly_the_exact_mean(rate):
-    logits = log_stirling(0.8, 600)[600] + np.arange(601) * math.log(rate)
-    expected = np.average(np.arange(601), weights=np.exp(logits - logits.max()))
-    drawn = sample_tables(np.full(5_000, 600), np.full(5_000, rate), 0.8, np.random.default_rng(0))
-    assert drawn.mean() == pytest.approx(expected, rel=0.03) and 1 <= drawn.min() <= drawn.max() <= 600
+@pytest.mark.parametrize("rate", [1e-30, 0.01, 0.9, 2, 60, 400, 5_000, 1e7])
+@pytest.mark.parametrize(("customers", "discount"), [(5, 0.3), (257, 0.6), (600, 0.85)])
+def test_crowded_dishes_follow_the_whole_exact_distribution(rate, customers, discount):
+    logits = log_stirling(discount, customers)[customers] + np.arange(customers + 1) * math.log(rate)
+    expected = np.exp(logits - logits.max()).cumsum()
+    drawn = crowd_tables(np.full(5_000, customers), np.full(5_000, float(rate)), discount, np.random.default_rng(0))
+    found = np.bincount(drawn, minlength=customers + 1).cumsum()
+    # The Kolmogorov-Smirnov bound at a level of one in a thousand.
+    assert np.abs(found / found[-1] - expected / expected[-1]).max() < 1.95 / math.sqrt(5_000)
+
+
+def test_a_dish_with_a_billion_customers_is_seated():
+    """With that many, the tables beyond the first are a Poisson number with the mean rate / discount."""
+    drawn = sample_tables(np.full(400, 10**9), np.full(400, 17.0), 0.85, np.random.default_rng(0))
+    assert (drawn.mean(), drawn.var()) == (pytest.approx(21, abs=0.8), pytest.approx(20, rel=0.25))
 
 
 def test_a_model_worked_out_by_hand(spark):

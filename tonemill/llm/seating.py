@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 
-EXACT_CUSTOMERS = 256
+# Up to so many customers the distribution is looked up, and beyond it is drawn by rejection. Both are exact.
+TABULATED_CUSTOMERS = 256
+
+_PROPOSED_AT_ONCE = 1 << 18
+_MOST_TRIES = 64
 
 
 def log_stirling(discount: float, limit: int) -> np.ndarray:
@@ -22,34 +26,73 @@ def log_stirling(discount: float, limit: int) -> np.ndarray:
     return table
 
 
-def _crowd_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Binomial draws with the mean and variance that the saddle point of S's generating function gives."""
-    low, high = np.full(len(rates), -60.0), np.zeros(len(rates))
-    for _ in range(60):
-        middle = (low + high) / 2
-        y, z = np.exp(middle), -np.expm1(middle)
-        covariance = rates * z * y ** (discount - 1)
-        too_many = covariance + (1 - discount) * z / y > customers - 1
-        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    mean = rates * -np.expm1(discount * middle) / discount
-    explained = covariance**2 / (covariance * (1 + (1 - discount) * z / y) + (1 - discount) * z / y**2)
-    trials = np.ceil(np.clip(mean**2 / np.maximum(explained, 1e-200), 1, customers - 1))
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+def _first_weights(customers: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
+    """The weight of a second table in the restaurant whose proposals pass most often. Only speed hangs on it."""
 
+    def harmonic(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return np.log((end + 0.5) / (start + 0.5)) + 1 / start - 1 / end
 
-def sample_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Draw the number of tables of each dish, in a time that does not grow with its customers.
+    low, high = np.minimum(rates, 1e-3), rates
+    for _ in range(40):
+        middle = np.sqrt(low * high)
+        favoured = np.minimum(np.ceil((rates - middle) / discount), customers - 1)
+        opened = harmonic(middle / discount, middle / discount + favoured) / discount
+        too_low = harmonic(middle - discount + 1, middle - discount + customers) < opened
+        low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
+    return high
+
+
+def _accepted_tables(dishes: np.ndarray, horizon: int, discount: float, random: np.random.Generator) -> np.ndarray:
+    """One proposal for each of (customers, rate, first weight, allowance), or 0 where it is rejected.
+
+    The mass that a Pitman-Yor restaurant has left for new tables shrinks by a beta factor with each, and the next opens
+    after a geometric number of customers. So a seating is drawn table by table, however many customers there are.
+    """
+    customers, rates, first, allowance = dishes[:, :, None]
+    weights = first + discount * np.arange(horizon)
+    unseated = random.beta(weights, 1 - discount).cumprod(axis=1)
+    with np.errstate(divide="ignore", over="ignore"):
+        arrivals = np.cumsum(1 + np.floor(random.exponential(size=weights.shape) / -np.log1p(-unseated)), axis=1)
+    further = (arrivals < customers).sum(axis=1, keepdims=True)
+    ratios = np.insert(np.log(rates / weights).cumsum(axis=1), 0, 0, axis=1)
+    best = ratios.max(axis=1, keepdims=True, initial=0, where=np.arange(horizon + 1) < customers)
+    return ((1 + further) * (best - np.take_along_axis(ratios, further, axis=1) <= allowance)).ravel()
 
-    The draw is exact up to EXACT_CUSTOMERS. Beyond that the distribution is narrow, and matched in two moments.
+
+def crowd_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Draw the numbers of tables by rejection from a Pitman-Yor restaurant.
+
+    That has the same S(c, t), with a rising weight for each further table in place of the rate. The ratio of the two
+    peaks where that weight reaches the rate, and from there falls so fast that a proposal can be cut off soon after.
     """
+    first, tables, tries = _first_weights(customers, rates, discount), np.zeros(len(customers), np.int64), 1
+    while len(undrawn := np.flatnonzero(tables == 0)):
+        owner = np.repeat(undrawn, tries)
+        allowance = random.exponential(size=len(owner))
+        beyond_peak = 3 + 2 * allowance + np.sqrt(2 * allowance * rates[owner] / discount)
+        needed = np.minimum((rates - first)[owner] / discount + beyond_peak, customers[owner])
+        horizons, drawn = 2 ** np.ceil(np.log2(needed)).astype(np.int64), np.zeros(len(owner), np.int64)
+        dishes = np.array([customers[owner], rates[owner], first[owner], allowance])
+        for horizon in np.unique(horizons):
+            alike = np.flatnonzero(horizons == horizon)
+            for part in np.array_split(alike, 1 + len(alike) * horizon // _PROPOSED_AT_ONCE):
+                drawn[part] = _accepted_tables(dishes[:, part], horizon, discount, random)
+        drawn = drawn.reshape(-1, tries)
+        tables[undrawn] = drawn[np.arange(len(drawn)), (drawn > 0).argmax(axis=1)]
+        tries = min(2 * tries, _MOST_TRIES)
+    return tables
+
+
+def sample_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables of each dish exactly, in a time that follows its tables rather than its customers."""
     tables, rates = np.minimum(customers, 1), np.maximum(rates, 1e-100)
-    stirling = log_stirling(discount, EXACT_CUSTOMERS)
-    for most in 2 ** np.arange(1, EXACT_CUSTOMERS.bit_length()):
+    stirling = log_stirling(discount, TABULATED_CUSTOMERS)
+    for most in 2 ** np.arange(1, TABULATED_CUSTOMERS.bit_length()):
         chosen = np.flatnonzero((customers > most // 2) & (customers <= most))
         logits = stirling.T[1 : most + 1].take(customers[chosen], axis=1)
         logits += np.arange(most)[:, None] * np.log(rates[chosen])
         mass = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
         tables[chosen] += (mass < random.random(len(chosen)) * mass[-1]).sum(axis=0)
-    crowded = customers > EXACT_CUSTOMERS
-    tables[crowded] = _crowd_tables(customers[crowded], rates[crowded], discount, random)
+    crowded = customers > TABULATED_CUSTOMERS
+    tables[crowded] = crowd_tables(customers[crowded], rates[crowded], discount, random)
     return tables
