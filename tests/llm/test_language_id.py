@@ -1,6 +1,7 @@
 import math
 import sys
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ def textbook_probability(gram: str, counts: Counter) -> float:
 def test_the_hashed_model_is_interpolated_kneser_ney():
     training, tested = [prose(1, 60), "A", "", prose(2, 60)], ["", prose(3, 8), "Zoë 12 th", "!"]
     grams = text_grams(pa.array(training), 3)
-    model = CharacterModel(grams.distinct, np.bincount(grams.slots))
+    model = CharacterModel.fit(grams.distinct, np.bincount(grams.slots))
     counts = Counter(gram for text in training for gram in trigrams(text))
     bits = [[-math.log2(textbook_probability(gram, counts)) for gram in trigrams(text)] or [0] for text in tested]
     assert model.cross_entropies(text_grams(pa.array(tested), 3)) == pytest.approx([np.mean(own) for own in bits])
@@ -54,11 +55,38 @@ def test_learned_languages_are_named_and_others_rejected(spark, identifier):
     languages = ["north", "south", "east"] * 50
     texts = [prose(5_000 + n, 40, language) for n, language in enumerate(languages)]
     found = [name for _, name in rows(identify_languages(documents(spark, texts), identifier), "doc_id", "language")]
-    assert list(identifier.models) == ["north", "south"]
+    assert identifier.models.languages == ["north", "south"]
     assert set(found[2::3]) == {"und"}
     assert accuracy([pair for pair in zip(languages, found) if pair[0] != "east"]) >= 0.95
 
 
+def test_predictions_and_rejections_are_those_of_the_textbook_models(spark):
+    training = {"east": prose(1, 40, "east"), "north": prose(2, 40), "south": prose(3, 40, "south")}
+    fitted = fit_language_identifier(frame(spark, LABELLED, zip(range(3), training.values(), training)), order=3)
+    texts = [prose(n, 6, language) for n, language in enumerate(training)] * 2 + ["ξένη γλώσσα"]
+    strict = replace(fitted, usual=np.full(3, 3.0), max_excess=20)
+    found = identify_languages(documents(spark, texts), strict)
+    for text, (_, *row) in zip(texts, rows(found, "doc_id", "nearest_language", "cross_entropy", "rejected")):
+        counts = {language: Counter(trigrams(own)) for language, own in training.items()}
+        bits = {n: np.mean([-math.log2(textbook_probability(g, c)) for g in trigrams(text)]) for n, c in counts.items()}
+        nearest = min(bits, key=bits.get)
+        rejected = (bits[nearest] - 3) / math.sqrt(1 / len(trigrams(text)) + 1 / 256) > 20
+        assert row == [nearest, pytest.approx(bits[nearest]), rejected] and rejected == (text == texts[-1])
+
+
+def test_many_languages_with_large_alphabets_need_not_fit_a_task_together(spark):
+    def text(language: int, seed: int, length: int) -> str:
+        codes = 0x4E00 + 500 * language + np.random.default_rng([language, seed]).integers(0, 3_000, length)
+        return codes.astype("<u4").tobytes().decode("utf-32-le")
+
+    examples = [(2 * n + seed, text(n, seed, 140_000), f"l{n}") for n in range(20) for seed in range(2)]
+    fitted = fit_language_identifier(frame(spark, LABELLED, examples))
+    found = identify_languages(documents(spark, [text(n, 9, 200) for n in range(20)]), fitted)
+    assert rows(found, "doc_id", "language") == [(n, f"l{n}") for n in range(20)]
+    sizes = [[len(model.levels[-1].grams) for _, model in fitted.models] for _ in range(2)]
+    assert sorted(sizes[0]) == sorted(sizes[1]) and sum(sizes[0]) > 5_000_000 and len(fitted.models._resident) < 10
+
+
 def test_odd_texts_and_the_whole_of_a_long_one(spark, identifier):
     texts = [*ODD_TEXTS, "123 !? ́", prose(1, 500) + " " + prose(2, 5_000, "south")]
     result = identify_languages(with_clashes(documents(spark, texts), ["language", "confidence"]), identifier)

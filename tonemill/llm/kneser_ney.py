@@ -5,8 +5,10 @@ An n-gram is a column of code points, newest first, so its first k rows are the
 
 from __future__ import annotations
 
+import io
 import sys
 import unicodedata
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -70,15 +72,19 @@ class _Level(NamedTuple):
     passed_on: np.ndarray
 
 
-class CharacterModel:
-    """One language's model, from its distinct longest n-grams and their counts.
+class CharacterModel(NamedTuple):
+    """One language's model, with a level for each length of n-gram."""
 
-    Shorter n-grams count the different characters seen before them. Each length has its own absolute discount, from
-    the numbers of n-grams counted once and twice.
-    """
+    levels: list[_Level]
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._levels: list[_Level] = []
+    @classmethod
+    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+        """From the distinct longest n-grams and their counts.
+
+        Shorter n-grams count the different characters seen before them. Each length has its own absolute discount,
+        from the numbers of n-grams counted once and twice.
+        """
+        levels = []
         for length in range(len(grams), 0, -1):
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
@@ -86,14 +92,25 @@ class CharacterModel:
             totals = np.bincount(context, counts)
             keys, order = np.unique(_hashes(grams[:length]), return_index=True)
             discounted = ((counts - discount) / totals[context])[order]
-            self._levels.insert(0, _Level(keys, discounted, contexts, discount * np.bincount(context) / totals))
+            levels.insert(0, _Level(keys, discounted, contexts, discount * np.bincount(context) / totals))
             _, first, counts = np.unique(_hashes(grams[: length - 1]), return_index=True, return_counts=True)
             grams = grams[:, first]
+        return cls(levels)
+
+    def to_packet(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, *chain(*self.levels))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_packet(cls, packet: pa.Scalar) -> CharacterModel:
+        arrays, size = list(np.load(io.BytesIO(packet.as_py())).values()), len(_Level._fields)
+        return cls([_Level(*arrays[first : first + size]) for first in range(0, len(arrays), size)])
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's newest character after its others."""
         chances = np.full(grams.shape[1], 1 / (sys.maxunicode + 1))
-        for length, level in enumerate(self._levels, 1):
+        for length, level in enumerate(self.levels, 1):
             chances *= find_sorted(level.contexts, level.passed_on, _hashes(grams[1:length]), 1)
             chances += find_sorted(level.grams, level.discounted, _hashes(grams[:length]))
         return chances

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.errors import DataError
-from tonemill.llm.batches import Columns, annotate, slices
+from tonemill.llm.batches import Columns, annotate
 from tonemill.llm.columns import whole_text
 from tonemill.llm.kneser_ney import CharacterModel, text_grams
 from tonemill.llm.sampling import SampleBounds, labelled_sample
-from tonemill.runtime import materialize
+from tonemill.runtime import collect_metadata, materialize, share
 
 UNDETERMINED = "und"
-MAX_NGRAMS = 5_000_000
+
+# A task keeps so many bytes of models in memory, and reads the others again for each slice of texts.
+RESIDENT_BYTES = 192 << 20
 
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = 2.0 ** np.arange(0, 8, 0.5)
@@ -37,12 +38,36 @@ def _spread(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(1 / np.maximum(lengths, 1) + 1 / _STEADY_LENGTH)
 
 
+@dataclass
+class StoredModels:
+    """The models of the sorted `languages`, in shared storage. A task meets them one by one, so any number fit."""
+
+    location: str
+    languages: list[str]
+    resident_bytes: int = RESIDENT_BYTES
+    _resident: list[tuple[str, CharacterModel]] = field(default_factory=list, init=False)
+    _others: list[ds.Fragment] | None = field(default=None, init=False)
+
+    def __iter__(self) -> Iterator[tuple[str, CharacterModel]]:
+        yield from self._resident
+        files, self._others = ds.dataset(self.location).get_fragments() if self._others is None else self._others, []
+        for file in files:
+            stored = file.to_table()
+            models = list(zip(stored["label"].to_pylist(), map(CharacterModel.from_packet, stored["model"])))
+            if stored.nbytes <= self.resident_bytes:
+                self.resident_bytes -= stored.nbytes
+                self._resident += models
+            else:
+                self._others.append(file)
+            yield from models
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The languages' models, their `usual` cross-entropies on unseen text, and how far above that a text may lie."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: StoredModels
     usual: np.ndarray
     max_excess: float = math.inf
     temperature: float = 1.0
@@ -50,15 +75,16 @@ class LanguageIdentifier:
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cross-entropy under each model, and its length in characters, which is 0 without a letter."""
         grams = text_grams(texts, self.order)
-        entropies = [model.cross_entropies(grams) for model in self.models.values()] or [np.zeros(len(texts))]
+        found = {language: model.cross_entropies(grams) for language, model in self.models}
+        entropies = [found[language] for language in self.models.languages] or [np.zeros(len(texts))]
         return np.column_stack(entropies), np.diff(grams.bounds) * grams.has_letter
 
     def decide(self, texts: pa.Array) -> Columns:
         entropies, lengths = self.measure(texts)
-        judged = (lengths > 0) & bool(self.models)
+        judged = (lengths > 0) & bool(self.models.languages)
         best, lowest = np.where(judged, entropies.argmin(axis=1), -1), entropies.min(axis=1)
         rejected = judged & ((lowest - np.append(self.usual, 0)[best]) / _spread(lengths) > self.max_excess)
-        names = np.array([*self.models, UNDETERMINED], object)
+        names = np.array([*self.models.languages, UNDETERMINED], object)
         return {
             "language": names[np.where(rejected, -1, best)],
             "nearest_language": names[best],
@@ -68,52 +94,49 @@ class LanguageIdentifier:
         }
 
 
-def _learn_models(examples: DataFrame, order: int) -> dict[str, CharacterModel]:
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in batch["label"].unique():
-                texts = batch["text"].filter(pc.equal(batch["label"], label))
-                for part in slices(texts):
-                    grams = text_grams(texts[part], order)
-                    counts = np.bincount(grams.slots)
-                    codes = pa.FixedSizeListArray.from_arrays(grams.distinct.T.ravel().astype(np.int32), order)
-                    columns = [pa.repeat(label, len(counts)), codes.cast(pa.list_(pa.int32())), counts]
-                    yield pa.record_batch(columns, names=["label", "gram", "n"])
-
-    partial = examples.select("label", "text").mapInArrow(count_grams, "label string, gram array<int>, n bigint")
-    table = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).limit(MAX_NGRAMS + 1).toArrow()
-    if len(table) > MAX_NGRAMS:
-        raise DataError(f"the models would hold over {MAX_NGRAMS} n-grams; lower the order or the sample's bounds")
-    models = {}
-    for label in sorted(table["label"].unique().to_pylist()):
-        own = table.filter(pc.field("label") == label)
-        grams = pc.list_flatten(own["gram"]).to_numpy().astype(np.uint32).reshape(-1, order).T
-        models[label] = CharacterModel(grams, own["n"].to_numpy())
-    return models
+def _learn_models(examples: DataFrame, order: int) -> StoredModels:
+    """Each language's model is built by a task of its own, from a sample of bounded size, and stored as one file."""
+    languages = sorted(label for (label,) in collect_metadata(examples.select("label").distinct(), "languages"))
+
+    def learn(own: pa.Table) -> pa.Table:
+        grams = text_grams(own["text"], order)
+        model = CharacterModel.fit(grams.distinct, np.bincount(grams.slots))
+        return pa.table({"label": own["label"][:1], "model": [model.to_packet()]})
+
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")).cast("int") - 1
+    dealt = examples.select(number.alias("number"), "label", "text").repartitionById(len(languages) or 1, "number")
+    models = dealt.groupBy("number").applyInArrow(learn, "label string, model binary")
+    return StoredModels(share(models, "language-models").location, languages)
 
 
 def _calibrated(identifier: LanguageIdentifier, examples: DataFrame, false_rejections: float) -> LanguageIdentifier:
+    names = identifier.models.languages
+
     def measure(texts: pa.Array) -> Columns:
         entropies, lengths = identifier.measure(texts)
         return {"entropies": list(entropies), "length": lengths}
 
-    names = list(identifier.models)
+    def compare(measured: pa.StructArray) -> Columns:
+        labels, entropies, lengths = (np.array(column.to_pylist()) for column in measured.flatten())
+        own = np.arange(len(labels)), np.searchsorted(names, labels)
+        losses = np.array([-np.log(_posteriors(entropies, lengths, t)[own] + 1e-6) for t in _TEMPERATURES])
+        return {"truth": own[1], "entropy": entropies[own], "losses": list(losses.T)}
+
     known = examples.where(F.col("label").isin(names))
     measured = annotate(known, F.col("text"), measure, "entropies array<double>, length bigint")
-    rows = measured.where(F.col("length") > 0).select("label", "entropies", "length").collect()
-    if not rows:
+    figures = F.struct("label", "entropies", "length")
+    compared = annotate(measured, figures, compare, "truth bigint, entropy double, losses array<double>")
+    if not (rows := compared.select("truth", "entropy", "length", "losses").collect()):
         return identifier
-    labels, entropies, lengths = map(np.array, zip(*sorted(rows)))
-    truth = np.searchsorted(names, labels)
-    own = np.arange(len(rows)), truth
+    truth, entropies, lengths, losses = map(np.array, zip(*sorted(rows)))
     usual = identifier.usual.copy()
     for language in np.unique(truth):
-        usual[language] = np.median(entropies[truth == language, language])
+        usual[language] = np.median(entropies[truth == language])
     # The rank of split conformal prediction. Too few rows for the wanted rate leave the limit infinite.
-    excesses = np.append(np.sort((entropies[own] - usual[truth]) / _spread(lengths)), math.inf)
+    excesses = np.append(np.sort((entropies - usual[truth]) / _spread(lengths)), math.inf)
     max_excess = excesses[math.ceil(len(excesses) * (1 - false_rejections)) - 1]
-    losses = [-np.log(_posteriors(entropies, lengths, t)[own] + 1e-6).sum() for t in _TEMPERATURES]
-    return replace(identifier, usual=usual, max_excess=max_excess, temperature=_TEMPERATURES[np.argmin(losses)])
+    temperature = _TEMPERATURES[losses.sum(axis=0).argmin()]
+    return replace(identifier, usual=usual, max_excess=max_excess, temperature=temperature)
 
 
 def fit_language_identifier(
@@ -132,10 +155,10 @@ def fit_language_identifier(
     if order < 1 or not 0 <= false_rejections < 1:
         raise ValueError("the order must be at least 1, and the share of false rejections from 0 to below 1")
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = materialize(labelled_sample(docs, labels, bounds, seed), "language-sample")
+    sample = materialize(labelled_sample(docs, labels, bounds, seed).where(F.col("text").rlike(r"\p{L}")), "languages")
     calibrating = F.col("rank") % _CALIBRATION_SHARE == 0
     models = _learn_models(sample.where(~calibrating), order)
-    identifier = LanguageIdentifier(order, models, np.full(len(models), math.inf))
+    identifier = LanguageIdentifier(order, models, np.full(len(models.languages), math.inf))
     return _calibrated(identifier, sample.where(calibrating), false_rejections)
 
 
@@ -144,7 +167,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     The nearest language has the fewest bits per character; a tie goes to the first name. `confidence` is its
     probability among the learned languages. `language` is the same, or 'und' if the text is rejected as fitting none
-    of them. For a text without letters, or if nothing was learned, both are 'und' with confidence 0.
+    of them. For a text without letters, or if nothing was learned, both are 'und' with confidence 0. Repeated rows
+    each get the same result.
     """
     schema = "language string, nearest_language string, confidence double, cross_entropy double, rejected boolean"
     return annotate(docs, whole_text(), identifier.decide, schema)

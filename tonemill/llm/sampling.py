@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.llm.columns import whole_text
-from tonemill.runtime import collect_metadata, local_rows
-
-MAX_LABELS = 500
+from tonemill.operators.joins import lookup_join, weighed_rows
+from tonemill.runtime import materialize, observing
 
 # A text is very long if it would take more than this share of a label's bytes.
 _VERY_LONG = 1 / 8
@@ -33,11 +32,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds, se
     Very long texts get the bytes that the others leave, so that one of them cannot crowd out the rest of its label.
     """
     known = labels.select("doc_id", "label").dropna()
-    counted = known.groupBy("label").agg(F.count("*").alias("label_rows"))
-    counts = [row.asDict() for row in collect_metadata(counted, "different labels", MAX_LABELS)]
+    counts = known.groupBy("label").agg(F.count("*").alias("label_rows"))
+    counts, seen = observing(counts, labels=weighed_rows(F.col("label").cast("string")))
+    counts, label_count = materialize(counts, "label-counts"), seen.get["labels"]
     draw = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
     chosen = (
-        known.join(F.broadcast(local_rows(docs.sparkSession, counts, counted.schema)), "label")
+        lookup_join(known, counts, "label", spread_by="doc_id", lookup_rows=label_count)
         .where(draw * F.col("label_rows") <= 2 * bounds.rows_per_label + 50)
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")))
@@ -45,9 +45,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds, se
     )
     size = F.octet_length("text")
     filling = Window.partitionBy("label").orderBy(size > _VERY_LONG * bounds.bytes_per_label, "rank")
+    most_chosen = label_count * bounds.rows_per_label
     return (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        lookup_join(docs.select("doc_id", "text"), chosen, "doc_id", spread_by="doc_id", lookup_rows=most_chosen)
         .groupBy("label", "label_rows", "rank")
         .agg(whole_text(F.min("text")).alias("text"))
         .where(size <= bounds.bytes_per_label)
