@@ -7,6 +7,7 @@ from tests.support import accuracy, frame, physical_plan, rows
 from tonemill.llm import queries
 from tonemill.llm.byte_network import ByteNetwork, NetworkShape
 from tonemill.llm.quality_classifier import Training, drop_low_quality, fit_quality_classifier, score_quality
+from tonemill.llm.sampling import SampleBounds
 
 LABELS = "doc_id bigint, quality int"
 TINY = NetworkShape(chunk_bytes=8, overlap_bytes=2, embedding=2, filter_width=3, filters=4, hidden=3)
@@ -63,6 +64,13 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     assert rows(scored, "quality_score") == [(pytest.approx(score),)] * 2
 
 
+def test_a_label_without_a_sampled_text_still_counts_and_is_reported(spark, caplog):
+    docs = documents(spark, ["a", "b", junk(0), junk(1)])
+    labels = frame(spark, LABELS, [(0, 1), (1, 1), (2, 0), (3, 0)])
+    network = fit_quality_classifier(docs, labels, Training(bounds=SampleBounds(bytes_per_label=100)))
+    assert rows(score_quality(docs, network), "quality_score") == [(0.5,)] * 4 and "labels [0]" in caplog.text
+
+
 def test_held_out_accuracy_on_the_exported_documents(spark, data_dir):
     scored = queries.quality_scores(spark, data_dir).where("held_out")
     pairs = rows(scored.join(queries.read_table(spark, data_dir, "labels"), "doc_id"), "quality", "predicted")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from tonemill.llm.byte_network import ByteNetwork, NetworkShape, sigmoid
 from tonemill.llm.columns import carrying, released, whole_text
 from tonemill.llm.sampling import SampleBounds, labelled_sample
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -51,20 +54,26 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, training: Trainin
     """Learn `quality` 0 or 1 of (`doc_id`, `quality`) from the texts of a sample within `training.bounds`.
 
     Other values, nulls and labels without a document are ignored. The odds of the labels among all labelled rows are
-    restored afterwards, so with one label only every text gets its smoothed share, and without any, 0.5.
+    restored afterwards, so unless both are sampled every text gets their smoothed share, and without any, 0.5. A
+    repeated label row counts in these odds, but is sampled once.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = labelled_sample(docs, present, training.bounds, training.seed).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("rank", "ascending")])
     network = train_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
-    totals = dict(zip(sample["label"].to_pylist(), sample["label_rows"].to_pylist()))
+    totals = dict(present.groupBy("label").count().collect())
+    if unsampled := sorted(totals.keys() - set(sample["label"].to_pylist())):
+        log.warning("nothing is learned, for no text with the labels %s fits the sample's bounds", unsampled)
     network.move({"output_bias": np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))})
     return network
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add `quality_score`, the probability of label 1 for each whole `text`. An empty text is one chunk of padding."""
+    """Add `quality_score`, the probability of label 1 for each whole `text`.
+
+    A null or empty text is one chunk of padding, and repeated rows each get the same score.
+    """
     schema = "quality_score double"
     return annotate(docs, whole_text(), lambda texts: {"quality_score": sigmoid(network.logits(texts))}, schema)
 
