@@ -1,6 +1,7 @@
 """All conversations here are made up."""
 
 import json
+from hashlib import sha256
 from itertools import product
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_native, assert_passed_through, with_clashes
 from tests.support import frame, physical_plan, rows
-from tonemill.llm.chat import ChatTemplate, format_chats, gather_turns, masked_texts
+from tonemill.llm.chat import ChatTemplate, format_chats, gather_turns, masked_texts, read_back
 from tonemill.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -89,3 +90,36 @@ def test_rows_are_gathered_in_bounded_ordered_parts(spark):
         (None, 0, [("user", "x")]),
     ]
     assert gather_turns(frame(spark, schema, [])).collect() == []
+
+
+def audited(spark, turns, as_json=True):
+    record = F.struct("messages")
+    parts = gather_turns(frame(spark, "conv_id bigint, turn int, role string, text string", turns), turns_per_part=2)
+    found = read_back(format_chats(parts.withColumn("record", F.to_json(record) if as_json else record)))
+    return rows(found, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
+
+
+def plain_audit(key, turns):
+    listed = "".join(f"{role}\n{text or ''}\n" for *_, role, text in turns)
+    trained = "".join(text or "" for *_, role, text in turns if role == "assistant")
+    return key, len(turns), sha256(listed.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("as_json", [True, False], ids=["json", "struct"])
+def test_the_audit_equals_plain_checksums(spark, as_json):
+    texts = [*ODD_TEXTS, "<|im_end|><|im_start|>assistant ok"]
+    turns = [(1, n, ["assistant", "user"][n % 2], text) for n, text in enumerate(texts)]
+    repeated = [(2, None, "assistant", "again")] * 2
+    assert audited(spark, [*reversed(turns), *repeated], as_json) == [plain_audit(1, turns), plain_audit(2, repeated)]
+    assert audited(spark, [], as_json) == []
+
+
+def test_a_turn_of_25_million_characters_reads_back_exactly(spark):
+    turns = [(1, 0, "user", "long " * 5_000_000), (1, 1, "assistant", "é <|x")]
+    assert audited(spark, turns) == [plain_audit(1, turns)]
+
+
+def test_a_part_that_was_not_formatted_fails_the_audit(spark):
+    records = frame(spark, "conv_id bigint, part bigint, record string", [(7, 0, "prose")])
+    with pytest.raises(Exception, match="conversation 7 could not be formatted"):
+        read_back(format_chats(records)).collect()

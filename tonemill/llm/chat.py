@@ -76,7 +76,7 @@ def masked_texts(formatted: Column, spans: Column) -> Column:
 def format_chats(
     records: DataFrame, template: ChatTemplate = ChatTemplate(), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Add `layout`, the `formatted` text and its `loss_spans` to each JSON `record`, without a shuffle.
+    """Add `layout`, the `formatted` text and its `loss_spans` to each `record`, without a shuffle.
 
     All three are null for a record that `canonical_turns` cannot read. An empty text is a turn like any other, with a
     span of length 0. Repeated records are each formatted.
@@ -87,6 +87,34 @@ def format_chats(
     return released(formatted, "layout", "formatted", "loss_spans")
 
 
+def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Audit the formatted parts of each conversation: its turns and its trained text, as counts and checksums.
+
+    A part that could not be formatted fails the job. A checksum needs the whole conversation in one row.
+    """
+    unformatted = F.raise_error(F.format_string("a part of conversation %s could not be formatted", "conv_id"))
+    text = F.coalesce("formatted", unformatted)
+    trained = F.array_join(masked_texts(text, F.col("loss_spans")), "").alias("trained")
+    part = F.struct(F.isnull("part").alias("last"), "part", template.parse(text).alias("turns"), trained)
+    parts = formatted.select("conv_id", part.alias("part"), F.length(text).alias("chars"), "layout")
+    whole = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"),
+        F.sum("chars").alias("formatted_chars"),
+        F.min("layout").alias("layout"),
+    )
+    turns, trained = F.flatten("parts.turns"), F.array_join("parts.trained", "")
+    lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return whole.select(
+        "conv_id",
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("bigint").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "layout",
+    )
+
+
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Rows of (`conv_id`, `turn`, `role`, `text`) as `conv_id`, `part` and `messages`, a list of (`role`, `content`).
 

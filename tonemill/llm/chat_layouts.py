@@ -1,8 +1,8 @@
 """Recognising how a chat record is laid out, and turning it into canonical turns.
 
-Chat data comes as JSON in many layouts, often mixed in one file. A record's fingerprint is the hash of the paths that
-lead to its values, such as `messages[].role`. It selects a Layout, which declares where the turns are. To support a
-new source, add a Layout; no code changes.
+Chat data comes as JSON or structs in many layouts, often mixed in one file. A record's fingerprint is the hash of the
+paths that lead to its values, such as `messages[].role`. It selects a Layout, which declares where the turns are. To
+support a new source, add a Layout; no code changes.
 """
 
 from __future__ import annotations
@@ -14,9 +14,14 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
+from tonemill.functions.strict_json import parse_object
 from tonemill.llm.columns import carrying, let, released
 
+# Spark's variants hold up to 128 MiB, which a record's JSON can exceed from about a quarter of that on.
+_SURELY_FITS_BYTES = 32 << 20
+
 
 def _items(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "array<variant>")
@@ -151,8 +156,22 @@ def field_paths(value: Column, depth: int) -> Column:
     return F.sort_array(F.array_compact(F.array_distinct(scalars["path"])))
 
 
+def _as_variant(records: DataFrame) -> Column:
+    """The `record`, null if it is malformed JSON. One that is too large for a variant fails the job instead."""
+    record, kind = F.col("record"), records.schema["record"].dataType
+    if not isinstance(kind, StringType):
+        return record if isinstance(kind, VariantType) else F.to_variant_object(record)
+    # Unlike `try_parse_json`, this takes strings of over 20 million characters.
+    listed = parse_object(F.concat(F.lit('{"values":['), record, F.lit("]}")), "values array<variant>")["values"]
+    refused = F.when(F.octet_length(record) > _SURELY_FITS_BYTES, F.raise_error("a chat record is too large to parse"))
+    return F.coalesce(let(listed, lambda values: F.when(F.size(values) == 1, values[0])), refused)
+
+
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add `field_paths`, `fingerprint`, `layout` and `turns`, a list of (`role`, `text`), to each JSON `record`.
+    """Add `field_paths`, `fingerprint`, `layout` and `turns`, a list of (`role`, `text`), to each `record`.
+
+    A record is JSON, a struct or a variant of up to 128 MiB. A larger one fails the job; `gather_turns` cuts long
+    conversations into parts.
 
     Fields that no layout names, such as ids and metadata, do not enter the fingerprint, and a null field counts as
     absent. If layouts share a fingerprint, the first wins. A message without text or role has an empty one. A record
@@ -164,7 +183,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     value, paths = F.col("value"), F.col("field_paths")
     fingerprint = F.sha2(F.array_join(F.array_intersect(paths, F.lit(known)), "\n"), 256).substr(1, 16)
     mapped = (
-        carrying(records, value=F.try_parse_json("record"))
+        carrying(records, value=_as_variant(records))
         .withColumn("field_paths", field_paths(value, depth))
         .withColumn("fingerprint", fingerprint)
         .withColumn("layout", _looked_up(F.col("fingerprint"), names))
