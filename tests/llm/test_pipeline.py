@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose, with_clashes, words
 from tests.support import frame, rows
@@ -37,6 +39,27 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, folder):
     assert all(content.decode() == texts[key] for key, content in rows(decoded, "doc_id", "decoded"))
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_copes_with_odd_rows(spark, folder, name, stage):
+    records = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
+    records += [records[-1], (None, prose(1), None, None, None)]
+    docs = with_clashes(frame(spark, DOCUMENTS, records), ["step", "n_tokens", "token_ids", "key", "id"])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    frame(spark, "doc_id bigint, quality int", [(0, 1), (None, None)]).write.parquet(f"{folder}/labels.parquet")
+    result = materialize(stage(spark, queries.read_table(spark, folder, "documents"), folder), name)
+    everything = [key for key, *_ in records]
+    expected = {
+        "quality_rules": [11, 11, None],
+        "simhash_near_dedup": [0, *range(3, 12), None],
+        "mix_sources": everything[3:],
+    }
+    assert [key for (key,) in rows(result, "doc_id")] == expected.get(name, everything)
+    if name == "byte_bpe":
+        assert rows(result, "step") == list(zip(range(1, 15))) and rows(result, "n_tokens")[:2] == [(0,), (0,)]
+    else:
+        assert set(rows(result)) <= set(rows(docs))
+
+
 def test_an_empty_corpus(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, quality int", []).write.parquet(f"{folder}/labels.parquet")

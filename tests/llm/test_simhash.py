@@ -92,6 +92,13 @@ def test_one_document_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_texts_under_one_id_are_judged_each_on_its_own(spark):
+    long = prose(5, 3_000)
+    staying = [(1, long), (2, prose(6)), (3, prose(7))]
+    docs = frame(spark, "doc_id bigint, text string", [*staying, (2, long), (3, long + " end"), (4, prose(7))])
+    assert rows(drop_near_duplicates(docs)) == staying
+
+
 def test_the_groups_of_the_exported_documents(spark, data_dir):
     ids, texts = zip(*rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"))
     prints = [fingerprint(text) for text in texts]

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import Columns, annotate, bounds_of, byte_view, ranges, segment_sums, split_words
-from tonemill.llm.columns import whole_text
+from tonemill.llm.columns import carrying, released, whole_text
 from tonemill.llm.components import connected_components
 from tonemill.llm.hamming_trie import SUBTRIE_KEYS, spanning_links
 from tonemill.operators.joins import join_back
-from tonemill.runtime import materialize
+from tonemill.runtime import materialize, observing
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,15 @@ def with_fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFra
     return annotate(docs, whole_text(), lambda texts: _fingerprints(texts, settings), "fingerprint bigint")
 
 
+def _with_smallest_ids(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each fingerprint's `copies` and `component_id`, the smallest `first_id` among those with its root."""
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+    figures = F.min("first_id").alias("smallest"), F.count("*").alias("members")
+    per_root = materialize(linked.join(distinct, "fingerprint").groupBy("root").agg(*figures), "smallest-ids")
+    labelled = distinct.join(join_back(linked, per_root, "root", "members"), "fingerprint", "left")
+    return labelled.select("fingerprint", "copies", F.coalesce("smallest", "first_id").alias("component_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id`, the smallest id that a chain of links reaches, for every row.
 
@@ -64,17 +73,29 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     prints = materialize(with_fingerprints(texts, settings).drop("text"), "fingerprints")
-    grouped = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    grouped = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = materialize(grouped, "distinct-fingerprints")
-    nodes = distinct.select(F.col("node").alias("id"), F.col("fingerprint").alias("key")).dropna()
+    nodes = distinct.dropna().select(F.col("fingerprint").alias("id"), F.col("fingerprint").alias("key"))
     links = spanning_links(nodes, settings.max_distance, settings.root_blocks, settings.subtrie_keys)
-    labelled = distinct.join(connected_components(links), "node", "left")
-    components = labelled.select("fingerprint", "copies", F.coalesce("root", "node").alias("component_id"))
+    components = _with_smallest_ids(distinct, connected_components(links))
     return join_back(prints, components, "fingerprint", "copies").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Keep the document with the smallest id of each group, once. Of rows without an id, one per text stays."""
-    copies = near_duplicate_groups(docs, settings).where(F.col("doc_id") != F.col("component_id"))
-    kept = docs.join(copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return kept.to(docs.schema.toNullable())
+    """Keep the document with the smallest id of each group, once. Of rows without an id, one per text stays.
+
+    Rows that share an id are judged each by its own text. Only those are looked at again; the others go or stay by id.
+    """
+    stays = F.isnull("doc_id") | (F.col("doc_id") == F.col("component_id"))
+    groups = materialize(near_duplicate_groups(docs, settings).withColumn("stays", stays), "near-duplicate-groups")
+    per_id = groups.groupBy("doc_id").agg(F.bool_and("stays").alias("stays"), (F.count("*") > 1).alias("repeated"))
+    affected, seen = observing(per_id.where(~F.col("stays") | F.col("repeated")), repeated=F.count_if("repeated"))
+    affected = materialize(affected.select(F.struct("doc_id").alias("id"), "repeated"), "near-duplicate-ids")
+    rows = carrying(docs, id=F.struct(F.col("doc_id").cast("bigint").alias("doc_id")))
+    kept = released(rows.join(affected, "id", "left_anti"))
+    if not seen.get["repeated"]:
+        return kept
+    again = rows.join(affected.where("repeated"), "id", "left_semi").withColumn("text", F.col("row.text"))
+    staying = groups.where("stays").select(F.struct("doc_id").alias("id"), "fingerprint").distinct()
+    judged = with_fingerprints(again.dropDuplicates(["id", "text"]), settings)
+    return kept.union(released(judged.join(staying, ["id", "fingerprint"], "left_semi")))
