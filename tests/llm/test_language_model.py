@@ -2,7 +2,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from tonemill.llm import queries
 from tonemill.llm.lm_scoring import score_texts
 from tonemill.llm.packets import Hop, pack, route, unpack
 from tonemill.llm.pitman_yor import PitmanYor, fit_language_model
-from tonemill.llm.seating import crowd_tables, log_stirling, sample_tables
+from tonemill.llm.seating import crowd_tables, log_stirling, sample_tables, unseated_masses
 from tonemill.llm.token_blocks import tokenize
 
 BRIEF = PitmanYor(burn_in=0, samples=1)
@@ -99,6 +99,49 @@ def test_a_dish_with_a_billion_customers_is_seated():
     assert (drawn.mean(), drawn.var()) == (pytest.approx(21, abs=0.8), pytest.approx(20, rel=0.25))
 
 
+@pytest.mark.parametrize("rate", [0.05, 0.6, 4.0])
+def test_unseated_masses_have_the_laplace_transform_of_a_tilted_stable(rate):
+    masses, points = unseated_masses(100_000, rate, 0.6, np.random.default_rng(0)), np.array([0.1, 0.5, 2, 10])
+    expected = np.exp(-rate / 0.6 * ((1 + points) ** 0.6 - 1))
+    assert np.exp(-np.outer(points, masses)).mean(axis=1) == pytest.approx(expected, abs=0.003)
+
+
+def seatings(customers: Counter, discount: float, strength: float):
+    """Every choice of table counts for one restaurant, with its probability."""
+    stirling = np.exp(log_stirling(discount, customers.total()))
+    for counts in product(*(range(1, count + 1) for count in customers.values())):
+        opened = math.prod(strength + discount * earlier for earlier in range(sum(counts)))
+        shared = math.prod(stirling[cell] for cell in zip(customers.values(), counts))
+        arrived = math.prod(strength + earlier for earlier in range(customers.total()))
+        yield Counter(dict(zip(customers, counts))), opened * shared / arrived
+
+
+def test_averaged_samples_approach_the_sum_over_all_seatings(spark):
+    training, discount, strength = ["a a a a", "a b", "a b"], 0.7, 1.0
+    followers = defaultdict(Counter)
+    for text in training:
+        for context, token in pairwise(["", *tokens(text)]):
+            followers[context][token] += 1
+
+    def predicted(token: str, customers: Counter, tables: Counter, inherited: float) -> float:
+        passed_on = (strength + discount * tables.total()) * inherited
+        return (customers[token] - discount * tables[token] + passed_on) / (strength + customers.total())
+
+    asked, chances, evidence = list(pairwise(["", *tokens("a a b a")])), 0.0, 0.0
+    for choice in product(*(seatings(own, discount, strength) for own in followers.values())):
+        tables = dict(zip(followers, (counts for counts, _ in choice)))
+        sent_up = sum(tables.values(), Counter())
+        for above, weight in seatings(sent_up, discount, strength):
+            weight *= math.prod(chance for _, chance in choice) / 4 ** above.total()
+            found = [predicted(w, followers[u], tables[u], predicted(w, sent_up, above, 1 / 4)) for u, w in asked]
+            chances, evidence = chances + weight * np.array(found), evidence + weight
+
+    settings = PitmanYor(discount, strength, discount, strength, burn_in=2, samples=24)
+    model = fit_language_model(tokenize(documents(spark, training)), settings)
+    ((score,),) = rows(score_texts(tokenize(documents(spark, ["a a b a"])), model), "score")
+    assert score == pytest.approx(np.log10(chances / evidence).sum(), abs=0.06)
+
+
 def test_a_model_worked_out_by_hand(spark):
     # Every pair and word occurs once, so there is one seating only: three tables at each level.
     settings = PitmanYor(discount=0.5, strength=1, parent_discount=0.5, parent_strength=1, burn_in=0, samples=1)

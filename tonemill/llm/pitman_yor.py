@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.packets import PACKETS, Hop, answers, pack, packet_table, relayed, returned, route, summed, unpack
-from tonemill.llm.seating import sample_tables
+from tonemill.llm.seating import sample_tables, unseated_masses
 from tonemill.llm.token_blocks import Block, Pairs, combined
 from tonemill.runtime import materialize, temporary_tables
 
@@ -189,8 +189,8 @@ def _seat_parent(words: DataFrame, tallies: DataFrame, settings: PitmanYor, numb
         random = np.random.default_rng([settings.seed, number, shard, 2])
         tables = sample_tables(customers, np.full(len(hashes), rate), settings.parent_discount, random)
         openness = random.gamma(settings.strength / settings.discount + own_tables)
-        # A word's weight comes from its tables and from the unseated rest, which is taken as a gamma of equal mean.
-        weights = random.gamma(customers - settings.parent_discount * tables + rate)
+        weights = random.gamma(customers - settings.parent_discount * tables)
+        weights += unseated_masses(len(hashes), rate, settings.parent_discount, random)
         draws = np.array([openness, weights], np.float32)
         replies = packet_table((sender, shard, pack(draws[:, places])) for sender, places in asked.items())
         listed_replies = pa.array([replies.to_pylist()], pa.list_(pa.struct(replies.schema)))
@@ -253,7 +253,9 @@ def fit_language_model(blocks: DataFrame, settings: PitmanYor = PitmanYor()) ->
             if len(tallies) > 1:
                 # Relayed replies depend on the tallies, and through them on every earlier sweep.
                 replies = store(replies)
-            last = _Sweep(number, seated, replies, *seated.agg(*map(F.sum, ["customers", "tables", "mass"])).first())
+            customers, tables, mass = seated.agg(*map(F.sum, ["customers", "tables", "mass"])).first()
+            (unknown_word,) = unseated_masses(1, rate, settings.parent_discount, random)
+            last = _Sweep(number, seated, replies, customers, tables, mass + unknown_word)
             sweeps.append(last)
         samples = sweeps[-settings.samples :]
         pair_table = materialize(_pair_table(pairs, settings, sweeps[-settings.samples - 1 : -1]), "model-pairs")

@@ -7,6 +7,8 @@ number of the discount (Teh, 2006), and the rate is the weight of opening one mo
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 # Up to so many customers the distribution is looked up, and beyond it is drawn by rejection. Both are exact.
@@ -96,3 +98,19 @@ def sample_tables(customers: np.ndarray, rates: np.ndarray, discount: float, ran
     crowded = customers > TABULATED_CUSTOMERS
     tables[crowded] = crowd_tables(customers[crowded], rates[crowded], discount, random)
     return tables
+
+
+def unseated_masses(count: int, rate: float, discount: float, random: np.random.Generator) -> np.ndarray:
+    """For so many dishes, the weight of all the tables that nobody sits at yet. Its mean is the rate.
+
+    It is a stable variable tilted by exp(-x), and so a sum of pieces that are each small enough to be drawn by
+    rejection from a plain stable one (Kanter, 1975).
+    """
+    pieces = math.ceil(rate / discount)
+    masses, undrawn = np.zeros(count * pieces), np.arange(count * pieces)
+    while len(undrawn):
+        angle, waiting = random.uniform(0, np.pi, len(undrawn)), random.exponential(size=len(undrawn))
+        stable = np.sin(discount * angle) * (np.sin((1 - discount) * angle) / waiting) ** (1 / discount - 1)
+        masses[undrawn] = stable * (rate / discount / pieces / np.sin(angle)) ** (1 / discount)
+        undrawn = undrawn[~(masses[undrawn] <= random.exponential(size=len(undrawn)))]
+    return masses.reshape(count, pieces).sum(axis=1)
