@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -91,3 +92,31 @@ def test_the_report_on_the_exported_documents(spark, data_dir):
     assert_columns_match_sql(report, data_dir, queries.LICENSE_PHRASES_SQL)
     found = set(rows(report, "base_labels", "labels"))
     assert {("", ""), ("", "mit"), ("", "apache-2.0"), ("cc-by", "cc-by,cc-by-nc"), ("gpl", "gpl,gpl-3.0")} <= found
+
+
+def plain_detections(text: str) -> list[tuple[int, int, int]]:
+    """Every signature on the whole text, without the keyword filter, and every match against every other."""
+    normal = " ".join(re.findall("[a-z0-9]+", text.lower()))
+    found = sorted(
+        (normal.count(" ", 0, match.start()), normal.count(" ", 0, match.end()), rule, one.label.split("-")[0])
+        for rule, one in enumerate(SIGNATURES)
+        for match in re.finditer(one.whole_words(), normal)
+    )
+
+    def contains(outer: tuple, inner: tuple) -> bool:
+        return outer[0] <= inner[0] and inner[1] <= outer[1] and (outer[:2] != inner[:2] or outer[2] < inner[2])
+
+    def outranks(strong: tuple, weak: tuple) -> bool:
+        return strong[0] <= weak[1] and weak[0] <= strong[1] and strong[3] == weak[3] and strong[2] < weak[2]
+
+    for beats in (contains, outranks):
+        found = [one for one in found if not any(beats(other, one) for other in found)]
+    return [one[:3] for one in found]
+
+
+def test_mixed_up_notices_give_what_a_plain_scan_of_all_signatures_does(spark):
+    draw, notices = random.Random(4), [notice.split() for notice in dict(NOTICES) if notice.isascii()]
+    mixes = [[own[draw.randint(0, 2) :] for own in draw.choices(notices, k=6)] for _ in range(60)]
+    texts = [" ".join(word for notice in mix for word in notice) for mix in mixes] * 2
+    found = rows(scan_licenses(documents(spark, texts)), "doc_id", "detections")
+    assert [[one[:3] for one in detections] for _, detections in found] == [plain_detections(text) for text in texts]

@@ -24,6 +24,22 @@ def test_overlapping_chunks_cover_the_whole_text():
     assert (shown, bounds.tolist()) == (["________", "ab______", "abcdefgh", "ghijklmn", "ijklmnop"], [0, 1, 2, 5])
 
 
+def test_the_batched_network_equals_plain_loops():
+    random = np.random.default_rng(2)
+    network, texts = ByteNetwork(TINY, random), ["", "é", "12345678", "123456789", prose(1, 30)]
+    weights = network.weights = {name: random.normal(0, 0.5, value.shape) for name, value in network.weights.items()}
+
+    def logit(text: str) -> float:
+        symbols, hidden = [*text.encode(), *[256] * (8 - len(text.encode()))], []
+        for start in sorted({*range(0, len(symbols) - 8, 6), len(symbols) - 8}):
+            windows = [weights["embedding"][symbols[at : at + 3]].ravel() for at in range(start, start + 6)]
+            pooled = np.max([window @ weights["filters"] for window in windows], axis=0) + weights["filter_bias"]
+            hidden.append(np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0))
+        return np.r_[np.mean(hidden, axis=0), np.max(hidden, axis=0)] @ weights["output"] + weights["output_bias"][0]
+
+    assert network.logits(pa.array(texts)) == pytest.approx([logit(text) for text in texts], abs=1e-5)
+
+
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(1)
     network, texts, labels = ByteNetwork(TINY, random), pa.array(["", "short é", prose(1, 9)]), np.array([1, 0, 1])

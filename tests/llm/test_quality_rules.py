@@ -83,6 +83,27 @@ def test_calibrated_rules_reject_junk_and_keep_prose(spark):
     assert set(rows(judge(measured, lenient), "base_failed", "kept")) == {(True, False), (False, True)}
 
 
+def test_anomaly_scores_equal_the_path_lengths_of_plain_recursive_trees():
+    sample, random = np.random.default_rng(0).integers(0, 6, (50, 3)) / 2, np.random.default_rng(7)
+
+    def usual_depth(count: int) -> float:
+        return 2 * (np.log(count - 1) + np.euler_gamma - (count - 1) / count) if count > 2 else count - 1
+
+    def grown(members: np.ndarray, depth: int):
+        varying = [column for column in range(3) if len(set(members[:, column])) > 1]
+        if depth == 4 or not varying:
+            return lambda row: depth + usual_depth(len(members))
+        column = varying[random.integers(len(varying))]
+        cut = random.uniform(members[:, column].min(), members[:, column].max())
+        above, below = (grown(members[(members[:, column] > cut) == side], depth + 1) for side in (True, False))
+        return lambda row: (above if row[column] > cut else below)(row)
+
+    trees = [grown(sample[random.choice(50, 16, replace=False)], 0) for _ in range(20)]
+    tested = np.vstack([sample, [[9, 9, 9], [-1, 1, 1]]])
+    expected = [2 ** (-np.mean([tree(row) for tree in trees]) / usual_depth(16)) for row in tested]
+    assert IsolationForest(sample, 20, 16, seed=7).scores(tested) == pytest.approx(expected)
+
+
 def test_rules_fitted_on_no_documents_apply_the_fixed_limits_only(spark):
     none = documents(spark, [])
     rules = fit_quality_rules(measure(none), frame(spark, LABELS, [(1, 0)]))
@@ -95,3 +116,10 @@ def test_the_verdicts_on_the_exported_documents(spark, data_dir):
     assert_columns_match_sql(verdicts, data_dir, queries.RULE_STATISTICS_SQL)
     labelled = verdicts.where("NOT base_failed").join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     assert accuracy(rows(labelled, "quality", "kept")) >= 0.99
+
+
+def test_the_limits_hold_on_labels_that_did_not_set_them(spark, data_dir):
+    labels = queries.read_table(spark, data_dir, "labels")
+    measured = materialize(measure(queries.read_table(spark, data_dir, "documents")), "statistics")
+    judged = judge(measured, fit_quality_rules(measured, labels.where(~queries.held_out(3)))).where("NOT base_failed")
+    assert accuracy(rows(judged.join(labels.where(queries.held_out(3)), "doc_id"), "quality", "kept")) >= 0.97
