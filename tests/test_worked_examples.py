@@ -17,7 +17,8 @@ def event(key, at, replica, kind, version=None, outcome="success", predictions=N
 
 
 def test_copies_are_the_different_delivery_numbers_of_a_stripped_text(spark):
-    hits = [hit(3, "a"), hit(3, "a"), hit(3, "a ", topic="Other"), hit(2, " a\n"), hit(4, "A"), hit(5, " "), hit(1, None)]
+    hits = [hit(3, "a"), hit(3, "a"), hit(3, "a ", topic="Other"), hit(2, " a\n")]
+    hits += [hit(4, "A"), hit(5, " "), hit(1, None)]
     firsts = first_with_copies(frame(spark, RAW_POSTS, hits))
     assert rows(firsts, "seq", "text", "copies") == [(2, "a", 2), (4, "A", 1), (5, "", 1)]
 
