@@ -26,6 +26,7 @@ from tonemill.llm.columns import whole_text
 from tonemill.llm.components import connected_components
 from tonemill.llm.set_trie import CellSets, linked_labels, linked_pairs
 from tonemill.operators.joins import join_back
+from tonemill.operators.keys import key_lookup
 from tonemill.runtime import Store, materialize, observing, temporary_tables
 
 # A set weighs 1 for so many shingles or part of them, so that a bound on weight bounds both sets and shingles.
@@ -87,7 +88,7 @@ def _with_shingles(docs: DataFrame, settings: Jaccard, heads_only: bool = False)
 
 def _screened(heads: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """The distinct sets, without those in whose head more shingles are in no other head than a partner may lack."""
-    once = heads.select("set_no", "shingles").join(distinct.hint("merge"), "set_no", "left_semi")
+    once = heads.select("set_no", "shingles").join(distinct, "set_no", "left_semi")
     held = once.select("set_no", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.min("set_no").alias("set_no"), F.count("*").alias("holders"))
     own = holders.where(F.col("holders") == 1).groupBy("set_no").agg(F.count("*").alias("own"))
@@ -101,14 +102,14 @@ def _ordered(texts: DataFrame, chosen: DataFrame, settings: Jaccard, store: Stor
     A set's `label` is its smallest id, and it is the more `typical` the more sets hold its shingles.
     """
     wanted = chosen.select("doc_id", "set_no", F.col("digest").alias("wanted"))
-    whole = _with_shingles(texts.join(wanted, "doc_id"), settings).where(F.col("digest") == F.col("wanted"))
-    held = store(whole.select("set_no", "shingles")).select("set_no", F.explode("shingles").alias("shingle"))
+    with key_lookup(wanted.select("doc_id")) as find:
+        whole = _with_shingles(find(texts).join(wanted, "doc_id"), settings).where(F.col("digest") == F.col("wanted"))
+        held = store(whole.select("set_no", "shingles")).select("set_no", F.explode("shingles").alias("shingle"))
     shared = store(held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     level = F.floor(F.log2("holders"))
     element = F.shiftleft(level - 32, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     listed = F.sort_array(F.collect_set(element)).alias("elements"), F.sum(level).alias("levels")
-    counted = join_back(held, shared.hint("merge"), "shingle", "holders")
-    sets = counted.groupBy("set_no").agg(*listed).join(chosen, "set_no")
+    sets = join_back(held, shared, "shingle", "holders").groupBy("set_no").agg(*listed).join(chosen, "set_no")
     typical = (F.col("levels") / F.col("size")).alias("typical")
     able = sets.where(F.size("elements") >= _least_overlap(settings.percent))
     return able.select("set_no", F.col("doc_id").alias("label"), "size", typical, "elements")
