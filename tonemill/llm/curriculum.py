@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.llm.columns import carrying, let, released, word_count
 from tonemill.operators.numbering import number_by_sort
+from tonemill.parallelism import task_slots
 from tonemill.runtime import materialize
 
 TRAINING_ORDER = ("position", "source", "doc_id")
 
-# A source's documents are added up in 2 ** _BUCKET_BITS ranges of their hash. The result does not depend on it.
-_BUCKET_BITS = 10
+# A source's documents are added up in ranges of their hash, several for each task. The result does not depend on them.
+_LEAST_BUCKET_BITS = 10
+_BUCKETS_PER_TASK = 4
 
 
 def rotating_schedule(docs: DataFrame, curves: list[list[float]]) -> DataFrame:
@@ -104,10 +106,11 @@ def plan_curriculum(
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
+    bucket_bits = max(_LEAST_BUCKET_BITS, (_BUCKETS_PER_TASK * task_slots(docs.sparkSession)).bit_length())
     keyed = (
         carrying(docs, key=F.array("source"), doc_id=F.col("doc_id"), size=size)
         .withColumn("draw", F.xxhash64("doc_id", "size", F.lit(seed)))
-        .withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
+        .withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
     )
     buckets = materialize(keyed.groupBy("key", "bucket").agg(F.sum("size").alias("bucket_size")), "mix-buckets")
     sizes = buckets.groupBy("key").agg(F.sum("bucket_size").alias("source_size"))
