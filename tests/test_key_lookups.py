@@ -6,9 +6,21 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, day, frame, make_registry, make_warehouse, post, product_row, rows, written_plans
+from tests.support import (
+    NOW,
+    assert_matches_sql,
+    day,
+    frame,
+    make_registry,
+    make_warehouse,
+    post,
+    product_row,
+    rows,
+    written_plans,
+)
 from tonemill.operators import keys, moves
 from tonemill.plans import scoring
+from tonemill.queries import scoring as queries
 from tonemill.runtime import materialize
 from tonemill.session import preferring
 
@@ -60,6 +72,12 @@ def test_a_daily_run_shuffles_only_checksums_and_filtered_rows_of_product(spark,
     assert "partial_bit_xor" in checksums and "might_contain" in lookup
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_the_daily_run_by_checksums_gives_the_stated_rows(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(queries.daily_scoring(spark, folder), folder, queries.DAILY_SCORING_SQL)
+
+
 def test_only_the_cells_of_stray_rows_are_looked_into(warehouse):
     store = partial(materialize, purpose="test")
     doubtful = {key for (key,) in rows(moves.doubtful_ids(warehouse.staging.read(), warehouse.product.read(), store))}
@@ -74,8 +92,9 @@ def test_an_orphan_cannot_hide_a_lost_row_in_its_cell(spark, folder, monkeypatch
 
 
 def test_an_upsert_filters_product_before_it_is_shuffled(spark, folder, warehouse):
+    model = make_registry(spark, folder).champion("m")
     with written_plans() as plans:
-        scoring.rescore(warehouse, make_registry(spark, folder).champion("m"), NOW)
+        scoring.rescore(warehouse, model, NOW)
     (lookup,) = steps_before_the_shuffle(plans[:1], "product")
     assert "might_contain" in lookup
     assert rows(warehouse.product.read().where(F.col("predicted_sentiment") == 1), "staging_tweet_id") == [(ORPHAN,)]

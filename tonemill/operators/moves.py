@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tonemill.operators.keys import key_lookup
 from tonemill.operators.rows import update_rows
+from tonemill.parallelism import fits_broadcast
 from tonemill.runtime import Store
 
 # A day's posts are checked against its product rows in so many cells, each by a count and a checksum of its ids.
@@ -45,9 +46,17 @@ def doubtful_ids(staging: DataFrame, product: DataFrame, store: Store) -> DataFr
         return store(staging.where(~F.col("moved_to_product")).select("tweet_id").union(moved))
 
 
-def unscored_ids(ids: DataFrame, product: DataFrame, store: Store) -> DataFrame:
-    """`unscored` for some ids, stored. Hardly any other product rows than theirs are shuffled."""
-    with key_lookup(ids.select(F.col("tweet_id").alias("staging_tweet_id"))) as find:
+def unscored_ids(staging: DataFrame, product: DataFrame, store: Store, all_unmoved: bool = False) -> DataFrame:
+    """The stored ids of the `unscored` posts, found without shuffling either table as a whole.
+
+    Unless product's ids are few enough to broadcast, only the `doubtful_ids` are looked up among them. Posts that are
+    known to be `all_unmoved` need no checksums.
+    """
+    ids = staging.select("tweet_id")
+    if fits_broadcast(staging_keys(product)):
+        return store(unscored(ids, product))
+    ids = ids if all_unmoved else doubtful_ids(staging, product, store)
+    with key_lookup(ids.toDF("staging_tweet_id")) as find:
         return store(unscored(ids, find(product)))
 
 

@@ -33,6 +33,12 @@ def _small_input_bytes(rows: DataFrame) -> int | None:
     return size if size < TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism else None
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and limit, would broadcast the rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores, by `keys` if given. A scan cannot, for it never divides a row group."""
     size = _small_input_bytes(rows) or 0

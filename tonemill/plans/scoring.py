@@ -75,9 +75,7 @@ def score_unscored(warehouse: Warehouse, model: Model | None, now: datetime, unm
     posts = ids = staging.read_open() if unmoved_only else staging.read()
     with temporary_tables(warehouse.spark, "unscored") as store:
         if base.segments:
-            scored = product.read(base.segments)
-            doubtful = posts.select("tweet_id") if unmoved_only else moves.doubtful_ids(posts, scored, store)
-            ids = moves.unscored_ids(doubtful, scored, store)
+            ids = moves.unscored_ids(posts, product.read(base.segments), store, unmoved_only)
             with key_lookup(ids) as wanted:
                 posts = wanted(posts) if unmoved_only else staging.read_found(wanted)
                 staged = product.stage(product_rows(posts, model), now)
