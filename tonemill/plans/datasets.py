@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.functions.cleaning import clean_strict
 from tonemill.functions.labels import class_index, class_name
-from tonemill.operators.datasets import SETS, set_sizes
+from tonemill.operators.datasets import SETS
 from tonemill.operators.encoding import SEQUENCE_LENGTH, VOCABULARY_SIZE, build_vocabulary, encode_texts
 from tonemill.operators.labeling import WINDOW_DAYS, latest_labels, pending_posts
 from tonemill.operators.splits import SEED, TEST_SHARE, split_random, split_stratified, split_summary
@@ -89,7 +89,7 @@ def build_training_set(
         raise DataError("the sets do not hold every labelled post exactly once")
     counts = {name: {row.sentiment: row.row_count for row in summary if row.dataset == name} for name in SETS}
     log.info("label counts: %s", counts)
-    sets.publish(examples, notes={"report": {"label_counts": counts, "unlabeled_posts": unlabeled}})
+    sets.publish(examples, report={"label_counts": counts, "unlabeled_posts": unlabeled})
     return TrainingSet(examples, counts, unlabeled)
 
 
@@ -113,10 +113,8 @@ def build_encoded_set(
 ) -> DataFrame:
     """Publish a random split of the labelled recent posts, and return what was published as model input."""
     posts, _, unlabeled = _labeled_pending(staging, answers, now, WINDOW_DAYS)
-    examples = split_random(posts, "tweet_id", seed=seed)
-    sizes = set_sizes(examples)
+    sizes = sets.publish(split_random(posts, "tweet_id", seed=seed), ["tweet_id"], {"unlabeled_posts": unlabeled})
     log.info("set sizes: %s", sizes)
-    sets.publish(examples, extra=["tweet_id"], notes={"report": {"sizes": sizes, "unlabeled_posts": unlabeled}})
     published = sets.read(f"tweet_id bigint, {EXAMPLE_SCHEMA}")
     indexed = published.select("tweet_id", "dataset", class_index("sentiment").alias("class_index"), "text")
     return encode_sets(vocabulary, indexed, length)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.operators.numbering import pin_positions
+from tonemill.runtime import observing
 from tonemill.sources.json_arrays import scan_json_arrays, scan_json_lines
 from tonemill.sources.storage import Storage, for_each_path
 from tonemill.sources.versioned import VersionedFolder
@@ -58,14 +59,20 @@ class PublishedSets:
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
 
-    def publish(self, examples: DataFrame, extra: Sequence[str] = (), notes: Mapping | None = None) -> None:
-        """Replace both sets by the examples' text, sentiment and `extra` columns. Refuses an empty set."""
+    def publish(self, examples: DataFrame, extra: Sequence[str] = (), report: Mapping | None = None) -> dict[str, int]:
+        """Replace both sets by the examples' text, sentiment and `extra` columns. Refuses an empty set.
+
+        The sets' sizes are counted while they are written. They are returned, and committed with the `report`.
+        """
         base = self.folder.snapshot()
+        examples, sizes = observing(examples, **{name: F.count_if(F.col("dataset") == name) for name in _SET_FOLDERS})
         records = examples.select(*extra, "text", "sentiment", F.concat("dataset", F.lit("_dataset")).alias("part"))
         staged = self.folder.stage(records, "json", F.col("part"), ignoreNullFields=False)
         if {segment.partition for segment in staged} != set(_SET_FOLDERS.values()):
             raise DataError("refusing to publish anything but a non-empty train set and a non-empty test set")
-        self.folder.commit(base, add=staged, drop=base.segments, notes=notes)
+        report = {**(report or {}), "sizes": sizes.get}
+        self.folder.commit(base, add=staged, drop=base.segments, notes={"report": report})
+        return report["sizes"]
 
     def paths(self) -> dict[str, str]:
         """Where the files of the 'train' and the 'test' set are now."""
