@@ -1,6 +1,7 @@
 """Encoding texts for the exported transformer, scoring with it, and fine-tuning it."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.odd_tables import TOKENIZER, WORD_PIECES
 from tests.support import NOW, accuracy, assert_matches_sql, frame, rows, run_sql
 from tonemill.errors import DataError
+from tonemill.functions.labels import CLASS_NAMES
 from tonemill.operators import transformer
 from tonemill.operators.encoder_network import AdamW, EncoderPass, padded_groups, train_pass
 from tonemill.operators.subwords import encode_subwords, read_word_pieces
@@ -40,6 +42,20 @@ def tensors_of(model, column="weights"):
     return {name: np.reshape(values, dims) for name, dims, values in sorted(listed)}
 
 
+@pytest.fixture(scope="module")
+def assert_plain_classes(data_dir, champion, tokenizer):
+    """Checks the staging posts' classes against the champion's tensors, run without Spark or the exported graph."""
+    keys, texts = zip(*run_sql(data_dir, "SELECT tweet_id, content FROM staging_posts")[1])
+    tensors, expected = tensors_of(champion), {}
+    for places, ids, mask in padded_groups([tokenizer.encode(text).ids for text in texts]):
+        expected |= {keys[place]: logits for place, logits in zip(places, EncoderPass(tensors, ids, mask).logits)}
+
+    def check(classes):
+        assert [key for key, logits in expected.items() if logits[classes[key]] < logits.max() - 1e-4] == []
+
+    return check
+
+
 def test_words_are_cut_into_the_longest_pieces_or_unknown_as_a_whole(spark):
     expected = {
         "GOOD goo, bad!": "good go ##o b ##ad",
@@ -128,7 +144,7 @@ def test_the_fine_tuned_version_loads_again_and_has_learned_the_classes(spark, d
     assert accuracy(rows(result, "true_class", "predicted_class")) >= 0.8
 
 
-def test_the_champion_scores_every_staging_post_into_product(spark, data_dir, champion, tokenizer):
+def test_the_champion_scores_every_staging_post_into_product(spark, data_dir, assert_plain_classes):
     product = queries.transformer_batch_scoring(spark, data_dir)
     expected = f"""
         SELECT coalesce(staging_tweet_id, tweet_id) AS staging_tweet_id, coalesce(p.topic, s.topic) AS topic,
@@ -137,8 +153,12 @@ def test_the_champion_scores_every_staging_post_into_product(spark, data_dir, ch
                if(tweet_id IS NULL, p.processed_at, {sql.NOW}) AS processed_at
         FROM product_posts p FULL JOIN staging_posts s ON staging_tweet_id = tweet_id"""
     assert_matches_sql(product.drop("predicted_sentiment"), data_dir, expected)
-    classes, tensors = dict(rows(product, "staging_tweet_id", "predicted_sentiment")), tensors_of(champion)
-    keys, texts = zip(*run_sql(data_dir, "SELECT tweet_id, content FROM staging_posts")[1])
-    for places, ids, mask in padded_groups([tokenizer.encode(text).ids for text in texts]):
-        for place, logits in zip(places, EncoderPass(tensors, ids, mask).logits):
-            assert logits[classes[keys[place]]] > logits.max() - 1e-4
+    assert_plain_classes(dict(rows(product, "staging_tweet_id", "predicted_sentiment")))
+
+
+def test_a_teacher_labels_every_post_and_a_second_run_asks_nothing(spark, data_dir, folder, assert_plain_classes):
+    labeled = rows(queries.teacher_labels(spark, data_dir, folder))
+    assert_plain_classes({key: CLASS_NAMES.index(sentiment) for key, sentiment, _ in labeled})
+    portions = sorted(Path(folder).rglob("*.parquet"))
+    assert rows(queries.teacher_labels(spark, data_dir, folder)) == labeled
+    assert sorted(Path(folder).rglob("*.parquet")) == portions

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
-from tonemill.functions.labels import CLASSES
+from tonemill.functions.labels import CLASS_NAMES, CLASSES
 from tonemill.operators.encoder_network import AdamW, EncoderPass, Tensors, padded_groups, train_pass
 from tonemill.operators.encoding import SEQUENCE_LENGTH
 from tonemill.operators.scoring import BATCH_SIZE, BatchModel
@@ -92,6 +92,17 @@ def open_scorer(files_location: str, tensors_location: str) -> Callable[[list[st
     return score
 
 
+@dataclass
+class _Teacher:
+    files_location: str
+    tensors_location: str
+    score: Callable[[list[str]], np.ndarray] | None = None
+
+    def __call__(self, texts: list[str]) -> list[str]:
+        self.score = self.score or open_scorer(self.files_location, self.tensors_location)
+        return [CLASS_NAMES[index] for index in self.score(texts).argmax(axis=1)]
+
+
 @dataclass(frozen=True, eq=False)
 class Transformer:
     """One version: its (`file_name`, `file_bytes`) and its (`tensor_name`, `dims`, `weights`)."""
@@ -104,6 +115,10 @@ class Transformer:
         load = partial(open_scorer, self.files.location, self.tensors.location)
         return BatchModel(load, self.batch_size).with_logits(rows, text)
 
+    def labeler(self) -> Callable[[list[str]], list[str]]:
+        """The version as a function from texts to class names, which each task loads at its first call."""
+        return _Teacher(self.files.location, self.tensors.location)
+
 
 def load_transformer(files: DataFrame, tensors: DataFrame) -> Transformer | None:
     """The version in the rows of its files and tensors; None unless it has a tokenizer and a network."""

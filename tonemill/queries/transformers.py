@@ -6,8 +6,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.errors import DataError
 from tonemill.operators import subwords
 from tonemill.operators.encoding import SEQUENCE_LENGTH
+from tonemill.operators.labeling import asking, label_distinct
 from tonemill.operators.scoring import BATCH_SIZE
 from tonemill.plans.datasets import SUBWORD_EXAMPLES, encode_for_model
 from tonemill.plans.scoring import rescore
@@ -93,3 +95,17 @@ def transformer_batch_scoring(spark: SparkSession, data_dir: str, batch_size: in
     champion = export.transformer_registry("events", "files").champion(TRANSFORMER)
     rescore(warehouse, champion and replace(champion, batch_size=batch_size), EXPORT_TIME, days=None)
     return warehouse.product.read()
+
+
+def teacher_labels(spark: SparkSession, data_dir: str, journal_folder: str | None = None) -> DataFrame:
+    """Label all staging posts with the transformer's champion, as examples for a cheaper model to learn from.
+
+    Each distinct text is asked about once. Given the same `journal_folder`, a later run asks only about new texts.
+    """
+    export = Export(spark, data_dir)
+    teacher = export.transformer_registry("events", "files").champion(TRANSFORMER)
+    if teacher is None:
+        raise DataError(f"{TRANSFORMER} has no champion to label with")
+    posts = export.read("staging_posts").select("tweet_id", "content")
+    labeled = label_distinct(posts, asking(teacher.labeler(), journal_folder=journal_folder))
+    return labeled.select("tweet_id", "sentiment", "copies")
