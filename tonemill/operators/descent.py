@@ -11,6 +11,9 @@ from tonemill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Steps grow with the root of a token's holders, up to this many. More shards are large ones, which need no such help.
+_MOST_HOLDERS = 256
+
 
 class Shard(NamedTuple):
     """Examples as flat arrays. `tokens` holds each example's tokens, one by one, as places in the weights."""
@@ -83,7 +86,7 @@ def descend(
         errors[rows, :, classes] -= 1
 
         touched, places = np.unique(tokens, return_inverse=True)
-        idf, holders = state.idf[touched, None, None], state.holders[touched, None, None]
+        idf, holders = state.idf[touched, None, None], np.minimum(state.holders[touched, None, None], _MOST_HOLDERS)
         gradient = idf * _sum_by(places, (errors * used[:, :, None])[owners], len(touched))
         square = (gradient**2).sum(axis=2, keepdims=True)
         squares[touched] += holders * square
