@@ -3,13 +3,28 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOW, WEIGHTS, assert_matches_sql, day, hit, make_registry, rows, write_parquet
+from tests.support import (
+    NOW,
+    WEIGHTS,
+    assert_matches_sql,
+    day,
+    hit,
+    make_registry,
+    make_warehouse,
+    post,
+    rows,
+    write_parquet,
+)
 from tonemill import cli
 from tonemill.functions.labels import CLASS_NAMES
 from tonemill.operators.dashboard import COUNTS
+from tonemill.plans.datasets import SUBWORD_EXAMPLES
 from tonemill.plans.warehouse import Warehouse
 from tonemill.queries.registry import CURRENT_ALIASES_SQL
-from tonemill.sources.schemas import LABELER_ANSWERS, RAW_POSTS, TOPIC_TAGS
+from tonemill.queries.transformers import ENCODE_SUBWORDS_SQL
+from tonemill.sources.chat import Reply
+from tonemill.sources.schemas import FEED_POSTS, LABELER_ANSWERS, RAW_POSTS, TOPIC_TAGS
+from tonemill.sources.table import Table
 
 
 def run(command, **options):
@@ -59,6 +74,30 @@ def test_from_hits_to_a_model_to_the_dashboard(spark, folder, capsys):
     assert warehouse.posts().count() == 0
 
 
+def test_phrases_from_a_text_file_are_searched(spark, folder):
+    feed = write_parquet(f"{folder}/feed.parquet", FEED_POSTS, [(n, day(n), "A fine day") for n in (1, 2, 3)])
+    Path(folder, "phrases.txt").write_text("fine day\n\nnight\n")
+    limits = {"until": "2024-01-03", "max_results": 1}
+    assert run("search", feed=feed, phrases=f"{folder}/phrases.txt", output=f"{folder}/found", **limits) == 0
+    assert rows(spark.read.parquet(f"{folder}/found")) == [("fine day", 2, day(2), 1)]
+
+
+def test_texts_are_encoded_with_a_registered_tokenizer(spark, folder, odd_dir):
+    run("adopt", table=f"{folder}/registry/files", files=f"{odd_dir}/transformer_files.parquet")
+    version = {"registry": f"{folder}/registry", "model": "tone_encoder", "version": 1}
+    assert run("encode-subwords", **version, labeled=f"{odd_dir}/labeled_posts.parquet", output=f"{folder}/ids") == 0
+    assert_matches_sql(Table(spark, f"{folder}/ids", SUBWORD_EXAMPLES).read(), odd_dir, ENCODE_SUBWORDS_SQL)
+
+
+def test_posts_are_labelled_on_the_real_clock(spark, folder, monkeypatch):
+    # The endpoint and its reply are made up for the test.
+    monkeypatch.setattr(cli, "ChatLabeler", lambda *_: lambda text: Reply(200, '{"sentiment": "NEUTRAL"}'))
+    make_warehouse(spark, folder, [post(1), post(2)])
+    places = {name: f"{folder}/{name}" for name in ("warehouse", "answers", "calls")}
+    assert run("label", **places, url="https://labeler.invalid", model="m", pause_seconds=0.05) == 0
+    assert rows(Table(spark, places["answers"], LABELER_ANSWERS).read(), "tweet_id") == [(1,), (2,)]
+
+
 def test_a_ready_made_query_is_written_out(spark, folder, odd_dir):
     assert run("query", name="registry.current_aliases", export=odd_dir, output=f"{folder}/aliases") == 0
     assert_matches_sql(spark.read.parquet(f"{folder}/aliases"), odd_dir, CURRENT_ALIASES_SQL)
