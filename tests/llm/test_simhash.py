@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,11 +16,13 @@ from tests.llm.support import (
     with_clashes,
     words,
 )
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 from tonemill.llm import queries
-from tonemill.llm.components import connected_components
+from tonemill.llm.components import _large_star, connected_components
 from tonemill.llm.hamming_trie import linked_groups, spanning_links
 from tonemill.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tonemill.runtime import materialize
+from tonemill.session import preferring
 
 
 def fingerprint(text: str | None) -> int:
@@ -73,6 +76,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert rows(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
 
 
+def test_a_star_of_a_million_nodes_is_split_over_tasks(spark):
+    store = partial(materialize, purpose="star")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    with preferring(spark, settings):
+        moved = _large_star(store(spark.range(1, 1_000_001).selectExpr("id AS node", "0L AS root")), store)
+        assert len(moved.toArrow()) == 1_000_000 and "skew=true" in physical_plan(moved)
+
+
 def test_odd_texts_and_a_large_group_of_copies(spark):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1].upper() + " more", *["TWO words"] * 1_100]
     prints = [fingerprint(text) for text in texts]
