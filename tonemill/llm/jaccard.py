@@ -33,6 +33,9 @@ from tonemill.runtime import Store, materialize, observing, temporary_tables
 _WEIGHT_SHINGLES = 1_024
 _HASH_BITS = 58
 
+# The join hint for a side that grows with the corpus, and so is not to be broadcast even while it is small.
+_GROWS = "merge"
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -88,7 +91,7 @@ def _with_shingles(docs: DataFrame, settings: Jaccard, heads_only: bool = False)
 
 def _screened(heads: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """The distinct sets, without those in whose head more shingles are in no other head than a partner may lack."""
-    once = heads.select("set_no", "shingles").join(distinct, "set_no", "left_semi")
+    once = heads.select("set_no", "shingles").join(distinct.hint(_GROWS), "set_no", "left_semi")
     held = once.select("set_no", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.min("set_no").alias("set_no"), F.count("*").alias("holders"))
     own = holders.where(F.col("holders") == 1).groupBy("set_no").agg(F.count("*").alias("own"))
@@ -103,13 +106,15 @@ def _ordered(texts: DataFrame, chosen: DataFrame, settings: Jaccard, store: Stor
     """
     wanted = chosen.select("doc_id", "set_no", F.col("digest").alias("wanted"))
     with key_lookup(wanted.select("doc_id")) as find:
-        whole = _with_shingles(find(texts).join(wanted, "doc_id"), settings).where(F.col("digest") == F.col("wanted"))
-        held = store(whole.select("set_no", "shingles")).select("set_no", F.explode("shingles").alias("shingle"))
+        whole = _with_shingles(find(texts).join(wanted.hint(_GROWS), "doc_id"), settings)
+        whole = store(whole.where(F.col("digest") == F.col("wanted")).select("set_no", "shingles"))
+    held = whole.select("set_no", F.explode("shingles").alias("shingle"))
     shared = store(held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     level = F.floor(F.log2("holders"))
     element = F.shiftleft(level - 32, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     listed = F.sort_array(F.collect_set(element)).alias("elements"), F.sum(level).alias("levels")
-    sets = join_back(held, shared, "shingle", "holders").groupBy("set_no").agg(*listed).join(chosen, "set_no")
+    counted = join_back(held, shared.hint(_GROWS), "shingle", "holders")
+    sets = counted.groupBy("set_no").agg(*listed).join(chosen, "set_no")
     typical = (F.col("levels") / F.col("size")).alias("typical")
     able = sets.where(F.size("elements") >= _least_overlap(settings.percent))
     return able.select("set_no", F.col("doc_id").alias("label"), "size", typical, "elements")
@@ -126,14 +131,19 @@ def _prepare(docs: DataFrame, settings: Jaccard, store: Store) -> tuple[DataFram
     return heads.drop("shingles"), distinct, store(_ordered(texts, chosen, settings, store))
 
 
-def _leaders(sets: DataFrame, percent: int, store: Store) -> DataFrame:
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Replace the elements by their `length` and the `firsts`, after which too few are left for a link."""
+    length = F.size("elements").cast("bigint")
+    firsts = F.slice("elements", 1, (length - _least_overlap(percent) + 1).cast("int"))
+    return sets.withColumns({"length": length, "firsts": firsts}).drop("elements")
+
+
+def _leaders(prefixes: DataFrame, percent: int, store: Store) -> DataFrame:
     """The `leader` of each first shingle at which a set might begin to overlap enough with one of another label.
 
     `reach` is the size of the largest partner that the set's remaining length suffices for.
     """
-    length = F.size("elements").cast("bigint")
-    firsts = F.slice("elements", 1, (length - _least_overlap(percent) + 1).cast("int"))
-    entries = sets.select("set_no", "label", "size", "typical", length.alias("length"), F.posexplode(firsts))
+    entries = prefixes.select("set_no", "label", "size", "typical", "length", F.posexplode("firsts"))
     entries = entries.withColumnRenamed("col", "element").withColumns(
         {
             "reach": F.expr(f"({100 + percent} * (length - pos)) div {percent} - size"),
@@ -165,8 +175,8 @@ def _at_best_leader(leaders: DataFrame) -> DataFrame:
     return chosen.withColumn("leader", F.explode("leader"))
 
 
-def _meet(sets: DataFrame, guests: DataFrame, settings: Jaccard, store: Store, all_parts: bool = True) -> GroupedData:
-    """Bring each leader's guests together in cells of bounded weight, grouped into tasks.
+def _seats(guests: DataFrame, settings: Jaccard, store: Store, all_parts: bool = True) -> DataFrame:
+    """Seat each leader's guests in cells of bounded weight.
 
     The guests with the leader's label are dealt into settled parts and the others into open parts. A cell is an open
     part with a settled one or, with `all_parts`, with another open one. Settled parts need never meet.
@@ -184,9 +194,14 @@ def _meet(sets: DataFrame, guests: DataFrame, settings: Jaccard, store: Store, a
     for_open = F.sequence(F.lit(0) if all_parts else open_parts, open_parts + settled_parts - 1)
     others = F.when(settled, F.sequence(F.lit(0), open_parts - 1)).otherwise(F.array_remove(for_open, own))
     cells = F.transform(others, lambda other: F.xxhash64("leader", F.least(own, other), F.greatest(own, other)))
-    seats = join_back(guests, per_leader, "leader", "guests").withColumn("cell", F.explode(cells))
+    seats = join_back(guests, per_leader, "leader", "guests")
+    return seats.select("set_no", "label", "weight", F.explode(cells).alias("cell"))
+
+
+def _meet(sets: DataFrame, seats: DataFrame, settings: Jaccard, store: Store) -> GroupedData:
+    """Bring the sets to their seats, and group the cells into tasks of about a part's weight."""
     seats, totals = observing(seats, weight=F.zeroifnull(F.sum("weight")))
-    seated = store(seats.select("set_no", "label", "cell")).join(sets.select("set_no", "size", "elements"), "set_no")
+    seated = store(seats).join(sets.select("set_no", "size", "elements").hint(_GROWS), "set_no")
     tasks = 1 + totals.get["weight"] // settings.part_sets
     return seated.withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task")
 
@@ -232,10 +247,11 @@ def similarity_groups(docs: DataFrame, settings: Jaccard = Jaccard()) -> DataFra
     percent = settings.percent
     with temporary_tables(docs.sparkSession, "jaccard") as store:
         rows, distinct, sets = _prepare(docs, settings, store)
-        likely = _meet(sets, _at_best_leader(_leaders(sets, percent, store)), settings, store, all_parts=False)
-        known = connected_components(_spanning_links(likely, percent))
-        guests = _at_all_leaders(_leaders(_relabelled(sets, "label", known), percent, store))
-        further = _spanning_links(_meet(sets, guests, settings, store), percent)
+        prefixes = _prefixes(sets, percent)
+        likely = _seats(_at_best_leader(_leaders(prefixes, percent, store)), settings, store, all_parts=False)
+        known = connected_components(_spanning_links(_meet(sets, likely, settings, store), percent))
+        guests = _at_all_leaders(_leaders(_relabelled(prefixes, "label", known), percent, store))
+        further = _spanning_links(_meet(sets, _seats(guests, settings, store), settings, store), percent)
         labelled = store(_relabelled(distinct, "doc_id", connected_components(further.union(known))))
         return materialize(_per_document(rows, labelled, "component_id"), "similarity-groups")
 
@@ -255,7 +271,8 @@ def similar_pairs(docs: DataFrame, settings: Jaccard = Jaccard()) -> SimilarPair
 
     with temporary_tables(docs.sparkSession, "jaccard") as store:
         rows, distinct, ordered = _prepare(docs, settings, store)
-        meetings = _meet(ordered, _at_all_leaders(_leaders(ordered, settings.percent, store)), settings, store)
+        guests = _at_all_leaders(_leaders(_prefixes(ordered, settings.percent), settings.percent, store))
+        meetings = _meet(ordered, _seats(guests, settings, store), settings, store)
         pairs = meetings.applyInArrow(walk, "a bigint, b bigint, overlap bigint, similarity double").distinct()
         members = _per_document(rows, distinct, "representative")
         return SimilarPairs(materialize(pairs, "similar-pairs"), materialize(members, "set-members"))
