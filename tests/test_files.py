@@ -8,14 +8,21 @@ from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import column_values, day, frame, hit, rows
 from tonemill.errors import DataError
-from tonemill.functions.strict_json import parse_objects
+from tonemill.functions.strict_json import parse_object
+from tonemill.functions.text import bind
 from tonemill.session import preferring
+from tonemill.sources import csv_files
 from tonemill.sources.csv_files import CsvExport, pair_columns
 from tonemill.sources.dataset_files import PublishedSets, read_set
+from tonemill.sources.json_arrays import scan_json_arrays
 from tonemill.sources.lake import RawLake
 from tonemill.sources.raw_files import count_new_records, new_files, read_raw_files
 from tonemill.sources.schemas import RAW_POSTS
@@ -96,20 +103,33 @@ def test_a_text_of_any_length_is_read_whole(spark, folder):
     assert rows(read_raw_files(spark, folder).records.selectExpr("length(text)")) == [(20_000_100,)]
 
 
-def test_damaged_documents_are_judged_as_the_standard_library_judges_them(spark):
-    def texts_of(document):
+def test_damaged_objects_are_judged_as_the_standard_library_judges_them(spark):
+    def text_of(document):
         try:
-            records = json.loads(document)
-        except ValueError:
+            return [json.loads(document).get("text")]
+        except (ValueError, AttributeError):
             return None
-        listed = isinstance(records, list) and all(isinstance(record, dict) for record in records)
-        return [record.get("text") for record in records] if listed else None
 
-    draw, sound = random.Random(5), json.dumps([{"text": 'a "b"\n', "tags": [1.5, {"c": None}]}, {}, {"text": "é"}])
+    def parsed(document):
+        return bind(parse_object(document, "text string"), lambda item: F.when(item.isNotNull(), F.array(item["text"])))
+
+    draw, sound = random.Random(5), json.dumps({"text": 'é "b"\n', "tags": [1.5, {"c": None}, {}]})
     places = [draw.randint(0, len(sound)) for _ in range(3_000)]
     documents = [sound[:at] + draw.choice([*'[]{}",:\\ \n0x', "", sound]) + sound[at + at % 2 :] for at in places]
-    found = column_values(spark, "string", documents, lambda text: parse_objects(text, "text string")["text"])
-    assert found == [texts_of(document) for document in documents]
+    documents += [f"{sound},{sound}", f'{sound},{{}}],"other":[1']
+    assert column_values(spark, "string", documents, parsed) == [text_of(document) for document in documents]
+
+
+def test_a_file_that_changes_after_its_inspection_is_set_aside(spark, folder, monkeypatch):
+    def rewrite_and_scan(*arguments):
+        Path(folder, "busy.json").write_text("[{}, {}]")
+        return scan_json_arrays(*arguments)
+
+    for name in ("busy.json", "still.json"):
+        Path(folder, name).write_bytes(ONE)
+    monkeypatch.setattr("tonemill.sources.raw_files.scan_json_arrays", rewrite_and_scan)
+    found = read_raw_files(spark, folder)
+    assert (found.unreadable, rows(found.records, "file_name")) == (["busy.json"], [("still.json",)])
 
 
 def test_large_array_files_are_judged_like_small_ones(spark, folder):
@@ -122,11 +142,13 @@ def test_large_array_files_are_judged_like_small_ones(spark, folder):
 
 
 def test_only_files_after_the_last_one_are_opened(spark, folder):
-    for name in ("raw_1.json", "raw_2.json", "raw_3.json"):
-        Path(folder, name).write_text("[{}, {}]")
-    counts = count_new_records(spark, folder, after="raw_2.json")
-    assert rows(counts) == [("raw_3.json", 2)]
-    assert [path[-10:] for path in counts.inputFiles()] == ["raw_3.json"]
+    # The older entries are folders, which cannot be opened at all.
+    for name in ("raw_1.json", "raw_2.json"):
+        Path(folder, name).mkdir()
+    Path(folder, "raw_3.json").write_text("[{}, {}]")
+    assert rows(count_new_records(spark, folder, after="raw_2.json")) == [("raw_3.json", 2)]
+    with pytest.raises(Exception, match="raw_2.json"):
+        count_new_records(spark, folder, after="raw_1.json").collect()
     assert rows(count_new_records(spark, folder, after="raw_3.json")) == []
     with pytest.raises(DataError):
         new_files(spark, f"{folder}/missing")
@@ -172,14 +194,14 @@ def test_sets_read_the_same_as_arrays_and_as_lines(spark, folder, reading):
 def test_a_missing_or_unreadable_set_is_an_error(spark, folder, content):
     if content is not None:
         Path(folder, "set.json").write_text(content)
-    with pytest.raises(Exception, match="no data set|not JSON|unreadable JSON|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="no data set|unreadable JSON"):
         read_set(spark, f"{folder}/set.json").collect()
 
 
 @pytest.mark.parametrize("content", [*NOT_ONE_DOCUMENT.values(), b"{}{}", b"{},{}", b"{} done", b"{}\n" + ONE])
 def test_a_set_with_anything_besides_its_records_cannot_even_be_counted(spark, folder, content):
     Path(folder, "set.json").write_bytes(content)
-    with pytest.raises(Exception, match=r"set\.json is not JSON|unreadable JSON .*: set\.json"):
+    with pytest.raises(Exception, match=r"unreadable JSON .*: set\.json"):
         read_set(spark, folder).count()
 
 
@@ -228,6 +250,23 @@ def test_blank_records_and_stray_quotes_keep_their_places(spark, folder, end):
     ]
 
 
+def test_a_long_csv_with_a_byte_order_mark_keeps_its_order(spark, folder):
+    lines = ["text,id", *(f"{n},{n}" for n in range(1, 250_001)), "", ""]
+    Path(folder, "x.csv").write_text("\n".join(lines), "utf-8-sig")
+    paired = pair_columns(spark, {"text": f"{folder}/x.csv"})
+    assert paired.count() == paired.where("text = string(record_no)").count() == 250_000
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text('a",\r\n é', max_size=40), max_size=30), st.sampled_from(["\n", "\r\n"]), st.booleans())
+def test_csv_values_come_back_wherever_the_blocks_end(values, line_end, quote_empty):
+    quoted = ('"{}"'.format(value.replace('"', '""')) if value or quote_empty else "" for value in values)
+    content = line_end.join(["text", *quoted, ""]).encode()
+    with patch.object(csv_files, "_BLOCK_SIZES", (7, 48, 200)):
+        found = csv_files._values(lambda: pa.BufferReader(content), "text")
+        assert [value for block in found for value in block.to_pylist()] == [value or None for value in values]
+
+
 @pytest.mark.parametrize("content", ['text\n"cut off', 'text\n"cut off\n', 'id,text\n1,"cut', "text\na,b\n"])
 def test_malformed_csv_is_refused(spark, folder, content):
     Path(folder, "x.csv").write_text(content)

@@ -14,28 +14,17 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import bind
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 _SEAL = f"seal_{uuid.uuid4().hex}"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-    "maxStringLen": str(2**31 - 1),
-}
 
 
-def parse_objects(text: Column, fields: str) -> Column:
-    """The `fields` of each object of a text that is one array of objects; null for any other text."""
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), F.try_validate_utf8(text), F.lit(f',[{{"{_SEAL}":true}}]]}}'))
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct with the `fields` of a text that is one object; null for any other text."""
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), F.try_validate_utf8(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def unsealed(envelope: Column) -> Column:
-        objects, seal = F.get(envelope[_SEAL], 0), F.get(F.get(envelope[_SEAL], 1), 0)
-        return F.when(envelope["damage"].isNull() & seal[_SEAL] & F.forall(objects, F.isnotnull), objects)
-
-    schema = f"{_SEAL} array<array<struct<{fields}, {_SEAL} boolean>>>, damage string"
-    return bind(F.from_json(sealed, schema, _STRICT), unsealed)
+        return F.when(envelope["damage"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL], F.get(envelope[_SEAL], 0))
 
-
-def parse_object(text: Column, fields: str) -> Column:
-    """The `fields` of a text that is one object; null for any other text."""
-    listed = parse_objects(F.concat(F.lit("["), text, F.lit("]")), fields)
-    return bind(listed, lambda objects: F.when(F.size(objects) == 1, objects[0]))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damage string"
+    return bind(F.from_json(sealed, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"}), unsealed)

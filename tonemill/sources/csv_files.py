@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import re
+import csv
+import io
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
-from pyarrow import csv
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.operators.numbering import number_by_position, pin_positions
-from tonemill.parallelism import batched_listing
-from tonemill.sources.storage import Storage, file_name, literal_glob
+from tonemill.runtime import ship_with_tasks
+from tonemill.sources.task_files import Opener, filled_files, map_files
 from tonemill.sources.versioned import VersionedFolder
 
+ship_with_tasks(__name__)
+
 # Quoting every value keeps outer white space, and keeps a record of one empty value from being a blank line.
 WRITE_OPTIONS = {
     "header": True,
@@ -30,52 +33,85 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-_HEADER = re.compile(rb'(?:"[^"]*"|[^\r\n])*')
-_BATCH_RECORDS = 10_000
+# A file is parsed in blocks of the first size, and again in larger ones if a record does not fit.
+_BLOCK_SIZES = (1 << 20, 1 << 25, 1 << 30)
+
+
+class _SealedFile(io.RawIOBase):
+    """A stream with one more record at its end. No block ends between CR and LF, where Arrow would drop the LF."""
+
+    def __init__(self, stream: pa.NativeFile, record: str):
+        self._stream, self._record, self._ahead = stream, record.encode(), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        self._ahead += self._stream.read(max(size + 1 - len(self._ahead), 0))
+        if self._record and len(self._ahead) <= size:
+            self._ahead += self._record if self._ahead.endswith((b"\r", b"\n")) else b"\n" + self._record
+            self._record = b""
+        size -= self._ahead.startswith(b"\r\n", size - 1)
+        block, self._ahead = self._ahead[:size], self._ahead[size:]
+        return block
+
+
+def _blocks(open_file: Opener, name: str, block_size: int) -> Iterator[pa.Array]:
+    """A column's values, block by block. An added last record shows up a quote that is never closed."""
+    with io.TextIOWrapper(open_file(), "utf-8-sig", newline="") as lines:
+        header = next(csv.reader(lines), [])
+    if name not in header:
+        raise ValueError(f"missing columns: {name}")
+    seal, reading = uuid.uuid4().hex, arrow_csv.ReadOptions(use_threads=False, block_size=block_size)
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=len(header) > 1)
+    as_text = {"column_types": {name: pa.string()}, "null_values": [""], "strings_can_be_null": True}
+    converting = arrow_csv.ConvertOptions(include_columns=[name], **as_text)
+    sealed = _SealedFile(open_file(), ",".join([seal] * len(header)))
+    for block in arrow_csv.open_csv(sealed, reading, parsing, converting):
+        if block[name][-1:].to_pylist() == [seal]:
+            yield block[name][:-1]
+            return
+        yield block[name]
+    raise ValueError("a quoted value is cut off")
+
+
+def _values(open_file: Opener, name: str) -> Iterator[pa.Array]:
+    given = 0
+    for block_size in _BLOCK_SIZES:
+        try:
+            passed = 0
+            for values in _blocks(open_file, name, block_size):
+                yield values[max(given - passed, 0) :]
+                passed += len(values)
+            return
+        except pa.ArrowInvalid as error:
+            if "block size" not in str(error) or block_size == _BLOCK_SIZES[-1]:
+                raise
+            given = max(given, passed)
 
 
 def read_column(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The `value`s of one column of a CSV file, or of a folder of them, in their written order per `file_name`.
 
-    Empty values are null, and so is a blank line of a one-column file. A file that cannot be read gives one row, which
+    Empty values are null, and so is a blank line of a one-column file. A file that cannot be read ends in a row that
     has the `problem`. Spark's own reader skips blank lines and rewrites line ends inside values, which would shift or
-    change the records, so tasks use Arrow's vectorised parser. Each takes whole files, of up to 2 GiB.
+    change the records, so a task streams each file, of any size, through Arrow's vectorised parser.
     """
 
-    def values(content: bytes) -> pa.Array:
-        def parsed(data: bytes, keep_blank_lines: bool, **converting) -> pa.Table:
-            reading = csv.ReadOptions(use_threads=False, block_size=len(data) + 1)
-            parsing = csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=not keep_blank_lines)
-            return csv.read_csv(pa.BufferReader(data), reading, parsing, csv.ConvertOptions(**converting))
-
-        header = parsed(_HEADER.match(content)[0] + b"\n", True).column_names
-        if name not in header:
-            raise ValueError(f"missing columns: {name}")
-        # A quote that is never closed would swallow this last record.
-        seal = uuid.uuid4().hex
-        ending = ("" if content.endswith((b"\n", b"\r")) else "\n") + ",".join([seal] * len(header))
-        as_text = {"column_types": {name: pa.string()}, "null_values": [""], "strings_can_be_null": True}
-        column = parsed(content + ending.encode(), len(header) == 1, include_columns=[name], **as_text)[name]
-        if column[-1].as_py() != seal:
-            raise ValueError("a quoted value is cut off")
-        return column[:-1].combine_chunks()
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, file in zip(batch["content"], batch["file_name"]):
-                try:
-                    found, problem = values(content.as_py()), None
-                except ValueError as error:
-                    found, problem = pa.nulls(1, pa.string()), f"{error} in {file} of {path}"
-                repeated = (pa.repeat(value, len(found)) for value in (file, pa.scalar(problem, pa.string())))
-                yield from pa.table([found, *repeated], ["value", "file_name", "problem"]).to_batches(_BATCH_RECORDS)
-
-    files = [file for file, size in Storage(spark).data_files(path).items() if size]
+    def read(file: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
+        def batch_of(values: pa.Array, problem: str | None = None) -> pa.RecordBatch:
+            repeated = (pa.repeat(pa.scalar(text, pa.string()), len(values)) for text in (file, problem))
+            return pa.record_batch([values, *repeated], ["value", "file_name", "problem"])
+
+        try:
+            yield from map(batch_of, _values(open_file, name))
+        except (ValueError, csv.Error) as error:
+            yield batch_of(pa.nulls(1, pa.string()), f"{error} in {file} of {path}")
+
+    folder, files = filled_files(spark, path)
     if not files:
         raise DataError(f"missing columns: {name} in {path}")
-    with batched_listing(spark):
-        contents = spark.read.format("binaryFile").load(list(map(literal_glob, files)))
-    return contents.select("content", file_name()).mapInArrow(parse, "value string, file_name string, problem string")
+    return map_files(spark, folder, files, read, "value string, file_name string, problem string")
 
 
 def pair_columns(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:

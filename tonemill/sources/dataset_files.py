@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from tonemill.errors import DataError
 from tonemill.operators.numbering import pin_positions
 from tonemill.runtime import observing
-from tonemill.sources.json_arrays import scan_json_arrays, scan_json_lines
-from tonemill.sources.storage import Storage, for_each_path
+from tonemill.sources.json_arrays import inspect_files, scan_json_arrays, scan_json_lines
+from tonemill.sources.task_files import filled_files
 from tonemill.sources.versioned import VersionedFolder
 
 EXAMPLE_SCHEMA = "text string, sentiment string"
@@ -24,26 +23,18 @@ _SET_FOLDERS = {"train": "train_dataset", "test": "test_dataset"}
 def read_set(spark: SparkSession, path: str, schema: str = EXAMPLE_SCHEMA) -> DataFrame:
     """A file, or a folder of files, each a JSON array or JSON lines.
 
-    A missing set is an error at once. A file with anything else in it, even after its last record, fails whichever
-    action reads it, by name.
+    Missing or unreadable content is an error, even if it follows a file's last record. A bad line fails whichever
+    action reads it; all else is found at once.
     """
-    storage = Storage(spark)
-    files = [name for name, size in storage.data_files(path).items() if size]
-    if not files:
+    folder, names = filled_files(spark, path)
+    if not names:
         raise DataError(f"there is no data set at {path}")
-
-    def holds_array(name: str) -> bool:
-        first = storage.first_byte(name, skipped=codecs.BOM_UTF8 + b" \t\r\n")
-        if first not in (b"[", b"{"):
-            raise DataError(f"{name} is not JSON")
-        return first == b"["
-
-    is_array = dict(zip(files, for_each_path(holds_array, files)))
-    arrays = scan_json_arrays(spark, [name for name in files if is_array[name]], schema)
-    lines = scan_json_lines(spark, [name for name in files if not is_array[name]], schema)
-    refused = F.when(~F.col("intact"), F.raise_error(F.concat(F.lit(f"unreadable JSON in {path}: "), "file_name")))
-    records = arrays.where(refused.otherwise(F.isnotnull("record_no"))).drop("record_no")
-    return records.union(lines.where(refused.otherwise(True))).drop("file_name", "intact")
+    found = inspect_files(spark, folder, names).collect()
+    if unreadable := sorted(file.file_name for file in found if file.records is None and file.opening != "{"):
+        raise DataError(f"unreadable JSON in {folder}: {', '.join(unreadable)}")
+    arrays = scan_json_arrays(spark, folder, [file.file_name for file in found if file.records], schema)
+    lines = scan_json_lines(spark, folder, [file.file_name for file in found if file.opening == "{"], schema)
+    return arrays.union(lines).drop("file_name")
 
 
 def read_sets(spark: SparkSession, paths: Mapping[str, str], schema: str = EXAMPLE_SCHEMA) -> DataFrame:

@@ -1,53 +1,96 @@
 """Files of JSON records, as one array or as one object per line, each checked up to its last byte.
 
-Lines are read in parallel. An array is parsed by one task, which needs about six times the file's size in memory, so
-a writer should start a new array file after a hundred megabytes or so.
+Spark's JSON reader stops after the first value of a file or line, and ignores what follows. So lines are parsed with
+`parse_object`, and an array file is first gone through by the standard library's parser, in a task that opens it with
+PyArrow. Lines are read in parallel. An array is read by one task, which needs about four times the file's size in
+memory, so a writer should start a new array file after a few hundred megabytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import codecs
+import json
+from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonemill.functions.strict_json import parse_object, parse_objects
+from tonemill.functions.strict_json import STRICT_JSON, parse_object
 from tonemill.operators.rows import with_column_once
 from tonemill.parallelism import batched_listing
-from tonemill.runtime import local_rows
+from tonemill.runtime import local_rows, ship_with_tasks
 from tonemill.sources.storage import file_name, literal_glob
+from tonemill.sources.task_files import Opener, map_files
 
-_BYTE_ORDER_MARK = "\ufeff"
+ship_with_tasks(__name__)
 
+_CHUNK_BYTES = 1 << 20
+_WHITE_SPACE = " \t\r\n"
+
+# Spark's parser must not stop at a limit of its own in a file that has passed the inspection.
+_AS_INSPECTED = {"maxNestingDepth": 2**31 - 1, "maxNumLen": 2**31 - 1}
+
+
+class Inspection(NamedTuple):
+    """A file's first character after any white space, and its number of `records` if it is one array of objects."""
+
+    opening: str
+    records: int | None
+
+
+def _inspect(stream: pa.NativeFile) -> Inspection:
+    """Only the structure matters here, so every character is held in one byte, and objects are dropped once parsed."""
+    decoded, opening = codecs.iterdecode(iter(partial(stream.read, _CHUNK_BYTES), b""), "utf-8-sig"), ""
+    chunks = (chunk.encode("ascii", "replace").decode() for chunk in decoded)
+    try:
+        start = next(filter(None, (chunk.lstrip(_WHITE_SPACE) for chunk in chunks)), "")
+        if (opening := start[:1]) != "[":
+            return Inspection(opening, None)
+        # `int` refuses the constants NaN and Infinity, which are no JSON.
+        items = json.loads("".join(chain([start], chunks)), object_pairs_hook=lambda _: dict, parse_constant=int)
+    except (ValueError, RecursionError):
+        return Inspection(opening, None)
+    return Inspection(opening, len(items) if items.count(dict) == len(items) else None)
 
-def _texts(spark: SparkSession, paths: Collection[str], whole_files: bool) -> DataFrame:
-    if not paths:
-        return local_rows(spark, [], "file_name string, value string")
-    with batched_listing(spark):
-        texts = spark.read.text(list(map(literal_glob, paths)), wholetext=whole_files)
-    return texts.select(file_name(), F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("value"))
 
+def inspect_files(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """The `file_name` and Inspection of each named file of a folder."""
 
-def _unpacked(parsed: DataFrame, fields: str, *others: str) -> DataFrame:
-    return parsed.select(*(F.col("record")[name].alias(name) for name in StructType.fromDDL(fields).names), *others)
+    def inspect(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
+        with open_file() as stream:
+            opening, records = _inspect(stream)
+        yield pa.record_batch({"file_name": [name], "opening": [opening], "records": pa.array([records], pa.int64())})
 
+    return map_files(spark, folder, names, inspect, "file_name string, opening string, records bigint")
 
-def scan_json_arrays(spark: SparkSession, paths: Collection[str], fields: str) -> DataFrame:
-    """The `fields` of each file's records, with `file_name`, `record_no` from 1, and whether the file is `intact`.
 
-    A file is intact if it is exactly one array of objects, in UTF-8. Any other file, and one with an empty array, gives
-    a single row without a `record_no`. A file without bytes gives no row, and so never counts as intact.
+def _paths(folder: str, names: Collection[str]) -> list[str]:
+    return [literal_glob(f"{folder}/{name}") for name in names]
+
+
+def scan_json_arrays(spark: SparkSession, folder: str, names: Collection[str], fields: str) -> DataFrame:
+    """The `fields` and `file_name` of the records of inspected array files, in their written order.
+
+    A file that has been damaged since its inspection fails the action.
     """
-    files = with_column_once(_texts(spark, paths, True), "records", parse_objects(F.col("value"), fields))
-    judged = files.withColumn("intact", F.isnotnull("records"))
-    listed = judged.select("file_name", "intact", F.posexplode_outer("records").alias("place", "record"))
-    numbered = listed.withColumn("record_no", F.col("place").cast("bigint") + 1)
-    return _unpacked(numbered, fields, "file_name", "record_no", "intact")
-
-
-def scan_json_lines(spark: SparkSession, paths: Collection[str], fields: str) -> DataFrame:
-    """The `fields` of each line that is not blank, with `file_name` and whether it is `intact`: exactly one object."""
-    lines = _texts(spark, paths, False).where(F.col("value").rlike(r"\S"))
-    parsed = with_column_once(lines, "record", parse_object(F.col("value"), fields))
-    return _unpacked(parsed.withColumn("intact", F.isnotnull("record")), fields, "file_name", "intact")
+    if not names:
+        return local_rows(spark, [], f"{fields}, file_name string")
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **STRICT_JSON, **_AS_INSPECTED)
+    with batched_listing(spark):
+        return reader.json(_paths(folder, names), fields).select("*", file_name())
+
+
+def scan_json_lines(spark: SparkSession, folder: str, names: Collection[str], fields: str) -> DataFrame:
+    """The `fields` and `file_name` of each line that is not blank. One that is not just an object fails the action."""
+    if not names:
+        return local_rows(spark, [], f"{fields}, file_name string")
+    with batched_listing(spark):
+        lines = spark.read.text(_paths(folder, names)).select("value", file_name()).where(F.col("value").rlike(r"\S"))
+    refused = F.raise_error(F.concat(F.lit(f"unreadable JSON in {folder}: "), "file_name"))
+    parsed = with_column_once(lines, "record", F.coalesce(parse_object(F.col("value"), fields), refused))
+    return parsed.select(*(F.col("record")[name].alias(name) for name in StructType.fromDDL(fields).names), "file_name")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
 from tonemill.functions.times import parse_time
-from tonemill.runtime import local_rows, materialize, observing
-from tonemill.sources.json_arrays import scan_json_arrays
+from tonemill.operators.numbering import pin_positions
+from tonemill.runtime import local_rows
+from tonemill.sources.json_arrays import inspect_files, scan_json_arrays
 from tonemill.sources.schemas import RAW_RECORD
 from tonemill.sources.storage import Storage
 
@@ -52,22 +53,25 @@ def new_files(spark: SparkSession, folder: str, after: str | None = None) -> lis
 
 def count_new_records(spark: SparkSession, folder: str, after: str | None = None) -> DataFrame:
     """The number of `records` in each new file, null if it is unreadable. Older files are not opened."""
-    names = new_files(spark, folder, after)
-    listed = local_rows(spark, [{"file_name": name} for name in names], "file_name string")
-    scanned = scan_json_arrays(spark, [f"{folder}/{name}" for name in names], RECORD_SCHEMA)
-    records = F.when(F.bool_or("intact"), F.count("record_no")).alias("records")
-    return scanned.unionByName(listed, allowMissingColumns=True).groupBy("file_name").agg(records)
+    return inspect_files(spark, folder, new_files(spark, folder, after)).drop("opening")
 
 
 def read_named_files(spark: SparkSession, folder: str, names: Collection[str]) -> RawFiles:
-    """Read each file once. One that is not a single whole array is set aside with all its records, and reported."""
-    scanned = scan_json_arrays(spark, [f"{folder}/{name}" for name in names], RECORD_SCHEMA)
-    scanned, seen = observing(scanned, intact=F.collect_set(F.when(F.col("intact"), F.col("file_name"))))
-    records = materialize(scanned, "raw-files").where(F.isnotnull("record_no")).drop("intact")
-    intact = sorted(seen.get["intact"])
-    if unreadable := sorted(set(names).difference(intact)):
+    """Store and number the files' records. A file that is not one whole array is set aside, and reported.
+
+    So is one that gives other than the inspected number of records, because it has been written to in between.
+    """
+    expected = {row.file_name: row.records for row in inspect_files(spark, folder, names).dropna().collect()}
+    pinned = pin_positions(scan_json_arrays(spark, folder, expected, RECORD_SCHEMA))
+    spans = pinned.groupBy("file_name").agg(F.count("*").alias("records"), F.min("_position").alias("_first")).collect()
+    found = {span.file_name: span.records for span in spans}
+    intact = {name for name, records in expected.items() if found.get(name, 0) == records}
+    if unreadable := sorted(set(names) - intact):
         log.warning("skipping unreadable files: %s", ", ".join(unreadable))
-    return RawFiles(records, intact, unreadable)
+    starts = [span.asDict() for span in spans if span.file_name in intact]
+    records = pinned.join(local_rows(spark, starts, "file_name string, _first bigint"), "file_name")
+    numbered = records.withColumn("record_no", F.col("_position") - F.col("_first") + 1).drop("_position", "_first")
+    return RawFiles(numbered, sorted(intact), unreadable)
 
 
 def read_raw_files(spark: SparkSession, folder: str, after: str | None = None) -> RawFiles:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _CALLS_AT_ONCE = 8
-_CHUNK_BYTES = 4096
 
 
 class Storage:
@@ -87,15 +86,6 @@ class Storage:
         with closing(files.open(location)) as stream:
             return bytes(stream.readAllBytes())
 
-    def first_byte(self, path: str, skipped: bytes) -> bytes:
-        """The file's first byte that is not one of `skipped`, however far in it is; empty if there is none."""
-        files, location = self._open(path)
-        with closing(files.open(location)) as stream:
-            while chunk := bytes(stream.readNBytes(_CHUNK_BYTES)):
-                if rest := chunk.lstrip(skipped):
-                    return rest[:1]
-        return b""
-
     def create(self, path: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Returns False, changing nothing, if the name is taken."""
         files, location = self._open(path)
