@@ -9,12 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, rows, run_sql
+from tests.support import assert_matches_sql, physical_plan, rows, run_sql, written_plans
 from tonemill import queries
 from tonemill.queries import datasets, ingest, service, streams
 
 MODULES = [importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
 
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
 STATED = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in MODULES
@@ -36,11 +38,13 @@ def comparisons(request, spark, data_dir, odd_dir):
         folder = {"ordinary": data_dir, "odd": odd_dir}[export]
         result = query(spark.newSession(), folder)
         assert_matches_sql(result, folder, statement)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert not re.search(UNSCALABLE, physical_plan(result))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    with written_plans() as plans, ThreadPoolExecutor(6) as pool:
+        outcomes = {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    assert [plan for plan in plans if re.search(UNSCALABLE, plan)] == []
+    return outcomes
 
 
 @pytest.mark.parametrize("export", ["ordinary", "odd"])
