@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models. README.md in this folder describes them.
 
-They share three rules. A null text counts as an empty one. Input columns pass through, except that one named like a
-result column is replaced. A table without rows gives a result without rows.
+They share these rules. A null text counts as an empty one. Input columns pass through, except that one named like a
+result column is replaced. A table without rows gives a result without rows. Where a row's result depends on that row
+alone, repeated rows each get it. A text is never cut, and needs some tens of times its size in its task's memory.
 """
 
 from tonemill.runtime import ship_with_tasks
