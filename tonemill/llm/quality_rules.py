@@ -18,7 +18,6 @@ from tonemill.llm.batches import Columns, annotate
 from tonemill.llm.columns import carrying, released, whole_text
 from tonemill.llm.isolation_forest import IsolationForest
 from tonemill.llm.text_statistics import STATISTICS, text_statistics
-from tonemill.runtime import materialize
 
 # The ratios that each forest splits on. None of them is a length, since a long document is no worse for it.
 FAMILIES = {
@@ -142,13 +141,3 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, settings: RuleSett
     *steps, good, bad = (column.to_numpy() for column in histogram.columns)
     limits = calibrated_limits(np.column_stack(steps), good, bad, settings.max_false_rejections)
     return replace(rules, max_scores=limits / _SCORE_STEPS)
-
-
-def fit_and_drop(docs: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """The documents that rules fitted on these same documents keep.
-
-    Each text is measured once, and stored beside its statistics, so that none has to be shuffled to its verdict.
-    """
-    measured = measure(carrying(docs, doc_id=F.col("doc_id"), text=F.col("text"))).drop("text")
-    measured = materialize(measured, "measured-documents")
-    return released(judge(measured, fit_quality_rules(measured, labels, settings)).where("kept"))
