@@ -1,7 +1,8 @@
 """From raw documents to token ids in training order: filter twice, remove near copies, mix the sources and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of exported tables, in which
-the filters find their labels. All but the last return the documents' own columns. This belongs to `tonemill.llm`.
+the filters find their labels. All but the last return the documents' own columns, and no rows for an empty table.
+This belongs to `tonemill.llm`.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ from tonemill.llm import bpe, curriculum, quality_classifier, quality_rules, sim
 from tonemill.llm.columns import word_count
 from tonemill.llm.queries import WEIGHT_CURVES, held_out, read_table, read_vocabulary
 from tonemill.llm.stored_order import with_steps
-from tonemill.runtime import materialize
+from tonemill.runtime import materialize, temporary_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and anomalous documents, and so those whose text is null or empty."""
+    """Drop short, repetitive and anomalous documents, and so those whose text is null or empty.
+
+    Repeated rows stay or go together. Texts are measured again to be judged, which spares shuffling them to their
+    stored statistics.
+    """
     measured = materialize(quality_rules.measure(docs.select("doc_id", "text")).drop("text"), "text-statistics")
     rules = quality_rules.fit_quality_rules(measured, read_table(spark, sf_dir, "labels"))
     return quality_rules.drop_rejected(docs, rules)
@@ -25,7 +30,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score below one half.
 
-    The classifier learns from the exported documents, since the rules have left few bad examples among `docs`.
+    The classifier learns from the exported documents, since the rules have left few bad examples among `docs`. A null
+    text is scored as an empty one, and repeated rows stay or go together.
     """
     labels = read_table(spark, sf_dir, "labels").where(~held_out(3))
     network = quality_classifier.fit_quality_classifier(read_table(spark, sf_dir, "documents"), labels)
@@ -33,14 +39,18 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once. Texts without words are one group."""
+    """Keep the document with the smallest id of each group of near copies, once.
+
+    Texts without words are one group, and different texts under one id are judged each on its own.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the curriculum takes it, which is up to three times or never, in training order.
 
-    A null source is a source like any other, and a document without words is never taken.
+    A null source is a source like any other, and a document without words is never taken. Repeated rows count as
+    separate documents, and equal positions go by source and id.
     """
     packed = docs.selectExpr("doc_id", "source", "struct(*) AS document")
     schedule = curriculum.rotating_schedule(docs, WEIGHT_CURVES)
@@ -51,7 +61,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by `n_tokens` and `token_ids`, which are 0 and empty for a null or empty text.
 
-    `step` is the row's place, from 1, in the order in which the mix stored it. A trainer reads the rows by it.
+    `step` is the row's place, from 1, in the order in which the mix stored it. A trainer reads the rows by it. Repeated
+    rows each get their step, and input columns with one of the three new names are replaced.
     """
     return bpe.encode(with_steps(docs), read_vocabulary()).drop("text")
 
@@ -66,8 +77,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the exported documents. Each stage's result is stored as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the exported documents. Each result is stored as Parquet, and all but the last removed."""
+    docs, (last_name, last_stage) = read_table(spark, sf_dir, "documents"), STAGES[-1]
+    with temporary_tables(spark, "stages") as store:
+        for _, stage in STAGES[:-1]:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
