@@ -24,7 +24,7 @@ from tonemill.sources.csv_files import CsvExport, pair_columns
 from tonemill.sources.dataset_files import PublishedSets, read_set
 from tonemill.sources.json_arrays import scan_json_arrays
 from tonemill.sources.lake import RawLake
-from tonemill.sources.raw_files import count_new_records, new_files, read_raw_files
+from tonemill.sources.raw_files import count_new_records, new_files, read_named_files, read_raw_files
 from tonemill.sources.schemas import RAW_POSTS
 from tonemill.sources.storage import Storage
 from tonemill.sources.versioned import Segment
@@ -120,7 +120,7 @@ def test_damaged_objects_are_judged_as_the_standard_library_judges_them(spark):
     assert column_values(spark, "string", documents, parsed) == [text_of(document) for document in documents]
 
 
-def test_a_file_that_changes_after_its_inspection_is_set_aside(spark, folder, monkeypatch):
+def test_a_file_that_vanishes_or_changes_while_it_is_read_is_set_aside(spark, folder, monkeypatch):
     def rewrite_and_scan(*arguments):
         Path(folder, "busy.json").write_text("[{}, {}]")
         return scan_json_arrays(*arguments)
@@ -128,8 +128,8 @@ def test_a_file_that_changes_after_its_inspection_is_set_aside(spark, folder, mo
     for name in ("busy.json", "still.json"):
         Path(folder, name).write_bytes(ONE)
     monkeypatch.setattr("tonemill.sources.raw_files.scan_json_arrays", rewrite_and_scan)
-    found = read_raw_files(spark, folder)
-    assert (found.unreadable, rows(found.records, "file_name")) == (["busy.json"], [("still.json",)])
+    found = read_named_files(spark, folder, ["busy.json", "gone.json", "still.json"])
+    assert (found.unreadable, rows(found.records, "file_name")) == (["busy.json", "gone.json"], [("still.json",)])
 
 
 def test_large_array_files_are_judged_like_small_ones(spark, folder):

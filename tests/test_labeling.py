@@ -205,12 +205,14 @@ def test_the_chat_client_sends_the_text_and_returns_the_raw_reply(monkeypatch):
             raise HTTPError(request.full_url, int(text), "refused", {"Retry-After": "7"}, None)
         if text == "slow":
             raise TimeoutError
+        if text == "filtered":
+            return io.BytesIO(b'{"choices": []}')
         return io.BytesIO(json.dumps({"choices": [{"message": {"content": f"about {text}"}}]}).encode())
 
     ask = ChatLabeler("https://labeler.invalid/chat/completions", "some-model", "LABELER_KEY", send=send)
     assert ask("é") == Reply(200, "about é")
     assert sent[0].get_header("Authorization") == "Bearer made-up-key"
-    assert (ask("429"), ask("slow")) == (Reply(429, retry_after=7), Reply(None))
+    assert (ask("429"), ask("slow"), ask("filtered")) == (Reply(429, retry_after=7), Reply(None), Reply(200))
     assert [text for text in ("é", "400", "429", "503", "slow") if not ask(text).shows_trouble()] == ["é", "400"]
     with pytest.raises(HTTPError):
         ask("401")

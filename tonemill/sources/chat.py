@@ -78,3 +78,6 @@ class ChatLabeler:
             return Reply(error.code, retry_after=retry_after(error.headers))
         except (OSError, HTTPException):
             return Reply(None)
+        except (ValueError, LookupError, TypeError):
+            # The call was served, but its body holds no message.
+            return Reply(SERVED)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Collection, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -59,10 +60,11 @@ def _inspect(stream: pa.NativeFile) -> Inspection:
 
 
 def inspect_files(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
-    """The `file_name` and Inspection of each named file of a folder."""
+    """The `file_name` and Inspection of each named file of a folder. One that has vanished counts as empty."""
 
     def inspect(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
-        with open_file() as stream:
+        opening, records = "", None
+        with suppress(FileNotFoundError), open_file() as stream:
             opening, records = _inspect(stream)
         yield pa.record_batch({"file_name": [name], "opening": [opening], "records": pa.array([records], pa.int64())})
 
