@@ -82,15 +82,32 @@ def test_table_counts_follow_the_seatings_of_single_customers():
     assert np.bincount(drawn) / len(drawn) == pytest.approx(expected / expected.sum(), abs=0.005)
 
 
+def distance_from_exact(drawn: np.ndarray, customers: int, rate: float, discount: float) -> float:
+    """The largest gap between the distribution functions of the drawn and the true numbers of tables."""
+    logits = log_stirling(discount, customers)[customers] + np.arange(customers + 1) * math.log(rate)
+    expected, found = np.exp(logits - logits.max()).cumsum(), np.bincount(drawn, minlength=customers + 1).cumsum()
+    return np.abs(found / found[-1] - expected / expected[-1]).max()
+
+
 @pytest.mark.parametrize("rate", [1e-30, 0.01, 0.9, 2, 60, 400, 5_000, 1e7])
 @pytest.mark.parametrize(("customers", "discount"), [(5, 0.3), (257, 0.6), (600, 0.85)])
 def test_crowded_dishes_follow_the_whole_exact_distribution(rate, customers, discount):
-    logits = log_stirling(discount, customers)[customers] + np.arange(customers + 1) * math.log(rate)
-    expected = np.exp(logits - logits.max()).cumsum()
     drawn = crowd_tables(np.full(5_000, customers), np.full(5_000, float(rate)), discount, np.random.default_rng(0))
-    found = np.bincount(drawn, minlength=customers + 1).cumsum()
     # The Kolmogorov-Smirnov bound at a level of one in a thousand.
-    assert np.abs(found / found[-1] - expected / expected[-1]).max() < 1.95 / math.sqrt(5_000)
+    assert distance_from_exact(drawn, customers, rate, discount) < 1.95 / math.sqrt(5_000)
+
+
+@pytest.mark.parametrize("rate", [851, 1_200, 2_000, 5_000, 1e5, 1e7, 1e12])
+@pytest.mark.parametrize("customers", [1_001, 2_000])
+def test_dishes_with_thousands_of_tables_stay_close_to_the_exact_distribution(rate, customers):
+    drawn = sample_tables(np.full(40_000, customers), np.full(40_000, float(rate)), 0.85, np.random.default_rng(0))
+    assert distance_from_exact(drawn, customers, rate, 0.85) < 0.05
+
+
+def test_every_draw_can_be_made_exact():
+    dishes = np.full(5, 2_000), np.full(5, 1_200.0), 0.85
+    exact = crowd_tables(*dishes, np.random.default_rng(0))
+    assert sample_tables(*dishes, np.random.default_rng(0), exact_tables=math.inf).tolist() == exact.tolist()
 
 
 def test_a_dish_with_a_billion_customers_is_seated():

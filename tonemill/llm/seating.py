@@ -13,6 +13,7 @@ import numpy as np
 
 # Up to so many customers the distribution is looked up, and beyond it is drawn by rejection. Both are exact.
 TABULATED_CUSTOMERS = 256
+EXACT_TABLES = 1_000
 
 _PROPOSED_AT_ONCE = 1 << 18
 _MOST_TRIES = 64
@@ -85,8 +86,33 @@ def crowd_tables(customers: np.ndarray, rates: np.ndarray, discount: float, rand
     return tables
 
 
-def sample_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Draw the number of tables of each dish exactly, in a time that follows its tables rather than its customers."""
+def vast_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Binomial draws with the mean and variance that the saddle point of S's generating function gives."""
+    low, high = np.full(len(rates), -60.0), np.zeros(len(rates))
+    for _ in range(60):
+        middle = (low + high) / 2
+        y, z = np.exp(middle), -np.expm1(middle)
+        covariance = rates * z * y ** (discount - 1)
+        too_many = covariance + (1 - discount) * z / y > customers - 1
+        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
+    mean = np.minimum(rates * -np.expm1(discount * middle) / discount, customers - 1)
+    explained = covariance**2 / (covariance * (1 + (1 - discount) * z / y) + (1 - discount) * z / y**2)
+    trials = np.clip(np.rint(mean**2 / np.maximum(explained, 1e-200)), np.ceil(mean), 2.0**53).astype(np.int64)
+    return np.minimum(1 + random.binomial(trials, mean / trials), customers)
+
+
+def sample_tables(
+    customers: np.ndarray,
+    rates: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+    exact_tables: float = EXACT_TABLES,
+) -> np.ndarray:
+    """Draw the number of tables of each dish, exactly for any number of customers.
+
+    Only a dish that is due more than `exact_tables` gets the approximate `vast_tables`, since an exact draw takes up
+    to the power 1.5 of its tables in time. Give infinity to have every draw exact.
+    """
     tables, rates = np.minimum(customers, 1), np.maximum(rates, 1e-100)
     stirling = log_stirling(discount, TABULATED_CUSTOMERS)
     for most in 2 ** np.arange(1, TABULATED_CUSTOMERS.bit_length()):
@@ -95,8 +121,9 @@ def sample_tables(customers: np.ndarray, rates: np.ndarray, discount: float, ran
         logits += np.arange(most)[:, None] * np.log(rates[chosen])
         mass = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
         tables[chosen] += (mass < random.random(len(chosen)) * mass[-1]).sum(axis=0)
-    crowded = customers > TABULATED_CUSTOMERS
-    tables[crowded] = crowd_tables(customers[crowded], rates[crowded], discount, random)
+    crowded, vast = customers > TABULATED_CUSTOMERS, np.minimum(customers, rates / discount) > exact_tables
+    for chosen, draw in ((crowded & ~vast, crowd_tables), (crowded & vast, vast_tables)):
+        tables[chosen] = draw(customers[chosen], rates[chosen], discount, random)
     return tables
 
 
