@@ -1,15 +1,19 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import frame, rows
 from tonemill.llm import queries
-from tonemill.llm.hash_forest import HASH_BITS, grow_forest, hyperplanes, query_strings
-from tonemill.llm.neighbours import ForestSettings, build_index, measured_recall, nearest_neighbours
+from tonemill.llm.forest_index import ForestSettings, build_index, by_tree, hashed, usable_vectors, visit_pages
+from tonemill.llm.hash_forest import HASH_BITS, descend, hyperplanes, query_strings, row_strings
+from tonemill.llm.neighbours import measured_recall, nearest_neighbours
 
 VECTORS = "vec_id bigint, embedding array<float>"
+ANSWER = ("query_id", "rank", "vec_id", "score")
 
 
 def brute_force(vectors: dict[int, list[float]], asked: list[int], count: int) -> list[tuple]:
@@ -21,38 +25,81 @@ def brute_force(vectors: dict[int, list[float]], asked: list[int], count: int) -
     return found
 
 
-def test_candidates_are_all_rows_under_the_longest_prefix_that_has_enough():
-    vectors, planes = np.random.default_rng(0).normal(size=(300, 5)), hyperplanes(5, 4, 1)
-    forest = grow_forest(np.arange(300), vectors, planes)
-    for strings in query_strings(vectors[:10], planes):
-        shared = np.zeros(300, int)
-        differences = (forest.strings ^ strings.repeat(300)).tolist()
-        np.maximum.at(shared, forest.rows, [HASH_BITS - difference.bit_length() for difference in differences])
-        for wanted in (1, 7, 100, 300):
-            expected = np.flatnonzero(shared >= np.sort(shared)[-wanted])
-            assert forest.candidates(strings, wanted).tolist() == expected.tolist()
+def clustered(clusters: int, spread: float) -> np.ndarray:
+    """Unit vectors in clusters of 40."""
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(clusters, 32)).repeat(40, axis=0) + spread * random.normal(size=(40 * clusters, 32))
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def test_clustered_unit_vectors_need_few_candidates():
-    random = np.random.default_rng(0)
-    vectors = random.normal(size=(100, 32)).repeat(40, axis=0) + 0.3 * random.normal(size=(4_000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    planes, asked = hyperplanes(32, 32, 1), vectors[::50]
-    forest = grow_forest(np.arange(4_000), vectors, planes)
-    assert forest.candidates_needed(asked, query_strings(asked, planes), 10, 0.97) < 400
+def shared_bits(strings: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    return HASH_BITS - np.vectorize(lambda difference: int(difference).bit_length())(strings ^ asked)
+
+
+def test_a_descent_counts_the_strings_that_part_at_each_level():
+    strings = query_strings(np.random.default_rng(0).normal(size=(300, 5)), hyperplanes(5, 1, 1))[:, 0]
+    held, asked = np.sort(strings[5:]), strings[:10]
+    for top in (0, 3):
+        shared = [(query, bits) for query, own in enumerate(asked) for bits in shared_bits(held, own) if bits >= top]
+        assert {(query, level): size for query, level, size in zip(*descend(held, asked, top))} == Counter(shared)
+
+
+def test_candidates_are_all_rows_under_the_longest_prefix_that_has_enough(spark):
+    matrix, planes = np.random.default_rng(0).normal(size=(300, 12)), hyperplanes(12, 4, 1)
+    table = frame(spark, "vec_id bigint, embedding array<double>", enumerate(matrix.tolist()))
+    strings, expected = row_strings(matrix, planes, np.linalg.norm(matrix, axis=1).max()), []
+    for query, own in enumerate(query_strings(matrix[:40], planes)):
+        shared = shared_bits(strings, own)
+        under = shared >= np.sort(shared, axis=None)[-4 * 7]
+        scores = np.cumsum(matrix * matrix[query], axis=1)[:, -1]
+        best = sorted(np.flatnonzero(under.any(axis=1)), key=lambda row: -scores[row])[:7]
+        expected += [(query, rank, row, scores[row], under.sum()) for rank, row in enumerate(best, 1)]
+    index = build_index(table, ForestSettings(trees=4, page_bytes=1_000, seed=1))
+    assert rows(nearest_neighbours(index, table.where("vec_id < 40"), 7, recall=0.01, exclude_self=False)) == expected
+
+    paths = by_tree(hashed(usable_vectors(table.where("vec_id < 40")), index.settings, query_strings))
+    prefixes = paths.withColumn("level", (F.col("id") % 12).cast("int"))
+    pages = rows(index.pages, "tree", "page", "first", "last")
+    due = [
+        (page, query)
+        for query, own_tree, string, level in rows(prefixes, "id", "tree", "string", "level")
+        for tree, page, first, last in pages
+        if tree == own_tree and first >> HASH_BITS - level <= string >> HASH_BITS - level <= last >> HASH_BITS - level
+    ]
+    assert rows(visit_pages(index, prefixes, "id").select("page", F.explode("asking.id"))) == sorted(due)
+
+
+def test_work_on_clustered_vectors_grows_far_less_than_rows_times_queries(spark):
+    work = []
+    for clusters in (100, 400):
+        vectors = dict(enumerate(clustered(clusters, 0.1).tolist()))
+        table = frame(spark, VECTORS, vectors.items())
+        index = build_index(table, ForestSettings(page_bytes=16_000))
+        found = rows(nearest_neighbours(index, table.where("vec_id % 50 = 0"), 10))
+        exact = brute_force(vectors, list(range(0, len(vectors), 50)), 10)
+        assert len({row[:3:2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
+        work.append(sum(scored for _, rank, _, _, scored in found if rank == 1))
+    assert work[1] < 6 * work[0]
+
+
+def test_clustered_unit_vectors_need_few_candidates(spark):
+    table = frame(spark, VECTORS, enumerate(clustered(100, 0.3).tolist()))
+    found = nearest_neighbours(build_index(table, ForestSettings(trees=32, seed=1)), table.where("vec_id % 50 = 0"), 10)
+    assert found.agg(F.min("n_scored")).first()[0] < 400
 
 
-def test_recall_over_several_shards_with_uneven_lengths_and_many_copies(spark):
+def test_recall_over_several_pages_with_uneven_lengths_and_many_copies(spark):
     random = np.random.default_rng(1)
     matrix = (random.normal(size=(1_500, 16)) * random.lognormal(0, 0.5, (1_500, 1))).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = frame(spark, VECTORS, vectors.items())
-    index = build_index(table, ForestSettings(trees=16, shard_bytes=90_000))
-    assert index.shards == {16: 5}
+    index = build_index(table, ForestSettings(trees=16, page_bytes=12_800))
+    sizes = [size for (size,) in rows(index.pages.select(F.size("id")))]
+    assert max(sizes) <= 200 and sum(sizes) == 16 * 1_001
     asked = table.where("vec_id % 4 = 0")
     exact = nearest_neighbours(index, asked, 5, recall=1)
-    assert rows(exact) == brute_force(vectors, list(range(0, 1_500, 4)), 5)
+    assert rows(exact, *ANSWER) == brute_force(vectors, list(range(0, 1_500, 4)), 5)
     assert measured_recall(nearest_neighbours(index, asked, 5), exact) >= 0.9
 
 
@@ -63,7 +110,8 @@ def test_odd_vectors(spark):
     table = with_clashes(frame(spark, VECTORS, records), ["id", "vector", "length", "shard", "score"])
     index, none = build_index(table), frame(spark, VECTORS, [])
     asked = frame(spark, VECTORS, [*enumerate(unusable), *usable[:2], usable[-1], (20, [1.0, 1.0, 1.0])])
-    assert rows(nearest_neighbours(index, asked, 20)) == [(10, 1, 11, 2.0), (10, 2, 12, 2.0), (10, 3, 13, -1.0)]
+    found = rows(nearest_neighbours(index, asked, 20), *ANSWER)
+    assert found == [(10, 1, 11, 2.0), (10, 2, 12, 2.0), (10, 3, 13, -1.0)]
     assert nearest_neighbours(index, none, 3).collect() == []
     assert nearest_neighbours(build_index(none), asked, 3).collect() == []
 
@@ -71,7 +119,7 @@ def test_odd_vectors(spark):
 def test_recall_on_the_exported_embeddings(spark, data_dir):
     vectors = dict(rows(queries.read_table(spark, data_dir, "embeddings"), "vec_id", "embedding"))
     exact = brute_force(vectors, [key for key in vectors if key % 20 == 0], 20)
-    found = rows(queries.nearest_embeddings(spark, data_dir))
+    found = rows(queries.nearest_embeddings(spark, data_dir), *ANSWER)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
     assert [row[3] for row in found] == pytest.approx([np.dot(vectors[row[0]], vectors[row[2]]) for row in found])

@@ -1,23 +1,20 @@
-"""A forest of hash prefixes (Bawa, Condie and Ganesan, 2005) over one shard of vectors, for inner-product search.
+"""The array work of a forest of hash prefixes (Bawa, Condie and Ganesan, 2005), for inner-product search.
 
 Each tree hashes a vector to a string of sides of random hyperplanes, and is kept as the sorted array of the strings.
-A query descends to its longest prefix match in any tree. All trees then ascend together, a bit at a time, until the
-rows below the shortened prefixes are enough. Those are all scored exactly.
+The rows under a prefix are a range of that array. A prefix's `level` is its number of bits.
 """
 
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 
-from tonemill.llm.batches import ranges
-
-HASH_BITS = 32
+HASH_BITS = 48
 
 _ROWS_AT_ONCE = 1024
-_PROBES = 64
+_SCORES_AT_ONCE = 1 << 20
 
 
 def hyperplanes(dimensions: int, trees: int, seed: int) -> np.ndarray:
@@ -29,71 +26,64 @@ def hyperplanes(dimensions: int, trees: int, seed: int) -> np.ndarray:
 
 
 def _strings(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Per point and tree, the hash string behind the tree's number, so that one sorted array can hold all trees."""
     parts = np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE))
-    strings = np.vstack([np.packbits(part @ planes > 0, axis=1).view(">u4") for part in parts])
-    return np.arange(strings.shape[1], dtype=np.uint64) << HASH_BITS | strings
+    octets = np.vstack([np.packbits(part @ planes > 0, axis=1) for part in parts])
+    return octets.reshape(len(points), -1, HASH_BITS // 8) @ (1 << np.arange(HASH_BITS - 8, -1, -8))
+
+
+def row_strings(vectors: np.ndarray, planes: np.ndarray, largest_norm: float) -> np.ndarray:
+    """A string per row and tree. One more coordinate evens the norms, so a larger inner product is a smaller angle."""
+    scaled = vectors / largest_norm
+    rest = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
+    return _strings(np.column_stack([scaled, rest]), planes)
 
 
 def query_strings(queries: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """A string per query and tree; its further coordinate is 0."""
     return _strings(queries, planes[:-1])
 
 
-class HashForest(NamedTuple):
-    """A shard's ascending ids and their vectors, the sorted strings of all trees, and the row of each string."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    strings: np.ndarray
-    rows: np.ndarray
-
-    def candidates(self, strings: np.ndarray, wanted: int) -> np.ndarray:
-        """All rows that share with a query's strings the longest prefix at which they number `wanted` or more."""
-        places = self.strings.searchsorted(strings)
-        beside = self.strings.take([places - 1, places], mode="clip")
-        unmatched = min(int((beside ^ strings).min()).bit_length(), HASH_BITS)
-        cut = np.arange(unmatched, HASH_BITS + 1, dtype=np.uint64)
-        prefixes = strings[:, None] >> cut << cut
-        starts = self.strings.searchsorted(prefixes)
-        sizes = self.strings.searchsorted(prefixes + (1 << cut)) - starts
-        wanted, found = min(wanted, len(self.ids)), np.zeros(len(self.ids), bool)
-        for level in np.flatnonzero(sizes.sum(axis=0) >= wanted):
-            found[self.rows[ranges(starts[:, level], sizes[:, level])]] = True
-            if np.count_nonzero(found) >= wanted:
-                break
-        return np.flatnonzero(found)
-
-    def best(self, rows: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the `count` nearest of the rows; ties go to the smaller id.
-
-        A matrix product rounds by the rows' places, so it only preselects. The scores that count are summed from left
-        to right, which makes those of equal vectors equal.
-        """
-        if len(rows) > count:
-            rough = self.vectors.take(rows, axis=0) @ query
-            rows = rows[~(rough < np.partition(rough, -count)[-count] - 1e-9 * np.abs(rough).max())]
-        scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
-        order = np.argsort(-scores, kind="stable")[:count]
-        return self.ids[rows[order]], scores[order]
-
-    def candidates_needed(self, queries: np.ndarray, strings: np.ndarray, count: int, recall: float) -> int:
-        """How many candidates some evenly spaced queries need to find the share `recall` of their true neighbours."""
-        probes = range(0, len(queries), math.ceil(len(queries) / _PROBES))
-        everything = np.arange(len(self.ids))
-        truths = [self.ids.searchsorted(self.best(everything, queries[probe], count)[0]) for probe in probes]
-        wanted = 4 * count
-        while wanted < len(self.ids):
-            hits = [np.isin(truth, self.candidates(strings[probe], wanted)) for probe, truth in zip(probes, truths)]
-            if np.mean(hits) >= recall:
-                break
-            wanted += wanted // 2
-        return wanted
-
-
-def grow_forest(ids: np.ndarray, vectors: np.ndarray, planes: np.ndarray) -> HashForest:
-    """One more coordinate gives all vectors the same length, so that a larger inner product is a smaller angle."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    strings = _strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)]), planes).T
-    rows = strings.argsort(axis=1)
-    return HashForest(ids, vectors, np.take_along_axis(strings, rows, axis=1).ravel(), rows.ravel().astype(np.int32))
+def prefix_ranges(strings: np.ndarray, asked: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted strings that share at least so many leading bits with the asked ones start and stop."""
+    free = HASH_BITS - levels.astype(np.int64)
+    lowest = asked >> free << free
+    return strings.searchsorted(lowest), strings.searchsorted(lowest + (1 << free))
+
+
+def descend(strings: np.ndarray, asked: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, level, number of strings that share just that many bits), from level `top` down to the longest match."""
+    starts, stops = prefix_ranges(strings, asked[:, None], np.arange(top, HASH_BITS + 1))
+    parting = -np.diff(stops - starts, axis=1, append=0)
+    queries, below_top = np.nonzero(parting)
+    return queries, top + below_top, parting[queries, below_top]
+
+
+def _best(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """(query, id, inner product) of each query's `count` nearest rows; ties go to the smaller id.
+
+    A matrix product rounds by the rows' places, so it only preselects. The scores that count are summed from left to
+    right, which makes them the same in every tree.
+    """
+    rough, place = queries @ vectors.T, max(len(ids) - count, 0)
+    slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+    askers, rows = np.nonzero(~(rough < (np.partition(rough, place, axis=1)[:, place] - slack)[:, None]))
+    scores, step = np.empty(len(rows)), max(_SCORES_AT_ONCE // vectors.shape[1], 1)
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        scores[part] = np.cumsum(vectors[rows[part]] * queries[askers[part]], axis=1)[:, -1]
+    kept = np.lexsort((ids[rows], -scores, askers))[np.arange(len(rows)) - askers.searchsorted(askers) < count]
+    return askers[kept], ids[rows[kept]], scores[kept]
+
+
+def best_in_ranges(
+    ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, starts: np.ndarray, stops: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Score all rows in each query's range, and give the nearest. Queries with one range form a matrix."""
+    spans, span_of, sizes = np.unique(starts * (len(ids) + 1) + stops, return_inverse=True, return_counts=True)
+    for span, alike in zip(spans.tolist(), np.split(span_of.argsort(), sizes.cumsum()[:-1])):
+        start, stop = divmod(span, len(ids) + 1)
+        if start < stop:
+            parts = min(math.ceil(len(alike) * (stop - start) / _SCORES_AT_ONCE), len(alike))
+            for part in np.array_split(alike, parts):
+                askers, nearest, scores = _best(ids[start:stop], vectors[start:stop], queries[part], count)
+                yield part[askers], nearest, scores

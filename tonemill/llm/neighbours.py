@@ -1,123 +1,145 @@
-"""Approximate nearest neighbours by inner product: an index of hash-prefix forests, and searches of it.
+"""Approximate nearest neighbours by inner product, in the forest of `forest_index`.
 
-Rows are dealt to shards by the hash of their id, so copies of one vector spread like any others. Queries visit the
-shards in blocks, and only each shard's best few are shuffled and merged.
-
-A row takes no part, as a query or as a neighbour, if its id is null or its vector is null, empty, zero, or holds a
-null or non-finite component. Rows with one id count once, by their smallest vector. Vectors meet only those of their
-own length.
+A query descends every tree to its longest prefix match, counting the rows that part from it at each level. All trees
+then ascend together until the rows under the shortened prefixes are enough. Only the pages under those prefixes see
+the query's vector. They score all its candidates exactly, and their best few are merged.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.llm.hash_forest import HashForest, grow_forest, hyperplanes, query_strings
-from tonemill.llm.packets import pack, unpack
-from tonemill.runtime import collect_metadata, materialize
+from tonemill.llm.forest_index import ForestIndex, as_matrix, by_tree, hashed, prefix_of, usable_vectors, visit_pages
+from tonemill.llm.hash_forest import HASH_BITS, best_in_ranges, descend, prefix_ranges, query_strings
+from tonemill.runtime import materialize, temporary_tables
+
+Arrays = dict[str, pa.Array]
 
-_MAX_LENGTHS = 1_000
 
+def _at_each_page(visits: DataFrame, work: Callable[[int, Arrays, Arrays], Iterator[dict]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, *sides in zip(batch["length"].to_pylist(), batch["held"], batch["asking"]):
+                if parts := list(work(length, *({name: side[name].values for name in side} for side in sides))):
+                    yield pa.record_batch({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The trees per shard, and about how many bytes of vectors and hash strings make a shard or a block of queries."""
+    return visits.mapInArrow(run, schema)
 
-    trees: int = 64
-    shard_bytes: int = 16 << 20
-    seed: int = 42
 
+def _nearest_first() -> Window:
+    return Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-@dataclass(frozen=True)
-class ForestIndex:
-    """The stored forests by vector `length` and `shard`, and the number of shards for each length."""
 
-    settings: ForestSettings
-    forests: DataFrame
-    shards: dict[int, int]
+def _descent(index: ForestIndex, queries: DataFrame) -> DataFrame:
+    """Per query `id` and `level`, the entries of all trees that share just that many bits (`size`) or more (`closer`).
+
+    Above the pages, those are the rows of the branch that the query does not take.
+    """
+    top, paths = index.page_level, by_tree(queries.drop("vector"))
 
+    def count(_: int, held: Arrays, asking: Arrays) -> Iterator[dict]:
+        askers, levels, sizes = descend(held["string"].to_numpy(), asking["string"].to_numpy(), top)
+        yield {"id": asking["id"].to_numpy()[askers], "level": levels.astype(np.int32), "size": sizes}
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    single = valid.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.min(vector).alias("vector"))
-    return materialize(single.withColumn("length", F.size("vector")), "vectors")
+    visits = visit_pages(index, paths.withColumn("level", F.lit(top)), "string")
+    within = _at_each_page(visits, count, "id bigint, level int, size bigint")
+    forks = paths.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+    not_taken = forks.withColumn("prefix", prefix_of("string", F.col("level")).bitwiseXOR(1))
+    branches = not_taken.join(index.branches, ["length", "tree", "level", "prefix"])
+    sizes = within.union(branches.select("id", F.col("level") - 1, "size")).repartition("id")
+    deeper = Window.partitionBy("id").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    summed = sizes.groupBy("id", "level").agg(F.sum("size").alias("size"))
+    return summed.withColumn("closer", F.zeroifnull(F.sum("size").over(deeper)))
 
 
-def _part_counts(vectors: DataFrame, settings: ForestSettings) -> dict[int, int]:
-    parts = F.ceil(F.count("*") * 8 * (F.col("length") + settings.trees) / settings.shard_bytes)
-    return dict(collect_metadata(vectors.groupBy("length").agg(parts), "different vector lengths", _MAX_LENGTHS))
+def _best_under(index: ForestIndex, prefixes: DataFrame, count: int) -> DataFrame:
+    """Each query's `count` nearest different vectors among all that lie under its prefixes."""
 
+    def score(length: int, held: Arrays, asking: Arrays) -> Iterator[dict]:
+        spans = prefix_ranges(held["string"].to_numpy(), asking["string"].to_numpy(), asking["level"].to_numpy())
+        matrices, asked = [as_matrix(side["vector"], length) for side in (held, asking)], asking["id"].to_numpy()
+        for askers, nearest, scores in best_in_ranges(held["id"].to_numpy(), *matrices, *spans, count):
+            yield {"query_id": asked[askers], "vec_id": nearest, "score": scores}
 
-def _for_length(counts: dict[int, int]) -> Column:
-    lengths, values = (F.lit(list(side)).cast("array<int>") for side in (counts.keys(), counts.values()))
-    return F.map_from_arrays(lengths, values)[F.col("length")]
+    visits = visit_pages(index, prefixes, "string", "id", "vector")
+    pairs = _at_each_page(visits, score, "query_id bigint, vec_id bigint, score double")
+    ranked = pairs.withColumn("rank", F.dense_rank().over(_nearest_first()))
+    return ranked.where(F.col("rank") <= count).drop("rank").distinct()
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("id")
-    return rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+def _best_of_all(index: ForestIndex, queries: DataFrame, count: int) -> DataFrame:
+    """Brute force: the empty prefix of one tree covers every row."""
+    root = by_tree(queries).where("tree = 0").withColumn("level", F.lit(0))
+    return _best_under(replace(index, pages=index.pages.where("tree = 0")), root, count)
 
 
-def build_index(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> ForestIndex:
-    """Index every usable row of (`vec_id`, `embedding`)."""
+def _entries_needed(index: ForestIndex, probes: DataFrame, truth: DataFrame, descent: DataFrame, recall: float) -> int:
+    """How many entries an ascent must ask for, to pass the share `recall` of the probes' true neighbours."""
+    paths = by_tree(probes).select(F.col("id").alias("query_id"), "tree", F.col("string").alias("asked"))
+    sought = truth.withColumnRenamed("vec_id", "id").join(paths, "query_id")
+    entries = index.pages.select("tree", F.inline(F.arrays_zip("id", "string")))
+    differing = F.length(F.ltrim(F.bin(F.col("string").bitwiseXOR(F.col("asked"))), F.lit("0")))
+    # The sought entries number at most probes * count * trees, whatever the size of the index.
+    pairs = entries.join(F.broadcast(sought), ["tree", "id"]).groupBy("query_id", "id")
+    met = pairs.agg((HASH_BITS - F.min(differing)).alias("level")).select(F.col("query_id").alias("id"), "level")
+    passed_before = F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY closer)")
+    return int(descent.join(F.broadcast(met), ["id", "level"]).agg(F.zeroifnull(passed_before)).first()[0]) + 1
 
-    def grow(shard: pa.Table) -> pa.Table:
-        ids, vectors = _by_id(shard)
-        forest = grow_forest(ids, vectors, hyperplanes(vectors.shape[1], settings.trees, settings.seed))
-        return pa.table({"length": shard["length"][:1], "shard": shard["shard"][:1], "forest": [pack(*forest)]})
 
-    vectors = _usable(rows)
-    shards = _part_counts(vectors, settings)
-    dealt = vectors.withColumn("shard", F.pmod(F.hash("id"), _for_length(shards))).groupBy("length", "shard")
-    forests = dealt.applyInArrow(grow, "length int, shard int, forest binary")
-    return ForestIndex(settings, materialize(forests, "hash-forests"), shards)
+def _with_copies(index: ForestIndex, best: DataFrame, count: int) -> DataFrame:
+    """Put each vector's `count` smallest ids in its place. Later copies lose every tie, and could never be returned."""
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    groups = index.members.withColumn("place", place).where(F.col("place") <= count).groupBy("digest")
+    copies = groups.agg(F.min("id").alias("vec_id"), F.collect_list("id").alias("ids")).where(F.size("ids") > 1)
+    return best.join(copies, "vec_id", "left").withColumn("vec_id", F.explode(F.coalesce("ids", F.array("vec_id"))))
 
 
 def nearest_neighbours(
-    index: ForestIndex, queries: DataFrame, count: int, *, recall: float = 0.97, exclude_self: bool = True
+    index: ForestIndex,
+    queries: DataFrame,
+    count: int,
+    *,
+    recall: float = 0.97,
+    probes: int = 256,
+    exclude_self: bool = True,
 ) -> DataFrame:
     """The `count` nearest found for each (`vec_id`, `embedding`): `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Scores are exact inner products, and ties go to the smaller id. There is no cap on candidates: each task measures,
-    by brute force for a few of its queries, how far it must ascend to find the share `recall` of the true neighbours.
-    A recall of 1 scores every row. With `exclude_self`, a query does not find the row with its own id.
+    Scores are exact inner products, and ties go to the smaller id. There is no cap on candidates: brute force for
+    `probes` of the queries, picked by hash, shows how far to ascend to find the share `recall` of the true neighbours.
+    A recall of 1 scores every row. `n_scored` tells how many entries of all trees the query was scored against.
+    With `exclude_self`, a query does not find the row with its own id. A query without candidates has no rows.
     """
-    if count < 1 or not 0 < recall <= 1:
-        raise ValueError("the count must be at least 1, and the recall above 0 and at most 1")
-    settings, fetched = index.settings, count + exclude_self
-
-    def search(held: pa.Table, asking: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(held) and len(asking):
-            forest, (ids, vectors) = HashForest(*unpack(held["forest"][0])), _by_id(asking)
-            strings = query_strings(vectors, hyperplanes(vectors.shape[1], settings.trees, settings.seed))
-            wanted = forest.candidates_needed(vectors, strings, fetched, recall) if recall < 1 else len(forest.ids)
-            for query_id, vector, own in zip(ids, vectors, strings):
-                nearest, scores = forest.best(forest.candidates(own, wanted), vector, fetched)
-                found.append((np.full(len(nearest), query_id), nearest, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
-
-    def each_of(counts: dict[int, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), _for_length(counts) - 1))
-
-    vectors, cell = _usable(queries), ["length", "shard", "block"]
-    blocks = _part_counts(vectors, settings)
-    held = index.forests.withColumn("block", each_of(blocks)).groupBy(*cell)
-    blocked = vectors.withColumn("block", F.pmod(F.hash("id"), _for_length(blocks)))
-    asking = blocked.withColumn("shard", each_of(index.shards)).groupBy(*cell)
-    pairs = held.cogroup(asking).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    if exclude_self:
-        pairs = pairs.where(F.col("query_id") != F.col("vec_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+    if count < 1 or probes < 1 or not 0 < recall <= 1:
+        raise ValueError("the count and the probes must be at least 1, and the recall above 0 and at most 1")
+    fetched = count + exclude_self
+    with temporary_tables(queries.sparkSession, "forest-search") as store:
+        asking = store(hashed(usable_vectors(queries), index.settings, query_strings))
+        if recall == 1:
+            roots = index.branches.where("tree = 0 AND level = 0").select("length", F.col("size").alias("n_scored"))
+            reach, best = asking.join(roots, "length"), _best_of_all(index, asking, fetched)
+        else:
+            descent = store(_descent(index, asking))
+            probing = asking.orderBy(F.xxhash64("id", F.lit(index.settings.seed)), "id").limit(probes)
+            truth = store(_best_of_all(index, probing, fetched))
+            others = truth.where(F.col("query_id") != F.col("vec_id")) if exclude_self else truth
+            # With that many entries, some tree has enough different rows to fill the answer.
+            wanted = max(_entries_needed(index, probing, others, descent, recall), index.settings.trees * fetched)
+            passed = descent.where(F.col("closer") < wanted).groupBy("id")
+            reach = passed.agg(F.min("level").alias("level"), F.sum("size").alias("n_scored"))
+            best = _best_under(index, by_tree(asking.join(reach.drop("n_scored"), "id")), fetched)
+        pairs = _with_copies(index, best, fetched)
+        if exclude_self:
+            pairs = pairs.where(F.col("query_id") != F.col("vec_id"))
+        ranked = pairs.withColumn("rank", F.row_number().over(_nearest_first())).where(F.col("rank") <= count)
+        found = ranked.join(reach.select(F.col("id").alias("query_id"), "n_scored"), "query_id")
+        return materialize(found.select("query_id", "rank", "vec_id", "score", "n_scored"), "neighbours")
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:

@@ -25,6 +25,7 @@ from tonemill.llm import (
     vector_codes,
 )
 from tonemill.llm.columns import word_count
+from tonemill.llm.forest_index import build_index
 from tonemill.llm.license_signatures import BASE_SIGNATURES, SIGNATURES
 from tonemill.llm.licenses import scan_licenses
 from tonemill.llm.lm_scoring import score_texts
@@ -157,7 +158,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings, by inner product, of those whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, NEIGHBOURS)
+    return neighbours.nearest_neighbours(build_index(embeddings), queries, NEIGHBOURS)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
