@@ -103,6 +103,12 @@ def test_recall_over_several_pages_with_uneven_lengths_and_many_copies(spark):
     assert measured_recall(nearest_neighbours(index, asked, 5), exact) >= 0.9
 
 
+def test_pages_are_full_however_many_partitions_there_are(spark):
+    table = frame(spark, VECTORS, enumerate(clustered(5, 0.3).tolist()))
+    index = build_index(table.repartition(13), ForestSettings(trees=2, page_bytes=100 * 32 * 4))
+    assert rows(index.pages.select("tree", F.size("id"))) == [(0, 100), (0, 100), (1, 100), (1, 100)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (12, [2.0, 1.0]), (11, [2.0, -1.0]), (13, [-1.0, 0.0]), (14, [1.0])]

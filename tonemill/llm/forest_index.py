@@ -11,7 +11,7 @@ own length.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,10 +25,11 @@ from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from tonemill.llm.batches import annotate, byte_view, slices
 from tonemill.llm.hash_forest import HASH_BITS, hyperplanes, row_strings
+from tonemill.operators.numbering import number_by_sort
 from tonemill.runtime import materialize, observing, temporary_tables
 
-_SORTED_BYTES_PER_TASK = 32 << 20
-_KEY_BYTES = 16
+_PAGE_BYTES_PER_TASK = 32 << 20
+_ENTRY = ("string", "id", "vector")
 
 
 @dataclass(frozen=True)
@@ -105,24 +106,16 @@ def by_tree(vectors: DataFrame) -> DataFrame:
     return vectors.select("*", F.posexplode("strings").alias("tree", "string")).drop("strings")
 
 
-def _in_runs(ordered: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Gather consecutive rows with equal keys into arrays, with up to about `limit` bytes of `vector` in each."""
-    listed = [StructField(field.name, ArrayType(field.dataType)) for field in ordered.schema if field.name not in keys]
-    schema = StructType([*(ordered.schema[key] for key in keys), *listed])
-    names = schema.names
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            changes = np.flatnonzero(np.any([np.diff(batch[key].to_numpy()) for key in keys], axis=0)) + 1
-            starts = [0, *changes.tolist()]
-            if "vector" in names:
-                groups = pairwise([*starts, len(batch)])
-                starts = [at + run.start for at, end in groups for run in slices(batch["vector"][at:end], limit)]
-            bounds = pa.array([*starts, len(batch)], pa.int32())
-            arrays = [pa.ListArray.from_arrays(bounds, batch[name]) for name in names[len(keys) :]]
-            yield pa.record_batch([*(batch[key].take(starts) for key in keys), *arrays], names=names)
-
-    return ordered.mapInArrow(gather, schema)
+def _pages(distinct: DataFrame, page_bytes: int, tasks: int) -> DataFrame:
+    """Rank the strings without their vectors, and cut the trees by rank, so that no page depends on the partitions."""
+    ranked = number_by_sort(by_tree(distinct.drop("vector")), ["length", "tree", "string", "id"], "rank")
+    entries = ranked.join(distinct.select("id", "vector"), "id")
+    rows_in_page = F.greatest(F.floor(page_bytes / F.length("vector")), F.lit(1))
+    cut = entries.withColumn("run", F.floor((F.col("rank") - 1) / rows_in_page))
+    gathered = cut.repartition(tasks, "length", "tree", "run").groupBy("length", "tree", "run")
+    ends = F.min("rank").alias("page"), F.min("string").alias("first"), F.max("string").alias("last")
+    pages = gathered.agg(*ends, F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("entries"))
+    return pages.withColumns({name: F.col("entries")[name] for name in _ENTRY}).drop("run", "entries")
 
 
 def _branch_sizes(entries: DataFrame, page_level: int) -> DataFrame:
@@ -135,7 +128,7 @@ def _branch_sizes(entries: DataFrame, page_level: int) -> DataFrame:
 
 def build_index(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> ForestIndex:
     """Index every usable row of (`vec_id`, `embedding`). An empty table gives an index in which nothing is found."""
-    spark, order = rows.sparkSession, ["length", "tree", "string", "id"]
+    spark = rows.sparkSession
     norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     with temporary_tables(spark, "forest-rows") as store:
         usable, seen = observing(usable_vectors(rows), norm=F.max(norm))
@@ -143,19 +136,34 @@ def build_index(rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
         vectors = store(hashed(usable, settings, partial(row_strings, largest_norm=seen.get["norm"])))
         members = materialize(vectors.select("id", F.unhex(F.sha2("vector", 256)).alias("digest")), "forest-members")
         first = vectors.groupBy("length", "vector").agg(F.min(F.struct("id", "strings")).alias("first"))
-        tree_bytes = F.zeroifnull(F.sum(F.length("vector") + _KEY_BYTES))
+        tree_bytes = F.zeroifnull(F.sum(F.length("vector")))
         distinct, seen = observing(first.select("length", "vector", "first.*"), bytes=tree_bytes)
-        entries = by_tree(store(distinct))
+        distinct = store(distinct)
         page_level = min((seen.get["bytes"] // settings.page_bytes).bit_length(), HASH_BITS)
-        tasks = math.ceil(seen.get["bytes"] * settings.trees / _SORTED_BYTES_PER_TASK)
-        ranged = entries.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), *order)
-        pages = _in_runs(ranged.sortWithinPartitions(*order), order[:2], settings.page_bytes).withColumns(
-            {"page": F.monotonically_increasing_id(), "first": F.array_min("string"), "last": F.array_max("string")}
-        )
-        branches = materialize(_branch_sizes(entries, page_level), "forest-branches")
+        tasks = math.ceil(seen.get["bytes"] * settings.trees / _PAGE_BYTES_PER_TASK)
+        pages = _pages(distinct, settings.page_bytes, max(tasks, spark.sparkContext.defaultParallelism))
+        branches = materialize(_branch_sizes(by_tree(distinct), page_level), "forest-branches")
         return ForestIndex(settings, page_level, materialize(pages, "forest-pages"), branches, members)
 
 
+def _in_blocks(visits: DataFrame, limit: int) -> DataFrame:
+    """Gather each `page`'s visitors in arrays of at most a batch, and of about `limit` bytes of `vector` at most."""
+    listed = [StructField(field.name, ArrayType(field.dataType)) for field in visits.drop("page").schema]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            starts = [0, *(np.flatnonzero(np.diff(batch["page"].to_numpy())) + 1).tolist()]
+            if "vector" in batch.schema.names:
+                groups = pairwise([*starts, len(batch)])
+                starts = [at + run.start for at, end in groups for run in slices(batch["vector"][at:end], limit)]
+            bounds = pa.array([*starts, len(batch)], pa.int32())
+            arrays = {field.name: pa.ListArray.from_arrays(bounds, batch[field.name]) for field in listed}
+            yield pa.record_batch({"page": batch["page"].take(starts), **arrays})
+
+    ordered = visits.repartitionByRange("page", "id").sortWithinPartitions("page")
+    return ordered.mapInArrow(gather, StructType([visits.schema["page"], *listed]))
+
+
 def visit_pages(index: ForestIndex, prefixes: DataFrame, *columns: str) -> DataFrame:
     """Bring each (`length`, `tree`, `string`, `level`) to the pages that hold strings with that prefix, and no others.
 
@@ -175,6 +183,6 @@ def visit_pages(index: ForestIndex, prefixes: DataFrame, *columns: str) -> DataF
     once = F.col("bin") == prefix_of(F.greatest("first", low), level)
     visits = binned(prefixes, low, high).join(directory, ["length", "tree", "bin"]).where(overlapping & once)
     carried = [name for name in prefixes.columns if name not in ("length", "tree")]
-    ordered = visits.select("page", *carried).repartitionByRange("page", "id").sortWithinPartitions("page")
-    blocks = _in_runs(ordered, ["page"], index.settings.page_bytes).select("page", F.struct(*carried).alias("asking"))
-    return index.pages.select("page", "length", F.struct(*columns).alias("held")).join(blocks, "page")
+    blocks = _in_blocks(visits.select("page", *carried), index.settings.page_bytes)
+    held = index.pages.select("page", "length", F.struct(*columns).alias("held"))
+    return held.join(blocks.select("page", F.struct(*carried).alias("asking")), "page")
