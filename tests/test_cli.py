@@ -44,6 +44,14 @@ def test_every_command_explains_itself(command, capsys):
     assert "--now" in capsys.readouterr().out
 
 
+def test_hourly_files_load_by_name(spark, folder):
+    record = dict(zip(RAW_POSTS.columns[2:], hit(0, "Good")[2:]))
+    Path(folder, "raw_20240131_07.json").write_text(json.dumps([record]))
+    tags = write_parquet(f"{folder}/tags.parquet", TOPIC_TAGS, [("Derby", 1, ["#derby"])])
+    assert run("load-hours", warehouse=f"{folder}/warehouse", topic_tags=tags, folder=folder, wait_hours=2) == 0
+    assert rows(Warehouse(spark, f"{folder}/warehouse").staging.read(), "content") == [("good",)]
+
+
 def test_from_hits_to_a_model_to_the_dashboard(spark, folder, capsys):
     words = list(WEIGHTS)
     hits = [hit(n, f"{words[n % 3]} post {n}", day(30), created="2024-01-29 12:00:00") for n in range(30)]

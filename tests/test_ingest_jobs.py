@@ -2,6 +2,7 @@ import json
 import re
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -26,8 +27,9 @@ from tonemill.plans import crawl, ingest
 from tonemill.plans.backfill import backfill
 from tonemill.queries.inputs import Export
 from tonemill.sources.lake import RawLake
-from tonemill.sources.raw_files import read_column_map
+from tonemill.sources.raw_files import hour_of_name, hourly_name, hourly_names, read_column_map
 from tonemill.sources.schemas import FEED_POSTS, RAW_POSTS, STAGING, TOPIC_TAGS
+from tonemill.sources.storage import Storage
 
 RULES = ingest.LoadRules(["Derby"])
 HITS = [
@@ -143,6 +145,54 @@ def test_new_array_files_load_once_and_an_unfinished_one_is_tried_again(warehous
     assert rows(warehouse.rejects.read(), "text") == [("one",), ("three",), ("two",)]
 
 
+def land_hours(folder: Path, *hours: int, cut: int | None = None) -> None:
+    """For each hour of 20 January, a file with one post whose text names the hour."""
+    for hour in hours:
+        record = dict(zip(RAW_POSTS.columns[2:], hit(0, f"h{hour}")[2:]))
+        Path(folder, hourly_name(day(20, hour))).write_text(json.dumps([record])[:cut])
+
+
+def test_hourly_names_are_in_the_time_zone_of_the_lake():
+    assert hourly_names(day(20, 15, 59), day(20, 17, 1)) == ["raw_20240120_23.json", "raw_20240121_00.json"]
+    assert hourly_names(day(20, 15), day(20, 15, 59)) == hourly_names(day(21), day(20)) == []
+    assert hour_of_name("raw_20240121_01.json") == day(20, 18)
+    assert {hour_of_name(name) for name in ("raw_20240230_01.json", "raw_00010101_00.json", "raw_1.json")} == {None}
+
+
+def test_late_and_unfinished_hours_load_once_until_the_wait_is_over(warehouse, tmp_path, caplog):
+    def load(hour):
+        added = ingest.load_hourly_files(warehouse, str(tmp_path), RULES, day(20, hour), wait_hours=6)
+        return [content for (content,) in rows(added, "content")]
+
+    land_hours(tmp_path, 1, 5, 9)
+    Path(tmp_path, "summary.json").write_text("[{}]")
+    assert load(5) == ["h1", "h5"]
+    land_hours(tmp_path, 3, 6)
+    land_hours(tmp_path, 4, cut=20)
+    with stopped_at_commit(warehouse.staging.folder):
+        load(6)
+    assert load(6) == ["h3", "h6"]
+    land_hours(tmp_path, 4)
+    assert load(9) == ["h4", "h9"]
+    assert f"no longer waiting for: {hourly_name(day(20, 2))}" in caplog.text
+    land_hours(tmp_path, 2, 7)
+    assert load(9) == ["h7"]
+    assert load(10) == []
+
+
+def test_an_hourly_load_asks_only_for_the_hours_that_are_due(warehouse, tmp_path):
+    land_hours(tmp_path, *range(20))
+    assert ingest.load_new_files(warehouse, str(tmp_path), RULES, day(20, 19)).count() == 20
+    land_hours(tmp_path, 21)
+    with (
+        patch.object(Storage, "names_after", side_effect=AssertionError("the folder was listed")),
+        patch.object(Storage, "exists", autospec=True, side_effect=Storage.exists) as exists,
+    ):
+        assert rows(ingest.load_hourly_files(warehouse, str(tmp_path), RULES, day(20, 22)), "content") == [("h21",)]
+    asked = (Path(call.args[1]).name for call in exists.call_args_list)
+    assert sorted(filter(hour_of_name, asked)) == hourly_names(day(20, 19), day(20, 22))
+
+
 def test_a_crawl_reports_and_a_rerun_lands_nothing_twice(spark, warehouse, lake):
     topic_tags = frame(spark, TOPIC_TAGS, [("B", 2, ["#a", "#b"]), ("A", 1, ["#A"])])
     feed = frame(spark, FEED_POSTS, [(1, day(20, 3, 5), "x #a"), (2, day(20, 3, 9), "x #a "), (3, day(20, 4), "y #b")])

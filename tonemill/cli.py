@@ -240,6 +240,17 @@ def run_load_files(spark: SparkSession, args: Namespace) -> None:
     ingest.load_new_files(_warehouse(spark, args), args.folder, _rules(spark, args), args.now)
 
 
+@command(
+    "load-hours",
+    *LOADING,
+    required("--folder", "folder of JSON array files named raw_yyyyMMdd_HH.json"),
+    optional("--wait-hours", "how long a missing hour's file is waited for", ingest.WAIT_HOURS),
+)
+def run_load_hours(spark: SparkSession, args: Namespace) -> None:
+    """Load a crawler's hourly files into staging, late ones too, without listing their folder."""
+    ingest.load_hourly_files(_warehouse(spark, args), args.folder, _rules(spark, args), args.now, args.wait_hours)
+
+
 @command("insert-runs", WAREHOUSE, HITS, COLUMN_MAP)
 def run_insert(spark: SparkSession, args: Namespace) -> int:
     """Insert each run's hits unchanged, or none of them; exits with 1 if a run was rolled back or refused."""

@@ -23,7 +23,15 @@ from tonemill.operators.rows import literal, with_column_once
 from tonemill.plans.warehouse import Warehouse
 from tonemill.runtime import materialize, observing, temporary_tables
 from tonemill.sources.lake import SAME_POST, RawLake
-from tonemill.sources.raw_files import RawFiles, new_files, read_named_files
+from tonemill.sources.raw_files import (
+    RawFiles,
+    hour_of_name,
+    hourly_name,
+    hourly_names,
+    landed_files,
+    new_files,
+    read_named_files,
+)
 from tonemill.sources.schemas import require_columns
 from tonemill.sources.table import Table
 from tonemill.sources.versioned import Snapshot
@@ -31,7 +39,9 @@ from tonemill.sources.versioned import Snapshot
 log = logging.getLogger(__name__)
 
 LAST_LOAD = "last_load"
+WAIT_HOURS = 72
 
+_AWAITED = "awaited"
 _LAKE_VERSION = "lake_version"
 _LAST_FILE = "last_file"
 _SET_ASIDE = "set_aside"
@@ -149,6 +159,40 @@ def load_new_files(warehouse: Warehouse, folder: str, rules: LoadRules, now: dat
     return load_records(warehouse, found.records, rules, now, base, {**notes, bookmark: max(last, *found.intact)})
 
 
+def load_hourly_files(
+    warehouse: Warehouse, folder: str, rules: LoadRules, now: datetime, wait_hours: int = WAIT_HOURS
+) -> DataFrame:
+    """Load a crawler's raw_yyyyMMdd_HH.json files, late ones too, without listing its folder. Returns the new rows.
+
+    A run asks by name for the hours from the last loaded file until `now`, and for earlier hours whose files were
+    missing, so its work does not grow with the folder. Those hours are committed with the rows; one that is still
+    missing after `wait_hours` is reported and given up. Only the first run lists the folder, when all in it is new.
+    Files with other names are ignored, and unreadable ones are tried again as in `load_new_files`, whose bookmark
+    this shares.
+    """
+    spark, base = warehouse.spark, warehouse.staging.snapshot()
+    location = warehouse.staging.folder.storage.qualified(folder)
+    bookmark, awaited = f"{_LAST_FILE} {location}", f"{_AWAITED} {location}"
+    last, waiting_since = base.notes.get(bookmark, ""), now - timedelta(hours=wait_hours)
+    if not last:
+        due = hourly_names(waiting_since, now)
+        landed = [name for name in new_files(spark, folder) if hour_of_name(name) and name <= hourly_name(now)]
+    elif last_hour := hour_of_name(last):
+        due = [*base.notes.get(awaited, ()), *hourly_names(last_hour, now)]
+        landed = landed_files(spark, folder, due)
+    else:
+        raise DataError(f"the last loaded file, {last}, is not named by its hour")
+    found, notes = read_landed(warehouse, base, location, folder, landed)
+    if not found.intact:
+        return warehouse.staging.read([], lineage=True)
+    last, expired = max(last, *found.intact), hourly_name(waiting_since)
+    missing = sorted(name for name in set(due) - set(landed) if name < last)
+    if given_up := [name for name in missing if name <= expired]:
+        log.warning("no longer waiting for: %s", ", ".join(given_up))
+    notes |= {bookmark: last, awaited: missing[len(given_up) :]}
+    return load_records(warehouse, found.records, rules, now, base, notes)
+
+
 def of_hours(rows: DataFrame, column: str, hours: Sequence[datetime]) -> DataFrame:
     """The rows whose `column` lies in one of the clock hours, as ranges that a scan can skip by; by default all."""
     starts = {as_utc(hour).replace(minute=0, second=0, microsecond=0) for hour in hours}

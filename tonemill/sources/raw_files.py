@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
-from tonemill.functions.times import parse_time
+from tonemill.functions.times import LAKE_HOURS_AHEAD, as_utc, parse_time
 from tonemill.operators.numbering import pin_positions
 from tonemill.runtime import local_rows
 from tonemill.sources.json_arrays import inspect_files, scan_json_arrays
 from tonemill.sources.schemas import RAW_RECORD
-from tonemill.sources.storage import Storage
+from tonemill.sources.storage import Storage, for_each_path
 
 log = logging.getLogger(__name__)
 
 RECORD_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in RAW_RECORD)
 
+_HOUR = timedelta(hours=1)
+_HOURLY_NAME = re.compile(r"raw_(\d{4})(\d\d)(\d\d)_(\d\d)\.json", re.ASCII)
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -43,14 +48,46 @@ class RawFiles:
         )
 
 
+def _require_folder(storage: Storage, folder: str) -> None:
+    if not storage.exists(folder):
+        raise DataError(f"{folder} does not exist")
+
+
 def new_files(spark: SparkSession, folder: str, after: str | None = None) -> list[str]:
     """The names of the .json files that follow `after` in code point order; by default of all."""
     storage = Storage(spark)
-    if not storage.exists(folder):
-        raise DataError(f"{folder} does not exist")
+    _require_folder(storage, folder)
     return [name for name in storage.names_after(folder, after or "") if name.endswith(".json")]
 
 
+def hourly_name(moment: datetime) -> str:
+    """The name of the file of the moment's hour: raw_yyyyMMdd_HH.json, in the lake's time zone."""
+    return f"raw_{as_utc(moment) + LAKE_HOURS_AHEAD * _HOUR:%Y%m%d_%H}.json"
+
+
+def hour_of_name(name: str) -> datetime | None:
+    """The start of the hour that an `hourly_name` stands for; None for any other name."""
+    parts = _HOURLY_NAME.fullmatch(name)
+    try:
+        return parts and datetime(*map(int, parts.groups())) - LAKE_HOURS_AHEAD * _HOUR
+    except (ValueError, OverflowError):
+        return None
+
+
+def hourly_names(after: datetime, until: datetime) -> list[str]:
+    """The file names of the hours that follow that of `after`, up to and including that of `until`."""
+    start = as_utc(after).replace(minute=0, second=0, microsecond=0)
+    return [hourly_name(start + hours * _HOUR) for hours in range(1, (as_utc(until) - start) // _HOUR + 1)]
+
+
+def landed_files(spark: SparkSession, folder: str, names: Collection[str]) -> list[str]:
+    """Those of the named files that exist. Each is asked for by name, so other files in the folder cost nothing."""
+    present = for_each_path(Storage(spark).exists, [f"{folder}/{name}" for name in names])
+    if not any(present):
+        _require_folder(Storage(spark), folder)
+    return [name for name, exists in zip(names, present) if exists]
+
+
 def count_new_records(spark: SparkSession, folder: str, after: str | None = None) -> DataFrame:
     """The number of `records` in each new file, null if it is unreadable. Older files are not opened."""
     return inspect_files(spark, folder, new_files(spark, folder, after)).drop("opening")
