@@ -152,6 +152,17 @@ def test_weekly_retrain_needs_few_jobs(spark, data_dir):
     assert count_jobs(spark, lambda: queries.weekly_retrain(spark, data_dir)) < 30
 
 
+def test_a_known_volume_spares_a_pass_and_changes_no_weight(spark):
+    records = [(n, list(WEIGHTS)[n % 3], n % 3) for n in range(30)]
+    examples, fits = frame(spark, "example_id bigint, text string, true_class int", records), []
+
+    def jobs(volume):
+        return count_jobs(spark, lambda: fits.append(training.train(examples, "example_id", volume=volume)))
+
+    assert jobs(training.Volume(examples=30, text_bytes=100)) == jobs(None) - 1
+    assert rows(fits[0].table) == rows(fits[1].table)
+
+
 def test_continued_training(spark, data_dir, usable):
     result = queries.continue_training_and_promote(spark, data_dir)
     assert_covers_the_test_set(result, usable)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.errors import DataError
@@ -32,9 +32,9 @@ def usable_examples(labeled: DataFrame, *datasets: str) -> DataFrame:
     return examples.where(F.col("text").isNotNull() & F.col("true_class").isNotNull()).drop("sentiment")
 
 
-def set_sizes(examples: DataFrame, needed: Sequence[str] = SETS) -> dict[str, int]:
-    """The sizes of the train and the test set. Fails if a needed one is empty."""
-    sizes = totals(examples, **{name: F.count_if(F.col("dataset") == name) for name in SETS})
+def set_sizes(examples: DataFrame, needed: Sequence[str] = SETS, **further: Column) -> dict[str, int]:
+    """The sizes of the train and the test set, and `further` totals of the same pass. No needed set may be empty."""
+    sizes = totals(examples, **{name: F.count_if(F.col("dataset") == name) for name in SETS}, **further)
     if empty := [name for name in needed if not sizes[name]]:
         raise DataError(f"no usable rows in: {', '.join(empty)}")
     return sizes

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -109,9 +110,25 @@ def _weight_columns(epoch: int, trial: int) -> tuple[str, ...]:
     return tuple(f"{name}_epoch{epoch}_trial{trial}" for name in WEIGHT_COLUMNS)
 
 
-def size_up(examples: DataFrame, shard_examples: int) -> tuple[int, int]:
-    """The number of examples, and of the shards that keep each within `shard_examples` and SHARD_BYTES of text."""
-    count, size = totals(examples, count=F.count("*"), size=F.sum(F.octet_length("text"))).values()
+class Volume(NamedTuple):
+    """How much there is to learn from."""
+
+    examples: int
+    text_bytes: int
+
+
+def volume_figures(chosen: Column | None = None) -> dict[str, Column]:
+    """The aggregates that make the Volume of the chosen rows, by default all, for any pass that sees them anyway."""
+    chosen = F.lit(True) if chosen is None else chosen
+    return {"examples": F.count_if(chosen), "text_bytes": F.zeroifnull(F.sum(F.when(chosen, F.octet_length("text"))))}
+
+
+def size_up(examples: DataFrame, shard_examples: int, volume: Volume | None = None) -> tuple[int, int]:
+    """The number of examples, and of the shards that keep each within `shard_examples` and SHARD_BYTES of text.
+
+    The examples are read only if their `volume` is not given.
+    """
+    count, size = volume or Volume(**totals(examples, **volume_figures()))
     if not count:
         raise DataError("there are no examples to train on")
     return count, math.ceil(max(count / shard_examples, size / SHARD_BYTES))
@@ -225,15 +242,17 @@ def train(
     start: TokenModel | None = None,
     trials: Sequence[Trial] = (),
     keep_epochs: bool = False,
+    volume: Volume | None = None,
 ) -> Fit:
     """Fit softmax regression on the TF-IDF of rows with a unique integer `key`, `text` and `true_class`.
 
     The inverse document frequencies are folded into the weights, so the model is applied to plain token counts.
     Training goes on from `start` if one is given. With `trials`, one model is fitted per trial and the examples
     may have a `fold`. With `keep_epochs`, the weights of every epoch are kept and not only those of the last.
+    A known `volume` spares the pass that counts the examples.
     """
     trials, kept = trials or [Trial(settings.learning_rate)], {}
-    count, fewest_shards = size_up(examples, SHARD_EXAMPLES)
+    count, fewest_shards = size_up(examples, SHARD_EXAMPLES, volume)
     shard_count = settings.shards or max(fewest_shards, round(math.sqrt(count / _SMALLEST_SHARD)))
     with temporary_tables(examples.sparkSession, "training") as store:
         shards = store(_shards(examples, key, settings.seed, shard_count))

@@ -25,7 +25,7 @@ from tonemill.operators.encoder_network import AdamW, EncoderPass, Tensors, padd
 from tonemill.operators.encoding import SEQUENCE_LENGTH
 from tonemill.operators.scoring import BATCH_SIZE, BatchModel
 from tonemill.operators.splits import draw
-from tonemill.operators.training import TrainingSettings, size_up
+from tonemill.operators.training import TrainingSettings, Volume, size_up
 from tonemill.runtime import Shared, observing, share, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -196,6 +196,7 @@ def fine_tune(
     start: Transformer,
     settings: TrainingSettings = FINE_TUNING,
     length: int = SEQUENCE_LENGTH,
+    volume: Volume | None = None,
 ) -> Iterator[tuple[Transformer, float]]:
     """Train every weight on rows with a unique `key`, `text` and `true_class`; yields each epoch's model and mean loss.
 
@@ -206,7 +207,7 @@ def fine_tune(
         raise ValueError(f"a sequence has 2 to {MAX_LENGTH} ids")
     if start.tensors.rows.isEmpty():
         raise DataError("the version has no tensors to train from")
-    _, fewest_shards = size_up(examples, SHARD_EXAMPLES)
+    _, fewest_shards = size_up(examples, SHARD_EXAMPLES, volume)
     count = settings.shards or fewest_shards
     shard = F.pmod(draw(key, settings.seed, F.lit("shard")), F.lit(count)).cast("int").alias("shard")
     # A shard is few bytes but seconds of work, so each gets a task rather than being merged with others by size.

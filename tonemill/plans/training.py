@@ -19,12 +19,12 @@ from tonemill.operators.labeling import latest_labels
 from tonemill.operators.metrics import batch_mean_loss, overall_metrics, with_outcome
 from tonemill.operators.registry import CHALLENGER, CHAMPION
 from tonemill.operators.scoring import TokenModel, classify, logits_by_each
-from tonemill.operators.training import TrainingSettings, train
+from tonemill.operators.training import TrainingSettings, Volume, train, volume_figures
 from tonemill.operators.transformer import FINE_TUNING, Transformer, fine_tune
 from tonemill.operators.tuning import FOLDS, LEARNING_RATES, cross_validate
 from tonemill.plans.registry import Registry, Run, RunRecord
 from tonemill.plans.validation import challenge, evaluate, measure, measure_and_keep, promote
-from tonemill.runtime import materialize
+from tonemill.runtime import materialize, observing
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +33,11 @@ PREDICTIONS = "predictions"
 _DEFAULTS = TrainingSettings()
 
 
-def _train_and_test(run: Run, labeled: DataFrame, needed: Sequence[str] = SETS) -> tuple[DataFrame, DataFrame]:
-    """The usable rows of both sets, whose sizes go on record. Fails if a needed set is empty."""
-    sizes = set_sizes(usable_examples(labeled, *SETS), needed)
-    run.record.parameters |= {"train_size": sizes["train"], "test_size": sizes["test"]}
-    return usable_examples(labeled, "train"), usable_examples(labeled, "test")
+def _train_and_test(run: Run, labeled: DataFrame, needed: Sequence[str] = SETS) -> tuple[DataFrame, DataFrame, Volume]:
+    """The usable rows of both sets, and the train set's volume. Records their sizes; fails if a needed one is empty."""
+    sizes = set_sizes(usable_examples(labeled, *SETS), needed, **volume_figures(F.col("dataset") == "train"))
+    run.record.parameters |= {"train_size": sizes.pop("train"), "test_size": sizes.pop("test")}
+    return usable_examples(labeled, "train"), usable_examples(labeled, "test"), Volume(**sizes)
 
 
 def _loss_metrics(epoch_losses: list[float]) -> dict:
@@ -55,8 +55,8 @@ def train_baseline(
     run = Run(registry, "baseline", model_name, now, asdict(settings))
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled)
-    fit = train(train_set, "example_id", settings)
+    train_set, test_set, volume = _train_and_test(run, labeled)
+    fit = train(train_set, "example_id", settings, volume=volume)
     model = fit.model()
     run.record.metrics = measure(test_set, {"new": model}, settings.batch_size)["new"]
     run.record.metrics |= _loss_metrics(fit.epoch_losses())
@@ -78,11 +78,11 @@ def train_transformer(
     run = Run(registry, "transformer", model_name, now, parameters)
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled)
+    train_set, test_set, volume = _train_and_test(run, labeled)
     start, losses, curve = registry.load(model_name, base_version), [], []
     if not isinstance(start, Transformer):
         raise DataError(f"version {base_version} of {model_name} is no stored transformer")
-    for model, loss in fine_tune(train_set, "example_id", start, settings, length):
+    for model, loss in fine_tune(train_set, "example_id", start, settings, length, volume):
         losses.append(loss)
         curve.append(evaluate(test_set, "example_id", model, settings.batch_size))
         log.info("epoch %d: mean training loss %.4f, test metrics %s", len(curve), loss, curve[-1])
@@ -108,7 +108,7 @@ def weekly_retrain(
     if run.finished:
         return run.record
     record, roles = run.record, registry.roles(model_name)
-    train_set, test_set = _train_and_test(run, labeled)
+    train_set, test_set, volume = _train_and_test(run, labeled)
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.latest if roles.champion is None else roles.champion
     champion = registry.load(model_name, record.champion_version)
@@ -116,7 +116,7 @@ def weekly_retrain(
     to_beat = record.champion_metrics.get("accuracy", 0.0)
     if to_beat >= threshold:
         return run.finish("champion_passed")
-    fit = train(train_set, "example_id", settings)
+    fit = train(train_set, "example_id", settings, volume=volume)
     challenger = fit.model()
     record.metrics = measure_and_keep(run, CHALLENGER, test_set, challenger, settings.batch_size)
     record.metrics |= _loss_metrics(fit.epoch_losses())
@@ -141,10 +141,10 @@ def continue_training(
     if run.finished:
         return run.record
     record, roles, store = run.record, registry.roles(model_name), registry.store()
-    train_set, test_set = _train_and_test(run, labeled)
+    train_set, test_set, volume = _train_and_test(run, labeled)
     start = store.load(model_name, roles.latest)
     record.parameters["base_version"] = roles.latest if start else None
-    fit = train(train_set, "example_id", settings, start)
+    fit = train(train_set, "example_id", settings, start, volume=volume)
     models = {CHALLENGER: fit.model(), CHAMPION: registry.load(model_name, roles.champion, store)}
     record.champion_model = None if roles.champion is None else model_name
     record.champion_version = roles.champion
@@ -163,8 +163,8 @@ def train_with_curve(
     run = Run(registry, "curve", model_name, now, asdict(settings))
     if run.finished:
         return run.record
-    train_set, _ = _train_and_test(run, labeled, needed=["train"])
-    fit = train(train_set, "example_id", settings, keep_epochs=True)
+    train_set, _, volume = _train_and_test(run, labeled, needed=["train"])
+    fit = train(train_set, "example_id", settings, keep_epochs=True, volume=volume)
     models = {f"epoch_{epoch}": fit.model(epoch=epoch) for epoch in range(1, settings.epochs + 1)}
     keep = ["example_id", "dataset", "true_class"]
     per_epoch = (
@@ -201,7 +201,7 @@ def tune(
     run = Run(registry, "tune", model_name, now, {**asdict(settings), "folds": folds, "rates": list(learning_rates)})
     if run.finished:
         return run.record
-    train_set, test_set = _train_and_test(run, labeled, needed=["train"])
+    train_set, test_set, _ = _train_and_test(run, labeled, needed=["train"])
     columns = "example_id", "dataset", "true_class", "text"
     tuned = cross_validate(train_set.select(*columns), "example_id", settings, learning_rates, folds)
     tested = classify(test_set.select(*columns), "text", tuned.model)
@@ -241,7 +241,9 @@ def train_on_answers(
         .otherwise("held_out")
     )
     posts = staging.select("tweet_id", "created_at", F.col("content").alias("text"))
-    fit = train(materialize(posts.join(labels, "tweet_id").where(role == "train"), "examples"), "tweet_id", settings)
+    examples, seen = observing(posts.join(labels, "tweet_id").where(role == "train"), **volume_figures())
+    examples = materialize(examples, "examples")
+    fit = train(examples, "tweet_id", settings, volume=Volume(**seen.get))
     model = fit.model()
     classified = classify(posts, "text", model).join(labels, "tweet_id", "left")
     label = F.col("true_class").alias("labeled_class")
