@@ -15,7 +15,8 @@ from tonemill.llm import queries
 from tonemill.llm.lm_scoring import score_texts
 from tonemill.llm.packets import Hop, pack, route, unpack
 from tonemill.llm.pitman_yor import PitmanYor, fit_language_model
-from tonemill.llm.seating import crowd_tables, log_stirling, sample_tables, unseated_masses
+from tonemill.llm.seating import crowd_tables, sample_tables, unseated_masses
+from tonemill.llm.stirling import log_stirling, log_stirling_at
 from tonemill.llm.token_blocks import tokenize
 
 BRIEF = PitmanYor(burn_in=0, samples=1)
@@ -99,15 +100,27 @@ def test_crowded_dishes_follow_the_whole_exact_distribution(rate, customers, dis
 
 @pytest.mark.parametrize("rate", [851, 1_200, 2_000, 5_000, 1e5, 1e7, 1e12])
 @pytest.mark.parametrize("customers", [1_001, 2_000])
-def test_dishes_with_thousands_of_tables_stay_close_to_the_exact_distribution(rate, customers):
+def test_dishes_with_thousands_of_tables_follow_the_whole_exact_distribution(rate, customers):
     drawn = sample_tables(np.full(40_000, customers), np.full(40_000, float(rate)), 0.85, np.random.default_rng(0))
-    assert distance_from_exact(drawn, customers, rate, 0.85) < 0.05
+    assert distance_from_exact(drawn, customers, rate, 0.85) < 1.95 / math.sqrt(40_000)
 
 
-def test_every_draw_can_be_made_exact():
-    dishes = np.full(5, 2_000), np.full(5, 1_200.0), 0.85
-    exact = crowd_tables(*dishes, np.random.default_rng(0))
-    assert sample_tables(*dishes, np.random.default_rng(0), exact_tables=math.inf).tolist() == exact.tolist()
+@pytest.mark.parametrize("discount", [0.3, 0.6, 0.85, 0.95])
+@pytest.mark.parametrize("customers", [1_001, 2_000])
+def test_single_stirling_numbers_equal_those_of_the_recurrence(customers, discount):
+    found = log_stirling_at(np.array(customers), np.arange(1, customers + 1), discount)
+    assert found == pytest.approx(log_stirling(discount, customers)[customers, 1:], rel=0, abs=1e-6)
+
+
+def test_stirling_numbers_keep_their_recurrence_at_a_hundred_million_customers():
+    customers, tables = np.array(10**8), np.array([2, 10**3, 10**6, 10**7, 5 * 10**7, 10**8 - 10**3, 10**8 - 1])
+    joins = np.log(customers - 0.85 * tables) + log_stirling_at(customers, tables, 0.85)
+    expected = np.logaddexp(log_stirling_at(customers, tables - 1, 0.85), joins)
+    assert log_stirling_at(customers + 1, tables, 0.85) == pytest.approx(expected, rel=0, abs=1e-5)
+
+
+def test_at_an_overwhelming_rate_a_billion_customers_sit_alone():
+    assert sample_tables(np.full(5, 10**9), np.full(5, 1e23), 0.85, np.random.default_rng(0)).tolist() == [10**9] * 5
 
 
 def test_a_dish_with_a_billion_customers_is_seated():

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.packets import PACKETS, Hop, answers, pack, packet_table, relayed, returned, route, summed, unpack
-from tonemill.llm.seating import EXACT_TABLES, sample_tables, unseated_masses
+from tonemill.llm.seating import sample_tables, unseated_masses
 from tonemill.llm.token_blocks import Block, Pairs, combined
 from tonemill.runtime import materialize, temporary_tables
 
@@ -39,7 +39,6 @@ class PitmanYor:
     """The priors of the two levels, the sweeps before and among the averaged seatings, and the size of a shard.
 
     `fan_out` is the most shards that a block or a shard sends to. It shapes the work and never changes the model.
-    `exact_tables` bounds the time of a single draw; see `sample_tables`.
     """
 
     discount: float = 0.85
@@ -51,7 +50,6 @@ class PitmanYor:
     shard_tokens: int = 1_500_000
     fan_out: int = 4_096
     seed: int = 42
-    exact_tables: float = EXACT_TABLES
 
     def __post_init__(self):
         levels = (self.discount, self.strength), (self.parent_discount, self.parent_strength)
@@ -159,7 +157,7 @@ def _pair_seating(settings: PitmanYor, after: _Sweep) -> Callable[[int, Pairs, p
         openness, weights = answers(replies.filter(pc.field("sweep") == number)).astype(float)
         rates = settings.discount * openness[pairs.contexts] * weights[pairs.dishes] / mass
         random = np.random.default_rng([settings.seed, number, shard, 1])
-        return sample_tables(pairs.counts, rates, settings.discount, random, settings.exact_tables)
+        return sample_tables(pairs.counts, rates, settings.discount, random)
 
     return seat
 
@@ -190,7 +188,7 @@ def _seat_parent(words: DataFrame, tallies: DataFrame, settings: PitmanYor, numb
         _, own_tables, customers = totals
         random = np.random.default_rng([settings.seed, number, shard, 2])
         rates = np.full(len(hashes), rate)
-        tables = sample_tables(customers, rates, settings.parent_discount, random, settings.exact_tables)
+        tables = sample_tables(customers, rates, settings.parent_discount, random)
         openness = random.gamma(settings.strength / settings.discount + own_tables)
         weights = random.gamma(customers - settings.parent_discount * tables)
         weights += unseated_masses(len(hashes), rate, settings.parent_discount, random)

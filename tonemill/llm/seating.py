@@ -11,24 +11,17 @@ import math
 
 import numpy as np
 
+from tonemill.llm.stirling import log_stirling, log_stirling_at
+
 # Up to so many customers the distribution is looked up, and beyond it is drawn by rejection. Both are exact.
 TABULATED_CUSTOMERS = 256
-EXACT_TABLES = 1_000
 
+# Seating a crowd table by table takes up to the power 1.5 of its tables in time.
+_CROWD_TABLES = 1_000
 _PROPOSED_AT_ONCE = 1 << 18
 _MOST_TRIES = 64
 
 
-def log_stirling(discount: float, limit: int) -> np.ndarray:
-    """The logarithm of S(c, t) at [c, t]: the newest customer opens a table or joins one."""
-    table = np.full((limit + 1, limit + 1), -np.inf)
-    np.fill_diagonal(table, 0)
-    for seated in range(1, limit):
-        joins = np.log(seated - discount * np.arange(1, seated + 1)) + table[seated, 1 : seated + 1]
-        table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], joins)
-    return table
-
-
 def _first_weights(customers: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
     """The weight of a second table in the restaurant whose proposals pass most often. Only speed hangs on it."""
 
@@ -86,33 +79,52 @@ def crowd_tables(customers: np.ndarray, rates: np.ndarray, discount: float, rand
     return tables
 
 
-def vast_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Binomial draws with the mean and variance that the saddle point of S's generating function gives."""
-    low, high = np.full(len(rates), -60.0), np.zeros(len(rates))
-    for _ in range(60):
-        middle = (low + high) / 2
+def _likely_tables(customers: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
+    """Three numbers of tables about a standard deviation apart, by the saddle point. Only speed hangs on them."""
+    low, high = -300.0, -1e-100
+    for _ in range(64):
+        middle = -np.sqrt(low * high)
         y, z = np.exp(middle), -np.expm1(middle)
         covariance = rates * z * y ** (discount - 1)
         too_many = covariance + (1 - discount) * z / y > customers - 1
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    mean = np.minimum(rates * -np.expm1(discount * middle) / discount, customers - 1)
+    mean = np.clip(np.rint(1 + rates * -np.expm1(discount * middle) / discount), 2, customers - 1)
     explained = covariance**2 / (covariance * (1 + (1 - discount) * z / y) + (1 - discount) * z / y**2)
-    trials = np.clip(np.rint(mean**2 / np.maximum(explained, 1e-200)), np.ceil(mean), 2.0**53).astype(np.int64)
-    return np.minimum(1 + random.binomial(trials, mean / trials), customers)
+    deviation = np.rint(np.sqrt(np.maximum(mean - explained, 1)))
+    return np.array([np.maximum(mean - deviation, 1), mean, np.minimum(mean + deviation, customers)])
 
 
-def sample_tables(
-    customers: np.ndarray,
-    rates: np.ndarray,
-    discount: float,
-    random: np.random.Generator,
-    exact_tables: float = EXACT_TABLES,
-) -> np.ndarray:
-    """Draw the number of tables of each dish, exactly for any number of customers.
+def vast_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Draw the numbers of tables by rejection, in a time that depends on neither the customers nor the tables.
 
-    Only a dish that is due more than `exact_tables` gets the approximate `vast_tables`, since an exact draw takes up
-    to the power 1.5 of its tables in time. Give infinity to have every draw exact.
+    S(c, t) is log-concave in t (Kurtz, 1972), so outside its ends a chord lies above the log probabilities. Two chords
+    through three points thus give an envelope of four geometric pieces (Gilks, 1992).
     """
+
+    def log_chances(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_stirling_at(customers[dishes], tables, discount) + tables * np.log(rates[dishes])
+
+    undrawn, tables = np.arange(len(customers)), np.zeros(len(customers), np.int64)
+    few, mean, many = points = _likely_tables(customers, rates, discount)
+    heights = log_chances(undrawn, points)
+    slopes = np.tile(np.diff(heights, axis=0) / np.diff(points, axis=0), (2, 1))
+    firsts, lasts = np.array([np.ones_like(few), few + 1, mean + 1, many]), np.array([few, mean, many - 1, customers])
+    peaks, decays = np.where(slopes > 0, lasts, firsts), np.maximum(np.abs(slopes), 1e-30)
+    spans = np.expm1(-decays * (lasts - firsts + 1))
+    with np.errstate(divide="ignore"):
+        log_masses = slopes * (peaks - mean) + np.log(spans / np.expm1(-decays))
+    while len(undrawn):
+        piece = (log_masses[:, undrawn] + random.gumbel(size=(4, len(undrawn)))).argmax(axis=0), undrawn
+        steps = np.floor(-np.log1p(random.random(len(undrawn)) * spans[piece]) / decays[piece])
+        proposed = np.clip(peaks[piece] + np.where(slopes[piece] > 0, -steps, steps), firsts[piece], lasts[piece])
+        tables[undrawn] = proposed
+        envelope = heights[1, undrawn] + slopes[piece] * (proposed - mean[undrawn])
+        undrawn = undrawn[envelope - log_chances(undrawn, proposed) > random.exponential(size=len(undrawn))]
+    return tables
+
+
+def sample_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables of each dish from its exact distribution, in the fastest way for the dish's size."""
     tables, rates = np.minimum(customers, 1), np.maximum(rates, 1e-100)
     stirling = log_stirling(discount, TABULATED_CUSTOMERS)
     for most in 2 ** np.arange(1, TABULATED_CUSTOMERS.bit_length()):
@@ -121,9 +133,10 @@ def sample_tables(
         logits += np.arange(most)[:, None] * np.log(rates[chosen])
         mass = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
         tables[chosen] += (mass < random.random(len(chosen)) * mass[-1]).sum(axis=0)
-    crowded, vast = customers > TABULATED_CUSTOMERS, np.minimum(customers, rates / discount) > exact_tables
+    crowded, vast = customers > TABULATED_CUSTOMERS, np.minimum(customers, rates / discount) > _CROWD_TABLES
     for chosen, draw in ((crowded & ~vast, crowd_tables), (crowded & vast, vast_tables)):
-        tables[chosen] = draw(customers[chosen], rates[chosen], discount, random)
+        if chosen.any():
+            tables[chosen] = draw(customers[chosen], rates[chosen], discount, random)
     return tables
 
 
