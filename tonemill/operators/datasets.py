@@ -32,7 +32,7 @@ def usable_examples(labeled: DataFrame, *datasets: str) -> DataFrame:
     return examples.where(F.col("text").isNotNull() & F.col("true_class").isNotNull()).drop("sentiment")
 
 
-def set_sizes(examples: DataFrame, needed: Sequence[str] = SETS, **further: Column) -> dict[str, int]:
+def set_sizes(examples: DataFrame, /, needed: Sequence[str] = SETS, **further: Column) -> dict[str, int]:
     """The sizes of the train and the test set, and `further` totals of the same pass. No needed set may be empty."""
     sizes = totals(examples, **{name: F.count_if(F.col("dataset") == name) for name in SETS}, **further)
     if empty := [name for name in needed if not sizes[name]]:
