@@ -1,10 +1,12 @@
 """Encoding texts for the exported transformer, scoring with it, and fine-tuning it."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import TOKENIZER, WORD_PIECES
 from tests.support import NOW, accuracy, assert_matches_sql, frame, rows, run_sql
@@ -13,6 +15,7 @@ from tonemill.functions.labels import CLASS_NAMES
 from tonemill.operators import transformer
 from tonemill.operators.encoder_network import AdamW, EncoderPass, padded_groups, train_pass
 from tonemill.operators.subwords import encode_subwords, read_word_pieces
+from tonemill.operators.training import Volume
 from tonemill.plans.training import train_transformer
 from tonemill.queries import sql_parts as sql
 from tonemill.queries import transformers as queries
@@ -107,6 +110,46 @@ def test_gradients_agree_with_finite_differences(champion):
         assert ((up - down) * direction).sum() / 2 == pytest.approx((gradients[name] * change).sum(), rel=1e-3)
 
 
+def test_short_sequences_add_little_to_the_pass_over_a_long_one(champion):
+    tensors, long = tensors_of(champion), [2, *range(100, 188), 3]
+
+    def peak_bytes(sequences):
+        ((_, ids, mask),) = padded_groups(sequences)
+        tracemalloc.start()
+        try:
+            EncoderPass(tensors, ids, mask).gradients(np.ones((len(sequences), 3)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes([long] + [[2, 40, 3]] * 15) < 3 * peak_bytes([long])
+
+
+def test_a_batch_gives_the_logits_and_summed_gradients_of_its_sequences_alone(champion):
+    random, tensors = np.random.default_rng(0), tensors_of(champion)
+    sequences = [random.integers(0, 30, length) for length in (131, 17, 16, 9, 8, 7, 1)]
+    groups = [sequences, *([ids] for ids in sequences)]
+    batch, *alone = (EncoderPass(tensors, ids, mask) for group in groups for _, ids, mask in padded_groups(group))
+    assert batch.logits == pytest.approx(np.concatenate([one.logits for one in alone]), abs=1e-10)
+    direction = random.normal(size=batch.logits.shape)
+    gradients, parts = batch.gradients(direction), [one.gradients(own[None]) for one, own in zip(alone, direction)]
+    for name in tensors:
+        np.testing.assert_allclose(gradients[name], sum(part[name] for part in parts), atol=1e-10)
+
+
+def test_texts_are_read_once_for_all_epochs(spark, champion):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(key):
+        reads.add(1)
+        return f"so good a day {key}"
+
+    examples = spark.range(12).withColumns({"text": text("id"), "true_class": F.lit(1)})
+    epochs = list(transformer.fine_tune(examples, "id", champion, volume=Volume(examples=12, text_bytes=182)))
+    assert (len(epochs), reads.value) == (3, 12)
+
+
 def test_weights_decay_without_any_gradient():
     optimiser = AdamW({"w": np.ones(2)}, {"w": np.zeros(2)}, {"w": np.zeros(2)}, steps=0, weight_decay=0.01)
     optimiser.step({"w": np.array([0.0, 3.0])}, rate=0.5)

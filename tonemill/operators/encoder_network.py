@@ -5,8 +5,11 @@ Each step returns its output together with the function that takes the output's
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise, starmap
+from operator import iadd
 
 import numpy as np
 
@@ -41,88 +44,151 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
+def _row_means(values: np.ndarray) -> np.ndarray:
+    return np.add.reduce(values, axis=1, keepdims=True) / values.shape[1]
+
+
+class _Packing:
+    """A batch without its padding: one row per real id, sequence after sequence, and a last row for all the padding.
+
+    `padded` is the row of each place of the mask. Attention has a line of cells for each real id, all lines end to end.
+    Training magnifies rounding, so sums over rows and cells keep the order that they have in the padded batch.
+    """
+
+    def __init__(self, mask: np.ndarray):
+        lengths = mask.sum(axis=1)
+        self.padded = np.where(mask.ravel(), mask.cumsum() - 1, lengths.sum())
+        # NumPy takes a line's first cell, here a blank one, and adds the others to it in eights.
+        widths = 1 + np.minimum(lengths + -lengths % 8, mask.shape[1])
+        self._widths = widths.repeat(lengths)
+        self._starts = self._widths.cumsum() - self._widths
+        self._shapes = np.column_stack([lengths, widths]).tolist()
+        bounds = (pairwise([0, *sizes.cumsum().tolist()]) for sizes in (lengths, lengths * widths))
+        self._rows, self._cells = (list(starmap(slice, pairs)) for pairs in bounds)
+
+    def products(self, left: np.ndarray, right: np.ndarray, blank: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each head's dot products of the rows within a sequence: the cells, and a square view of them per sequence."""
+        cells, squares, right = np.full((len(left), self._cells[-1].stop), blank, left.dtype), [], right.swapaxes(1, 2)
+        for rows, own, (length, width) in zip(self._rows, self._cells, self._shapes):
+            square = cells[:, own].reshape(len(left), length, width)[:, :, 1 : length + 1]
+            squares.append(np.matmul(left[:, rows], right[:, :, rows], square))
+        return cells, squares
+
+    def per_line(self, combine: np.ufunc, cells: np.ndarray) -> np.ndarray:
+        """For each cell, all the cells of its line combined."""
+        return combine.reduceat(cells, self._starts, axis=1).repeat(self._widths, axis=1)
+
+    def mix(self, squares: Iterable[np.ndarray], values: np.ndarray, into: np.ndarray) -> None:
+        """Write each sequence's square times its rows of `values` to its rows of `into`."""
+        for rows, square in zip(self._rows, squares):
+            np.matmul(square, values[:, rows], into[:, rows])
+
+
 class EncoderPass:
-    """The `logits` of a padded batch. `gradients` takes theirs back to every tensor."""
+    """The `logits` of a padded batch, computed on its real ids. `gradients` takes theirs back to every tensor."""
 
     def __init__(self, tensors: Tensors, ids: np.ndarray, mask: np.ndarray):
-        self._tensors, self._ids, self._mask, self._found, self._steps = tensors, ids, mask, {}, []
-        x = self._taken(self._norm("norm", tensors["pieces"][ids] + tensors["places"][: ids.shape[1]]))
+        self._tensors, self._packing, self._found, self._steps = tensors, _Packing(mask), {}, []
+        self._looked_up = {"pieces": np.append(ids[mask], 0), "places": np.append(mask.nonzero()[1], 0)}
+        x = np.add(*(tensors[name].take(rows, axis=0) for name, rows in self._looked_up.items()))
+        x = self._taken(self._norm("norm", x))
         for layer in range(sum(name.endswith(".query.weight") for name in tensors)):
             x = self._taken(self._attend(f"layer{layer}", x))
             x = self._taken(self._norm(f"layer{layer}.norm1", x))
             x = self._taken(self._feed_forward(f"layer{layer}", x))
             x = self._taken(self._norm(f"layer{layer}.norm2", x))
-        shares = (mask / mask.sum(axis=1, keepdims=True)).astype(x.dtype)[:, :, None]
-        pooled = self._taken(((x * shares).sum(axis=1), lambda d: d[:, None] * shares))
-        self.logits = self._taken(self._dense("head", pooled))
+        self.logits = self._taken(self._dense("head", self._taken(self._pool(x, mask)), np.arange(len(mask))))
 
     def gradients(self, at_logits: np.ndarray) -> Tensors:
         d = at_logits
         for back in reversed(self._steps):
             d = back(d)
-        pieces, places = np.zeros_like(self._tensors["pieces"]), np.zeros_like(self._tensors["places"])
-        np.add.at(pieces, self._ids[self._mask], d[self._mask])
-        places[: d.shape[1]] = d.sum(axis=0)
-        return {**self._found, "pieces": pieces, "places": places}
+        for name, rows in self._looked_up.items():
+            table = self._found[name] = np.zeros(self._tensors[name].shape, d.dtype)
+            np.add.at(table.ravel(), (rows[:, None] * d.shape[1] + np.arange(d.shape[1])).ravel(), d.ravel())
+        return dict(self._found)
 
     def _taken(self, step: Step) -> np.ndarray:
         self._steps.append(step[1])
         return step[0]
 
-    def _dense(self, name: str, x: np.ndarray) -> Step:
-        weight = self._tensors[f"{name}.weight"]
+    def _dense(self, name: str, x: np.ndarray, summed: np.ndarray) -> Step:
+        """The weight's gradient adds up the `summed` rows, in that order."""
+        weight, found = self._tensors[f"{name}.weight"], self._found
 
         def back(d: np.ndarray) -> np.ndarray:
-            flat = d.reshape(-1, d.shape[-1])
-            self._found[f"{name}.weight"] = x.reshape(-1, x.shape[-1]).T @ flat
-            self._found[f"{name}.bias"] = flat.sum(axis=0)
+            found[f"{name}.weight"] = x.take(summed, axis=0).T @ d.take(summed, axis=0)
+            found[f"{name}.bias"] = np.einsum("ij->j", d)
             return d @ weight.T
 
-        return x @ weight + self._tensors[f"{name}.bias"], back
+        result = x @ weight
+        result += self._tensors[f"{name}.bias"]
+        return result, back
 
     def _norm(self, name: str, x: np.ndarray) -> Step:
-        weight, spread = self._tensors[f"{name}.weight"], np.sqrt(x.var(axis=-1, keepdims=True) + _EPSILON)
-        unit = (x - x.mean(axis=-1, keepdims=True)) / spread
+        weight, found, unit = self._tensors[f"{name}.weight"], self._found, x - _row_means(x)
+        spread = np.sqrt(_row_means(unit * unit) + _EPSILON)
+        unit /= spread
 
         def back(d: np.ndarray) -> np.ndarray:
-            self._found[f"{name}.weight"] = (d * unit).sum(axis=(0, 1))
-            self._found[f"{name}.bias"] = d.sum(axis=(0, 1))
+            found[f"{name}.weight"], found[f"{name}.bias"] = np.einsum("ij->j", d * unit), np.einsum("ij->j", d)
             d = d * weight
-            return (d - d.mean(axis=-1, keepdims=True) - unit * (d * unit).mean(axis=-1, keepdims=True)) / spread
+            along = unit * _row_means(d * unit)
+            d -= _row_means(d)
+            d -= along
+            return np.divide(d, spread, out=d)
 
-        return unit * weight + self._tensors[f"{name}.bias"], back
+        result = unit * weight
+        result += self._tensors[f"{name}.bias"]
+        return result, back
 
     def _attend(self, layer: str, x: np.ndarray) -> Step:
         def by_head(values: np.ndarray) -> np.ndarray:
-            return values.reshape(*x.shape[:2], -1, HEAD_WIDTH).swapaxes(1, 2)
-
-        def joined(values: np.ndarray) -> np.ndarray:
-            return values.swapaxes(1, 2).reshape(x.shape)
+            return values.reshape(len(x), -1, HEAD_WIDTH).swapaxes(0, 1)
 
-        outputs, backs = zip(*(self._dense(f"{layer}.{name}", x) for name in ("query", "key", "value")))
+        packing, attended = self._packing, np.zeros_like(x)
+        outputs, backs = zip(*(self._dense(f"{layer}.{name}", x, packing.padded) for name in ("query", "key", "value")))
         queries, keys, values = map(by_head, outputs)
-        scores = queries @ keys.swapaxes(2, 3) * HEAD_WIDTH**-0.5
-        shares = softmax(np.where(self._mask[:, None, None], scores, -np.inf))
-        result, back_out = self._dense(f"{layer}.out", joined(shares @ values))
+        cells, shares = packing.products(queries, keys, -np.inf)
+        cells *= HEAD_WIDTH**-0.5
+        cells -= packing.per_line(np.maximum, cells)
+        np.exp(cells, out=cells)
+        cells /= packing.per_line(np.add, cells)
+        packing.mix(shares, values, by_head(attended))
+        result, back_out = self._dense(f"{layer}.out", attended, packing.padded)
 
         def back(d: np.ndarray) -> np.ndarray:
-            mixed = by_head(back_out(d))
-            at_shares = mixed @ values.swapaxes(2, 3)
-            at_scores = shares * (at_shares - (at_shares * shares).sum(axis=-1, keepdims=True)) * HEAD_WIDTH**-0.5
-            parts = at_scores @ keys, at_scores.swapaxes(2, 3) @ queries, shares.swapaxes(2, 3) @ mixed
-            return d + sum(back_in(joined(part)) for back_in, part in zip(backs, parts))
+            mixed, parts = by_head(back_out(d)), np.zeros((len(backs), *x.shape), x.dtype)
+            at_cells, at_scores = packing.products(mixed, values, 0)
+            at_cells -= packing.per_line(np.add, at_cells * cells)
+            at_cells *= cells
+            at_cells *= HEAD_WIDTH**-0.5
+            at_queries, at_keys, at_values = map(by_head, parts)
+            packing.mix(at_scores, keys, at_queries)
+            packing.mix((square.swapaxes(1, 2) for square in at_scores), queries, at_keys)
+            packing.mix((square.swapaxes(1, 2) for square in shares), mixed, at_values)
+            return d + reduce(iadd, (back_in(part) for back_in, part in zip(backs, parts)))
 
         return x + result, back
 
     def _feed_forward(self, layer: str, x: np.ndarray) -> Step:
-        wide, back_up = self._dense(f"{layer}.up", x)
-        result, back_down = self._dense(f"{layer}.down", np.maximum(wide, 0))
+        wide, back_up = self._dense(f"{layer}.up", x, self._packing.padded)
+        result, back_down = self._dense(f"{layer}.down", np.maximum(wide, 0, out=wide), self._packing.padded)
         return x + result, lambda d: d + back_up(back_down(d) * (wide > 0))
 
+    def _pool(self, x: np.ndarray, mask: np.ndarray) -> Step:
+        lengths, owners = mask.sum(axis=1), np.append(mask.nonzero()[0], 0)
+        shares = np.append(1 / lengths.repeat(lengths), 0).astype(x.dtype)[:, None]
+        weighted = (x * shares).take(self._packing.padded, axis=0).reshape(*mask.shape, -1)
+        return np.einsum("bij->bj", weighted), lambda d: d.take(owners, axis=0) * shares
+
 
 @dataclass
 class AdamW:
-    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), after `steps` steps on the `tensors`."""
+    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), after `steps` steps on the `tensors`.
+
+    The entries of `tensors`, `means` and `squares` become views of one array each, which a step updates in place.
+    """
 
     tensors: Tensors
     means: Tensors
@@ -130,13 +196,28 @@ class AdamW:
     steps: int
     weight_decay: float
 
+    def __post_init__(self):
+        shapes, self._flat = {name: tensor.shape for name, tensor in self.tensors.items()}, []
+        ends = np.cumsum([tensor.size for tensor in self.tensors.values()])
+        for part in (self.tensors, self.means, self.squares):
+            flat = np.concatenate([np.broadcast_to(part[name], shape) for name, shape in shapes.items()], axis=None)
+            part |= {name: view.reshape(shapes[name]) for name, view in zip(shapes, np.split(flat, ends))}
+            self._flat.append(flat)
+        self._scratch = np.empty((2, ends[-1]), self._flat[0].dtype)
+
     def step(self, gradients: Tensors, rate: float) -> None:
         self.steps += 1
         unbiased = (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for name, tensor in self.tensors.items():
-            mean = self.means[name] = 0.9 * self.means[name] + 0.1 * gradients[name]
-            square = self.squares[name] = 0.999 * self.squares[name] + 0.001 * gradients[name] ** 2
-            tensor -= rate * (unbiased * mean / (np.sqrt(square) + 1e-8) + self.weight_decay * tensor)
+        (weights, mean, square), (gradient, spare) = self._flat, self._scratch
+        np.concatenate([gradients[name].ravel() for name in self.tensors], out=gradient)
+        mean *= 0.9
+        mean += np.multiply(gradient, 0.1, out=spare)
+        square *= 0.999
+        square += np.multiply(np.square(gradient, out=spare), 0.001, out=spare)
+        move = np.multiply(mean, unbiased, out=gradient)
+        move /= np.add(np.sqrt(square, out=spare), 1e-8, out=spare)
+        move += np.multiply(weights, self.weight_decay, out=spare)
+        weights -= np.multiply(move, rate, out=move)
 
 
 def train_pass(optimiser: AdamW, sequences: Sequence, classes: np.ndarray, rates: np.ndarray, size: int) -> float:
@@ -154,5 +235,5 @@ def train_pass(optimiser: AdamW, sequences: Sequence, classes: np.ndarray, rates
             errors[truth] -= 1
             found.append(forward.gradients(errors / len(batch)))
         rate = np.interp(first / len(sequences), np.linspace(0, 1, len(rates)), rates)
-        optimiser.step({name: sum(part[name] for part in found) for name in optimiser.tensors}, float(rate))
+        optimiser.step(reduce(lambda one, other: {name: one[name] + other[name] for name in one}, found), float(rate))
     return loss

@@ -26,7 +26,8 @@ from tonemill.operators.encoding import SEQUENCE_LENGTH
 from tonemill.operators.scoring import BATCH_SIZE, BatchModel
 from tonemill.operators.splits import draw
 from tonemill.operators.training import TrainingSettings, Volume, size_up
-from tonemill.runtime import Shared, observing, share, ship_with_tasks
+from tonemill.parallelism import spread_if_small
+from tonemill.runtime import Shared, observing, share, ship_with_tasks, temporary_tables
 
 ship_with_tasks(__name__)
 
@@ -62,7 +63,8 @@ def _encoder(tokenizer_file: bytes) -> Callable[[list[str]], list[list[int]]]:
     tokenizer.no_padding()
     if not tokenizer.truncation:
         tokenizer.enable_truncation(MAX_LENGTH)
-    return lambda texts: [tokenizer.encode(text).ids for text in texts]
+    # This call spares the offsets of the pieces, and with one text at a time it stays on the task's own thread.
+    return lambda texts: [tokenizer.encode_batch_fast([text])[0].ids for text in texts]
 
 
 def open_scorer(files_location: str, tensors_location: str) -> Callable[[list[str]], np.ndarray]:
@@ -144,9 +146,21 @@ def _cutting_at(files: DataFrame, length: int) -> DataFrame:
     return files.where(F.col("file_name") == TOKENIZER).withColumn("file_bytes", F.lit(json.dumps(settings).encode()))
 
 
+def _encoded(examples: DataFrame, files_location: str) -> DataFrame:
+    """Replace the `text` by its `ids`."""
+
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(_load_files(files_location)[TOKENIZER])
+        for texts in batches:
+            yield pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+
+    return spread_if_small(examples).withColumn("ids", ids("text")).drop("text")
+
+
 def _local_passes(sharded: DataFrame, model: Transformer, settings: TrainingSettings, epoch: int) -> DataFrame:
     """The _BLOCKS of the weights and optimiser state that each shard reaches in a pass over its examples."""
-    files, tensors = model.files.location, model.tensors.location
+    tensors = model.tensors.location
     rates, seed = settings.learning_rate * settings.rate_shares(epoch), settings.seed % 2**64
     size, decay = settings.batch_size, settings.weight_decay
 
@@ -155,8 +169,7 @@ def _local_passes(sharded: DataFrame, model: Transformer, settings: TrainingSett
         rows = rows.sort_by("key").take(np.random.default_rng([seed, epoch, shard]).permutation(len(rows)))
         state = [_load_tensors(tensors, column) for column in _STATE]
         optimiser = AdamW(*state, steps=(epoch - 1) * math.ceil(len(rows) / size), weight_decay=decay)
-        sequences = _encoder(_load_files(files)[TOKENIZER])(rows["text"].to_pylist())
-        loss = train_pass(optimiser, sequences, rows["true_class"].to_numpy(), rates, size) / len(rows)
+        loss = train_pass(optimiser, rows["ids"].to_numpy(), rows["true_class"].to_numpy(), rates, size) / len(rows)
         blocks = []
         for name, tensor in optimiser.tensors.items():
             flat = np.stack([part[name].ravel() for part in state], dtype=np.float32)
@@ -200,8 +213,8 @@ def fine_tune(
 ) -> Iterator[tuple[Transformer, float]]:
     """Train every weight on rows with a unique `key`, `text` and `true_class`; yields each epoch's model and mean loss.
 
-    Examples are hashed into shards of bounded size. In each epoch the shards run AdamW from the same weights and
-    moments, and Spark averages both, so one optimiser and one learning-rate schedule span the whole run.
+    Examples are encoded once and hashed into shards of bounded size. In each epoch the shards run AdamW from the same
+    weights and moments, and Spark averages both, so one optimiser and one learning-rate schedule span the whole run.
     """
     if not 2 <= length <= MAX_LENGTH:
         raise ValueError(f"a sequence has 2 to {MAX_LENGTH} ids")
@@ -210,12 +223,15 @@ def fine_tune(
     _, fewest_shards = size_up(examples, SHARD_EXAMPLES, volume)
     count = settings.shards or fewest_shards
     shard = F.pmod(draw(key, settings.seed, F.lit("shard")), F.lit(count)).cast("int").alias("shard")
-    # A shard is few bytes but seconds of work, so each gets a task rather than being merged with others by size.
-    sharded = examples.select(shard, F.col(key).alias("key"), "true_class", "text").repartitionById(count, "shard")
     at_rest = dict.fromkeys(_STATE[1:], F.array_repeat(F.lit(0).cast("float"), F.size("weights")))
     files = share(_cutting_at(start.files.rows, length), "model-files")
     model = Transformer(files, share(start.tensors.rows.withColumns(at_rest), "model-tensors"))
-    for epoch in range(1, settings.epochs + 1):
-        state, seen = observing(_averaged(_local_passes(sharded, model, settings, epoch), count), loss=F.max("loss"))
-        model = Transformer(files, share(state.drop("loss"), "model-tensors"))
-        yield model, seen.get["loss"]
+    with temporary_tables(examples.sparkSession, "fine-tuning") as store:
+        encoded = store(_encoded(examples.select(shard, F.col(key).alias("key"), "true_class", "text"), files.location))
+        # A shard is few bytes but seconds of work, so each gets a task rather than being merged with others by size.
+        sharded = encoded.repartitionById(count, "shard")
+        for epoch in range(1, settings.epochs + 1):
+            blocks = _local_passes(sharded, model, settings, epoch)
+            state, seen = observing(_averaged(blocks, count), loss=F.max("loss"))
+            model = Transformer(files, share(state.drop("loss"), "model-tensors"))
+            yield model, seen.get["loss"]
